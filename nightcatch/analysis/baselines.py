@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.forms import CATCH_COLUMNS, INDOOR, LANDING_CATCH, OUTDOOR
+from nightcatch.forms import INDOOR, LANDING_CATCH, OUTDOOR
 from nightcatch.functions.text import day, integer, literal
 from nightcatch.operators.lookups import lookup
 from nightcatch.protocol import Protocol
-from nightcatch.quality.group_checks import FENCE_RANGES, FEWEST_CATCHES
+from nightcatch.quality.group_checks import EACH_CATCH, FENCE_RANGES, FEWEST_CATCHES
 from nightcatch.sites import at_sites
 from nightcatch.sources.workspace import materialize
 
@@ -27,6 +27,9 @@ RELATIVE_TOLERANCE = 0.002
 ABSOLUTE_TOLERANCE = 0.1
 MOST_PASSES = 1_000
 
+# A catch this many standard deviations above the usual is worth a second look.
+SURPRISING_EXCESS = 4
+
 _AT_KNOWN_LOCATION = f"clocation IN ('{OUTDOOR}', '{INDOOR}')"
 
 
@@ -34,7 +37,7 @@ def site_fences(collections: DataFrame) -> DataFrame:
     """Sketched quartiles and the upper outlier fence of each kind of catch, per site and location."""
     return (
         collections.where(f"mrccode IS NOT NULL AND {_AT_KNOWN_LOCATION}")
-        .unpivot(["mrccode", "clocation"], list(CATCH_COLUMNS), "field", "typed")
+        .selectExpr("*", EACH_CATCH)
         .withColumn("caught", integer("typed"))
         .groupBy("mrccode", "clocation", "field")
         .agg(F.count("caught").alias("value_count"), F.percentile_approx("caught", [0.25, 0.75], SKETCH_ACCURACY).alias("q"))
@@ -49,7 +52,8 @@ def landing_catches(collections: DataFrame, sites: DataFrame, protocol: Protocol
         {"day": day("dateofcollection"), "month": F.expr("left(dateofcollection, 7)"), "females": integer("numfanoph")}
     )
     in_study = f"day >= DATE '{protocol.study_start}' AND day <= DATE '{protocol.as_of}'"
-    return at_sites(catches.where(f"females >= 0 AND {in_study}"), sites)
+    sound = catches.where(f"females >= 0 AND {in_study}")
+    return at_sites(sound.select(*TERMS, "session_id", "hhid", "day", "females"), sites)
 
 
 def catch_totals(catches: DataFrame) -> DataFrame:
@@ -109,6 +113,21 @@ def with_usual_catch(rows: DataFrame, factors: DataFrame) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({', '.join(learned)})", f"{' * '.join(learned)} AS usual_catch")
 
 
+def surprising_catches(catches: DataFrame, factors: DataFrame) -> DataFrame:
+    """The catches that lie far above what is usual for their site, month and location.
+
+    Mosquitoes come in swarms, so catches scatter more than a Poisson count would. ``excess`` is therefore measured
+    in standard deviations as they are observed over the whole study.
+    """
+    scored = with_usual_catch(catches, factors).withColumn("residual", F.expr("try_divide(females - usual_catch, sqrt(usual_catch))"))
+    scatter = scored.selectExpr("greatest(1, sqrt(avg(residual * residual)))").scalar()
+    return (
+        scored.withColumn("excess", F.col("residual") / scatter)
+        .where(f"excess > {SURPRISING_EXCESS}")
+        .select("mrccode", "site", "session_id", "hhid", "day", "clocation", "females", "usual_catch", "excess")
+    )
+
+
 def _site_factor(months: pd.Series, locations: pd.Series) -> Column:
     def factor(levels: pd.Series, column: str) -> str:
         entries = ", ".join(f"{literal(level)}, {float(value)!r}D" for level, value in levels.items())

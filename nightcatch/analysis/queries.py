@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightcatch.analysis import baselines, exposure
 from nightcatch.analysis.resistance import pooled_mortality
-from nightcatch.cleaning.silver import cleaned, stored_silver
+from nightcatch.cleaning.silver import cleaned, cleaned_forms
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.gold.layer import typed
 from nightcatch.protocol import SEASON_2026, Protocol
@@ -24,7 +24,7 @@ def hourly_biting_rates(spark: SparkSession, folder: str, protocol: Protocol = S
 def net_use_exposure(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """Net use and the expected bites per resident, by site and hour."""
     study = Study(spark, folder)
-    silver = stored_silver(study, COLLECTION, MOSQUITO, HOUSEHOLD, PERSON)
+    silver = cleaned_forms(study, COLLECTION, MOSQUITO, HOUSEHOLD, PERSON)
     rates = exposure.biting_rates(silver[COLLECTION], silver[MOSQUITO], study.sites(), protocol)
     return exposure.net_use(silver[HOUSEHOLD], silver[PERSON], rates, study.sites(), protocol)
 
@@ -51,3 +51,10 @@ def expected_catch_model(
     return baselines.with_usual_catch(totals, model.read("factors")).selectExpr(
         *totals.columns, "records * usual_catch AS expected"
     )
+
+
+def unusual_catches(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
+    """The landing catches that lie far above the seasonal baseline, which also covers households new to the study."""
+    study = Study(spark, folder)
+    catches = materialize(baselines.landing_catches(cleaned(study, COLLECTION), study.sites(), protocol))
+    return baselines.surprising_catches(catches, materialize(baselines.fit_factors(baselines.catch_totals(catches))))

@@ -18,12 +18,11 @@ from nightcatch.sources.workspace import materialize
 
 def removal_account(bronze: DataFrame, silver: DataFrame, corrections: Corrections) -> DataFrame:
     """One row that splits a form's ``bronze_rows`` into four kinds of removal and the ``silver_rows``."""
-    exclusions = corrections.excluded_ids().distinct().selectExpr("uniqueid", "true AS is_excluded")
-    totals = lookup(_records_per_key(bronze, corrections), exclusions, ["uniqueid"]).selectExpr(
+    totals = corrections.fix_records(_records_per_key(bronze, corrections)).selectExpr(
         "coalesce(sum(loaded), 0) AS loaded",
         "coalesce(sum(different), 0) AS different",
         "coalesce(sum(records), 0) AS records",
-        "coalesce(sum(records) FILTER (WHERE is_excluded), 0) AS excluded",
+        "coalesce(sum(records) FILTER (WHERE excluded), 0) AS excluded",
     )
     return totals.withColumn("silver_rows", silver.selectExpr("count(*)").scalar()).selectExpr(
         f"{literal(corrections.form.name)} AS form",

@@ -10,13 +10,10 @@ location stands for every location that no rule names. Each move leads to at mos
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightcatch.forms import FORMS, Form
+from nightcatch.forms import FORMS
 from nightcatch.functions.text import literal
 from nightcatch.operators.lookups import lookup
 from nightcatch.sources.workspace import materialize
@@ -25,29 +22,21 @@ SESSION_FORMS = tuple(form for form in FORMS if "session_id" in form.declared)
 LOCATED_FORMS = tuple(form for form in SESSION_FORMS if "clocation" in form.declared)
 HAS_LOCATION = f"form IN ({', '.join(literal(form.name) for form in LOCATED_FORMS)})"
 
-# A list of up to this many rules is folded in memory and broadcast. A longer one is resolved on the cluster.
-SHORT_LIST_RULES = 10_000
-
 # The search for the next move looks at 2**16 rule ids at a time, which bounds its windows.
 BLOCK_BITS = 16
 
 PLACE = ["form", "session_id", "location"]
 NEXT_MOVE = ["next_rule_id", "next_location"]
 
-_OUTCOME = pa.struct({"patch": pa.map_(pa.string(), pa.string()), "rules_applied": pa.int32()})
-_OUTCOMES = pa.schema(
-    {"form": pa.string(), "session_id": pa.string(), "elsewhere": _OUTCOME, "located": pa.map_(pa.string(), _OUTCOME)}
-)
 
-
-def session_steps(rules: DataFrame, forms: Iterable[Form] = SESSION_FORMS) -> DataFrame:
+def session_steps(rules: DataFrame) -> DataFrame:
     """The session rules that can match a row: ``form``, ``rule_id``, ``session_id``, ``location`` and ``patch``."""
     patch = """aggregate(
         filter(coalesce(correct_fields, array()), fix -> fix.field IS NOT NULL),
         map('session_id', correct_session_id),
         (so_far, fix) -> map_concat(map_filter(so_far, (name, _) -> name != fix.field), map(fix.field, fix.value))
     )"""
-    names = ", ".join(literal(form.name) for form in forms)
+    names = ", ".join(literal(form.name) for form in SESSION_FORMS)
     return rules.where(f"kind = 'session' AND form IN ({names}) AND session_id IS NOT NULL").selectExpr(
         "form", "rule_id", "session_id", f"IF({HAS_LOCATION}, clocation, NULL) AS location", f"{patch} AS patch"
     )
@@ -58,23 +47,17 @@ def at_location(location: str) -> str:
     return f"coalesce(try_element_at(located, CAST({location} AS STRING)), elsewhere)"
 
 
-def session_outcomes(steps: DataFrame, short_list: int = SHORT_LIST_RULES) -> DataFrame:
-    """The lookup of :func:`follow_chains`, computed the cheapest way for the number of rules."""
-    head = steps.limit(short_list + 1).collect()
-    if len(head) > short_list:
-        return follow_chains(steps)
-    return F.broadcast(steps.sparkSession.createDataFrame(_fold_backwards(head)))
-
-
-def follow_chains(steps: DataFrame) -> DataFrame:
+def follow_chains(steps: DataFrame, entry: str) -> DataFrame:
     """What becomes of each session that a rule names.
 
     Every pass joins each move with the one it leads to and so doubles its reach: a chain of a thousand rules takes
     ten passes.
 
+    Args:
+        entry: SQL for what to keep of a whole chain, which has a combined ``patch`` and its ``rules_applied``.
+
     Returns:
-        One row per ``form`` and ``session_id``. :func:`at_location` picks from it a struct of the combined
-        ``patch`` and the number of ``rules_applied``.
+        One row per ``form`` and ``session_id``, from which :func:`at_location` picks the entry.
     """
     moves = materialize(linked_moves(steps))
     while leads_on(moves):
@@ -94,7 +77,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
                 "ahead.next_location",
             )
         )
-    return first_moves(moves, "struct(patch, rules_applied)")
+    return first_moves(moves, entry)
 
 
 def leads_on(moves: DataFrame) -> bool:
@@ -152,26 +135,3 @@ def linked_moves(steps: DataFrame) -> DataFrame:
         "1 AS rules_applied",
         "arrival.*",
     )
-
-
-def _fold_backwards(steps: Sequence[Row]) -> pa.Table:
-    """Resolve a short list in one sweep: going from the last rule, whatever follows a rule is already known."""
-    known: dict[tuple[str, str], dict[str | None, dict]] = {}
-    for step in sorted(steps, key=lambda step: step.rule_id, reverse=True):
-        onward = known.get((step.form, step.patch["session_id"]), {})
-        outcomes = {}
-        for location in {None, *onward} if step.location is None else {step.location}:
-            rest = onward.get(step.patch.get("clocation", location)) or onward.get(None) or {}
-            outcomes[location] = {
-                "patch": step.patch | rest.get("patch", {}),
-                "rules_applied": 1 + rest.get("rules_applied", 0),
-            }
-        if step.location is None:
-            known[step.form, step.session_id] = outcomes
-        else:
-            known.setdefault((step.form, step.session_id), {}).update(outcomes)
-    rows = [
-        {"form": form, "session_id": session_id, "elsewhere": outcomes.pop(None, None), "located": outcomes}
-        for (form, session_id), outcomes in known.items()
-    ]
-    return pa.Table.from_pylist(rows, _OUTCOMES)

@@ -2,64 +2,50 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.cleaning import chains
+from nightcatch.cleaning import chains, short_lists
 from nightcatch.forms import Form
 from nightcatch.functions.text import literal
-from nightcatch.operators.lookups import lookup
+from nightcatch.session import size_limit
+from nightcatch.sources.workspace import materialize
 
 
 class Corrections:
-    """The rules of one form, reduced to a lookup by session and a lookup by record."""
+    """The rules of one form, reduced to a lookup by session and a lookup by record.
+
+    A list within the size limit ``shortRuleList`` is folded in memory and broadcast. A longer one is resolved on the
+    cluster and stored, and Spark chooses the joins by its size.
+    """
 
-    def __init__(self, form: Form, rules: DataFrame, short_list: int = chains.SHORT_LIST_RULES):
+    def __init__(self, form: Form, rules: DataFrame):
+        spark, rules = rules.sparkSession, rules.where(f"form = {literal(form.name)}")
         self.form = form
-        self._rules = rules
-        self._short_list = short_list
-        self._correctable = [column for column in form.declared if column != "uniqueid"]
+        self._located = form in chains.LOCATED_FORMS
+        self._correctable = set(form.declared) - {"uniqueid"}
+        limit = size_limit(spark, "shortRuleList")
+        head = sorted(rules.drop("note").limit(limit + 1).collect(), key=lambda rule: rule.rule_id)
+        if len(head) <= limit:
+            self._correctable &= {"session_id"}.union(*map(short_lists.fixes_of, head))
+            self._by_session = F.broadcast(spark.createDataFrame(short_lists.session_patches(head, self._located)))
+            self._by_record = F.broadcast(spark.createDataFrame(short_lists.record_patches(head)))
+        else:
+            self._by_session = materialize(chains.follow_chains(chains.session_steps(rules), "patch").drop("form"))
+            self._by_record = materialize(_record_patches(rules, self._correctable))
 
     def rename_sessions(self, rows: DataFrame) -> DataFrame:
         """Apply the session rules."""
         if self.form not in chains.SESSION_FORMS:
             return rows
-        outcome = chains.at_location("clocation" if self.form in chains.LOCATED_FORMS else "NULL")
-        joined = lookup(rows, self._by_session, ["session_id"]).selectExpr("*", f"{outcome}.patch AS patch")
-        return self._patched(joined, rows.columns)
+        patch = chains.at_location("clocation" if self._located else "NULL")
+        return self._patched(rows.join(self._by_session, "session_id", "left").selectExpr("*", f"{patch} AS patch"), rows.columns)
 
     def fix_records(self, rows: DataFrame) -> DataFrame:
         """Apply the record rules, and mark the rows that an exclusion matches as ``excluded``."""
-        joined = lookup(rows, self._by_record, ["uniqueid"])
+        joined = rows.join(self._by_record, "uniqueid", "left")
         return self._patched(joined, [*rows.columns, "coalesce(excluded, false) AS excluded"])
 
-    def excluded_ids(self) -> DataFrame:
-        """The ``uniqueid`` of every exclusion."""
-        return self._rules.where(f"form = {literal(self.form.name)} AND kind = 'exclusion'").select("uniqueid")
-
-    @cached_property
-    def _by_session(self) -> DataFrame:
-        return chains.session_outcomes(chains.session_steps(self._rules, [self.form]), self._short_list).drop("form")
-
-    @cached_property
-    def _by_record(self) -> DataFrame:
-        """Per ``uniqueid``, whether it is ``excluded`` and the ``patch`` with the last value given for each field."""
-        known = ", ".join(map(literal, self._correctable))
-        fixes = self._rules.where(f"form = {literal(self.form.name)} AND kind IN ('record', 'exclusion')").selectExpr(
-            "uniqueid",
-            "rule_id",
-            "kind = 'exclusion' AS excluded",
-            f"posexplode_outer(filter(correct_fields, fix -> kind = 'record' AND fix.field IN ({known}))) AS (place, fix)",
-        )
-        return (
-            fixes.groupBy("uniqueid", "fix.field")
-            .agg(F.expr("max_by(fix, struct(rule_id, place)) AS fix"), F.expr("bool_or(excluded) AS excluded"))
-            .groupBy("uniqueid")
-            .agg(F.expr("map_from_entries(collect_list(fix)) AS patch"), F.expr("bool_or(excluded) AS excluded"))
-        )
-
     def _patched(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         return rows.selectExpr(
             *(
@@ -69,3 +55,20 @@ class Corrections:
                 for column in columns
             )
         )
+
+
+def _record_patches(rules: DataFrame, fields: set[str]) -> DataFrame:
+    """Per ``uniqueid``, whether it is ``excluded`` and the ``patch`` with the last value given for each field."""
+    counts = f"kind = 'record' AND fix.field IN ({', '.join(map(literal, sorted(fields)))})"
+    fixes = rules.where("kind IN ('record', 'exclusion')").selectExpr(
+        "uniqueid",
+        "rule_id",
+        "kind = 'exclusion' AS excluded",
+        f"posexplode_outer(filter(correct_fields, fix -> {counts})) AS (place, fix)",
+    )
+    return (
+        fixes.groupBy("uniqueid", "fix.field")
+        .agg(F.expr("max_by(fix, struct(rule_id, place)) AS fix"), F.expr("bool_or(excluded) AS excluded"))
+        .groupBy("uniqueid")
+        .agg(F.expr("map_from_entries(collect_list(fix)) AS patch"), F.expr("bool_or(excluded) AS excluded"))
+    )

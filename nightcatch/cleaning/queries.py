@@ -67,7 +67,7 @@ def correction_rule_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_rule_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Where the session rules take each session that they name, from each location and from none."""
-    outcomes = chains.follow_chains(chains.session_steps(Study(spark, folder).rules()))
+    outcomes = chains.follow_chains(chains.session_steps(Study(spark, folder).rules()), "struct(patch, rules_applied)")
     starts = f"IF({chains.HAS_LOCATION}, array('{OUTDOOR}', '{INDOOR}', NULL), array(NULL))"
     moved = f"{chains.HAS_LOCATION} AND map_contains_key(outcome.patch, 'clocation')"
     return (

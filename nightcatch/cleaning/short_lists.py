@@ -1,0 +1,55 @@
+"""The two lookups of a form's rules, folded in memory when the list is short enough to be broadcast anyway.
+
+They equal those that ``chains`` and ``corrections`` compute on the cluster for a list of any length, and save the
+jobs that following the chains there takes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Row
+
+_PATCH = pa.map_(pa.string(), pa.string())
+_BY_SESSION = pa.schema({"session_id": pa.string(), "elsewhere": _PATCH, "located": pa.map_(pa.string(), _PATCH)})
+_BY_RECORD = pa.schema({"uniqueid": pa.string(), "patch": _PATCH, "excluded": pa.bool_()})
+
+
+def fixes_of(rule: Row) -> dict[str, str | None]:
+    """The fields that a rule sets, each with the last value listed for it."""
+    return {fix.field: fix.value for fix in rule.correct_fields or () if fix and fix.field is not None}
+
+
+def session_patches(rules: Sequence[Row], has_location: bool) -> pa.Table:
+    """Resolve rules that are in order in one sweep: going from the last, whatever follows a rule is already known."""
+    known: dict[str, dict[str | None, dict]] = {}
+    for rule in reversed(rules):
+        if rule.kind != "session" or rule.session_id is None:
+            continue
+        patch = {"session_id": rule.correct_session_id} | fixes_of(rule)
+        onward = known.get(patch["session_id"], {})
+        everywhere = rule.clocation is None or not has_location
+        combined = {
+            location: patch | onward.get(patch.get("clocation", location), onward.get(None, {}))
+            for location in ({None, *onward} if everywhere else {rule.clocation})
+        }
+        known[rule.session_id] = combined if everywhere else known.get(rule.session_id, {}) | combined
+    rows = [
+        {"session_id": session_id, "elsewhere": patches.pop(None, None), "located": patches}
+        for session_id, patches in known.items()
+    ]
+    return pa.Table.from_pylist(rows, _BY_SESSION)
+
+
+def record_patches(rules: Sequence[Row]) -> pa.Table:
+    """Combine, for each id, the record rules and exclusions among rules that are in order."""
+    rows: dict[str, dict] = {}
+    for rule in rules:
+        if rule.kind in ("record", "exclusion"):
+            row = rows.setdefault(rule.uniqueid, {"uniqueid": rule.uniqueid, "patch": {}, "excluded": False})
+            if rule.kind == "record":
+                row["patch"] |= fixes_of(rule)
+            else:
+                row["excluded"] = True
+    return pa.Table.from_pylist(list(rows.values()), _BY_RECORD)

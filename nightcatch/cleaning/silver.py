@@ -14,78 +14,78 @@ Remaining ties go to the greatest row, so the result does not depend on the orde
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightcatch.cleaning.corrections import Corrections
 from nightcatch.forms import NOT_APPLICABLE, Form
 from nightcatch.functions.text import instant, number
 from nightcatch.operators.latest import keep_latest
-from nightcatch.operators.lookups import lookup, matching
-from nightcatch.operators.positions import with_position
+from nightcatch.operators.lookups import lookup
+from nightcatch.operators.positions import by_group_size, number_in_slices
 from nightcatch.session import side_by_side
 from nightcatch.sources.study import Study
 from nightcatch.sources.workspace import materialize
 
-
-def load_ranking(form: Form) -> list[str]:
-    """What makes one copy of a record later than another."""
-    return list(dict.fromkeys(["extracted_at", "file_name", *form.columns]))
-
-
-def edit_ranking(form: Form) -> list[str | Column]:
-    """What makes one entry of a thing later than another."""
-    return [instant("lastmod"), *dict.fromkeys(["extracted_at", "file_name", "uniqueid", *form.columns])]
+# What makes one copy of a record, and one entry of a thing, later than another.
+LOAD_RANKING = ("extracted_at", "file_name")
+EDIT_RANKING = (instant.sql("lastmod"), *LOAD_RANKING, "uniqueid")
 
 
 def clean(bronze: DataFrame, corrections: Corrections) -> DataFrame:
-    """The silver rows of a form."""
+    """The silver rows of a form. They take two shuffles, or one without a logical key."""
     form = corrections.form
-    bronze = bronze.select(*form.columns)
-    rows = _corrected_records(bronze, corrections).where("NOT excluded")
-    if form.logical_key:
-        rows = keep_latest(rows, form.logical_key, edit_ranking(form), identity="as_loaded")
-    rows = rows.drop("excluded", "as_loaded")
-    if form.late_questions:
-        rows = rows.fillna(NOT_APPLICABLE, list(form.late_questions))
+    renamed = corrections.rename_sessions(bronze.selectExpr(*form.columns))
+    last_loaded = keep_latest(renamed, form.physical_key, LOAD_RANKING)
+    # Rows without a logical key all stay, even if rules make them equal, so they are told apart as loaded.
+    records = corrections.fix_records(last_loaded.selectExpr("*", "struct(*) AS as_loaded"))
     if form.closes_gaps:
-        rows = _close_gaps(rows, bronze, corrections)
-    return rows
+        rows = _last_edited_without_gaps(records, form, census=renamed)
+    elif form.logical_key:
+        rows = keep_latest(records.where("NOT excluded"), form.logical_key, EDIT_RANKING, identity="as_loaded")
+    else:
+        rows = records.where("NOT excluded")
+    filled = {column: f"coalesce({column}, '{NOT_APPLICABLE}') AS {column}" for column in form.late_questions}
+    return rows.selectExpr(*(filled.get(column, column) for column in form.columns))
 
 
 def cleaned(study: Study, form: Form) -> DataFrame:
-    """The silver rows of one of a study's forms, for a caller that reads them once."""
+    """The silver rows of one of a study's forms."""
     return clean(study.raw(form), Corrections(form, study.rules()))
 
 
+def cleaned_forms(study: Study, *forms: Form) -> dict[Form, DataFrame]:
+    """The silver rows of some of a study's forms, for a single job that reads each once or twice."""
+    return dict(zip(forms, side_by_side(study.spark, lambda form: cleaned(study, form), forms)))
+
+
 def stored_silver(study: Study, *forms: Form) -> dict[Form, DataFrame]:
     """The silver rows of some of a study's forms, computed side by side and stored for repeated reading."""
     return dict(zip(forms, side_by_side(study.spark, lambda form: materialize(cleaned(study, form)), forms)))
 
 
-def _corrected_records(bronze: DataFrame, corrections: Corrections) -> DataFrame:
-    """The last loaded copy of each record after all rules. ``as_loaded`` keeps apart rows that rules made equal."""
-    form = corrections.form
-    latest = keep_latest(corrections.rename_sessions(bronze), form.physical_key, load_ranking(form))
-    return corrections.fix_records(latest.selectExpr("*", "struct(*) AS as_loaded"))
+def _last_edited_without_gaps(records: DataFrame, form: Form, census: DataFrame) -> DataFrame:
+    """Deduplicate, and number the sessions that lost a row to an exclusion 1, 2, ... in their old order.
 
+    Excluded rows travel along, competing only with each other, until they have marked their session.
+    """
+    session, serial = ["session_id"], form.serial_column
+    order = [F.asc_nulls_last("old"), F.desc(F.expr(f"struct({', '.join([*EDIT_RANKING, *form.columns])})"))]
 
-def _close_gaps(rows: DataFrame, bronze: DataFrame, corrections: Corrections) -> DataFrame:
-    """Number the rows of each session that lost one to an exclusion 1, 2, ... in their old order."""
-    form = corrections.form
-    serial = form.serial_column
-    excluded = _corrected_records(matching(bronze, corrections.excluded_ids(), ["uniqueid"]), corrections)
-    thinned = excluded.selectExpr("session_id", "true AS thinned").distinct()
-    marked = lookup(rows, thinned, ["session_id"]).withColumn("old", F.when(F.col("thinned"), number(serial)))
-    renumbered = with_position(
-        marked.where("old IS NOT NULL"),
-        ["session_id"],
-        ["old", *map(F.desc, edit_ranking(form))],
-        "new",
-        census=corrections.rename_sessions(bronze),
-    )
-    return (
-        marked.where("old IS NULL")
-        .unionByName(renumbered.withColumn(serial, F.expr("string(new)")).drop("new"))
-        .drop("thinned", "old")
-    )
+    def last_edited(part: DataFrame) -> DataFrame:
+        kept = keep_latest(part, form.logical_key, EDIT_RANKING, identity="as_loaded", within=["excluded"])
+        return kept.selectExpr("*", f"IF(excluded OR session_id IS NULL, NULL, {number.sql(serial)}) AS old")
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        # The logical key lies within the session, so one shuffle serves both steps.
+        in_order = Window.partitionBy(*session).orderBy(*order)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        marks = {"new": F.row_number().over(in_order), "thinned": F.bool_or("excluded").over(whole)}
+        return last_edited(part.repartition(*session)).withColumns(marks)
+
+    def hot(part: DataFrame) -> DataFrame:
+        numbered = number_in_slices(last_edited(part), session, order, "new")
+        return lookup(numbered, numbered.where("excluded").selectExpr(*session, "true AS thinned").distinct(), session)
+
+    marked = by_group_size(records, session, ordinary, hot, census).where("NOT excluded")
+    return marked.withColumn(serial, F.expr(f"IF(thinned AND old IS NOT NULL, string(new), {serial})"))

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nightcatch.cleaning.layer import rebuild_silver
-from nightcatch.cleaning.silver import stored_silver
+from nightcatch.cleaning.silver import cleaned, cleaned_forms, stored_silver
 from nightcatch.exports import first_nights
 from nightcatch.exports.deliver import VisitSelection, deliver_gold, deliver_visits
-from nightcatch.forms import COLLECTION, HOUSEHOLD, MOSQUITO, PERSON, ASSAY_SITE
+from nightcatch.forms import ASSAY_SITE, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.gold.layer import rebuild_gold
 from nightcatch.protocol import SEASON_2026, Protocol
 from nightcatch.sources.deliveries import deliver, guard_formulas
@@ -67,23 +67,23 @@ def export_zero_filled(
 
 def export_visits_collections(spark: SparkSession, folder: str, nights: int = 3) -> DataFrame:
     """The collections of each household's first nights per method, recoded for partners."""
-    return first_nights.first_collections(stored_silver(Study(spark, folder), COLLECTION)[COLLECTION], nights)
+    return first_nights.first_collections(cleaned(Study(spark, folder), COLLECTION), nights)
 
 
 def export_visits_mosquitoes(spark: SparkSession, folder: str, nights: int = 3) -> DataFrame:
     """The mosquitoes caught in each household's first nights, recoded for partners."""
-    silver = stored_silver(Study(spark, folder), COLLECTION, MOSQUITO)
+    silver = cleaned_forms(Study(spark, folder), COLLECTION, MOSQUITO)
     return first_nights.caught_in(first_nights.first_collections(silver[COLLECTION], nights), silver[MOSQUITO])
 
 
 def export_visits_households(spark: SparkSession, folder: str, nights: int = 3) -> DataFrame:
     """The records of each household's first nights of observation."""
-    return first_nights.first_observations(stored_silver(Study(spark, folder), HOUSEHOLD)[HOUSEHOLD], nights)
+    return first_nights.first_observations(cleaned(Study(spark, folder), HOUSEHOLD), nights)
 
 
 def export_visits_persons(spark: SparkSession, folder: str, nights: int = 3) -> DataFrame:
     """The persons observed in each household's first nights."""
-    silver = stored_silver(Study(spark, folder), HOUSEHOLD, PERSON)
+    silver = cleaned_forms(Study(spark, folder), HOUSEHOLD, PERSON)
     return first_nights.observed_in(first_nights.first_observations(silver[HOUSEHOLD], nights), silver[PERSON])
 
 

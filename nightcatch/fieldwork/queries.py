@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightcatch.cleaning.silver import cleaned, stored_silver
+from nightcatch.cleaning.silver import cleaned, cleaned_forms, stored_silver
 from nightcatch.fieldwork import progress
 from nightcatch.fieldwork.progress import CollectionRounds
 from nightcatch.fieldwork.report import deliver_progress_report
@@ -26,7 +26,7 @@ def round_status(
 def round_short_counts(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """The nights, locations and observations that cover too few households."""
     study = Study(spark, folder)
-    silver = stored_silver(study, COLLECTION, HOUSEHOLD)
+    silver = cleaned_forms(study, COLLECTION, HOUSEHOLD)
     return CollectionRounds(silver[COLLECTION], study.sites(), protocol).shortfalls(silver[HOUSEHOLD])
 
 
@@ -40,14 +40,14 @@ def round_observation_gaps(spark: SparkSession, folder: str, protocol: Protocol
 def round_person_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The household nights with more or fewer person records than declared."""
     study = Study(spark, folder)
-    silver = stored_silver(study, HOUSEHOLD, PERSON)
+    silver = cleaned_forms(study, HOUSEHOLD, PERSON)
     return progress.person_count_gaps(silver[HOUSEHOLD], silver[PERSON], study.sites())
 
 
 def aspiration_visits(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """The visits to the aspiration sites, with the households that each covered."""
     study = Study(spark, folder)
-    return progress.aspiration_visits(stored_silver(study, COLLECTION)[COLLECTION], study.sites(), protocol)
+    return progress.aspiration_visits(cleaned(study, COLLECTION), study.sites(), protocol)
 
 
 def sites_behind(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:

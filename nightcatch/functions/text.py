@@ -99,8 +99,8 @@ def instant(text: str) -> str:
 
 
 def literal(text: str) -> str:
-    """The SQL literal for a text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The SQL literal for a text, safe from Spark's substitution of variables too."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def any_blank(columns: Iterable[str]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nightcatch.forms import FORMS, LINEAGE_COLUMNS, Form
 from nightcatch.functions.text import is_blank, literal
-from nightcatch.ingest.warnings import TABLES_ONLY, archive_warnings
+from nightcatch.ingest.warnings import COUNTRY_COLUMN, TABLES_ONLY, archive_warnings, records_of_country
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import not_matching
 from nightcatch.session import side_by_side
@@ -25,17 +25,19 @@ from nightcatch.sources.workspace import materialize
 MANIFEST = "manifest"
 
 
-def rebuild_bronze(lake: Lake, files: DataFrame, extracted_at: datetime | None = None) -> Version:
+def rebuild_bronze(lake: Lake, files: DataFrame, extracted_at: datetime | None = None, country_code: int | None = None) -> Version:
     """Replace bronze as a whole with the archives among ``files``, a listing of an upload folder.
 
     Args:
         extracted_at: The load time of all archives, by default now. Cleaning breaks the tie by file name, so the
             outcome does not depend on which task ran first.
+        country_code: If given, records whose ``countrycode`` is anything else are left out. Tablets that moved
+            between studies carry such records; a table without the column is loaded whole.
     """
-    return _load(lake, files, extracted_at, from_scratch=True)
+    return _load(lake, files, extracted_at, country_code, from_scratch=True)
 
 
-def append_to_bronze(lake: Lake, files: DataFrame, extracted_at: datetime | None = None) -> Version:
+def append_to_bronze(lake: Lake, files: DataFrame, extracted_at: datetime | None = None, country_code: int | None = None) -> Version:
     """Add the archives that the manifest does not list yet.
 
     Records and manifest change in one step, so however often this is interrupted or repeated, each archive is
@@ -44,7 +46,7 @@ def append_to_bronze(lake: Lake, files: DataFrame, extracted_at: datetime | None
     bronze = lake.bronze.current()
     if MANIFEST in bronze.tables:
         files = not_matching(files, bronze.read(MANIFEST), ["file_name"])
-    return _load(lake, files, extracted_at, from_scratch=False)
+    return _load(lake, files, extracted_at, country_code, from_scratch=False)
 
 
 def loaded_file_names(bronze: Version) -> DataFrame:
@@ -69,13 +71,14 @@ def records_per_archive(bronze: Version) -> DataFrame:
     return ids.groupBy("file_name", "form").agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT id) AS distinct_ids"))
 
 
-def _load(lake: Lake, files: DataFrame, extracted_at: datetime | None, *, from_scratch: bool) -> Version:
+def _load(lake: Lake, files: DataFrame, extracted_at: datetime | None, country_code: int | None, *, from_scratch: bool) -> Version:
     archives = _with_lineage(named_archives(files), extracted_at or datetime.now(timezone.utc))
+    wanted = TABLES_ONLY | {form.name: [*form.declared, COUNTRY_COLUMN] for form in FORMS}
     # Stored by table, so that each archive is opened once and each form reads only its own records.
-    unpacked = materialize(unpack(archives, TABLES_ONLY | {form.name: form.declared for form in FORMS}), "table_name")
+    unpacked = materialize(unpack(archives, wanted), "table_name")
     verdicts = unpacked.where(IS_ARCHIVE_ROW)
     readable, unreadable = verdicts.selectExpr("count_if(problem IS NULL)", "count(problem)").first()
-    tables = {form.name: _records(unpacked, form) for form in FORMS}
+    tables = {form.name: _records(unpacked, form, country_code) for form in FORMS}
     tables[MANIFEST] = verdicts.where("problem IS NULL").selectExpr(*LINEAGE_COLUMNS, "last_modified", "true AS loaded")
 
     def report_problems() -> None:
@@ -113,6 +116,7 @@ def _with_lineage(files: DataFrame, extracted_at: datetime) -> DataFrame:
     )
 
 
-def _records(unpacked: DataFrame, form: Form) -> DataFrame:
-    records = unpacked.where(f"table_name = {literal(form.name)}").selectExpr("explode(records) AS record", *LINEAGE_COLUMNS)
+def _records(unpacked: DataFrame, form: Form, country_code: int | None) -> DataFrame:
+    kept = "records" if country_code is None else records_of_country(country_code)
+    records = unpacked.where(f"table_name = {literal(form.name)}").selectExpr(f"explode({kept}) AS record", *LINEAGE_COLUMNS)
     return records.selectExpr(*(f"record[{place}] AS {name}" for place, name in enumerate(form.declared)), *LINEAGE_COLUMNS)

@@ -22,6 +22,7 @@ TABLES_ONLY = dict.fromkeys([*(form.name for form in FORMS), *UNSUPPORTED_TABLES
 # What to ask of ``unpack`` for :func:`country_split`.
 COUNTRY_COLUMN = "countrycode"
 COUNTRY_ONLY = {form.name: [COUNTRY_COLUMN] for form in FORMS}
+_HAS_COUNTRY = f"array_contains(columns, '{COUNTRY_COLUMN}')"
 
 
 def archive_warnings(unpacked: DataFrame) -> DataFrame:
@@ -89,32 +90,21 @@ def missing_required_columns(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def of_country(records: DataFrame, code: int) -> DataFrame:
-    """The records whose ``countrycode`` is the number ``code``; all of them if there is no such column."""
-    return records.where(number(COUNTRY_COLUMN) == code) if COUNTRY_COLUMN in records.columns else records
-
-
 def country_split(unpacked: DataFrame, code: int) -> DataFrame:
-    """Per archive and form, how many records :func:`of_country` keeps and drops."""
-    at_home = f"size(filter(records, record -> {number.sql('record[0]')} = {int(code)}))"
+    """Per archive and form, how many records belong to the country ``code`` and how many would be dropped."""
+    kept = f"size({records_of_country(code)})"
     return (
-        unpacked.where(f"NOT {IS_ARCHIVE_ROW}")
-        .groupBy("file_name", F.expr("table_name AS form"))
-        .agg(
-            F.expr(f"bool_or(array_contains(columns, '{COUNTRY_COLUMN}')) AS has_countrycode"),
-            F.expr("sum(row_count) AS delivered"),
-            F.expr(f"sum({at_home}) FILTER (WHERE records IS NOT NULL) AS at_home"),
-        )
-        .selectExpr(
-            "file_name",
-            "form",
-            "has_countrycode",
-            "IF(has_countrycode, at_home, delivered) AS kept_rows",
-            "IF(has_countrycode, delivered - at_home, 0) AS dropped_rows",
-        )
+        unpacked.where("records IS NOT NULL")
+        .groupBy("file_name", F.expr("table_name AS form"), F.expr(f"{_HAS_COUNTRY} AS has_countrycode"))
+        .agg(F.expr(f"sum({kept}) AS kept_rows"), F.expr(f"sum(size(records) - {kept}) AS dropped_rows"))
     )
 
 
+def records_of_country(code: int) -> str:
+    """SQL for the ``records`` whose last value, their country, is the number ``code``; all if none was delivered."""
+    return f"IF({_HAS_COUNTRY}, filter(records, record -> {number.sql('element_at(record, -1)')} = {int(code)}), records)"
+
+
 def with_warnings(report: DataFrame, warnings: Sequence[DataFrame]) -> DataFrame:
     """The quality report followed by ingest warnings, as one list. Columns that only one side has are null."""
     return union_all([report, *warnings], fill_missing=True)

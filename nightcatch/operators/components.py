@@ -2,7 +2,8 @@
 
 In each pass every node merges into whichever of itself and its neighbours has the smallest hash. That removes a
 constant share of the nodes whatever the shape of the graph, so even a long chain takes few passes. The hashes
-are fixed by the pass number, which makes a repeated task give the same answer.
+are fixed by the pass number, which makes a repeated task give the same answer. Once few edges are left, one task
+finishes them faster than further passes would.
 """
 
 from __future__ import annotations
@@ -16,16 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcatch.operators.lookups import lookup
+from nightcatch.session import size_limit
 from nightcatch.sources.workspace import materialize
 
 # The task code of this module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Once no more than this many edges are left, one task finishes faster than further passes would.
-LAST_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has a neighbour, with a ``component`` that is the same for all nodes connected to it.
 
     Args:
@@ -33,7 +32,7 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
     """
     edges = _simplified(edges.toDF("one", "other"))
     mergers = []
-    while edges.count() > last_edges:
+    while edges.count() > size_limit(edges.sparkSession, "lastGraphEdges"):
         leaders = materialize(
             edges.selectExpr("stack(4, one, one, one, other, other, one, other, other) AS (node, near)")
             .groupBy("node")

@@ -4,28 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from nightcatch.functions.text import any_blank
+from nightcatch.functions.text import is_blank
 
 
 def keep_latest(
-    rows: DataFrame, key: Sequence[str], ranking: Sequence[str | Column], identity: str | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    ranking: Sequence[str],
+    *,
+    identity: str | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Keep the highest-ranking row of each key.
 
-    Spark drops the losers within each task before the shuffle, so a key with millions of copies sends one row per
-    task. Rows with a blank key part are no copies of one another: they all stay, and they spread over all partitions.
+    Spark drops the losers within each task before the shuffle, so a key with millions of copies sends only
+    one row per task. Rows with a blank key part are no copies of one another: they all stay, spread over all tasks.
 
     Args:
         key: Text columns, compared exactly.
-        ranking: Compared in order, the greatest first and nulls last. End it with all columns to make the result
-            independent of the order of the input.
-        identity: A column that tells rows with a blank key apart. By default they are told apart by all their
-            columns, so that identical ones collapse.
+        ranking: SQL expressions, compared in order; the greatest wins and nulls lose. Remaining ties go to the
+            greatest row, so the result does not depend on the order of the input.
+        identity: A column that tells rows with a blank key apart, and is dropped. By default they are told apart
+            by all their columns, so that identical ones collapse.
+        within: Further columns in which rows must agree to compete.
     """
-    unkeyed = F.when(any_blank(key), F.col(identity) if identity else F.struct("*"))
+    shared = [*key, *within]
+    columns = {column: column if column in shared else f"_row.{column}" for column in rows.columns if column != identity}
+    # The other columns travel as one struct in ranking order, which Spark copies in one piece and sorts by directly.
+    ranked = [part if part in columns else f"{part} AS _rank{place}" for place, part in enumerate(ranking)]
+    packed = ", ".join(part for part in dict.fromkeys([*ranked, *columns]) if part not in shared)
+    unkeyed = f"IF({' OR '.join(map(is_blank.sql, key))}, {identity or '_row'}, NULL)"
     # The leading hash lets the sorter settle most comparisons without reading ids that share a long prefix.
-    rivals = Window.partitionBy(F.xxhash64(*key), *key, unkeyed).orderBy(*map(F.desc, ranking))
-    return rows.withColumn("_rank", F.row_number().over(rivals)).where("_rank = 1").drop("_rank")
+    rivals = ", ".join([f"xxhash64({', '.join(key)})", *shared, unkeyed])
+    return (
+        rows.selectExpr(*shared, *([identity] if identity else []), f"struct({packed}) AS _row")
+        .selectExpr(*shared, "_row", f"row_number() OVER (PARTITION BY {rivals} ORDER BY _row DESC) AS _place")
+        .where("_place = 1")
+        .selectExpr(*columns.values())
+    )

@@ -13,115 +13,84 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightcatch.operators.lookups import lookup, repeated_keys
+from nightcatch.session import size_limit
 from nightcatch.sources.workspace import materialize
 
-# The largest group that one task is asked to sort.
-HOT_GROUP_ROWS = 100_000
+# Groups are counted in this many hash buckets, which bounds both the shuffle of the count and its result.
+CENSUS_BUCKETS = 1 << 16
 
 Order = Sequence[str | Column]
 Step = Callable[[DataFrame], DataFrame]
 
 
-def with_position(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    name: str,
-    *,
-    census: DataFrame | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
+def by_group_size(
+    rows: DataFrame, group: Sequence[str], ordinary: Step, hot: Step, census: DataFrame | None = None
 ) -> DataFrame:
-    """Number the rows of each group from 1. Nulls form a group.
+    """Apply ``ordinary`` to the groups that one task can take, and ``hot`` to the rest. Nulls form a group.
+
+    Both must give the same result: a small group goes to ``hot`` if it shares its bucket with a large one.
 
     Args:
-        census: Where to count the groups if ``rows`` is costly to compute. It decides only which groups are
-            sliced, never the result.
+        census: Where to count the groups if ``rows`` is costly to compute.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
-    return _by_group_size(
-        rows,
-        group,
-        census,
-        hot_rows,
-        ordinary=lambda part: part.withColumn(name, position),
-        hot=lambda part: _number_in_slices(part, group, order, name),
+    bucket = f"pmod(xxhash64({', '.join(group)}), {CENSUS_BUCKETS})"
+    sizes = (rows if census is None else census).groupBy(F.expr(bucket)).count()
+    large = dict(sizes.where(f"count > {size_limit(rows.sparkSession, 'hotGroupRows')}").collect())
+    # In a very large table every bucket is large; only those well above their share are hot.
+    share = sum(large.values()) / CENSUS_BUCKETS
+    hot_buckets = [str(number) for number, size in large.items() if size > 2 * share]
+    if not hot_buckets:
+        return ordinary(rows)
+    rows, is_hot = rows if census is None else materialize(rows), f"{bucket} IN ({', '.join(hot_buckets)})"
+    return ordinary(rows.where(f"NOT {is_hot}")).unionByName(hot(rows.where(is_hot)))
+
+
+def number_in_slices(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add each row's position in its group, from 1, without bringing a group together. The rows are stored."""
+    # Storing also fixes the bounds of the slices, which differ from one evaluation to the next.
+    sliced = materialize(
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    slices = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
+    offsets = materialize(slices.select(*group, "_slice", (rows_so_far - F.col("_last")).alias("_offset")))
+    return (
+        lookup(sliced, offsets, [*group, "_slice"], nulls_match=True)
+        .withColumn(name, F.expr("_serial + _offset"))
+        .drop("_slice", "_serial", "_offset")
     )
 
 
-def with_position_where_repeated(
-    rows: DataFrame,
-    group: Sequence[str],
-    serial: str,
-    order: Order,
-    name: str,
-    *,
-    census: DataFrame | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """Like :func:`with_position`, but null for rows whose ``serial`` is unique in their group."""
+def with_position_where_repeated(rows: DataFrame, group: Sequence[str], serial: str, order: Order, name: str) -> DataFrame:
+    """Add each row's position in its group, from 1, if another row there has the same ``serial``; else null."""
     same_serial = [*group, serial]
 
     def ordinary(part: DataFrame) -> DataFrame:
+        # Counting peers in a window over the group, not in a window of their own, saves a shuffle.
         copies = F.count("*").over(Window.partitionBy(*group).orderBy(serial).rangeBetween(0, 0))
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
         return part.withColumn(name, F.when(copies > 1, position))
 
     def hot(part: DataFrame) -> DataFrame:
-        numbered = _number_in_slices(part, group, order, name)
+        numbered = number_in_slices(part, group, order, name)
         counted = lookup(numbered, repeated_keys(numbered, same_serial), same_serial, nulls_match=True)
         return counted.withColumn(name, F.expr(f"nvl2(copies, {name}, NULL)")).drop("copies")
 
-    return _by_group_size(rows, group, census, hot_rows, ordinary, hot)
+    return by_group_size(rows, group, ordinary, hot)
 
 
-def changes(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    value: str,
-    name: str,
-    *,
-    census: DataFrame | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """The rows whose ``value`` differs from that of the row before in their group, with the earlier value as ``name``."""
+def changes(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """The rows whose ``value`` differs from that of the row before in their group, with the earlier one as ``name``."""
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, F.lag(value).over(Window.partitionBy(*group).orderBy(*order)))
 
     def hot(part: DataFrame) -> DataFrame:
         # No range can split identical rows, and they show no change, so one of each is enough.
-        numbered = _number_in_slices(part.distinct(), group, order, "_position")
+        numbered = number_in_slices(part.distinct(), group, order, "_position")
         shifted = numbered.selectExpr(*group, "_position + 1 AS _position", f"{value} AS {name}")
         return lookup(numbered, shifted, [*group, "_position"], nulls_match=True).drop("_position")
 
-    previous = F.lag(value).over(Window.partitionBy(*group).orderBy(*order))
-    paired = _by_group_size(rows, group, census, hot_rows, lambda part: part.withColumn(name, previous), hot)
-    return paired.where(f"{value} != {name}")
-
-
-def _by_group_size(
-    rows: DataFrame, group: Sequence[str], census: DataFrame | None, hot_rows: int, ordinary: Step, hot: Step
-) -> DataFrame:
-    sizes = (rows if census is None else census).groupBy(*group).agg(F.count("*").alias("_rows"))
-    hot_groups = sizes.where(f"_rows > {hot_rows}").select(*group)
-    if not hot_groups.count():
-        return ordinary(rows)
-    hot_groups = materialize(hot_groups)
-    return ordinary(lookup(rows, hot_groups, group, "left_anti", nulls_match=True)).unionByName(
-        hot(lookup(rows, hot_groups, group, "left_semi", nulls_match=True))
-    )
-
-
-def _number_in_slices(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    # The slices are stored because their bounds differ from one evaluation to the next.
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    slices = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
-    offsets = materialize(slices.select(*group, "_slice", (rows_so_far - F.col("_last")).alias("_offset")))
-    return (
-        lookup(sliced, offsets, [*group, "_slice"], nulls_match=True)
-        .withColumn(name, F.expr("_serial + _offset"))
-        .drop("_slice", "_serial", "_offset")
-    )
+    return by_group_size(rows, group, ordinary, hot).where(f"{value} != {name}")

@@ -28,6 +28,7 @@ class Settings:
         lake: The root folder of everything that is written.
         study_folder: Holds the tables of correction rules, sites and clusters.
         drop_folder: Where tablets upload to. ``country`` and ``community`` are the origin of these uploads.
+        country_code: If given, records that name another country are not loaded.
         incremental: Append new archives to bronze and merge them into silver, instead of rebuilding both.
         transforms: The folder of SQL files that define gold.
         measures: The folder of SQL files that run after the quality report.
@@ -43,6 +44,7 @@ class Settings:
     drop_folder: str = ""
     country: str = ""
     community: str = ""
+    country_code: int | None = None
     protocol: Protocol = field(default_factory=lambda: Protocol(as_of=_today()))
     incremental: bool = False
     transforms: str = STANDARD_TRANSFORMS

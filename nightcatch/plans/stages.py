@@ -47,7 +47,8 @@ class Deployment:
         files = landing_folder(self.lake, self.drop).list(self.spark)
         if self.settings.incremental:
             widen_forms(self.lake.bronze)
-        bronze = (append_to_bronze if self.settings.incremental else rebuild_bronze)(self.lake, files)
+        load = append_to_bronze if self.settings.incremental else rebuild_bronze
+        bronze = load(self.lake, files, country_code=self.settings.country_code)
         return _total(bronze.row_counts().where(f"table_name != '{MANIFEST}'"))
 
     def silver(self) -> int:

@@ -23,6 +23,9 @@ LOW_VOLUME_RECORDS = 2
 FENCE_RANGES = 1.5
 FEWEST_CATCHES = 10
 
+# Turns a collection into one row per kind of catch: its ``field`` and the ``typed`` count.
+EACH_CATCH = f"explode(map({', '.join(f'{literal(column)}, {column}' for column in CATCH_COLUMNS)})) AS (field, typed)"
+
 
 def duplicate_keys(scope: Scope) -> list[Flags]:
     """Records that share an id or a business key within their site."""
@@ -63,7 +66,7 @@ def sparse_columns(scope: Scope) -> list[Flags]:
             .selectExpr("mrccode", "records", "explode(filled_per_column) AS (field, filled)")
             .where("2 * filled < records")
         )
-        flags.append(flag(form, sparse, check_name="'sparse_column'", weight="records - filled"))
+        flags.append(flag(form, sparse, scope.route(form), check_name="'sparse_column'", weight="records - filled"))
     return flags
 
 
@@ -94,14 +97,14 @@ def count_outliers(scope: Scope) -> list[Flags]:
         scope.rows(COLLECTION)
         .withColumn("qualifier", labelled("clocation", LOCATION_NAMES))
         .where("hhid IS NOT NULL AND qualifier IS NOT NULL")
-        .unpivot(["mrccode", "hhid", "clocation", "qualifier"], list(CATCH_COLUMNS), "field", "typed")
+        .selectExpr("*", EACH_CATCH)
         .withColumn("caught", number("typed"))
     )
     group = ["mrccode", "hhid", "clocation", "qualifier", "field"]
     outliers = histogram_with_quantiles(catches, group, "caught", {"q1": 0.25, "q3": 0.75}).where(
         f"group_size >= {FEWEST_CATCHES} AND q3 > q1 AND caught > q3 + {FENCE_RANGES}D * (q3 - q1)"
     )
-    shown = r"regexp_replace(string(caught), r'\.0\z', '')"
+    shown = "format_number(caught, '0.######')"
     return [flag(COLLECTION, outliers, check_name="'count_outlier'", value=shown, weight="frequency")]
 
 

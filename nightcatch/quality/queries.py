@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightcatch.cleaning.layer import rebuild_silver
-from nightcatch.cleaning.silver import cleaned, stored_silver
+from nightcatch.cleaning.silver import cleaned, cleaned_forms, stored_silver
 from nightcatch.forms import ASSAY, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.functions.text import day, literal
 from nightcatch.gold.layer import typed
@@ -47,7 +47,7 @@ def quality_summary(
 
 def issue_messages(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """Every issue as a message for field staff, quoting offending values and sessions to look at."""
-    scope = _scope(spark, folder, FORMS, protocol)
+    scope = _stored_scope(spark, folder, FORMS, protocol)
     return report.issue_messages(all_findings(scope, ["session_id", "uniqueid", "value"]), scope.enrolled)
 
 
@@ -105,7 +105,7 @@ def check_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Ids and business keys that still repeat within a site after cleaning."""
-    return tally(group_checks.duplicate_keys(_scope(spark, folder, _CHECKED_FORMS)))
+    return tally(group_checks.duplicate_keys(_stored_scope(spark, folder, _CHECKED_FORMS)))
 
 
 def check_low_volume_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +150,7 @@ def check_child_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_household_vs_persons(spark: SparkSession, folder: str) -> DataFrame:
     """Household nights that disagree with their persons on residents or on nets."""
-    return tally(link_checks.household_vs_persons(_scope(spark, folder, [HOUSEHOLD, PERSON])))
+    return tally(link_checks.household_vs_persons(_stored_scope(spark, folder, [HOUSEHOLD, PERSON])))
 
 
 def stale_records(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
@@ -175,7 +175,7 @@ def detail_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def detail_mismatch_mosquitoes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Deliver, site by site, and return the mosquito records of the collections with a count mismatch."""
-    scope = _scope(spark, folder, [COLLECTION, MOSQUITO])
+    scope = _stored_scope(spark, folder, [COLLECTION, MOSQUITO])
     mosquitoes = typed(MOSQUITO, scope.silver[MOSQUITO])
     listing = materialize(details.mismatch_mosquitoes(scope.silver[COLLECTION], mosquitoes, scope.enrolled))
     with deliver(spark, output_folder(spark, "deliveries", output), "mismatch_mosquitoes") as delivery:
@@ -212,7 +212,7 @@ def cluster_reports(
     spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = SEASON_2026
 ) -> DataFrame:
     """Deliver each cluster's part of the report, and return how many rows each got by severity, site and check."""
-    scope, site_clusters = _scope(spark, folder, FORMS, protocol), Study(spark, folder).clusters()
+    scope, site_clusters = _stored_scope(spark, folder, FORMS, protocol), Study(spark, folder).clusters()
     issues = materialize(issue_report(all_findings(scope), scope.enrolled))
     with deliver(spark, output_folder(spark, "deliveries", output), f"cluster_reports_{protocol.as_of}") as delivery:
         return clusters.write_cluster_reports(delivery, issues, site_clusters)
@@ -222,7 +222,7 @@ def cluster_detail_bundle(
     spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = SEASON_2026
 ) -> DataFrame:
     """Deliver to each cluster its issues with the records behind them, and return the table of contents."""
-    scope, site_clusters = _scope(spark, folder, FORMS, protocol), Study(spark, folder).clusters()
+    scope, site_clusters = _stored_scope(spark, folder, FORMS, protocol), Study(spark, folder).clusters()
     found = all_findings(scope, DETAILS)
     issues = materialize(issue_report(found, scope.enrolled))
     gold = {form: typed(form, scope.silver[form]) for form in (COLLECTION, MOSQUITO, HOUSEHOLD, PERSON)}
@@ -231,6 +231,11 @@ def cluster_detail_bundle(
 
 
 def _scope(spark: SparkSession, folder: str, forms: Iterable[Form], protocol: Protocol = SEASON_2026) -> Scope:
+    study = Study(spark, folder)
+    return Scope(cleaned_forms(study, *forms), study.sites(), protocol)
+
+
+def _stored_scope(spark: SparkSession, folder: str, forms: Iterable[Form], protocol: Protocol = SEASON_2026) -> Scope:
     study = Study(spark, folder)
     return Scope(stored_silver(study, *forms), study.sites(), protocol)
 

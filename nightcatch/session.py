@@ -25,12 +25,27 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The sizes up to which a simpler method is used. Set spark.nightcatch.NAME to change one; no result depends on them.
+SIZE_LIMITS = {
+    # The rows of one group that a single task may sort.
+    "hotGroupRows": 100_000,
+    # The correction rules of one form that are folded in memory and broadcast.
+    "shortRuleList": 50_000,
+    # The edges that may be left of a graph for one task to finish its components.
+    "lastGraphEdges": 100_000,
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings, overridden by ``settings``."""
     return SparkSession.builder.appName("nightcatch").config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def size_limit(spark: SparkSession, name: str) -> int:
+    """One of the ``SIZE_LIMITS``, as set for the session."""
+    return int(spark.conf.get(f"spark.nightcatch.{name}", str(SIZE_LIMITS[name])))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is set to use for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

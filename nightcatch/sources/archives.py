@@ -71,7 +71,7 @@ def unpack(files: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
 
     * one per archive (``IS_ARCHIVE_ROW``), with the ``problem`` if it cannot be read;
     * one per wanted table that has rows (``IS_TABLE_ROW``), with its delivered ``columns`` and its ``row_count``;
-    * any number per such table with ``records``, each record holding the wanted columns as text.
+    * any number per such table with ``columns`` and ``records``, each record holding the wanted columns as text.
 
     Args:
         files: Has each file's ``content``, or else its ``file_path``.
@@ -142,7 +142,7 @@ def _table_entries(database: sqlite3.Connection, table: str, wanted: list[str])
         columns = ", ".join(as_text.format(column) if column in delivered else "NULL" for column in wanted)
         cursor = database.execute(f'SELECT {columns} FROM "{table}"')
         while records := cursor.fetchmany(RECORDS_PER_ROW):
-            yield {"table_name": table, "records": records}
+            yield {"table_name": table, "columns": delivered, "records": records}
 
 
 def _shortest_decimal(value: float) -> str:

@@ -117,7 +117,8 @@ class Draft(Version):
         hits = matching(stored.selectExpr(*key, "_metadata.file_name AS _file"), replaced, key, nulls_match=True)
         hit_names = {unquote(name) for (name,) in hits.select("_file").distinct().collect()}
         touched, untouched = [], []
-        for path in map(unquote, stored.inputFiles()):
+        for url in stored.inputFiles():
+            path = unquote(url).replace(":///", ":/", 1)
             (touched if path.rpartition("/")[2] in hit_names else untouched).append(path)
         survivors = not_matching(read_paths(self.spark, touched, schema), replaced, key, nulls_match=True)
         self.adopt(name, schema, [*untouched, self._write(name, survivors.unionByName(rows))])

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nightcatch.sources.layers import checked_name
 from nightcatch.sources.storage import Storage
 
+_FINAL_SEMICOLON = re.compile(r";(?:\s|--.*+)*+\Z")
+
 
 def read_sql_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The text of each ``NAME.sql`` in the folder, by name and in name order."""
@@ -29,7 +31,7 @@ def run_query(spark: SparkSession, query: str, tables: Mapping[str, Callable[[],
     """
     words = set(re.findall(r"\w+", query.lower()))
     used = {name: make() for name, make in tables.items() if name in words}
-    query = query.strip().removesuffix(";")
+    query = _FINAL_SEMICOLON.sub("", query)
     if not used:
         return spark.sql(query)
     bindings = ", ".join(f"{name} AS (FROM {{{name}}})" for name in used)
