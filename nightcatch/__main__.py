@@ -17,7 +17,7 @@ from nightcatch.session import build_session
 def main(arguments: Sequence[str] | None = None) -> int:
     """Exit with 0 if all stages succeeded, 1 if one failed, and 2 if nothing was started."""
     parser = argparse.ArgumentParser(prog="nightcatch", description="Load, clean, check and deliver field forms.")
-    parser.add_argument("--settings", type=Path, default=Path("settings.json"), help="a JSON file (default: %(default)s)")
+    parser.add_argument("--settings", type=Path, default="settings.json", help="a JSON file (default: %(default)s)")
     choice = parser.add_mutually_exclusive_group(required=True)
     choice.add_argument("--all", action="store_true", help="run the daily stages")
     choice.add_argument("--stages", nargs="+", metavar="STAGE", help="run these stages")
@@ -38,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("nightcatch").setLevel(logging.INFO)
     run = run_stages(build_session(), settings, names)
     for outcome in run.outcomes:
-        print(f"{outcome.stage:<20}{f'ok, {outcome.rows_written:,} written' if outcome.success else outcome.error_text}")
+        verdict = f"ok, {outcome.rows_written:,} written" if outcome.success else outcome.error_text
+        print(f"{outcome.stage:<20}{verdict}")
     return 0 if run.success else 1
 
 

@@ -35,14 +35,15 @@ _AT_KNOWN_LOCATION = f"clocation IN ('{OUTDOOR}', '{INDOOR}')"
 
 def site_fences(collections: DataFrame) -> DataFrame:
     """Sketched quartiles and the upper outlier fence of each kind of catch, per site and location."""
+    quartiles = F.percentile_approx("caught", [0.25, 0.75], SKETCH_ACCURACY)
     return (
         collections.where(f"mrccode IS NOT NULL AND {_AT_KNOWN_LOCATION}")
         .selectExpr("*", EACH_CATCH)
         .withColumn("caught", integer("typed"))
         .groupBy("mrccode", "clocation", "field")
-        .agg(F.count("caught").alias("value_count"), F.percentile_approx("caught", [0.25, 0.75], SKETCH_ACCURACY).alias("q"))
+        .agg(F.count("caught").alias("value_count"), quartiles[0].alias("q1"), quartiles[1].alias("q3"))
         .where(f"value_count >= {FEWEST_CATCHES}")
-        .selectExpr("* EXCEPT (q)", "q[0] AS q1", "q[1] AS q3", f"q[1] + {FENCE_RANGES}D * (double(q[1]) - q[0]) AS upper_fence")
+        .withColumn("upper_fence", F.expr(f"q3 + {FENCE_RANGES}D * (double(q3) - q1)"))
     )
 
 
@@ -70,35 +71,16 @@ def fit_factors(totals: DataFrame) -> DataFrame:
     Raises:
         ArithmeticError: If the fit does not settle.
     """
-    sites = materialize(
-        totals.groupBy("mrccode").agg(
-            F.sum("observed").alias("site_total"), F.collect_list(F.struct("month", "clocation", "records", "observed")).alias("cells")
-        )
-    )
+    cells = F.collect_list(F.struct("month", "clocation", "records", "observed"))
+    sites = materialize(totals.groupBy("mrccode").agg(F.sum("observed").alias("site_total"), cells.alias("cells")))
     months = locations = pd.Series(dtype=float)
     for _ in range(MOST_PASSES):
         fitted = sites.withColumn("factor", _site_factor(months, locations))
-        margins = (
-            fitted.selectExpr("factor", "inline(cells)")
-            .groupBy("month", "clocation")
-            .agg(F.expr("sum(records * factor) AS exposure"), F.expr("sum(observed) AS observed"))
-            .toArrow()
-            .to_pandas()
-        )
-        exposure, observed = (
-            margins.pivot(index="month", columns="clocation", values=name).fillna(0) for name in ("exposure", "observed")
-        )
-        months, locations = months.reindex(exposure.index, fill_value=1), locations.reindex(exposure.columns, fill_value=1)
-        expected = exposure * np.outer(months, locations)
-        if all(np.allclose(expected.sum(axis), observed.sum(axis), RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE) for axis in (0, 1)):
-            shared = {
-                "term": ["month"] * len(months) + ["clocation"] * len(locations),
-                "level": [*months.index, *locations.index],
-                "factor": [*months, *locations],
-            }
-            return fitted.selectExpr("'mrccode' AS term", "mrccode AS level", "factor").unionByName(
-                totals.sparkSession.createDataFrame(pa.table(shared), "term string, level string, factor double")
-            )
+        exposure, observed = _months_by_locations(fitted)
+        months = months.reindex(exposure.index, fill_value=1)
+        locations = locations.reindex(exposure.columns, fill_value=1)
+        if _margins_agree(exposure * np.outer(months, locations), observed):
+            return _factor_table(fitted, {"month": months, "clocation": locations})
         months = (observed.sum(axis=1) / (exposure @ locations)).fillna(0)
         locations = (observed.sum(axis=0) / (months @ exposure)).fillna(0)
     raise ArithmeticError(f"The catch model did not settle in {MOST_PASSES} passes.")
@@ -119,7 +101,8 @@ def surprising_catches(catches: DataFrame, factors: DataFrame) -> DataFrame:
     Mosquitoes come in swarms, so catches scatter more than a Poisson count would. ``excess`` is therefore measured
     in standard deviations as they are observed over the whole study.
     """
-    scored = with_usual_catch(catches, factors).withColumn("residual", F.expr("try_divide(females - usual_catch, sqrt(usual_catch))"))
+    residual = F.expr("try_divide(females - usual_catch, sqrt(usual_catch))")
+    scored = with_usual_catch(catches, factors).withColumn("residual", residual)
     scatter = scored.selectExpr("greatest(1, sqrt(avg(residual * residual)))").scalar()
     return (
         scored.withColumn("excess", F.col("residual") / scatter)
@@ -135,3 +118,33 @@ def _site_factor(months: pd.Series, locations: pd.Series) -> Column:
 
     weight = f"cell.records * {factor(months, 'month')} * {factor(locations, 'clocation')}"
     return F.expr(f"coalesce(try_divide(site_total, aggregate(cells, 0D, (total, cell) -> total + {weight})), 0)")
+
+
+def _months_by_locations(sites: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Over all sites, the records weighted by their site's factor, and the observed females."""
+    sums = (
+        sites.selectExpr("factor", "inline(cells)")
+        .groupBy("month", "clocation")
+        .agg(F.expr("sum(records * factor) AS exposure"), F.expr("sum(observed) AS observed"))
+        .toArrow()
+        .to_pandas()
+        .set_index(["month", "clocation"])
+    )
+    return sums["exposure"].unstack(fill_value=0), sums["observed"].unstack(fill_value=0)
+
+
+def _margins_agree(expected: pd.DataFrame, observed: pd.DataFrame) -> bool:
+    return all(
+        np.allclose(expected.sum(axis), observed.sum(axis), RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE) for axis in (0, 1)
+    )
+
+
+def _factor_table(sites: DataFrame, shared: dict[str, pd.Series]) -> DataFrame:
+    rows = [
+        {"term": term, "level": level, "factor": factor}
+        for term, factors in shared.items()
+        for level, factor in factors.items()
+    ]
+    schema = pa.schema({"term": pa.string(), "level": pa.string(), "factor": pa.float64()})
+    of_sites = sites.selectExpr("'mrccode' AS term", "mrccode AS level", "factor")
+    return of_sites.unionByName(sites.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema)))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from nightcatch.forms import HOUR_COLUMNS, LANDING_CATCH, LOCATION_NAMES
 from nightcatch.functions import hours
 from nightcatch.functions.text import is_blank, labelled, number
-from nightcatch.operators.lookups import lookup
 from nightcatch.protocol import Protocol
 from nightcatch.sites import at_sites
 
@@ -51,7 +50,9 @@ def biting_rates(collections: DataFrame, mosquitoes: DataFrame, sites: DataFrame
     )
 
 
-def net_use(households: DataFrame, persons: DataFrame, rates: DataFrame, sites: DataFrame, protocol: Protocol) -> DataFrame:
+def net_use(
+    households: DataFrame, persons: DataFrame, rates: DataFrame, sites: DataFrame, protocol: Protocol
+) -> DataFrame:
     """By site and hour, where residents are and the bites that each can expect, given :func:`biting_rates`.
 
     A resident under a net is taken to get no bites, and any other as many as a collector at that location.

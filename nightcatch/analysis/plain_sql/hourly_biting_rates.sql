@@ -8,5 +8,6 @@ SELECT
     count(DISTINCT s.session_id) AS sessions, count(m.session_id) AS mosquitoes,
     count(m.session_id) / count(DISTINCT s.session_id) AS rate
 FROM sessions s
-LEFT JOIN silver_mosquito m ON m.session_id = s.session_id AND m.clocation = s.clocation AND as_number(m.chour) = s.chour
+LEFT JOIN silver_mosquito m ON m.session_id = s.session_id AND m.clocation = s.clocation
+    AND as_number(m.chour) = s.chour
 GROUP BY s.mrccode, s.clocation, s.chour

@@ -45,7 +45,8 @@ def expected_catch_model(
 ) -> DataFrame:
     """Learn the usual catch, store its ``factors`` under ``output``, and return observed and expected totals."""
     study = Study(spark, folder)
-    totals = materialize(baselines.catch_totals(baselines.landing_catches(cleaned(study, COLLECTION), study.sites(), protocol)))
+    catches = baselines.landing_catches(cleaned(study, COLLECTION), study.sites(), protocol)
+    totals = materialize(baselines.catch_totals(catches))
     with Layer(spark, output_folder(spark, "catch-model", output)).change(from_scratch=True) as model:
         model.replace("factors", baselines.fit_factors(totals))
     return baselines.with_usual_catch(totals, model.read("factors")).selectExpr(

@@ -45,8 +45,8 @@ def log_stages(
 ) -> None:
     """Append one row per stage to the run log."""
     run = {"run_id": run_id, "started_at": started_at, "finished_at": finished_at}
-    rows = lake.spark.createDataFrame(pa.Table.from_pylist([run | asdict(outcome) for outcome in outcomes]), RUN_LOG_SCHEMA)
-    rows.coalesce(1).write.mode("append").parquet(lake.run_log)
+    rows = pa.Table.from_pylist([run | asdict(outcome) for outcome in outcomes])
+    lake.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(lake.run_log)
 
 
 def read_run_log(lake: Lake) -> DataFrame:
@@ -56,12 +56,15 @@ def read_run_log(lake: Lake) -> DataFrame:
 
 def with_status(run_log: DataFrame) -> DataFrame:
     """Add each stage's ``status``: OK, SKIP or FAIL."""
-    return run_log.selectExpr("*", f"CASE WHEN success THEN 'OK' WHEN error_text = '{SKIPPED}' THEN 'SKIP' ELSE 'FAIL' END AS status")
+    status = f"CASE WHEN success THEN 'OK' WHEN error_text = '{SKIPPED}' THEN 'SKIP' ELSE 'FAIL' END"
+    return run_log.withColumn("status", F.expr(status))
 
 
 def stage_summary(run_log: DataFrame) -> DataFrame:
     """Each logged stage once, with its status, its rows if it succeeded, and the ``run_status`` of its run."""
-    stages = with_status(run_log).selectExpr("run_id", "stage", "status", "IF(success, rows_written, NULL) AS rows_written")
+    stages = with_status(run_log).selectExpr(
+        "run_id", "stage", "status", "IF(success, rows_written, NULL) AS rows_written"
+    )
     failed = F.expr("bool_or(status = 'FAIL')").over(Window.partitionBy("run_id"))
     return stages.distinct().withColumn("run_status", F.when(failed, "FAILED").otherwise("Run complete"))
 
@@ -88,10 +91,11 @@ def log_row_counts(lake: Lake, run_id: str, counted_at: datetime) -> DataFrame:
     ).write.mode("append").parquet(lake.row_count_log)
     judged = judge_run(lake.spark.read.schema(ROW_COUNT_LOG_SCHEMA).parquet(lake.row_count_log), run_id)
     for entry in judged.where("drop_alert OR layer_mismatch").collect():
+        table = f"{entry.layer} {entry.table_name}"
         if entry.drop_alert:
-            logger.warning("%s %s fell from %d to %d rows.", entry.layer, entry.table_name, entry.previous_count, entry.row_count)
-        if entry.layer_mismatch:
-            logger.warning("%s %s has %d rows, unlike another layer.", entry.layer, entry.table_name, entry.row_count)
+            logger.warning("%s fell from %d to %d rows.", table, entry.previous_count, entry.row_count)
+        if entry.layer_mismatch and entry.layer != "bronze":
+            logger.warning("%s has %d rows, unlike another cleaned layer.", table, entry.row_count)
     return judged
 
 
@@ -103,7 +107,8 @@ def judge_run(log: DataFrame, run_id: str) -> DataFrame:
         .groupBy(*table)
         .agg(F.expr("max_by(row_count, struct(counted_at, run_id)) AS previous_count"))
     )
-    return _with_alerts(log.where(f"run_id = {literal(run_id)}").join(earlier, table, "left")).drop("run_id", "drop_fraction")
+    own = log.where(f"run_id = {literal(run_id)}")
+    return _with_alerts(own.join(earlier, table, "left")).drop("run_id", "drop_fraction")
 
 
 def count_history(log: DataFrame) -> DataFrame:

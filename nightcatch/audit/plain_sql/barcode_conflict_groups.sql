@@ -1,5 +1,6 @@
 WITH RECURSIVE labels AS (
-    SELECT DISTINCT uniqueid, mosq_barcode FROM ento_mosquito WHERE NOT is_blank(uniqueid) AND NOT is_blank(mosq_barcode)
+    SELECT DISTINCT uniqueid, mosq_barcode FROM ento_mosquito WHERE NOT is_blank(uniqueid)
+        AND NOT is_blank(mosq_barcode)
 ), links AS (
     SELECT DISTINCT a.uniqueid AS one, b.uniqueid AS other
     FROM labels a JOIN labels b ON a.mosq_barcode = b.mosq_barcode AND a.uniqueid != b.uniqueid

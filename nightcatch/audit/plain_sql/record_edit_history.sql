@@ -9,7 +9,8 @@ WITH copies AS (
     WHERE NOT is_blank(uniqueid) AND (form != 'ento_collection' OR NOT is_blank(clocation))
 )
 FROM (
-    SELECT form, uniqueid, clocation, unnest(names) AS field, unnest(earlier) AS old_value, unnest(answers) AS new_value, file_name
+    SELECT form, uniqueid, clocation, unnest(names) AS field, unnest(earlier) AS old_value,
+        unnest(answers) AS new_value, file_name
     FROM paired WHERE earlier IS NOT NULL
 )
 WHERE old_value IS DISTINCT FROM new_value

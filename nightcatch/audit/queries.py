@@ -46,7 +46,8 @@ def audit_stage_summary(spark: SparkSession, folder: str) -> DataFrame:
 def raw_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per site, how often ids and barcodes repeat before cleaning, with examples."""
     study = Study(spark, folder)
-    keys = [*((form, form.physical_key) for form in (COLLECTION, MOSQUITO, HOUSEHOLD)), (MOSQUITO, MOSQUITO.logical_key)]
+    keys = [(form, form.physical_key) for form in (COLLECTION, MOSQUITO, HOUSEHOLD)]
+    keys.append((MOSQUITO, MOSQUITO.logical_key))
     return union_all(uploads.repeats(form, study.raw(form), key) for form, key in keys)
 
 

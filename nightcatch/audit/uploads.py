@@ -29,14 +29,20 @@ def repeats(form: Form, raw: DataFrame, key: Sequence[str]) -> DataFrame:
     repeated = repeated_keys(raw.where("mrccode IS NOT NULL").where(~any_blank(key)), ["mrccode", *key])
     totals = repeated.groupBy("mrccode").agg(F.sum("copies").alias("record_count"), F.count("*").alias("repeated_keys"))
     return totals.join(smallest_values(repeated, ["mrccode"], key[0], EXAMPLES, "examples"), "mrccode").selectExpr(
-        f"{literal(form.name)} AS form", "mrccode", f"{literal(key[0])} AS field", "record_count", "repeated_keys", "examples"
+        f"{literal(form.name)} AS form",
+        "mrccode",
+        f"{literal(key[0])} AS field",
+        "record_count",
+        "repeated_keys",
+        "examples",
     )
 
 
 def edit_history(form: Form, raw: DataFrame) -> DataFrame:
     """One row per field that differs between two successive copies of a record."""
     key = list(form.physical_key)
-    copies = raw.where(~any_blank(key)).selectExpr(*key, "extracted_at", "file_name", f"array({', '.join(form.declared)}) AS answers")
+    answers = f"array({', '.join(form.declared)}) AS answers"
+    copies = raw.where(~any_blank(key)).selectExpr(*key, "extracted_at", "file_name", answers)
     return (
         changes(copies, key, ["extracted_at", "file_name", "answers"], "answers", "before")
         .selectExpr("*", "posexplode(answers) AS (place, new_value)")
@@ -55,10 +61,12 @@ def edit_history(form: Form, raw: DataFrame) -> DataFrame:
 
 def first_upload_delays(form: Form, raw: DataFrame) -> DataFrame:
     """Per record, the ``delay`` in days from its date to the first upload that held it."""
+    # Counting whole days since 1970 keeps the session's time zone out of it.
+    delay = f"int(floor(unix_seconds(uploaded_at) / 86400)) - unix_date({day.sql(form.date_column)})"
     return (
         with_upload(raw.where("mrccode IS NOT NULL").where(~is_blank("uniqueid")))
         .groupBy(F.lit(form.name).alias("form"), "mrccode", "uniqueid")
-        .agg(F.expr(f"min(int(floor(unix_seconds(uploaded_at) / 86400)) - unix_date({day.sql(form.date_column)})) AS delay"))
+        .agg(F.expr(f"min({delay}) AS delay"))
     )
 
 
@@ -84,29 +92,33 @@ def barcode_conflicts(mosquitoes: DataFrame) -> DataFrame:
     """
     pair = ["uniqueid", "mosq_barcode"]
     labels = mosquitoes.where(~any_blank(pair)).select(*pair)
-    barcodes = materialize(
-        labels.groupBy("mosq_barcode").agg(F.expr("min(uniqueid) AS node"), F.expr("min(uniqueid) < max(uniqueid) AS shared"))
-    )
-    members = connected_components(lookup(labels, barcodes.where("shared"), ["mosq_barcode"], "inner").select("uniqueid", "node"))
+    holders = F.expr("min(uniqueid) AS node"), F.expr("min(uniqueid) < max(uniqueid) AS shared")
+    barcodes = materialize(labels.groupBy("mosq_barcode").agg(*holders))
+    links = lookup(labels, barcodes.where("shared"), ["mosq_barcode"], "inner").select("uniqueid", "node")
+    members = connected_components(links)
     groups = (
         members.join(barcodes.groupBy("node").count(), "node", "left")
         .groupBy("component")
-        .agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_records"), F.expr("sum(count) AS group_barcodes"))
+        .agg(
+            F.expr("min(node) AS group_id"), F.expr("count(*) AS group_records"), F.expr("sum(count) AS group_barcodes")
+        )
     )
-    return lookup(members, groups, ["component"], "inner").selectExpr("node AS uniqueid", "group_id", "group_records", "group_barcodes")
+    return lookup(members, groups, ["component"], "inner").drop("component").withColumnRenamed("node", "uniqueid")
 
 
 def column_profile(form: Form, raw: DataFrame) -> DataFrame:
     """Per declared column, the exact nulls and blanks and an estimate of the distinct values, in one scan."""
+    profiles = raw.selectExpr(f"array({', '.join(map(_profile, form.declared))}) AS profiles")
+    return profiles.selectExpr(f"{literal(form.name)} AS form", "inline(profiles)")
+
+
+def _profile(column: str) -> str:
     # Values are hashed before they are sketched, because a sketch ignores empty text.
-    profiles = (
-        f"""struct(
-            {literal(column)} AS field,
-            count(*) AS row_count,
-            count(*) - count({column}) AS null_count,
-            count_if({is_blank.sql(column)}) AS blank_count,
-            hll_sketch_estimate(hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})) AS distinct_estimate
-        )"""
-        for column in form.declared
-    )
-    return raw.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr(f"{literal(form.name)} AS form", "inline(profiles)")
+    sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})"
+    return f"""struct(
+        {literal(column)} AS field,
+        count(*) AS row_count,
+        count(*) - count({column}) AS null_count,
+        count_if({is_blank.sql(column)}) AS blank_count,
+        hll_sketch_estimate({sketch}) AS distinct_estimate
+    )"""

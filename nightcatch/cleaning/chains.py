@@ -66,12 +66,12 @@ def follow_chains(steps: DataFrame, entry: str) -> DataFrame:
             "rule_id AS next_rule_id",
             "location AS next_location",
         )
-        both_patches = "map_concat(map_filter(patch, (name, _) -> NOT map_contains_key(ahead.patch, name)), ahead.patch)"
+        not_set_again = "map_filter(patch, (name, _) -> NOT map_contains_key(ahead.patch, name))"
         moves = materialize(
             lookup(moves, ahead, NEXT_MOVE, nulls_match=True).selectExpr(
                 *PLACE,
                 "rule_id",
-                f"IF(ahead IS NULL, patch, {both_patches}) AS patch",
+                f"IF(ahead IS NULL, patch, map_concat({not_set_again}, ahead.patch)) AS patch",
                 "rules_applied + coalesce(ahead.rules_applied, 0) AS rules_applied",
                 "ahead.next_rule_id",
                 "ahead.next_location",

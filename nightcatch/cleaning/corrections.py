@@ -39,7 +39,8 @@ class Corrections:
         if self.form not in chains.SESSION_FORMS:
             return rows
         patch = chains.at_location("clocation" if self._located else "NULL")
-        return self._patched(rows.join(self._by_session, "session_id", "left").selectExpr("*", f"{patch} AS patch"), rows.columns)
+        joined = rows.join(self._by_session, "session_id", "left").withColumn("patch", F.expr(patch))
+        return self._patched(joined, rows.columns)
 
     def fix_records(self, rows: DataFrame) -> DataFrame:
         """Apply the record rules, and mark the rows that an exclusion matches as ``excluded``."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from nightcatch.cleaning.corrections import Corrections
 from nightcatch.cleaning.silver import clean
 from nightcatch.forms import FORMS, Form
 from nightcatch.functions.text import any_blank, literal
-from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import matching, repeated_keys
 from nightcatch.session import side_by_side
 from nightcatch.sources.lake import Lake
@@ -28,9 +25,13 @@ def rebuild_silver(lake: Lake, rules: DataFrame) -> Version:
     bronze = lake.bronze.current()
     raw = bronze.forms()
     with lake.silver.change(from_scratch=True) as silver:
-        side_by_side(lake.spark, lambda form: silver.replace(form.name, clean(raw[form], Corrections(form, rules))), FORMS)
-        verify_physical_keys(silver.forms(), rules)
+
+        def rebuild(form: Form) -> None:
+            silver.replace(form.name, clean(raw[form], Corrections(form, rules)))
+            verify_physical_key(form, silver.read(form.name), rules)
+
         _note_sources(silver, bronze, _fingerprint(rules))
+        side_by_side(lake.spark, rebuild, FORMS)
     return silver
 
 
@@ -81,21 +82,18 @@ def affected_rows(bronze: DataFrame, new_rows: DataFrame, corrections: Correctio
     return groups, matching(rows, groups, group, nulls_match=True)
 
 
-def verify_physical_keys(silver: Mapping[Form, DataFrame], rules: DataFrame) -> None:
+def verify_physical_key(form: Form, silver: DataFrame, rules: DataFrame) -> None:
     """Raise :class:`DuplicateKeyError` if a complete physical key repeats.
 
-    A record rule may set a key column and so give two rows of one id the same key. That is a mistake in the rules
+    A record rule may set the location and so give two rows of one id the same key. That is a mistake in the rules
     and no reason to hold back the layer; the quality report shows it.
     """
-    repeated = union_all(
-        repeated_keys(rows.where(~any_blank(form.physical_key)), form.physical_key).selectExpr(
-            f"{literal(form.name)} AS form", "uniqueid"
-        )
-        for form, rows in silver.items()
-    )
-    rekeyed = rules.where("kind = 'record' AND array_contains(correct_fields.field, 'clocation')")
-    if clash := repeated.join(rekeyed, ["form", "uniqueid"], "left_anti").agg(F.min(F.struct("*"))).first()[0]:
-        raise DuplicateKeyError(f"Silver table {clash.form} holds the key of {clash.uniqueid!r} more than once.")
+    repeated = repeated_keys(silver.where(~any_blank(form.physical_key)), form.physical_key)
+    if "clocation" in form.physical_key:
+        moves = f"form = {literal(form.name)} AND kind = 'record' AND array_contains(correct_fields.field, 'clocation')"
+        repeated = repeated.join(rules.where(moves), "uniqueid", "left_anti")
+    if (record := repeated.agg(F.min("uniqueid")).first()[0]) is not None:
+        raise DuplicateKeyError(f"Silver table {form.name} holds the key of {record!r} more than once.")
 
 
 def _fingerprint(rules: DataFrame) -> str:

@@ -1,6 +1,7 @@
 -- After the session rules: the different rows, and of those with a complete physical key the last loaded.
 WITH renamed AS (
-    SELECT * FROM session_rule_trail QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY rule_id DESC NULLS LAST) = 1
+    SELECT * FROM session_rule_trail QUALIFY row_number() OVER (PARTITION BY row_id
+        ORDER BY rule_id DESC NULLS LAST) = 1
 ), different AS (
     SELECT DISTINCT * EXCLUDE (row_id, rule_id), IF(form = 'ento_collection', answers[3], 'any') AS place FROM renamed
 )

@@ -1,5 +1,6 @@
 WITH renamed AS (
-    SELECT * FROM session_rule_trail QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY rule_id DESC NULLS LAST) = 1
+    SELECT * FROM session_rule_trail QUALIFY row_number() OVER (PARTITION BY row_id
+        ORDER BY rule_id DESC NULLS LAST) = 1
 ), sizes AS (
     SELECT
         f.form,

@@ -12,7 +12,8 @@ WITH record_rules AS (
             )[-1]
             FOR name, i IN l.names
         ] AS answers),
-        EXISTS (FROM correction_rules x WHERE kind = 'exclusion' AND x.form = l.form AND x.uniqueid = l.uniqueid) AS dropped
+        EXISTS (FROM correction_rules x WHERE kind = 'exclusion' AND x.form = l.form
+            AND x.uniqueid = l.uniqueid) AS dropped
     FROM last_loaded_records l
     LEFT JOIN record_rules r ON r.form = l.form AND r.uniqueid = l.uniqueid
 ), keyed AS (

@@ -8,12 +8,11 @@ from nightcatch.cleaning import chains
 from nightcatch.cleaning.accounting import removal_account, rule_effects
 from nightcatch.cleaning.corrections import Corrections
 from nightcatch.cleaning.layer import rebuild_silver
-from nightcatch.cleaning.silver import cleaned
+from nightcatch.cleaning.silver import clean
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, FORMS, HOUSEHOLD, INDOOR, MOSQUITO, OUTDOOR, PERSON, Form
 from nightcatch.operators.frames import union_all
 from nightcatch.session import side_by_side
 from nightcatch.sources.lake import Lake
-from nightcatch.sources.layers import Layer
 from nightcatch.sources.study import Study
 from nightcatch.sources.workspace import output_folder
 
@@ -85,7 +84,9 @@ def session_rule_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver_table(spark: SparkSession, folder: str, form: Form, output: str | None) -> DataFrame:
-    with Layer(spark, f"{output_folder(spark, 'lake', output)}/silver").change() as silver:
-        silver.replace(form.name, cleaned(Study(spark, folder), form))
+    study = Study(spark, folder)
+    with Lake(spark, output_folder(spark, "lake", output)).silver.change() as silver:
+        silver.replace(form.name, clean(study.raw(form), Corrections(form, study.rules())))
+        # The layer no longer stems from one state of bronze, so its next update has to be a rebuild.
         silver.notes.clear()
     return silver.read(form.name)

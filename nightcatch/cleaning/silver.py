@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nightcatch.cleaning.corrections import Corrections
 from nightcatch.forms import NOT_APPLICABLE, Form
-from nightcatch.functions.text import instant, number
+from nightcatch.functions.text import instant, is_blank, number
 from nightcatch.operators.latest import keep_latest
 from nightcatch.operators.lookups import lookup
 from nightcatch.operators.positions import by_group_size, number_in_slices
@@ -31,6 +31,9 @@ from nightcatch.sources.workspace import materialize
 LOAD_RANKING = ("extracted_at", "file_name")
 EDIT_RANKING = (instant.sql("lastmod"), *LOAD_RANKING, "uniqueid")
 
+# The lineage that no ranking, check or report reads.
+ORIGIN_COLUMNS = ("run_uuid", "file_path", "country", "community")
+
 
 def clean(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     """The silver rows of a form. They take two shuffles, or one without a logical key."""
@@ -50,8 +53,14 @@ def clean(bronze: DataFrame, corrections: Corrections) -> DataFrame:
 
 
 def cleaned(study: Study, form: Form) -> DataFrame:
-    """The silver rows of one of a study's forms."""
-    return clean(study.raw(form), Corrections(form, study.rules()))
+    """The silver rows of one of a study's forms for checks and reports, without the ``ORIGIN_COLUMNS``.
+
+    These columns are a quarter of a row and rank last, so they never decide which answers survive. They cross the
+    shuffles only in rows without a key, which they keep apart.
+    """
+    keyless = " OR ".join(map(is_blank.sql, form.physical_key))
+    slim = study.raw(form).withColumns({name: F.expr(f"IF({keyless}, {name}, NULL)") for name in ORIGIN_COLUMNS})
+    return clean(slim, Corrections(form, study.rules())).drop(*ORIGIN_COLUMNS)
 
 
 def cleaned_forms(study: Study, *forms: Form) -> dict[Form, DataFrame]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from nightcatch.exports import first_nights
 from nightcatch.forms import COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.functions.text import literal
 from nightcatch.operators.frames import count_rows, empty, union_all
-from nightcatch.operators.lookups import matching
+from nightcatch.operators.lookups import matching, not_matching
 from nightcatch.session import side_by_side
 from nightcatch.sources.deliveries import Delivery, deliver, folder_name
 from nightcatch.sources.layers import Version
@@ -95,17 +97,19 @@ def deliver_visits(
         filled = first_nights.zero_filled(collections, mosquitoes, selection.zero_fill_hours, selection.hours_by_label)
         mosquitoes, order = materialize(filled), ["session_id", "chour", "mosqnum"]
     persons = first_nights.observed_in(households, silver[PERSON])
-    partial = first_nights.partial_households(collections, sites).withColumn("nights", F.array_join("nights", ", "))
-    exports = {
-        (COLLECTION,): lambda: _export_by_label(delivery, "collection", collections, labels),
-        (COLLECTION, MOSQUITO): lambda: _export_by_label(delivery, "mosquito", mosquitoes, labels, order),
-        (HOUSEHOLD,): lambda: _export(delivery, f"{HOUSEHOLD.name}.csv", households),
-        (HOUSEHOLD, PERSON): lambda: _export(delivery, f"{PERSON.name}.csv", persons),
-        (): lambda: delivery.write("partial_households.csv", partial, order_by=["mrccode", "hhid"]),
-    }
+    dropouts = first_nights.partial_households(collections, sites).withColumn("nights", F.array_join("nights", ", "))
     present = _with_rows(spark, {form: silver[form] for form in (COLLECTION, MOSQUITO, HOUSEHOLD, PERSON)})
     with deliver(spark, root, name) as delivery:
-        *contents, _ = side_by_side(spark, lambda needs: exports[needs](), [needs for needs in exports if set(needs) <= set(present)])
+        writes = [partial(delivery.write, "partial_households.csv", dropouts, order_by=["mrccode", "hhid"])]
+        if COLLECTION in present:
+            writes.append(partial(_export_by_label, delivery, "collection", collections, labels))
+            if MOSQUITO in present:
+                writes.append(partial(_export_by_label, delivery, "mosquito", mosquitoes, labels, order))
+        if HOUSEHOLD in present:
+            writes.append(partial(_export, delivery, f"{HOUSEHOLD.name}.csv", households))
+            if PERSON in present:
+                writes.append(partial(_export, delivery, f"{PERSON.name}.csv", persons))
+        _, *contents = side_by_side(spark, operator.call, writes)
     return VisitDelivery(union_all([empty(spark, StructType.fromDDL(_CONTENTS)), *contents]), mosquitoes)
 
 
@@ -118,7 +122,9 @@ def _export(delivery: Delivery, name: str, rows: DataFrame, *measures: str) -> D
     delivery.write(name, rows)
     written = delivery.read(name)
     header = literal(",".join(written.columns))
-    return written.selectExpr(f"{literal(name)} AS export_name", f"{header} AS header", "count(*) AS row_count", *measures)
+    return written.selectExpr(
+        f"{literal(name)} AS export_name", f"{header} AS header", "count(*) AS row_count", *measures
+    )
 
 
 def _export_by_label(
@@ -128,7 +134,7 @@ def _export_by_label(
     name = f"label || '_{kind}.csv'"
     columns = rows.drop("label").columns
     delivery.write(kind, rows, columns=columns, split_by={"export": name}, order_by=order)
-    delivery.write_headers(kind, labels.join(rows.select("label").distinct(), "label", "left_anti"), columns, {"export": name})
+    delivery.write_headers(kind, not_matching(labels, rows, ["label"]), columns, {"export": name})
     if labels.isEmpty():
         return empty(delivery.spark, StructType.fromDDL(_CONTENTS))
     written = delivery.read(kind, split_by=["export"])

@@ -7,7 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.forms import ASPIRATION, COLLECTION, HOUSEHOLD, LANDING_CATCH, MOSQUITO, NOT_APPLICABLE, PERSON, SKIPPED, Form
+from nightcatch.forms import (
+    ASPIRATION,
+    COLLECTION,
+    HOUSEHOLD,
+    LANDING_CATCH,
+    MOSQUITO,
+    NOT_APPLICABLE,
+    PERSON,
+    SKIPPED,
+    Form,
+)
 from nightcatch.functions.aggregates import smallest
 from nightcatch.functions.text import day, labelled, literal, number
 from nightcatch.operators.days import on_first_days
@@ -52,7 +62,8 @@ def first_collections(collections: DataFrame, nights: int) -> DataFrame:
 
 def caught_in(selected: DataFrame, mosquitoes: DataFrame) -> DataFrame:
     """The mosquitoes of the selected collections, once under each label of their session."""
-    return _recoded(lookup(mosquitoes, selected.select("session_id", "label").distinct(), ["session_id"], "inner"), MOSQUITO)
+    sessions = selected.select("session_id", "label").distinct()
+    return _recoded(lookup(mosquitoes, sessions, ["session_id"], "inner"), MOSQUITO)
 
 
 def first_observations(households: DataFrame, nights: int) -> DataFrame:
@@ -67,7 +78,10 @@ def observed_in(selected: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def zero_filled(
-    selected: DataFrame, caught: DataFrame, hours: Sequence[int], hours_by_label: Mapping[str, Sequence[int]] | None = None
+    selected: DataFrame,
+    caught: DataFrame,
+    hours: Sequence[int],
+    hours_by_label: Mapping[str, Sequence[int]] | None = None,
 ) -> DataFrame:
     """Add to the caught mosquitoes a row of zeros for each expected hour in which a session caught none.
 
@@ -82,9 +96,11 @@ def zero_filled(
     for label, codes in (hours_by_label or {}).items():
         expected = f"IF(label = {literal(label)}, {as_array(codes)}, {expected})"
     session = ["label", "session_id"]
-    sessions = selected.where("session_id IS NOT NULL").groupBy(*session).agg(smallest(*_FROM_COLLECTION).alias("parent"))
-    with_catch = caught.where(f"array_contains({expected}, chour)").groupBy(*session).agg(F.collect_set("chour").alias("seen"))
-    given = {"label": "label", "session_id": "session_id", "chour": "chour"} | {name: f"parent.{name}" for name in _FROM_COLLECTION}
+    parent = smallest(*_FROM_COLLECTION).alias("parent")
+    sessions = selected.where("session_id IS NOT NULL").groupBy(*session).agg(parent)
+    in_expected_hours = caught.where(f"array_contains({expected}, chour)")
+    with_catch = in_expected_hours.groupBy(*session).agg(F.collect_set("chour").alias("seen"))
+    given = {name: name for name in (*session, "chour")} | {name: f"parent.{name}" for name in _FROM_COLLECTION}
     zeros = (
         sessions.join(with_catch, session, "left")
         .selectExpr("*", f"explode(array_except({expected}, coalesce(seen, array()))) AS chour")

@@ -37,7 +37,7 @@ def export_visits(
     nights: int = 3,
     sites: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Deliver the first ``nights`` of every household at ``sites``, by default all, and return what each export holds."""
+    """Deliver each household's first ``nights`` at ``sites``, by default all, and return what each export holds."""
     study = Study(spark, folder)
     silver = stored_silver(study, COLLECTION, MOSQUITO, HOUSEHOLD, PERSON)
     root, name = output_folder(spark, "deliveries", output), f"first_{nights}_nights_{protocol.as_of}"
@@ -89,7 +89,8 @@ def export_visits_persons(spark: SparkSession, folder: str, nights: int = 3) ->
 
 def partial_households(spark: SparkSession, folder: str, nights: int = 3) -> DataFrame:
     """The households with fewer exported nights than the best of their site."""
-    return first_nights.partial_households(export_visits_collections(spark, folder, nights), Study(spark, folder).sites())
+    selected = export_visits_collections(spark, folder, nights)
+    return first_nights.partial_households(selected, Study(spark, folder).sites())
 
 
 def csv_formula_guard(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

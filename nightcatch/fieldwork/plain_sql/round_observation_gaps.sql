@@ -1,4 +1,5 @@
-SELECT DISTINCT mrccode, site, round, hhid, first_day || ' / ' || last_day AS date_text, 'HBO missing for this HH' AS status
+SELECT DISTINCT mrccode, site, round, hhid, first_day || ' / ' || last_day AS date_text,
+    'HBO missing for this HH' AS status
 FROM spell_collections ANTI JOIN aligned_observations USING (mrccode, round, hhid)
 WHERE datasource = '1' AND hhid IS NOT NULL
 UNION ALL

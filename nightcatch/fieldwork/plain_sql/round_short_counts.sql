@@ -8,6 +8,8 @@ SELECT mrccode, site, round, 'HLC' AS collection_type, day::VARCHAR AS date_text
     format('missing night {} {} ({}/6 HH)', night, clocation, households) AS status
 FROM nights UNPIVOT (households FOR clocation IN (indoor, outdoor)) WHERE households < 6
 UNION ALL
-SELECT mrccode, site, round, 'HLC', hlc_dates, '', 'missing night 2 entirely' FROM round_status WHERE hlc_dates NOT LIKE '%/%'
+SELECT mrccode, site, round, 'HLC', hlc_dates, '', 'missing night 2 entirely' FROM round_status
+    WHERE hlc_dates NOT LIKE '%/%'
 UNION ALL
-SELECT mrccode, site, round, 'HBO', hbo_dates, '', format('HBO incomplete ({}/6 HH)', hbo_hh) FROM round_status WHERE hbo_hh < 6
+SELECT mrccode, site, round, 'HBO', hbo_dates, '', format('HBO incomplete ({}/6 HH)', hbo_hh) FROM round_status
+    WHERE hbo_hh < 6

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.forms import ASPIRATION, INDOOR, LANDING_CATCH, OUTDOOR
+from nightcatch.forms import ASPIRATION, LANDING_CATCH, LOCATION_NAMES
 from nightcatch.functions.text import day, number, trimmed
 from nightcatch.operators.days import with_spells
 from nightcatch.operators.lookups import lookup, not_matching, with_child_count
@@ -52,9 +52,9 @@ class CollectionRounds:
         location = number.sql("clocation")
         households = (
             self._catches.groupBy("mrccode", "day", "hhid")
-            .agg(F.expr(f"bool_or({location} = {INDOOR}) AS indoor"), F.expr(f"bool_or({location} = {OUTDOOR}) AS outdoor"))
+            .agg(*(F.expr(f"bool_or({location} = {code}) AS {place}") for code, place in LOCATION_NAMES.items()))
             .groupBy("mrccode", "day")
-            .agg(*(F.expr(f"count_if({place} AND hhid IS NOT NULL) AS {place}") for place in ("indoor", "outdoor")))
+            .agg(*(F.expr(f"count_if({place} AND hhid IS NOT NULL) AS {place}") for place in LOCATION_NAMES.values()))
         )
         spells = with_spells(at_sites(households, self._sites), ["mrccode"], self._protocol.round_gap_days)
         return materialize(spells.withColumnsRenamed({"spell": "round", "day_in_spell": "night"}))
@@ -75,18 +75,14 @@ class CollectionRounds:
     def shortfalls(self, households: DataFrame) -> DataFrame:
         """One row for each catch of a round, and for its observations, if they cover too few households."""
         target = self._protocol.households_per_site
-        days = {1: "first_day", 2: "second_day"}
-        candidates = [
-            *(
-                f"{count} < {target} AND {days[night]} IS NOT NULL, 'HLC', string({days[night]}), '{place}',"
-                f" concat('missing night {night} {place} (', {count}, '/{target} HH)')"
-                for (night, place), count in CATCHES.items()
-            ),
-            "second_day IS NULL, 'HLC', string(first_day), '', 'missing night 2 entirely'",
-            f"hbo_hh < {target}, 'HBO', hbo_dates, '', concat('HBO incomplete (', hbo_hh, '/{target} HH)')",
-        ]
-        stacked = f"stack({len(candidates)}, {', '.join(candidates)}) AS (short, collection_type, date_text, clocation, status)"
-        return self._counts(households).selectExpr(*ROUND, stacked).where("short").drop("short")
+        candidates = [_shortfall("second_day IS NULL", "HLC", "first_day", "'missing night 2 entirely'")]
+        for (night, place), count in CATCHES.items():
+            date = "first_day" if night == 1 else "second_day"
+            status = f"concat('missing night {night} {place} (', {count}, '/{target} HH)')"
+            candidates.append(_shortfall(f"{date} IS NOT NULL AND {count} < {target}", "HLC", date, status, place))
+        status = f"concat('HBO incomplete (', hbo_hh, '/{target} HH)')"
+        candidates.append(_shortfall(f"hbo_hh < {target}", "HBO", "hbo_dates", status))
+        return self._counts(households).selectExpr(*ROUND, f"inline(array_compact(array({', '.join(candidates)})))")
 
     def observation_gaps(self, households: DataFrame) -> DataFrame:
         """Households collected but not observed in a round, and observations dated on none of its nights."""
@@ -117,7 +113,8 @@ class CollectionRounds:
             .agg(F.expr(f"struct(-count(*), min(struct({code} IS NULL, {code}, mrccode))) AS standing"))
             .selectExpr("min_by(last_round, standing)")
         )
-        return reached.withColumn("expected_round", majority.scalar()).selectExpr("*", "last_round < expected_round AS behind")
+        compared = reached.withColumn("expected_round", majority.scalar())
+        return compared.withColumn("behind", F.expr("last_round < expected_round"))
 
     def _observations(self, households: DataFrame) -> DataFrame:
         """Each household night once for every round that it is close enough to."""
@@ -170,5 +167,11 @@ def person_count_gaps(households: DataFrame, persons: DataFrame, sites: DataFram
     )
 
 
+def _shortfall(condition: str, kind: str, date: str, status: str, place: str = "") -> str:
+    """SQL for a line of the report if the condition holds, else null."""
+    line = f"'{kind}' AS collection_type, string({date}) AS date_text, '{place}' AS clocation, {status} AS status"
+    return f"IF({condition}, struct({line}), NULL)"
+
+
 def _dated(rows: DataFrame, date_column: str) -> DataFrame:
     return rows.withColumn("day", day(date_column)).where("day IS NOT NULL")

@@ -27,7 +27,9 @@ def open_items(progress: CollectionRounds, households: DataFrame, persons: DataF
     )
 
 
-def deliver_progress_report(silver: Mapping[Form, DataFrame], sites: DataFrame, protocol: Protocol, root: str) -> DataFrame:
+def deliver_progress_report(
+    silver: Mapping[Form, DataFrame], sites: DataFrame, protocol: Protocol, root: str
+) -> DataFrame:
     """Deliver the summary, the aspiration visits and the open items, and return the summary.
 
     Raises:

@@ -35,4 +35,5 @@ def night_marks(columns: Sequence[str] = HOUR_COLUMNS) -> Column:
     by_number = ", ".join(f"{code}D, '{mark}'" for code, mark in MARKS.items())
     parsed = number.sql("code")
     unusual = f"nvl2({parsed}, coalesce(try_element_at(map({by_number}), {parsed}), '{UNKNOWN_CODE}'), '{MISSING}')"
-    return F.expr(f"concat_ws('', transform(array({', '.join(columns)}), code -> CASE code {plain} ELSE {unusual} END))")
+    mark = f"CASE code {plain} ELSE {unusual} END"
+    return F.expr(f"concat_ws('', transform(array({', '.join(columns)}), code -> {mark}))")

@@ -55,9 +55,11 @@ def gold_tables(
     spark: SparkSession, queries: Mapping[str, str], silver: Mapping[Form, DataFrame], *, strict: bool = False
 ) -> dict[str, DataFrame]:
     """The rows of each query. A table named after a form gets that form's gold columns, order and types."""
-    inputs = {f"silver_{form.name}": partial(silver.get, form) for form in silver}
-    inputs |= {f"numbered_{form.name}": partial(numbered, form, rows) for form, rows in silver.items() if form.serial_column}
-    tables = {}
+    inputs, tables = {}, {}
+    for form, rows in silver.items():
+        inputs[f"silver_{form.name}"] = partial(silver.get, form)
+        if form.serial_column:
+            inputs[f"numbered_{form.name}"] = partial(numbered, form, rows)
     with _PLANNING:
         _define_functions(spark, strict)
         for name, query in queries.items():
@@ -71,10 +73,10 @@ def gold_tables(
 
 
 def typed(form: Form, silver: DataFrame) -> DataFrame:
-    """The gold rows of one form by its standard SQL file."""
+    """The gold rows of one form by its standard SQL file. Lineage that ``silver`` lacks is null."""
     spark = silver.sparkSession
     query = read_sql_files(spark, STANDARD_TRANSFORMS)[form.name]
-    return gold_tables(spark, {form.name: query}, {form: silver})[form.name]
+    return gold_tables(spark, {form.name: query}, {form: conform(silver, form.schema)})[form.name]
 
 
 def numbered(form: Form, silver: DataFrame) -> DataFrame:
@@ -104,5 +106,6 @@ def _define_functions(spark: SparkSession, strict: bool) -> None:
     ):
         body = reader.sql("typed")
         if strict and must_fit:
-            body = f"coalesce({body}, IF(typed RLIKE r'{must_fit}', raise_error('Not a valid {kind}: ' || typed), NULL))"
+            failure = f"raise_error('Not a valid {kind}: ' || typed)"
+            body = f"coalesce({body}, IF(typed RLIKE r'{must_fit}', {failure}, NULL))"
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(typed STRING) RETURNS {kind} RETURN {body}")

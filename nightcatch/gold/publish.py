@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
 from nightcatch.functions.text import literal
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Version, checked_name
@@ -14,25 +16,35 @@ def publish(lake: Lake, database: str | None = None) -> Version:
         database: If given, each table is also kept in this database of the Spark catalog. An existing table is
             pointed at the new rows and not dropped, so views and grants on it keep working. The catalog is touched
             only after all rows are safely stored.
+
+    Raises:
+        ValueError: If a gold table no longer starts with the columns that its catalog table has. Nothing has
+            changed then; new columns at the end are simply added.
     """
-    if database is not None:
-        checked_name(database)
-    gold = lake.gold.current()
+    spark, gold = lake.spark, lake.gold.current()
+    in_catalog = {} if database is None else {name: f"`{checked_name(database)}`.`{name}`" for name in gold.tables}
+    new_columns = {
+        name: _new_columns(table, spark.table(table).schema, gold.schema(name))
+        for name, table in in_catalog.items()
+        if spark.catalog.tableExists(table)
+    }
     with lake.stable.change() as stable:
         stable.replace_all({name: gold.read(name) for name in gold.tables})
-    if database is not None:
-        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(f'{lake.root}/catalog')}")
-        for name in gold.tables:
-            _point_catalog_table(f"`{database}`.`{name}`", name, stable)
+    if in_catalog:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(f'{lake.root}/catalog')}")
+    for name, table in in_catalog.items():
+        (path,) = stable.paths(name)
+        if name not in new_columns:
+            spark.catalog.createTable(table, path=path, source="parquet", schema=stable.schema(name).toNullable())
+            continue
+        if new_columns[name]:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new_columns[name])})")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(path)}")
     return stable
 
 
-def _point_catalog_table(table: str, name: str, stable: Version) -> None:
-    spark, schema, (path,) = stable.spark, stable.schema(name), stable.paths(name)
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
-        return
-    known = set(spark.table(table).columns)
-    if added := [f"`{field.name}` {field.dataType.simpleString()}" for field in schema if field.name not in known]:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(path)}")
+def _new_columns(table: str, published: StructType, due: StructType) -> list[str]:
+    old, new = ([f"`{field.name}` {field.dataType.simpleString()}" for field in schema] for schema in (published, due))
+    if new[: len(old)] != old:
+        raise ValueError(f"Gold no longer has the columns of {table}. Drop that table to publish the new ones.")
+    return new[len(old) :]

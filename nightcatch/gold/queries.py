@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightcatch.cleaning.corrections import Corrections
 from nightcatch.cleaning.layer import rebuild_silver
-from nightcatch.cleaning.silver import cleaned
+from nightcatch.cleaning.silver import clean
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.gold.layer import date_coverage, rebuild_gold, typed
 from nightcatch.operators.frames import union_all
 from nightcatch.sources.lake import Lake
-from nightcatch.sources.layers import Layer
 from nightcatch.sources.study import Study
 from nightcatch.sources.workspace import materialize, output_folder
 
@@ -55,7 +55,8 @@ def gold_rebuild(spark: SparkSession, folder: str, output: str | None = None) ->
 
 
 def _gold_table(spark: SparkSession, folder: str, form: Form, output: str | None) -> DataFrame:
-    silver = cleaned(Study(spark, folder), form)
-    with Layer(spark, f"{output_folder(spark, 'lake', output)}/gold").change() as gold:
+    study = Study(spark, folder)
+    silver = clean(study.raw(form), Corrections(form, study.rules()))
+    with Lake(spark, output_folder(spark, "lake", output)).gold.change() as gold:
         gold.replace(form.name, typed(form, materialize(silver) if form.serial_column else silver))
     return gold.read(form.name)

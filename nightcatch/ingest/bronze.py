@@ -25,7 +25,9 @@ from nightcatch.sources.workspace import materialize
 MANIFEST = "manifest"
 
 
-def rebuild_bronze(lake: Lake, files: DataFrame, extracted_at: datetime | None = None, country_code: int | None = None) -> Version:
+def rebuild_bronze(
+    lake: Lake, files: DataFrame, extracted_at: datetime | None = None, country_code: int | None = None
+) -> Version:
     """Replace bronze as a whole with the archives among ``files``, a listing of an upload folder.
 
     Args:
@@ -37,7 +39,9 @@ def rebuild_bronze(lake: Lake, files: DataFrame, extracted_at: datetime | None =
     return _load(lake, files, extracted_at, country_code, from_scratch=True)
 
 
-def append_to_bronze(lake: Lake, files: DataFrame, extracted_at: datetime | None = None, country_code: int | None = None) -> Version:
+def append_to_bronze(
+    lake: Lake, files: DataFrame, extracted_at: datetime | None = None, country_code: int | None = None
+) -> Version:
     """Add the archives that the manifest does not list yet.
 
     Records and manifest change in one step, so however often this is interrupted or repeated, each archive is
@@ -65,13 +69,15 @@ def all_records(layer: Version, *lineage: str) -> DataFrame:
 def records_per_archive(bronze: Version) -> DataFrame:
     """Per archive and form, the ``row_count`` that was loaded and the ``distinct_ids`` among those rows."""
     ids = union_all(
-        rows.selectExpr("file_name", f"{literal(form.name)} AS form", f"IF({is_blank.sql('uniqueid')}, NULL, uniqueid) AS id")
-        for form, rows in bronze.forms().items()
+        rows.select("file_name", F.lit(form.name).alias("form"), "uniqueid") for form, rows in bronze.forms().items()
     )
-    return ids.groupBy("file_name", "form").agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT id) AS distinct_ids"))
+    distinct_ids = F.count_distinct(F.when(~is_blank("uniqueid"), F.col("uniqueid")))
+    return ids.groupBy("file_name", "form").agg(F.count("*").alias("row_count"), distinct_ids.alias("distinct_ids"))
 
 
-def _load(lake: Lake, files: DataFrame, extracted_at: datetime | None, country_code: int | None, *, from_scratch: bool) -> Version:
+def _load(
+    lake: Lake, files: DataFrame, extracted_at: datetime | None, country_code: int | None, *, from_scratch: bool
+) -> Version:
     archives = _with_lineage(named_archives(files), extracted_at or datetime.now(timezone.utc))
     wanted = TABLES_ONLY | {form.name: [*form.declared, COUNTRY_COLUMN] for form in FORMS}
     # Stored by table, so that each archive is opened once and each form reads only its own records.
@@ -118,5 +124,8 @@ def _with_lineage(files: DataFrame, extracted_at: datetime) -> DataFrame:
 
 def _records(unpacked: DataFrame, form: Form, country_code: int | None) -> DataFrame:
     kept = "records" if country_code is None else records_of_country(country_code)
-    records = unpacked.where(f"table_name = {literal(form.name)}").selectExpr(f"explode({kept}) AS record", *LINEAGE_COLUMNS)
-    return records.selectExpr(*(f"record[{place}] AS {name}" for place, name in enumerate(form.declared)), *LINEAGE_COLUMNS)
+    return (
+        unpacked.where(f"table_name = {literal(form.name)}")
+        .selectExpr(f"explode({kept}) AS record", *LINEAGE_COLUMNS)
+        .selectExpr(*(f"record[{place}] AS {name}" for place, name in enumerate(form.declared)), *LINEAGE_COLUMNS)
+    )

@@ -18,13 +18,14 @@ def widen(layer: Layer, table: str, schema: StructType) -> bool:
     """
     current = layer.current()
     stored = current.schema(table) if table in current.tables else StructType()
-    if clashes := [old.name for old in stored if old.name in schema.names and old.dataType != schema[old.name].dataType]:
+    retired = [old for old in stored if old.name not in schema.names]
+    if clashes := [old.name for old in stored if old not in retired and old.dataType != schema[old.name].dataType]:
         raise ValueError(f"Table {table} holds {clashes} under other types than declared.")
     added = [name for name in schema.names if name not in stored.names]
     if not added:
         return False
     with layer.change() as draft:
-        draft.adopt(table, StructType([*schema, *(old for old in stored if old.name not in schema.names)]), draft.paths(table))
+        draft.adopt(table, StructType([*schema, *retired]), draft.paths(table))
         draft.notes.setdefault(APPLIED, []).append({"table": table, "added": added, "version": draft.number})
     return True
 

@@ -85,7 +85,12 @@ def missing_required_columns(unpacked: DataFrame) -> DataFrame:
         unpacked.where(IS_TABLE_ROW)
         .selectExpr("*", f"explode(array_except({required}, columns)) AS field", "'missing_column' AS check_name")
         .selectExpr(
-            "file_name", "table_name AS form", "field", "check_name", f"{SEVERITY} AS severity", "row_count AS record_count"
+            "file_name",
+            "table_name AS form",
+            "field",
+            "check_name",
+            f"{SEVERITY} AS severity",
+            "row_count AS record_count",
         )
     )
 
@@ -102,7 +107,8 @@ def country_split(unpacked: DataFrame, code: int) -> DataFrame:
 
 def records_of_country(code: int) -> str:
     """SQL for the ``records`` whose last value, their country, is the number ``code``; all if none was delivered."""
-    return f"IF({_HAS_COUNTRY}, filter(records, record -> {number.sql('element_at(record, -1)')} = {int(code)}), records)"
+    at_home = f"{number.sql('element_at(record, -1)')} = {int(code)}"
+    return f"IF({_HAS_COUNTRY}, filter(records, record -> {at_home}), records)"
 
 
 def with_warnings(report: DataFrame, warnings: Sequence[DataFrame]) -> DataFrame:
@@ -111,5 +117,7 @@ def with_warnings(report: DataFrame, warnings: Sequence[DataFrame]) -> DataFrame
 
 
 def _per_table(columns: Mapping[str, Sequence[str]]) -> str:
-    entries = ", ".join(f"{literal(table)}, array({', '.join(map(literal, names))})" for table, names in columns.items())
+    entries = ", ".join(
+        f"{literal(table)}, array({', '.join(map(literal, names))})" for table, names in columns.items()
+    )
     return f"try_element_at(map({entries}), table_name)"

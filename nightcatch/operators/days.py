@@ -52,20 +52,20 @@ def on_first_days(rows: DataFrame, group: Sequence[str], count: int) -> DataFram
 
 
 def absences_by_week(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """For each ``day`` of a group, count as ``absent`` the members seen in that ISO week but not on that day.
+    """One row per ``member`` and ``day`` on which its group was seen without it, in an ISO week in which it was seen.
 
-    Each member's week is folded into seven bits, so there is no grid of members and days.
+    Each week is folded into seven bits, so there is no grid of members and days.
     """
-    weeks = (
+    week = [*group, "_monday"]
+    members = (
         rows.where(f"day IS NOT NULL AND {member} IS NOT NULL")
         .groupBy(*group, member, F.expr("date_sub(day, weekday(day)) AS _monday"))
-        .agg(F.expr("bit_or(shiftleft(1, weekday(day))) AS _seen"))
+        .agg(F.expr("bit_or(shiftleft(1, weekday(day))) AS _present"))
     )
-    present = ", ".join(f"count_if(bit_get(_seen, {weekday}) = 1)" for weekday in range(7))
     return (
-        weeks.groupBy(*group, "_monday")
-        .agg(F.count("*").alias("_members"), F.expr(f"array({present}) AS _attendance"))
-        .selectExpr("*", "posexplode(_attendance) AS (_weekday, _present)")
-        .where("_present > 0")
-        .selectExpr(*group, "date_add(_monday, _weekday) AS day", "_members - _present AS absent")
+        lookup(members, members.groupBy(*week).agg(F.bit_or("_present").alias("_due")), week, nulls_match=True)
+        .where("_present != _due")
+        .selectExpr("*", "explode(sequence(0, 6)) AS _weekday")
+        .where("bit_get(_due ^ _present, _weekday) = 1")
+        .selectExpr(*group, member, "date_add(_monday, _weekday) AS day")
     )

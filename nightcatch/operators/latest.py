@@ -31,7 +31,7 @@ def keep_latest(
         within: Further columns in which rows must agree to compete.
     """
     shared = [*key, *within]
-    columns = {column: column if column in shared else f"_row.{column}" for column in rows.columns if column != identity}
+    columns = [column for column in rows.columns if column != identity]
     # The other columns travel as one struct in ranking order, which Spark copies in one piece and sorts by directly.
     ranked = [part if part in columns else f"{part} AS _rank{place}" for place, part in enumerate(ranking)]
     packed = ", ".join(part for part in dict.fromkeys([*ranked, *columns]) if part not in shared)
@@ -42,5 +42,5 @@ def keep_latest(
         rows.selectExpr(*shared, *([identity] if identity else []), f"struct({packed}) AS _row")
         .selectExpr(*shared, "_row", f"row_number() OVER (PARTITION BY {rivals} ORDER BY _row DESC) AS _place")
         .where("_place = 1")
-        .selectExpr(*columns.values())
+        .selectExpr(*(column if column in shared else f"_row.{column}" for column in columns))
     )

@@ -63,7 +63,9 @@ def number_in_slices(rows: DataFrame, group: Sequence[str], order: Order, name:
     )
 
 
-def with_position_where_repeated(rows: DataFrame, group: Sequence[str], serial: str, order: Order, name: str) -> DataFrame:
+def with_position_where_repeated(
+    rows: DataFrame, group: Sequence[str], serial: str, order: Order, name: str
+) -> DataFrame:
     """Add each row's position in its group, from 1, if another row there has the same ``serial``; else null."""
     same_serial = [*group, serial]
 

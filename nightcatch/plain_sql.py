@@ -33,16 +33,18 @@ _READERS = {
 def statements(*more_folders: Path) -> dict[str, str]:
     """Every statement by name, each complete with those that it reads."""
     folders = [*Path(__file__).parent.glob("*/plain_sql"), *more_folders]
-    texts = {file.stem: _expanded(file.read_text(encoding="utf-8")) for folder in folders for file in folder.glob("*.sql")}
+    files = [file for folder in folders for file in folder.glob("*.sql")]
+    texts = {file.stem: _expanded(file.read_text(encoding="utf-8")) for file in files}
     reads = {name: sorted(set(re.findall(r"\w+", text)) & set(texts) - {name}) for name, text in texts.items()}
 
     def needed(name: str) -> list[str]:
         return list(dict.fromkeys([*(earlier for other in reads[name] for earlier in needed(other)), name]))
 
-    return {
-        name: "WITH " + ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]})" for part in needed(name)) + f"\nSELECT * FROM {name}"
-        for name in texts
-    }
+    def complete(name: str) -> str:
+        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]})" for part in needed(name))
+        return f"WITH {parts}\nSELECT * FROM {name}"
+
+    return {name: complete(name) for name in texts}
 
 
 def _expanded(text: str) -> str:

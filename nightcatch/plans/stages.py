@@ -86,8 +86,11 @@ class Deployment:
 
     def export_zero_filled(self) -> int:
         """Deliver the first nights with a zero row for each hour without a catch."""
-        sites = self.settings.zero_fill_sites or self.study.sites().where("aspiration")
-        selection = VisitSelection(self.settings.zero_fill_nights, sites, self.protocol.catch_hours, self.settings.zero_fill_hours)
+        settings = self.settings
+        sites = settings.zero_fill_sites or self.study.sites().where("aspiration")
+        selection = VisitSelection(
+            settings.zero_fill_nights, sites, self.protocol.catch_hours, settings.zero_fill_hours
+        )
         return self._deliver_visits(selection, "zero_filled")
 
     def round_status(self) -> int:
@@ -107,7 +110,8 @@ class Deployment:
         found = all_findings(Scope(self.lake.silver.current().forms(), sites, self.protocol), DETAILS)
         forms = {form: gold.read(form.name, form.gold_schema) for form in FORMS}
         with deliver(self.spark, self.lake.deliveries, f"cluster_bundles_{self.protocol.as_of}") as delivery:
-            return _total(write_detail_bundles(delivery, gold.read(REPORT_TABLE), found, forms, sites, self.study.clusters()))
+            lines = write_detail_bundles(delivery, gold.read(REPORT_TABLE), found, forms, sites, self.study.clusters())
+        return lines.count()
 
     def _deliver_visits(self, selection: VisitSelection, title: str) -> int:
         silver, name = self.lake.silver.current().forms(), f"{title}_{self.protocol.as_of}"

@@ -68,7 +68,7 @@ CHECKS = {
     "duplicate_barcode": Check(ERROR, "mosquito(es) have the same barcode as another", lists_records=False),
     "duplicate_collection_key": Check(ERROR, "collection(s) have the same id and location as another"),
     "duplicate_hhid_per_date": Check(ERROR, "household night(s) have the same household and date as another"),
-    "duplicate_session_datasource": Check(WARNING, "collection(s) have the same session, method and location as another"),
+    "duplicate_session_datasource": Check(WARNING, "collection(s) share session, method and location with another"),
     "orphan_mosquito": Check(ERROR, "mosquito(es) belong to no collection of the site"),
     "orphan_assay": Check(ERROR, "test(s) belong to no test site"),
     "orphan_hbo_person": Check(ERROR, "person(s) belong to no household night"),
@@ -82,7 +82,7 @@ CHECKS = {
     "missing_child_records": Check(WARNING, "collection(s) declare females but have no mosquito record yet"),
     "count_mismatch": Check(ERROR, "collection(s) declare more or fewer females than they have mosquito records"),
     "low_device_record_count": Check(WARNING, "archive(s) contribute only one or two collections"),
-    "missing_collection_night": Check(WARNING, "household(s) visited in that week have no collection that night"),
+    "missing_collection_night": Check(WARNING, "household(s) of that week lack a collection", lists_records=False),
     "count_outlier": Check(WARNING, "catch(es) have a {field} far above the household's usual", lists_records=False),
     "sleeprooms_inconsistent_across_visits": Check(WARNING, "night(s) are of households whose sleeping rooms vary"),
     "individualnum_not_sequential": Check(WARNING, "person(s) are in a household night not numbered 1, 2, 3 and so on"),

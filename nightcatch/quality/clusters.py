@@ -20,6 +20,10 @@ from nightcatch.sources.workspace import materialize
 # The one export of these deliveries. It holds a folder per cluster, and in that a folder per section.
 CLUSTERS = "clusters"
 
+_LINE = ("check_name", "mrccode", "site")
+_BUNDLE_ORDER = ("check_name", "mrccode", "session_id", "mosquito_number")
+_BY_SITE = ("count_mismatch", "count_mismatch_mosquitoes")
+
 
 def memberships(clusters: DataFrame) -> DataFrame:
     """One row per site of each cluster that has recipients: ``cluster_id``, ``supervisor`` and ``mrccode``."""
@@ -59,40 +63,44 @@ def write_detail_bundles(
 ) -> DataFrame:
     """Write for each cluster its issues and the records behind them.
 
-    Five checks have a listing of their own, and that of count mismatches is split by site, since each team works
-    through its own tubes. The records of all checks are in ``affected_records``.
+    The records of all checks are in the section ``affected_records``. Five checks also have a listing of their own,
+    and that of count mismatches is split by site, since each team works through its own tubes. Restless sleepers
+    without a household belong to no cluster; they are listed once, beside the clusters.
 
     Args:
         found: The findings behind ``report``, with all their details.
 
     Returns:
-        The table of contents: ``row_count`` per cluster, section, check and site.
+        Every line of every bundle: its cluster, section, check and site, and its other cells as a JSON ``record``.
     """
-    collections, mosquitoes, households, persons = (gold[form] for form in (COLLECTION, MOSQUITO, HOUSEHOLD, PERSON))
+    affected = with_site_name(found.where("weight > 0").withColumnRenamed("weight", "record_count"), sites)
+    sections = {"summary": report.drop("clocation"), "affected_records": affected, **_listings(gold, sites)}
+    stored = dict(zip(sections, side_by_side(delivery.spark, materialize, sections.values())))
+    lines = []
+    for name, rows in stored.items():
+        addressed = routed(rows, clusters)
+        order = [column for column in _BUNDLE_ORDER if column in rows.columns]
+        _write_section(delivery, addressed.drop("supervisor"), literal(name), order, by_site=name in _BY_SITE)
+        record = f"to_json(struct({', '.join(rows.drop(*_LINE).columns)})) AS record"
+        lines.append(addressed.selectExpr("cluster_id", "supervisor", f"{literal(name)} AS section", *_LINE, record))
+    _write_section(delivery, _recipients(report, clusters), "'recipients'", ["recipient"])
+    unassigned = stored["net_transitions"].where("mrccode IS NULL")
+    delivery.write("net_transitions_without_site.csv", unassigned, for_spreadsheets=True)
+    return union_all(lines)
+
+
+def _listings(gold: Mapping[Form, DataFrame], sites: DataFrame) -> dict[str, DataFrame]:
+    catches, observations = (gold[COLLECTION], gold[MOSQUITO]), (gold[HOUSEHOLD], gold[PERSON])
+    transitions = with_site_name(_one_cell_per_hour(details.net_transitions(*observations)), sites)
     listings = {
-        "count_mismatch": ("count_mismatch", details.count_mismatches(collections, mosquitoes, sites)),
-        "count_mismatch_mosquitoes": ("count_mismatch", details.mismatch_mosquitoes(collections, mosquitoes, sites)),
-        "duplicate_households": ("duplicate_hhid_per_date", details.duplicate_households(households, sites)),
-        "person_counts": ("person_count_vs_numpeople", details.person_count_mismatches(households, persons, sites)),
-        "location_mismatch": ("mosquito_clocation_mismatch", details.location_mismatches(collections, mosquitoes, sites)),
-        "net_transitions": ("obs_transition_net_out_net", _one_cell_per_hour(details.net_transitions(households, persons))),
-    }
-    sections = {
-        "summary": report.drop("clocation"),
-        "affected_records": found.where("weight > 0").withColumnRenamed("weight", "record_count"),
-        **{name: rows.selectExpr(f"{literal(check)} AS check_name", "*") for name, (check, rows) in listings.items()},
+        "count_mismatch": ("count_mismatch", details.count_mismatches(*catches, sites)),
+        "count_mismatch_mosquitoes": ("count_mismatch", details.mismatch_mosquitoes(*catches, sites)),
+        "duplicate_households": ("duplicate_hhid_per_date", details.duplicate_households(gold[HOUSEHOLD], sites)),
+        "person_counts": ("person_count_vs_numpeople", details.person_count_mismatches(*observations, sites)),
+        "location_mismatch": ("mosquito_clocation_mismatch", details.location_mismatches(*catches, sites)),
+        "net_transitions": ("obs_transition_net_out_net", transitions),
     }
-    stored = side_by_side(delivery.spark, lambda rows: materialize(routed(rows, clusters)), sections.values())
-    contents = []
-    for name, rows in zip(sections, stored):
-        by_site = name.startswith("count_mismatch")
-        order = [column for column in ("check_name", "mrccode", "session_id", "mosquito_number") if column in rows.columns]
-        _write_section(delivery, rows.drop("supervisor"), literal(name), order, by_site=by_site)
-        contents.append(rows.selectExpr("cluster_id", "supervisor", f"{literal(name)} AS section", "check_name", "mrccode"))
-    _write_section(delivery, _recipients(report, clusters), "'recipients'", ["recipient"])
-    entries = union_all(contents)
-    counts = entries.groupBy(*entries.columns).agg(F.count("*").alias("row_count"))
-    return with_site_name(counts, sites).select(*entries.columns, "site", "row_count")
+    return {name: rows.selectExpr(f"{literal(check)} AS check_name", "*") for name, (check, rows) in listings.items()}
 
 
 def _one_cell_per_hour(transitions: DataFrame) -> DataFrame:

@@ -35,7 +35,10 @@ def mismatch_mosquitoes(collections: DataFrame, gold_mosquitoes: DataFrame, site
     miscounted = _miscounted(collections, gold_mosquitoes, sites).select(*_VISIT, "dateofcollection", "clocation")
     listed = gold_mosquitoes.where("session_id IS NOT NULL").select(*_CATCH, *own)
     return lookup(listed, miscounted, _CATCH, "inner", nulls_match=True).select(
-        *_VISIT, "dateofcollection", labelled("clocation", LOCATION_TITLES, otherwise="clocation").alias("location"), *own
+        *_VISIT,
+        "dateofcollection",
+        labelled("clocation", LOCATION_TITLES, otherwise="clocation").alias("location"),
+        *own,
     )
 
 
@@ -43,7 +46,14 @@ def duplicate_households(households: DataFrame, sites: DataFrame) -> DataFrame:
     """Household nights that share their household and date with a record of another id."""
     twins = in_varying_groups(households.where("uniqueid IS NOT NULL"), ["hhid", "dateofobservation"], "uniqueid")
     return with_site_name(twins, sites).select(
-        *_VISIT, "dateofobservation", "numpeople", "numsleeprooms", "numsleepareas", "numhangbednets", "starttime", "lastmod"
+        *_VISIT,
+        "dateofobservation",
+        "numpeople",
+        "numsleeprooms",
+        "numsleepareas",
+        "numhangbednets",
+        "starttime",
+        "lastmod",
     )
 
 
@@ -100,7 +110,8 @@ def net_transitions(households: DataFrame, gold_persons: DataFrame) -> DataFrame
         )
         .where("net_out_net OR net_asleep_net")
     )
-    return lookup(restless, households.select("session_id", "mrccode"), ["session_id"]).select("mrccode", *restless.columns)
+    placed = lookup(restless, households.select("session_id", "mrccode"), ["session_id"])
+    return placed.select("mrccode", *restless.columns)
 
 
 def _miscounted(collections: DataFrame, mosquitoes: DataFrame, sites: DataFrame) -> DataFrame:

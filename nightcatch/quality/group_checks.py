@@ -43,7 +43,8 @@ def duplicate_keys(scope: Scope) -> list[Flags]:
     twins = sharing_a_key(filled(PERSON, "uniqueid"), ["uniqueid"])
     with_ids = {form: filled(form, "uniqueid") for form in (MOSQUITO, ASSAY, HOUSEHOLD)}
     with_ids[PERSON] = lookup(twins, scope.route(PERSON).sites, ["session_id"], "inner")
-    keyed = filled(COLLECTION, "uniqueid", "clocation").withColumns({"id": trimmed("uniqueid"), "at": trimmed("clocation")})
+    keyed = filled(COLLECTION, *COLLECTION.physical_key)
+    keyed = keyed.withColumns({"id": trimmed("uniqueid"), "at": trimmed("clocation")})
     visit = list(COLLECTION.logical_key)
     return [
         *(shared(form, "duplicate_uniqueid", "uniqueid", rows, ["uniqueid"]) for form, rows in with_ids.items()),
@@ -77,18 +78,10 @@ def low_volume_files(scope: Scope) -> list[Flags]:
 
 
 def missing_nights(scope: Scope) -> list[Flags]:
-    """Nights on which some households that the site visited in that week have no collection."""
-    nights = absences_by_week(scope.rows(COLLECTION).withColumn("day", day("dateofcollection")), ["mrccode"], "hhid")
-    return [
-        flag(
-            COLLECTION,
-            nights.where("absent > 0"),
-            check_name="'missing_collection_night'",
-            field="'dateofcollection'",
-            qualifier="day",
-            weight="absent",
-        )
-    ]
+    """Each household that a site visited in some week, for every night of that week without its collection."""
+    absent = absences_by_week(scope.rows(COLLECTION).withColumn("day", day("dateofcollection")), ["mrccode"], "hhid")
+    check_name = "'missing_collection_night'"
+    return [flag(COLLECTION, absent, check_name=check_name, field="'dateofcollection'", qualifier="day", value="hhid")]
 
 
 def count_outliers(scope: Scope) -> list[Flags]:

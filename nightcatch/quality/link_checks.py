@@ -64,17 +64,16 @@ def parent_attributes(scope: Scope) -> list[Flags]:
     """Mosquitoes that lack or contradict the location or household of their collection."""
     session = ["mrccode", "session_id"]
     choice = ("uniqueid", "clocation", "hhid")
+    located = smallest(*choice, where=f"datasource IS DISTINCT FROM '{ASPIRATION}'")
     parents = (
         scope.rows(COLLECTION)
         .groupBy(*session)
-        .agg(
-            smallest(*choice, where=f"datasource IS DISTINCT FROM '{ASPIRATION}'")["clocation"].alias("parent_clocation"),
-            smallest(*choice)["hhid"].alias("parent_hhid"),
-        )
+        .agg(located["clocation"].alias("due_clocation"), smallest(*choice)["hhid"].alias("due_hhid"))
     )
+    each_field = "stack(2, 'clocation', clocation, due_clocation, 'hhid', hhid, due_hhid) AS (field, value, due)"
     differing = (
         lookup(scope.rows(MOSQUITO), parents, session, "inner")
-        .selectExpr("*", "stack(2, 'clocation', clocation, parent_clocation, 'hhid', hhid, parent_hhid) AS (field, value, due)")
+        .selectExpr("*", each_field)
         .where("due IS NOT NULL AND value IS DISTINCT FROM due")
     )
     return [flag(MOSQUITO, differing, check_name="concat('mosquito_', field, nvl2(value, '_mismatch', '_null'))")]
@@ -103,7 +102,8 @@ def child_counts(scope: Scope) -> list[Flags]:
         .selectExpr("*", f"explode(array(nvl2(numfanoph, NULL, 'null_declared_count'), {COUNT_VERDICT})) AS check_name")
         .where("check_name IS NOT NULL")
     )
-    return [flag(COLLECTION, judged, field="'numfanoph'", value="concat(numfanoph, ' declared, ', actual, ' recorded')")]
+    shown = "concat(numfanoph, ' declared, ', actual, ' recorded')"
+    return [flag(COLLECTION, judged, field="'numfanoph'", value=shown)]
 
 
 def household_vs_persons(scope: Scope) -> list[Flags]:

@@ -7,7 +7,8 @@ SELECT 'ento_mosquito' AS form, * FROM silver_mosquito
 WHERE mrccode IN (SELECT mrccode FROM silver_collection UNION SELECT mrccode FROM silver_household)
 UNION ALL BY NAME
 SELECT 'hbo_person' AS form, *, list_value(*COLUMNS('^obs_')) AS hours
-FROM silver_person JOIN (SELECT DISTINCT session_id, mrccode FROM silver_household WHERE mrccode IS NOT NULL) USING (session_id)
+FROM silver_person JOIN (SELECT DISTINCT session_id, mrccode FROM silver_household WHERE mrccode IS NOT NULL)
+    USING (session_id)
 UNION ALL BY NAME
 SELECT 'pheno_site' AS form, '' AS mrccode, * FROM silver_pheno_site
 UNION ALL BY NAME

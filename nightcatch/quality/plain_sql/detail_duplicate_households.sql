@@ -3,5 +3,6 @@ SELECT
     numpeople, numsleeprooms, numsleepareas, numhangbednets, starttime, lastmod
 FROM silver_household h LEFT JOIN study_sites s ON s.mrccode = h.mrccode
 WHERE EXISTS (
-    FROM silver_household o WHERE o.hhid = h.hhid AND o.dateofobservation = h.dateofobservation AND o.uniqueid != h.uniqueid
+    FROM silver_household o WHERE o.hhid = h.hhid AND o.dateofobservation = h.dateofobservation
+        AND o.uniqueid != h.uniqueid
 )

@@ -10,7 +10,8 @@ WITH answers AS (
         AS u (form, mrccode, household, visit, place, method, field, typed)
 ), required (form, fields) AS (VALUES
     ('ento_collection', ['uniqueid', 'session_id', 'mrccode', 'hhid', 'dateofcollection', 'starttime', 'stoptime']),
-    ('ento_mosquito', ['uniqueid', 'session_id', 'mosqnum', 'chour', 'grossspecies', 'mosq_barcode', 'starttime', 'stoptime']),
+    ('ento_mosquito', ['uniqueid', 'session_id', 'mosqnum', 'chour', 'grossspecies', 'mosq_barcode', 'starttime',
+        'stoptime']),
     ('pheno_assay', ['uniqueid', 'site_id', 'assaynum', 'mosqspecies', 'numtested', 'numdead', 'numkd']),
     ('hbo_household', ['uniqueid', 'session_id', 'mrccode', 'hhid', 'dateofobservation']),
     ('hbo_person', ['uniqueid', 'session_id', 'individualnum'])
@@ -42,13 +43,15 @@ WITH answers AS (
         AND NOT regexp_full_match(typed, 'H26-[A-Z0-9]+-([0-9]{4}|BUZ[0-9]+)')
     UNION ALL SELECT 'id_formats', 'invalid_hhid_format', 'ERROR', a
     FROM answers a WHERE question = 'hbo_household.hhid' AND NOT regexp_full_match(as_trimmed(typed), '([0-9]{9})?')
-    UNION ALL SELECT 'dates_durations', IF(form = 'hbo_household', 'future_obs_date', 'future_collection_date'), 'ERROR', a
+    UNION ALL SELECT 'dates_durations', IF(form = 'hbo_household', 'future_obs_date', 'future_collection_date'),
+        'ERROR', a
     FROM answers a WHERE question IN ('ento_collection.dateofcollection', 'hbo_household.dateofobservation')
         AND as_day(typed) > DATE '2026-10-15'
     UNION ALL SELECT 'dates_durations', 'date_before_study_start', 'WARNING', a
     FROM answers a WHERE question IN ('ento_collection.dateofcollection', 'hbo_household.dateofobservation')
         AND as_day(typed) < DATE '2026-04-13'
-    UNION ALL SELECT 'collection_hours', 'chour_before_6pm', 'WARNING', a FROM answers a WHERE field = 'chour' AND n IN (1, 2)
+    UNION ALL SELECT 'collection_hours', 'chour_before_6pm', 'WARNING', a FROM answers a WHERE field = 'chour'
+        AND n IN (1, 2)
     UNION ALL SELECT 'collection_hours', 'chour_after_6am', 'WARNING', a
     FROM answers a WHERE field = 'chour' AND n IN (15, 16, 17, 18) AND as_trimmed(method) IS DISTINCT FROM '4'
 )

@@ -46,7 +46,8 @@ WITH records AS (
     FROM collections r WHERE stopped > started + INTERVAL 12 HOUR
     UNION ALL SELECT 'assay_consistency', 'dead_exceeds_tested', 'ERROR', 'numdead', r
     FROM records r WHERE as_number(numdead) > tested
-    UNION ALL SELECT 'assay_consistency', 'kd_exceeds_tested', 'ERROR', 'numkd', r FROM records r WHERE as_number(numkd) > tested
+    UNION ALL SELECT 'assay_consistency', 'kd_exceeds_tested', 'ERROR', 'numkd', r FROM records r
+        WHERE as_number(numkd) > tested
     UNION ALL SELECT 'assay_consistency', 'pct_inconsistency', 'WARNING', 'pctmortality', r
     FROM records r WHERE tested > 0 AND abs(as_number(pctmortality) - as_number(numdead) / tested * 100) > 0.1
     UNION ALL SELECT 'assay_consistency', 'pct_inconsistency', 'WARNING', 'pctkd', r
@@ -81,8 +82,10 @@ WITH records AS (
         AND NOT EXISTS (FROM silver_pheno_site s WHERE s.site_id = coalesce(r.site_id, ''))
     UNION ALL SELECT 'parent_attributes', 'mosquito_' || field || '_null', 'WARNING', field, r
     FROM inherited WHERE due IS NOT NULL AND own IS NULL
-    UNION ALL SELECT 'parent_attributes', 'mosquito_' || field || '_mismatch', 'ERROR', field, r FROM inherited WHERE own != due
-    UNION ALL SELECT 'child_counts', 'null_declared_count', 'WARNING', 'numfanoph', r FROM collections r WHERE numfanoph IS NULL
+    UNION ALL SELECT 'parent_attributes', 'mosquito_' || field || '_mismatch', 'ERROR', field, r FROM inherited
+        WHERE own != due
+    UNION ALL SELECT 'child_counts', 'null_declared_count', 'WARNING', 'numfanoph', r FROM collections r
+        WHERE numfanoph IS NULL
     UNION ALL SELECT 'child_counts', 'unexpected_child_records', 'ERROR', 'numfanoph', r
     FROM counted WHERE declared = 0 AND actual > 0
     UNION ALL SELECT 'child_counts', 'missing_child_records', 'WARNING', 'numfanoph', r
@@ -97,7 +100,8 @@ WITH records AS (
     WHERE serials != range(1, len(serials) + 1)::DOUBLE[] AND NOT (len(serials) > 1 AND serials[1] = serials[-1])
     UNION ALL SELECT 'household_vs_persons', 'under_net_no_bednets', 'ERROR', 'numhangbednets', r
     FROM persons r WHERE list_contains(night, 1) AND EXISTS (
-        FROM households h WHERE h.mrccode = r.mrccode AND h.session_id = r.session_id AND as_number(h.numhangbednets) = 0
+        FROM households h WHERE h.mrccode = r.mrccode AND h.session_id = r.session_id
+            AND as_number(h.numhangbednets) = 0
     )
 )
 SELECT family, check_name, severity, field, r.form, r.mrccode, r.hhid, r.session_id, r.clocation FROM flagged

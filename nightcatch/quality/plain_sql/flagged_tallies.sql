@@ -29,7 +29,8 @@ UNION ALL
 SELECT 'missing_nights', 'missing_collection_night', 'WARNING', 'ento_collection', mrccode, 'dateofcollection',
     day::VARCHAR, 1, NULL, NULL, NULL
 FROM (
-    SELECT a.mrccode, a.day, b.hhid FROM visits a JOIN visits b ON a.mrccode = b.mrccode AND yearweek(a.day) = yearweek(b.day)
+    SELECT a.mrccode, a.day, b.hhid FROM visits a JOIN visits b ON a.mrccode = b.mrccode
+        AND yearweek(a.day) = yearweek(b.day)
     EXCEPT FROM visits
 )
 UNION ALL
@@ -37,7 +38,8 @@ SELECT 'count_outliers', 'count_outlier', 'WARNING', 'ento_collection', mrccode,
     IF(clocation = '1', 'outdoor', 'indoor'), 1, NULL, NULL, clocation
 FROM fenced WHERE size >= 10 AND q3 > q1 AND n > q3 + 1.5 * (q3 - q1)
 UNION ALL
-SELECT 'household_vs_persons', 'person_count_vs_numpeople', 'ERROR', 'hbo_person', mrccode, 'numpeople', '', 1, NULL, NULL, NULL
+SELECT 'household_vs_persons', 'person_count_vs_numpeople', 'ERROR', 'hbo_person', mrccode, 'numpeople', '', 1, NULL,
+    NULL, NULL
 FROM miscounted
 UNION ALL
 SELECT 'household_vs_persons', 'person_count_vs_numpeople', 'ERROR', 'hbo_person', h.mrccode, 'numpeople', '', 0,
@@ -46,4 +48,5 @@ FROM miscounted h JOIN silver_person p ON p.session_id = h.session_id
 UNION ALL
 SELECT 'orphans', 'orphan_hbo_person', 'ERROR', 'hbo_person', '', 'session_id', '', 1, hhid, session_id, NULL
 FROM silver_person p
-WHERE EXISTS (FROM silver_household) AND NOT EXISTS (FROM silver_household h WHERE h.session_id = coalesce(p.session_id, ''))
+WHERE EXISTS (FROM silver_household) AND NOT EXISTS (FROM silver_household h
+    WHERE h.session_id = coalesce(p.session_id, ''))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nightcatch.cleaning.layer import rebuild_silver
 from nightcatch.cleaning.silver import cleaned, cleaned_forms, stored_silver
 from nightcatch.forms import ASSAY, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
-from nightcatch.functions.text import day, literal
+from nightcatch.functions.text import day
 from nightcatch.gold.layer import typed
 from nightcatch.operators.frames import union_all
 from nightcatch.protocol import SEASON_2026, Protocol
@@ -157,7 +157,7 @@ def stale_records(spark: SparkSession, folder: str, protocol: Protocol = SEASON_
     """Per form and site, the collections and household nights that have become stale, and the oldest day."""
     study = Study(spark, folder)
     dated = union_all(
-        cleaned(study, form).selectExpr(f"{literal(form.name)} AS form", "mrccode", f"{day.sql(form.date_column)} AS day")
+        cleaned(study, form).select(F.lit(form.name).alias("form"), "mrccode", day(form.date_column).alias("day"))
         for form in (COLLECTION, HOUSEHOLD)
     )
     return (
@@ -221,7 +221,7 @@ def cluster_reports(
 def cluster_detail_bundle(
     spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = SEASON_2026
 ) -> DataFrame:
-    """Deliver to each cluster its issues with the records behind them, and return the table of contents."""
+    """Deliver to each cluster its issues with the records behind them, and return every line of the bundles."""
     scope, site_clusters = _stored_scope(spark, folder, FORMS, protocol), Study(spark, folder).clusters()
     found = all_findings(scope, DETAILS)
     issues = materialize(issue_report(found, scope.enrolled))

@@ -92,7 +92,8 @@ def issue_report(found: DataFrame, sites: DataFrame) -> DataFrame:
         found.selectExpr(
             *ISSUE,
             "weight AS record_count",
-            *(f"IF({lists_records}, nullif({trimmed.sql(name)}, ''), NULL) AS {name}" for name in ("hhid", "session_id")),
+            f"IF({lists_records}, nullif({trimmed.sql('hhid')}, ''), NULL) AS hhid",
+            f"IF({lists_records}, nullif({trimmed.sql('session_id')}, ''), NULL) AS session_id",
             f"IF({lists_locations}, {truncated.sql('clocation')}, NULL) AS code",
         )
         .withColumn("digits", F.expr("nvl2(code, format_string('%.0f', code), NULL)"))

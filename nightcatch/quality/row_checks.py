@@ -110,7 +110,8 @@ def dates_and_durations(protocol: Protocol) -> Iterator[RowRule]:
     span = "concat(starttime, ' to ', stoptime)"
     for form in (COLLECTION, MOSQUITO):
         yield RowRule(form, "impossible_duration", "stoptime", "stoptime_time < starttime_time", span)
-    overlong = f"unix_micros(stoptime_time) - unix_micros(starttime_time) > {protocol.longest_catch_hours * 3600 * 10**6}"
+    longest = protocol.longest_catch_hours * 3600 * 10**6
+    overlong = f"unix_micros(stoptime_time) - unix_micros(starttime_time) > {longest}"
     yield RowRule(COLLECTION, "duration_too_long", "stoptime", overlong, span)
 
 
@@ -127,10 +128,11 @@ def assay_consistency() -> Iterator[RowRule]:
         ("numdead", "dead_exceeds_tested", "pctmortality"),
         ("numkd", "kd_exceeds_tested", "pctkd"),
     ):
-        yield RowRule(ASSAY, too_many, count, f"{count}_number > numtested_number", f"concat({count}, ' of ', numtested)")
+        share = f"concat({count}, ' of ', numtested)"
+        yield RowRule(ASSAY, too_many, count, f"{count}_number > numtested_number", share)
         error = f"abs({percent}_number - try_divide({count}_number, numtested_number) * 100)"
-        shown = f"concat({percent}, '% for ', {count}, ' of ', numtested)"
-        yield RowRule(ASSAY, "pct_inconsistency", percent, f"numtested_number > 0 AND {error} > {PERCENT_TOLERANCE}D", shown)
+        disagrees = f"numtested_number > 0 AND {error} > {PERCENT_TOLERANCE}D"
+        yield RowRule(ASSAY, "pct_inconsistency", percent, disagrees, f"concat({percent}, '% for ', {share})")
 
 
 def observation_patterns() -> Iterator[RowRule]:
@@ -177,11 +179,12 @@ def _flag_form(scope: Scope, form: Form, rules: list[RowRule]) -> Flags:
         parsed["night"] = hours.night_marks()
     broken = ", ".join(f"IF({rule.condition}, {place}, -1)" for place, rule in enumerate(rules))
     rows = scope.rows(form).withColumns(parsed).selectExpr("*", f"explode(array_remove(array({broken}), -1)) AS broken")
+    shown = " ".join(f"WHEN {place} THEN {rule.value or rule.field}" for place, rule in enumerate(rules))
     return flag(
         form,
         rows,
         scope.route(form),
         check_name=f"array({', '.join(literal(rule.check_name) for rule in rules)})[broken]",
         field=f"array({', '.join(literal(rule.field) for rule in rules)})[broken]",
-        value=f"CASE broken {' '.join(f'WHEN {place} THEN {rule.value or rule.field}' for place, rule in enumerate(rules))} END",
+        value=f"CASE broken {shown} END",
     )

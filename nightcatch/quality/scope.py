@@ -112,13 +112,14 @@ class Scope:
                 sites = route.sites.selectExpr(route.key, "mrccode AS found")
                 counts = lookup(rows.groupBy(route.key).count(), sites, [route.key])
             else:
-                counts = rows.selectExpr(f"{'mrccode' if 'mrccode' in form.declared else literal('')} AS found", "1 AS count")
-            parts.append(
-                counts.selectExpr(
-                    f"{literal(form.name)} AS form", "coalesce(found, '') AS mrccode", "found IS NOT NULL AS checked", "count"
-                )
-            )
-        return union_all(parts).groupBy("form", "mrccode", "checked").agg(F.sum("count").alias("record_count"))
+                site = "mrccode" if "mrccode" in form.declared else "''"
+                counts = rows.selectExpr(f"{site} AS found", "1 AS count")
+            parts.append(counts.selectExpr(f"{literal(form.name)} AS form", "found", "count"))
+        return (
+            union_all(parts)
+            .groupBy("form", F.expr("coalesce(found, '') AS mrccode"), F.expr("found IS NOT NULL AS checked"))
+            .agg(F.sum("count").alias("record_count"))
+        )
 
     @cached_property
     def _by_code(self) -> Route:

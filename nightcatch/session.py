@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -38,7 +39,8 @@ SIZE_LIMITS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName("nightcatch").config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    chosen = RECOMMENDED_SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName("nightcatch").config(map=chosen).getOrCreate()
 
 
 def size_limit(spark: SparkSession, name: str) -> int:

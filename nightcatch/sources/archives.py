@@ -20,6 +20,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightcatch.sources.files import content_of, spread
@@ -37,14 +38,16 @@ RECORDS_PER_ROW = 5_000
 
 _SQLITE_HEADER = b"SQLite format 3\0"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, sqlite3.Error, EOFError, OSError, RuntimeError, ValueError)
-_CONTENTS = {
-    "problem": pa.string(),
-    "table_name": pa.string(),
-    "columns": pa.list_(pa.string()),
-    "row_count": pa.int64(),
-    "records": pa.list_(pa.list_(pa.string())),
-}
-_CONTENTS_DDL = "problem string, table_name string, columns array<string>, row_count bigint, records array<array<string>>"
+_AS_TEXT = """CASE typeof("{0}") WHEN 'real' THEN shortest_decimal("{0}") ELSE CAST("{0}" AS TEXT) END"""
+_CONTENTS = pa.schema(
+    {
+        "problem": pa.string(),
+        "table_name": pa.string(),
+        "columns": pa.list_(pa.string()),
+        "row_count": pa.int64(),
+        "records": pa.list_(pa.list_(pa.string())),
+    }
+)
 
 IS_ARCHIVE_ROW = "table_name IS NULL"
 IS_TABLE_ROW = "row_count IS NOT NULL"
@@ -77,14 +80,13 @@ def unpack(files: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
         files: Has each file's ``content``, or else its ``file_path``.
         wanted: The tables to look for, and the columns to read from each. A column that a table lacks is null.
     """
-    carried = files.drop("content").schema
-    schema = StructType([*carried, *StructType.fromDDL(_CONTENTS_DDL)])
+    schema = StructType([*files.drop("content").schema, *from_arrow_schema(_CONTENTS)])
     return spread(files).mapInArrow(partial(_unpack, {name: list(columns) for name, columns in wanted.items()}), schema)
 
 
 def _unpack(wanted: dict[str, list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        schema = pa.schema([*(field for field in batch.schema if field.name != "content"), *_CONTENTS.items()])
+        schema = pa.schema([*(field for field in batch.schema if field.name != "content"), *_CONTENTS])
         rows, held = [], 0
         for place in range(batch.num_rows):
             (file,) = batch.slice(place, 1).to_pylist()
@@ -98,20 +100,24 @@ def _unpack(wanted: dict[str, list[str]], batches: Iterator[pa.RecordBatch]) ->
 
 
 def _entries(content: bytes, wanted: dict[str, list[str]]) -> Iterator[dict]:
+    """Check the whole archive before any record leaves it, so that it loads completely or not at all."""
     with closing(sqlite3.connect(":memory:")) as database:
         try:
             _load(database, content)
+            names = database.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall()
+            tables = [_describe(database, name) for (name,) in names if name in wanted]
         except _DAMAGE as error:
             yield {"problem": str(error) or type(error).__name__}
             return
         yield {"problem": None}
-        for (table,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall():
-            if table in wanted:
-                yield from _table_entries(database, table, wanted[table])
+        for name, columns, row_count in tables:
+            if row_count:
+                yield {"table_name": name, "columns": columns, "row_count": row_count}
+            for records in _records(database, name, columns, wanted[name]):
+                yield {"table_name": name, "columns": columns, "records": records}
 
 
 def _load(database: sqlite3.Connection, content: bytes) -> None:
-    """Check the whole archive before any record leaves it, so that it loads completely or not at all."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if damaged := archive.testzip():
             raise ValueError(f"member {damaged!r} is damaged")
@@ -131,18 +137,18 @@ def _load(database: sqlite3.Connection, content: bytes) -> None:
         raise ValueError(verdict)
 
 
-def _table_entries(database: sqlite3.Connection, table: str, wanted: list[str]) -> Iterator[dict]:
+def _describe(database: sqlite3.Connection, table: str) -> tuple[str, list[str], int]:
+    columns = [name for (name,) in database.execute("SELECT name FROM pragma_table_xinfo(?)", [table])]
     (row_count,) = database.execute(f'SELECT count(*) FROM "{table}"').fetchone()
-    if not row_count:
-        return
-    delivered = [column[0] for column in database.execute(f'SELECT * FROM "{table}" LIMIT 0').description]
-    yield {"table_name": table, "columns": delivered, "row_count": row_count}
+    return table, columns, row_count
+
+
+def _records(database: sqlite3.Connection, table: str, delivered: list[str], wanted: list[str]) -> Iterator[list]:
     if wanted:
-        as_text = """CASE typeof("{0}") WHEN 'real' THEN shortest_decimal("{0}") ELSE CAST("{0}" AS TEXT) END"""
-        columns = ", ".join(as_text.format(column) if column in delivered else "NULL" for column in wanted)
+        columns = ", ".join(_AS_TEXT.format(column) if column in delivered else "NULL" for column in wanted)
         cursor = database.execute(f'SELECT {columns} FROM "{table}"')
         while records := cursor.fetchmany(RECORDS_PER_ROW):
-            yield {"table_name": table, "columns": delivered, "records": records}
+            yield records
 
 
 def _shortest_decimal(value: float) -> str:

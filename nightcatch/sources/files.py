@@ -12,11 +12,13 @@ import sys
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightcatch.functions.text import literal
 from nightcatch.session import shuffle_partitions
@@ -29,7 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Marks a copy in progress, which listings leave out.
 UNFINISHED = ".nightcatch-unfinished"
 
-_LISTING = pa.schema({"relative_path": pa.string(), "size": pa.int64(), "last_modified": pa.timestamp("us", "UTC")})
+_LISTING = pa.schema(
+    {"relative_path": pa.string(), "size": pa.int64(), "last_modified": pa.timestamp("us", "UTC"), "folder": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
@@ -46,17 +50,17 @@ class UploadFolder:
     def list(self, spark: SparkSession) -> DataFrame:
         """A snapshot of the files in the folder and below it, with the columns of :meth:`describe`."""
         root = Storage(spark, self.path).qualified(self.path)
-        names = spark.range(1, numPartitions=1).mapInArrow(
-            lambda _: _list_folder(root), "relative_path string, size bigint, last_modified timestamp"
-        )
-        return materialize(self.describe(names))
+        tasks, schema = shuffle_partitions(spark), from_arrow_schema(_LISTING)
+        top = spark.range(1, numPartitions=1).mapInArrow(lambda _: _list_top(root, tasks), schema)
+        files = top.repartition(tasks, "relative_path").mapInArrow(partial(_list_subfolders, root), schema)
+        return materialize(self.describe(files.drop("folder")))
 
     def describe(self, files: DataFrame) -> DataFrame:
         """Add ``file_name``, ``file_path``, ``country`` and ``community`` to rows that have a ``relative_path``."""
         root = Storage(files.sparkSession, self.path).qualified(self.path)
         origins = (
-            f"coalesce(try_url_decode(regexp_substr(relative_path, '(?<=(^|/){name}=)[^/]*(?=/)')),"
-            f" IF(relative_path RLIKE '(^|/){name}=/', '', {literal(default)})) AS {name}"
+            f"coalesce(try_url_decode(get(regexp_extract_all(relative_path, '(?:^|/){name}=([^/]*)(?=/)'), 0)),"
+            f" {literal(default)}) AS {name}"
             for name, default in (("country", self.country), ("community", self.community))
         )
         return files.selectExpr(
@@ -104,15 +108,35 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + path
 
 
-def _list_folder(root: str) -> Iterator[pa.RecordBatch]:
-    system, folder = _locate(root)
-    found = system.get_file_info(fs.FileSelector(folder, recursive=True, allow_not_found=True))
-    files = [
-        {"relative_path": entry.path[len(folder) + 1 :], "size": entry.size, "last_modified": entry.mtime}
-        for entry in found
-        if entry.is_file and not entry.path.endswith(UNFINISHED)
+def _list_top(root: str, tasks: int) -> Iterator[pa.RecordBatch]:
+    """List level by level until there are subfolders enough for all tasks, and hand those on unopened."""
+    folders = [{"relative_path": ""}]
+    while 0 < len(folders) < max(tasks, 2):
+        entries = [entry for folder in folders for entry in _entries(root, folder["relative_path"], recursive=False)]
+        folders = [entry for entry in entries if entry["folder"]]
+        yield _files_among(entries)
+    yield pa.RecordBatch.from_pylist(folders, _LISTING)
+
+
+def _list_subfolders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _files_among(batch.to_pylist())
+        for folder in batch.filter(batch["folder"])["relative_path"].to_pylist():
+            yield _files_among(_entries(root, folder, recursive=True))
+
+
+def _entries(root: str, folder: str, *, recursive: bool) -> list[dict]:
+    system, base = _locate(root)
+    selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive, allow_not_found=True)
+    return [
+        dict(zip(_LISTING.names, (entry.path[len(base) + 1 :], entry.size, entry.mtime, not entry.is_file)))
+        for entry in system.get_file_info(selector)
+        if entry.type in (fs.FileType.File, fs.FileType.Directory) and not entry.path.endswith(UNFINISHED)
     ]
-    yield pa.RecordBatch.from_pylist(files, _LISTING)
+
+
+def _files_among(entries: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([entry for entry in entries if not entry["folder"]], _LISTING)
 
 
 def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

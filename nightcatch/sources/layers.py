@@ -25,6 +25,7 @@ from nightcatch.session import side_by_side
 from nightcatch.sources.storage import Storage
 
 TABLE_NAME = re.compile(r"[a-z_][a-z0-9_]*")
+_VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 
 def checked_name(name: str) -> str:
@@ -170,6 +171,14 @@ class Layer:
         content = {"tables": {name: asdict(table) for name, table in draft.tables.items()}, "notes": draft.notes}
         self._storage.create_text(self._version_file(draft.number), json.dumps(content, sort_keys=True))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions that the current one does not use, for a retention job to expire."""
+        version = self.current()
+        paths = [version.notes.get("folder", ""), *(path for table in version.tables.values() for path in table.paths)]
+        in_use = {path.removeprefix(f"{self.root}/").partition("/")[0] for path in paths}
+        folders = filter(None, map(_VERSION_FOLDER.fullmatch, set(self._storage.names(self.root)) - in_use))
+        return sorted(f"{self.root}/{folder[0]}" for folder in folders if int(folder[1]) < version.number)
+
     def _version_file(self, number: int) -> str:
         return f"{self.root}/_versions/{number:06d}.json"
 

@@ -1,4 +1,7 @@
-"""A study folder: the raw forms and the tables that describe the study, each as ``NAME.parquet``."""
+"""A study folder: the raw forms and the tables that describe the study, each as ``NAME.parquet``.
+
+The three tables that people keep by hand (rules, sites and clusters) may instead be ``NAME.json``, a list of objects.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightcatch.forms import Form
+from nightcatch.sources.storage import Storage
 
 RULES_SCHEMA = (
     "rule_id bigint, kind string, form string, session_id string, clocation string, correct_session_id string,"
@@ -42,15 +46,15 @@ class Study:
 
     def rules(self) -> DataFrame:
         """The hand-written corrections and exclusions."""
-        return self._read("correction_rules", RULES_SCHEMA)
+        return self._read_hand_kept("correction_rules", RULES_SCHEMA)
 
     def sites(self) -> DataFrame:
         """The enrolled sites, one row per code."""
-        return self._read("study_sites", SITES_SCHEMA)
+        return self._read_hand_kept("study_sites", SITES_SCHEMA)
 
     def clusters(self) -> DataFrame:
         """The groups of sites that each get a quality report."""
-        return self._read("site_clusters", CLUSTERS_SCHEMA)
+        return self._read_hand_kept("site_clusters", CLUSTERS_SCHEMA)
 
     def archives(self) -> DataFrame:
         """Uploaded files packed into a table, one row per file with its bytes."""
@@ -66,3 +70,9 @@ class Study:
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def _read_hand_kept(self, table: str, schema: str) -> DataFrame:
+        as_json = f"{self.folder}/{table}.json"
+        if Storage(self.spark, as_json).exists(as_json):
+            return self.spark.read.json(as_json, schema, multiLine=True, mode="FAILFAST")
+        return self._read(table, schema)

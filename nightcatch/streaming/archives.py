@@ -35,6 +35,8 @@ def ingest_archives(
         append_to_bronze(lake, drop.describe(arrivals))
 
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    files = spark.readStream.load(root, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, maxFileAge="36500d", **limit)
+    files = spark.readStream.load(
+        root, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, maxFileAge="36500d", **limit
+    )
     names = files.selectExpr(f"substr(path, {len(root) + 2}) AS relative_path", "modificationTime AS last_modified")
     return start(names, load, f"{lake.bronze.root}/_progress", every)

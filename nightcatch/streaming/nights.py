@@ -39,7 +39,11 @@ def maintain_collection_rounds(
         regrouped = (
             lookup(visits, spells, ["mrccode", "day"], "inner")
             .groupBy("mrccode", "first_day", "last_day")
-            .agg(F.expr("max(day_in_spell) AS nights"), F.expr("count(DISTINCT hhid) AS households"), F.expr("sum(records) AS records"))
+            .agg(
+                F.expr("max(day_in_spell) AS nights"),
+                F.expr("count(DISTINCT hhid) AS households"),
+                F.expr("sum(records) AS records"),
+            )
         )
         draft.upsert(COLLECTION_ROUNDS, regrouped, ["mrccode"], replaced=batch)
 

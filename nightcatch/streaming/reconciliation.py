@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightcatch.functions.text import instant, integer, is_blank
 from nightcatch.operators.frames import union_all
-from nightcatch.sources.layers import Layer
+from nightcatch.sources.layers import Draft, Layer
 from nightcatch.streaming.batches import maintain
 
 SESSIONS = "sessions"
@@ -28,9 +28,8 @@ def reconcile(collections: DataFrame, mosquitoes: DataFrame) -> DataFrame:
     It works on tables and on streams. The two sides are stacked and not joined, so neither waits for the other, and
     the state of a session is one declaration and one count however many mosquitoes it has.
     """
-    declarations = collections.where(~is_blank("session_id")).selectExpr(
-        "session_id", f"struct({instant.sql('lastmod')}, extracted_at, {integer.sql('numfanoph')} AS females) AS declaration"
-    )
+    declaration = f"struct({instant.sql('lastmod')}, extracted_at, {integer.sql('numfanoph')} AS females)"
+    declarations = collections.where(~is_blank("session_id")).selectExpr("session_id", f"{declaration} AS declaration")
     tubes = (
         mosquitoes.where(~is_blank("session_id"))
         .selectExpr("session_id", f"IF({is_blank.sql('mosq_barcode')}, NULL, mosq_barcode) AS barcode")
@@ -48,6 +47,8 @@ def maintain_reconciliation(
     collections: DataFrame, mosquitoes: DataFrame, layer: Layer, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`reconcile` of two streams current in the table ``sessions``. A batch writes only what changed."""
-    return maintain(
-        reconcile(collections, mosquitoes), layer, lambda draft, changed: draft.upsert(SESSIONS, changed, ["session_id"]), every
-    )
+
+    def apply(draft: Draft, changed: DataFrame) -> None:
+        draft.upsert(SESSIONS, changed, ["session_id"])
+
+    return maintain(reconcile(collections, mosquitoes), layer, apply, every)

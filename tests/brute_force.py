@@ -22,7 +22,9 @@ def parse_name(name: str) -> tuple[str | None, str, datetime] | None:
     """The version, device and upload time in an archive's name."""
     match = re.fullmatch(r"field_entomology_(?:v([0-9.]+)_)?([0-9]+)_([0-9_-]{16})\.zip", name.lower())
     try:
-        return match and (match[1], match[2], datetime.strptime(match[3], "%Y-%m-%d_%H_%M").replace(tzinfo=timezone.utc))
+        return match and (
+            match[1], match[2], datetime.strptime(match[3], "%Y-%m-%d_%H_%M").replace(tzinfo=timezone.utc)
+        )
     except ValueError:
         return None
 
@@ -46,7 +48,11 @@ def open_archive(content: bytes) -> dict[str, list[dict]] | None:
 
 def archives(folder: str) -> list[dict]:
     """The uploads that have an archive's name, each with its ``tables``."""
-    return [file | {"tables": open_archive(file["content"])} for file in table(folder, "device_archives") if parse_name(file["file_name"])]
+    return [
+        file | {"tables": open_archive(file["content"])}
+        for file in table(folder, "device_archives")
+        if parse_name(file["file_name"])
+    ]
 
 
 def pickup_statuses(folder: str, present: set[str]) -> dict[str, str]:
@@ -73,7 +79,9 @@ def bronze_rows(files: list[dict]) -> dict[str, list[dict]]:
     """Each form's records in the given archives, with their file's name and origin."""
     return {
         form.name: [
-            {column: row.get(column) for column in form.declared} | {key: file[key] for key in ("file_name", "country", "community")}
+            {column: row.get(column) for column in form.declared} | {
+                key: file[key] for key in ("file_name", "country", "community")
+            }
             for file in files
             for row in (file["tables"] or {}).get(form.name, [])
         ]

@@ -21,9 +21,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Marquesas",
-            # Thousands of tiny jobs gain nothing from the optimising compiler, and much from keeping their code.
+            # Thousands of tiny jobs gain nothing from the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.leafNodeDefaultParallelism": "2",
         }
     )

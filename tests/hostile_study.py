@@ -14,20 +14,20 @@ from nightcatch.forms import ASSAY_SITE, COLLECTION, FORMS, HOUR_COLUMNS, MOSQUI
 from tests.support import LINEAGE, LOADED_AT, archive, archive_name, sqlite_image, write_study, zipped
 
 BLANKS = [None, None, "", " ", "\t\n", "\N{NO-BREAK SPACE}"]
-ODD_NUMBERS = [
-    *("1.0", " 2 ", "+3", "04", "-6", "-9", "-0", ".5", "5.", "4.5", "1e1", "1\n", "\N{EM SPACE}2", "2147483647"),
-    *("2147483648", "99999999999999999999", "1e999", "5d", "3,5", "NaN", "Infinity", "0x1", "\N{FULLWIDTH DIGIT THREE}"),
-]
+ODD_NUMBERS = (
+    "1.0| 2 |+3|04|-6|-9|-0|.5|5.|4.5|1e1|1\n|\N{EM SPACE}2|2147483647|2147483648|99999999999999999999|1e999|"
+    "5d|3,5|NaN|Infinity|0x1|\N{FULLWIDTH DIGIT THREE}"
+).split("|")
 DAYS = [*(f"2026-05-{day:02d}" for day in (3, 4, 6, 9, 10, 14, 31)), "2026-06-01", "2026-09-14", "2026-09-15"]
-ODD_DAYS = [
-    *("2026-05-04T16:00:00", "2026-05-31T16:00:00", "2026-05-04x", "2026-06-31", "2026-13-01", "04/05/2026", "2026-5-4"),
-    *(" 2026-05-04", "2026-04-12", "2026-04-13", "2026-10-15", "2026-10-16", "2026-12-31", "2027-01-01", "1200-01-01"),
-]
+ODD_DAYS = (
+    "2026-05-04T16:00:00|2026-05-31T16:00:00|2026-05-04x|2026-06-31|2026-13-01|04/05/2026|2026-5-4| 2026-05-04|"
+    "2026-04-12|2026-04-13|2026-10-15|2026-10-16|2026-12-31|2027-01-01|1200-01-01"
+).split("|")
 TIMES = ["2026-05-04 18:00:00", "2026-05-04T18:00:00", "2026-05-05 06:00:00", "2026-05-05T06:00:00.001"]
-ODD_TIMES = [
-    *("2026-05-04T21:00:00+03:00", "2026-05-04T18:00:00Z", "2026-05-05T03:30:00-02:30", "2026-05-05", "2026-05-04 18:00"),
-    *("2026-05-04 24:00:00", "2026-05-04 18:00:60", "2026-02-30 10:00:00", "2026-05-05 06:00:00\n", "unknown"),
-]
+ODD_TIMES = (
+    "2026-05-04T21:00:00+03:00|2026-05-04T18:00:00Z|2026-05-05T03:30:00-02:30|2026-05-05|2026-05-04 18:00|"
+    "2026-05-04 24:00:00|2026-05-04 18:00:60|2026-02-30 10:00:00|2026-05-05 06:00:00\n|unknown"
+).split("|")
 SITES = ["10", "11", "9", "100"]
 SESSIONS = [f"40000000{household}-2026-05-0{night}" for household in range(7) for night in range(4)]
 PLACES = ["Lakeside", " lakeside", "LAKESIDE", "Côte", "CÔTE", "Co\N{COMBINING CIRCUMFLEX ACCENT}te"]
@@ -62,7 +62,9 @@ class Generator:
         self.size = size
         self.values = VALUES | {
             "uniqueid": ([f"id{number}" for number in range(size * 2 // 3)], [" id1", "id1 ", "ID1"]),
-            "mosq_barcode": ([f"H26-AB1-{number:04d}" for number in range(size)], ["H26-X-BUZ1", "h26-X-0001", "H26-X-0001\n"]),
+            "mosq_barcode": (
+                [f"H26-AB1-{number:04d}" for number in range(size)], ["H26-X-BUZ1", "h26-X-0001", "H26-X-0001\n"]
+            ),
         }
 
     def value(self, column: str) -> str | None:
@@ -93,7 +95,9 @@ class Generator:
         return rows
 
     def file_name(self) -> str:
-        name = archive_name(self.random.randrange(4), self.random.randint(1, 3), self.random.choice([None, "2.0", "2.4.1"]))
+        name = archive_name(
+            self.random.randrange(4), self.random.randint(1, 3), self.random.choice([None, "2.0", "2.4.1"])
+        )
         return self.random.choices([name, name.upper(), f"{name}.tmp", name.replace("10-0", "02-3")], [8, 2, 1, 1])[0]
 
     def rules(self, forms: list[Form], count: int) -> list[dict]:
@@ -119,10 +123,17 @@ class Generator:
     def content(self) -> bytes:
         tables = {"larvae": [{"dips": 1}] * self.random.randrange(2)}
         for form in self.random.sample(FORMS, 5):
-            columns = self.random.sample([*form.declared, "countrycode"], len(form.declared) + self.random.randint(-1, 1))
-            rows = [self.answers(form) | {"countrycode": self.random.choice([1, " 1", "1.0", 2, None])} for _ in range(8)]
-            tables[form.name] = [{column: row[column] for column in columns} for row in rows[: self.random.randrange(9)]]
-        whole, nested = archive(**tables), zipped({"a.log": b"", "../b/c.sqlite": sqlite_image(**tables), "d.sqlite": b""})
+            columns = self.random.sample(
+                [*form.declared, "countrycode"], len(form.declared) + self.random.randint(-1, 1)
+            )
+            rows = [
+                self.answers(form) | {"countrycode": self.random.choice([1, " 1", "1.0", 2, None])} for _ in range(8)
+            ]
+            tables[form.name] = [
+                {column: row[column] for column in columns} for row in rows[: self.random.randrange(9)]
+            ]
+        whole = archive(**tables)
+        nested = zipped({"a.log": b"", "../b/c.sqlite": sqlite_image(**tables), "d.sqlite": b""})
         damaged = [b"", whole[:200], zipped({"a.log": b""}), zipped({"a.sqlite": b"not a database" * 20})]
         return self.random.choices([whole, nested, *damaged], [12, 4, 1, 1, 1, 1])[0]
 
@@ -148,9 +159,16 @@ def write_hostile_study(folder: Path, seed: int) -> str:
         folder,
         **{form.name: draw.rows(form) for form in FORMS},
         correction_rules=draw.rules(list(FORMS), 240),
-        study_sites=[{"mrccode": code, "site": choice(PLACES), "aspiration": code != "11"} for code in [*SITES, "5", "abc"]],
+        study_sites=[
+            {"mrccode": code, "site": choice(PLACES), "aspiration": code != "11"} for code in [*SITES, "5", "abc"]
+        ],
         site_clusters=[
-            {"cluster_id": "north", "supervisor": "A. Madeup", "recipients": ["a@example.invalid"], "mrc_codes": ["10", "9", "10"]},
+            {
+                "cluster_id": "north",
+                "supervisor": "A. Madeup",
+                "recipients": ["a@example.invalid"],
+                "mrc_codes": ["10", "9", "10"],
+            },
             {"cluster_id": "a/b c", "recipients": ["b@example.invalid", None], "mrc_codes": ["10", "", None]},
             {"cluster_id": "unheard", "recipients": [], "mrc_codes": ["11"]},
             {"cluster_id": "unknown", "mrc_codes": ["11"]},
@@ -158,12 +176,23 @@ def write_hostile_study(folder: Path, seed: int) -> str:
             {"cluster_id": "empty", "recipients": ["c@example.invalid"]},
         ],
         device_archives=[
-            LINEAGE | {"file_name": name, "community": choice(["", "A/B = 100%+"]), "last_modified": LOADED_AT, "content": draw.content()}
+            LINEAGE | {
+                "file_name": name,
+                "community": choice(["", "A/B = 100%+"]),
+                "last_modified": LOADED_AT,
+                "content": draw.content(),
+            }
             for name in [*uploads, "_notes.txt"]
         ],
         run_log=[*stages, *stages[:3]],
         row_count_log=[
-            {"run_id": f"run{run}", "counted_at": choice(times), "layer": layer, "table_name": form.name, "row_count": choice([0, 300, 400])}
+            {
+                "run_id": f"run{run}",
+                "counted_at": choice(times),
+                "layer": layer,
+                "table_name": form.name,
+                "row_count": choice([0, 300, 400]),
+            }
             for run in range(4)
             for layer in draw.random.sample(["bronze", "silver", "gold", "stable", "other"], 3)
             for form in FORMS[1:]

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from nightcatch.forms import FORMS, Form
 from nightcatch.sources import study
+from nightcatch.sources.deliveries import current_delivery
 
 LOADED_AT = datetime(2026, 6, 1, tzinfo=timezone.utc)
 LINEAGE = {
@@ -42,13 +43,17 @@ SCHEMAS = {
 
 
 def arrow_table(rows: list[dict], schema: StructType | str) -> pa.Table:
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+    return pa.Table.from_pylist(
+        rows, to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    )
 
 
 def frame(spark: SparkSession, schema: StructType | str, *rows: tuple | dict) -> DataFrame:
     """A frame from tuples or from dicts, in which absent columns are null."""
     names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
-    return spark.createDataFrame(arrow_table([row if isinstance(row, dict) else dict(zip(names, row)) for row in rows], schema))
+    return spark.createDataFrame(
+        arrow_table([row if isinstance(row, dict) else dict(zip(names, row)) for row in rows], schema)
+    )
 
 
 def records(spark: SparkSession, form: Form, *rows: dict) -> DataFrame:
@@ -85,7 +90,9 @@ def sqlite_image(**tables: list[dict]) -> bytes:
         for name, rows in tables.items():
             columns = list(rows[0]) if rows else ["uniqueid"]
             database.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
-            database.executemany(f"INSERT INTO {name} VALUES ({', '.join('?' * len(columns))})", [list(row.values()) for row in rows])
+            database.executemany(
+                f"INSERT INTO {name} VALUES ({', '.join('?' * len(columns))})", [list(row.values()) for row in rows]
+            )
         database.commit()
         return database.serialize()
 
@@ -117,6 +124,11 @@ def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
+def delivered(spark: SparkSession, root: Path | str, name: str) -> Path:
+    """The folder of the current version of a delivery."""
+    return local(current_delivery(spark, str(root), name).folder)
+
+
 def csv_records(folder: Path) -> list[dict]:
     """The records of all part files below a folder, in name order, read without Spark."""
     found = []
@@ -144,7 +156,9 @@ def bag(rows: DataFrame | pa.Table | list[tuple]) -> Counter:
         return float(f"{value:.12g}") if isinstance(value, float) else value
 
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return Counter(map(plain, zip(*(column.to_pylist() for column in rows.columns)) if isinstance(rows, pa.Table) else rows))
+    return Counter(
+        map(plain, zip(*(column.to_pylist() for column in rows.columns)) if isinstance(rows, pa.Table) else rows)
+    )
 
 
 def assert_same_rows(actual: DataFrame | pa.Table | list[tuple], expected: DataFrame | pa.Table | list[tuple]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 
 import pytest
@@ -9,12 +10,12 @@ import pytest
 from nightcatch.cleaning import chains
 from nightcatch.cleaning.accounting import rule_effects
 from nightcatch.cleaning.corrections import Corrections
-from nightcatch.cleaning.layer import DuplicateKeyError, rebuild_silver, update_silver, verify_physical_keys
+from nightcatch.cleaning.layer import DuplicateKeyError, rebuild_silver, update_silver, verify_physical_key
 from nightcatch.cleaning.silver import clean, cleaned
 from nightcatch.forms import ASSAY, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.plain_sql import statements
 from nightcatch.sources.study import Study
-from tests.support import LOADED_AT, assert_matches_sql, records, rule, rule_table, values
+from tests.support import LOADED_AT, assert_matches_sql, numbered, records, rule, rule_table, values, write_study
 
 LATER = LOADED_AT + timedelta(1)
 SILVER_SQL = {
@@ -109,7 +110,9 @@ def test_the_methods_for_large_data_give_the_same_rows_in_any_input_order(spark,
         }
     )
     study = Study(spark, hostile)
-    assert_matches_sql(clean(study.raw(form).repartition(5), Corrections(form, study.rules())), hostile, SILVER_SQL[form])
+    assert_matches_sql(
+        clean(study.raw(form).repartition(5), Corrections(form, study.rules())), hostile, SILVER_SQL[form]
+    )
 
 
 @pytest.mark.parametrize("form", FORMS, ids=lambda form: form.name)
@@ -157,6 +160,13 @@ def test_an_error_in_one_form_keeps_the_whole_earlier_layer(spark, lake, tmp_pat
 
 
 def test_a_repeated_physical_key_is_noticed(spark):
-    verify_physical_keys({MOSQUITO: records(spark, MOSQUITO, {"uniqueid": ""}, {"uniqueid": ""})}, rule_table(spark))
+    verify_physical_key(MOSQUITO, records(spark, MOSQUITO, *[{"uniqueid": ""}] * 2), rule_table(spark))
     with pytest.raises(DuplicateKeyError, match="'a'"):
-        verify_physical_keys({MOSQUITO: records(spark, MOSQUITO, {"uniqueid": "a"}, {"uniqueid": "a"})}, rule_table(spark))
+        verify_physical_key(MOSQUITO, records(spark, MOSQUITO, *[{"uniqueid": "a"}] * 2), rule_table(spark))
+
+
+def test_rules_can_be_kept_as_json(spark, tmp_path):
+    folder = write_study(tmp_path, ento_mosquito=[{"uniqueid": "a"}, {"uniqueid": "b"}])
+    listed = numbered(rule("exclusion", MOSQUITO, uniqueid="a"), rule("record", MOSQUITO, {"chour": 4}, uniqueid="b"))
+    (tmp_path / "correction_rules.json").write_text(json.dumps(listed, indent=2))
+    assert values(cleaned(Study(spark, folder), MOSQUITO), "uniqueid", "chour") == [("b", "4")]

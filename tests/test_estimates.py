@@ -23,7 +23,9 @@ TOTALS = "mrccode string, month string, clocation string, records bigint, observ
 
 @pytest.fixture(params=["realistic", "hostile", "empty"])
 def folder(request, test_data, hostile, tmp_path) -> str:
-    return {"realistic": str(test_data / "sf0.01"), "hostile": hostile, "empty": write_study(tmp_path / "empty")}[request.param]
+    return {
+        "realistic": str(test_data / "sf0.01"), "hostile": hostile, "empty": write_study(tmp_path / "empty")
+    }[request.param]
 
 
 def assert_margins_fit(rows) -> None:
@@ -67,7 +69,9 @@ def test_the_catch_model_matches_every_margin_and_stores_its_factors(spark, fold
     stored = Layer(spark, str(tmp_path / "model")).current().read("factors")
     factors = {(term, level): factor for term, level, factor in stored.collect()}
     for row in rows:
-        assert row.expected == pytest.approx(row.records * math.prod(factors[term, row[term]] for term in baselines.TERMS))
+        assert row.expected == pytest.approx(
+            row.records * math.prod(factors[term, row[term]] for term in baselines.TERMS)
+        )
 
 
 def test_the_catch_model_predicts_months_of_a_site_that_it_has_not_seen(spark):
@@ -88,7 +92,12 @@ def test_the_catch_model_predicts_months_of_a_site_that_it_has_not_seen(spark):
 
 
 def test_the_catch_model_settles_when_zeros_push_a_factor_to_its_limit(spark):
-    cells = [("a", "2026-05", "1", 10, 900), ("a", "2026-06", "1", 10, 0), ("b", "2026-06", "1", 10, 900), ("c", "2026-07", "2", 10, 0)]
+    cells = [
+        ("a", "2026-05", "1", 10, 900),
+        ("a", "2026-06", "1", 10, 0),
+        ("b", "2026-06", "1", 10, 900),
+        ("c", "2026-07", "2", 10, 0),
+    ]
     totals = frame(spark, TOTALS, *cells)
     scored = baselines.with_usual_catch(totals, baselines.fit_factors(totals))
     assert_margins_fit(scored.selectExpr("*", "records * usual_catch AS expected").collect())
@@ -97,11 +106,19 @@ def test_the_catch_model_settles_when_zeros_push_a_factor_to_its_limit(spark):
 def test_a_mistyped_catch_stands_out_where_an_equally_large_real_one_does_not(spark):
     draw = np.random.default_rng(3)
     rows = [
-        {"mrccode": site, "datasource": "1", "clocation": "1", "dateofcollection": "2026-05-04", "numfanoph": str(count)}
+        {
+            "mrccode": site,
+            "datasource": "1",
+            "clocation": "1",
+            "dateofcollection": "2026-05-04",
+            "numfanoph": str(count),
+        }
         for site, usual in (("dry", 4), ("wet", 60))
         for count in draw.poisson(usual, 300)
     ]
     collections = records(spark, COLLECTION, *rows, rows[0] | {"numfanoph": "55", "session_id": "typo"})
-    catches = baselines.landing_catches(collections, frame(spark, SITES_SCHEMA, ("dry", "", False), ("wet", "", False)), SEASON_2026)
+    catches = baselines.landing_catches(
+        collections, frame(spark, SITES_SCHEMA, ("dry", "", False), ("wet", "", False)), SEASON_2026
+    )
     factors = baselines.fit_factors(baselines.catch_totals(catches))
     assert values(baselines.surprising_catches(catches, factors), "session_id") == ["typo"]

@@ -12,9 +12,22 @@ from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, HOUSEHOLD, MOSQUITO,
 from nightcatch.gold.layer import typed
 from nightcatch.sources.deliveries import current_delivery, deliver, folder_name, guard_formulas
 from nightcatch.sources.study import SITES_SCHEMA
-from tests.support import assert_same_rows, csv_records, frame, local, records, values
-
-AWKWARD = [" padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "one\ntwo", "one\r\ntwo", "\r", "#1", " ", "Côte\N{LINE SEPARATOR}"]
+from tests.support import assert_same_rows, csv_records, delivered, frame, local, records, values
+
+AWKWARD = [
+    " padded ",
+    "a,b",
+    'say "hi"',
+    '"',
+    "back\\",
+    '\\"',
+    "one\ntwo",
+    "one\r\ntwo",
+    "\r",
+    "#1",
+    " ",
+    "Côte\N{LINE SEPARATOR}",
+]
 
 
 def test_gold_text_survives_exactly_and_empty_tables_are_left_out(spark, lake):
@@ -22,8 +35,10 @@ def test_gold_text_survives_exactly_and_empty_tables_are_left_out(spark, lake):
     with lake.gold.change() as gold:
         gold.replace_all({ASSAY_SITE.name: typed(ASSAY_SITE, places), ASSAY.name: typed(ASSAY, records(spark, ASSAY))})
     contents = deliver_gold(gold, lake.deliveries, date(2026, 10, 15))
-    assert values(contents, "export_name", "row_count", "filled_cells") == [("pheno_site.csv", len(AWKWARD), 8 * len(AWKWARD))]
-    written = csv_records(local(current_delivery(spark, lake.deliveries, "gold_2026-10-15").folder))
+    assert values(contents, "export_name", "row_count", "filled_cells") == [
+        ("pheno_site.csv", len(AWKWARD), 8 * len(AWKWARD))
+    ]
+    written = csv_records(delivered(spark, lake.deliveries, "gold_2026-10-15"))
     assert_same_rows([(row["site_id"], row["village"]) for row in written], [(text, text) for text in AWKWARD])
 
 
@@ -65,7 +80,9 @@ def test_first_nights_by_method_with_zero_rows(spark, tmp_path):
     collections = [*(collection("a", day) for day in (1, 2, 3)), collection("b", 1), collection("a", 9, "2")]
     silver = {
         COLLECTION: records(spark, COLLECTION, *collections, collection(None, 1, "7"), collection("c", 1, site="2")),
-        MOSQUITO: records(spark, MOSQUITO, *({"session_id": session, "chour": "3", "mosqnum": "1"} for session in ("a-1-1", "a-3-1"))),
+        MOSQUITO: records(
+            spark, MOSQUITO, *({"session_id": session, "chour": "3", "mosqnum": "1"} for session in ("a-1-1", "a-3-1"))
+        ),
         HOUSEHOLD: records(spark, HOUSEHOLD),
         PERSON: records(spark, PERSON, {"session_id": "lost"}),
     }
@@ -76,7 +93,7 @@ def test_first_nights_by_method_with_zero_rows(spark, tmp_path):
         **{"hlc_collection.csv": 3, "aspirations_collection.csv": 1, "ds7_collection.csv": 0},
         **{"hlc_mosquito.csv": 6, "aspirations_mosquito.csv": 1, "ds7_mosquito.csv": 0},
     }
-    folder = local(current_delivery(spark, str(tmp_path), "visits").folder)
+    folder = delivered(spark, tmp_path, "visits")
     landed = csv_records(folder / "mosquito/export=hlc_mosquito.csv")
     assert [(row["session_id"], row["chour"], row["mosqnum"], row["aspirations_method"]) for row in landed[:2]] == [
         ("a-1-1", "3", "1", "-9"),
@@ -86,4 +103,6 @@ def test_first_nights_by_method_with_zero_rows(spark, tmp_path):
     assert (aspirated["clocation"], aspirated["rain"], aspirated["windforce"]) == ("-9", "1", "-6")
     (header_only,) = (folder / "collection/export=ds7_collection.csv").glob("part-*")
     assert header_only.read_text() == ",".join(export_columns(COLLECTION)) + "\n"
-    assert [(row["hhid"], row["nights"]) for row in csv_records(folder / "partial_households.csv")] == [("b", "2026-05-01")]
+    assert [
+        (row["hhid"], row["nights"]) for row in csv_records(folder / "partial_households.csv")
+    ] == [("b", "2026-05-01")]

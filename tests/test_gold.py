@@ -23,14 +23,18 @@ def sql_folder(folder, **queries) -> str:
 
 def test_totals_skip_what_is_no_integer_and_are_null_only_on_overflow(spark):
     counts = [("3", "-1", " 5"), (None, "5.0", "99999999999"), ("2147483647", "1", "0")]
-    rows = [dict(zip(("uniqueid", "numfanoph", "nummanoph", "numculex"), (str(at), *row))) for at, row in enumerate(counts)]
+    rows = [
+        dict(zip(("uniqueid", "numfanoph", "nummanoph", "numculex"), (str(at), *row))) for at, row in enumerate(counts)
+    ]
     gold = typed(COLLECTION, records(spark, COLLECTION, *rows))
     assert values(gold, "uniqueid", "total_mosquito_count") == [("0", 2), ("1", 0), ("2", None)]
 
 
 def test_only_repeated_numbers_are_replaced_by_the_order_of_entry(spark):
     entries = [("a", "7", None), ("b", "7", "10:00"), ("c", "3", "09:00"), ("d", "x", "11:00")]
-    rows = [{"session_id": "s", "uniqueid": name, "mosqnum": number, "starttime": start} for name, number, start in entries]
+    rows = [
+        {"session_id": "s", "uniqueid": name, "mosqnum": number, "starttime": start} for name, number, start in entries
+    ]
     gold = typed(MOSQUITO, records(spark, MOSQUITO, *rows))
     assert values(gold, "uniqueid", "mosquito_number") == [("a", 4), ("b", 2), ("c", 3), ("d", None)]
 
@@ -92,10 +96,12 @@ def test_views_follow_each_publication_and_survive_a_failed_one(spark, lake, tmp
     assert values(spark.table("analysts.total"), "n") == [5]
     assert values(spark.table("analysts.catches")) == [(5, "a new column")]
 
+    with pytest.raises(ValueError, match="no longer has the columns"):
+        publish_catches(frame(spark, "n string, note string", ("9", "another type")))
     with lake.gold.change() as gold:
         gold.adopt("lost", COLLECTION.schema, [str(tmp_path / "absent")])
     with pytest.raises(Exception, match="absent"):
-        publish_catches(frame(spark, "n int", (9,)))
+        publish_catches(frame(spark, "n int, note string", (9, None)))
     assert values(spark.table("analysts.total"), "n") == [5]
     with pytest.raises(ValueError, match="not a valid name"):
         publish(lake, "drop; table")

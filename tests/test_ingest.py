@@ -52,7 +52,8 @@ def test_a_table_larger_than_one_run_arrives_whole(spark):
     assert values(opened.selectExpr("explode(records) AS r").selectExpr("int(r[0]) AS n"), "n") == list(range(size))
 
 
-def test_what_counts_as_readable(spark):
+@pytest.mark.parametrize("wanted", [{}, {MOSQUITO.name: ["uniqueid"]}])
+def test_what_counts_as_readable_does_not_depend_on_what_is_read(spark, wanted):
     image = sqlite_image(ento_mosquito=[{"uniqueid": "m" * 100}] * 500)
     files = {
         "nested": zipped({"a.log": b"", "../../up/forms.sqlite": image, "later.sqlite": b"junk"}),
@@ -63,11 +64,19 @@ def test_what_counts_as_readable(spark):
         "empty member": zipped({"forms.sqlite": b""}),
         "junk first": zipped({"first.sqlite": b"junk", "forms.sqlite": image}),
         "damaged page": zipped({"forms.sqlite": image[:-4096] + b"\xff" * 4096}),
-        "other member damaged": zipped({"forms.sqlite": image, "a.log": b"intact"}, zipfile.ZIP_STORED).replace(b"intact", b"broken"),
+        "garbled column": zipped({"forms.sqlite": image.replace(b"uniqueid", b"\xffniqueid")}),
+        "other member damaged": zipped(
+            {"forms.sqlite": image, "a.log": b"intact"}, zipfile.ZIP_STORED
+        ).replace(b"intact", b"broken"),
     }
-    verdicts = unpack(frame(spark, "name string, content binary", *files.items()), {}).where(IS_ARCHIVE_ROW)
+    verdicts = unpack(frame(spark, "name string, content binary", *files.items()), wanted).where(IS_ARCHIVE_ROW)
     assert verdicts.count() == len(files)
-    assert values(verdicts.where("problem IS NULL"), "name") == ["nested", "write-ahead"]
+    assert values(verdicts.where("problem IS NULL"), "name") == ["garbled column", "nested", "write-ahead"]
+
+
+def test_every_file_of_a_wide_and_deep_folder_is_listed_once(spark, tmp_path):
+    paths = ["top", *(f"a/{device}/{below}" for device in range(20) for below in ("x", "deep/er/y"))]
+    assert values(uploads(tmp_path, dict.fromkeys(paths, b"")).list(spark), "relative_path") == sorted(paths)
 
 
 def test_pickup_chooses_by_name_copies_once_and_carries_on(spark, lake, tmp_path):
@@ -81,7 +90,9 @@ def test_pickup_chooses_by_name_copies_once_and_carries_on(spark, lake, tmp_path
         archive_name(3, 32): "ignored",
         "_notes.txt": "ignored",
     }
-    drop = uploads(tmp_path, {name: b"" if status == "quarantined" else ONE_MOSQUITO for name, status in expected.items()})
+    drop = uploads(
+        tmp_path, {name: b"" if status == "quarantined" else ONE_MOSQUITO for name, status in expected.items()}
+    )
     loaded = frame(spark, "file_name string", (archive_name(1, 2),))
     first = pick_up(lake, drop, loaded)
     assert dict(values(first.files, "file_name", "status")) == expected
@@ -150,8 +161,12 @@ def test_reports_on_uploads_equal_brute_force(request, spark, study):
             if form := FORMS_BY_NAME.get(table):
                 has, due = set(rows[0]), set(form.declared)
                 if has != due:
-                    warnings.append((name, "schema_drift", "WARNING", table, len(rows), sorted(has - due), sorted(due - has)))
-                lacking += [(name, table, field, "missing_column", "ERROR", len(rows)) for field in set(form.required) - has]
+                    warnings.append(
+                        (name, "schema_drift", "WARNING", table, len(rows), sorted(has - due), sorted(due - has))
+                    )
+                lacking += [
+                    (name, table, field, "missing_column", "ERROR", len(rows)) for field in set(form.required) - has
+                ]
                 kept = sum(row.get("countrycode", "1") in ("1", " 1", "1.0") for row in rows)
                 countries.append((name, table, "countrycode" in has, kept, len(rows) - kept))
     assert_same_rows(queries.ingest_warnings(spark, folder), warnings)
@@ -160,4 +175,6 @@ def test_reports_on_uploads_equal_brute_force(request, spark, study):
 
 
 def test_the_only_warning_without_archives_is_that_there_are_none(spark, tmp_path):
-    assert values(queries.ingest_warnings(spark, write_study(tmp_path))) == [("", "no_new_files", "WARNING", "archive", 0, [], [])]
+    assert values(queries.ingest_warnings(spark, write_study(tmp_path))) == [
+        ("", "no_new_files", "WARNING", "archive", 0, [], [])
+    ]

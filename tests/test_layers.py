@@ -26,7 +26,9 @@ def test_a_failed_change_leaves_nothing_behind(spark, lake):
     with lake.gold.change() as first:
         first.replace("one", spark.range(1))
     with pytest.raises(Exception, match="made up"), lake.gold.change() as second:
-        second.replace_all({"one": spark.range(5), "two": spark.range(1).selectExpr("int(raise_error('made up')) AS id")})
+        second.replace_all(
+            {"one": spark.range(5), "two": spark.range(1).selectExpr("int(raise_error('made up')) AS id")}
+        )
     assert values(lake.gold.current().row_counts()) == [("one", 1)]
     assert not local(second.folder).exists()
 
@@ -61,9 +63,15 @@ def test_upsert_rewrites_only_the_files_that_hold_a_key(spark, lake):
         with lake.silver.change() as draft:
             draft.append("pairs", frame(spark, PAIRS, *rows).coalesce(1))
     with lake.silver.change() as last:
-        last.upsert("pairs", frame(spark, PAIRS, ("a", 2), ("c", 2)), ["k"], frame(spark, "k string", ("a",), (None,), ("gone",)))
+        last.upsert(
+            "pairs",
+            frame(spark, PAIRS, ("a", 2), ("c", 2)),
+            ["k"],
+            frame(spark, "k string", ("a",), (None,), ("gone",)),
+        )
     assert values(lake.silver.current().read("pairs")) == [("a", 2), ("b", 1), ("c", 2), ("kept", 1)]
     assert [path.partition("/pairs")[0] for path in last.paths("pairs")] == [draft.folder, last.folder]
+    assert [local(folder).name[:7] for folder in lake.silver.superseded_folders()] == ["v000001"]
 
 
 def test_widening_keeps_rows_and_happens_once(spark, lake):

@@ -33,7 +33,9 @@ def grouped(rows) -> dict:
 
 def test_conform_orders_casts_adds_and_drops(spark):
     schema = StructType.fromDDL("b int, c date, a string")
-    assert conform(frame(spark, "a string, b string, z string", ("x", "1", "gone")), schema).collect() == [(1, None, "x")]
+    assert conform(
+        frame(spark, "a string, b string, z string", ("x", "1", "gone")), schema
+    ).collect() == [(1, None, "x")]
     assert values(count_rows(spark, {"none": empty(spark, schema), "two": spark.range(2)})) == [("none", 0), ("two", 2)]
 
 
@@ -54,7 +56,10 @@ def test_keep_latest_drops_losers_before_the_shuffle(spark):
 def test_positions_of_repeated_serials(spark, configure, hot_rows):
     configure({"spark.nightcatch.hotGroupRows": hot_rows, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(1)
-    rows = [(draw.choice([None, "hot", f"g{at % 30}"]), at, draw.choice([None, *range(60)])) for at in draw.sample(range(999), 400)]
+    rows = [
+        (draw.choice([None, "hot", f"g{at % 30}"]), at, draw.choice([None, *range(60)]))
+        for at in draw.sample(range(999), 400)
+    ]
     expected = [
         (group, at, serial, place if Counter(other for _, other in members)[serial] > 1 else None)
         for group, members in grouped(rows).items()
@@ -83,7 +88,10 @@ def test_only_hot_groups_take_the_hot_path(spark, configure):
     configure({"spark.nightcatch.hotGroupRows": 50})
     rows = spark.range(300).selectExpr("IF(id % 3 = 0, NULL, string(id % 10)) AS session")
     paths = positions.by_group_size(
-        rows, ["session"], lambda part: part.withColumn("hot", F.lit(False)), lambda part: part.withColumn("hot", F.lit(True))
+        rows,
+        ["session"],
+        lambda part: part.withColumn("hot", F.lit(False)),
+        lambda part: part.withColumn("hot", F.lit(True)),
     )
     assert values(paths.groupBy(F.isnull("session"), "hot").count()) == [(False, False, 200), (True, True, 100)]
 
@@ -96,7 +104,9 @@ def test_a_hot_key_is_split_when_the_lookup_table_is_too_large_to_broadcast(spar
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 10 > 0, 'hot', string(id)) AS session", "md5(string(id)) AS id")
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(
+        "IF(id % 10 > 0, 'hot', string(id)) AS session", "md5(string(id)) AS id"
+    )
     assert "skew=true" in final_plan(lookups.with_child_count(rows, rows, ["session"], "siblings"))
 
 
@@ -112,7 +122,9 @@ def test_quantiles_equal_linear_interpolation(spark):
     draw = random.Random(3)
     rows = [(size, draw.choice([0, 1, 1, 2, 7.5, -3, 40])) for size in range(1, 15) for _ in range(size)]
     given = frame(spark, "size int, v double", *rows, (3, None))
-    found = histogram_with_quantiles(given, ["size"], "v", {"q1": 0.25, "q2": 0.5}).select("group_size", "q1", "q2").distinct()
+    found = histogram_with_quantiles(
+        given, ["size"], "v", {"q1": 0.25, "q2": 0.5}
+    ).select("group_size", "q1", "q2").distinct()
     assert_same_rows(found, [(size, *np.quantile(members, [0.25, 0.5])) for size, members in grouped(rows).items()])
 
 
@@ -120,7 +132,9 @@ def test_spells_split_only_beyond_the_gap_and_agree_with_session_windows(spark):
     given = frame(spark, "site string, day date", *(("a", date(2026, 5, day)) for day in (5, 7, 10, 11, 13)))
     spells = days.with_spells(given, ["site"], max_gap=2)
     assert values(spells, "spell", "day_in_spell") == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)]
-    windows = given.groupBy("site", F.session_window(F.col("day").cast("timestamp"), "2 days")).agg(F.min("day"), F.max("day"))
+    windows = given.groupBy(
+        "site", F.session_window(F.col("day").cast("timestamp"), "2 days")
+    ).agg(F.min("day"), F.max("day"))
     assert_same_rows(spells.select("site", "first_day", "last_day").distinct(), windows.drop("session_window"))
 
 
@@ -133,18 +147,20 @@ def test_first_days_keep_every_row_of_a_day(spark):
 def test_absences_follow_iso_weeks_across_new_year(spark):
     draw = random.Random(4)
     rows = [("s", draw.choice("abcde"), date(2026, 12, 24) + timedelta(draw.randrange(18))) for _ in range(40)]
-    expected = [
-        ("s", day, len({h for _, h, d in rows if d.isocalendar()[:2] == day.isocalendar()[:2]} - {h for _, h, d in rows if d == day}))
-        for day in {day for *_, day in rows}
-    ]
+    same_week = {("s", hhid, day) for *_, day in rows for _, hhid, seen in rows if f"{day:%G%V}" == f"{seen:%G%V}"}
+    expected = list(same_week - set(rows))
     given = frame(spark, "site string, hhid string, day date", *rows, ("s", None, date(2026, 12, 23)))
     assert_same_rows(days.absences_by_week(given, ["site"], "hhid"), expected)
 
 
 def test_lists_are_whole_sorted_and_distinct(spark):
     draw = random.Random(5)
-    entries = ["".join(draw.choices("0é\N{MOSQUITO}\N{FULLWIDTH DIGIT THREE}", k=draw.randint(1, 8))) for _ in range(600)]
-    given = frame(spark, "g string, a string, b string, n int", *(("x", entry, None, 2) for entry in entries), ("y", None, "b", 1))
+    entries = [
+        "".join(draw.choices("0é\N{MOSQUITO}\N{FULLWIDTH DIGIT THREE}", k=draw.randint(1, 8))) for _ in range(600)
+    ]
+    given = frame(
+        spark, "g string, a string, b string, n int", *(("x", entry, None, 2) for entry in entries), ("y", None, "b", 1)
+    )
     joined = lists.joined_lists(given, ["g"], {"a": ", ", "b": " & "}, "n")
     assert values(joined) == [("x", 1200, ", ".join(sorted(set(entries))), ""), ("y", 1, "", "b")]
     assert values(lists.smallest_values(given, ["g"], "a", 3, "first")) == [("x", sorted(set(entries))[:3])]
@@ -157,4 +173,6 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, configure, last_edges):
     star = [(f"s{leaf}", "s") for leaf in range(60)]
     edges = frame(spark, "a string, b string", *chain, *star, ("p", "q"), ("q", "p"), ("alone", "alone"))
     members = grouped(values(connected_components(edges), "component", "node")).values()
-    assert sorted((len(nodes), nodes[0][0], nodes[-1][0]) for nodes in members) == [(2, "p", "q"), (61, "s", "s9"), (151, "c0", "c99")]
+    assert sorted((len(nodes), nodes[0][0], nodes[-1][0]) for nodes in members) == [
+        (2, "p", "q"), (61, "s", "s9"), (151, "c0", "c99")
+    ]

@@ -15,8 +15,17 @@ from nightcatch.forms import COLLECTION
 from nightcatch.plans.run import inventory, run_stages
 from nightcatch.plans.settings import Settings, SettingsError
 from nightcatch.plans.stages import ON_REQUEST_STAGES, STAGES
-from nightcatch.sources.deliveries import current_delivery
-from tests.support import LOADED_AT, archive, archive_name, csv_records, drop_files, local, values, write_study
+from tests.support import (
+    LOADED_AT,
+    archive,
+    archive_name,
+    csv_records,
+    delivered,
+    drop_files,
+    local,
+    values,
+    write_study,
+)
 
 NIGHT = {"session_id": "s", "mrccode": 12, "hhid": "400000001", "clocation": 1}
 CATCH = NIGHT | {"uniqueid": "c", "dateofcollection": "2026-05-04", "datasource": 1, "numfanoph": 1, "numculex": 2}
@@ -41,14 +50,18 @@ def settings(settings_file) -> Settings:
     return Settings.from_json(settings_file.read_text())
 
 
-def test_from_the_drop_folder_to_every_delivery_and_on_to_the_next_day(spark, lake, settings_file, settings, tmp_path, monkeypatch):
+def test_from_the_drop_folder_to_every_delivery_and_on_to_the_next_day(
+    spark, lake, settings_file, settings, tmp_path, monkeypatch
+):
     monkeypatch.setattr("nightcatch.__main__.build_session", lambda: spark)
     assert main(["--settings", str(settings_file), "--all"]) == 0
     counts = {(layer, table): count for layer, table, count in inventory(lake).collect()}
     assert len(counts) == 29
     assert [counts[layer, "ento_mosquito"] for layer in lake.layers] == [2, 1, 1, 1]
-    assert values(lake.stable.current().read(COLLECTION.name), "collection_date", "total_mosquito_count") == [(date(2026, 5, 4), 3)]
-    issues = csv_records(local(current_delivery(spark, lake.deliveries, "quality_2026-10-15").folder))
+    assert values(
+        lake.stable.current().read(COLLECTION.name), "collection_date", "total_mosquito_count"
+    ) == [(date(2026, 5, 4), 3)]
+    issues = csv_records(delivered(spark, lake.deliveries, "quality_2026-10-15"))
     assert {"corrupt_archive", "schema_drift", "missing_required_field"} <= {issue["check_name"] for issue in issues}
     assert values(logs.stage_summary(logs.read_run_log(lake)), "run_status") == ["Run complete"] * 6
     assert spark.read.parquet(lake.row_count_log).count() == 24
@@ -64,12 +77,16 @@ def test_from_the_drop_folder_to_every_delivery_and_on_to_the_next_day(spark, la
 
 
 def test_a_failure_skips_what_depends_on_it_and_a_second_run_finishes(spark, lake, settings, tmp_path):
-    broken = replace(settings, transforms=drop_files(tmp_path / "sql", {"a.sql": b"SELECT 1 AS one", "b.sql": b"not SQL"}))
+    broken = replace(
+        settings, transforms=drop_files(tmp_path / "sql", {"a.sql": b"SELECT 1 AS one", "b.sql": b"not SQL"})
+    )
     first = run_stages(spark, broken, ["silver", "gold", "publish", "export_visits"])
     assert not first.success
     assert not lake.gold.current().tables and not lake.stable.current().tables
     logged = logs.with_status(logs.read_run_log(lake))
-    assert dict(values(logged, "stage", "status")) == {"silver": "OK", "gold": "FAIL", "publish": "SKIP", "export_visits": "OK"}
+    assert dict(values(logged, "stage", "status")) == {
+        "silver": "OK", "gold": "FAIL", "publish": "SKIP", "export_visits": "OK"
+    }
     assert values(logged.where("duration_s IS NULL"), "stage") == ["publish"]
 
     assert run_stages(spark, settings, ["gold", "publish"]).success

@@ -42,7 +42,9 @@ def test_a_late_row_wins_only_if_it_is_newer_and_a_replay_adds_nothing(spark, tm
     forget_last_batch(layer)
     run(("a", 4), ("b", 6), ("c", 1), (None, 2))
     stored = layer.current()
-    assert values(stored.read(LATEST), "mosq_barcode", "lastmod") == [("a", "2026-05-05"), ("b", "2026-05-06"), ("c", "2026-05-01")]
+    assert values(stored.read(LATEST), "mosq_barcode", "lastmod") == [
+        ("a", "2026-05-05"), ("b", "2026-05-06"), ("c", "2026-05-01")
+    ]
     assert values(stored.read(WITHOUT_KEY), "mosq_barcode") == [None, " "]
 
 
@@ -50,11 +52,15 @@ def test_a_late_night_joins_the_rounds_on_both_sides(spark, tmp_path):
     layer = Layer(spark, str(tmp_path / "tables"))
 
     def run(*rows):
-        entries = [{"mrccode": site, "datasource": "1", "dateofcollection": day, "hhid": hhid} for site, day, hhid in rows]
+        entries = [
+            {"mrccode": site, "datasource": "1", "dateofcollection": day, "hhid": hhid} for site, day, hhid in rows
+        ]
         maintain_collection_rounds(arrive(spark, tmp_path, COLLECTION, *entries), layer, SEASON_2026).awaitTermination()
         return values(layer.current().read(COLLECTION_ROUNDS))
 
-    assert len(run(("1", "2026-05-01", "a"), ("1", "2026-05-05", "a"), ("1", "2026-05-05", "a"), ("2", "2062-05-01", None))) == 3
+    assert len(
+        run(("1", "2026-05-01", "a"), ("1", "2026-05-05", "a"), ("1", "2026-05-05", "a"), ("2", "2062-05-01", None))
+    ) == 3
     forget_last_batch(layer)
     assert run(("1", "2026-05-03", "b")) == [
         ("1", date(2026, 5, 1), date(2026, 5, 5), 3, 2, 4),
@@ -68,7 +74,9 @@ def test_a_session_is_reconciled_whichever_side_comes_first(spark, tmp_path):
     def run(declarations, barcodes):
         declared = [{"session_id": "s", "numfanoph": count, "lastmod": day} for count, day in declarations]
         collections = arrive(spark, tmp_path, COLLECTION, *declared)
-        mosquitoes = arrive(spark, tmp_path, MOSQUITO, *({"session_id": "s", "mosq_barcode": code} for code in barcodes))
+        mosquitoes = arrive(
+            spark, tmp_path, MOSQUITO, *({"session_id": "s", "mosq_barcode": code} for code in barcodes)
+        )
         maintain_reconciliation(collections, mosquitoes, layer).awaitTermination()
         return values(layer.current().read(SESSIONS), "declared", "recorded", "status")
 
@@ -84,7 +92,9 @@ def test_each_archive_is_loaded_once_and_bad_ones_do_not_stop_the_stream(lake, t
     content = archive(ento_mosquito=[{"uniqueid": "a"}, {"uniqueid": "a"}, {"uniqueid": ""}])
 
     def run(files):
-        ingest_archives(lake, UploadFolder(drop_files(tmp_path / "drop folder", files)), files_per_batch=2).awaitTermination()
+        ingest_archives(
+            lake, UploadFolder(drop_files(tmp_path / "drop folder", files)), files_per_batch=2
+        ).awaitTermination()
 
     run({archive_name(1): content, archive_name(2): b"corrupted on purpose", "notes.txt": content})
     forget_last_batch(lake.bronze)

@@ -17,7 +17,9 @@ CASES = {
     "tidied": {None: "", " CÔTE ": "cÔte"},
     "number": {
         **{"5": 5.0, " 05 ": 5.0, "+5.0": 5.0, ".5": 0.5, "5.": 5.0, "5e0": 5.0, "5\n": 5.0, "-1E-2": -0.01},
-        **dict.fromkeys([None, "", ".", "5d", "3,5", "NaN", "inf", "1e999", "0x10", "5 5", "\N{FULLWIDTH DIGIT THREE}"]),
+        **dict.fromkeys(
+            [None, "", ".", "5d", "3,5", "NaN", "inf", "1e999", "0x10", "5 5", "\N{FULLWIDTH DIGIT THREE}"]
+        ),
     },
     "truncated": {"2.9": 2.0, "-2.9": -2.0, "1e30": 1e30, "x": None},
     "integer": {
