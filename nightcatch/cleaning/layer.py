@@ -13,7 +13,7 @@ from nightcatch.operators.lookups import matching, repeated_keys
 from nightcatch.session import side_by_side
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Draft, Version, read_paths
-from nightcatch.sources.workspace import materialize
+from nightcatch.sources.workspace import materialize, scratch_space
 
 
 class DuplicateKeyError(RuntimeError):
@@ -24,7 +24,7 @@ def rebuild_silver(lake: Lake, rules: DataFrame) -> Version:
     """Clean all forms of bronze and replace the silver layer as a whole."""
     bronze = lake.bronze.current()
     raw = bronze.forms()
-    with lake.silver.change(from_scratch=True) as silver:
+    with scratch_space(lake.spark), lake.silver.change(from_scratch=True) as silver:
 
         def rebuild(form: Form) -> None:
             silver.replace(form.name, clean(raw[form], Corrections(form, rules)))
@@ -49,7 +49,7 @@ def update_silver(lake: Lake, rules: DataFrame) -> Version:
     gained = {form: [path for path in bronze.paths(form.name) if path not in merged[form]] for form in FORMS}
     if not any(gained.values()):
         return before
-    with lake.silver.change() as silver:
+    with scratch_space(lake.spark), lake.silver.change() as silver:
 
         def merge(form: Form) -> None:
             new_rows = read_paths(lake.spark, gained[form], form.schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightcatch.cleaning.silver import cleaned, cleaned_forms, stored_silver
 from nightcatch.fieldwork import progress
 from nightcatch.fieldwork.progress import CollectionRounds
-from nightcatch.fieldwork.report import deliver_progress_report
+from nightcatch.fieldwork.report import deliver_progress_report, open_items
 from nightcatch.forms import COLLECTION, HOUSEHOLD, PERSON
 from nightcatch.protocol import SEASON_2026, Protocol
 from nightcatch.sources.study import Study
@@ -44,6 +44,14 @@ def round_person_counts(spark: SparkSession, folder: str) -> DataFrame:
     return progress.person_count_gaps(silver[HOUSEHOLD], silver[PERSON], study.sites())
 
 
+def round_open_items(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
+    """Everything that teams have to follow up in one list: short counts, observation gaps and person counts."""
+    study = Study(spark, folder)
+    silver = stored_silver(study, COLLECTION, HOUSEHOLD, PERSON)
+    so_far = CollectionRounds(silver[COLLECTION], study.sites(), protocol)
+    return open_items(so_far, silver[HOUSEHOLD], silver[PERSON], study.sites())
+
+
 def aspiration_visits(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """The visits to the aspiration sites, with the households that each covered."""
     study = Study(spark, folder)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Mapping
 from functools import partial
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +26,16 @@ from nightcatch.operators.frames import conform
 from nightcatch.operators.positions import with_position_where_repeated
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Version
-from nightcatch.sources.sql_files import read_sql_files, run_query
+from nightcatch.sources.sql_files import SqlFolder, read_sql_files, run_query
+from nightcatch.sources.workspace import scratch_space
 
-STANDARD_TRANSFORMS = f"file://{Path(__file__).parent / 'transforms'}"
+STANDARD_TRANSFORMS = resources.files(__package__) / "transforms"
 
 # The SQL functions belong to the session, so strict and lenient builds must not plan at the same time.
 _PLANNING = threading.Lock()
 
 
-def rebuild_gold(lake: Lake, transforms: str = STANDARD_TRANSFORMS, *, strict: bool = False) -> Version:
+def rebuild_gold(lake: Lake, transforms: SqlFolder = STANDARD_TRANSFORMS, *, strict: bool = False) -> Version:
     """Run the SQL files over silver and replace their tables together.
 
     The quality report and its measures stay until their own stage replaces them.
@@ -45,9 +46,8 @@ def rebuild_gold(lake: Lake, transforms: str = STANDARD_TRANSFORMS, *, strict: b
     queries = read_sql_files(lake.spark, transforms)
     if not queries:
         raise FileNotFoundError(f"There is no SQL file in {transforms}")
-    tables = gold_tables(lake.spark, queries, lake.silver.current().forms(), strict=strict)
-    with lake.gold.change() as gold:
-        gold.replace_group("transforms", tables)
+    with scratch_space(lake.spark), lake.gold.change() as gold:
+        gold.replace_group("transforms", gold_tables(lake.spark, queries, lake.silver.current().forms(), strict=strict))
     return gold
 
 

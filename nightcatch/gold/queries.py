@@ -8,9 +8,10 @@ from nightcatch.cleaning.corrections import Corrections
 from nightcatch.cleaning.layer import rebuild_silver
 from nightcatch.cleaning.silver import clean
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
-from nightcatch.gold.layer import date_coverage, rebuild_gold, typed
+from nightcatch.gold.layer import STANDARD_TRANSFORMS, date_coverage, rebuild_gold, typed
 from nightcatch.operators.frames import union_all
 from nightcatch.sources.lake import Lake
+from nightcatch.sources.sql_files import SqlFolder
 from nightcatch.sources.study import Study
 from nightcatch.sources.workspace import materialize, output_folder
 
@@ -45,13 +46,19 @@ def gold_pheno_assay(spark: SparkSession, folder: str, output: str | None = None
     return _gold_table(spark, folder, ASSAY, output)
 
 
-def gold_rebuild(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replace silver and gold, and report the size and the dates of each gold table."""
+def gold_rebuild(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    transforms: SqlFolder = STANDARD_TRANSFORMS,
+    strict: bool = False,
+) -> DataFrame:
+    """Replace silver, run the SQL files of ``transforms``, and report the size and the dates of each gold form."""
     study = Study(spark, folder)
     lake = Lake.over(study, output)
     rebuild_silver(lake, study.rules())
-    gold = rebuild_gold(lake)
-    return union_all(date_coverage(form, gold.read(form.name)) for form in FORMS)
+    gold = rebuild_gold(lake, transforms, strict=strict)
+    return union_all(date_coverage(form, gold.read(form.name, form.gold_schema)) for form in FORMS)
 
 
 def _gold_table(spark: SparkSession, folder: str, form: Form, output: str | None) -> DataFrame:

@@ -20,7 +20,7 @@ from nightcatch.sources.archives import IS_ARCHIVE_ROW, named_archives, unpack
 from nightcatch.sources.files import copy_files
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Version
-from nightcatch.sources.workspace import materialize
+from nightcatch.sources.workspace import materialize, scratch_space
 
 MANIFEST = "manifest"
 
@@ -80,33 +80,34 @@ def _load(
 ) -> Version:
     archives = _with_lineage(named_archives(files), extracted_at or datetime.now(timezone.utc))
     wanted = TABLES_ONLY | {form.name: [*form.declared, COUNTRY_COLUMN] for form in FORMS}
-    # Stored by table, so that each archive is opened once and each form reads only its own records.
-    unpacked = materialize(unpack(archives, wanted), "table_name")
-    verdicts = unpacked.where(IS_ARCHIVE_ROW)
-    readable, unreadable = verdicts.selectExpr("count_if(problem IS NULL)", "count(problem)").first()
-    tables = {form.name: _records(unpacked, form, country_code) for form in FORMS}
-    tables[MANIFEST] = verdicts.where("problem IS NULL").selectExpr(*LINEAGE_COLUMNS, "last_modified", "true AS loaded")
-
-    def report_problems() -> None:
-        if unreadable:
-            target = f"{literal(lake.quarantine)} || '/' || relative_path AS target"
-            copy_files(verdicts.where("problem IS NOT NULL").selectExpr("file_path", target))
-        with lake.warnings.change() as warnings:
-            if from_scratch:
-                warnings.replace("bronze", archive_warnings(unpacked))
-            else:
-                warnings.upsert("bronze", archive_warnings(unpacked), ["file_name"], replaced=verdicts)
-
-    if not (readable or from_scratch):
-        if unreadable:
+    with scratch_space(lake.spark):
+        # Stored by table, so that each archive is opened once and each form reads only its own records.
+        unpacked = materialize(unpack(archives, wanted), "table_name")
+        readable = unpacked.where(f"{IS_ARCHIVE_ROW} AND problem IS NULL")
+        report_problems = partial(_report_problems, lake, unpacked, from_scratch)
+        if not from_scratch and readable.isEmpty():
             report_problems()
-        return lake.bronze.current()
-    with lake.bronze.change(from_scratch=from_scratch) as bronze:
-        appends = [partial(bronze.append, name, rows) for name, rows in tables.items()]
-        side_by_side(lake.spark, operator.call, [report_problems, *appends])
+            return lake.bronze.current()
+        tables = {form.name: _records(unpacked, form, country_code) for form in FORMS}
+        tables[MANIFEST] = readable.selectExpr(*LINEAGE_COLUMNS, "last_modified", "true AS loaded")
+        with lake.bronze.change(from_scratch=from_scratch) as bronze:
+            appends = [partial(bronze.append, name, rows) for name, rows in tables.items()]
+            side_by_side(lake.spark, operator.call, [report_problems, *appends])
     return bronze
 
 
+def _report_problems(lake: Lake, unpacked: DataFrame, from_scratch: bool) -> None:
+    """Quarantine the unreadable archives, and replace the stored warnings on all that were opened."""
+    opened = unpacked.where(IS_ARCHIVE_ROW)
+    target = f"{literal(lake.quarantine)} || '/' || relative_path AS target"
+    copy_files(opened.where("problem IS NOT NULL").selectExpr("file_path", target))
+    with lake.warnings.change() as warnings:
+        if from_scratch:
+            warnings.replace("bronze", archive_warnings(unpacked))
+        else:
+            warnings.upsert("bronze", archive_warnings(unpacked), ["file_name"], replaced=opened)
+
+
 def _with_lineage(files: DataFrame, extracted_at: datetime) -> DataFrame:
     # Each archive's id is derived from one id for the load, so a task that runs again gives the same ids.
     digest = f"md5('{uuid.uuid4()}' || file_path)"

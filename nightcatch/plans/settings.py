@@ -10,6 +10,7 @@ from datetime import date, datetime, timezone
 from nightcatch.gold.layer import STANDARD_TRANSFORMS
 from nightcatch.protocol import Protocol
 from nightcatch.quality.report import STANDARD_MEASURES
+from nightcatch.sources.sql_files import SqlFolder
 
 
 class SettingsError(ValueError):
@@ -47,8 +48,8 @@ class Settings:
     country_code: int | None = None
     protocol: Protocol = field(default_factory=lambda: Protocol(as_of=_today()))
     incremental: bool = False
-    transforms: str = STANDARD_TRANSFORMS
-    measures: str = STANDARD_MEASURES
+    transforms: SqlFolder = STANDARD_TRANSFORMS
+    measures: SqlFolder = STANDARD_MEASURES
     strict: bool = False
     database: str | None = None
     export_nights: int = 3

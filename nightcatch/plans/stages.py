@@ -19,7 +19,7 @@ from nightcatch.ingest.pickup import landing_folder, pick_up
 from nightcatch.ingest.warnings import with_warnings
 from nightcatch.plans.settings import Settings
 from nightcatch.quality.clusters import write_cluster_reports, write_detail_bundles
-from nightcatch.quality.report import REPORT_TABLE, all_findings, rebuild_report
+from nightcatch.quality.report import REPORT_TABLE, all_findings, issue_breakdown, rebuild_report
 from nightcatch.quality.scope import DETAILS, Scope
 from nightcatch.sources.deliveries import deliver
 from nightcatch.sources.files import UploadFolder
@@ -67,7 +67,10 @@ class Deployment:
         stored = self.lake.warnings.current()
         warnings = [stored.read(name).drop("extra_columns", "missing_columns") for name in stored.tables]
         with deliver(self.spark, self.lake.deliveries, f"quality_{self.protocol.as_of}") as delivery:
-            delivery.write("issues.csv", with_warnings(report, warnings), for_spreadsheets=True)
+            issues = with_warnings(report, warnings)
+            delivery.write("issues.csv", issues, for_spreadsheets=True)
+            in_order = ["severity", "mrccode", "check_name"]
+            delivery.write("breakdown.csv", issue_breakdown(issues), order_by=in_order, for_spreadsheets=True)
         return report.count()
 
     def publish(self) -> int:

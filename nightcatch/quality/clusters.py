@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightcatch.forms import COLLECTION, HOUR_COLUMNS, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.functions.text import literal
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import lookup, matching
 from nightcatch.quality import details
+from nightcatch.quality.report import issue_breakdown
 from nightcatch.session import side_by_side
 from nightcatch.sites import with_site_name
 from nightcatch.sources.deliveries import Delivery
@@ -39,18 +39,12 @@ def routed(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     return lookup(rows, memberships(clusters), ["mrccode"], "inner").select("cluster_id", "supervisor", *rows.columns)
 
 
-def cluster_summary(report: DataFrame, clusters: DataFrame) -> DataFrame:
-    """How many report rows each cluster gets, by severity, site and check."""
-    counts = report.groupBy("severity", "mrccode", "site", "check_name").agg(F.count("*").alias("issue_rows"))
-    return routed(counts, clusters)
-
-
 def write_cluster_reports(delivery: Delivery, report: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Write each cluster's report rows, a section per check, and who should get them. Returns the summary."""
+    """Write each cluster's report rows, a section per check, and its recipients. Returns its breakdown."""
     issues = routed(report.drop("clocation"), clusters).drop("supervisor")
     _write_section(delivery, issues, "check_name", ["mrccode", "form", "field", "qualifier"])
     _write_section(delivery, _recipients(report, clusters), "'recipients'", ["recipient"])
-    return cluster_summary(report, clusters)
+    return routed(issue_breakdown(report), clusters)
 
 
 def write_detail_bundles(

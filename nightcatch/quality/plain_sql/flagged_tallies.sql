@@ -27,7 +27,7 @@ SELECT 'low_volume_files', 'low_device_record_count', 'WARNING', form, mrccode,
 FROM collections GROUP BY form, mrccode, file_name HAVING count(*) <= 2
 UNION ALL
 SELECT 'missing_nights', 'missing_collection_night', 'WARNING', 'ento_collection', mrccode, 'dateofcollection',
-    day::VARCHAR, 1, NULL, NULL, NULL
+    day::VARCHAR, 1, hhid, NULL, NULL
 FROM (
     SELECT a.mrccode, a.day, b.hhid FROM visits a JOIN visits b ON a.mrccode = b.mrccode
         AND yearweek(a.day) = yearweek(b.day)
@@ -35,7 +35,7 @@ FROM (
 )
 UNION ALL
 SELECT 'count_outliers', 'count_outlier', 'WARNING', 'ento_collection', mrccode, field,
-    IF(clocation = '1', 'outdoor', 'indoor'), 1, NULL, NULL, clocation
+    IF(clocation = '1', 'outdoor', 'indoor'), 1, hhid, NULL, clocation
 FROM fenced WHERE size >= 10 AND q3 > q1 AND n > q3 + 1.5 * (q3 - q1)
 UNION ALL
 SELECT 'household_vs_persons', 'person_count_vs_numpeople', 'ERROR', 'hbo_person', mrccode, 'numpeople', '', 1, NULL,

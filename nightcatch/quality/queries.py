@@ -51,6 +51,12 @@ def issue_messages(spark: SparkSession, folder: str, protocol: Protocol = SEASON
     return report.issue_messages(all_findings(scope, ["session_id", "uniqueid", "value"]), scope.enrolled)
 
 
+def quality_findings(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
+    """The report with a row for each household, session and location of an issue, so that no cell grows with a site."""
+    found = all_findings(_stored_scope(spark, folder, FORMS, protocol))
+    return found.groupBy(*found.drop("weight").columns).agg(F.sum("weight").alias("record_count"))
+
+
 def site_scope(spark: SparkSession, folder: str) -> DataFrame:
     """How many records of each form are checked under each site, and how many under none."""
     return _scope(spark, folder, FORMS).coverage()

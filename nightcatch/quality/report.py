@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +22,11 @@ from nightcatch.session import side_by_side
 from nightcatch.sites import with_site_name
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Version
-from nightcatch.sources.sql_files import read_sql_files, run_query
-from nightcatch.sources.workspace import materialize
+from nightcatch.sources.sql_files import SqlFolder, read_sql_files, run_query
+from nightcatch.sources.workspace import materialize, scratch_space
 
 REPORT_TABLE = "validation_report"
-STANDARD_MEASURES = f"file://{Path(__file__).parent / 'measures'}"
+STANDARD_MEASURES = resources.files(__package__) / "measures"
 
 REPORT_SCHEMA = (
     "form string, check_name string, severity string, site string, mrccode string, field string, qualifier string,"
@@ -105,6 +105,11 @@ def issue_report(found: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def issue_breakdown(issues: DataFrame) -> DataFrame:
+    """How many ``issue_rows`` there are by severity, site and check: the first thing that a data manager reads."""
+    return issues.groupBy("severity", "mrccode", "site", "check_name").agg(F.count("*").alias("issue_rows"))
+
+
 def issue_messages(found: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per issue with a ``message``: its count, the first offending values and the first sessions to look at.
 
@@ -138,7 +143,9 @@ def issue_messages(found: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_report(lake: Lake, sites: DataFrame, protocol: Protocol, measures: str = STANDARD_MEASURES) -> Version:
+def rebuild_report(
+    lake: Lake, sites: DataFrame, protocol: Protocol, measures: SqlFolder = STANDARD_MEASURES
+) -> Version:
     """Check silver, run the measure files, and replace the report and the measures in gold together.
 
     A measure file can read every gold table as ``gold_NAME``, the new report and earlier measures included, and
@@ -146,12 +153,11 @@ def rebuild_report(lake: Lake, sites: DataFrame, protocol: Protocol, measures: s
     """
     spark = lake.spark
     silver = lake.silver.current().forms()
-    if all(silver[form].isEmpty() for form in (COLLECTION, ASSAY, HOUSEHOLD)):
-        report = empty(spark, StructType.fromDDL(REPORT_SCHEMA))
-    else:
-        report = issue_report(all_findings(Scope(silver, sites, protocol)), sites)
-    with lake.gold.change() as gold:
-        gold.replace(REPORT_TABLE, report)
+    with scratch_space(spark), lake.gold.change() as gold:
+        if all(silver[form].isEmpty() for form in (COLLECTION, ASSAY, HOUSEHOLD)):
+            gold.replace(REPORT_TABLE, empty(spark, StructType.fromDDL(REPORT_SCHEMA)))
+        else:
+            gold.replace(REPORT_TABLE, issue_report(all_findings(Scope(silver, sites, protocol)), sites))
         inputs = {f"gold_{name}": partial(gold.read, name) for name in gold.tables}
         inputs["this_run"] = partial(spark.sql, f"SELECT DATE '{protocol.as_of}' AS as_of")
         tables = {}

@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+TASKS_PER_CORE = 4
 
 # No result depends on these settings.
 RECOMMENDED_SETTINGS = {
@@ -48,9 +49,15 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.nightcatch.{name}", str(SIZE_LIMITS[name])))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session is set to use for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share work that is per file, which Spark cannot size by its bytes.
+
+    It is the number of shuffle partitions, but on a cluster of fixed size no more than a few per core.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return tasks
+    return min(tasks, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from nightcatch.session import shuffle_partitions
+from nightcatch.session import task_count
 from nightcatch.sources.layers import Layer
 
 # Quotes are doubled as in RFC 4180, and text is kept exactly, outer spaces included.
@@ -85,7 +85,7 @@ class Delivery:
         rows = rows.withColumns(folders)
         if order_by and folders:
             # A fixed number of tasks, because opening many small files is slow however few rows they hold.
-            rows = rows.repartitionByRange(shuffle_partitions(self.spark), *folders, *order_by)
+            rows = rows.repartitionByRange(task_count(self.spark), *folders, *order_by)
             rows = rows.sortWithinPartitions(*folders, *order_by)
         elif order_by:
             rows = rows.orderBy(*order_by)
@@ -114,10 +114,9 @@ def deliver(spark: SparkSession, root: str, name: str) -> Iterator[Delivery]:
         raise ValueError(f"{name!r} is not a valid delivery name: it must match {DELIVERY_NAME.pattern}")
     with Layer(spark, f"{root}/{name}").change(from_scratch=True) as draft:
         yield Delivery(spark, draft.folder)
-        draft.notes["folder"] = draft.folder
 
 
 def current_delivery(spark: SparkSession, root: str, name: str) -> Delivery | None:
     """The newest complete version of a delivery, if there is one."""
-    folder = Layer(spark, f"{root}/{name}").current().notes.get("folder")
+    folder = Layer(spark, f"{root}/{name}").current().folder
     return Delivery(spark, folder) if folder else None

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightcatch.functions.text import literal
-from nightcatch.session import shuffle_partitions
+from nightcatch.session import task_count
 from nightcatch.sources.storage import Storage
-from nightcatch.sources.workspace import materialize
 
 # The task code of this module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,12 +47,15 @@ class UploadFolder:
     community: str = ""
 
     def list(self, spark: SparkSession) -> DataFrame:
-        """A snapshot of the files in the folder and below it, with the columns of :meth:`describe`."""
+        """The files in the folder and below it: their ``size``, ``last_modified`` and what :meth:`describe` adds.
+
+        The folder is listed anew whenever the rows are computed; store them to get a snapshot.
+        """
         root = Storage(spark, self.path).qualified(self.path)
-        tasks, schema = shuffle_partitions(spark), from_arrow_schema(_LISTING)
-        top = spark.range(1, numPartitions=1).mapInArrow(lambda _: _list_top(root, tasks), schema)
+        tasks, schema = task_count(spark), from_arrow_schema(_LISTING)
+        top = spark.sql("SELECT '' AS relative_path").mapInArrow(partial(_list_top, root, tasks), schema)
         files = top.repartition(tasks, "relative_path").mapInArrow(partial(_list_subfolders, root), schema)
-        return materialize(self.describe(files.drop("folder")))
+        return self.describe(files.drop("folder"))
 
     def describe(self, files: DataFrame) -> DataFrame:
         """Add ``file_name``, ``file_path``, ``country`` and ``community`` to rows that have a ``relative_path``."""
@@ -87,7 +89,7 @@ def spread(files: DataFrame) -> DataFrame:
     """Deal paths out to all tasks: a listing is tiny, but each of its rows stands for a whole file."""
     if "content" in files.columns:
         return files
-    return files.repartition(shuffle_partitions(files.sparkSession), "file_path")
+    return files.repartition(task_count(files.sparkSession), "file_path")
 
 
 def content_of(file: dict) -> bytes:
@@ -108,9 +110,9 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + path
 
 
-def _list_top(root: str, tasks: int) -> Iterator[pa.RecordBatch]:
+def _list_top(root: str, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List level by level until there are subfolders enough for all tasks, and hand those on unopened."""
-    folders = [{"relative_path": ""}]
+    folders = [folder for batch in batches for folder in batch.to_pylist()]
     while 0 < len(folders) < max(tasks, 2):
         entries = [entry for folder in folders for entry in _entries(root, folder["relative_path"], recursive=False)]
         folders = [entry for entry in entries if entry["folder"]]

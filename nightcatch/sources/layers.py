@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
@@ -48,11 +49,13 @@ class Version:
     """A layer as one change left it. Version 0 is the layer before any change.
 
     Attributes:
+        folder: Where the change wrote its files.
         notes: What jobs want to remember along with the tables, such as how far they have read.
     """
 
     spark: SparkSession
     number: int = 0
+    folder: str = ""
     tables: dict[str, Table] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -81,7 +84,7 @@ class Version:
 class Draft(Version):
     """The next version while it is being written. It reads its own writes; nobody else sees them yet."""
 
-    folder: str = ""
+    _writes: Counter[str] = field(default_factory=Counter)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""
@@ -129,7 +132,8 @@ class Draft(Version):
         self.tables[checked_name(name)] = Table(schema.jsonValue(), list(paths))
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        path = f"{self.folder}/{checked_name(name)}"
+        self._writes[checked_name(name)] += 1
+        path = f"{self.folder}/{name}" + (f"-{self._writes[name]}" if self._writes[name] > 1 else "")
         rows.write.parquet(path)
         return path
 
@@ -148,8 +152,11 @@ class Layer:
         if not number:
             return Version(self.spark)
         content = json.loads(self._storage.read_text(self._version_file(number)))
-        tables = {name: Table(**table) for name, table in content["tables"].items()}
-        return Version(self.spark, number, tables, content["notes"])
+        tables = {
+            name: Table(table["schema"], [self._absolute(path) for path in table["paths"]])
+            for name, table in content["tables"].items()
+        }
+        return Version(self.spark, number, self._absolute(content["folder"]), tables, content["notes"])
 
     @contextmanager
     def change(self, *, from_scratch: bool = False) -> Iterator[Draft]:
@@ -168,17 +175,28 @@ class Layer:
         except BaseException:
             folder.discard()
             raise
-        content = {"tables": {name: asdict(table) for name, table in draft.tables.items()}, "notes": draft.notes}
+        tables = {
+            name: {"schema": table.schema, "paths": [self._relative(path) for path in table.paths]}
+            for name, table in draft.tables.items()
+        }
+        content = {"folder": self._relative(draft.folder), "tables": tables, "notes": draft.notes}
         self._storage.create_text(self._version_file(draft.number), json.dumps(content, sort_keys=True))
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions that the current one does not use, for a retention job to expire."""
         version = self.current()
-        paths = [version.notes.get("folder", ""), *(path for table in version.tables.values() for path in table.paths)]
-        in_use = {path.removeprefix(f"{self.root}/").partition("/")[0] for path in paths}
+        paths = [version.folder, *(path for table in version.tables.values() for path in table.paths)]
+        in_use = {self._relative(path).partition("/")[0] for path in paths}
         folders = filter(None, map(_VERSION_FOLDER.fullmatch, set(self._storage.names(self.root)) - in_use))
         return sorted(f"{self.root}/{folder[0]}" for folder in folders if int(folder[1]) < version.number)
 
+    def _relative(self, path: str) -> str:
+        """Paths within the layer are stored from its root, so that a lake can be moved or copied."""
+        return f".{path.removeprefix(self.root)}" if path.startswith(f"{self.root}/") else path
+
+    def _absolute(self, path: str) -> str:
+        return self.root + path[1:] if path.startswith("./") else path
+
     def _version_file(self, number: int) -> str:
         return f"{self.root}/_versions/{number:06d}.json"
 

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
+from functools import partial
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightcatch.sources.layers import checked_name
 from nightcatch.sources.storage import Storage
 
+# A path that Spark can reach, or a folder of this package, which may have been shipped as a ZIP.
+SqlFolder = str | Traversable
+
 _FINAL_SEMICOLON = re.compile(r";(?:\s|--.*+)*+\Z")
 
 
-def read_sql_files(spark: SparkSession, folder: str) -> dict[str, str]:
+def read_sql_files(spark: SparkSession, folder: SqlFolder) -> dict[str, str]:
     """The text of each ``NAME.sql`` in the folder, by name and in name order."""
-    storage = Storage(spark, folder)
-    return {
-        checked_name(file.removesuffix(".sql")): storage.read_text(f"{folder}/{file}")
-        for file in storage.names(folder)
-        if file.endswith(".sql")
-    }
+    if isinstance(folder, str):
+        storage = Storage(spark, folder)
+        files = {name: partial(storage.read_text, f"{folder}/{name}") for name in storage.names(folder)}
+    else:
+        files = {file.name: partial(file.read_text, encoding="utf-8") for file in folder.iterdir()}
+    return {checked_name(name.removesuffix(".sql")): files[name]() for name in sorted(files) if name.endswith(".sql")}
 
 
 def run_query(spark: SparkSession, query: str, tables: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nightcatch.ingest.bronze import append_to_bronze
-from nightcatch.sources.archives import named_archives
 from nightcatch.sources.files import UploadFolder
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.storage import Storage
-from nightcatch.sources.workspace import scratch_space
 from nightcatch.streaming.batches import start
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,17 +20,14 @@ def ingest_archives(
     """Append every readable archive to bronze and its manifest exactly once, and quarantine the others.
 
     The stream carries only names; tasks open the files. It looks at a name once, so an upload should get its final
-    name when it is complete. Spark's file source never reports empty files, so those are swept up at each start.
+    name when it is complete. Spark's file source never reports empty files, so each batch looks for those itself.
     """
     spark = lake.spark
     root = Storage(spark, drop.path).qualified(drop.path)
-    with scratch_space(spark):
-        failed_uploads = named_archives(drop.list(spark)).where("size = 0")
-        if not failed_uploads.isEmpty():
-            append_to_bronze(lake, failed_uploads)
 
     def load(arrivals: DataFrame, _: int) -> None:
-        append_to_bronze(lake, drop.describe(arrivals))
+        failed_uploads = drop.list(spark).where("size = 0").drop("size")
+        append_to_bronze(lake, drop.describe(arrivals).unionByName(failed_uploads))
 
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     files = spark.readStream.load(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nightcatch.functions.text import instant, integer, is_blank
 from nightcatch.operators.frames import union_all
 from nightcatch.sources.layers import Draft, Layer
-from nightcatch.streaming.batches import maintain
+from nightcatch.streaming.batches import maintain, without_nearby_copies
 
 SESSIONS = "sessions"
 
@@ -33,6 +33,7 @@ def reconcile(collections: DataFrame, mosquitoes: DataFrame) -> DataFrame:
     tubes = (
         mosquitoes.where(~is_blank("session_id"))
         .selectExpr("session_id", f"IF({is_blank.sql('mosq_barcode')}, NULL, mosq_barcode) AS barcode")
+        .transform(without_nearby_copies)
         .dropDuplicates()
     )
     return (

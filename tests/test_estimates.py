@@ -61,6 +61,19 @@ def test_sketched_quartiles_are_within_one_percent_of_their_rank(spark):
     assert fence.upper_fence == fence.q3 + 1.5 * (fence.q3 - fence.q1)
 
 
+def test_fences_cover_exactly_the_groups_with_enough_catches(spark, folder):
+    groups = {
+        tuple(row.values())[:3]: row["caught"] for row in run_sql(folder, statements()["sorted_catches"]).to_pylist()
+    }
+    fences = {row[:3]: row for row in queries.approx_count_fences(spark, folder).collect()}
+    assert set(fences) == {group for group, caught in groups.items() if len(caught) >= 10}
+    for group, fence in fences.items():
+        size = len(groups[group])
+        assert fence.value_count == size
+        for found, share in ((fence.q1, 0.25), (fence.q3, 0.75)):
+            assert found in groups[group][int((share - 0.01) * size) : math.ceil((share + 0.01) * size)]
+
+
 def test_the_catch_model_matches_every_margin_and_stores_its_factors(spark, folder, tmp_path):
     fitted = queries.expected_catch_model(spark, folder, str(tmp_path / "model"))
     assert_same_rows(fitted.drop("expected"), run_sql(folder, statements()["catch_totals"]))

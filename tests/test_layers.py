@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from nightcatch.forms import MOSQUITO
 from nightcatch.ingest.migrations import APPLIED, widen
 from nightcatch.session import side_by_side
+from nightcatch.sources.lake import Lake
 from nightcatch.sources.workspace import materialize, scratch_space, shared_folder
 from tests.support import frame, local, values
 
@@ -44,6 +45,14 @@ def test_a_reader_keeps_its_version_through_many_changes(spark, lake):
     assert early.count() == 1
 
 
+def test_a_lake_can_be_moved(spark, lake, tmp_path):
+    with lake.gold.change() as draft:
+        draft.append("ids", spark.range(1))
+        draft.append("ids", spark.range(2))
+    local(lake.root).rename(tmp_path / "elsewhere")
+    assert values(Lake(spark, str(tmp_path / "elsewhere")).gold.current().read("ids"), "id") == [0, 0, 1]
+
+
 def test_the_second_of_two_overlapping_writers_fails(lake):
     with pytest.raises(FileExistsError), lake.gold.change() as slow:
         slow.notes["by"] = "slow"

@@ -61,7 +61,7 @@ def test_from_the_drop_folder_to_every_delivery_and_on_to_the_next_day(
     assert values(
         lake.stable.current().read(COLLECTION.name), "collection_date", "total_mosquito_count"
     ) == [(date(2026, 5, 4), 3)]
-    issues = csv_records(delivered(spark, lake.deliveries, "quality_2026-10-15"))
+    issues = csv_records(delivered(spark, lake.deliveries, "quality_2026-10-15") / "issues.csv")
     assert {"corrupt_archive", "schema_drift", "missing_required_field"} <= {issue["check_name"] for issue in issues}
     assert values(logs.stage_summary(logs.read_run_log(lake)), "run_status") == ["Run complete"] * 6
     assert spark.read.parquet(lake.row_count_log).count() == 24
