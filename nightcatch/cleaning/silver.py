@@ -79,7 +79,8 @@ def _last_edited_without_gaps(records: DataFrame, form: Form, census: DataFrame)
     Excluded rows travel along, competing only with each other, until they have marked their session.
     """
     session, serial = ["session_id"], form.serial_column
-    order = [F.asc_nulls_last("old"), F.desc(F.expr(f"struct({', '.join([*EDIT_RANKING, *form.columns])})"))]
+    ranking = dict.fromkeys([*EDIT_RANKING, *form.columns])
+    order = [F.asc_nulls_last("old"), *(F.desc(F.expr(part)) for part in ranking)]
 
     def last_edited(part: DataFrame) -> DataFrame:
         kept = keep_latest(part, form.logical_key, EDIT_RANKING, identity="as_loaded", within=["excluded"])

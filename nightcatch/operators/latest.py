@@ -36,8 +36,7 @@ def keep_latest(
     ranked = [part if part in columns else f"{part} AS _rank{place}" for place, part in enumerate(ranking)]
     packed = ", ".join(part for part in dict.fromkeys([*ranked, *columns]) if part not in shared)
     unkeyed = f"IF({' OR '.join(map(is_blank.sql, key))}, {identity or '_row'}, NULL)"
-    # The leading hash lets the sorter settle most comparisons without reading ids that share a long prefix.
-    rivals = ", ".join([f"xxhash64({', '.join(key)})", *shared, unkeyed])
+    rivals = ", ".join([*shared, unkeyed])
     return (
         rows.selectExpr(*shared, *([identity] if identity else []), f"struct({packed}) AS _row")
         .selectExpr(*shared, "_row", f"row_number() OVER (PARTITION BY {rivals} ORDER BY _row DESC) AS _place")

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightcatch.sources.workspace import materialize
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -51,8 +53,11 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def sharing_a_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every row whose key another row has too. Null equals null."""
-    return lookup(rows, repeated_keys(rows, key), key, "left_semi", nulls_match=True)
+    """Every row whose key another row has too. Null equals null.
+
+    The repeated keys are stored first. They are usually few, and once Spark knows that, it need not shuffle the rows.
+    """
+    return lookup(rows, materialize(repeated_keys(rows, key)), key, "left_semi", nulls_match=True)
 
 
 def in_varying_groups(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:

@@ -6,6 +6,9 @@ No group is ever gathered in a window or an array.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from nightcatch.operators.days import absences_by_week
 from nightcatch.operators.lookups import in_varying_groups, lookup, sharing_a_key
 from nightcatch.operators.quantiles import histogram_with_quantiles
 from nightcatch.quality.scope import Flags, Scope, flag
+from nightcatch.session import side_by_side
 
 # An archive that contributes at most this many collections suggests a tablet that is hardly used or not syncing.
 LOW_VOLUME_RECORDS = 2
@@ -27,15 +31,17 @@ FEWEST_CATCHES = 10
 EACH_CATCH = f"explode(map({', '.join(f'{literal(column)}, {column}' for column in CATCH_COLUMNS)})) AS (field, typed)"
 
 
+class _UniqueKey(NamedTuple):
+    form: Form
+    check_name: str
+    field: str
+    rows: DataFrame
+    columns: Sequence[str]
+
+
 def duplicate_keys(scope: Scope) -> list[Flags]:
     """Records that share an id or a business key within their site."""
 
-    def shared(form: Form, check_name: str, field: str, rows: DataFrame, key: list[str]) -> Flags:
-        within = ["mrccode"] if "mrccode" in rows.columns else []
-        route = scope.route(form) if form is MOSQUITO else None
-        clashing = sharing_a_key(rows, [*within, *key])
-        return flag(form, clashing, route, check_name=literal(check_name), field=literal(field), value=field)
-
     def filled(form: Form, *columns: str) -> DataFrame:
         return scope.rows(form).where(~any_blank(columns))
 
@@ -45,15 +51,29 @@ def duplicate_keys(scope: Scope) -> list[Flags]:
     with_ids[PERSON] = lookup(twins, scope.route(PERSON).sites, ["session_id"], "inner")
     keyed = filled(COLLECTION, *COLLECTION.physical_key)
     keyed = keyed.withColumns({"id": trimmed("uniqueid"), "at": trimmed("clocation")})
-    visit = list(COLLECTION.logical_key)
-    return [
-        *(shared(form, "duplicate_uniqueid", "uniqueid", rows, ["uniqueid"]) for form, rows in with_ids.items()),
-        shared(MOSQUITO, "duplicate_barcode", "mosq_barcode", filled(MOSQUITO, "mosq_barcode"), ["mosq_barcode"]),
-        shared(COLLECTION, "duplicate_collection_key", "uniqueid", keyed, ["id", "at"]),
-        shared(COLLECTION, "duplicate_session_datasource", "session_id", scope.rows(COLLECTION), visit),
-        shared(HOUSEHOLD, "duplicate_hhid_per_date", "hhid", scope.rows(HOUSEHOLD), ["hhid", "dateofobservation"]),
+    keys = [
+        *(_UniqueKey(form, "duplicate_uniqueid", "uniqueid", rows, ["uniqueid"]) for form, rows in with_ids.items()),
+        _UniqueKey(MOSQUITO, "duplicate_barcode", "mosq_barcode", filled(MOSQUITO, "mosq_barcode"), ["mosq_barcode"]),
+        _UniqueKey(COLLECTION, "duplicate_collection_key", "uniqueid", keyed, ["id", "at"]),
+        _UniqueKey(
+            COLLECTION, "duplicate_session_datasource", "session_id", scope.rows(COLLECTION), COLLECTION.logical_key
+        ),
+        _UniqueKey(HOUSEHOLD, "duplicate_hhid_per_date", "hhid", scope.rows(HOUSEHOLD), ["hhid", "dateofobservation"]),
     ]
 
+    def violations(key: _UniqueKey) -> Flags:
+        within = ["mrccode"] if "mrccode" in key.rows.columns else []
+        return flag(
+            key.form,
+            sharing_a_key(key.rows, [*within, *key.columns]),
+            scope.route(MOSQUITO) if key.form is MOSQUITO else None,
+            check_name=literal(key.check_name),
+            field=literal(key.field),
+            value=key.field,
+        )
+
+    return side_by_side(scope.enrolled.sparkSession, violations, keys)
+
 
 def sparse_columns(scope: Scope) -> list[Flags]:
     """Columns that are null in more than half of a site's records."""
@@ -113,10 +133,10 @@ def person_numbering(scope: Scope) -> list[Flags]:
 
     A session in which everyone has the same number passes: that is a stuck counter, which gold repairs.
     """
-    persons = scope.rows(PERSON).where("session_id != ''")
+    persons = scope.condensed(PERSON, "session_id", "individualnum").where("session_id != ''")
     misnumbered = (
         persons.groupBy("session_id", truncated("individualnum").alias("serial"))
-        .agg(F.count("*").alias("holders"))
+        .agg(F.sum("weight").alias("holders"))
         .groupBy("session_id")
         .agg(
             F.expr("min(serial) AS lowest"),

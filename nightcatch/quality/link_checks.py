@@ -1,6 +1,6 @@
 """Checks that compare records with their parents, their children or the enrolled sites.
 
-The other side is always reduced to one row per key first, so no join multiplies rows.
+Children are condensed and the other side is reduced to one row per key first, so no join multiplies rows.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def orphans(scope: Scope) -> list[Flags]:
     flags = [
         flag(
             MOSQUITO,
-            _without_parent(scope.rows(MOSQUITO), collections, "session_id", ["mrccode"]),
+            _without_parent(scope.condensed(MOSQUITO, "mrccode", "session_id"), collections, "session_id", ["mrccode"]),
             Route("mrccode", collections.select("mrccode").distinct()),
             check_name="'orphan_mosquito'",
             field="'session_id'",
@@ -55,7 +55,7 @@ def orphans(scope: Scope) -> list[Flags]:
         (PERSON, HOUSEHOLD, "session_id", "orphan_hbo_person"),
     ):
         parents = scope.silver[parent]
-        lost = _without_parent(scope.rows(form), parents, key).where(parents.exists())
+        lost = _without_parent(scope.condensed(form, key), parents, key).where(parents.exists())
         flags.append(flag(form, lost, check_name=f"'{check_name}'", field=f"'{key}'", value=key))
     return flags
 
@@ -72,7 +72,7 @@ def parent_attributes(scope: Scope) -> list[Flags]:
     )
     each_field = "stack(2, 'clocation', clocation, due_clocation, 'hhid', hhid, due_hhid) AS (field, value, due)"
     differing = (
-        lookup(scope.rows(MOSQUITO), parents, session, "inner")
+        lookup(scope.condensed(MOSQUITO, *session, "clocation", "hhid"), parents, session, "inner")
         .selectExpr("*", each_field)
         .where("due IS NOT NULL AND value IS DISTINCT FROM due")
     )

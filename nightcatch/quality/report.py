@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 from importlib import resources
 
@@ -69,7 +70,7 @@ ALL_CHECKS = (
 
 def all_findings(scope: Scope, details: Sequence[str] = tuple(LISTS)) -> DataFrame:
     """The stored findings of every check. The checks run as jobs of their own, which keeps each plan small."""
-    spark = scope.enrolled.sparkSession
+    spark, scope = scope.enrolled.sparkSession, replace(scope, details=details)
     return union_all(side_by_side(spark, lambda check: materialize(findings(check(scope), details)), ALL_CHECKS))
 
 

@@ -83,19 +83,32 @@ def findings(flags: Iterable[Flags], details: Sequence[str] = ()) -> DataFrame:
     return union_all(placed)
 
 
+@dataclass(frozen=True, eq=False)
 class Scope:
-    """What the checks look at: the silver forms, the enrolled sites and the protocol."""
+    """What the checks look at: the silver forms, the enrolled sites and the protocol.
+
+    Attributes:
+        details: Which of the ``DETAILS`` the findings must keep. The fewer, the further rows can be condensed.
+    """
 
-    def __init__(self, silver: Mapping[Form, DataFrame], enrolled: DataFrame, protocol: Protocol):
-        self.silver = silver
-        self.enrolled = enrolled
-        self.protocol = protocol
+    silver: Mapping[Form, DataFrame]
+    enrolled: DataFrame
+    protocol: Protocol
+    details: Sequence[str] = ()
 
     def rows(self, form: Form) -> DataFrame:
         """A form's rows, without those whose own site code is null."""
         rows = self.silver[form]
         return rows.where("mrccode IS NOT NULL") if "mrccode" in form.declared else rows
 
+    def condensed(self, form: Form, *columns: str) -> DataFrame:
+        """A form's rows reduced to ``columns`` and the details, each with the number of rows alike as ``weight``.
+
+        A session's many mosquitoes become a row or two before they are shuffled to their collection.
+        """
+        grain = dict.fromkeys([*columns, *(detail for detail in self.details if detail in form.declared)])
+        return self.rows(form).groupBy(*grain).agg(F.count("*").alias("weight"))
+
     def route(self, form: Form) -> Route | None:
         """How the rows of a form find their sites."""
         if form is MOSQUITO:

@@ -30,6 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Marks a copy in progress, which listings leave out.
 UNFINISHED = ".nightcatch-unfinished"
 
+# The file systems that a task has connected to, so that it does not connect again for each file.
+_CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
+
 _LISTING = pa.schema(
     {"relative_path": pa.string(), "size": pa.int64(), "last_modified": pa.timestamp("us", "UTC"), "folder": pa.bool_()}
 )
@@ -86,10 +89,14 @@ def copy_files(files: DataFrame) -> int:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Deal paths out to all tasks: a listing is tiny, but each of its rows stands for a whole file."""
-    if "content" in files.columns:
+    """Deal files out to all tasks: a listing is tiny, but each of its rows stands for a whole file.
+
+    Files that come with their bytes are moved only if their table is too small to keep all tasks busy.
+    """
+    tasks = task_count(files.sparkSession)
+    if "content" in files.columns and files.rdd.getNumPartitions() > tasks:
         return files
-    return files.repartition(task_count(files.sparkSession), "file_path")
+    return files.repartition(tasks, *files.drop("content").columns)
 
 
 def content_of(file: dict) -> bytes:
@@ -106,7 +113,10 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"(?:(\w+):)?(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), path
-    system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    root = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
+    if root not in _CONNECTIONS:
+        _CONNECTIONS[root] = fs.FileSystem.from_uri(root)
+    system, base = _CONNECTIONS[root]
     return system, base.rstrip("/") + path
 
 

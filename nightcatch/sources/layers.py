@@ -145,6 +145,7 @@ class Layer:
         self.spark = spark
         self._storage = Storage(spark, root)
         self.root = self._storage.qualified(root)
+        self._seen = 0
 
     def current(self) -> Version:
         """The newest version."""
@@ -186,7 +187,7 @@ class Layer:
         """The folders of earlier versions that the current one does not use, for a retention job to expire."""
         version = self.current()
         paths = [version.folder, *(path for table in version.tables.values() for path in table.paths)]
-        in_use = {self._relative(path).partition("/")[0] for path in paths}
+        in_use = {path.removeprefix(f"{self.root}/").partition("/")[0] for path in paths}
         folders = filter(None, map(_VERSION_FOLDER.fullmatch, set(self._storage.names(self.root)) - in_use))
         return sorted(f"{self.root}/{folder[0]}" for folder in folders if int(folder[1]) < version.number)
 
@@ -201,14 +202,15 @@ class Layer:
         return f"{self.root}/_versions/{number:06d}.json"
 
     def _newest_number(self) -> int:
-        """Versions have no gaps, so a few probes find the last one however long the history is."""
-        newest, stride = 0, 1
-        while stride:
-            if self._storage.exists(self._version_file(newest + stride)):
-                newest, stride = newest + stride, stride * 2
-            else:
-                stride //= 2
-        return newest
+        """A stream leaves a long history, so it is listed once; after that, newer versions are probed for."""
+        if not self._seen:
+            names = self._storage.names(f"{self.root}/_versions")
+            self._seen = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        number = self._seen
+        while self._storage.exists(self._version_file(number + 1)):
+            number += 1
+        self._seen = number
+        return number
 
 
 def read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

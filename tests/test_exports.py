@@ -11,6 +11,7 @@ from nightcatch.exports.first_nights import export_columns
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.gold.layer import typed
 from nightcatch.sources.deliveries import current_delivery, deliver, folder_name, guard_formulas
+from nightcatch.sources.layers import Layer
 from nightcatch.sources.study import SITES_SCHEMA
 from tests.support import assert_same_rows, csv_records, delivered, frame, local, records, values
 
@@ -51,6 +52,8 @@ def test_a_rerun_replaces_a_delivery_and_a_failure_delivers_nothing(spark, tmp_p
         raise RuntimeError
     assert values(current_delivery(spark, str(tmp_path), "numbers").read("ids.csv"), "id") == ["0", "1"]
     assert not local(failed.folder).exists()
+    (superseded,) = Layer(spark, str(tmp_path / "numbers")).superseded_folders()
+    assert len(csv_records(local(superseded))) == 3
     assert current_delivery(spark, str(tmp_path), "other") is None
 
 

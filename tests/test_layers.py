@@ -43,6 +43,8 @@ def test_a_reader_keeps_its_version_through_many_changes(spark, lake):
             pass
         assert lake.gold.current().number == number
     assert early.count() == 1
+    (local(lake.gold.root) / "_versions" / "000001.json").unlink()
+    assert lake.gold.current().number == 11
 
 
 def test_a_lake_can_be_moved(spark, lake, tmp_path):

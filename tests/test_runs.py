@@ -6,15 +6,19 @@ import json
 import logging
 from dataclasses import replace
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from nightcatch.__main__ import main
 from nightcatch.audit import logs
+from nightcatch.cleaning.layer import rebuild_silver
 from nightcatch.forms import COLLECTION
+from nightcatch.plans.incremental import merge_uploads
 from nightcatch.plans.run import inventory, run_stages
 from nightcatch.plans.settings import Settings, SettingsError
 from nightcatch.plans.stages import ON_REQUEST_STAGES, STAGES
+from nightcatch.sources.files import UploadFolder
 from tests.support import (
     LOADED_AT,
     archive,
@@ -23,6 +27,8 @@ from tests.support import (
     delivered,
     drop_files,
     local,
+    records,
+    rule_table,
     values,
     write_study,
 )
@@ -94,6 +100,21 @@ def test_a_failure_skips_what_depends_on_it_and_a_second_run_finishes(spark, lak
     assert len(lake.stable.current().tables) == 6
 
 
+def test_a_merge_that_stops_after_bronze_is_finished_by_running_it_again(spark, lake, settings, monkeypatch):
+    rules, drop = rule_table(spark), UploadFolder(settings.drop_folder)
+    with lake.bronze.change() as bronze:
+        bronze.append(COLLECTION.name, records(spark, COLLECTION, {"uniqueid": "c", "clocation": "1", "numculex": "0"}))
+    rebuild_silver(lake, rules)
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="made up"):
+        stopped.setattr("nightcatch.cleaning.layer.affected_rows", Mock(side_effect=OSError("made up")))
+        merge_uploads(lake, drop, rules)
+    assert values(lake.bronze.current().read(COLLECTION.name), "numculex") == ["0", "2"]
+    assert values(lake.silver.current().read(COLLECTION.name), "numculex") == ["0"]
+
+    assert values(merge_uploads(lake, drop, rules).read(COLLECTION.name), "numculex") == ["2"]
+    assert values(lake.bronze.current().read(COLLECTION.name), "numculex") == ["0", "2"]
+
+
 def test_a_failure_to_log_does_not_fail_the_run(spark, lake, settings, caplog):
     drop_files(local(lake.root), {"logs": b"a file where the folder should be"})
     assert run_stages(spark, settings, ["publish"]).success
