@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nightcatch.cleaning.corrections import Corrections
 from nightcatch.forms import NOT_APPLICABLE, Form
-from nightcatch.functions.text import instant, is_blank, number
+from nightcatch.functions.text import any_blank_sql, instant, number
 from nightcatch.operators.latest import keep_latest
 from nightcatch.operators.lookups import lookup
 from nightcatch.operators.positions import by_group_size, number_in_slices
@@ -41,7 +41,9 @@ def clean(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     renamed = corrections.rename_sessions(bronze.selectExpr(*form.columns))
     last_loaded = keep_latest(renamed, form.physical_key, LOAD_RANKING)
     # Rows without a logical key all stay, even if rules make them equal, so they are told apart as loaded.
-    records = corrections.fix_records(last_loaded.selectExpr("*", "struct(*) AS as_loaded"))
+    whole_if_keyless = f"IF({any_blank_sql(form.physical_key)}, struct({', '.join(form.columns)}), NULL)"
+    as_loaded = F.expr(f"struct({', '.join(form.physical_key)}, {whole_if_keyless})")
+    records = corrections.fix_records(last_loaded.withColumn("as_loaded", as_loaded))
     if form.closes_gaps:
         rows = _last_edited_without_gaps(records, form, census=renamed)
     elif form.logical_key:
@@ -58,7 +60,7 @@ def cleaned(study: Study, form: Form) -> DataFrame:
     These columns are a quarter of a row and rank last, so they never decide which answers survive. They cross the
     shuffles only in rows without a key, which they keep apart.
     """
-    keyless = " OR ".join(map(is_blank.sql, form.physical_key))
+    keyless = any_blank_sql(form.physical_key)
     slim = study.raw(form).withColumns({name: F.expr(f"IF({keyless}, {name}, NULL)") for name in ORIGIN_COLUMNS})
     return clean(slim, Corrections(form, study.rules())).drop(*ORIGIN_COLUMNS)
 

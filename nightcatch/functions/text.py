@@ -104,9 +104,14 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def any_blank_sql(columns: Iterable[str]) -> str:
+    """SQL for whether any of the columns is blank, which makes a key incomplete."""
+    return f"({' OR '.join(map(is_blank.sql, columns))})"
+
+
 def any_blank(columns: Iterable[str]) -> Column:
-    """Whether any of the columns is blank, which makes a key incomplete."""
-    return F.expr(" OR ".join(is_blank.sql(column) for column in columns))
+    """Whether any of the columns is blank."""
+    return F.expr(any_blank_sql(columns))
 
 
 def labelled(code: str, labels: Mapping[str, str], otherwise: str = "NULL") -> Column:

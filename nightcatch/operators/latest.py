@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from nightcatch.functions.text import is_blank
+from nightcatch.functions.text import any_blank_sql
 
 
 def keep_latest(
@@ -35,7 +35,7 @@ def keep_latest(
     # The other columns travel as one struct in ranking order, which Spark copies in one piece and sorts by directly.
     ranked = [part if part in columns else f"{part} AS _rank{place}" for place, part in enumerate(ranking)]
     packed = ", ".join(part for part in dict.fromkeys([*ranked, *columns]) if part not in shared)
-    unkeyed = f"IF({' OR '.join(map(is_blank.sql, key))}, {identity or '_row'}, NULL)"
+    unkeyed = f"IF({any_blank_sql(key)}, {identity or '_row'}, NULL)"
     rivals = ", ".join([*shared, unkeyed])
     return (
         rows.selectExpr(*shared, *([identity] if identity else []), f"struct({packed}) AS _row")

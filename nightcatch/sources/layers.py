@@ -127,6 +127,12 @@ class Draft(Version):
         survivors = not_matching(read_paths(self.spark, touched, schema), replaced, key, nulls_match=True)
         self.adopt(name, schema, [*untouched, self._write(name, survivors.unionByName(rows))])
 
+    def compact(self, most_changes: int) -> None:
+        """Rewrite, in files of a good size, each table whose rows stem from more than ``most_changes`` changes."""
+        for name in list(self.tables):
+            if len({tuple(_VERSION_FOLDER.findall(path)) for path in self.paths(name)}) > most_changes:
+                self.replace(name, self.read(name).hint("rebalance"))
+
     def adopt(self, name: str, schema: StructType, paths: Sequence[str]) -> None:
         """Make existing Parquet files the table's rows, without copying them."""
         self.tables[checked_name(name)] = Table(schema.jsonValue(), list(paths))

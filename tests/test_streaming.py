@@ -68,6 +68,17 @@ def test_a_late_night_joins_the_rounds_on_both_sides(spark, tmp_path):
     ]
 
 
+def test_a_table_of_many_small_batches_is_compacted(spark, configure, tmp_path):
+    configure({"spark.nightcatch.uncompactedBatches": 2})
+    layer = Layer(spark, str(tmp_path / "tables"))
+    for name in "abc":
+        arrive(spark, tmp_path, MOSQUITO, {"uniqueid": name})
+    maintain_latest(raw_stream(spark, str(tmp_path / MOSQUITO.name), MOSQUITO, 1), layer).awaitTermination()
+    stored = layer.current()
+    assert (stored.number, len(stored.paths(WITHOUT_KEY))) == (3, 1)
+    assert values(stored.read(WITHOUT_KEY), "uniqueid") == ["a", "b", "c"]
+
+
 def test_a_session_is_reconciled_whichever_side_comes_first(spark, tmp_path):
     layer = Layer(spark, str(tmp_path / "tables"))
 
