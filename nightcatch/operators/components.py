@@ -1,70 +1,49 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of itself and its neighbours has the smallest hash. That removes a
-constant share of the nodes whatever the shape of the graph, so even a long chain takes few passes. The hashes
-are fixed by the pass number, which makes a repeated task give the same answer. Once few edges are left, one task
-finishes them faster than further passes would.
+In each pass every node merges into whichever of itself and its neighbours ranks first. The first pass ranks nodes by
+value, which finishes pairs, cliques and stars around their smallest node at once. Later passes rank by a hash, which
+removes a constant share of the nodes whatever the shape of the graph, so even a long chain takes few passes. The
+hashes are fixed by the pass number, which makes a repeated task give the same answer.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcatch.operators.lookups import lookup
-from nightcatch.session import size_limit
 from nightcatch.sources.workspace import materialize
 
-# The task code of this module travels with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has a neighbour, with a ``component`` that is the same for all nodes connected to it.
 
     Args:
-        edges: Two text columns without nulls. Direction and repeats do not matter.
+        edges: Two columns of one type, without nulls. Direction and repeats do not matter.
     """
     edges = _simplified(edges.toDF("one", "other"))
     mergers = []
-    while edges.count() > size_limit(edges.sparkSession, "lastGraphEdges"):
+    while not edges.isEmpty():
+        rank = f"xxhash64({len(mergers)}, near)" if mergers else "near"
         leaders = materialize(
             edges.selectExpr("stack(4, one, one, one, other, other, one, other, other) AS (node, near)")
             .groupBy("node")
-            .agg(F.expr(f"min(struct(xxhash64({len(mergers)}, near), near)).near AS component"))
+            .agg(F.expr(f"min(struct({rank} AS rank, near)).near AS component"))
         )
         mergers.append(leaders)
         for end in ("one", "other"):
             edges = lookup(edges, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
         edges = _simplified(edges)
-    components = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
+    if not mergers:
+        return edges.toDF("node", "component")
+    components = mergers.pop()
     for leaders in reversed(mergers):
         components = lookup(leaders, components.toDF("component", "final"), ["component"]).selectExpr(
             "node", "coalesce(final, component) AS component"
         )
-    return materialize(components)
+    return materialize(components) if mergers else components
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
     return materialize(ordered.distinct())
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for batch in batches:
-        for one, other in zip(batch["one"].to_pylist(), batch["other"].to_pylist()):
-            parent[root(one)] = root(other)
-    nodes = list(parent)
-    yield pa.record_batch({"node": pa.array(nodes, pa.string()), "component": pa.array(map(root, nodes), pa.string())})

@@ -37,8 +37,6 @@ SIZE_LIMITS = {
     "hotGroupRows": 100_000,
     # The correction rules of one form that are folded in memory and broadcast.
     "shortRuleList": 50_000,
-    # The edges that may be left of a graph for one task to finish its components.
-    "lastGraphEdges": 100_000,
     # The batches whose small files a streamed table may consist of before it is rewritten.
     "uncompactedBatches": 200,
 }

@@ -166,9 +166,7 @@ def test_lists_are_whole_sorted_and_distinct(spark):
     assert values(lists.smallest_values(given, ["g"], "a", 3, "first")) == [("x", sorted(set(entries))[:3])]
 
 
-@pytest.mark.parametrize("last_edges", [0, 40, 100_000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, configure, last_edges):
-    configure({"spark.nightcatch.lastGraphEdges": last_edges})
+def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain = [(f"c{link}", f"c{link + 1}") for link in range(150)]
     star = [(f"s{leaf}", "s") for leaf in range(60)]
     edges = frame(spark, "a string, b string", *chain, *star, ("p", "q"), ("q", "p"), ("alone", "alone"))
