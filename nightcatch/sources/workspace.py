@@ -1,13 +1,12 @@
-"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+"""Working space in a folder that the whole cluster shares, which outlives any executor."""
 
 from __future__ import annotations
 
 import functools
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,20 +16,14 @@ _BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=Non
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="nightcatch-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    """The folder named by ``spark.checkpoint.dir``, or else the warehouse folder. All executors can reach both."""
+    checkpoints = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (checkpoints or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_folder(spark: SparkSession, label: str, chosen: str | None = None) -> str:
-    """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/nightcatch-{label}-{uuid.uuid4().hex}"
+    """The folder that the caller chose for a job's output, or else a new one that lasts until the application ends."""
+    return chosen or f"{_application_scratch(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, *partition_by: str, reader: SparkSession | None = None) -> DataFrame:
@@ -50,13 +43,16 @@ def materialize(rows: DataFrame, *partition_by: str, reader: SparkSession | None
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove what the block materializes when it ends, so that a long-lived application does not pile it up."""
-    parent = shared_folder(spark)
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what the block materializes when it ends, so that a long-lived application does not pile it up.
+
+    Yields a function that materializes a result outside the block, where it is kept.
+    """
+    parent, outside = shared_folder(spark), copy_context()
     folder = Storage(spark, parent).new_folder(parent, "nightcatch-scratch")
     token = _BLOCK_SCRATCH.set(folder.path)
     try:
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _BLOCK_SCRATCH.reset(token)
         folder.discard()
