@@ -47,8 +47,12 @@ class Recipe:
 
 def weights_in_turn(cycle: Sequence[float]) -> Weighting:
     """Give the sources, by code point and with null last, the weights of a repeating cycle."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return lambda sources: sources.withColumn("weight", F.lit(list(map(float, cycle)))[place % len(cycle)])
+
+    def weighted(sources: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+        return sources.withColumn("weight", F.lit(list(map(float, cycle)))[place % len(cycle)])
+
+    return weighted
 
 
 def weights_from(table: DataFrame) -> Weighting:

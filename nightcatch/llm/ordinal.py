@@ -24,6 +24,10 @@ class SparseRows:
     column: np.ndarray
     value: np.ndarray
 
+    def times(self, weights: np.ndarray, rows: int) -> np.ndarray:
+        """The weighted sum of each of the matrix's ``rows``."""
+        return np.bincount(self.row, self.value * weights[self.column], rows)
+
 
 def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each score (row) and grade but the highest (column), the chance of a higher grade."""
@@ -48,7 +52,7 @@ def fit_cumulative_link(
 
     def gradient() -> np.ndarray:
         weights, thresholds = split()
-        scores = np.bincount(features.row, features.value * weights[features.column], len(grades))
+        scores = features.times(weights, len(grades))
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, up_to = _logistic(edges[grades] - scores), _logistic(edges[grades + 1] - scores)
         pull = 1 / np.expm1(np.diff(edges))[grades]

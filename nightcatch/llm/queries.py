@@ -19,6 +19,8 @@ from nightcatch.llm.tokens import token_pieces
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 SOURCE_WEIGHTS = (1, 2, 3)
+# Mild, moderate and severe.
+SEVERITY_LEVELS = 3
 
 
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
@@ -34,7 +36,8 @@ def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
 
 def severity_model(docs: DataFrame, folder: str) -> toxicity.SeverityModel:
     """The model that the folder's ``labels`` teach about these documents."""
-    return toxicity.fit(docs, toxicity.grades_from_flags(read_table(docs.sparkSession, folder, "labels")))
+    flags = read_table(docs.sparkSession, folder, "labels").selectExpr("doc_id", "toxic AS grade")
+    return toxicity.fit(docs, flags, levels=SEVERITY_LEVELS)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Severity of toxic language, by cumulative-link ordinal regression on sparse word features.
 
-The features of a text are the rates of its lower-cased words and of their stems, so a long clean text is not condemned
-by a few doubtful words. Spark picks the features that mark the toxic examples. Their weights, which all grades share,
-and the thresholds between the grades are fitted on a bounded sample. Scoring is one pass without a shuffle.
+The features of a text are the counts of its lower-cased words and of their stems, over the square root of its length.
+So a long clean text is not condemned by one doubtful word, and an abusive paragraph is not excused by a long clean one.
+Spark picks the features that mark the toxic examples. Their weights, which all grades share, and the thresholds
+between the grades are fitted on a bounded sample. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from nightcatch.llm.arrays import find, mix, owners_of, runs
 from nightcatch.llm.corpus import other_columns, readable_text, working_files
+from nightcatch.llm.minhash import MinHash, fingerprinted
 from nightcatch.llm.ordinal import SparseRows, chances_above, fit_cumulative_link
 from nightcatch.llm.words import Words, in_slices
 from nightcatch.sources.workspace import materialize
@@ -26,10 +28,12 @@ from nightcatch.sources.workspace import materialize
 _VERDICT_SCHEMA = "severity double, toxic_probability double, grade int, toxic boolean"
 _SEPARATORS = string.whitespace + string.punctuation
 _STEM_BYTES = 5
-# Rates are per this many words, and every text counts as that much longer, so one word of a short text is not extreme.
-_RATE_WORDS = 100
-# The likelihood-ratio statistic that chance exceeds about once in a million times.
-_LEAST_EVIDENCE = 24.0
+# Every text counts as this many words longer, so that one word of a short text is not extreme.
+_PADDING_WORDS = 100
+# The likelihood-ratio statistic that chance exceeds about once in ten thousand times.
+_LEAST_EVIDENCE = 15.0
+# A marker is held by at least this many times as large a share of the toxic examples as of the clean ones.
+_LEAST_LIFT = 8
 _PRIOR_WEIGHT = 4.0
 _SIEVE_SLOTS = 1 << 18
 
@@ -43,20 +47,24 @@ class SeverityModel:
     thresholds: np.ndarray
 
 
-def grades_from_flags(labels: DataFrame) -> DataFrame:
-    """Grade documents that only have flags: 0 if not ``toxic``, 2 if toxic and of no ``quality``, and 1 otherwise."""
-    return labels.selectExpr("doc_id", "IF(quality = 0, 2, 1) * int(toxic != 0) AS grade")
-
-
 def fit(
-    docs: DataFrame, grades: DataFrame, *, max_examples: int = 20_000, max_features: int = 4096, penalty: float = 0.1
+    docs: DataFrame,
+    grades: DataFrame,
+    *,
+    levels: int | None = None,
+    max_examples: int = 20_000,
+    max_features: int = 4096,
+    penalty: float = 0.1,
 ) -> SeverityModel:
     """Learn from the documents whose ``doc_id`` has a ``grade``: 0 for clean, and higher the more severe.
 
-    Null ids and null or negative grades are ignored. Of repeated grades the highest counts, and of repeated documents
-    the last text by code point. Unless there are both clean and toxic examples, the model finds nothing toxic.
+    Null ids and null or negative grades are ignored, and of repeated grades the highest counts. Copies and most near
+    copies of one grade are a single example, so that the other words of a much-copied text do not become markers.
+    Unless there are both clean and toxic examples, the model finds nothing toxic.
 
     Args:
+        levels: For labels that only say toxic or not. The toxic examples are then sorted into this many grades of
+            equal size, by how thickly the markers lie in them.
         max_examples: The most labelled documents that are used, chosen by a hash of their ids.
         max_features: The most features. With ``max_examples`` it bounds what the driver holds.
         penalty: How strongly the weights are drawn to a common value.
@@ -71,14 +79,21 @@ def fit(
     )
     labelled = docs.select("doc_id", readable_text()).join(F.broadcast(sample), "doc_id")
     with working_files(docs.sparkSession):
-        examples = materialize(labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
+        alike = fingerprinted(labelled.withColumn("copy", F.col("text")), "copy", family=MinHash(bands=1, band_rows=1))
+        firsts = alike.groupBy("grade", "copy").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+        examples = materialize(firsts.select("first.doc_id", "grade", "first.text"))
         toxic, clean = examples.selectExpr("count_if(grade > 0)", "count_if(grade = 0)").first()
         if not (toxic and clean):
             return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
         features = _markers(examples, toxic, clean, max_features)
         rows, known_grades = _collect_rates(examples, features)
-    weights, thresholds = fit_cumulative_link(rows, known_grades, np.full(len(features), _PRIOR_WEIGHT), penalty)
-    return SeverityModel(features, weights, thresholds)
+    prior = np.full(len(features), _PRIOR_WEIGHT)
+    if levels:
+        weights, _ = fit_cumulative_link(rows, np.sign(known_grades), prior, penalty)
+        density = rows.times(weights, len(known_grades))
+        cuts = np.quantile(density[known_grades > 0], np.arange(1, levels) / levels)
+        known_grades = np.where(known_grades > 0, 1 + np.searchsorted(cuts, density), 0)
+    return SeverityModel(features, *fit_cumulative_link(rows, known_grades, prior, penalty))
 
 
 def with_severity(model: SeverityModel, docs: DataFrame) -> DataFrame:
@@ -95,8 +110,7 @@ def with_severity(model: SeverityModel, docs: DataFrame) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
-            rates = _rates(batch["text"], model.features)
-            scores = np.bincount(rates.row, rates.value * model.weights[rates.column], len(batch))
+            scores = _rates(batch["text"], model.features).times(model.weights, len(batch))
             above = chances_above(scores, model.thresholds)
             grade = (above > 0.5).sum(axis=1, dtype=np.int32)
             yield pa.record_batch([batch["other"], above.sum(axis=1), above[:, 0], grade, grade > 0], names)
@@ -108,9 +122,8 @@ def with_severity(model: SeverityModel, docs: DataFrame) -> DataFrame:
 
 def without_toxic(model: SeverityModel, docs: DataFrame) -> DataFrame:
     """The rows, with all their columns, that :func:`with_severity` does not find toxic."""
-    return with_severity(model, docs.select("text", other_columns(docs, "text"))).where("NOT toxic").select(
-        "other.*", "text"
-    ).to(docs.schema.toNullable())
+    judged = with_severity(model, docs.select("text", other_columns(docs, "text")))
+    return judged.where("NOT toxic").select("other.*", "text").to(docs.schema.toNullable())
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,7 +142,7 @@ def _rates(texts: pa.Array, features: np.ndarray) -> SparseRows:
     found, column = find(features, hashes[possible])
     cells, counts = np.unique(row[possible[found]] * len(features) + column, return_counts=True)
     row, column = np.divmod(cells, max(len(features), 1))
-    return SparseRows(row, column, counts * _RATE_WORDS / (word_counts[row] + _RATE_WORDS))
+    return SparseRows(row, column, counts / np.sqrt(1 + word_counts[row] / _PADDING_WORDS))
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +167,7 @@ def _markers(examples: DataFrame, toxic: int, clean: int, most: int) -> np.ndarr
         examples.mapInArrow(_count_holders, "feature bigint, toxic bigint, clean bigint")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(in_toxic / toxic > in_clean / clean)
+        .where(in_toxic / toxic > _LEAST_LIFT * in_clean / clean)
         .withColumn("evidence", 2 * (apart - log_likelihood(in_toxic + in_clean, toxic + clean)))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
@@ -171,8 +184,8 @@ def _collect_rates(examples: DataFrame, features: np.ndarray) -> tuple[SparseRow
             lists = [pa.ListArray.from_arrays(bounds, cells) for cells in (rates.column, rates.value)]
             yield pa.record_batch([batch["doc_id"], batch["grade"], *lists], ["doc_id", "grade", "columns", "values"])
 
-    schema = StructType([*examples.drop("text").schema, *StructType.fromDDL("columns array<long>, values array<double>")])
-    table = examples.mapInArrow(sparse, schema).toArrow().sort_by("doc_id")
+    cells = StructType.fromDDL("columns array<long>, values array<double>")
+    table = examples.mapInArrow(sparse, StructType([*examples.drop("text").schema, *cells])).toArrow().sort_by("doc_id")
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    rows = SparseRows(columns.value_parent_indices().to_numpy(), columns.flatten().to_numpy(), values.flatten().to_numpy())
-    return rows, table["grade"].to_numpy()
+    parts = (columns.value_parent_indices(), columns.flatten(), values.flatten())
+    return SparseRows(*(part.to_numpy() for part in parts)), table["grade"].to_numpy()
