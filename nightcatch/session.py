@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -16,6 +17,13 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 TASKS_PER_CORE = 4
 
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,22 +31,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-# The sizes up to which a simpler method is used. Set spark.nightcatch.NAME to change one; no result depends on them.
+# Sizes that shape the layout of the work. Set spark.nightcatch.NAME to change one; no result depends on them.
 SIZE_LIMITS = {
     # The rows of one group that a single task may sort.
     "hotGroupRows": 100_000,
-    # The correction rules of one form that are folded in memory and broadcast.
-    "shortRuleList": 50_000,
-    # The batches whose small files a streamed table may consist of before it is rewritten.
-    "uncompactedBatches": 200,
+    # The appends and upserts that a table may consist of before it is rewritten.
+    "uncompactedBatches": 50,
 }
 
 
@@ -48,6 +50,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("nightcatch").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of the block, except for those that its owner has chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def size_limit(spark: SparkSession, name: str) -> int:
     """One of the ``SIZE_LIMITS``, as set for the session."""
     return int(spark.conf.get(f"spark.nightcatch.{name}", str(SIZE_LIMITS[name])))

@@ -30,14 +30,12 @@ def reconcile(collections: DataFrame, mosquitoes: DataFrame) -> DataFrame:
     """
     declaration = f"struct({instant.sql('lastmod')}, extracted_at, {integer.sql('numfanoph')} AS females)"
     declarations = collections.where(~is_blank("session_id")).selectExpr("session_id", f"{declaration} AS declaration")
-    tubes = (
-        mosquitoes.where(~is_blank("session_id"))
-        .selectExpr("session_id", f"IF({is_blank.sql('mosq_barcode')}, NULL, mosq_barcode) AS barcode")
-        .transform(without_nearby_copies)
-        .dropDuplicates()
-    )
+    caught = mosquitoes.where(~is_blank("session_id")).selectExpr("session_id", "mosq_barcode AS barcode")
+    tubes = without_nearby_copies(caught.where(~is_blank("barcode"))).dropDuplicates()
+    # A record without a barcode only shows that its session exists, so it needs no state of its own.
+    unlabelled = caught.where(is_blank("barcode")).select("session_id")
     return (
-        union_all([declarations, tubes], fill_missing=True)
+        union_all([declarations, tubes, unlabelled], fill_missing=True)
         .groupBy("session_id")
         .agg(F.max("declaration").alias("declaration"), F.count("barcode").alias("recorded"))
         .selectExpr("session_id", "declaration.females AS declared", "recorded", f"{_STATUS} AS status")
