@@ -25,7 +25,7 @@ def widen(layer: Layer, table: str, schema: StructType) -> bool:
     if not added:
         return False
     with layer.change() as draft:
-        draft.adopt(table, StructType([*schema, *retired]), draft.paths(table))
+        draft.declare(table, StructType([*schema, *retired]))
         draft.notes.setdefault(APPLIED, []).append({"table": table, "added": added, "version": draft.number})
     return True
 

@@ -10,24 +10,26 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from nightcatch.forms import FORMS, Form
 from nightcatch.operators.frames import conform, count_rows, empty
-from nightcatch.operators.lookups import matching, not_matching
 from nightcatch.session import side_by_side
 from nightcatch.sources.storage import Storage
 
 TABLE_NAME = re.compile(r"[a-z_][a-z0-9_]*")
 _VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
+# A hidden column: how many upserts the table had seen when a row or a removed key was written. Absent means none.
+_UPSERTS = "_upserts"
+
 
 def checked_name(name: str) -> str:
     """The name, if it is safe as a folder and in SQL. Raises ``ValueError`` otherwise."""
@@ -38,10 +40,20 @@ def checked_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema, in Spark's JSON form, and the Parquet files or folders that hold its rows."""
+    """A table's schema, in Spark's JSON form, and the Parquet folders that hold its rows.
+
+    Attributes:
+        removals: For each upsert, the folder with the values of ``key`` whose earlier rows no longer count.
+    """
 
     schema: dict[str, Any]
     paths: list[str]
+    key: list[str] = field(default_factory=list)
+    removals: list[str] = field(default_factory=list)
+
+    def moved(self, move: Callable[[str], str]) -> Table:
+        """The table with each of its folders named otherwise."""
+        return replace(self, paths=list(map(move, self.paths)), removals=list(map(move, self.removals)))
 
 
 @dataclass
@@ -69,7 +81,14 @@ class Version:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The rows of a table. If ``schema`` is given, an absent table reads as empty."""
-        return read_paths(self.spark, self.paths(name), schema or self.schema(name))
+        schema, table = schema or self.schema(name), self.tables.get(name)
+        if not (table and table.removals):
+            return read_paths(self.spark, self.paths(name), schema)
+        marked = StructType([*schema, StructField(_UPSERTS, IntegerType())])
+        removed = read_paths(self.spark, table.removals, marked).select(F.struct(*table.key, _UPSERTS).alias("_gone"))
+        outdated = [*(f"{part} <=> _gone.{part}" for part in table.key), f"coalesce({_UPSERTS}, 0) < _gone.{_UPSERTS}"]
+        stored = read_paths(self.spark, table.paths, marked)
+        return stored.join(removed, F.expr(" AND ".join(outdated)), "left_anti").drop(_UPSERTS)
 
     def forms(self) -> dict[Form, DataFrame]:
         """The six form tables of a bronze or silver layer; absent ones are empty."""
@@ -106,37 +125,41 @@ class Draft(Version):
         schema = self.schema(name) if name in self.tables else rows.schema
         if unknown := sorted(set(rows.columns) - set(schema.names)):
             raise ValueError(f"Table {name} lacks the columns {unknown}; widen it first.")
-        self.adopt(name, schema, [*self.paths(name), self._write(name, conform(rows, schema))])
+        table, rows = self.tables.get(name, Table(schema.jsonValue(), [])), conform(rows, schema)
+        if table.removals:
+            rows = rows.withColumn(_UPSERTS, F.lit(len(table.removals)))
+        self.tables[name] = replace(table, paths=[*table.paths, self._write(name, rows)])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> None:
-        """Remove the stored rows with a key in ``replaced`` (by default, in ``rows``), and add ``rows``.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
+        """Remove the stored rows with a key in ``replaced`` (by default, in ``rows``), and add and return ``rows``.
 
-        Only files that hold such a key are rewritten; finding them reads the key columns alone. Null equals null.
+        Only the new rows and the replaced keys are written, and nothing is read. Readers leave the replaced rows
+        out, until :meth:`compact` does so for good. Null equals null.
         """
-        if not self.paths(name):
-            self.replace(name, rows)
-            return
-        replaced = rows if replaced is None else replaced
-        stored, schema = self.read(name), self.schema(name)
-        hits = matching(stored.selectExpr(*key, "_metadata.file_name AS _file"), replaced, key, nulls_match=True)
-        hit_names = {unquote(name) for (name,) in hits.select("_file").distinct().collect()}
-        touched, untouched = [], []
-        for url in stored.inputFiles():
-            path = unquote(url).replace(":///", ":/", 1)
-            (touched if path.rpartition("/")[2] in hit_names else untouched).append(path)
-        survivors = not_matching(read_paths(self.spark, touched, schema), replaced, key, nulls_match=True)
-        self.adopt(name, schema, [*untouched, self._write(name, survivors.unionByName(rows))])
+        if self.paths(name):
+            table = self.tables[name]
+            if table.removals and table.key != list(key):
+                raise ValueError(f"Table {name} is upserted by {table.key}; compact it before using another key.")
+            keys = (rows if replaced is None else replaced).select(*key).distinct()
+            removal = self._write(name, keys.withColumn(_UPSERTS, F.lit(len(table.removals) + 1)))
+            self.tables[name] = replace(table, key=list(key), removals=[*table.removals, removal])
+        self.append(name, rows)
+        return read_paths(self.spark, self.paths(name)[-1:], self.schema(name))
 
     def compact(self, most_changes: int) -> None:
         """Rewrite, in files of a good size, each table whose rows stem from more than ``most_changes`` changes."""
         for name in list(self.tables):
-            if len({tuple(_VERSION_FOLDER.findall(path)) for path in self.paths(name)}) > most_changes:
+            if len(self.paths(name)) > most_changes:
                 self.replace(name, self.read(name).hint("rebalance"))
 
     def adopt(self, name: str, schema: StructType, paths: Sequence[str]) -> None:
         """Make existing Parquet files the table's rows, without copying them."""
         self.tables[checked_name(name)] = Table(schema.jsonValue(), list(paths))
 
+    def declare(self, name: str, schema: StructType) -> None:
+        """Read the table's files under another schema from now on. An absent table is created empty."""
+        self.tables[checked_name(name)] = replace(self.tables.get(name, Table({}, [])), schema=schema.jsonValue())
+
     def _write(self, name: str, rows: DataFrame) -> str:
         self._writes[checked_name(name)] += 1
         path = f"{self.folder}/{name}" + (f"-{self._writes[name]}" if self._writes[name] > 1 else "")
@@ -159,10 +182,7 @@ class Layer:
         if not number:
             return Version(self.spark)
         content = json.loads(self._storage.read_text(self._version_file(number)))
-        tables = {
-            name: Table(table["schema"], [self._absolute(path) for path in table["paths"]])
-            for name, table in content["tables"].items()
-        }
+        tables = {name: Table(**table).moved(self._absolute) for name, table in content["tables"].items()}
         return Version(self.spark, number, self._absolute(content["folder"]), tables, content["notes"])
 
     @contextmanager
@@ -182,17 +202,14 @@ class Layer:
         except BaseException:
             folder.discard()
             raise
-        tables = {
-            name: {"schema": table.schema, "paths": [self._relative(path) for path in table.paths]}
-            for name, table in draft.tables.items()
-        }
+        tables = {name: asdict(table.moved(self._relative)) for name, table in draft.tables.items()}
         content = {"folder": self._relative(draft.folder), "tables": tables, "notes": draft.notes}
         self._storage.create_text(self._version_file(draft.number), json.dumps(content, sort_keys=True))
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions that the current one does not use, for a retention job to expire."""
         version = self.current()
-        paths = [version.folder, *(path for table in version.tables.values() for path in table.paths)]
+        paths = [version.folder, *(path for table in version.tables.values() for path in table.paths + table.removals)]
         in_use = {path.removeprefix(f"{self.root}/").partition("/")[0] for path in paths}
         folders = filter(None, map(_VERSION_FOLDER.fullmatch, set(self._storage.names(self.root)) - in_use))
         return sorted(f"{self.root}/{folder[0]}" for folder in folders if int(folder[1]) < version.number)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -69,20 +70,33 @@ def test_unsafe_table_names_are_rejected(spark, lake, name):
         draft.replace(name, spark.range(1))
 
 
-def test_upsert_rewrites_only_the_files_that_hold_a_key(spark, lake):
-    for rows in ([("a", 1), (None, 1), ("gone", 1), ("kept", 1)], [("b", 1)]):
-        with lake.silver.change() as draft:
-            draft.append("pairs", frame(spark, PAIRS, *rows).coalesce(1))
-    with lake.silver.change() as last:
-        last.upsert(
-            "pairs",
-            frame(spark, PAIRS, ("a", 2), ("c", 2)),
-            ["k"],
-            frame(spark, "k string", ("a",), (None,), ("gone",)),
-        )
-    assert values(lake.silver.current().read("pairs")) == [("a", 2), ("b", 1), ("c", 2), ("kept", 1)]
-    assert [path.partition("/pairs")[0] for path in last.paths("pairs")] == [draft.folder, last.folder]
-    assert [local(folder).name[:7] for folder in lake.silver.superseded_folders()] == ["v000001"]
+def test_an_upsert_replaces_and_removes_keys_and_spares_what_is_added_later(spark, lake):
+    with lake.silver.change() as draft:
+        draft.append("pairs", frame(spark, PAIRS, ("a", 1), (None, 1), ("gone", 1), ("back", 1), ("kept", 1)))
+    with lake.silver.change() as draft:
+        replaced = frame(spark, "k string", ("a",), (None,), ("gone",), ("back",))
+        draft.upsert("pairs", frame(spark, PAIRS, ("a", 2), ("c", 2)), ["k"], replaced)
+        draft.append("pairs", frame(spark, PAIRS, ("back", 3)))
+        draft.upsert("pairs", frame(spark, PAIRS, ("c", 4)), ["k"])
+    widen(lake.silver, "pairs", StructType.fromDDL(f"{PAIRS}, note string"))
+    expected = [("a", 2), ("back", 3), ("c", 4), ("kept", 1)]
+    assert values(lake.silver.current().read("pairs"), "k", "v") == expected
+    assert not lake.silver.superseded_folders()
+
+    with lake.silver.change() as compacted:
+        compacted.compact(3)
+    assert values(spark.read.parquet(*compacted.paths("pairs")), "k", "v") == expected
+    assert [local(folder).name[:7] for folder in lake.silver.superseded_folders()] == ["v000001", "v000002"]
+
+
+def test_an_upsert_writes_in_proportion_to_its_batch(spark, lake):
+    with lake.silver.change() as first:
+        first.replace("pairs", spark.range(400_000).selectExpr("string(id) AS k", "0 AS v").repartition(32, "k"))
+    with lake.silver.change() as second:
+        second.upsert("pairs", spark.range(0, 400_000, 2000).selectExpr("string(id) AS k", "1 AS v"), ["k"])
+    written = sum(pq.read_metadata(file).num_rows for file in local(second.folder).rglob("*.parquet"))
+    assert written == 200 + 200
+    assert values(lake.silver.current().read("pairs").groupBy("v").count()) == [(0, 399_800), (1, 200)]
 
 
 def test_widening_keeps_rows_and_happens_once(spark, lake):
@@ -109,9 +123,10 @@ def test_widening_creates_an_absent_table_and_refuses_another_type(lake):
 
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     lasting = materialize(spark.range(1))
-    with scratch_space(spark):
+    with scratch_space(spark) as keep:
         (passing,) = side_by_side(spark, materialize, [spark.range(1)])
         file = local(passing.inputFiles()[0])
         assert file.exists() and file.is_relative_to(local(shared_folder(spark)))
+        kept = keep(passing)
     assert not file.exists()
-    assert lasting.count() == 1
+    assert lasting.count() == kept.count() == 1
