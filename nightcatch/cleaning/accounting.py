@@ -38,9 +38,10 @@ def removal_account(bronze: DataFrame, silver: DataFrame, corrections: Correctio
 def rule_effects(bronze: Mapping[Form, DataFrame], rules: DataFrame) -> DataFrame:
     """Every rule with its ``matched_rows``: the rows it meets at its turn, whether or not a value changes."""
     by_id = rules.where("kind IN ('record', 'exclusion')")
+    corrections = Corrections.of_forms(list(bronze), rules)
     records = union_all(
         _records_per_key(
-            matching(rows, by_id.where(f"form = {literal(form.name)}"), ["uniqueid"]), Corrections(form, rules)
+            matching(rows, by_id.where(f"form = {literal(form.name)}"), ["uniqueid"]), corrections[form]
         ).selectExpr(f"{literal(form.name)} AS form", "uniqueid", "records")
         for form, rows in bronze.items()
     )
@@ -64,8 +65,9 @@ def _records_per_key(bronze: DataFrame, corrections: Corrections) -> DataFrame:
 
 
 def _session_rule_matches(bronze: Mapping[Form, DataFrame], rules: DataFrame) -> DataFrame:
-    """Count the rows that enter a chain at each move, then pass the counts down the chains in doubling strides."""
-    moves = materialize(chains.linked_moves(chains.session_steps(rules)))
+    """Count the rows that come to the first rule of their session, then pass them down the chains in growing strides."""
+    steps = chains.session_steps(rules)
+    single_moves, *longer_moves = chains.lengthening_moves(steps)
     places = union_all(
         rows.selectExpr(
             f"{literal(form.name)} AS form",
@@ -75,19 +77,15 @@ def _session_rule_matches(bronze: Mapping[Form, DataFrame], rules: DataFrame) ->
         for form, rows in bronze.items()
         if form in chains.SESSION_FORMS
     )
-    entering = (
-        lookup(places, chains.first_moves(moves, "struct(rule_id, location)"), ["form", "session_id"], "inner")
-        .selectExpr(f"{chains.at_location('clocation')} AS move")
-        .groupBy("move.rule_id", "move.location")
-        .agg(F.count("*").alias("matched_rows"))
-    )
-    move = ["rule_id", "location"]
-    flow = materialize(lookup(moves.select(*move, *chains.NEXT_MOVE), entering, move, nulls_match=True))
-    while chains.leads_on(flow):
-        passed_on = flow.groupBy(*chains.NEXT_MOVE).agg(F.sum("matched_rows")).toDF(*move, "received")
-        ahead = flow.select(*move, F.struct(*chains.NEXT_MOVE)).toDF(*chains.NEXT_MOVE, "ahead")
-        joined = lookup(lookup(flow, passed_on, move, nulls_match=True), ahead, chains.NEXT_MOVE, nulls_match=True)
-        flow = materialize(
-            joined.selectExpr(*move, "ahead.*", "coalesce(matched_rows, 0) + coalesce(received, 0) AS matched_rows")
-        )
-    return flow.groupBy("rule_id").agg(F.sum("matched_rows").alias("matched_rows"))
+    entering = lookup(places, single_moves.where(chains.IS_ENTRY), ["form", "session_id"], "inner")
+    visits = materialize(entering.groupBy("next_rule_id", "clocation").agg(F.count("*").alias("visitors")))
+    goes_on = F.expr(f"next_rule_id = at_rule AND {chains.covers('ahead', 'clocation')}")
+    moved = ("ahead.next_rule_id", f"{chains.location_after('ahead.patch', 'clocation')} AS clocation", "visitors")
+    for moves in [single_moves, *longer_moves[:-1]]:
+        reached = [visits]
+        for _ in range(chains.STRIDE - 1):
+            reached.append(reached[-1].join(chains.by_rule(moves), goes_on).selectExpr(*moved))
+        at_rules = union_all(reached).where("next_rule_id IS NOT NULL")
+        visits = materialize(at_rules.groupBy("next_rule_id", "clocation").agg(F.sum("visitors").alias("visitors")))
+    matched = visits.join(steps, F.expr("next_rule_id = rule_id AND (location IS NULL OR location = clocation)"))
+    return matched.groupBy("rule_id").agg(F.sum("visitors").alias("matched_rows"))

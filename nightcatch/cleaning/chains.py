@@ -4,29 +4,34 @@ A session rule renames a session, perhaps only at one location, and may set furt
 Rules apply by rising ``rule_id`` and each sees the results of those before, so lists hold chains, swaps and
 reversals. What a row goes through depends only on its session and location, and can be worked out from the rules.
 
-A *patch* maps the columns to set to their values. A *move* is one rule applied at one location, where a null
-location stands for every location that no rule names. Each move leads to at most one later move.
+A *move* says what happens to the rows that come to a rule from one ``location``, or, if that is null, from any
+location but those ``ruled_out``: they get a ``patch`` of column values and go on to the rule ``next_rule_id``. Each
+session also has *entry* moves without a rule, by which its rows come to their first one. A location is carried only
+along the chains that lead to a rule which names it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightcatch.forms import FORMS
 from nightcatch.functions.text import literal
-from nightcatch.operators.lookups import lookup
+from nightcatch.operators.frames import union_all
 from nightcatch.sources.workspace import materialize
 
 SESSION_FORMS = tuple(form for form in FORMS if "session_id" in form.declared)
 LOCATED_FORMS = tuple(form for form in SESSION_FORMS if "clocation" in form.declared)
 HAS_LOCATION = f"form IN ({', '.join(literal(form.name) for form in LOCATED_FORMS)})"
+IS_ENTRY = "rule_id IS NULL"
 
-# The search for the next move looks at 2**16 rule ids at a time, which bounds its windows.
-BLOCK_BITS = 16
+# Each pass makes the moves reach this many times as far, so a chain of a thousand rules takes five passes.
+STRIDE = 4
 
-PLACE = ["form", "session_id", "location"]
-NEXT_MOVE = ["next_rule_id", "next_location"]
+# The search for the next rule looks at 2**16 rule ids at a time, which bounds its windows.
+BLOCK_BITS = 16
 
 
 def session_steps(rules: DataFrame) -> DataFrame:
@@ -42,96 +47,105 @@ def session_steps(rules: DataFrame) -> DataFrame:
     )
 
 
-def at_location(location: str) -> str:
-    """SQL that picks the entry for a location from the ``located`` and ``elsewhere`` columns of a lookup."""
-    return f"coalesce(try_element_at(located, CAST({location} AS STRING)), elsewhere)"
+def covers(move: str, location: str) -> str:
+    """SQL for whether the struct ``move`` is the one for a location. Of a rule's or session's moves, exactly one is."""
+    elsewhere = f"array_contains({move}.ruled_out, string({location})) IS NOT TRUE"
+    return f"IF({move}.location IS NULL, {elsewhere}, {move}.location <=> {location})"
+
 
+def location_after(patch: str, location: str) -> str:
+    """SQL for where a row is once it has been patched."""
+    return f"IF(map_contains_key({patch}, 'clocation'), {patch}['clocation'], {location})"
 
-def follow_chains(steps: DataFrame, entry: str) -> DataFrame:
-    """What becomes of each session that a rule names.
 
-    Every pass joins each move with the one it leads to and so doubles its reach: a chain of a thousand rules takes
-    ten passes.
+def follow_chains(steps: DataFrame) -> DataFrame:
+    """The ``form``, ``session_id`` and each whole ``chain`` of the sessions that a rule names.
+
+    A chain is a move with the combined ``patch`` and the number of ``rules_applied``; pick it with :func:`covers`.
+    """
+    *_, moves = lengthening_moves(steps)
+    chain = "struct(location, ruled_out, patch, rules_applied) AS chain"
+    return moves.where(IS_ENTRY).selectExpr("form", "session_id", chain)
+
 
-    Args:
-        entry: SQL for what to keep of a whole chain, which has a combined ``patch`` and its ``rules_applied``.
+def lengthening_moves(steps: DataFrame) -> Iterator[DataFrame]:
+    """All moves over one rule, then over ``STRIDE`` rules and so on, until the entry moves reach their chains' ends.
 
-    Returns:
-        One row per ``form`` and ``session_id``, from which :func:`at_location` picks the entry.
+    A pass reads and writes only the moves that still lead on.
     """
-    moves = materialize(linked_moves(steps))
-    while leads_on(moves):
-        ahead = moves.selectExpr(
-            "struct(patch, rules_applied, next_rule_id, next_location) AS ahead",
-            "rule_id AS next_rule_id",
-            "location AS next_location",
-        )
-        not_set_again = "map_filter(patch, (name, _) -> NOT map_contains_key(ahead.patch, name))"
-        moves = materialize(
-            lookup(moves, ahead, NEXT_MOVE, nulls_match=True).selectExpr(
-                *PLACE,
-                "rule_id",
-                f"IF(ahead IS NULL, patch, map_concat({not_set_again}, ahead.patch)) AS patch",
-                "rules_applied + coalesce(ahead.rules_applied, 0) AS rules_applied",
-                "ahead.next_rule_id",
-                "ahead.next_location",
-            )
-        )
-    return first_moves(moves, entry)
-
-
-def leads_on(moves: DataFrame) -> bool:
-    """Whether any move still leads to another."""
-    return not moves.where("next_rule_id IS NOT NULL").isEmpty()
-
-
-def first_moves(moves: DataFrame, entry: str) -> DataFrame:
-    """A lookup by form and session that holds the SQL expression ``entry`` of the first move at each location."""
-    return (
-        moves.groupBy(*PLACE)
-        .agg(F.expr(f"min_by({entry}, rule_id) AS entry"))
-        .groupBy("form", "session_id")
-        .agg(
-            F.expr("any_value(entry) FILTER (WHERE location IS NULL) AS elsewhere"),
-            F.expr("map_from_entries(collect_list(struct(location, entry)) FILTER (WHERE location IS NOT NULL))").alias(
-                "located"
-            ),
-        )
+    ended, moves = [], materialize(_single_moves(steps))
+    yield moves
+    while not moves.where(f"{IS_ENTRY} AND next_rule_id IS NOT NULL").isEmpty():
+        ahead, onward = by_rule(union_all([*ended, moves])), moves.where("next_rule_id IS NOT NULL")
+        for _ in range(STRIDE - 1):
+            onward = _extended(onward, ahead)
+        ended.append(moves.where("next_rule_id IS NULL"))
+        moves = materialize(onward)
+        yield union_all([*ended, moves])
+
+
+def by_rule(moves: DataFrame) -> DataFrame:
+    """Each move of a rule as the struct ``ahead``, beside the id ``at_rule``."""
+    ahead = "struct(location, ruled_out, patch, rules_applied, next_rule_id) AS ahead"
+    return moves.where(f"NOT {IS_ENTRY}").selectExpr("rule_id AS at_rule", ahead)
+
+
+def _extended(moves: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Join each move with the next. One whose rows can be anywhere splits by the locations that the next rule knows."""
+    placed = "(location IS NOT NULL OR map_contains_key(patch, 'clocation'))"
+    possible = "array_contains(ruled_out, ahead.location) IS NOT TRUE"
+    fits = f"IF({placed}, {covers('ahead', location_after('patch', 'location'))}, {possible})"
+    not_set_again = "map_filter(patch, (name, _) -> NOT map_contains_key(ahead.patch, name))"
+    return moves.join(ahead, F.expr(f"next_rule_id = at_rule AND {fits}"), "left").selectExpr(
+        "form",
+        "session_id",
+        "rule_id",
+        f"IF({placed}, location, ahead.location) AS location",
+        f"IF({placed} OR ahead IS NULL, ruled_out, array_union(ruled_out, ahead.ruled_out)) AS ruled_out",
+        f"IF(ahead IS NULL, patch, map_concat({not_set_again}, ahead.patch)) AS patch",
+        "rules_applied + coalesce(ahead.rules_applied, 0) AS rules_applied",
+        "ahead.next_rule_id",
     )
 
 
-def linked_moves(steps: DataFrame) -> DataFrame:
-    """Every move, with the ``next_rule_id`` and ``next_location`` of the move that it leads to."""
-    named_locations = steps.selectExpr(
-        "form", "explode(array(NULL, location, try_element_at(patch, 'clocation'))) AS location"
-    ).distinct()
-    anywhere = lookup(steps.where("location IS NULL").drop("location"), named_locations, ["form"], "inner")
-    moves = steps.where("location IS NOT NULL").unionByName(anywhere)
+def _single_moves(steps: DataFrame) -> DataFrame:
+    """A rule's move for the rows that it matches, its move for those that it passes over, and the entry moves."""
+
+    def move(location: str, ruled_out: str, patch: str, applied: int) -> str:
+        fields = f"{location} AS location, {ruled_out} AS ruled_out, {patch} AS patch, {applied} AS rules_applied"
+        return f"struct(session_id, {fields})"
 
-    # A move departs from one place and arrives at another, where it meets the first later departure.
-    arrives_at = "IF(map_contains_key(patch, 'clocation'), patch['clocation'], location)"
-    events = moves.selectExpr(
+    nowhere, unchanged = "CAST(array() AS ARRAY<STRING>)", "CAST(map() AS MAP<STRING, STRING>)"
+    matched = move("location", nowhere, "patch", 1)
+    passing = move("string(NULL)", "array(location)", unchanged, 0)
+    entering = move("string(NULL)", nowhere, unchanged, 0)
+    # A move arrives at a session, where it meets the first later rule that departs from there.
+    events = steps.selectExpr(
         "form",
         "rule_id",
         f"shiftright(rule_id, {BLOCK_BITS}) AS block",
-        f"""stack(2,
-            session_id, location, rule_id, NULL,
-            patch['session_id'], {arrives_at}, NULL, struct(session_id, location, patch)
-        ) AS (session_id, location, departure, arrival)""",
+        f"""inline(array(
+            struct(session_id AS session, rule_id AS departure, IF(location IS NULL, NULL, {passing}) AS arrival),
+            struct(patch['session_id'] AS session, bigint(NULL) AS departure, {matched} AS arrival)
+        ))""",
     )
-    later_in_block = Window.partitionBy(*PLACE, "block").orderBy(F.desc("rule_id"), "departure")
-    later_blocks = Window.partitionBy(*PLACE).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    place = ["form", "session"]
+    later_blocks = Window.partitionBy(*place).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    later_rules = later_blocks.partitionBy(*place, "block").orderBy(F.desc("rule_id"), "departure")
     blocks = (
-        events.groupBy(*PLACE, "block")
+        events.groupBy(*place, "block")
         .agg(F.min("departure").alias("departure"))
-        .select(*PLACE, "block", F.min("departure").over(later_blocks).alias("after_block"))
+        .select(*place, "block", F.min("departure").over(later_blocks).alias("after_block"))
     )
-    arrivals = events.withColumn("in_block", F.min("departure").over(later_in_block)).where("arrival IS NOT NULL")
-    return lookup(arrivals, blocks, [*PLACE, "block"], nulls_match=True).selectExpr(
-        "form",
-        "rule_id",
-        "location AS next_location",
-        "coalesce(in_block, after_block) AS next_rule_id",
-        "1 AS rules_applied",
-        "arrival.*",
+    linked = (
+        events.withColumn("in_block", F.min("departure").over(later_rules))
+        .where("arrival IS NOT NULL")
+        .join(blocks, [*place, "block"], "left")
+        .selectExpr("form", "rule_id", "arrival", "coalesce(in_block, after_block) AS next_rule_id")
+    )
+    entries = (
+        steps.groupBy("form", "session_id")
+        .agg(F.min("rule_id").alias("next_rule_id"))
+        .selectExpr("form", "bigint(NULL) AS rule_id", f"{entering} AS arrival", "next_rule_id")
     )
+    return linked.unionByName(entries).select("form", "rule_id", "arrival.*", "next_rule_id")

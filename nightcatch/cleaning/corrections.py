@@ -1,75 +1,84 @@
-"""Apply the hand-written fixes of one form. Each kind of rule costs one join, whatever the number of rules."""
+"""Apply the hand-written fixes of a form. Each kind of rule costs one join, whatever the number of rules."""
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.cleaning import chains, short_lists
+from nightcatch.cleaning import chains
 from nightcatch.forms import Form
 from nightcatch.functions.text import literal
-from nightcatch.session import size_limit
+from nightcatch.session import side_by_side
 from nightcatch.sources.workspace import materialize
 
 
+@dataclass(frozen=True)
 class Corrections:
     """The rules of one form, reduced to a lookup by session and a lookup by record.
 
-    A list within the size limit ``shortRuleList`` is folded in memory and broadcast. A longer one is resolved on the
-    cluster and stored, and Spark chooses the joins by its size.
+    Both are stored, so Spark knows their sizes when it chooses how to join them.
     """
 
-    def __init__(self, form: Form, rules: DataFrame):
-        spark, rules = rules.sparkSession, rules.where(f"form = {literal(form.name)}")
-        self.form = form
-        self._located = form in chains.LOCATED_FORMS
-        self._correctable = set(form.declared) - {"uniqueid"}
-        limit = size_limit(spark, "shortRuleList")
-        head = sorted(rules.drop("note").limit(limit + 1).collect(), key=lambda rule: rule.rule_id)
-        if len(head) <= limit:
-            self._correctable &= {"session_id"}.union(*map(short_lists.fixes_of, head))
-            self._by_session = F.broadcast(spark.createDataFrame(short_lists.session_patches(head, self._located)))
-            self._by_record = F.broadcast(spark.createDataFrame(short_lists.record_patches(head)))
-        else:
-            self._by_session = materialize(chains.follow_chains(chains.session_steps(rules), "patch").drop("form"))
-            self._by_record = materialize(_record_patches(rules, self._correctable))
+    form: Form
+    by_session: DataFrame
+    by_record: DataFrame
+
+    @classmethod
+    def of_forms(cls, forms: Sequence[Form], rules: DataFrame) -> dict[Form, Corrections]:
+        """Resolve the rules of several forms together."""
+        rules = rules.where(F.col("form").isin([form.name for form in forms]))
+        jobs = [lambda: chains.follow_chains(chains.session_steps(rules)), lambda: materialize(_record_patches(rules))]
+        lookups = side_by_side(rules.sparkSession, operator.call, jobs)
+        return {
+            form: cls(form, *(table.where(f"form = {literal(form.name)}").drop("form") for table in lookups))
+            for form in forms
+        }
+
+    @classmethod
+    def of(cls, form: Form, rules: DataFrame) -> Corrections:
+        """Resolve the rules of one form."""
+        return cls.of_forms([form], rules)[form]
 
     def rename_sessions(self, rows: DataFrame) -> DataFrame:
         """Apply the session rules."""
         if self.form not in chains.SESSION_FORMS:
             return rows
-        patch = chains.at_location("clocation" if self._located else "NULL")
-        joined = rows.join(self._by_session, "session_id", "left").withColumn("patch", F.expr(patch))
-        return self._patched(joined, rows.columns)
+        here = chains.covers("chain", "clocation" if self.form in chains.LOCATED_FORMS else "NULL")
+        joined = rows.join(self.by_session.toDF("named", "chain"), F.expr(f"session_id = named AND {here}"), "left")
+        return self._patched(joined, "chain.patch", rows.columns)
 
     def fix_records(self, rows: DataFrame) -> DataFrame:
         """Apply the record rules, and mark the rows that an exclusion matches as ``excluded``."""
-        joined = rows.join(self._by_record, "uniqueid", "left")
-        return self._patched(joined, [*rows.columns, "coalesce(excluded, false) AS excluded"])
+        joined = rows.join(self.by_record, "uniqueid", "left")
+        return self._patched(joined, "patch", [*rows.columns, "coalesce(excluded, false) AS excluded"])
 
-    def _patched(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+    def _patched(self, rows: DataFrame, patch: str, columns: list[str]) -> DataFrame:
         return rows.selectExpr(
             *(
-                f"IF(map_contains_key(patch, '{column}'), patch['{column}'], {column}) AS {column}"
-                if column in self._correctable
+                f"IF(map_contains_key({patch}, '{column}'), {patch}['{column}'], {column}) AS {column}"
+                if column in self.form.declared and column != "uniqueid"
                 else column
                 for column in columns
             )
         )
 
 
-def _record_patches(rules: DataFrame, fields: set[str]) -> DataFrame:
-    """Per ``uniqueid``, whether it is ``excluded`` and the ``patch`` with the last value given for each field."""
-    counts = f"kind = 'record' AND fix.field IN ({', '.join(map(literal, sorted(fields)))})"
+def _record_patches(rules: DataFrame) -> DataFrame:
+    """Per form and ``uniqueid``, whether it is ``excluded`` and the ``patch`` with the last value of each field."""
     fixes = rules.where("kind IN ('record', 'exclusion')").selectExpr(
+        "form",
         "uniqueid",
         "rule_id",
         "kind = 'exclusion' AS excluded",
-        f"posexplode_outer(filter(correct_fields, fix -> {counts})) AS (place, fix)",
+        "posexplode_outer(filter(correct_fields, fix -> kind = 'record' AND fix.field IS NOT NULL)) AS (place, fix)",
     )
     return (
-        fixes.groupBy("uniqueid", "fix.field")
+        fixes.groupBy("form", "uniqueid", "fix.field")
         .agg(F.expr("max_by(fix, struct(rule_id, place)) AS fix"), F.expr("bool_or(excluded) AS excluded"))
-        .groupBy("uniqueid")
+        .groupBy("form", "uniqueid")
         .agg(F.expr("map_from_entries(collect_list(fix)) AS patch"), F.expr("bool_or(excluded) AS excluded"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from nightcatch.cleaning.corrections import Corrections
 from nightcatch.cleaning.silver import clean
 from nightcatch.forms import FORMS, Form
 from nightcatch.functions.text import any_blank, literal
-from nightcatch.operators.lookups import matching, repeated_keys
-from nightcatch.session import side_by_side
+from nightcatch.operators.frames import union_all
+from nightcatch.operators.lookups import matching, not_matching, repeated_keys
+from nightcatch.session import side_by_side, size_limit
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Draft, Version, read_paths
 from nightcatch.sources.workspace import materialize, scratch_space
@@ -20,18 +23,19 @@ class DuplicateKeyError(RuntimeError):
     """A silver table holds a complete physical key more than once."""
 
 
-def rebuild_silver(lake: Lake, rules: DataFrame) -> Version:
-    """Clean all forms of bronze and replace the silver layer as a whole."""
+def rebuild_silver(lake: Lake, rules: DataFrame, resolved: Mapping[Form, Corrections] | None = None) -> Version:
+    """Clean all forms of bronze and replace the silver layer as a whole.
+
+    Args:
+        resolved: The corrections that the rules come to, if the caller has them already.
+    """
     bronze = lake.bronze.current()
     raw = bronze.forms()
     with scratch_space(lake.spark), lake.silver.change(from_scratch=True) as silver:
-
-        def rebuild(form: Form) -> None:
-            silver.replace(form.name, clean(raw[form], Corrections(form, rules)))
-            verify_physical_key(form, silver.read(form.name), rules)
-
+        corrections = resolved or Corrections.of_forms(FORMS, rules)
         _note_sources(silver, bronze, _fingerprint(rules))
-        side_by_side(lake.spark, rebuild, FORMS)
+        side_by_side(lake.spark, lambda form: silver.replace(form.name, clean(raw[form], corrections[form])), FORMS)
+        verify_physical_keys(silver.forms(), rules)
     return silver
 
 
@@ -50,13 +54,16 @@ def update_silver(lake: Lake, rules: DataFrame) -> Version:
     if not any(gained.values()):
         return before
     with scratch_space(lake.spark), lake.silver.change() as silver:
+        new_rows = {form: read_paths(lake.spark, paths, form.schema) for form, paths in gained.items() if paths}
+        corrections = Corrections.of_forms(list(new_rows), rules)
 
-        def merge(form: Form) -> None:
-            new_rows = read_paths(lake.spark, gained[form], form.schema)
-            groups, rows = affected_rows(bronze.read(form.name, form.schema), new_rows, Corrections(form, rules))
-            silver.upsert(form.name, rows, groups.columns, replaced=groups)
+        def merge(form: Form) -> DataFrame:
+            groups, rows = affected_rows(bronze.read(form.name, form.schema), new_rows[form], corrections[form])
+            added = silver.upsert(form.name, rows, groups.columns, replaced=groups)
+            return matching(silver.read(form.name), added, ["uniqueid"])
 
-        side_by_side(lake.spark, merge, [form for form in FORMS if gained[form]])
+        verify_physical_keys(dict(zip(new_rows, side_by_side(lake.spark, merge, new_rows))), rules)
+        silver.compact(size_limit(lake.spark, "uncompactedBatches"))
         _note_sources(silver, bronze, fingerprint)
     return silver
 
@@ -82,18 +89,25 @@ def affected_rows(bronze: DataFrame, new_rows: DataFrame, corrections: Correctio
     return groups, matching(rows, groups, group, nulls_match=True)
 
 
-def verify_physical_key(form: Form, silver: DataFrame, rules: DataFrame) -> None:
-    """Raise :class:`DuplicateKeyError` if a complete physical key repeats.
+def verify_physical_keys(silver: Mapping[Form, DataFrame], rules: DataFrame) -> None:
+    """Raise :class:`DuplicateKeyError` if a complete physical key repeats in any of the forms.
 
     A record rule may set the location and so give two rows of one id the same key. That is a mistake in the rules
     and no reason to hold back the layer; the quality report shows it.
     """
-    repeated = repeated_keys(silver.where(~any_blank(form.physical_key)), form.physical_key)
-    if "clocation" in form.physical_key:
-        moves = f"form = {literal(form.name)} AND kind = 'record' AND array_contains(correct_fields.field, 'clocation')"
-        repeated = repeated.join(rules.where(moves), "uniqueid", "left_anti")
-    if (record := repeated.agg(F.min("uniqueid")).first()[0]) is not None:
-        raise DuplicateKeyError(f"Silver table {form.name} holds the key of {record!r} more than once.")
+    keys = union_all(
+        rows.where(~any_blank(form.physical_key)).selectExpr(
+            f"{literal(form.name)} AS form",
+            "uniqueid",
+            "clocation" if "clocation" in form.physical_key else "string(NULL) AS clocation",
+        )
+        for form, rows in silver.items()
+    )
+    moved = rules.where("kind = 'record' AND array_contains(correct_fields.field, 'clocation')")
+    repeated = repeated_keys(keys, keys.columns).withColumn("located", F.isnotnull("clocation"))
+    unexcused = not_matching(repeated, moved.withColumn("located", F.lit(True)), ["form", "uniqueid", "located"])
+    if first := unexcused.agg(F.min(F.struct("form", "uniqueid"))).first()[0]:
+        raise DuplicateKeyError(f"Silver table {first.form} holds the key of {first.uniqueid!r} more than once.")
 
 
 def _fingerprint(rules: DataFrame) -> str:

@@ -11,7 +11,6 @@ from nightcatch.cleaning.layer import rebuild_silver
 from nightcatch.cleaning.silver import clean
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, FORMS, HOUSEHOLD, INDOOR, MOSQUITO, OUTDOOR, PERSON, Form
 from nightcatch.operators.frames import union_all
-from nightcatch.session import side_by_side
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.study import Study
 from nightcatch.sources.workspace import output_folder
@@ -50,12 +49,9 @@ def silver_pheno_assay(spark: SparkSession, folder: str, output: str | None = No
 def silver_rebuild(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the silver layer, and account for every row of each form that did not reach it."""
     study = Study(spark, folder)
-    silver = rebuild_silver(Lake.over(study, output), study.rules()).forms()
-
-    def account(form: Form) -> DataFrame:
-        return removal_account(study.raw(form), silver[form], Corrections(form, study.rules()))
-
-    return union_all(side_by_side(spark, account, FORMS))
+    corrections = Corrections.of_forms(FORMS, study.rules())
+    silver = rebuild_silver(Lake.over(study, output), study.rules(), corrections).forms()
+    return union_all(removal_account(study.raw(form), silver[form], corrections[form]) for form in FORMS)
 
 
 def correction_rule_effects(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,19 +62,18 @@ def correction_rule_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_rule_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Where the session rules take each session that they name, from each location and from none."""
-    outcomes = chains.follow_chains(chains.session_steps(Study(spark, folder).rules()), "struct(patch, rules_applied)")
+    outcomes = chains.follow_chains(chains.session_steps(Study(spark, folder).rules()))
     starts = f"IF({chains.HAS_LOCATION}, array('{OUTDOOR}', '{INDOOR}', NULL), array(NULL))"
-    moved = f"{chains.HAS_LOCATION} AND map_contains_key(outcome.patch, 'clocation')"
     return (
         outcomes.selectExpr("*", f"explode({starts}) AS origin")
-        .selectExpr("form", "session_id", "origin", f"{chains.at_location('origin')} AS outcome")
+        .where(chains.covers("chain", "origin"))
         .selectExpr(
             "form",
             "session_id",
             "coalesce(origin, 'none') AS start_clocation",
-            "IF(outcome IS NULL, session_id, outcome.patch['session_id']) AS final_session_id",
-            f"IF({moved}, outcome.patch['clocation'], origin) AS final_clocation",
-            "coalesce(outcome.rules_applied, 0) AS rules_applied",
+            "IF(chain.rules_applied = 0, session_id, chain.patch['session_id']) AS final_session_id",
+            f"IF({chains.HAS_LOCATION}, {chains.location_after('chain.patch', 'origin')}, NULL) AS final_clocation",
+            "chain.rules_applied",
         )
     )
 
@@ -86,7 +81,7 @@ def session_rule_chains(spark: SparkSession, folder: str) -> DataFrame:
 def _silver_table(spark: SparkSession, folder: str, form: Form, output: str | None) -> DataFrame:
     study = Study(spark, folder)
     with Lake(spark, output_folder(spark, "lake", output)).silver.change() as silver:
-        silver.replace(form.name, clean(study.raw(form), Corrections(form, study.rules())))
+        silver.replace(form.name, clean(study.raw(form), Corrections.of(form, study.rules())))
         # The layer no longer stems from one state of bronze, so its next update has to be a rebuild.
         silver.notes.clear()
     return silver.read(form.name)

@@ -54,25 +54,30 @@ def clean(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     return rows.selectExpr(*(filled.get(column, column) for column in form.columns))
 
 
-def cleaned(study: Study, form: Form) -> DataFrame:
-    """The silver rows of one of a study's forms for checks and reports, without the ``ORIGIN_COLUMNS``.
+def cleaned_forms(study: Study, *forms: Form) -> dict[Form, DataFrame]:
+    """The silver rows of some of a study's forms for checks and reports, without the ``ORIGIN_COLUMNS``.
 
     These columns are a quarter of a row and rank last, so they never decide which answers survive. They cross the
     shuffles only in rows without a key, which they keep apart.
     """
-    keyless = any_blank_sql(form.physical_key)
-    slim = study.raw(form).withColumns({name: F.expr(f"IF({keyless}, {name}, NULL)") for name in ORIGIN_COLUMNS})
-    return clean(slim, Corrections(form, study.rules())).drop(*ORIGIN_COLUMNS)
+    corrections = Corrections.of_forms(forms, study.rules())
 
+    def slim_silver(form: Form) -> DataFrame:
+        keyless = any_blank_sql(form.physical_key)
+        slim = study.raw(form).withColumns({name: F.expr(f"IF({keyless}, {name}, NULL)") for name in ORIGIN_COLUMNS})
+        return clean(slim, corrections[form]).drop(*ORIGIN_COLUMNS)
 
-def cleaned_forms(study: Study, *forms: Form) -> dict[Form, DataFrame]:
-    """The silver rows of some of a study's forms, for a single job that reads each once or twice."""
-    return dict(zip(forms, side_by_side(study.spark, lambda form: cleaned(study, form), forms)))
+    return dict(zip(forms, side_by_side(study.spark, slim_silver, forms)))
+
+
+def cleaned(study: Study, form: Form) -> DataFrame:
+    """:func:`cleaned_forms` for a job that needs only one."""
+    return cleaned_forms(study, form)[form]
 
 
 def stored_silver(study: Study, *forms: Form) -> dict[Form, DataFrame]:
-    """The silver rows of some of a study's forms, computed side by side and stored for repeated reading."""
-    return dict(zip(forms, side_by_side(study.spark, lambda form: materialize(cleaned(study, form)), forms)))
+    """:func:`cleaned_forms`, computed side by side and stored for repeated reading."""
+    return dict(zip(forms, side_by_side(study.spark, materialize, cleaned_forms(study, *forms).values())))
 
 
 def _last_edited_without_gaps(records: DataFrame, form: Form, census: DataFrame) -> DataFrame:

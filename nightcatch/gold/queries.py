@@ -63,7 +63,7 @@ def gold_rebuild(
 
 def _gold_table(spark: SparkSession, folder: str, form: Form, output: str | None) -> DataFrame:
     study = Study(spark, folder)
-    silver = clean(study.raw(form), Corrections(form, study.rules()))
+    silver = clean(study.raw(form), Corrections.of(form, study.rules()))
     with Lake(spark, output_folder(spark, "lake", output)).gold.change() as gold:
         gold.replace(form.name, typed(form, materialize(silver) if form.serial_column else silver))
     return gold.read(form.name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import timedelta
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from nightcatch.cleaning import chains
 from nightcatch.cleaning.accounting import rule_effects
 from nightcatch.cleaning.corrections import Corrections
-from nightcatch.cleaning.layer import DuplicateKeyError, rebuild_silver, update_silver, verify_physical_key
+from nightcatch.cleaning.layer import DuplicateKeyError, rebuild_silver, update_silver, verify_physical_keys
 from nightcatch.cleaning.silver import clean, cleaned
 from nightcatch.forms import ASSAY, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.plain_sql import statements
@@ -25,7 +26,7 @@ SILVER_SQL = {
 
 
 def silver(spark, form, rows, *rules):
-    return clean(records(spark, form, *rows), Corrections(form, rule_table(spark, *rules)))
+    return clean(records(spark, form, *rows), Corrections.of(form, rule_table(spark, *rules)))
 
 
 def rename(form, old, new, **more):
@@ -73,9 +74,7 @@ def test_only_a_session_that_lost_a_person_is_renumbered(spark):
     }
 
 
-@pytest.mark.parametrize("short_list", [0, 1_000])
-def test_swaps_backward_chains_and_moved_locations(spark, configure, short_list):
-    configure({"spark.nightcatch.shortRuleList": short_list})
+def test_swaps_backward_chains_and_moved_locations(spark):
     rules = [
         *(rename(MOSQUITO, *pair) for pair in (("a", "spare"), ("b", "a"), ("spare", "b"), ("d", "e"), ("c", "d"))),
         rename(MOSQUITO, "m", "n", fixes={"clocation": "2", "hhid": "first", "chour": "3"}),
@@ -93,8 +92,10 @@ def test_swaps_backward_chains_and_moved_locations(spark, configure, short_list)
 
 def test_a_long_chain_is_followed_to_its_end(spark):
     rules = rule_table(spark, *(rename(HOUSEHOLD, f"s{link}", f"s{link + 1}") for link in range(300)))
-    ends = chains.follow_chains(chains.session_steps(rules), "struct(patch['session_id'], rules_applied)")
-    assert dict(values(ends, "session_id", "elsewhere")) == {f"s{link}": ("s300", 300 - link) for link in range(300)}
+    ends = chains.follow_chains(chains.session_steps(rules))
+    assert values(ends, "session_id", "chain.patch.session_id", "chain.rules_applied") == sorted(
+        (f"s{link}", "s300", 300 - link) for link in range(300)
+    )
     raw = records(spark, HOUSEHOLD, {"session_id": "s0"}, {"session_id": "s0"}, {"session_id": "s200"})
     assert values(rule_effects({HOUSEHOLD: raw}, rules), "matched_rows") == [2] * 200 + [3] * 100
 
@@ -103,7 +104,6 @@ def test_a_long_chain_is_followed_to_its_end(spark):
 def test_the_methods_for_large_data_give_the_same_rows_in_any_input_order(spark, configure, hostile, form):
     configure(
         {
-            "spark.nightcatch.shortRuleList": 0,
             "spark.nightcatch.hotGroupRows": 12,
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -111,14 +111,14 @@ def test_the_methods_for_large_data_give_the_same_rows_in_any_input_order(spark,
     )
     study = Study(spark, hostile)
     assert_matches_sql(
-        clean(study.raw(form).repartition(5), Corrections(form, study.rules())), hostile, SILVER_SQL[form]
+        clean(study.raw(form).repartition(5), Corrections.of(form, study.rules())), hostile, SILVER_SQL[form]
     )
 
 
 @pytest.mark.parametrize("form", FORMS, ids=lambda form: form.name)
 def test_cleaning_reads_once_and_shuffles_once_per_key(spark, sample, form):
     plan = cleaned(Study(spark, sample), form)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1
+    assert plan.count(f"{form.name}.parquet") == 1
     assert plan.count("Exchange hashpartitioning") == (2 if form.logical_key else 1)
 
 
@@ -160,9 +160,52 @@ def test_an_error_in_one_form_keeps_the_whole_earlier_layer(spark, lake, tmp_pat
 
 
 def test_a_repeated_physical_key_is_noticed(spark):
-    verify_physical_key(MOSQUITO, records(spark, MOSQUITO, *[{"uniqueid": ""}] * 2), rule_table(spark))
+    verify_physical_keys({MOSQUITO: records(spark, MOSQUITO, *[{"uniqueid": ""}] * 2)}, rule_table(spark))
     with pytest.raises(DuplicateKeyError, match="'a'"):
-        verify_physical_key(MOSQUITO, records(spark, MOSQUITO, *[{"uniqueid": "a"}] * 2), rule_table(spark))
+        verify_physical_keys({MOSQUITO: records(spark, MOSQUITO, *[{"uniqueid": "a"}] * 2)}, rule_table(spark))
+
+
+def test_a_merge_verifies_the_keys_that_it_adds(spark, lake):
+    add_to_bronze(lake, MOSQUITO, {"uniqueid": "a", "mosq_barcode": "one"})
+    update_silver(lake, rule_table(spark))
+    with lake.silver.change() as tampered:
+        tampered.append(MOSQUITO.name, records(spark, MOSQUITO, {"uniqueid": "b", "mosq_barcode": "stray"}))
+    add_to_bronze(lake, MOSQUITO, {"uniqueid": "b", "mosq_barcode": "two"})
+    with pytest.raises(DuplicateKeyError, match="'b'"):
+        update_silver(lake, rule_table(spark))
+    assert lake.silver.current().number == tampered.number
+
+
+def test_locations_are_carried_only_along_the_chains_that_name_them(spark):
+    located = [rename(MOSQUITO, f"a{number}", "b", clocation=f"place {number}") for number in range(100)]
+    plain = [rename(MOSQUITO, f"c{number}", "d") for number in range(100)]
+    assert chains.follow_chains(chains.session_steps(rule_table(spark, *located, *plain))).count() == 2 * 100 + 100
+
+
+def test_tangled_rules_equal_applying_them_one_by_one(spark):
+    draw, sessions, places = random.Random(0), list("abcdef"), ["1", "2", "3", None]
+    rules = [
+        rename(
+            MOSQUITO,
+            *draw.choices(sessions, k=2),
+            clocation=draw.choice(places),
+            fixes=draw.choice([None, None, {"clocation": draw.choice(places)}, {"chour": str(number)}]),
+        )
+        for number in range(60)
+    ]
+    rows = [{"uniqueid": f"{s}{at}", "session_id": s, "clocation": at} for s in sessions for at in [*places, "9"]]
+    expected, matched = [row | {"chour": None} for row in rows], []
+    for entry in rules:
+        named = (row for row in expected if row["session_id"] == entry["session_id"])
+        hits = [row for row in named if entry["clocation"] in (None, row["clocation"])]
+        matched.append(len(hits))
+        for row in hits:
+            row["session_id"] = entry["correct_session_id"]
+            row.update((fix["field"], fix["value"]) for fix in entry["correct_fields"] or [])
+    found = silver(spark, MOSQUITO, rows, *rules)
+    assert values(found, *expected[0]) == sorted(tuple(row.values()) for row in expected)
+    effects = rule_effects({MOSQUITO: records(spark, MOSQUITO, *rows)}, rule_table(spark, *rules))
+    assert values(effects, "rule_id", "matched_rows") == list(enumerate(matched, start=1))
 
 
 def test_rules_can_be_kept_as_json(spark, tmp_path):
