@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from nightcatch.functions.text import literal
@@ -10,41 +14,82 @@ from nightcatch.sources.layers import Version, checked_name
 
 
 def publish(lake: Lake, database: str | None = None) -> Version:
-    """Copy every gold table to the stable layer, all together.
+    """Copy every gold table to the stable layer, all together or not at all.
 
     Args:
         database: If given, each table is also kept in this database of the Spark catalog. An existing table is
-            pointed at the new rows and not dropped, so views and grants on it keep working. The catalog is touched
-            only after all rows are safely stored.
+            pointed at the new rows and not dropped, so views and grants on it keep working. All targets are checked
+            first, then the rows are stored, then the catalog is changed, and the layer is committed last. On any
+            error the catalog is put back as it was.
 
     Raises:
-        ValueError: If a gold table no longer starts with the columns that its catalog table has. Nothing has
-            changed then; new columns at the end are simply added.
+        ValueError: If a target is no external table, or gold no longer starts with the columns that it has. New
+            columns at the end are simply added.
     """
     spark, gold = lake.spark, lake.gold.current()
-    in_catalog = {} if database is None else {name: f"`{checked_name(database)}`.`{name}`" for name in gold.tables}
-    new_columns = {
-        name: _new_columns(table, spark.table(table).schema, gold.schema(name))
-        for name, table in in_catalog.items()
-        if spark.catalog.tableExists(table)
-    }
-    with lake.stable.change() as stable:
-        stable.replace_all({name: gold.read(name) for name in gold.tables})
-    if in_catalog:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(f'{lake.root}/catalog')}")
-    for name, table in in_catalog.items():
-        (path,) = stable.paths(name)
-        if name not in new_columns:
-            spark.catalog.createTable(table, path=path, source="parquet", schema=stable.schema(name).toNullable())
-            continue
-        if new_columns[name]:
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new_columns[name])})")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(path)}")
+    names = {} if database is None else {name: f"`{checked_name(database)}`.`{name}`" for name in gold.tables}
+    targets = {name: _Target.checked(spark, table, gold.schema(name)) for name, table in names.items()}
+    with ExitStack() as until_committed:
+        # The inner stack restores the catalog before a failed change removes the rows that it points at.
+        with lake.stable.change() as stable, ExitStack() as undo:
+            stable.replace_all({name: gold.read(name) for name in gold.tables})
+            if targets:
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(f'{lake.root}/catalog')}")
+            for name, target in targets.items():
+                target.point_at(*stable.paths(name), undo)
+            for target in targets.values():
+                target.add_columns(undo)
+            until_committed.push(undo.pop_all())
+        until_committed.pop_all()
     return stable
 
 
-def _new_columns(table: str, published: StructType, due: StructType) -> list[str]:
-    old, new = ([f"`{field.name}` {field.dataType.simpleString()}" for field in schema] for schema in (published, due))
-    if new[: len(old)] != old:
-        raise ValueError(f"Gold no longer has the columns of {table}. Drop that table to publish the new ones.")
-    return new[len(old) :]
+@dataclass(frozen=True)
+class _Target:
+    """A catalog table with the schema that is ``due``, and with its ``published`` schema and location if it exists."""
+
+    spark: SparkSession
+    table: str
+    due: StructType
+    published: StructType | None = None
+    location: str | None = None
+
+    @classmethod
+    def checked(cls, spark: SparkSession, table: str, due: StructType) -> _Target:
+        if not spark.catalog.tableExists(table):
+            return cls(spark, table, due)
+        facts = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        if facts["Type"] != "EXTERNAL":
+            raise ValueError(f"{table} exists and is no external table, so it cannot be pointed at published rows.")
+        published = spark.table(table).schema
+        if _definitions(due)[: len(published)] != _definitions(published):
+            raise ValueError(f"Gold no longer has the columns of {table}. Drop that table to publish the new ones.")
+        return cls(spark, table, due, published, facts["Location"])
+
+    def point_at(self, path: str, undo: ExitStack) -> None:
+        if self.published is None:
+            undo.callback(self._drop)
+            self._create(path, self.due)
+        else:
+            undo.callback(self._relocate, self.location)
+            self._relocate(path)
+
+    def add_columns(self, undo: ExitStack) -> None:
+        if self.published is not None and (added := _definitions(self.due)[len(self.published) :]):
+            self.spark.sql(f"ALTER TABLE {self.table} ADD COLUMNS ({', '.join(added)})")
+            # The catalog cannot drop a column. Dropping an external table leaves its files and its views alone.
+            undo.callback(self._create, self.location, self.published)
+            undo.callback(self._drop)
+
+    def _create(self, path: str, schema: StructType) -> None:
+        self.spark.catalog.createTable(self.table, path=path, source="parquet", schema=schema.toNullable())
+
+    def _relocate(self, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {literal(path)}")
+
+    def _drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
+
+def _definitions(schema: StructType) -> list[str]:
+    return [f"`{field.name}` {field.dataType.simpleString()}" for field in schema]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from nightcatch.forms import COLLECTION, FORMS, MOSQUITO, PERSON
 from nightcatch.gold.layer import rebuild_gold, typed
 from nightcatch.gold.publish import publish
+from nightcatch.sources.storage import Storage
 from tests.support import drop_files, frame, records, values
 
 
@@ -105,3 +107,34 @@ def test_views_follow_each_publication_and_survive_a_failed_one(spark, lake, tmp
     assert values(spark.table("analysts.total"), "n") == [5]
     with pytest.raises(ValueError, match="not a valid name"):
         publish(lake, "drop; table")
+
+
+@pytest.mark.parametrize(
+    ("database", "failing"), [("at_move", "`c` SET LOCATION"), ("at_widening", "`c` ADD COLUMNS"), ("at_commit", None)]
+)
+def test_a_publication_that_fails_midway_leaves_everything_as_it_was(spark, lake, monkeypatch, database, failing):
+    def sql_that_fails_once(statement: str, run=spark.sql):
+        if failing in statement:
+            monkeypatch.undo()
+            raise OSError("made up")
+        return run(statement)
+
+    with lake.gold.change() as gold:
+        gold.replace_all(dict.fromkeys("ac", frame(spark, "n int", (1,))))
+    publish(lake, database)
+    spark.sql(f"CREATE VIEW {database}.both AS SELECT n FROM {database}.a UNION ALL SELECT n FROM {database}.c")
+    with lake.gold.change() as gold:
+        gold.replace_all(dict.fromkeys("abc", frame(spark, "n int, note string", (2, "new"))))
+    if failing:
+        monkeypatch.setattr(spark, "sql", sql_that_fails_once)
+    else:
+        monkeypatch.setattr(Storage, "create_text", Mock(side_effect=OSError("made up")))
+    with pytest.raises(OSError, match="made up"):
+        publish(lake, database)
+    monkeypatch.undo()
+
+    assert [values(spark.table(f"{database}.{name}")) for name in ("a", "c", "both")] == [[(1,)], [(1,)], [(1,), (1,)]]
+    assert not spark.catalog.tableExists(f"{database}.b")
+    assert values(lake.stable.current().row_counts()) == [("a", 1), ("c", 1)]
+    publish(lake, database)
+    assert values(spark.table(f"{database}.both"), "n") == [2, 2]
