@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,7 @@ from nightcatch.sources.storage import Storage
 from nightcatch.streaming.batches import start
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SWEEP_SECONDS = 3600
 
 
 def ingest_archives(
@@ -20,14 +23,20 @@ def ingest_archives(
     """Append every readable archive to bronze and its manifest exactly once, and quarantine the others.
 
     The stream carries only names; tasks open the files. It looks at a name once, so an upload should get its final
-    name when it is complete. Spark's file source never reports empty files, so each batch looks for those itself.
+    name when it is complete. Spark's file source never reports empty files. The first batch looks for those itself,
+    and after it one batch an hour.
     """
     spark = lake.spark
     root = Storage(spark, drop.path).qualified(drop.path)
+    next_sweep = time.monotonic()
 
     def load(arrivals: DataFrame, _: int) -> None:
-        failed_uploads = drop.list(spark).where("size = 0").drop("size")
-        append_to_bronze(lake, drop.describe(arrivals).unionByName(failed_uploads))
+        nonlocal next_sweep
+        files = drop.describe(arrivals)
+        if time.monotonic() >= next_sweep:
+            files = files.unionByName(drop.list(spark).where("size = 0").drop("size"))
+            next_sweep = time.monotonic() + _SWEEP_SECONDS
+        append_to_bronze(lake, files)
 
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     files = spark.readStream.load(

@@ -2,49 +2,94 @@
 
 from __future__ import annotations
 
+import operator
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from nightcatch.forms import LANDING_CATCH
 from nightcatch.functions.text import day
 from nightcatch.operators.days import with_spells
 from nightcatch.operators.lookups import lookup, matching
 from nightcatch.protocol import Protocol
-from nightcatch.sources.layers import Draft, Layer
+from nightcatch.session import side_by_side, size_limit
+from nightcatch.sources.layers import Draft, Layer, read_paths
+from nightcatch.sources.storage import Storage
+from nightcatch.sources.workspace import materialize
 from nightcatch.streaming.batches import maintain
 
 VISITS = "visits"
 COLLECTION_ROUNDS = "collection_rounds"
 
+_VISIT = ("mrccode", "day", "hhid")
+_VISITS_SCHEMA = "mrccode string, day date, hhid string, records bigint"
+_MONTH = "date_format(day, 'yyyy_MM')"
+
 
 def maintain_collection_rounds(
     collections: DataFrame, layer: Layer, protocol: Protocol, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``collection_rounds`` current, with each round's days, nights, households and records.
 
-    The table ``visits`` counts records per site, day and household. A batch adds to it and regroups the sites that
-    it mentions, so a late night that bridges a gap joins the rounds on both sides.
+    The tables ``visits_YYYY_MM`` count the records per site, day and household. A batch recounts only the rounds that
+    its days touch, from the months of those rounds. A late night that bridges a gap joins the rounds on both sides.
     """
+    gap = protocol.round_gap_days
     catches = (
         collections.where(f"datasource = '{LANDING_CATCH}' AND mrccode IS NOT NULL")
-        .select("mrccode", day("dateofcollection").alias("day"), "hhid")
+        .select("mrccode", day("dateofcollection").alias("day"), "hhid", F.lit(1).cast("long").alias("records"))
         .where("day IS NOT NULL")
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append(VISITS, batch.groupBy("mrccode", "day", "hhid").agg(F.count("*").alias("records")))
-        visits = matching(draft.read(VISITS), batch, ["mrccode"])
-        spells = with_spells(visits.select("mrccode", "day").distinct(), ["mrccode"], protocol.round_gap_days)
-        regrouped = (
-            lookup(visits, spells, ["mrccode", "day"], "inner")
-            .groupBy("mrccode", "first_day", "last_day")
-            .agg(
-                F.expr("max(day_in_spell) AS nights"),
-                F.expr("count(DISTINCT hhid) AS households"),
-                F.expr("sum(records) AS records"),
-            )
-        )
-        draft.upsert(COLLECTION_ROUNDS, regrouped, ["mrccode"], replaced=batch)
+        visits, touched = batch, None
+        if COLLECTION_ROUNDS in draft.tables:
+            within_reach = _each_day(draft.read(COLLECTION_ROUNDS), gap)
+            touched = materialize(matching(within_reach, batch, ["mrccode", "day"]).drop("day"))
+            visits = batch.unionByName(_stored_visits(draft, _each_day(touched, 0)))
+        recount = partial(draft.upsert, COLLECTION_ROUNDS, _counted(visits, gap), ["mrccode", "first_day"], touched)
+        side_by_side(layer.spark, operator.call, [recount, partial(_add_visits, draft, batch)])
 
     return maintain(catches, layer, apply, every)
+
+
+def _each_day(spells: DataFrame, margin: int) -> DataFrame:
+    days = f"explode(sequence(first_day - {margin}, last_day + {margin})) AS day"
+    return spells.selectExpr("mrccode", "first_day", "last_day", days)
+
+
+def _stored_visits(draft: Draft, days: DataFrame) -> DataFrame:
+    # The calendar bounds the number of months.
+    months = days.selectExpr(_MONTH).distinct().collect()
+    paths = [path for (month,) in months for path in draft.paths(f"{VISITS}_{month}")]
+    return matching(read_paths(draft.spark, paths, StructType.fromDDL(_VISITS_SCHEMA)), days, ["mrccode", "day"])
+
+
+def _add_visits(draft: Draft, batch: DataFrame) -> None:
+    def summed(visits: DataFrame) -> DataFrame:
+        return visits.groupBy(*_VISIT).agg(F.sum("records").alias("records"))
+
+    folder = f"{draft.folder}/{VISITS}"
+    summed(batch).withColumn("month", F.expr(_MONTH)).write.parquet(folder, partitionBy="month")
+    for name in Storage(draft.spark, folder).names(folder):
+        if name.startswith("month="):
+            table = name.replace("month=", f"{VISITS}_")
+            draft.adopt(table, StructType.fromDDL(_VISITS_SCHEMA), [*draft.paths(table), f"{folder}/{name}"])
+            if len(draft.paths(table)) > size_limit(draft.spark, "uncompactedBatches"):
+                draft.replace(table, summed(draft.read(table)))
+
+
+def _counted(visits: DataFrame, gap: int) -> DataFrame:
+    spells = with_spells(visits.select("mrccode", "day").distinct(), ["mrccode"], gap)
+    return (
+        lookup(visits, spells, ["mrccode", "day"], "inner")
+        .groupBy("mrccode", "first_day", "last_day")
+        .agg(
+            F.expr("max(day_in_spell) AS nights"),
+            F.expr("count(DISTINCT hhid) AS households"),
+            F.expr("sum(records) AS records"),
+        )
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import create_autospec
 
 from nightcatch.forms import COLLECTION, MOSQUITO
 from nightcatch.ingest.bronze import MANIFEST, records_per_archive
@@ -68,6 +69,24 @@ def test_a_late_night_joins_the_rounds_on_both_sides(spark, tmp_path):
     ]
 
 
+def test_a_night_is_counted_without_the_visits_of_distant_months(spark, configure, tmp_path):
+    configure({"spark.nightcatch.uncompactedBatches": 1})
+    layer = Layer(spark, str(tmp_path / "tables"))
+
+    def run(*days):
+        entries = [{"mrccode": "1", "datasource": "1", "dateofcollection": f"2026-{day}", "hhid": "a"} for day in days]
+        maintain_collection_rounds(arrive(spark, tmp_path, COLLECTION, *entries), layer, SEASON_2026).awaitTermination()
+
+    run("05-10", "06-30", "07-01")
+    for file in local(*layer.current().paths("visits_2026_05")).glob("*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    run("07-01", "07-03")
+    assert values(layer.current().read(COLLECTION_ROUNDS), "first_day", "nights", "households", "records") == [
+        (date(2026, 5, 10), 1, 1, 1), (date(2026, 6, 30), 3, 1, 4)
+    ]
+    assert values(layer.current().read("visits_2026_07"), "records") == [1, 2]
+
+
 def test_a_table_of_many_small_batches_is_compacted(spark, configure, tmp_path):
     configure({"spark.nightcatch.uncompactedBatches": 2})
     layer = Layer(spark, str(tmp_path / "tables"))
@@ -97,9 +116,12 @@ def test_a_session_is_reconciled_whichever_side_comes_first(spark, tmp_path):
     assert run([("9", "2026-05-01")], ["b"]) == [(2, 2, "match")]
     at_once = reconcile(*(spark.read.parquet(str(tmp_path / form.name)) for form in (COLLECTION, MOSQUITO)))
     assert_same_rows(layer.current().read(SESSIONS), at_once)
+    assert "RocksDB" in (local(layer.root) / "_progress/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_each_archive_is_loaded_once_and_bad_ones_do_not_stop_the_stream(lake, tmp_path):
+def test_each_archive_is_loaded_once_and_bad_ones_do_not_stop_the_stream(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(UploadFolder, "list", create_autospec(UploadFolder.list, side_effect=UploadFolder.list))
     content = archive(ento_mosquito=[{"uniqueid": "a"}, {"uniqueid": "a"}, {"uniqueid": ""}])
 
     def run(files):
@@ -114,3 +136,4 @@ def test_each_archive_is_loaded_once_and_bad_ones_do_not_stop_the_stream(lake, t
     assert values(records_per_archive(bronze)) == [(archive_name(device), MOSQUITO.name, 3, 1) for device in (1, 3)]
     assert values(bronze.read(MANIFEST), "community") == ["", "A %"]
     assert sorted(file.name for file in local(lake.quarantine).iterdir()) == [archive_name(2), archive_name(4)]
+    assert UploadFolder.list.call_count == 2
