@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightcatch.forms import INDOOR, LANDING_CATCH, OUTDOOR
 from nightcatch.functions.text import day, integer, literal
 from nightcatch.operators.lookups import lookup
+from nightcatch.operators.quantiles import histogram_with_quantiles
 from nightcatch.protocol import Protocol
 from nightcatch.quality.group_checks import EACH_CATCH, FENCE_RANGES, FEWEST_CATCHES
 from nightcatch.sites import at_sites
@@ -30,6 +31,12 @@ MOST_PASSES = 1_000
 # A catch this many standard deviations above the usual is worth a second look.
 SURPRISING_EXCESS = 4
 
+# The standard deviation of a normal distribution over its median absolute deviation.
+DEVIATIONS_PER_MEDIAN = 1.4826
+
+# A catch of this many times its site's median is taken for a slip of the finger.
+GROSS_FACTOR = 50
+
 _AT_KNOWN_LOCATION = f"clocation IN ('{OUTDOOR}', '{INDOOR}')"
 
 
@@ -95,15 +102,25 @@ def with_usual_catch(rows: DataFrame, factors: DataFrame) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({', '.join(learned)})", f"{' * '.join(learned)} AS usual_catch")
 
 
+def without_gross_outliers(catches: DataFrame) -> DataFrame:
+    """The catches that are not so far above their site's median that a single one would bend the baseline."""
+    histogram = histogram_with_quantiles(catches, ["mrccode"], "females", {"median": 0.5})
+    plausible = histogram.where(f"females <= {GROSS_FACTOR} * (median + 1)")
+    return lookup(catches, plausible.select("mrccode", "females"), ["mrccode", "females"], "left_semi")
+
+
 def surprising_catches(catches: DataFrame, factors: DataFrame) -> DataFrame:
     """The catches that lie far above what is usual for their site, month and location.
 
-    Mosquitoes come in swarms, so catches scatter more than a Poisson count would. ``excess`` is therefore measured
-    in standard deviations as they are observed over the whole study.
+    Catches are compared by their square roots, on which counts scatter about equally whatever their mean. Mosquitoes
+    come in swarms, so they scatter more than a Poisson count would. ``excess`` is therefore measured in standard
+    deviations as the study's median absolute residual gives them, which no outlier can inflate.
     """
-    residual = F.expr("try_divide(females - usual_catch, sqrt(usual_catch))")
-    scored = with_usual_catch(catches, factors).withColumn("residual", residual)
-    scatter = scored.selectExpr("greatest(1, sqrt(avg(residual * residual)))").scalar()
+    residual = F.expr("2 * (sqrt(females) - sqrt(usual_catch))")
+    scored = materialize(with_usual_catch(catches, factors).withColumn("residual", residual))
+    distances = scored.selectExpr("round(abs(residual), 2) AS distance")
+    medians = histogram_with_quantiles(distances, [], "distance", {"median": 0.5})
+    scatter = medians.selectExpr(f"greatest(1, {DEVIATIONS_PER_MEDIAN} * max(median))").scalar()
     return (
         scored.withColumn("excess", F.col("residual") / scatter)
         .where(f"excess > {SURPRISING_EXCESS}")

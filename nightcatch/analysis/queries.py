@@ -18,7 +18,8 @@ from nightcatch.sources.workspace import materialize, output_folder
 def hourly_biting_rates(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """Mosquitoes per landing-catch session by site, location and hour."""
     study = Study(spark, folder)
-    return exposure.biting_rates(cleaned(study, COLLECTION), cleaned(study, MOSQUITO), study.sites(), protocol)
+    silver = cleaned_forms(study, COLLECTION, MOSQUITO)
+    return exposure.biting_rates(silver[COLLECTION], silver[MOSQUITO], study.sites(), protocol)
 
 
 def net_use_exposure(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
@@ -31,8 +32,8 @@ def net_use_exposure(spark: SparkSession, folder: str, protocol: Protocol = SEAS
 
 def insecticide_mortality(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled mortality by district and insecticide."""
-    study = Study(spark, folder)
-    return pooled_mortality(typed(ASSAY, cleaned(study, ASSAY)), cleaned(study, ASSAY_SITE))
+    silver = cleaned_forms(Study(spark, folder), ASSAY, ASSAY_SITE)
+    return pooled_mortality(typed(ASSAY, silver[ASSAY]), silver[ASSAY_SITE])
 
 
 def approx_count_fences(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,4 +59,5 @@ def unusual_catches(spark: SparkSession, folder: str, protocol: Protocol = SEASO
     """The landing catches that lie far above the seasonal baseline, which also covers households new to the study."""
     study = Study(spark, folder)
     catches = materialize(baselines.landing_catches(cleaned(study, COLLECTION), study.sites(), protocol))
-    return baselines.surprising_catches(catches, materialize(baselines.fit_factors(baselines.catch_totals(catches))))
+    factors = baselines.fit_factors(baselines.catch_totals(baselines.without_gross_outliers(catches)))
+    return baselines.surprising_catches(catches, materialize(factors))

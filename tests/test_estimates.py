@@ -135,3 +135,17 @@ def test_a_mistyped_catch_stands_out_where_an_equally_large_real_one_does_not(sp
     )
     factors = baselines.fit_factors(baselines.catch_totals(catches))
     assert values(baselines.surprising_catches(catches, factors), "session_id") == ["typo"]
+
+
+def test_a_wild_typo_at_one_site_hides_no_unusual_catch_at_any(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    usual = [(site, count) for site in "123" for count in draw.poisson(6, 100)]
+    rows = [
+        {"mrccode": site, "session_id": str(number), "uniqueid": str(number), "numfanoph": str(count)}
+        | {"datasource": "1", "clocation": "1", "dateofcollection": f"2026-0{5 + number % 2}-04"}
+        for number, (site, count) in enumerate([*usual, ("1", 40), ("2", 45), ("2", 9999)])
+    ]
+    sites = [{"mrccode": site, "site": site, "aspiration": False} for site in "123"]
+    found = queries.unusual_catches(spark, write_study(tmp_path, ento_collection=rows, study_sites=sites))
+    assert values(found, "mrccode", "females") == [("1", 40), ("2", 45), ("2", 9999)]
+    assert values(found, "usual_catch") == pytest.approx([6.4] * 3, abs=1)
