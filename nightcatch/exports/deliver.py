@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightcatch.exports import first_nights
 from nightcatch.forms import COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.functions.text import literal
-from nightcatch.operators.frames import count_rows, empty, union_all
+from nightcatch.operators.frames import empty, union_all
 from nightcatch.operators.lookups import matching, not_matching
 from nightcatch.session import side_by_side
 from nightcatch.sources.deliveries import Delivery, deliver, folder_name
@@ -24,6 +24,8 @@ from nightcatch.sources.workspace import materialize
 
 _CONTENTS = "export_name string, header string, row_count bigint"
 
+ReadBack = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class VisitSelection:
@@ -52,26 +54,35 @@ class VisitDelivery:
     """A finished delivery of first nights.
 
     Attributes:
-        contents: Each export's name, header and number of records, read from the files.
         mosquitoes: The delivered mosquito rows of all methods.
+        read_backs: For each export, a way to describe it from its files.
     """
 
-    contents: DataFrame
     mosquitoes: DataFrame
+    read_backs: Sequence[ReadBack]
+
+    @property
+    def contents(self) -> DataFrame:
+        """Each export's name, header and number of records, read from the files."""
+        spark = self.mosquitoes.sparkSession
+        described = side_by_side(spark, operator.call, self.read_backs)
+        return union_all([empty(spark, StructType.fromDDL(_CONTENTS)), *described])
 
 
 def deliver_gold(gold: Version, root: str, as_of: date) -> DataFrame:
     """Deliver every gold form that has rows. Returns each export's name, header, records and non-empty cells."""
     spark = gold.spark
-    tables = {form: gold.read(form.name, form.gold_schema) for form in FORMS}
+    nothing = empty(spark, StructType.fromDDL(f"{_CONTENTS}, filled_cells bigint"))
 
     def export(form: Form) -> DataFrame:
+        rows = gold.read(form.name, form.gold_schema)
+        if rows.isEmpty():
+            return nothing
         filled = " + ".join(f"IF({column} != '', 1, 0)" for column in form.gold_schema.names)
-        return _export(delivery, f"{form.name}.csv", tables[form], f"sum({filled}) AS filled_cells")
+        return _export(delivery, f"{form.name}.csv", rows, f"sum({filled}) AS filled_cells")()
 
     with deliver(spark, root, f"gold_{as_of}") as delivery:
-        contents = side_by_side(spark, export, _with_rows(spark, tables))
-    return union_all([empty(spark, StructType.fromDDL(f"{_CONTENTS}, filled_cells bigint")), *contents])
+        return union_all(side_by_side(spark, export, FORMS))
 
 
 def deliver_visits(
@@ -79,72 +90,85 @@ def deliver_visits(
 ) -> VisitDelivery:
     """Deliver the first nights: collections and mosquitoes by method, households, persons and the partial households.
 
+    Each form is read once and narrowed to the selection before anything is stored, so it need not be stored itself.
     A form without any silver row has no export, and neither has its child form.
     """
     spark = sites.sparkSession
-    all_collections = selection.restrict(silver[COLLECTION])
-    collections, households, labels = side_by_side(
-        spark,
-        materialize,
-        [
-            first_nights.first_collections(all_collections, selection.nights),
-            first_nights.first_observations(selection.restrict(silver[HOUSEHOLD]), selection.nights),
-            first_nights.with_label(all_collections).select("label").distinct(),
-        ],
-    )
-    mosquitoes, order = first_nights.caught_in(collections, silver[MOSQUITO]), []
-    if selection.zero_fill_hours is not None:
-        filled = first_nights.zero_filled(collections, mosquitoes, selection.zero_fill_hours, selection.hours_by_label)
-        mosquitoes, order = materialize(filled), ["session_id", "chour", "mosqnum"]
-    persons = first_nights.observed_in(households, silver[PERSON])
-    dropouts = first_nights.partial_households(collections, sites).withColumn("nights", F.array_join("nights", ", "))
-    present = _with_rows(spark, {form: silver[form] for form in (COLLECTION, MOSQUITO, HOUSEHOLD, PERSON)})
-    with deliver(spark, root, name) as delivery:
+
+    def has_rows(form: Form, selected: DataFrame) -> bool:
+        return not (selected.isEmpty() and silver[form].isEmpty())
+
+    def at_chosen_sites(form: Form) -> DataFrame:
+        return materialize(selection.restrict(silver[form]).select(*first_nights.export_columns(form)))
+
+    def catches() -> VisitDelivery:
+        all_nights = at_chosen_sites(COLLECTION)
+        methods = first_nights.with_label(all_nights).select("label").distinct()
+        selected = first_nights.first_collections(all_nights, selection.nights)
+        collections, labels = side_by_side(spark, materialize, [selected, methods])
+        caught = materialize(first_nights.caught_in(collections, silver[MOSQUITO]))
+        mosquitoes, order = caught, []
+        if (hours := selection.zero_fill_hours) is not None:
+            filled = first_nights.zero_filled(collections, caught, hours, selection.hours_by_label)
+            mosquitoes, order = materialize(filled), ["session_id", "chour", "mosqnum"]
+        dropouts = first_nights.partial_households(collections, sites)
+        dropouts = dropouts.withColumn("nights", F.array_join("nights", ", "))
         writes = [partial(delivery.write, "partial_households.csv", dropouts, order_by=["mrccode", "hhid"])]
-        if COLLECTION in present:
+        if has_rows(COLLECTION, all_nights):
             writes.append(partial(_export_by_label, delivery, "collection", collections, labels))
-            if MOSQUITO in present:
+            if has_rows(MOSQUITO, caught):
                 writes.append(partial(_export_by_label, delivery, "mosquito", mosquitoes, labels, order))
-        if HOUSEHOLD in present:
-            writes.append(partial(_export, delivery, f"{HOUSEHOLD.name}.csv", households))
-            if PERSON in present:
-                writes.append(partial(_export, delivery, f"{PERSON.name}.csv", persons))
-        _, *contents = side_by_side(spark, operator.call, writes)
-    return VisitDelivery(union_all([empty(spark, StructType.fromDDL(_CONTENTS)), *contents]), mosquitoes)
+        _, *read_backs = side_by_side(spark, operator.call, writes)
+        return VisitDelivery(mosquitoes, read_backs)
+
+    def observations() -> list[ReadBack]:
+        all_nights = at_chosen_sites(HOUSEHOLD)
+        if not has_rows(HOUSEHOLD, all_nights):
+            return []
+        households = materialize(first_nights.first_observations(all_nights, selection.nights))
+        persons = materialize(first_nights.observed_in(households, silver[PERSON]))
+        exports = {HOUSEHOLD: households} | ({PERSON: persons} if has_rows(PERSON, persons) else {})
+        return [_export(delivery, f"{form.name}.csv", rows) for form, rows in exports.items()]
 
+    with deliver(spark, root, name) as delivery:
+        of_catches, of_observations = side_by_side(spark, operator.call, [catches, observations])
+    return VisitDelivery(of_catches.mosquitoes, [*of_catches.read_backs, *of_observations])
 
-def _with_rows(spark: SparkSession, tables: Mapping[Form, DataFrame]) -> list[Form]:
-    counts = dict(count_rows(spark, {form.name: rows for form, rows in tables.items()}).collect())
-    return [form for form in tables if counts[form.name]]
 
+def _export(delivery: Delivery, name: str, rows: DataFrame, *measures: str) -> ReadBack:
+    def read_back() -> DataFrame:
+        written = delivery.read(name)
+        header = literal(",".join(written.columns))
+        return written.selectExpr(
+            f"{literal(name)} AS export_name", f"{header} AS header", "count(*) AS row_count", *measures
+        )
 
-def _export(delivery: Delivery, name: str, rows: DataFrame, *measures: str) -> DataFrame:
     delivery.write(name, rows)
-    written = delivery.read(name)
-    header = literal(",".join(written.columns))
-    return written.selectExpr(
-        f"{literal(name)} AS export_name", f"{header} AS header", "count(*) AS row_count", *measures
-    )
+    return read_back
 
 
 def _export_by_label(
     delivery: Delivery, kind: str, rows: DataFrame, labels: DataFrame, order: Sequence[str] = ()
-) -> DataFrame:
+) -> ReadBack:
     """Write the exports of all methods in one job. A method without rows still gets its header."""
+
+    def read_back() -> DataFrame:
+        if labels.isEmpty():
+            return empty(delivery.spark, StructType.fromDDL(_CONTENTS))
+        written = delivery.read(kind, split_by=["export"])
+        counts = written.groupBy("export").agg(F.count("*").alias("records"))
+        return (
+            labels.withColumn("export", folder_name(name))
+            .join(counts, "export", "left")
+            .selectExpr(
+                f"{name} AS export_name",
+                f"{literal(','.join(written.drop('export').columns))} AS header",
+                "coalesce(records, 0) AS row_count",
+            )
+        )
+
     name = f"label || '_{kind}.csv'"
     columns = rows.drop("label").columns
     delivery.write(kind, rows, columns=columns, split_by={"export": name}, order_by=order)
     delivery.write_headers(kind, not_matching(labels, rows, ["label"]), columns, {"export": name})
-    if labels.isEmpty():
-        return empty(delivery.spark, StructType.fromDDL(_CONTENTS))
-    written = delivery.read(kind, split_by=["export"])
-    counts = written.groupBy("export").agg(F.count("*").alias("records"))
-    return (
-        labels.withColumn("export", folder_name(name))
-        .join(counts, "export", "left")
-        .selectExpr(
-            f"{name} AS export_name",
-            f"{literal(','.join(written.drop('export').columns))} AS header",
-            "coalesce(records, 0) AS row_count",
-        )
-    )
+    return read_back

@@ -59,10 +59,33 @@ class CollectionRounds:
         spells = with_spells(at_sites(households, self._sites), ["mrccode"], self._protocol.round_gap_days)
         return materialize(spells.withColumnsRenamed({"spell": "round", "day_in_spell": "night"}))
 
-    def status(self, households: DataFrame) -> DataFrame:
+    def sites_behind(self) -> DataFrame:
+        """Each site's ``last_round`` against the ``expected_round``, which is the one that most sites have reached.
+
+        Going by the majority keeps one early site from putting all others behind. The first site breaks a tie.
+        """
+        reached = self.nights.groupBy("mrccode", "site").agg(F.max("round").alias("last_round"))
+        code = number.sql("mrccode")
+        majority = (
+            reached.groupBy("last_round")
+            .agg(F.expr(f"struct(-count(*), min(struct({code} IS NULL, {code}, mrccode))) AS standing"))
+            .selectExpr("min_by(last_round, standing)")
+        )
+        compared = reached.withColumn("expected_round", majority.scalar())
+        return compared.withColumn("behind", F.expr("last_round < expected_round"))
+
+
+class ObservedRounds(CollectionRounds):
+    """The rounds of collections together with the nights of observation that belong to them."""
+
+    def __init__(self, collections: DataFrame, households: DataFrame, sites: DataFrame, protocol: Protocol):
+        super().__init__(collections, sites, protocol)
+        self._households = households
+
+    def status(self) -> DataFrame:
         """One row per round with its dates, its household counts and whether catches and observations are complete."""
         target = self._protocol.households_per_site
-        return self._counts(households).selectExpr(
+        return self._counts.selectExpr(
             *ROUND,
             f"{date_span('first_day', 'last_day')} AS hlc_dates",
             *CATCHES.values(),
@@ -72,7 +95,7 @@ class CollectionRounds:
             f"hbo_hh >= {target} AS hbo_complete",
         )
 
-    def shortfalls(self, households: DataFrame) -> DataFrame:
+    def shortfalls(self) -> DataFrame:
         """One row for each catch of a round, and for its observations, if they cover too few households."""
         target = self._protocol.households_per_site
         candidates = [_shortfall("second_day IS NULL", "HLC", "first_day", "'missing night 2 entirely'")]
@@ -82,11 +105,11 @@ class CollectionRounds:
             candidates.append(_shortfall(f"{date} IS NOT NULL AND {count} < {target}", "HLC", date, status, place))
         status = f"concat('HBO incomplete (', hbo_hh, '/{target} HH)')"
         candidates.append(_shortfall(f"hbo_hh < {target}", "HBO", "hbo_dates", status))
-        return self._counts(households).selectExpr(*ROUND, f"inline(array_compact(array({', '.join(candidates)})))")
+        return self._counts.selectExpr(*ROUND, f"inline(array_compact(array({', '.join(candidates)})))")
 
-    def observation_gaps(self, households: DataFrame) -> DataFrame:
+    def observation_gaps(self) -> DataFrame:
         """Households collected but not observed in a round, and observations dated on none of its nights."""
-        observed = self._observations(households)
+        observed = self._observations
         collected = lookup(self._catches, self.nights, ["mrccode", "day"], "inner")
         unobserved = not_matching(
             collected.where("hhid IS NOT NULL").selectExpr(*ROUND, "hhid", f"{_SPAN} AS date_text").distinct(),
@@ -101,41 +124,26 @@ class CollectionRounds:
         )
         return unobserved.selectExpr("*", "'HBO missing for this HH' AS status").unionByName(misdated)
 
-    def sites_behind(self) -> DataFrame:
-        """Each site's ``last_round`` against the ``expected_round``, which is the one that most sites have reached.
-
-        Going by the majority keeps one early site from putting all others behind. The first site breaks a tie.
-        """
-        reached = self.nights.groupBy("mrccode", "site").agg(F.max("round").alias("last_round"))
-        code = number.sql("mrccode")
-        majority = (
-            reached.groupBy("last_round")
-            .agg(F.expr(f"struct(-count(*), min(struct({code} IS NULL, {code}, mrccode))) AS standing"))
-            .selectExpr("min_by(last_round, standing)")
-        )
-        compared = reached.withColumn("expected_round", majority.scalar())
-        return compared.withColumn("behind", F.expr("last_round < expected_round"))
-
-    def _observations(self, households: DataFrame) -> DataFrame:
+    @cached_property
+    def _observations(self) -> DataFrame:
         """Each household night once for every round that it is close enough to."""
         slack = self._protocol.observation_slack_days
         nearby_days = self.nights.where("night = 1").selectExpr(
             *ROUND, "first_day", "last_day", f"explode(sequence(first_day - {slack}, last_day + {slack})) AS day"
         )
-        dated = _dated(households, "dateofobservation").select("mrccode", "day", "hhid")
-        return lookup(dated, nearby_days, ["mrccode", "day"], "inner")
+        dated = _dated(self._households, "dateofobservation").select("mrccode", "day", "hhid")
+        return materialize(lookup(dated, nearby_days, ["mrccode", "day"], "inner"))
 
-    def _counts(self, households: DataFrame) -> DataFrame:
+    @cached_property
+    def _counts(self) -> DataFrame:
         catches = self.nights.groupBy(*ROUND, "first_day", "last_day").agg(
             F.expr("max(day) FILTER (WHERE night = 2) AS second_day"),
             *(F.expr(f"sum(IF(night = {night}, {place}, 0)) AS {count}") for (night, place), count in CATCHES.items()),
         )
-        observed = (
-            self._observations(households)
-            .groupBy(*ROUND)
-            .agg(F.expr("count(DISTINCT hhid) AS hbo_hh"), F.expr(f"{date_span('min(day)', 'max(day)')} AS hbo_dates"))
+        observed = self._observations.groupBy(*ROUND).agg(
+            F.expr("count(DISTINCT hhid) AS hbo_hh"), F.expr(f"{date_span('min(day)', 'max(day)')} AS hbo_dates")
         )
-        return catches.join(observed, ROUND, "left").fillna({"hbo_hh": 0, "hbo_dates": ""})
+        return materialize(catches.join(observed, ROUND, "left").fillna({"hbo_hh": 0, "hbo_dates": ""}))
 
 
 def aspiration_visits(collections: DataFrame, sites: DataFrame, protocol: Protocol) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightcatch.cleaning.silver import cleaned, cleaned_forms, stored_silver
 from nightcatch.fieldwork import progress
-from nightcatch.fieldwork.progress import CollectionRounds
+from nightcatch.fieldwork.progress import CollectionRounds, ObservedRounds
 from nightcatch.fieldwork.report import deliver_progress_report, open_items
 from nightcatch.forms import COLLECTION, HOUSEHOLD, PERSON
 from nightcatch.protocol import SEASON_2026, Protocol
@@ -27,14 +27,14 @@ def round_short_counts(spark: SparkSession, folder: str, protocol: Protocol = SE
     """The nights, locations and observations that cover too few households."""
     study = Study(spark, folder)
     silver = cleaned_forms(study, COLLECTION, HOUSEHOLD)
-    return CollectionRounds(silver[COLLECTION], study.sites(), protocol).shortfalls(silver[HOUSEHOLD])
+    return ObservedRounds(silver[COLLECTION], silver[HOUSEHOLD], study.sites(), protocol).shortfalls()
 
 
 def round_observation_gaps(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """The households whose residents were not observed, and the observations that are dated wrongly."""
     study = Study(spark, folder)
     silver = stored_silver(study, COLLECTION, HOUSEHOLD)
-    return CollectionRounds(silver[COLLECTION], study.sites(), protocol).observation_gaps(silver[HOUSEHOLD])
+    return ObservedRounds(silver[COLLECTION], silver[HOUSEHOLD], study.sites(), protocol).observation_gaps()
 
 
 def round_person_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def round_open_items(spark: SparkSession, folder: str, protocol: Protocol = SEAS
     """Everything that teams have to follow up in one list: short counts, observation gaps and person counts."""
     study = Study(spark, folder)
     silver = stored_silver(study, COLLECTION, HOUSEHOLD, PERSON)
-    so_far = CollectionRounds(silver[COLLECTION], study.sites(), protocol)
+    so_far = ObservedRounds(silver[COLLECTION], silver[HOUSEHOLD], study.sites(), protocol)
     return open_items(so_far, silver[HOUSEHOLD], silver[PERSON], study.sites())
 
 

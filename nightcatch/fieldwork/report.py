@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.fieldwork.progress import ROUND, CollectionRounds, aspiration_visits, person_count_gaps, site_order
+from nightcatch.fieldwork.progress import ROUND, ObservedRounds, aspiration_visits, person_count_gaps, site_order
 from nightcatch.forms import COLLECTION, HOUSEHOLD, PERSON, Form
 from nightcatch.operators.frames import union_all
 from nightcatch.protocol import Protocol
@@ -16,12 +16,12 @@ from nightcatch.sources.deliveries import deliver
 from nightcatch.sources.workspace import materialize
 
 
-def open_items(progress: CollectionRounds, households: DataFrame, persons: DataFrame, sites: DataFrame) -> DataFrame:
+def open_items(progress: ObservedRounds, households: DataFrame, persons: DataFrame, sites: DataFrame) -> DataFrame:
     """Everything that teams have to follow up, in one list. Person counts belong to no round."""
     observations = union_all(
-        [progress.observation_gaps(households), person_count_gaps(households, persons, sites)], fill_missing=True
+        [progress.observation_gaps(), person_count_gaps(households, persons, sites)], fill_missing=True
     )
-    items = union_all([progress.shortfalls(households), observations], fill_missing=True)
+    items = union_all([progress.shortfalls(), observations], fill_missing=True)
     return items.fillna({"collection_type": "HBO", "hhid": "", "clocation": ""}).select(
         *ROUND, "collection_type", "hhid", "date_text", "clocation", "status"
     )
@@ -38,18 +38,20 @@ def deliver_progress_report(
     spark, collections, households = sites.sparkSession, silver[COLLECTION], silver[HOUSEHOLD]
     if collections.isEmpty():
         raise ValueError("There are no collections to report on.")
-    progress = CollectionRounds(collections, sites, protocol)
-    summary = materialize(progress.status(households))
+    progress = ObservedRounds(collections, households, sites, protocol)
+    summary = progress.status()
     in_order = [*site_order(), F.asc_nulls_last("round")]
     exports = {
         "summary.csv": (summary.join(progress.sites_behind().select("mrccode", "behind"), "mrccode"), in_order),
         "aspirations.csv": (aspiration_visits(collections, sites, protocol), [*site_order(), "asp_dates"]),
         "incomplete.csv": (open_items(progress, households, silver[PERSON], sites), [*in_order, "status", "hhid"]),
     }
+
+    def export(name: str) -> None:
+        rows, order = exports[name]
+        # Sorting samples its input first, which would compute the rows twice if they were not stored.
+        delivery.write(name, materialize(rows), order_by=order, for_spreadsheets=True)
+
     with deliver(spark, root, f"round_status_{protocol.as_of}") as delivery:
-        side_by_side(
-            spark,
-            lambda name: delivery.write(name, exports[name][0], order_by=exports[name][1], for_spreadsheets=True),
-            exports,
-        )
+        side_by_side(spark, export, exports)
     return summary
