@@ -15,11 +15,11 @@ from nightcatch.functions.text import is_blank, literal
 from nightcatch.ingest.warnings import COUNTRY_COLUMN, TABLES_ONLY, archive_warnings, records_of_country
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import not_matching
-from nightcatch.session import side_by_side
+from nightcatch.session import side_by_side, size_limit
 from nightcatch.sources.archives import IS_ARCHIVE_ROW, named_archives, unpack
-from nightcatch.sources.files import copy_files
+from nightcatch.sources.files import ORIGIN, copy_files
 from nightcatch.sources.lake import Lake
-from nightcatch.sources.layers import Version
+from nightcatch.sources.layers import Draft, Version
 from nightcatch.sources.workspace import materialize, scratch_space
 
 MANIFEST = "manifest"
@@ -40,16 +40,24 @@ def rebuild_bronze(
 
 
 def append_to_bronze(
-    lake: Lake, files: DataFrame, extracted_at: datetime | None = None, country_code: int | None = None
+    lake: Lake,
+    files: DataFrame,
+    extracted_at: datetime | None = None,
+    country_code: int | None = None,
+    *,
+    per_community: bool = False,
 ) -> Version:
     """Add the archives that the manifest does not list yet.
 
     Records and manifest change in one step, so however often this is interrupted or repeated, each archive is
     loaded exactly once.
+
+    Args:
+        per_community: Archives of the same name from different communities are different archives.
     """
     bronze = lake.bronze.current()
     if MANIFEST in bronze.tables:
-        files = not_matching(files, bronze.read(MANIFEST), ["file_name"])
+        files = not_matching(files, bronze.read(MANIFEST), ["file_name", *(ORIGIN if per_community else ())])
     return _load(lake, files, extracted_at, country_code, from_scratch=False)
 
 
@@ -80,11 +88,12 @@ def _load(
 ) -> Version:
     archives = _with_lineage(named_archives(files), extracted_at or datetime.now(timezone.utc))
     wanted = TABLES_ONLY | {form.name: [*form.declared, COUNTRY_COLUMN] for form in FORMS}
-    with scratch_space(lake.spark):
+    # The warnings are committed after bronze, so that a load that fails changes neither.
+    with scratch_space(lake.spark), lake.warnings.change() as warnings:
         # Stored by table, so that each archive is opened once and each form reads only its own records.
         unpacked = materialize(unpack(archives, wanted), "table_name")
         readable = unpacked.where(f"{IS_ARCHIVE_ROW} AND problem IS NULL")
-        report_problems = partial(_report_problems, lake, unpacked, from_scratch)
+        report_problems = partial(_report_problems, lake, warnings, unpacked, from_scratch)
         if not from_scratch and readable.isEmpty():
             report_problems()
             return lake.bronze.current()
@@ -96,16 +105,18 @@ def _load(
     return bronze
 
 
-def _report_problems(lake: Lake, unpacked: DataFrame, from_scratch: bool) -> None:
+def _report_problems(lake: Lake, warnings: Draft, unpacked: DataFrame, from_scratch: bool) -> None:
     """Quarantine the unreadable archives, and replace the stored warnings on all that were opened."""
     opened = unpacked.where(IS_ARCHIVE_ROW)
     target = f"{literal(lake.quarantine)} || '/' || relative_path AS target"
     copy_files(opened.where("problem IS NOT NULL").selectExpr("file_path", target))
-    with lake.warnings.change() as warnings:
-        if from_scratch:
-            warnings.replace("bronze", archive_warnings(unpacked))
-        else:
-            warnings.upsert("bronze", archive_warnings(unpacked), ["file_name"], replaced=opened)
+    found = archive_warnings(unpacked)
+    if from_scratch:
+        warnings.replace("bronze", found)
+    else:
+        warnings.declare("bronze", found.schema)
+        warnings.upsert("bronze", found, ["file_name", *ORIGIN], replaced=opened)
+        warnings.compact(size_limit(lake.spark, "uncompactedBatches"))
 
 
 def _with_lineage(files: DataFrame, extracted_at: datetime) -> DataFrame:

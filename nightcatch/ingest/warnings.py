@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from nightcatch.forms import FORMS
 from nightcatch.functions.text import literal, number
 from nightcatch.operators.frames import union_all
+from nightcatch.operators.lookups import not_matching
 from nightcatch.quality.catalogue import ERROR, SEVERITY, WARNING
 from nightcatch.sources.archives import IS_ARCHIVE_ROW, IS_TABLE_ROW
+from nightcatch.sources.files import ORIGIN
 
 # Tables that tablets are known to deliver but the study does not load.
 UNSUPPORTED_TABLES = ("larvae",)
@@ -26,7 +28,10 @@ _HAS_COUNTRY = f"array_contains(columns, '{COUNTRY_COLUMN}')"
 
 
 def archive_warnings(unpacked: DataFrame) -> DataFrame:
-    """A warning for each corrupt archive, each unsupported table, and each form with other columns than declared."""
+    """A warning for each corrupt archive, each unsupported table, and each form with other columns than declared.
+
+    If the files have an origin, so have their warnings.
+    """
     declared = _per_table({form.name: form.declared for form in FORMS})
     check_name = f"""CASE
         WHEN problem IS NOT NULL THEN 'corrupt_archive'
@@ -56,25 +61,31 @@ def archive_warnings(unpacked: DataFrame) -> DataFrame:
             "extra_columns",
             "missing_columns",
             f"{detail} AS detail",
+            *(name for name in ORIGIN if name in unpacked.columns),
         )
     )
 
 
-def nothing_selected_warning(selected: DataFrame) -> DataFrame:
-    """One warning if ``selected`` has no file, which usually means that uploads have stopped arriving."""
-    return (
-        selected.selectExpr("count(*) AS record_count")
-        .where("record_count = 0")
-        .selectExpr(
-            "'' AS file_name",
-            "'no_new_files' AS check_name",
-            f"'{WARNING}' AS severity",
-            "'archive' AS field",
-            "record_count",
-            "CAST(array() AS ARRAY<STRING>) AS extra_columns",
-            "CAST(array() AS ARRAY<STRING>) AS missing_columns",
-            "'The drop folder holds no archive.' AS detail",
-        )
+def nothing_selected_warning(selected: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """One warning if ``selected`` has no file, which usually means that uploads have stopped arriving.
+
+    Args:
+        expected: Countries and communities. If given, there is a warning for each of them that has no file.
+    """
+    if expected is None:
+        silent = selected.groupBy().count().where("count = 0").drop("count")
+    else:
+        silent = not_matching(expected.select(*ORIGIN).distinct(), selected, ORIGIN)
+    return silent.selectExpr(
+        "'' AS file_name",
+        "'no_new_files' AS check_name",
+        f"'{WARNING}' AS severity",
+        "'archive' AS field",
+        "0L AS record_count",
+        "CAST(array() AS ARRAY<STRING>) AS extra_columns",
+        "CAST(array() AS ARRAY<STRING>) AS missing_columns",
+        "'The drop folder holds no archive.' AS detail",
+        *silent.columns,
     )
 
 

@@ -29,6 +29,8 @@ class Settings:
         lake: The root folder of everything that is written.
         study_folder: Holds the tables of correction rules, sites and clusters.
         drop_folder: Where tablets upload to. ``country`` and ``community`` are the origin of these uploads.
+        communities: The ``[country, community]`` pairs that should upload. If given, uploads are picked up for each
+            community apart, and each of these that has no archive is warned of.
         country_code: If given, records that name another country are not loaded.
         incremental: Append new archives to bronze and merge them into silver, instead of rebuilding both.
         transforms: The folder of SQL files that define gold.
@@ -45,6 +47,7 @@ class Settings:
     drop_folder: str = ""
     country: str = ""
     community: str = ""
+    communities: Sequence[Sequence[str]] | None = None
     country_code: int | None = None
     protocol: Protocol = field(default_factory=lambda: Protocol(as_of=_today()))
     incremental: bool = False

@@ -36,6 +36,9 @@ ARCHIVE_NAME = (
 # Records cross from Python to Spark in runs of this many, so a large table is never held twice.
 RECORDS_PER_ROW = 5_000
 
+# SQLite's own limit for a database in memory, in bytes. A larger one is reported like damage, and fails no other.
+LARGEST_DATABASE = 1 << 30
+
 _SQLITE_HEADER = b"SQLite format 3\0"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, sqlite3.Error, EOFError, OSError, RuntimeError, ValueError)
 _AS_TEXT = """CASE typeof("{0}") WHEN 'real' THEN shortest_decimal("{0}") ELSE CAST("{0}" AS TEXT) END"""
@@ -124,7 +127,12 @@ def _load(database: sqlite3.Connection, content: bytes) -> None:
         member = next((member for member in archive.infolist() if member.filename.endswith(".sqlite")), None)
         if member is None:
             raise ValueError("there is no .sqlite member")
-        image = bytearray(archive.read(member))
+        if member.file_size > LARGEST_DATABASE:
+            raise ValueError(f"member {member.filename!r} unpacks to more than {LARGEST_DATABASE} bytes")
+        image = bytearray()
+        with archive.open(member) as stream:
+            while piece := stream.read(1 << 20):
+                image += piece
     if not image.startswith(_SQLITE_HEADER):
         raise ValueError(f"member {member.filename!r} is no SQLite file")
     # Tablets often leave their file in write-ahead mode, which an in-memory copy cannot use.

@@ -6,13 +6,15 @@ are failed uploads that somebody must hear of. So files are listed by name first
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,12 +29,16 @@ from nightcatch.sources.storage import Storage
 # The task code of this module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The columns that say where an upload comes from.
+ORIGIN = ("country", "community")
+
 # Marks a copy in progress, which listings leave out.
 UNFINISHED = ".nightcatch-unfinished"
 
 # The file systems that a task has connected to, so that it does not connect again for each file.
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
+_ENTRIES_PER_BATCH = 10_000
 _LISTING = pa.schema(
     {"relative_path": pa.string(), "size": pa.int64(), "last_modified": pa.timestamp("us", "UTC"), "folder": pa.bool_()}
 )
@@ -122,33 +128,48 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _list_top(root: str, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List level by level until there are subfolders enough for all tasks, and hand those on unopened."""
-    folders = [folder for batch in batches for folder in batch.to_pylist()]
-    while 0 < len(folders) < max(tasks, 2):
-        entries = [entry for folder in folders for entry in _entries(root, folder["relative_path"], recursive=False)]
-        folders = [entry for entry in entries if entry["folder"]]
-        yield _files_among(entries)
-    yield pa.RecordBatch.from_pylist(folders, _LISTING)
+
+    def listed() -> Iterator[dict]:
+        folders = [folder for batch in batches for folder in batch.to_pylist()]
+        while 0 < len(folders) < max(tasks, 2):
+            opened, folders = folders, []
+            for entry in (entry for folder in opened for entry in _entries(root, folder["relative_path"])):
+                if entry["folder"] and len(folders) < tasks:
+                    folders.append(entry)
+                else:
+                    yield entry
+        yield from folders
+
+    return _in_batches(listed())
 
 
 def _list_subfolders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _files_among(batch.to_pylist())
-        for folder in batch.filter(batch["folder"])["relative_path"].to_pylist():
-            yield _files_among(_entries(root, folder, recursive=True))
+    def files(entries: Iterable[dict]) -> Iterator[dict]:
+        for entry in entries:
+            yield from files(_entries(root, entry["relative_path"])) if entry["folder"] else [entry]
 
+    return _in_batches(files(entry for batch in batches for entry in batch.to_pylist()))
 
-def _entries(root: str, folder: str, *, recursive: bool) -> list[dict]:
+
+def _entries(root: str, folder: str) -> Iterator[dict]:
     system, base = _locate(root)
-    selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive, allow_not_found=True)
-    return [
-        dict(zip(_LISTING.names, (entry.path[len(base) + 1 :], entry.size, entry.mtime, not entry.is_file)))
-        for entry in system.get_file_info(selector)
-        if entry.type in (fs.FileType.File, fs.FileType.Directory) and not entry.path.endswith(UNFINISHED)
-    ]
+    for entry in _children(system, f"{base}/{folder}".rstrip("/")):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory) and not entry.path.endswith(UNFINISHED):
+            yield dict(zip(_LISTING.names, (entry.path[len(base) + 1 :], entry.size, entry.mtime, not entry.is_file)))
+
+
+def _children(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read as a stream. For other stores, Arrow can only fetch the names of a folder at once."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
 
 
-def _files_among(entries: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([entry for entry in entries if not entry["folder"]], _LISTING)
+def _in_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _LISTING)
 
 
 def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

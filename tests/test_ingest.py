@@ -9,7 +9,8 @@ import pytest
 from nightcatch.forms import ASSAY, FORMS_BY_NAME, MOSQUITO
 from nightcatch.ingest import queries
 from nightcatch.ingest.bronze import MANIFEST, append_to_bronze, rebuild_bronze
-from nightcatch.ingest.pickup import pick_up
+from nightcatch.ingest.pickup import landing_folder, pick_up
+from nightcatch.quality.report import issue_breakdown
 from nightcatch.sources.archives import IS_ARCHIVE_ROW, RECORDS_PER_ROW, unpack
 from nightcatch.sources.files import UploadFolder
 from tests import brute_force
@@ -112,6 +113,49 @@ def test_pickup_warns_if_there_is_no_archive(lake, tmp_path):
     assert values(lake.warnings.current().read("pickup"), "check_name") == ["no_new_files"]
 
 
+def test_communities_can_be_picked_up_apart(spark, lake, tmp_path):
+    early, late = archive_name(7, 1, "2.0"), archive_name(7, 2, "2.0")
+    files = {f"community=A/{early}": ONE_MOSQUITO, f"community=B/{late}": ONE_MOSQUITO, "community=C/notes.txt": b""}
+    drop, expected = uploads(tmp_path, files), [["nowhere", "A"], ["abroad", "D"]]
+    assert values(pick_up(lake, drop).files, "community", "status")[:2] == [("A", "superseded"), ("B", "accepted")]
+    append_to_bronze(lake, landing_folder(lake, drop).list(spark))
+
+    uploads(tmp_path, {f"community=E/{late}": ONE_MOSQUITO})
+    assert values(pick_up(lake, drop, communities=expected).files, "community", "status") == [
+        ("A", "accepted"), ("B", "present"), ("C", "ignored"), ("E", "accepted")
+    ]
+    assert values(lake.warnings.current().read("pickup"), "check_name", "country", "community") == [
+        ("no_new_files", "abroad", "D"), ("no_new_files", "nowhere", "C")
+    ]
+    bronze = append_to_bronze(lake, landing_folder(lake, drop).list(spark), per_community=True)
+    assert values(bronze.read(MOSQUITO.name), "community") == ["A", "B", "E"]
+
+
+def test_warnings_are_summed_up_by_country(lake, tmp_path):
+    origins = enumerate(["country=north", "country=north", "country=south"])
+    pick_up(lake, uploads(tmp_path, {f"{origin}/{archive_name(device)}": b"junk" for device, origin in origins}))
+    assert values(issue_breakdown(lake.warnings.current().read("pickup")), "country", "check_name", "issue_rows") == [
+        ("north", "corrupt_archive", 2), ("south", "corrupt_archive", 1)
+    ]
+
+
+def test_a_database_too_large_for_memory_is_reported_and_stops_no_other(spark, monkeypatch):
+    monkeypatch.setattr("nightcatch.sources.archives.LARGEST_DATABASE", 100_000)
+    files = {"large": archive(ento_mosquito=[{"uniqueid": "m" * 200_000}]), "small": ONE_MOSQUITO}
+    verdicts = unpack(frame(spark, "name string, content binary", *files.items()), {}).where(IS_ARCHIVE_ROW)
+    assert values(verdicts, "name", "problem") == [
+        ("large", "member 'forms.sqlite' unpacks to more than 100000 bytes"), ("small", None)
+    ]
+
+
+def test_a_load_that_fails_stores_no_warnings(spark, lake, tmp_path):
+    with lake.bronze.change() as outdated:
+        outdated.replace(MOSQUITO.name, frame(spark, "uniqueid string"))
+    with pytest.raises(ValueError, match="widen it first"):
+        append_to_bronze(lake, uploads(tmp_path, {archive_name(1): ONE_MOSQUITO}).list(spark))
+    assert not lake.warnings.current().tables
+
+
 def test_bronze_has_lineage_and_a_manifest_and_a_rebuild_does_not_double_it(spark, lake, tmp_path):
     twice = archive(ento_mosquito=[{"uniqueid": "m", "extra": 1}] * 2, larvae=[{"dips": 1}], hbo_person=[])
     abroad = f"country=else%2Fwhere/community=/{archive_name(2)}"
