@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from nightcatch.ingest.pickup import landing_folder, pick_up
 from nightcatch.ingest.warnings import with_warnings
 from nightcatch.plans.settings import Settings
 from nightcatch.quality.clusters import write_cluster_reports, write_detail_bundles
-from nightcatch.quality.report import REPORT_TABLE, all_findings, issue_breakdown, rebuild_report
+from nightcatch.quality.report import REPORT_TABLE, all_findings, drafted_report, issue_breakdown
 from nightcatch.quality.scope import DETAILS, Scope
 from nightcatch.sources.deliveries import deliver
 from nightcatch.sources.files import UploadFolder
@@ -40,14 +41,15 @@ class Deployment:
 
     def pickup(self) -> int:
         """Copy new uploads to landing or to quarantine; counts files."""
-        return pick_up(self.lake, self.drop).copied
+        return pick_up(self.lake, self.drop, communities=self.settings.communities).copied
 
     def bronze(self) -> int:
         """Load the archives of the landing folder as text."""
         files = landing_folder(self.lake, self.drop).list(self.spark)
         if self.settings.incremental:
             widen_forms(self.lake.bronze)
-        load = append_to_bronze if self.settings.incremental else rebuild_bronze
+        append = partial(append_to_bronze, per_community=self.settings.communities is not None)
+        load = append if self.settings.incremental else rebuild_bronze
         bronze = load(self.lake, files, country_code=self.settings.country_code)
         return _total(bronze.row_counts().where(f"table_name != '{MANIFEST}'"))
 
@@ -63,14 +65,18 @@ class Deployment:
 
     def quality(self) -> int:
         """Store the quality report and its measures, and deliver it together with the ingest warnings."""
-        report = rebuild_report(self.lake, self.study.sites(), self.protocol, self.settings.measures).read(REPORT_TABLE)
         stored = self.lake.warnings.current()
         warnings = [stored.read(name).drop("extra_columns", "missing_columns") for name in stored.tables]
-        with deliver(self.spark, self.lake.deliveries, f"quality_{self.protocol.as_of}") as delivery:
+        # Neither becomes current before both are written.
+        with (
+            deliver(self.spark, self.lake.deliveries, f"quality_{self.protocol.as_of}") as delivery,
+            drafted_report(self.lake, self.study.sites(), self.protocol, self.settings.measures) as gold,
+        ):
+            report = gold.read(REPORT_TABLE)
             issues = with_warnings(report, warnings)
             delivery.write("issues.csv", issues, for_spreadsheets=True)
-            in_order = ["severity", "mrccode", "check_name"]
-            delivery.write("breakdown.csv", issue_breakdown(issues), order_by=in_order, for_spreadsheets=True)
+            breakdown = issue_breakdown(issues)
+            delivery.write("breakdown.csv", breakdown, order_by=breakdown.columns, for_spreadsheets=True)
         return report.count()
 
     def publish(self) -> int:
@@ -113,7 +119,7 @@ class Deployment:
         found = all_findings(Scope(self.lake.silver.current().forms(), sites, self.protocol), DETAILS)
         forms = {form: gold.read(form.name, form.gold_schema) for form in FORMS}
         with deliver(self.spark, self.lake.deliveries, f"cluster_bundles_{self.protocol.as_of}") as delivery:
-            lines = write_detail_bundles(delivery, gold.read(REPORT_TABLE), found, forms, sites, self.study.clusters())
+            lines = write_detail_bundles(delivery, found, forms, sites, self.study.clusters())
         return lines.count()
 
     def _deliver_visits(self, selection: VisitSelection, title: str) -> int:

@@ -19,12 +19,16 @@ class Check:
         wording: Completes a sentence that starts with the issue's count. ``{field}`` stands for its field.
         lists_records: Whether the report names the households and sessions affected.
         lists_locations: Whether the report says if they were indoors or outdoors.
+        lists_children: Whether the report names those that the children of the flagged records give instead.
+        quotes_largest: Whether a message quotes the largest offending numbers rather than the first texts.
     """
 
     severity: str
     wording: str
     lists_records: bool = True
     lists_locations: bool = True
+    lists_children: bool = False
+    quotes_largest: bool = False
 
 
 CHECKS = {
@@ -83,10 +87,14 @@ CHECKS = {
     "count_mismatch": Check(ERROR, "collection(s) declare more or fewer females than they have mosquito records"),
     "low_device_record_count": Check(WARNING, "archive(s) contribute only one or two collections"),
     "missing_collection_night": Check(WARNING, "household(s) of that week lack a collection", lists_records=False),
-    "count_outlier": Check(WARNING, "catch(es) have a {field} far above the household's usual", lists_records=False),
+    "count_outlier": Check(
+        WARNING, "catch(es) have a {field} far above the household's usual", lists_records=False, quotes_largest=True
+    ),
     "sleeprooms_inconsistent_across_visits": Check(WARNING, "night(s) are of households whose sleeping rooms vary"),
     "individualnum_not_sequential": Check(WARNING, "person(s) are in a household night not numbered 1, 2, 3 and so on"),
-    "person_count_vs_numpeople": Check(ERROR, "household night(s) declare more or fewer residents than were entered"),
+    "person_count_vs_numpeople": Check(
+        ERROR, "household night(s) declare more or fewer residents than were entered", lists_children=True
+    ),
     "under_net_no_bednets": Check(ERROR, "person(s) slept under a net in a household where none hangs"),
 }
 

@@ -11,7 +11,7 @@ from nightcatch.functions.text import literal
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import lookup, matching
 from nightcatch.quality import details
-from nightcatch.quality.report import issue_breakdown
+from nightcatch.quality.report import issue_breakdown, issue_summary
 from nightcatch.session import side_by_side
 from nightcatch.sites import with_site_name
 from nightcatch.sources.deliveries import Delivery
@@ -48,27 +48,22 @@ def write_cluster_reports(delivery: Delivery, report: DataFrame, clusters: DataF
 
 
 def write_detail_bundles(
-    delivery: Delivery,
-    report: DataFrame,
-    found: DataFrame,
-    gold: Mapping[Form, DataFrame],
-    sites: DataFrame,
-    clusters: DataFrame,
+    delivery: Delivery, found: DataFrame, gold: Mapping[Form, DataFrame], sites: DataFrame, clusters: DataFrame
 ) -> DataFrame:
-    """Write for each cluster its issues and the records behind them.
+    """Write for each cluster its issues and the records behind them, one per line, so that no cell holds a list.
 
     The records of all checks are in the section ``affected_records``. Five checks also have a listing of their own,
     and that of count mismatches is split by site, since each team works through its own tubes. Restless sleepers
     without a household belong to no cluster; they are listed once, beside the clusters.
 
     Args:
-        found: The findings behind ``report``, with all their details.
+        found: The findings of all checks, with all their details.
 
     Returns:
         Every line of every bundle: its cluster, section, check and site, and its other cells as a JSON ``record``.
     """
-    affected = with_site_name(found.where("weight > 0").withColumnRenamed("weight", "record_count"), sites)
-    sections = {"summary": report.drop("clocation"), "affected_records": affected, **_listings(gold, sites)}
+    affected = with_site_name(found.withColumnRenamed("weight", "record_count"), sites)
+    sections = {"summary": issue_summary(found, sites), "affected_records": affected, **_listings(gold, sites)}
     stored = dict(zip(sections, side_by_side(delivery.spark, materialize, sections.values())))
     lines = []
     for name, rows in stored.items():
@@ -77,7 +72,7 @@ def write_detail_bundles(
         _write_section(delivery, addressed.drop("supervisor"), literal(name), order, by_site=name in _BY_SITE)
         record = f"to_json(struct({', '.join(rows.drop(*_LINE).columns)})) AS record"
         lines.append(addressed.selectExpr("cluster_id", "supervisor", f"{literal(name)} AS section", *_LINE, record))
-    _write_section(delivery, _recipients(report, clusters), "'recipients'", ["recipient"])
+    _write_section(delivery, _recipients(stored["summary"], clusters), "'recipients'", ["recipient"])
     unassigned = stored["net_transitions"].where("mrccode IS NULL")
     delivery.write("net_transitions_without_site.csv", unassigned, for_spreadsheets=True)
     return union_all(lines)

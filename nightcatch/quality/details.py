@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from nightcatch.forms import ASPIRATION, HOUR_COLUMNS, LOCATION_NAMES
 from nightcatch.functions import hours
 from nightcatch.functions.text import integer, labelled, number
-from nightcatch.operators.lookups import in_varying_groups, lookup, with_child_count
+from nightcatch.operators.lookups import in_varying_groups, matching, with_child_count
+from nightcatch.operators.pairs import all_matches, repeated
 from nightcatch.sites import with_site_name
+from nightcatch.sources.workspace import materialize
 
 LOCATION_TITLES = {code: name.title() for code, name in LOCATION_NAMES.items()}
 
@@ -33,8 +35,9 @@ def mismatch_mosquitoes(collections: DataFrame, gold_mosquitoes: DataFrame, site
     """The mosquito records of each collection in :func:`count_mismatches`, to compare with the tubes."""
     own = ["mosquito_number", "chour", "grossspecies", "abdstatus", "mosq_barcode"]
     miscounted = _miscounted(collections, gold_mosquitoes, sites).select(*_VISIT, "dateofcollection", "clocation")
-    listed = gold_mosquitoes.where("session_id IS NOT NULL").select(*_CATCH, *own)
-    return lookup(listed, miscounted, _CATCH, "inner", nulls_match=True).select(
+    miscounted = materialize(miscounted.where("session_id IS NOT NULL"))
+    listed = matching(gold_mosquitoes.select(*_CATCH, *own), miscounted, _CATCH, nulls_match=True)
+    return all_matches(listed, miscounted, _CATCH).select(
         *_VISIT,
         "dateofcollection",
         labelled("clocation", LOCATION_TITLES, otherwise="clocation").alias("location"),
@@ -78,15 +81,16 @@ def person_count_mismatches(households: DataFrame, persons: DataFrame, sites: Da
 def location_mismatches(collections: DataFrame, mosquitoes: DataFrame, sites: DataFrame) -> DataFrame:
     """Each mosquito once for every collection of its session at another location; aspirations do not count.
 
-    Collections are counted per location first, so mosquitoes never meet the many that agree with them.
+    Both sides are counted per location first, so mosquitoes never meet the many collections that agree with them.
     """
     located = (
-        collections.where(f"datasource IS DISTINCT FROM '{ASPIRATION}'")
+        collections.where(f"session_id IS NOT NULL AND datasource IS DISTINCT FROM '{ASPIRATION}'")
         .groupBy("session_id", F.expr("clocation AS due"))
         .agg(F.count("*").alias("collections"))
     )
-    differing = lookup(mosquitoes, located, ["session_id"], "inner").where("clocation != due")
-    return with_site_name(differing.selectExpr("*", "explode(sequence(1, collections))"), sites).select(
+    alike = mosquitoes.groupBy("mrccode", "hhid", *_CATCH).agg(F.count("*").alias("mosquitoes"))
+    differing = with_site_name(all_matches(alike, located, ["session_id"]).where("clocation != due"), sites)
+    return repeated(differing.withColumn("pairs", F.expr("mosquitoes * collections")), "pairs").select(
         *_VISIT,
         labelled("clocation", LOCATION_TITLES, otherwise="clocation").alias("mosquito_clocation"),
         labelled("due", LOCATION_TITLES, otherwise="due").alias("collection_clocation"),
@@ -110,8 +114,8 @@ def net_transitions(households: DataFrame, gold_persons: DataFrame) -> DataFrame
         )
         .where("net_out_net OR net_asleep_net")
     )
-    placed = lookup(restless, households.select("session_id", "mrccode"), ["session_id"])
-    return placed.select("mrccode", *restless.columns)
+    nights = households.where("session_id IS NOT NULL").select("session_id", "mrccode")
+    return all_matches(restless, nights, ["session_id"], "left").select("mrccode", *restless.columns)
 
 
 def _miscounted(collections: DataFrame, mosquitoes: DataFrame, sites: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcatch.forms import ASSAY, CATCH_COLUMNS, COLLECTION, HOUSEHOLD, LOCATION_NAMES, MOSQUITO, PERSON, Form
-from nightcatch.functions.text import any_blank, day, labelled, literal, number, trimmed, truncated
+from nightcatch.functions.text import any_blank_sql, day, labelled, literal, number, trimmed, truncated
 from nightcatch.operators.days import absences_by_week
-from nightcatch.operators.lookups import in_varying_groups, lookup, sharing_a_key
+from nightcatch.operators.frames import union_all
+from nightcatch.operators.lookups import in_varying_groups, lookup, repeated_keys, sharing_a_key
 from nightcatch.operators.quantiles import histogram_with_quantiles
-from nightcatch.quality.scope import Flags, Scope, flag
-from nightcatch.session import side_by_side
+from nightcatch.quality.scope import Flags, Scope, flag, person_sessions
+from nightcatch.sources.workspace import materialize
 
 # An archive that contributes at most this many collections suggests a tablet that is hardly used or not syncing.
 LOW_VOLUME_RECORDS = 2
@@ -32,47 +33,59 @@ EACH_CATCH = f"explode(map({', '.join(f'{literal(column)}, {column}' for column
 
 
 class _UniqueKey(NamedTuple):
-    form: Form
+    """A key as SQL for its ``parts``. Records in which one of the columns ``filled`` is blank do not have it."""
+
     check_name: str
     field: str
-    rows: DataFrame
-    columns: Sequence[str]
+    parts: Sequence[str]
+    filled: Sequence[str] = ()
+
+
+_RECORD_ID = _UniqueKey("duplicate_uniqueid", "uniqueid", ["uniqueid"], ["uniqueid"])
+_TRIMMED_COLLECTION_KEY = [trimmed.sql(column) for column in COLLECTION.physical_key]
+_UNIQUE_KEYS = {
+    COLLECTION: [
+        _UniqueKey("duplicate_collection_key", "uniqueid", _TRIMMED_COLLECTION_KEY, COLLECTION.physical_key),
+        _UniqueKey("duplicate_session_datasource", "session_id", COLLECTION.logical_key),
+    ],
+    MOSQUITO: [_RECORD_ID, _UniqueKey("duplicate_barcode", "mosq_barcode", ["mosq_barcode"], ["mosq_barcode"])],
+    ASSAY: [_RECORD_ID],
+    HOUSEHOLD: [_RECORD_ID, _UniqueKey("duplicate_hhid_per_date", "hhid", ["hhid", "dateofobservation"])],
+    PERSON: [_RECORD_ID],
+}
 
 
 def duplicate_keys(scope: Scope) -> list[Flags]:
-    """Records that share an id or a business key within their site."""
-
-    def filled(form: Form, *columns: str) -> DataFrame:
-        return scope.rows(form).where(~any_blank(columns))
-
-    # Only persons whose id repeats anywhere can repeat within a site, so only they are led to their sites.
-    twins = sharing_a_key(filled(PERSON, "uniqueid"), ["uniqueid"])
-    with_ids = {form: filled(form, "uniqueid") for form in (MOSQUITO, ASSAY, HOUSEHOLD)}
-    with_ids[PERSON] = lookup(twins, scope.route(PERSON).sites, ["session_id"], "inner")
-    keyed = filled(COLLECTION, *COLLECTION.physical_key)
-    keyed = keyed.withColumns({"id": trimmed("uniqueid"), "at": trimmed("clocation")})
-    keys = [
-        *(_UniqueKey(form, "duplicate_uniqueid", "uniqueid", rows, ["uniqueid"]) for form, rows in with_ids.items()),
-        _UniqueKey(MOSQUITO, "duplicate_barcode", "mosq_barcode", filled(MOSQUITO, "mosq_barcode"), ["mosq_barcode"]),
-        _UniqueKey(COLLECTION, "duplicate_collection_key", "uniqueid", keyed, ["id", "at"]),
-        _UniqueKey(
-            COLLECTION, "duplicate_session_datasource", "session_id", scope.rows(COLLECTION), COLLECTION.logical_key
-        ),
-        _UniqueKey(HOUSEHOLD, "duplicate_hhid_per_date", "hhid", scope.rows(HOUSEHOLD), ["hhid", "dateofobservation"]),
-    ]
+    """Records that share an id or a business key within their site.
 
-    def violations(key: _UniqueKey) -> Flags:
-        within = ["mrccode"] if "mrccode" in key.rows.columns else []
-        return flag(
-            key.form,
-            sharing_a_key(key.rows, [*within, *key.columns]),
-            scope.route(MOSQUITO) if key.form is MOSQUITO else None,
-            check_name=literal(key.check_name),
-            field=literal(key.field),
-            value=key.field,
-        )
+    All keys of all forms are counted in one aggregation. Only the forms in which one repeats are read again.
+    """
+    key = ["form", "check_name", "key"]
+    keyed = {form: _with_keys(scope, form) for form in _UNIQUE_KEYS}
+    repeated = materialize(repeated_keys(union_all(rows.select(*key) for rows in keyed.values()), key))
+    (affected,) = repeated.agg(F.collect_set("form")).first()
+    flags = []
+    for form, rows in keyed.items():
+        twins = lookup(rows, repeated, key, "left_semi") if form.name in affected else rows.limit(0)
+        if form is PERSON and form.name in affected:
+            # Only persons whose id repeats anywhere can repeat within a site, so only they are led to their sites.
+            placed = lookup(twins, scope.route(PERSON).sites, ["session_id"], "inner")
+            twins = sharing_a_key(placed, ["mrccode", "uniqueid"])
+        flags.append(flag(form, twins, scope.route(MOSQUITO) if form is MOSQUITO else None))
+    return flags
+
+
+def _with_keys(scope: Scope, form: Form) -> DataFrame:
+    """Each record once for every unique key that it has."""
+    site = ["mrccode"] if "mrccode" in form.declared else []
+
+    def described(key: _UniqueKey) -> str:
+        names = f"{literal(form.name)} AS form, {literal(key.check_name)} AS check_name, {literal(key.field)} AS field"
+        entry = f"struct({names}, {key.field} AS value, array({', '.join([*site, *key.parts])}) AS key)"
+        return f"IF({any_blank_sql(key.filled)}, NULL, {entry})" if key.filled else entry
 
-    return side_by_side(scope.enrolled.sparkSession, violations, keys)
+    each_key = f"inline(array({', '.join(map(described, _UNIQUE_KEYS[form]))}))"
+    return scope.rows(form).selectExpr("*", each_key).where("key IS NOT NULL")
 
 
 def sparse_columns(scope: Scope) -> list[Flags]:
@@ -117,6 +130,8 @@ def count_outliers(scope: Scope) -> list[Flags]:
     outliers = histogram_with_quantiles(catches, group, "caught", {"q1": 0.25, "q3": 0.75}).where(
         f"group_size >= {FEWEST_CATCHES} AND q3 > q1 AND caught > q3 + {FENCE_RANGES}D * (q3 - q1)"
     )
+    if "session_id" in scope.details:
+        outliers = lookup(catches, outliers, [*group, "caught"], "left_semi").withColumn("frequency", F.lit(1))
     shown = "format_number(caught, '0.######')"
     return [flag(COLLECTION, outliers, check_name="'count_outlier'", value=shown, weight="frequency")]
 
@@ -133,10 +148,11 @@ def person_numbering(scope: Scope) -> list[Flags]:
 
     A session in which everyone has the same number passes: that is a stuck counter, which gold repairs.
     """
-    persons = scope.condensed(PERSON, "session_id", "individualnum").where("session_id != ''")
     misnumbered = (
-        persons.groupBy("session_id", truncated("individualnum").alias("serial"))
-        .agg(F.sum("weight").alias("holders"))
+        scope.rows(PERSON)
+        .where("session_id != ''")
+        .groupBy("session_id", truncated("individualnum").alias("serial"))
+        .agg(F.count("*").alias("holders"))
         .groupBy("session_id")
         .agg(
             F.expr("min(serial) AS lowest"),
@@ -150,10 +166,10 @@ def person_numbering(scope: Scope) -> list[Flags]:
     return [
         flag(
             PERSON,
-            lookup(persons, misnumbered, ["session_id"], "left_semi"),
+            lookup(scope.summary(person_sessions), misnumbered, ["session_id"], "left_semi"),
             scope.route(PERSON),
             check_name="'individualnum_not_sequential'",
             field="'individualnum'",
-            value="individualnum",
+            value="individualnum" if "value" in scope.details else "NULL",
         )
     ]

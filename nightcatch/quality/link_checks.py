@@ -11,11 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcatch.forms import ASPIRATION, ASSAY, ASSAY_SITE, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON
-from nightcatch.functions import hours
-from nightcatch.functions.aggregates import smallest
 from nightcatch.functions.text import number, truncated
-from nightcatch.operators.lookups import lookup, not_matching, with_child_count
-from nightcatch.quality.scope import Flags, Route, Scope, flag, through_households
+from nightcatch.operators.lookups import lookup, not_matching
+from nightcatch.quality.scope import (
+    Flags,
+    Route,
+    Scope,
+    collection_sessions,
+    flag,
+    mosquito_sessions,
+    person_sessions,
+    through_households,
+)
 
 # Names what is wrong between a collection's ``declared`` females and its ``actual`` mosquito records, if anything.
 COUNT_VERDICT = """CASE
@@ -25,6 +32,8 @@ COUNT_VERDICT = """CASE
 END"""
 DECLARED_FEMALES = f"coalesce({number.sql('numfanoph')}, 0)"
 
+_HEAD_COUNT = {"check_name": "'person_count_vs_numpeople'", "field": "'numpeople'"}
+
 
 def site_codes(scope: Scope) -> list[Flags]:
     """Records whose site code is a number that no enrolled site has."""
@@ -39,40 +48,32 @@ def site_codes(scope: Scope) -> list[Flags]:
 
 def orphans(scope: Scope) -> list[Flags]:
     """Children without a parent. Where no parent has arrived at all, nothing is flagged."""
-    collections = scope.rows(COLLECTION)
+    mosquitoes, sessions = scope.summary(mosquito_sessions), scope.summary(collection_sessions)
     flags = [
         flag(
             MOSQUITO,
-            _without_parent(scope.condensed(MOSQUITO, "mrccode", "session_id"), collections, "session_id", ["mrccode"]),
-            Route("mrccode", collections.select("mrccode").distinct()),
+            _without_parent(mosquitoes, sessions, "session_id", ["mrccode"]),
+            Route("mrccode", sessions.select("mrccode").distinct()),
             check_name="'orphan_mosquito'",
             field="'session_id'",
             value="session_id",
         )
     ]
-    for form, parent, key, check_name in (
-        (ASSAY, ASSAY_SITE, "site_id", "orphan_assay"),
-        (PERSON, HOUSEHOLD, "session_id", "orphan_hbo_person"),
+    for form, children, parent, key, check_name in (
+        (ASSAY, scope.condensed(ASSAY, "site_id"), ASSAY_SITE, "site_id", "orphan_assay"),
+        (PERSON, scope.summary(person_sessions), HOUSEHOLD, "session_id", "orphan_hbo_person"),
     ):
         parents = scope.silver[parent]
-        lost = _without_parent(scope.condensed(form, key), parents, key).where(parents.exists())
+        lost = _without_parent(children, parents, key).where(parents.exists())
         flags.append(flag(form, lost, check_name=f"'{check_name}'", field=f"'{key}'", value=key))
     return flags
 
 
 def parent_attributes(scope: Scope) -> list[Flags]:
     """Mosquitoes that lack or contradict the location or household of their collection."""
-    session = ["mrccode", "session_id"]
-    choice = ("uniqueid", "clocation", "hhid")
-    located = smallest(*choice, where=f"datasource IS DISTINCT FROM '{ASPIRATION}'")
-    parents = (
-        scope.rows(COLLECTION)
-        .groupBy(*session)
-        .agg(located["clocation"].alias("due_clocation"), smallest(*choice)["hhid"].alias("due_hhid"))
-    )
     each_field = "stack(2, 'clocation', clocation, due_clocation, 'hhid', hhid, due_hhid) AS (field, value, due)"
     differing = (
-        lookup(scope.condensed(MOSQUITO, *session, "clocation", "hhid"), parents, session, "inner")
+        lookup(scope.summary(mosquito_sessions), scope.summary(collection_sessions), ["mrccode", "session_id"], "inner")
         .selectExpr("*", each_field)
         .where("due IS NOT NULL AND value IS DISTINCT FROM due")
     )
@@ -87,10 +88,10 @@ def child_counts(scope: Scope) -> list[Flags]:
     session, location = "coalesce(session_id, '') AS session", "coalesce(clocation, '')"
     key = ["mrccode", "session", "place"]
     counts = (
-        scope.rows(MOSQUITO)
-        .selectExpr("mrccode", session, f"{location} AS place")
+        scope.summary(mosquito_sessions)
+        .selectExpr("mrccode", session, f"{location} AS place", "weight")
         .groupingSets([key, key[:2]], *key)
-        .agg(F.count("*").alias("actual"))
+        .agg(F.sum("weight").alias("actual"))
         .where("session != '' OR place != ''")
     )
     collections = scope.rows(COLLECTION).selectExpr(
@@ -108,26 +109,32 @@ def child_counts(scope: Scope) -> list[Flags]:
 
 def household_vs_persons(scope: Scope) -> list[Flags]:
     """Household nights with more or fewer persons than declared, and persons under a net where none hangs."""
-    households, persons = scope.rows(HOUSEHOLD), scope.rows(PERSON)
-    miscounted = with_child_count(households.where("session_id != ''"), persons, ["session_id"], "actual").where(
-        f"{truncated.sql('numpeople')} != actual"
-    )
-    head_count = {"check_name": "'person_count_vs_numpeople'", "field": "'numpeople'"}
     shown = "concat(session_id, ': ', numpeople, ' declared, ', actual, ' entered')"
     return [
-        # The issue counts household nights, but names the households and sessions that their persons give.
-        flag(PERSON, miscounted, **head_count, hhid="NULL", session_id="NULL", value=shown),
-        flag(PERSON, persons, through_households(miscounted), **head_count, weight="0"),
+        flag(PERSON, _miscounted_nights(scope), **_HEAD_COUNT, value=shown),
         flag(
             PERSON,
-            persons.where(hours.night_marks().contains(hours.UNDER_NET)),
-            through_households(households.where(number("numhangbednets") == 0)),
+            scope.summary(person_sessions).where("under_net > 0"),
+            through_households(scope.rows(HOUSEHOLD).where(number("numhangbednets") == 0)),
             check_name="'under_net_no_bednets'",
             field="'numhangbednets'",
+            weight="under_net",
         ),
     ]
 
 
+def persons_of_miscounted_nights(scope: Scope) -> list[Flags]:
+    """No findings of their own, so of no weight: the report counts such nights, but lists what their persons give."""
+    nights = through_households(_miscounted_nights(scope))
+    return [flag(PERSON, scope.summary(person_sessions), nights, **_HEAD_COUNT, weight="0")]
+
+
+def _miscounted_nights(scope: Scope) -> DataFrame:
+    entered = scope.summary(person_sessions).groupBy("session_id").agg(F.sum("weight").alias("actual"))
+    counted = lookup(scope.rows(HOUSEHOLD).where("session_id != ''"), entered, ["session_id"]).fillna(0, ["actual"])
+    return counted.where(f"{truncated.sql('numpeople')} != actual")
+
+
 def _without_parent(children: DataFrame, parents: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     sought = children.selectExpr("*", f"coalesce({key}, '') AS parent_key")
     return not_matching(sought, parents.withColumnRenamed(key, "parent_key"), [*within, "parent_key"])

@@ -8,7 +8,7 @@ WITH collections AS (
 ), visits AS (
     SELECT DISTINCT mrccode, day, hhid FROM collections WHERE day IS NOT NULL AND hhid IS NOT NULL
 ), catches AS (
-    SELECT mrccode, hhid, clocation, field, as_number(typed) AS n
+    SELECT mrccode, hhid, session_id, clocation, field, as_number(typed) AS n
     FROM collections UNPIVOT (typed FOR field IN (numfanoph, nummanoph, numculex))
     WHERE hhid IS NOT NULL AND clocation IN ('1', '2') AND n IS NOT NULL
 ), fenced AS (
@@ -35,11 +35,11 @@ FROM (
 )
 UNION ALL
 SELECT 'count_outliers', 'count_outlier', 'WARNING', 'ento_collection', mrccode, field,
-    IF(clocation = '1', 'outdoor', 'indoor'), 1, hhid, NULL, clocation
+    IF(clocation = '1', 'outdoor', 'indoor'), 1, hhid, session_id, clocation
 FROM fenced WHERE size >= 10 AND q3 > q1 AND n > q3 + 1.5 * (q3 - q1)
 UNION ALL
-SELECT 'household_vs_persons', 'person_count_vs_numpeople', 'ERROR', 'hbo_person', mrccode, 'numpeople', '', 1, NULL,
-    NULL, NULL
+SELECT 'household_vs_persons', 'person_count_vs_numpeople', 'ERROR', 'hbo_person', mrccode, 'numpeople', '', 1, hhid,
+    session_id, NULL
 FROM miscounted
 UNION ALL
 SELECT 'household_vs_persons', 'person_count_vs_numpeople', 'ERROR', 'hbo_person', h.mrccode, 'numpeople', '', 0,

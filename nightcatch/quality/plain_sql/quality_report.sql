@@ -3,7 +3,8 @@ WITH entries AS (
     SELECT
         *,
         check_name NOT IN ('null_declared_count', 'invalid_barcode_format', 'duplicate_barcode')
-            AND family NOT IN ('count_outliers', 'missing_nights') AS named,
+            AND family NOT IN ('count_outliers', 'missing_nights')
+            AND (check_name != 'person_count_vs_numpeople' OR weight = 0) AS named,
         check_name NOT IN ('malformed_session_id', 'mosquito_clocation_null', 'mosquito_hhid_null') AS located,
         nullif(as_trimmed(hhid), '') AS household,
         nullif(as_trimmed(session_id), '') AS visit,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightcatch.cleaning.layer import rebuild_silver
-from nightcatch.cleaning.silver import cleaned, cleaned_forms, stored_silver
+from nightcatch.cleaning.silver import cleaned_forms, stored_silver
 from nightcatch.forms import ASSAY, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.functions.text import day
 from nightcatch.gold.layer import typed
@@ -48,7 +48,7 @@ def quality_summary(
 def issue_messages(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """Every issue as a message for field staff, quoting offending values and sessions to look at."""
     scope = _stored_scope(spark, folder, FORMS, protocol)
-    return report.issue_messages(all_findings(scope, ["session_id", "uniqueid", "value"]), scope.enrolled)
+    return report.issue_messages(report.message_findings(scope), scope.enrolled)
 
 
 def quality_findings(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
@@ -136,7 +136,7 @@ def check_sleeprooms_vary(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_person_numbering(spark: SparkSession, folder: str) -> DataFrame:
     """Household nights whose persons are not numbered 1 to n."""
-    return tally(group_checks.person_numbering(_scope(spark, folder, [HOUSEHOLD, PERSON])))
+    return tally(group_checks.person_numbering(_stored_scope(spark, folder, [HOUSEHOLD, PERSON])))
 
 
 def check_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,10 +161,9 @@ def check_household_vs_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_records(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """Per form and site, the collections and household nights that have become stale, and the oldest day."""
-    study = Study(spark, folder)
     dated = union_all(
-        cleaned(study, form).select(F.lit(form.name).alias("form"), "mrccode", day(form.date_column).alias("day"))
-        for form in (COLLECTION, HOUSEHOLD)
+        rows.select(F.lit(form.name).alias("form"), "mrccode", day(form.date_column).alias("day"))
+        for form, rows in cleaned_forms(Study(spark, folder), COLLECTION, HOUSEHOLD).items()
     )
     return (
         dated.where(f"mrccode IS NOT NULL AND day < DATE '{protocol.as_of - timedelta(protocol.stale_after_days)}'")
@@ -219,7 +218,7 @@ def cluster_reports(
 ) -> DataFrame:
     """Deliver each cluster's part of the report, and return how many rows each got by severity, site and check."""
     scope, site_clusters = _stored_scope(spark, folder, FORMS, protocol), Study(spark, folder).clusters()
-    issues = materialize(issue_report(all_findings(scope), scope.enrolled))
+    issues = materialize(issue_report(report.report_findings(scope), scope.enrolled))
     with deliver(spark, output_folder(spark, "deliveries", output), f"cluster_reports_{protocol.as_of}") as delivery:
         return clusters.write_cluster_reports(delivery, issues, site_clusters)
 
@@ -230,10 +229,9 @@ def cluster_detail_bundle(
     """Deliver to each cluster its issues with the records behind them, and return every line of the bundles."""
     scope, site_clusters = _stored_scope(spark, folder, FORMS, protocol), Study(spark, folder).clusters()
     found = all_findings(scope, DETAILS)
-    issues = materialize(issue_report(found, scope.enrolled))
     gold = {form: typed(form, scope.silver[form]) for form in (COLLECTION, MOSQUITO, HOUSEHOLD, PERSON)}
     with deliver(spark, output_folder(spark, "deliveries", output), f"cluster_bundles_{protocol.as_of}") as delivery:
-        return clusters.write_detail_bundles(delivery, issues, found, gold, scope.enrolled, site_clusters)
+        return clusters.write_detail_bundles(delivery, found, gold, scope.enrolled, site_clusters)
 
 
 def _scope(spark: SparkSession, folder: str, forms: Iterable[Form], protocol: Protocol = SEASON_2026) -> Scope:

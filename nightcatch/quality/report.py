@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightcatch.forms import ASSAY, COLLECTION, HOUSEHOLD, LOCATION_NAMES
-from nightcatch.functions.text import labelled, trimmed, truncated
+from nightcatch.functions.text import labelled, number, trimmed, truncated
 from nightcatch.operators.frames import empty, union_all
-from nightcatch.operators.lists import joined_lists, smallest_values
+from nightcatch.operators.lists import joined_lists
 from nightcatch.protocol import Protocol
 from nightcatch.quality import group_checks, link_checks, row_checks
 from nightcatch.quality.catalogue import SEVERITY, check_where, per_check
-from nightcatch.quality.scope import ISSUE, Flags, Scope, findings
+from nightcatch.quality.scope import DETAILS, ISSUE, Flags, Scope, findings
 from nightcatch.session import side_by_side
 from nightcatch.sites import with_site_name
 from nightcatch.sources.lake import Lake
@@ -45,6 +46,8 @@ _SENTENCE = f"""concat(
     IF(qualifier = '', '.', concat(' (', qualifier, ').'))
 )"""
 
+Family = Callable[[Scope], list[Flags]]
+
 
 def record_checks(scope: Scope) -> list[Flags]:
     """All checks that judge a record on its own."""
@@ -68,10 +71,34 @@ ALL_CHECKS = (
 )
 
 
-def all_findings(scope: Scope, details: Sequence[str] = tuple(LISTS)) -> DataFrame:
-    """The stored findings of every check. The checks run as jobs of their own, which keeps each plan small."""
-    spark, scope = scope.enrolled.sparkSession, replace(scope, details=details)
-    return union_all(side_by_side(spark, lambda check: materialize(findings(check(scope), details)), ALL_CHECKS))
+def all_findings(
+    scope: Scope, details: Sequence[str] = tuple(LISTS), checks: Sequence[Family] = ALL_CHECKS
+) -> DataFrame:
+    """The stored findings of every check.
+
+    What several checks need is summarized once. Then they run as jobs of their own, which keeps each plan small.
+    """
+    spark, scope = scope.enrolled.sparkSession, replace(scope, details=details).with_stored_summaries()
+    return union_all(side_by_side(spark, lambda check: materialize(findings(check(scope), details)), checks))
+
+
+def report_findings(scope: Scope) -> DataFrame:
+    """All that :func:`issue_report` counts and lists."""
+
+    def unnamed_outliers(scope: Scope) -> list[Flags]:
+        return group_checks.count_outliers(replace(scope, details=()))
+
+    checks = [unnamed_outliers if check is group_checks.count_outliers else check for check in ALL_CHECKS]
+    return all_findings(scope, tuple(LISTS), [*checks, link_checks.persons_of_miscounted_nights])
+
+
+def message_findings(scope: Scope) -> DataFrame:
+    """All that :func:`issue_messages` counts and quotes."""
+
+    def thinned(check: Family, scope: Scope) -> list[Flags]:
+        return [_quotable(part) if part.route and part.route.key == "session_id" else part for part in check(scope)]
+
+    return all_findings(scope, ["session_id", "uniqueid", "value"], [partial(thinned, check) for check in ALL_CHECKS])
 
 
 def tally(flags: Iterable[Flags], qualifier: str | None = None) -> DataFrame:
@@ -87,7 +114,8 @@ def tally(flags: Iterable[Flags], qualifier: str | None = None) -> DataFrame:
 
 def issue_report(found: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per issue, with its count, a sentence, and whole lists of its households, sessions and locations."""
-    lists_records = check_where(lambda check: check.lists_records)
+    lists_own = check_where(lambda check: check.lists_records and not check.lists_children)
+    lists_records = f"{lists_own} OR weight = 0"
     lists_locations = check_where(lambda check: check.lists_locations)
     entries = (
         found.selectExpr(
@@ -106,30 +134,48 @@ def issue_report(found: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def issue_summary(found: DataFrame, sites: DataFrame) -> DataFrame:
+    """The report without its lists, so that no cell grows with a site."""
+    counts = with_site_name(found.groupBy(*ISSUE).agg(F.sum("weight").alias("record_count")), sites)
+    columns = (name for name in StructType.fromDDL(REPORT_SCHEMA).names if name not in LISTS)
+    return counts.selectExpr("*", f"{SEVERITY} AS severity", f"{_SENTENCE} AS detail").select(*columns)
+
+
 def issue_breakdown(issues: DataFrame) -> DataFrame:
-    """How many ``issue_rows`` there are by severity, site and check: the first thing that a data manager reads."""
-    return issues.groupBy("severity", "mrccode", "site", "check_name").agg(F.count("*").alias("issue_rows"))
+    """How many ``issue_rows`` there are by severity, place and check: the first thing that a data manager reads.
+
+    Warnings on uploads have a country and a community as their place, and issues of the report a site.
+    """
+    places = [name for name in ("country", "community", "mrccode", "site") if name in issues.columns]
+    return issues.groupBy("severity", *places, "check_name").agg(F.count("*").alias("issue_rows"))
 
 
 def issue_messages(found: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per issue with a ``message``: its count, the first offending values and the first sessions to look at.
 
+    Outliers are quoted from the largest down.
+
     Args:
         found: Findings with the details ``session_id``, ``uniqueid`` and ``value``.
     """
-    issue = list(ISSUE)
+
+    def listed(kind: str) -> str:
+        return f"sort_array(collect_list(struct(place, text)) FILTER (WHERE kind = '{kind}')).text AS {kind}s"
+
     example = f"coalesce(nullif({trimmed.sql('session_id')}, ''), 'record ' || nullif({trimmed.sql('uniqueid')}, ''))"
-    # One value more than is quoted tells whether there are others.
-    values = smallest_values(found, issue, "value", QUOTED + 1, "offending")
-    examples = smallest_values(found.selectExpr(*issue, f"{example} AS example"), issue, "example", QUOTED, "examples")
-    counts = found.groupBy(*issue).agg(F.sum("weight").alias("record_count"))
-    quoted = f"slice(offending, 1, {QUOTED})"
+    issues = (
+        _first_quotes(found, ISSUE, example)
+        .groupBy(*ISSUE)
+        .agg(F.sum("weight").alias("record_count"), F.expr(listed("value")), F.expr(listed("example")))
+        .withColumns({"offending_values": F.slice("values", 1, QUOTED), "examples": F.slice("examples", 1, QUOTED)})
+    )
+    ending = f"""IF(size(`values`) > {QUOTED}, '" and others.', '".')"""
     message = f"""concat_ws(' ',
         {_SENTENCE},
-        concat('Found: "', array_join({quoted}, '", "'), IF(size(offending) > {QUOTED}, '" and others.', '".')),
-        concat('See ', array_join(examples, ', '), '.')
+        IF(size(`values`) > 0, concat('Found: "', array_join(offending_values, '", "'), {ending}), NULL),
+        IF(size(examples) > 0, concat('See ', array_join(examples, ', '), '.'), NULL)
     )"""
-    return with_site_name(counts.join(values, issue, "left").join(examples, issue, "left"), sites).selectExpr(
+    return with_site_name(issues, sites).selectExpr(
         "form",
         "check_name",
         f"{SEVERITY} AS severity",
@@ -138,8 +184,8 @@ def issue_messages(found: DataFrame, sites: DataFrame) -> DataFrame:
         "field",
         "qualifier",
         "record_count",
-        f"coalesce({quoted}, array()) AS offending_values",
-        "coalesce(examples, array()) AS examples",
+        "offending_values",
+        "examples",
         f"{message} AS message",
     )
 
@@ -147,7 +193,14 @@ def issue_messages(found: DataFrame, sites: DataFrame) -> DataFrame:
 def rebuild_report(
     lake: Lake, sites: DataFrame, protocol: Protocol, measures: SqlFolder = STANDARD_MEASURES
 ) -> Version:
-    """Check silver, run the measure files, and replace the report and the measures in gold together.
+    """Check silver, run the measure files, and replace the report and the measures in gold together."""
+    with drafted_report(lake, sites, protocol, measures) as gold:
+        return gold
+
+
+@contextmanager
+def drafted_report(lake: Lake, sites: DataFrame, protocol: Protocol, measures: SqlFolder) -> Iterator[Version]:
+    """Yield gold with a new report and new measures, which become current if the block ends without an error.
 
     A measure file can read every gold table as ``gold_NAME``, the new report and earlier measures included, and
     the day of the run as ``as_of`` in ``this_run``.
@@ -158,7 +211,7 @@ def rebuild_report(
         if all(silver[form].isEmpty() for form in (COLLECTION, ASSAY, HOUSEHOLD)):
             gold.replace(REPORT_TABLE, empty(spark, StructType.fromDDL(REPORT_SCHEMA)))
         else:
-            gold.replace(REPORT_TABLE, issue_report(all_findings(Scope(silver, sites, protocol)), sites))
+            gold.replace(REPORT_TABLE, issue_report(report_findings(Scope(silver, sites, protocol)), sites))
         inputs = {f"gold_{name}": partial(gold.read, name) for name in gold.tables}
         inputs["this_run"] = partial(spark.sql, f"SELECT DATE '{protocol.as_of}' AS as_of")
         tables = {}
@@ -166,4 +219,31 @@ def rebuild_report(
             tables[name] = run_query(spark, query, inputs)
             inputs[f"gold_{name}"] = partial(tables.get, name)
         gold.replace_group("measures", tables)
-    return gold
+        yield gold
+
+
+def _first_quotes(found: DataFrame, group: Sequence[str], example: str) -> DataFrame:
+    """Per group a row of the ``kind`` 'total', and its first values and examples as ``text``, each with its ``place``.
+
+    One more is kept than is quoted, which tells whether there are others. No task passes on more than that.
+    """
+    kinds = f"stack(3, 'total', '', weight, 'value', value, 0L, 'example', {example}, 0L) AS (kind, text, weight)"
+    by_size = f"kind = 'value' AND NOT {check_where(lambda check: not check.quotes_largest)}"
+    in_order = Window.partitionBy(*group, "kind").orderBy(F.expr(f"IF({by_size}, -{number.sql('text')}, 0)"), "text")
+    return (
+        found.selectExpr(*group, kinds)
+        .where("text IS NOT NULL")
+        .groupBy(*group, "kind", "text")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("place", F.row_number().over(in_order))
+        .where(f"place <= {QUOTED + 1}")
+    )
+
+
+def _quotable(flags: Flags) -> Flags:
+    """Reduce each session's flags to what a message can use, before a blank session leads them to all its sites."""
+    quotes = _first_quotes(flags.rows, [*ISSUE, "session_id"], f"nullif({trimmed.sql('uniqueid')}, '')")
+    shown = {"session_id": "session_id", "uniqueid": "IF(kind = 'example', text, NULL)"}
+    shown["value"] = "IF(kind = 'value', text, NULL)"
+    details = (f"string({shown.get(name, 'NULL')}) AS {name}" for name in DETAILS)
+    return replace(flags, rows=quotes.selectExpr(*ISSUE, *details, "weight"))

@@ -7,22 +7,28 @@ pass, with the code as a grouping and join key.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.forms import COLLECTION, HOUSEHOLD, MOSQUITO, PERSON, Form
+from nightcatch.forms import ASPIRATION, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON, Form
+from nightcatch.functions import hours
+from nightcatch.functions.aggregates import smallest
 from nightcatch.functions.text import literal
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import lookup
 from nightcatch.protocol import Protocol
+from nightcatch.session import side_by_side
+from nightcatch.sources.workspace import materialize
 
 # The columns that identify an issue, and those that say more about one of its findings.
 ISSUE = ("form", "check_name", "mrccode", "field", "qualifier")
-DETAILS = ("hhid", "session_id", "clocation", "uniqueid", "value")
+DETAILS = ("hhid", "session_id", "clocation", "uniqueid", "date", "value")
+
+Summary = Callable[["Scope"], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,7 +63,8 @@ def flag(form: Form, rows: DataFrame, route: Route | None = None, **columns: str
     columns = {"form": literal(form.name), **columns}
 
     def source(name: str) -> str:
-        return columns.get(name) or (name if name in present else absent.get(name, "NULL"))
+        own = _column_of(form, name)
+        return columns.get(name) or (own if own in present else absent.get(name, "NULL"))
 
     texts = (f"CAST({source(name)} AS STRING) AS {name}" for name in ISSUE + DETAILS)
     return Flags(rows.selectExpr(*texts, f"CAST({source('weight')} AS BIGINT) AS weight"), route)
@@ -89,25 +96,38 @@ class Scope:
 
     Attributes:
         details: Which of the ``DETAILS`` the findings must keep. The fewer, the further rows can be condensed.
+        stored: The ``SUMMARIES`` that have been computed already.
     """
 
     silver: Mapping[Form, DataFrame]
     enrolled: DataFrame
     protocol: Protocol
     details: Sequence[str] = ()
+    stored: Mapping[Summary, DataFrame] = field(default_factory=dict)
+
+    def summary(self, summarize: Summary) -> DataFrame:
+        """One of the ``SUMMARIES``."""
+        return self.stored[summarize] if summarize in self.stored else summarize(self)
+
+    def with_stored_summaries(self) -> Scope:
+        """The same scope for running many checks, which then share one computation of each summary."""
+        tables = side_by_side(self.enrolled.sparkSession, lambda summarize: materialize(summarize(self)), SUMMARIES)
+        return replace(self, stored=dict(zip(SUMMARIES, tables)))
 
     def rows(self, form: Form) -> DataFrame:
         """A form's rows, without those whose own site code is null."""
         rows = self.silver[form]
         return rows.where("mrccode IS NOT NULL") if "mrccode" in form.declared else rows
 
-    def condensed(self, form: Form, *columns: str) -> DataFrame:
+    def condensed(self, form: Form, *columns: str, **totals: Column) -> DataFrame:
         """A form's rows reduced to ``columns`` and the details, each with the number of rows alike as ``weight``.
 
         A session's many mosquitoes become a row or two before they are shuffled to their collection.
         """
-        grain = dict.fromkeys([*columns, *(detail for detail in self.details if detail in form.declared)])
-        return self.rows(form).groupBy(*grain).agg(F.count("*").alias("weight"))
+        details = (_column_of(form, detail) for detail in self.details)
+        grain = dict.fromkeys([*columns, *(column for column in details if column in form.declared)])
+        totals = {"weight": F.count("*"), **totals}
+        return self.rows(form).groupBy(*grain).agg(*(total.alias(name) for name, total in totals.items()))
 
     def route(self, form: Form) -> Route | None:
         """How the rows of a form find their sites."""
@@ -136,14 +156,51 @@ class Scope:
 
     @cached_property
     def _by_code(self) -> Route:
-        codes = union_all(self.rows(form).select("mrccode") for form in (COLLECTION, HOUSEHOLD))
-        return Route("mrccode", codes.distinct())
+        return Route("mrccode", self.summary(_site_codes))
 
     @cached_property
     def _by_household(self) -> Route:
-        return through_households(self.rows(HOUSEHOLD))
+        return Route("session_id", self.summary(_household_sites))
 
 
 def through_households(households: DataFrame) -> Route:
     """The route of persons to every site at which one of ``households`` has their session."""
     return Route("session_id", households.select("session_id", "mrccode").distinct())
+
+
+def mosquito_sessions(scope: Scope) -> DataFrame:
+    """The mosquitoes, condensed to what links them to their collections."""
+    return scope.condensed(MOSQUITO, "mrccode", "session_id", "clocation", "hhid")
+
+
+def collection_sessions(scope: Scope) -> DataFrame:
+    """Each site's sessions with collections, and the ``due_clocation`` and ``due_hhid`` of their mosquitoes."""
+    choice = ("uniqueid", "clocation", "hhid")
+    located = smallest(*choice, where=f"datasource IS DISTINCT FROM '{ASPIRATION}'")
+    return (
+        scope.rows(COLLECTION)
+        .groupBy("mrccode", "session_id")
+        .agg(located["clocation"].alias("due_clocation"), smallest(*choice)["hhid"].alias("due_hhid"))
+    )
+
+
+def person_sessions(scope: Scope) -> DataFrame:
+    """The persons, condensed to their sessions, with how many of them were ever ``under_net``."""
+    shown = ["individualnum"] if "value" in scope.details else []
+    under_net = F.count_if(hours.night_marks().contains(hours.UNDER_NET))
+    return scope.condensed(PERSON, "session_id", *shown, under_net=under_net)
+
+
+def _site_codes(scope: Scope) -> DataFrame:
+    return union_all(scope.rows(form).select("mrccode") for form in (COLLECTION, HOUSEHOLD)).distinct()
+
+
+def _household_sites(scope: Scope) -> DataFrame:
+    return through_households(scope.rows(HOUSEHOLD)).sites
+
+
+def _column_of(form: Form, detail: str) -> str:
+    return form.date_column if detail == "date" else detail
+
+
+SUMMARIES = (mosquito_sessions, person_sessions, collection_sessions, _site_codes, _household_sites)

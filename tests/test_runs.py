@@ -115,6 +115,12 @@ def test_a_merge_that_stops_after_bronze_is_finished_by_running_it_again(spark,
     assert values(lake.bronze.current().read(COLLECTION.name), "numculex") == ["0", "2"]
 
 
+def test_a_report_that_cannot_be_delivered_is_not_stored(spark, lake, settings, monkeypatch):
+    monkeypatch.setattr("nightcatch.sources.deliveries.Delivery.write", Mock(side_effect=OSError("made up")))
+    assert not run_stages(spark, settings, ["quality"]).success
+    assert not lake.gold.current().tables
+
+
 def test_a_failure_to_log_does_not_fail_the_run(spark, lake, settings, caplog):
     drop_files(local(lake.root), {"logs": b"a file where the folder should be"})
     assert run_stages(spark, settings, ["publish"]).success
