@@ -27,12 +27,11 @@ _PERIOD_SECONDS = 30 * 24 * 3600
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each pattern had which action: from ``valid_from`` until just before ``valid_to``, null if it still has.
 
-    Entries without a host, a date or a known action are ignored, and so are those that repeat the action in force.
-    The intervals of a pattern never overlap.
+    Entries without a host, a date or a known action are ignored. Each other entry ends the interval before it, so the
+    intervals of a pattern never overlap. A pattern's history is sorted period by period, never in one task.
     """
     labels, segments = _parse("pattern")
-    history = Window.partitionBy("pattern").orderBy("valid_from")
-    return (
+    changes = materialize(
         entries.where(F.col("action").isin(*ACTIONS) & F.col("effective_at").isNotNull() & (F.size(labels) > 0))
         .groupBy(
             _pattern(labels, segments).alias("pattern"),
@@ -41,11 +40,15 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             F.col("effective_at").cast("timestamp").alias("valid_from"),
         )
         .agg(F.max_by("action", F.array_position(F.lit(list(ACTIONS)), F.col("action"))).alias("action"))
-        .withColumn("before", F.lag("action").over(history))
-        .where("NOT action <=> before")
-        .withColumn("valid_to", F.lead("valid_from").over(history))
+        .withColumn("period", _period("valid_from"))
+    )
+    after_period = F.lead(F.min("valid_from")).over(Window.partitionBy("pattern").orderBy("period"))
+    in_period = F.lead("valid_from").over(Window.partitionBy("pattern", "period").orderBy("valid_from"))
+    return (
+        changes.join(changes.groupBy("pattern", "period").agg(after_period.alias("valid_to")), ["pattern", "period"])
+        .withColumn("valid_to", F.coalesce(in_period, "valid_to"))
         .where("action != 'remove'")
-        .drop("before")
+        .drop("period")
     )
 
 

@@ -20,10 +20,11 @@ def day(number: float) -> datetime:
 def test_dated_entries_become_intervals(spark):
     entries = [
         ("a.test", "block", day(1)),
-        ("A.test.", "block", day(2)),
+        ("A.test.", "block", day(1)),
         ("a.test", "remove", day(3)),
         ("a.test", "remove", day(5)),
         ("a.test", "allow", day(5)),
+        ("a.test", "allow", day(500)),
         ("https://a.test/x/", "block", day(4)),
         (None, "block", day(0)),
         ("", "block", day(0)),
@@ -31,11 +32,16 @@ def test_dated_entries_become_intervals(spark):
         ("a.test", None, day(6)),
         ("a.test", "block", None),
     ]
-    intervals = validity_intervals(frame(spark, ENTRIES, *entries)).select("pattern", "action", "valid_from", "valid_to")
+    intervals = validity_intervals(frame(spark, ENTRIES, *entries))
     assert not runs_python(intervals)
     assert_same_rows(
-        intervals,
-        [("a.test", "block", day(1), day(3)), ("a.test", "allow", day(5), None), ("a.test/x", "block", day(4), None)],
+        intervals.select("pattern", "action", "valid_from", "valid_to"),
+        [
+            ("a.test", "block", day(1), day(3)),
+            ("a.test", "allow", day(5), day(500)),
+            ("a.test", "allow", day(500), None),
+            ("a.test/x", "block", day(4), None),
+        ],
     )
 
 
