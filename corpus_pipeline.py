@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from nightcatch.llm.corpus import read_table, working_files
 from nightcatch.llm.jaccard_join import without_near_duplicates
 from nightcatch.llm.mixing import mixed, weights_in_turn
-from nightcatch.llm.queries import SOURCE_WEIGHTS, packing_plan, severity_model
+from nightcatch.llm.packing import pack
+from nightcatch.llm.queries import SOURCE_WEIGHTS, document_pieces, severity_model
 from nightcatch.llm.repeats import without_repeats
 from nightcatch.llm.toxicity import without_toxic
 
@@ -38,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a training sequence. A repeated document is packed each time."""
-    return packing_plan(docs)
+    """Give the token ids of each row their places in training sequences. A repeated document is packed each time."""
+    return pack(document_pieces(docs))
 
 
 STAGES = [

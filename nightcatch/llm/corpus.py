@@ -8,9 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightcatch.session import configured
 from nightcatch.sources.workspace import scratch_space
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,10 +37,5 @@ def working_files(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     In the block, shuffle files go as soon as the step that wrote them has stored its result. Stored tables go when
     the block ends, except for those passed to the function that it yields.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        with scratch_space(spark) as keep:
-            yield keep
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    with configured(spark, _RELEASE_SHUFFLES), scratch_space(spark) as keep:
+        yield keep

@@ -83,14 +83,14 @@ def plan_mix(docs: DataFrame, weighting: Weighting, recipe: Recipe = Recipe()) -
 
     def sharded(rows: DataFrame) -> DataFrame:
         counted = lookup(rows, sources.select("source", "shards"), ["source"], nulls_match=True)
-        # Joins on a source that cannot be null leave the rows partitioned as the window below needs them.
+        # A shard is named by its number and its source, and the name is never null.
         return counted.withColumn("shard", F.expr("concat(pmod(lot, shards), coalesce(':' || source, ''))"))
 
     shard_sizes = sharded(sizes).groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     with_quotas = lookup(shard_sizes, sources, ["source"], nulls_match=True)
     shards = materialize(sainte_lague(with_quotas, ["source"], "shard", "shard_size", "source_blocks", "blocks"))
     in_ring = Window.partitionBy("shard").orderBy("lot", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    laid_out = sharded(sized).join(shards.drop("source", "shards"), "shard").withColumn("end", F.sum("size").over(in_ring))
+    laid_out = sharded(sized).join(shards, "shard").withColumn("end", F.sum("size").over(in_ring))
     start, middle = F.expr("end - size"), F.expr("end - size + size DIV 2")
     return laid_out.select(
         "other.*",

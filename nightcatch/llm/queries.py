@@ -23,15 +23,14 @@ SOURCE_WEIGHTS = (1, 2, 3)
 SEVERITY_LEVELS = 3
 
 
-def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The place of each piece of the documents in a training sequence, with a checksum of its token ids.
+def document_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The token ids of the documents in pieces that fit a training sequence, each with a checksum.
 
     Args:
         tokenizer_folder: Where the tokenizer lies, by default in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return token_pieces(docs, tokenizer, END_OF_DOCUMENT, by_word=True).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def severity_model(docs: DataFrame, folder: str) -> toxicity.SeverityModel:
@@ -42,7 +41,7 @@ def severity_model(docs: DataFrame, folder: str) -> toxicity.SeverityModel:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, one row per piece."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    return pack(document_pieces(read_table(spark, folder, "documents")).drop("ids"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
