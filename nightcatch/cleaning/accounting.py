@@ -65,7 +65,7 @@ def _records_per_key(bronze: DataFrame, corrections: Corrections) -> DataFrame:
 
 
 def _session_rule_matches(bronze: Mapping[Form, DataFrame], rules: DataFrame) -> DataFrame:
-    """Count the rows that come to the first rule of their session, then pass them down the chains in growing strides."""
+    """Count the rows that come to their session's first rule, then pass them down the chains in growing strides."""
     steps = chains.session_steps(rules)
     single_moves, *longer_moves = chains.lengthening_moves(steps)
     places = union_all(

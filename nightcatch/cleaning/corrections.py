@@ -18,20 +18,22 @@ from nightcatch.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class Corrections:
-    """The rules of one form, reduced to a lookup by session and a lookup by record.
+    """The rules of one form, reduced to a lookup by record and, if the form has sessions, a lookup by session.
 
     Both are stored, so Spark knows their sizes when it chooses how to join them.
     """
 
     form: Form
-    by_session: DataFrame
     by_record: DataFrame
+    by_session: DataFrame | None = None
 
     @classmethod
     def of_forms(cls, forms: Sequence[Form], rules: DataFrame) -> dict[Form, Corrections]:
         """Resolve the rules of several forms together."""
         rules = rules.where(F.col("form").isin([form.name for form in forms]))
-        jobs = [lambda: chains.follow_chains(chains.session_steps(rules)), lambda: materialize(_record_patches(rules))]
+        jobs = [lambda: materialize(_record_patches(rules))]
+        if set(forms) & set(chains.SESSION_FORMS):
+            jobs.append(lambda: chains.follow_chains(chains.session_steps(rules)))
         lookups = side_by_side(rules.sparkSession, operator.call, jobs)
         return {
             form: cls(form, *(table.where(f"form = {literal(form.name)}").drop("form") for table in lookups))

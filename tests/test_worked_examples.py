@@ -32,7 +32,10 @@ def sites(spark):
 
 @pytest.fixture
 def scope_of(spark, sites):
-    return lambda tables: Scope({form: records(spark, form, *tables.get(form, [])) for form in FORMS}, sites, SEASON_2026)
+    def build(tables: dict) -> Scope:
+        return Scope({form: records(spark, form, *tables.get(form, [])) for form in FORMS}, sites, SEASON_2026)
+
+    return build
 
 
 def issues(flags, where: str = "true") -> list[tuple]:
@@ -54,8 +57,9 @@ def test_an_outlier_needs_ten_catches_a_spread_and_a_value_above_the_fence(scope
         "nine": [*range(1, 9), 900, "junk"],
         "flat": [*[2] * 9, 900],
     }
-    rows = table("mrccode hhid clocation numculex", *((site, "h", "2", str(n)) for site in catches for n in catches[site]))
-    assert issues(group_checks.count_outliers(scope_of({COLLECTION: rows}))) == [("count_outlier", "above", "numculex", 1)]
+    rows = [(site, "h", "2", str(count)) for site in catches for count in catches[site]]
+    scope = scope_of({COLLECTION: table("mrccode hhid clocation numculex", *rows)})
+    assert issues(group_checks.count_outliers(scope)) == [("count_outlier", "above", "numculex", 1)]
 
 
 def test_keys_repeat_only_within_a_site(scope_of):
@@ -143,7 +147,9 @@ def test_a_record_of_15_september_is_not_yet_stale(spark, tmp_path):
 def test_listings_of_catches(spark, sites):
     declared = [("s", "1", "3", "1"), ("s", "1", "2", None), ("s", "2", "0", "1"), ("s", None, "2.5", "2")]
     collections = records(spark, COLLECTION, *table("session_id clocation numfanoph datasource", *declared))
-    caught = table("session_id clocation mosq_barcode", ("s", "1", "a"), ("s", "1", "b"), ("s", "2", "c"), ("s", None, "d"))
+    caught = table(
+        "session_id clocation mosq_barcode", ("s", "1", "a"), ("s", "1", "b"), ("s", "2", "c"), ("s", None, "d")
+    )
     mosquitoes = records(spark, MOSQUITO, *caught).withColumn("mosquito_number", F.lit(1))
     given = collections, mosquitoes, sites
     assert values(details.count_mismatches(*given), "location", "declared", "recorded", "discrepancy") == [
@@ -159,7 +165,9 @@ def test_listings_of_catches(spark, sites):
 
 def test_listings_of_households(spark, sites):
     nights = [("1", "s", "a", "h", "5", "2"), ("2", "s", "b", "h", "5", "3"), ("1", "t", None, "h", "5", "1")]
-    households = records(spark, HOUSEHOLD, *table("mrccode session_id uniqueid hhid dateofobservation numpeople", *nights))
+    households = records(
+        spark, HOUSEHOLD, *table("mrccode session_id uniqueid hhid dateofobservation numpeople", *nights)
+    )
     hours = [("s", "p", "1", "2", "1"), ("s", "q", "1", "2", None, "1"), ("lost", None, "1", None, "3", "1")]
     persons = records(spark, PERSON, *table(f"session_id uniqueid {' '.join(HOUR_COLUMNS)}", *hours))
     assert values(details.duplicate_households(households, sites), "site") == ["One", "Two"]
@@ -192,14 +200,19 @@ def test_the_pairs_of_a_hot_session_come_from_several_tasks(spark, configure, si
 def test_each_device_has_one_latest_archive(spark):
     latest = {archive_name(7, 1, "9.0"): False, archive_name(7, 2): True, archive_name(7, 2, "2.0"): False}
     latest[archive_name(7, 1).replace("_7_", "_07_")] = True
-    assert dict(values(catalog(frame(spark, "file_name string", *zip([*latest, "notes.txt"]))), "file_name", "is_latest")) == latest
+    files = frame(spark, "file_name string", *zip([*latest, "notes.txt"]))
+    assert dict(values(catalog(files), "file_name", "is_latest")) == latest
 
 
 def test_a_drop_of_a_quarter_raises_an_alert(spark):
-    counts = [100, 76, 57, 0, 5]
-    log = frame(spark, ROW_COUNT_LOG_SCHEMA, *((f"r{n}", LOADED_AT + timedelta(n), "gold", "t", counts[n]) for n in range(5)))
+    entries = [(f"r{n}", LOADED_AT + timedelta(n), "gold", "t", count) for n, count in enumerate([100, 76, 57, 0, 5])]
+    log = frame(spark, ROW_COUNT_LOG_SCHEMA, *entries)
     assert values(count_history(log), "run_id", "previous_count", "drop_fraction", "drop_alert") == [
-        ("r0", None, None, False), ("r1", 100, 0.24, False), ("r2", 76, 0.25, True), ("r3", 57, 1, True), ("r4", 0, None, False)
+        ("r0", None, None, False),
+        ("r1", 100, 0.24, False),
+        ("r2", 76, 0.25, True),
+        ("r3", 57, 1, True),
+        ("r4", 0, None, False),
     ]
 
 
@@ -243,5 +256,7 @@ def test_a_bundle_names_each_record_and_has_no_lists(spark, study):
     assert cells("affected_records", "count_outlier", "uniqueid", "session_id", "date", "value") == [
         (f"id{place}", f"s{place}", "2026-05-04", str(count)) for place, count in enumerate(OUTLIERS)
     ]
-    assert cells("affected_records", "person_count_vs_numpeople", "hhid", "session_id") == [("a", "empty"), ("b", "short")]
+    assert cells("affected_records", "person_count_vs_numpeople", "hhid", "session_id") == [
+        ("a", "empty"), ("b", "short")
+    ]
     assert cells("summary", "person_count_vs_numpeople", "record_count", "hhid", "session_id") == [(2, None, None)]
