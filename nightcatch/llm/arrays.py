@@ -96,7 +96,7 @@ def parcels(addresses: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, ...]:
-    """The entries of a column of parcels: the row that each came in, then their ``width`` columns as signed integers."""
+    """The entries of a column of parcels: the row that each came in, then their ``width`` columns, signed."""
     parts = []
     for parcel in column.to_pylist():
         length = int.from_bytes(parcel[:_HEADER_BYTES])

@@ -81,13 +81,13 @@ class ClassModel:
 
 
 def fit(
-    docs: DataFrame, *, classes: int = 32, rounds: int = 8, clustered_words: int = 1 << 18, least_count: int = 5
+    docs: DataFrame, *, classes: int = 32, passes: int = 8, clustered_words: int = 1 << 18, least_count: int = 5
 ) -> ClassModel:
     """Learn from every whole ``text``. A null text is empty, and an empty table gives a model that knows no word.
 
     Args:
         classes: The number of classes of frequent words.
-        rounds: The rounds of exchange clustering.
+        passes: The passes of exchange clustering.
         clustered_words: The most words that count as frequent.
         least_count: How often a word must occur to count as frequent.
     """
@@ -107,7 +107,7 @@ def fit(
         counts = np.concatenate([frequent_counts, [(words or 0) - frequent_counts.sum(), ends]])
         blocks = math.ceil(max(counts.sum() / _TOKENS_PER_BLOCK, len(counts) / _WORDS_PER_BLOCK))
         neighbours = neighbour_blocks(_count_bigrams(texts, frequent_words, blocks), len(counts), blocks)
-        clustering = exchange(neighbours, len(frequent_counts), 2, classes, rounds)
+        clustering = exchange(neighbours, len(frequent_counts), 2, classes, passes)
     return ClassModel(word_counts, frequent_words, counts, clustering, distinct + (ends > 0), once + 1)
 
 

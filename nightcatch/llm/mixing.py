@@ -56,7 +56,7 @@ def weights_in_turn(cycle: Sequence[float]) -> Weighting:
 
 
 def weights_from(table: DataFrame) -> Weighting:
-    """Take each ``source``'s ``weight`` from a table. Repeated entries add up, and an unlisted source weighs nothing."""
+    """Take each ``source``'s ``weight`` from a table. Repeated entries add up; an unlisted source has none."""
     summed = table.groupBy("source").agg(F.sum("weight").alias("weight"))
     return lambda sources: lookup(sources, summed, ["source"], nulls_match=True)
 

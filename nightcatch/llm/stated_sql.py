@@ -1,4 +1,4 @@
-"""What the queries return, as far as plain DuckDB SQL can state it, with no regard for scale. The tests compare them."""
+"""What the queries return, as far as DuckDB SQL can state it, with no regard for scale. The tests compare the two."""
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (

@@ -66,7 +66,7 @@ def fit(
         levels: For labels that only say toxic or not. The toxic examples are then sorted into this many grades of
             equal size, by how thickly the markers lie in them.
         max_examples: The most labelled documents that are used, chosen by a hash of their ids.
-        max_features: The most features. With ``max_examples`` it bounds what the driver holds.
+        max_features: The most features. With ``max_examples`` it bounds what is collected for the fit.
         penalty: How strongly the weights are drawn to a common value.
     """
     sample = (

@@ -2,8 +2,8 @@
 
 The model is that of Brown and others (Computational Linguistics, 1992), and the exchange step that of Kneser and Ney
 (Eurospeech 1993). As in Uszkoreit and Brants (ACL 2008), the words are dealt into blocks that hold their own bigram
-counts, and in each round a share of them moves at once, each to its best class. Only the class of each word and the
-square table of class transitions pass through the driver.
+counts, and in each pass a share of them moves at once, each to its best class. Only the class of each word and the
+square table of class transitions are ever collected.
 """
 
 from __future__ import annotations
@@ -65,15 +65,15 @@ def neighbour_blocks(counted: DataFrame, words: int, blocks: int) -> DataFrame:
     return materialize(summed.groupBy("address").applyInArrow(gather, PARCEL_SCHEMA))
 
 
-def exchange(neighbours: DataFrame, movable: int, fixed: int, class_count: int, rounds: int) -> Clustering:
+def exchange(neighbours: DataFrame, movable: int, fixed: int, class_count: int, passes: int) -> Clustering:
     """Cluster the first ``movable`` words, numbered by falling frequency. Each ``fixed`` word after them is a class.
 
-    Words that move together can spoil each other's gain. A round that lowers the likelihood is therefore undone, and
+    Words that move together can spoil each other's gain. A pass that lowers the likelihood is therefore undone, and
     halves the share of words that move in the next.
     """
     classes = np.concatenate([np.arange(movable) % class_count, class_count + np.arange(fixed)])
     best, turns = _with_transitions(neighbours, classes, class_count + fixed), 2
-    for turn in range(rounds):
+    for turn in range(passes):
         moving = (mix(np.arange(len(classes))) % turns == turn % turns) & (np.arange(len(classes)) < movable)
         tried = _with_transitions(neighbours, _moved(neighbours, best, moving, class_count), class_count + fixed)
         if tried.likelihood >= best.likelihood:

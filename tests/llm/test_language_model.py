@@ -34,7 +34,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return language_model.fit(documents(spark, *enumerate(training)), classes=4, rounds=6)
+    return language_model.fit(documents(spark, *enumerate(training)), classes=4, passes=6)
 
 
 def test_gains_equal_the_change_of_the_likelihood():
@@ -107,7 +107,7 @@ def test_scores_equal_a_token_by_token_count(spark, model, training):
 
 
 def test_a_model_of_an_empty_table_knows_no_word(spark):
-    blank = language_model.fit(documents(spark), rounds=1)
+    blank = language_model.fit(documents(spark), passes=1)
     scored = language_model.score(blank, documents(spark, (1, "any word")))
     assert values(scored, "n_tokens", "n_known", "base_score", "perplexity") == [(3, 0, 0, pytest.approx(2))]
     assert language_model.score(blank, documents(spark)).isEmpty()

@@ -49,7 +49,8 @@ def assert_meets_targets(plan, slack: int) -> None:
 
 def test_seats_go_to_the_highest_quotients(spark):
     draw = random.Random(0)
-    elections = [([53_000, 24_000, 23_000], 7), ([5, 5, 5], 4), ([0, 0], 3), ([9, 3], 2), ([1], 0), ([1000] + [9] * 30, 60)]
+    elections = [([53_000, 24_000, 23_000], 7), ([5, 5, 5], 4), ([0, 0], 3), ([9, 3], 2), ([1], 0)]
+    elections += [([1000] + [9] * 30, 60)]
     elections += [([draw.randrange(30) for _ in range(draw.randint(1, 9))], draw.randrange(300)) for _ in range(100)]
     rows = [
         (election, party, own, seats, won)
@@ -83,7 +84,7 @@ def test_the_seed_chooses_the_documents_and_none_is_repeated_before_all_are_take
 
 
 def test_a_mix_repeats_whole_rows_and_leaves_out_unlisted_sources(spark):
-    rows = [(1, "w " * 32, "small"), (2, "w " * 32, "unlisted"), *((doc_id, "w " * 32, None) for doc_id in range(3, 11))]
+    rows = [(doc_id, "w " * 32, source) for doc_id, source in enumerate(["small", "unlisted", *[None] * 8])]
     docs = with_clashing_columns(frame(spark, SOURCED, *rows))
     mix = mixed(docs, weights_from(frame(spark, "source string, weight double", ("small", 1.0), (None, 1.0))))
     assert mix.columns == docs.columns

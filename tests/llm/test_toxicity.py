@@ -47,14 +47,16 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
 def test_held_out_texts_get_their_grades(spark, model):
     draw = random.Random(1)
     docs = documents(spark, *((grade, graded_text(draw, grade)) for grade in range(4) for _ in range(25)))
-    for truth, grade, severity, toxic in values(toxicity.with_severity(model, docs), "doc_id", "grade", "severity", "toxic"):
+    judged = toxicity.with_severity(model, docs)
+    for truth, grade, severity, toxic in values(judged, "doc_id", "grade", "severity", "toxic"):
         assert (grade, toxic) == (truth, truth > 0)
         assert severity == pytest.approx(truth, abs=0.3)
 
 
 def test_whole_texts_are_judged_and_clean_rows_stay_with_their_columns(spark, model):
     long = " ".join(invented_words(random.Random(2), 200_000))
-    rows = [(None, None), (1, ""), (2, "fine"), (2, "fine"), (3, f"{long} gronk"), (4, long + " GRONK" * 8000), (5, "gronk blarg")]
+    rows = [(None, None), (1, ""), (2, "fine"), (2, "fine"), (3, f"{long} gronk")]
+    rows += [(4, long + " GRONK" * 8000), (5, "gronk blarg")]
     docs = with_clashing_columns(documents(spark, *rows))
     left = toxicity.without_toxic(model, docs)
     assert left.columns == docs.columns
@@ -92,4 +94,5 @@ def test_held_out_documents_of_the_corpus_are_judged_right(spark, test_data):
 
 
 def test_every_document_of_the_corpus_gets_a_verdict(spark, sample):
-    assert values(document_toxicity(spark, sample), "doc_id") == values(read_table(spark, sample, "documents"), "doc_id")
+    docs = read_table(spark, sample, "documents")
+    assert values(document_toxicity(spark, sample), "doc_id") == values(docs, "doc_id")
