@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,10 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_WORD_LENGTH = 32
-_STRINGS_PER_CALL = 4096
+_STRINGS_PER_CALL = 256
+_SLICE_BYTES = 1 << 22
+_ENDINGS = ["", ".", ","]
+_PROBE = "The Tokenizers' word,  by\nword. It's unheardofness, ÉTÉ. 42"
 
 
 def token_pieces(
@@ -33,19 +38,27 @@ def token_pieces(
 
     Args:
         tokenizer_file: A file of the ``tokenizers`` library. It is read where the job is submitted and broadcast.
-        by_word: Encode each distinct word once, which is several times faster. It gives the same ids only if the
-            tokenizer drops white space and never merges across it.
+        by_word: Encode each distinct word once, which is several times faster. It is for tokenizers that lower the
+            case, drop white space, and encode each run of letters on its own.
+
+    Raises:
+        ValueError: If ``by_word`` would change the ids of this tokenizer.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, and ``ids`` as
         little-endian unsigned 32-bit integers.
     """
+    loaded = Tokenizer.from_file(tokenizer_file)
+    if by_word and _encode_by_word(loaded, pa.array([_PROBE]), {})[0].tobytes() != next(_encode(loaded, [_PROBE])):
+        raise ValueError(f"{tokenizer_file} cannot encode word by word.")
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((loaded, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, remembered = shared.value
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", size=_SLICE_BYTES):
             if by_word:
                 data, bounds = _encode_by_word(tokenizer, batch["text"], remembered)
             else:
@@ -72,7 +85,11 @@ def _encode(tokenizer: Tokenizer, strings: list[str]) -> Iterator[bytes]:
     for start in range(0, len(strings), _STRINGS_PER_CALL):
         some = strings[start : start + _STRINGS_PER_CALL]
         for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield np.array(encoding.ids, ID_TYPE).tobytes()
+            yield _packed(encoding.ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _encode_by_word(
@@ -80,12 +97,30 @@ def _encode_by_word(
 ) -> tuple[np.ndarray, np.ndarray]:
     words, counts = split_words(texts)
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(remembered.get, distinct))
-    new = [place for place, ids in enumerate(encoded) if ids is None]
-    for place, ids in zip(new, _encode(tokenizer, [distinct[place] for place in new])):
-        encoded[place] = ids
-        if len(remembered) < _REMEMBERED_WORDS and len(distinct[place]) <= _REMEMBERED_WORD_LENGTH:
-            remembered[distinct[place]] = ids
+    encoded = _encode_words(tokenizer, coded.dictionary.to_numpy(zero_copy_only=False).tolist(), remembered)
     data, word_bounds = concatenated(pa.array(encoded, pa.large_binary()).take(coded.indices))
     return data, word_bounds[bounds_of(counts)]
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str], remembered: dict[str, bytes]) -> list[bytes]:
+    """Plain letters need no normalising and no splitting, so they go straight to the tokenizer's model."""
+
+    def remember(word: str, ids: bytes) -> bytes:
+        if len(remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_LENGTH:
+            remembered[word] = ids
+        return ids
+
+    merge, endings = tokenizer.model.tokenize, dict(zip(_ENDINGS, _encode(tokenizer, _ENDINGS)))
+    encoded, others = list(map(remembered.get, words)), []
+    for place in [place for place, ids in enumerate(encoded) if ids is None]:
+        letters = words[place].rstrip(".,")
+        ending = endings.get(words[place][len(letters) :])
+        if ending is not None and letters.isascii() and letters.isalpha():
+            plain = letters.lower()
+            ids = remembered.get(plain) or remember(plain, _packed([token.id for token in merge(plain)]))
+            encoded[place] = ids + ending
+        else:
+            others.append(place)
+    for place, ids in zip(others, _encode(tokenizer, [words[place] for place in others])):
+        encoded[place] = remember(words[place], ids)
+    return encoded
