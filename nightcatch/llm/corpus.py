@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from nightcatch.session import configured
 from nightcatch.sources.workspace import scratch_space
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+_FILTER_WORDS = 1 << 18
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,12 +34,20 @@ def readable_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name)
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is wanted and few others, by a Bloom filter of fixed size. It spares the rest a shuffle."""
+    word = F.expr(f"pmod(shiftright(xxhash64({', '.join(key)}), 6), {_FILTER_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({', '.join(key)}) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 @contextmanager
 def working_files(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Keep the disk use of a job of many steps at that of its largest step.
 
-    In the block, shuffle files go as soon as the step that wrote them has stored its result. Stored tables go when
-    the block ends, except for those passed to the function that it yields.
+    In the block, shuffle files go as soon as the step that wrote them has stored its result, and texts reach Python in
+    small batches. Stored tables go when the block ends, except for those passed to the function that it yields.
     """
-    with configured(spark, _RELEASE_SHUFFLES), scratch_space(spark) as keep:
+    with configured(spark, _FRUGAL_SETTINGS), scratch_space(spark) as keep:
         yield keep

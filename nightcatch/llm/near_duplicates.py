@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcatch.llm.arrays import bounds_of, concatenated
-from nightcatch.llm.corpus import other_columns, readable_text, working_files
-from nightcatch.llm.minhash import VALUE_TYPE, MinHash
+from nightcatch.llm.corpus import other_columns, probably_among, readable_text, working_files
+from nightcatch.llm.minhash import VALUE_TYPE, MinHash, fingerprinted
 from nightcatch.llm.overlaps import intersection_sizes
 from nightcatch.llm.words import in_slices
 from nightcatch.operators.components import connected_components
@@ -39,7 +39,6 @@ Pruning = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 _ROW_KEY = ["doc_id", "text_hash"]
 # A short text counts as this many bytes of a part, which bounds the number of pairs in a tile.
 _LEAST_BYTES = 1 << 11
-_FILTER_WORDS = 1 << 18
 
 
 def near_duplicate_classes(
@@ -67,13 +66,12 @@ def near_duplicate_classes(
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), readable_text())
     with working_files(docs.sparkSession) as keep:
         sketches = materialize(_sketches(texts, family))
-        first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY, "row")).alias("first")
-        nodes = materialize(
-            sketches.groupBy("digest").agg(first, F.count("*").alias("copies")).withColumn("node", F.col("first.row"))
-        )
-        members = _members(texts, sketches, nodes, family)
+        nodes = materialize(_nodes(sketches))
+        members = _members(texts, nodes, family.bands)
+        if prune:
+            members = fingerprinted(members.withColumn("signature", F.col("text")), "signature", family=family)
         reports = materialize(
-            _tiles(members, part_bytes)
+            _tiles(materialize(members), part_bytes)
             .groupBy("home", "low", "high")
             .applyInArrow(
                 lambda tile: _verify(tile, threshold, family, prune), "node bigint, links bigint, root bigint"
@@ -84,54 +82,64 @@ def near_duplicate_classes(
 
 def class_leaders(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row of each class that :func:`near_duplicate_classes` found in ``docs``, with all its columns."""
-    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), other_columns(docs))
-    leaders = classes.where("leads_class").select(*_ROW_KEY)
-    return lookup(keyed, leaders, _ROW_KEY, "left_semi", nulls_match=True).dropDuplicates(_ROW_KEY).select("other.*")
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    leaders = classes.where("leads_class").select(F.struct(*_ROW_KEY).alias("key")).distinct()
+    # A struct is never null, so repeated rows collapse and meet their class in one shuffle.
+    return docs.select(key, other_columns(docs)).dropDuplicates(["key"]).join(leaders, "key").select("other.*")
 
 
 def _sketches(texts: DataFrame, family: MinHash) -> DataFrame:
+    """Each row with a number, a ``digest`` of its shingles, and its ``buckets`` by band."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
             shingles, counts = family.shingles(batch["text"])
-            digests = [hashlib.blake2b(own, digest_size=16).digest() for own in np.split(shingles, bounds_of(counts)[1:-1])]
-            added = {"digest": pa.array(digests, pa.binary()), "signature": family.signatures(shingles, counts)}
+            sets = np.split(shingles, bounds_of(counts)[1:-1])
+            digests = pa.array([hashlib.sha256(own).digest()[:16] for own in sets], pa.binary())
+            added = {"digest": digests, "signature": family.signatures(shingles, counts)}
             yield pa.record_batch({name: batch[name] for name in _ROW_KEY} | added)
 
     sketched = texts.mapInArrow(sketch, "doc_id bigint, text_hash bigint, digest binary, signature binary")
-    return sketched.withColumn("row", F.monotonically_increasing_id())
+    numbered = sketched.withColumns({"row": F.monotonically_increasing_id(), "buckets": family.band_keys("signature")})
+    return numbered.drop("signature")
+
+
+def _nodes(sketches: DataFrame) -> DataFrame:
+    """Each distinct set of shingles with its ``first`` row, whose number names the ``node``, and its ``copies``."""
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY, "row"))
+    return sketches.groupBy("digest").agg(
+        first.alias("first"),
+        first["row"].alias("node"),
+        F.count("*").alias("copies"),
+        F.any_value("buckets").alias("buckets"),
+    )
 
 
-def _members(texts: DataFrame, sketches: DataFrame, nodes: DataFrame, family: MinHash) -> DataFrame:
+def _members(texts: DataFrame, nodes: DataFrame, bands: int) -> DataFrame:
     """The nodes that share a bucket, with their texts and their ``homes``: the name of that bucket, by band."""
-    signed = sketches.withColumnRenamed("row", "node").join(nodes.select("node", "copies"), "node")
-    banded = signed.select("node", F.posexplode(family.band_keys("signature")).alias("band", "bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("nodes")).where("nodes > 1")
+    banded = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
+    counted = banded.groupBy("bucket").agg(F.min("node").alias("home"), F.max("node").alias("last"))
+    shared = materialize(counted.where("home < last").select("bucket", "home"))
     homes = (
-        banded.join(materialize(shared.select("bucket", "home")), "bucket")
+        probably_among(banded, shared, ["bucket"])
+        .join(shared, "bucket")
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "home"))).alias("homes"))
     )
     # Where a node is alone in its bucket, it gets a negative name that no other node has.
-    by_band = F.expr(f"transform(sequence(0, {family.bands - 1}), band -> coalesce(homes[band], -1 - node)) AS homes")
-    wanted = materialize(signed.join(materialize(homes), "node").select(*_ROW_KEY, "node", "copies", "signature", by_band))
-    with_text = lookup(_probably_among(texts, wanted), wanted, _ROW_KEY, "inner", nulls_match=True)
-    return materialize(with_text.dropDuplicates(["node"]).drop(*_ROW_KEY))
-
-
-def _probably_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare most unwanted texts the shuffle, by a Bloom filter of fixed size."""
-    word = F.expr(f"pmod(shiftright(xxhash64({', '.join(_ROW_KEY)}), 6), {_FILTER_WORDS})")
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({', '.join(_ROW_KEY)}) & 63))")
-    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return texts.join(F.broadcast(words), (word == words["word"]) & (bit.bitwiseAND(words["bits"]) != 0), "left_semi")
+    by_band = f"transform(sequence(0, {bands - 1}), band -> coalesce(homes[band], -1 - node)) AS homes"
+    firsts = (f"first.{name}" for name in _ROW_KEY)
+    wanted = materialize(nodes.join(homes, "node").selectExpr(*firsts, "node", "copies", by_band))
+    once = probably_among(texts, wanted, _ROW_KEY).groupBy(F.struct(*_ROW_KEY).alias("key")).agg(F.any_value("text"))
+    return once.toDF("key", "text").join(wanted, F.col("key") == F.struct(*_ROW_KEY)).drop("key", *_ROW_KEY)
 
 
 def _tiles(members: DataFrame, part_bytes: int) -> DataFrame:
     visits = members.withColumn("home", F.explode(F.array_distinct(F.filter("homes", lambda home: home >= 0))))
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
-    split = materialize(visits.groupBy("home").agg(F.ceil(F.sum(weight) / part_bytes).alias("parts")).where("parts > 1"))
+    sizes = visits.groupBy("home").agg(F.ceil(F.sum(weight) / part_bytes).alias("parts"))
     return (
-        visits.join(split, "home", "left")
+        visits.join(materialize(sizes.where("parts > 1")), "home", "left")
         .fillna(1, ["parts"])
         .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
         .withColumn("met", F.expr("explode(sequence(0L, parts - 1))"))
