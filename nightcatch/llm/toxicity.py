@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightcatch.llm.arrays import find, mix, owners_of, runs
@@ -25,7 +26,9 @@ from nightcatch.llm.ordinal import SparseRows, chances_above, fit_cumulative_lin
 from nightcatch.llm.words import Words, in_slices
 from nightcatch.sources.workspace import materialize
 
-_VERDICT_SCHEMA = "severity double, toxic_probability double, grade int, toxic boolean"
+_VERDICT = pa.schema(
+    {"severity": pa.float64(), "toxic_probability": pa.float64(), "grade": pa.int32(), "toxic": pa.bool_()}
+)
 _SEPARATORS = string.whitespace + string.punctuation
 _STEM_BYTES = 5
 # Every text counts as this many words longer, so that one word of a short text is not extreme.
@@ -107,23 +110,24 @@ def with_severity(model: SeverityModel, docs: DataFrame) -> DataFrame:
         Each row with its expected grade as ``severity``, the ``toxic_probability`` of a grade above 0, the median
         ``grade``, and whether that is ``toxic``.
     """
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
-            scores = _rates(batch["text"], model.features).times(model.weights, len(batch))
-            above = chances_above(scores, model.thresholds)
-            grade = (above > 0.5).sum(axis=1, dtype=np.int32)
-            yield pa.record_batch([batch["other"], above.sum(axis=1), above[:, 0], grade, grade > 0], names)
-
-    verdict = StructType.fromDDL(_VERDICT_SCHEMA)
-    given, names = docs.select(other_columns(docs, *verdict.names), readable_text()), ["other", *verdict.names]
-    return given.mapInArrow(judge, StructType([given.schema["other"], *verdict])).select("other.*", *verdict.names)
+    return docs.select(other_columns(docs, *_VERDICT.names), _verdict(model)).select("other.*", "verdict.*")
 
 
 def without_toxic(model: SeverityModel, docs: DataFrame) -> DataFrame:
     """The rows, with all their columns, that :func:`with_severity` does not find toxic."""
-    judged = with_severity(model, docs.select("text", other_columns(docs, "text")))
-    return judged.where("NOT toxic").select("other.*", "text").to(docs.schema.toNullable())
+    return docs.where(~_verdict(model)["toxic"])
+
+
+def _verdict(model: SeverityModel) -> Column:
+    @F.arrow_udf(from_arrow_schema(_VERDICT))
+    def judge(texts: pa.Array) -> pa.Array:
+        slices = in_slices([pa.record_batch({"text": texts})], "text")
+        scores = (_rates(some["text"], model.features).times(model.weights, len(some)) for some in slices)
+        above = chances_above(np.concatenate([np.zeros(0), *scores]), model.thresholds)
+        grade = (above > 0.5).sum(axis=1, dtype=np.int32)
+        return pa.StructArray.from_arrays([above.sum(axis=1), above[:, 0], grade, grade > 0], _VERDICT.names)
+
+    return judge(readable_text()).alias("verdict")
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
