@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -24,7 +25,10 @@ _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_WORD_LENGTH = 32
 _STRINGS_PER_CALL = 256
 _SLICE_BYTES = 1 << 22
+# The letters of Latin-1, and what may follow them in a word.
+_ACCENTED_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _ENDINGS = ["", ".", ","]
+_LATIN_WORD = re.compile(f"([A-Za-z{_ACCENTED_LETTERS}]+)([{''.join(_ENDINGS)}]?)")
 _PROBE = "The Tokenizers' word,  by\nword. It's unheardofness, ÉTÉ. 42"
 
 
@@ -103,22 +107,23 @@ def _encode_by_word(
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str], remembered: dict[str, bytes]) -> list[bytes]:
-    """Plain letters need no normalising and no splitting, so they go straight to the tokenizer's model."""
+    """A run of Latin letters is prepared letter by letter and is never split, so it goes straight to the model."""
 
     def remember(word: str, ids: bytes) -> bytes:
         if len(remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_LENGTH:
             remembered[word] = ids
         return ids
 
+    def merged(plain: str) -> bytes:
+        return _packed([token.id for token in merge(plain if plain.isascii() else plain.translate(prepared))])
+
     merge, endings = tokenizer.model.tokenize, dict(zip(_ENDINGS, _encode(tokenizer, _ENDINGS)))
+    prepared = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in _ACCENTED_LETTERS}
     encoded, others = list(map(remembered.get, words)), []
     for place in [place for place, ids in enumerate(encoded) if ids is None]:
-        letters = words[place].rstrip(".,")
-        ending = endings.get(words[place][len(letters) :])
-        if ending is not None and letters.isascii() and letters.isalpha():
-            plain = letters.lower()
-            ids = remembered.get(plain) or remember(plain, _packed([token.id for token in merge(plain)]))
-            encoded[place] = ids + ending
+        if parts := _LATIN_WORD.fullmatch(words[place]):
+            plain = parts[1].lower()
+            encoded[place] = (remembered.get(plain) or remember(plain, merged(plain))) + endings[parts[2]]
         else:
             others.append(place)
     for place, ids in zip(others, _encode(tokenizer, [words[place] for place in others])):
