@@ -51,6 +51,8 @@ _PASSAGES_SCHEMA = (
 )
 
 _LAST_RANK = np.iinfo(np.int64).max
+# What a row weighs besides its text, so that a shard of empty texts is bounded too.
+_ROW_BYTES = 64
 _ANCHOR_BITS = 48
 _ANCHOR_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HASHED_AT_ONCE = 1 << 15
@@ -98,8 +100,9 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), *, whole
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank")
-    shards = max(1, math.ceil((docs.agg(F.sum(F.length(text))).first()[0] or 0) / search.shard_bytes))
-    shard = F.pmod(F.xxhash64(rank, F.length(text)), F.lit(shards)).alias("shard")
+    (total_bytes,) = docs.agg(F.sum(F.length(text).cast("long") + _ROW_BYTES)).first()
+    shards = math.ceil((total_bytes or 1) / search.shard_bytes)
+    shard = F.pmod(F.xxhash64(rank, text), F.lit(shards)).alias("shard")
     dealt = docs.select(shard, rank, text, other_columns(docs, "text", "n_bytes", "spans", "kept"))
     with working_files(docs.sparkSession) as keep:
         spans = keep(_covered_spans(dealt.drop("other").repartition("shard"), shards, search))
