@@ -1,7 +1,7 @@
 """Suffix order and common prefixes from merged Burrows-Wheeler transforms.
 
-Each shard of a text is transformed on its own. The transforms are then merged by refining their interleave, one
-symbol of context per pass (Holt and McMillan, Bioinformatics 2014). The pass in which two neighbouring rows part gives
+Each shard of a text is transformed on its own. The transforms are then merged by refining their interleave, with
+more context in each pass (Holt and McMillan, Bioinformatics 2014). The pass in which two neighbouring rows part gives
 their common prefix (Egidi and Manzini, SPIRE 2017). Suffixes of different shards are never compared or sorted.
 
 A shard is read as a ring, and order and prefixes are established up to a given depth.
@@ -9,6 +9,7 @@ A shard is read as a ring, and order and prefixes are established up to a given
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -29,32 +30,34 @@ def sorted_rotations(shard: np.ndarray, depth: int) -> np.ndarray:
         keys, sorted_bytes = ranks * len(shard) + np.roll(ranks, -sorted_bytes), 2 * sorted_bytes
 
 
-def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge up to 256 transforms, reading nothing but their symbols.
+def merge_transforms(transforms: Sequence[np.ndarray], depth: int, stride: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Merge transforms, reading nothing but their symbols.
+
+    Args:
+        stride: After this many passes the blocks name all strings of that length, and later passes put such a string
+            before each row at once. Longer prefixes are then known only up to the last pass that they lasted.
 
     Returns:
-        The merged row of each row of the transforms, and for each merged row the length, up to ``depth``, of the
-        prefix that it has in common with the row before.
+        The interleave, as the row of the concatenated transforms that each merged row comes from, and for each merged
+        row the length, up to ``depth``, of the prefix that it has in common with the row before.
     """
     last_column = np.concatenate(transforms)
-    symbol_counts = np.bincount(last_column)
-    symbol_starts = bounds_of(symbol_counts)[:-1][symbol_counts > 0]
-    interleave = owners_of(np.array([len(transform) for transform in transforms])).astype(np.uint8)
-    merged_column = np.empty_like(last_column)
-    blocks, common = np.zeros(len(last_column), np.int32), np.zeros(len(last_column), np.min_scalar_type(depth))
-    parted = np.ones(len(last_column), bool)
-    for _ in range(depth):
-        merged_column[np.argsort(interleave, kind="stable")] = last_column
-        # Dealing the rows out by the symbol before them orders them by one more symbol of context.
-        dealt = np.argsort(merged_column, kind="stable")
-        interleave, blocks = interleave.take(dealt), blocks.take(dealt)
-        np.not_equal(blocks[1:], blocks[:-1], out=parted[1:])
-        parted[symbol_starts] = True
-        if parted.all():
-            break
-        common += ~parted
-        np.cumsum(parted, out=blocks)
-    return np.argsort(interleave, kind="stable"), common
+    # Each transform's own last-to-first mapping: the row that a row becomes when its last symbol is put before it.
+    extended = np.empty(len(last_column), np.int64)
+    for transform, start in zip(transforms, bounds_of(np.array(list(map(len, transforms))))):
+        extended[start + np.argsort(transform, kind="stable")] = start + np.arange(len(transform))
+    interleave, extended_far = _Interleave(len(last_column), depth), np.arange(len(last_column))
+    for _ in range(stride):
+        interleave.refine(last_column, extended, 1)
+        extended_far = extended[extended_far]
+    first_strings = np.empty_like(interleave.blocks)
+    first_strings[interleave.rows] = interleave.blocks
+    last_strings = first_strings[extended_far]
+    for _ in range(depth // stride - 1):
+        interleave.refine(last_strings, extended_far, stride)
+    for _ in range(depth % stride):
+        interleave.refine(last_column, extended, 1)
+    return interleave.rows, interleave.common
 
 
 def repeated_intervals(data: np.ndarray, shard_bounds: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +67,27 @@ def repeated_intervals(data: np.ndarray, shard_bounds: np.ndarray, depth: int) -
         order = sorted_rotations(data[start:end], depth)
         suffixes.append(order + start)
         transforms.append(data[start:end][order - 1])
-    merged_rows, common = merge_transforms(transforms, depth)
-    merged = np.empty(len(data), np.int64)
-    merged[merged_rows] = np.concatenate(suffixes)
-    return merged, np.flatnonzero(common < depth)
+    interleave, common = merge_transforms(transforms, depth, math.isqrt(depth))
+    return np.concatenate(suffixes)[interleave], np.flatnonzero(common < depth)
+
+
+class _Interleave:
+    """The ``rows`` of all transforms in merged order, and the ``blocks`` of those that have not yet parted."""
+
+    def __init__(self, size: int, depth: int):
+        self.rows, self._places = np.arange(size), np.arange(size)
+        self.blocks, self.common = np.zeros(size, np.int32), np.zeros(size, np.min_scalar_type(depth))
+
+    def refine(self, before: np.ndarray, extended: np.ndarray, length: int) -> None:
+        """Deal the rows out, in order, by the ``length`` symbols ``before`` them, which makes them ``extended``."""
+        piles = np.sort(_gather(before, self.rows).astype(np.int64) << 32 | self._places)
+        dealt, symbols = piles & 0xFFFFFFFF, piles >> 32
+        self.rows, blocks = _gather(_gather(extended, self.rows), dealt), _gather(self.blocks, dealt)
+        together = (symbols[1:] == symbols[:-1]) & (blocks[1:] == blocks[:-1])
+        self.common[1:] += together * self.common.dtype.type(length)
+        np.cumsum(~together, dtype=self.blocks.dtype, out=self.blocks[1:])
+
+
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The places are always in range, and this mode spares NumPy its slower check of that."""
+    return values.take(places, mode="wrap")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import numpy as np
@@ -37,13 +38,19 @@ def as_tuples(cut):
 def test_merged_transforms_give_the_order_and_common_prefixes_of_all_rotations(texts, depth):
     shards = [np.frombuffer(text.encode(), np.uint8) for text in texts]
     orders = [sorted_rotations(shard, depth) for shard in shards]
-    merged_rows, common = merge_transforms([shard[order - 1] for shard, order in zip(shards, orders)], depth)
+    interleave, common = merge_transforms([shard[order - 1] for shard, order in zip(shards, orders)], depth)
     contexts = [(text * (depth + 1))[start : start + depth] for text, order in zip(texts, orders) for start in order]
-    merged = [context for _, context in sorted(zip(merged_rows, contexts))]
+    merged = [contexts[row] for row in interleave]
     assert merged == sorted(contexts)
     prefixes = [max(n for n in range(depth + 1) if one[:n] == other[:n]) for one, other in zip(merged, merged[1:])]
     assert common.tolist() == [0, *prefixes]
 
+    stride = math.isqrt(depth)
+    reached = [*range(stride), *range(stride, depth + 1, stride), *range(depth - depth % stride, depth + 1)]
+    strided, coarse = merge_transforms([shard[order - 1] for shard, order in zip(shards, orders)], depth, stride)
+    assert strided.tolist() == interleave.tolist()
+    assert coarse.tolist() == [max(length for length in reached if length <= prefix) for prefix in common]
+
 
 @pytest.mark.parametrize(
     "search",
@@ -73,7 +80,9 @@ def test_documents_lose_whole_characters_and_keep_their_other_columns(spark):
     docs = with_clashing_columns(documents(spark, (1, f"é{shared}é"), (2, f"a ĩ{shared}è z"), (3, None)))
     left = without_repeats(docs)
     assert left.columns == docs.columns
-    assert values(left, "doc_id", "text", "other") == [(1, f"é{shared}é", "extra"), (2, "a  z", "extra"), (3, "", "extra")]
+    assert values(left, "doc_id", "text", "other") == [
+        (1, f"é{shared}é", "extra"), (2, "a  z", "extra"), (3, "", "extra")
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):
