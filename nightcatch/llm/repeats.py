@@ -43,6 +43,7 @@ from nightcatch.llm.arrays import (
 )
 from nightcatch.llm.burrows_wheeler import repeated_intervals
 from nightcatch.llm.corpus import other_columns, working_files
+from nightcatch.sources.workspace import materialize
 
 _CUT_SCHEMA = "n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 _PARCEL_SCHEMA = "address bigint, parcel binary"
@@ -100,10 +101,8 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), *, whole
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank")
-    (total_bytes,) = docs.agg(F.sum(F.length(text).cast("long") + _ROW_BYTES)).first()
-    shards = math.ceil((total_bytes or 1) / search.shard_bytes)
-    shard = F.pmod(F.xxhash64(rank, text), F.lit(shards)).alias("shard")
-    dealt = docs.select(shard, rank, text, other_columns(docs, "text", "n_bytes", "spans", "kept"))
+    rows = docs.select(rank, text, other_columns(docs, "text", "n_bytes", "spans", "kept"))
+    dealt, shards = deal_into_shards(rows, search.shard_bytes)
     with working_files(docs.sparkSession) as keep:
         spans = keep(_covered_spans(dealt.drop("other").repartition("shard"), shards, search))
     schema = StructType([dealt.schema["other"], *StructType.fromDDL(_CUT_SCHEMA)])
@@ -121,6 +120,25 @@ def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     return cut.select("other.*", F.col("kept").cast("string").alias("text")).to(docs.schema.toNullable())
 
 
+def deal_into_shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``shard`` that is the same at every reading, and the number of shards.
+
+    A row goes by the hash of its ``rank`` and ``text``. Where rows that agree in both would overfill a shard, nothing
+    in them can part them, so they are dealt by their position and stored.
+    """
+    drawn = rows.withColumn("lot", F.xxhash64("rank", "text"))
+    weight = F.sum(F.length("text").cast("long") + _ROW_BYTES)
+    overfull = (weight > shard_bytes) & (F.count("*") > 1)
+    lots = drawn.groupBy("lot").agg(weight.alias("weight"), overfull.alias("overfull"))
+    total_bytes, any_overfull = lots.agg(F.sum("weight"), F.bool_or("overfull")).first()
+    if any_overfull:
+        hot = materialize(lots.where("overfull").select("lot"))
+        spread = drawn.join(hot, "lot", "left_semi").withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        drawn = drawn.join(hot, "lot", "left_anti").unionByName(materialize(spread))
+    shards = math.ceil((total_bytes or 1) / shard_bytes)
+    return drawn.select(F.pmod("lot", F.lit(shards)).alias("shard"), *rows.columns), shards
+
+
 def _covered_spans(dealt: DataFrame, shards: int, search: RepeatSearch) -> DataFrame:
     anchors = dealt.groupBy("shard").applyInArrow(
         lambda rows: _count_anchors(rows, shards, search), f"{_PARCEL_SCHEMA}, shard bigint"

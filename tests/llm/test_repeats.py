@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from nightcatch.llm.burrows_wheeler import merge_transforms, sorted_rotations
 from nightcatch.llm.queries import removed_repeats
-from nightcatch.llm.repeats import RepeatSearch, cut_repeats, without_repeats
+from nightcatch.llm.repeats import RepeatSearch, cut_repeats, deal_into_shards, without_repeats
 from tests.llm.texts import brute_force_cut, documents, edited, invented_words, with_clashing_columns
 from tests.support import assert_same_rows, values
 
@@ -85,6 +85,22 @@ def test_documents_lose_whole_characters_and_keep_their_other_columns(spark):
     ]
 
 
+def test_identical_rows_spread_over_the_shards(spark):
+    rows = documents(spark, *[(1, "x" * 936)] * 400, *((number, "y" * 936) for number in range(400)))
+    dealt, shards = deal_into_shards(rows.toDF("rank", "text"), 40_000)
+    sizes = [size for _, size in values(dealt.groupBy("shard").count(), "shard", "count")]
+    assert (shards, sum(sizes)) == (20, 800)
+    assert max(sizes) < 80
+
+
+def test_identical_rows_in_many_shards_equal_brute_force(spark):
+    draw = random.Random(4)
+    first, second, third = (" ".join(invented_words(draw, 40)) for _ in range(3))
+    rows = [(1, first), *[(2, f"{first} {second}")] * 90, (3, second), *[(None, f"{second} {third}")] * 90]
+    cut = cut_repeats(with_clashing_columns(documents(spark, *rows)), RepeatSearch(shard_bytes=20_000))
+    assert_same_rows(as_tuples(cut), brute_force_cut(rows))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert cut_repeats(documents(spark)).isEmpty()
 
