@@ -61,6 +61,7 @@ def jaccard_join(
     family: MinHash = MinHash(),
     *,
     tolerance: float = TOLERANCE,
+    count_links: bool = True,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Each document with its ``class_id`` and ``n_links``, the number of others that reach the threshold with it.
@@ -69,9 +70,9 @@ def jaccard_join(
     :func:`nightcatch.llm.near_duplicates.near_duplicate_classes`. A pair exactly on the threshold is linked.
     """
     prune = BayesianPruning(threshold, tolerance, family.size)
-    return near_duplicate_classes(docs, threshold, family, prune=prune, part_bytes=part_bytes)
+    return near_duplicate_classes(docs, threshold, family, prune=prune, count_links=count_links, part_bytes=part_bytes)
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The row with the smallest ``doc_id`` of each class of the join, once, with all its columns."""
-    return class_leaders(docs, jaccard_join(docs, threshold))
+    return class_leaders(docs, jaccard_join(docs, threshold, count_links=False))

@@ -6,8 +6,12 @@ No pair of documents ever becomes a row:
 2. Nodes that agree on a band share a bucket, which is named after its smallest node. Buckets of the same name form a
    *neighbourhood*, so a text travels to a few neighbourhoods rather than to each of its buckets. A pair belongs to the
    neighbourhood of the first band on which it agrees, and is verified there only.
-3. A large neighbourhood is cut into parts, and each two parts meet in a *tile* that one task can hold.
-4. A tile reports for each node its number of links and the smallest node that it is connected to.
+3. In a large neighbourhood, each node is first compared with the one that names it. Jaccard distance obeys the
+   triangle inequality, so the nodes within half the allowed distance of such a *hub* are all linked to each other.
+   Their links are counted by a sum, which keeps the work on a large group of close copies linear.
+4. A large neighbourhood is cut into parts, and each two parts meet in a *tile* that one task can hold, unless a hub
+   has settled both.
+5. A tile reports for each node its number of links and the smallest node that it is connected to.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.llm.arrays import bounds_of, concatenated
+from nightcatch.llm.arrays import bounds_of, concatenated, find, owners_of
 from nightcatch.llm.corpus import other_columns, probably_among, readable_text, working_files
 from nightcatch.llm.minhash import VALUE_TYPE, MinHash, fingerprinted
 from nightcatch.llm.overlaps import intersection_sizes
@@ -39,6 +43,7 @@ Pruning = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 _ROW_KEY = ["doc_id", "text_hash"]
 # A short text counts as this many bytes of a part, which bounds the number of pairs in a tile.
 _LEAST_BYTES = 1 << 11
+_WEIGHT = f"greatest(octet_length(text), {_LEAST_BYTES})"
 
 
 def near_duplicate_classes(
@@ -47,6 +52,7 @@ def near_duplicate_classes(
     family: MinHash = MinHash(),
     *,
     prune: Pruning | None = None,
+    count_links: bool = True,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Link the documents whose shingles have a Jaccard similarity of at least ``threshold``, and group them by links.
@@ -57,6 +63,7 @@ def near_duplicate_classes(
 
     Args:
         prune: A test that spares candidates their verification.
+        count_links: Whether to return ``n_links``. If not, a hub settles every node that is linked to it.
         part_bytes: About how much text each side of a tile holds. It does not affect the result.
 
     Returns:
@@ -70,14 +77,18 @@ def near_duplicate_classes(
         members = _members(texts, nodes, family.bands)
         if prune:
             members = fingerprinted(members.withColumn("signature", F.col("text")), "signature", family=family)
+        members = materialize(members.withColumn("weight", F.expr(_WEIGHT)))
+        hubs = materialize(_hubs(members, (1 + threshold) / 2 if count_links else threshold, family, part_bytes))
         reports = materialize(
-            _tiles(materialize(members), part_bytes)
+            _tiles(members, hubs, part_bytes)
             .groupBy("home", "low", "high")
             .applyInArrow(
                 lambda tile: _verify(tile, threshold, family, prune), "node bigint, links bigint, root bigint"
             )
+            .unionByName(_settled(hubs))
         )
-        return keep(_classes(sketches, nodes, reports))
+        classes = _classes(sketches, nodes, reports)
+        return keep(classes if count_links else classes.drop("n_links"))
 
 
 def class_leaders(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -134,17 +145,69 @@ def _members(texts: DataFrame, nodes: DataFrame, bands: int) -> DataFrame:
     return once.toDF("key", "text").join(wanted, F.col("key") == F.struct(*_ROW_KEY)).drop("key", *_ROW_KEY)
 
 
-def _tiles(members: DataFrame, part_bytes: int) -> DataFrame:
-    visits = members.withColumn("home", F.explode(F.array_distinct(F.filter("homes", lambda home: home >= 0))))
-    weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
-    sizes = visits.groupBy("home").agg(F.ceil(F.sum(weight) / part_bytes).alias("parts"))
+def _visits(members: DataFrame) -> DataFrame:
+    """Each member once for each neighbourhood that is its ``home`` in some band."""
+    return members.withColumn("home", F.explode(F.array_distinct(F.filter("homes", lambda home: home >= 0))))
+
+
+def _hubs(members: DataFrame, closeness: float, family: MinHash, part_bytes: int) -> DataFrame:
+    """The nodes more than ``closeness`` alike to the namer of a large neighbourhood. The smallest is their ``hub``."""
+
+    def close_to_hub(part: pa.Table) -> pa.Table:
+        shingles, counts = family.shingles(part["text"])
+        hub = np.argmax(part["node"].to_numpy() == part["home"].to_numpy())
+        found, _ = find(shingles[slice(*bounds_of(counts)[hub : hub + 2])], shingles)
+        shared = np.bincount(owners_of(counts)[found], minlength=len(part))
+        return part.select(["node", "copies", "home"]).filter(shared / (counts + counts[hub] - shared) > closeness)
+
+    visits = _visits(members)
+    sizes = visits.groupBy("home").agg(F.ceil(F.sum("weight") / part_bytes).alias("parts"))
+    own_parts = "IF(node = home, sequence(0L, parts - 1), array(pmod(xxhash64(node), parts)))"
+    return (
+        visits.join(materialize(sizes.where("parts > 1")), "home")
+        .selectExpr("home", f"explode({own_parts}) AS part", "node", "copies", "text")
+        .groupBy("home", "part")
+        .applyInArrow(close_to_hub, "node bigint, copies bigint, home bigint")
+        .groupBy("node", "copies")
+        .agg(F.min("home").alias("hub"))
+    )
+
+
+def _settled(hubs: DataFrame) -> DataFrame:
+    """What tiles would report about the pairs with the same hub."""
+    totals = hubs.groupBy("hub").agg(F.sum("copies").alias("total"))
+    return lookup(hubs, totals, ["hub"]).selectExpr("node", "total - copies AS links", "hub AS root")
+
+
+def _tiles(members: DataFrame, hubs: DataFrame, part_bytes: int) -> DataFrame:
+    """Each member once for each of its tiles.
+
+    The nodes of a large neighbourhood's heaviest hub are its ``core``. Their parts come last, and meet only the others.
+    """
+    placed = members.join(hubs.select("node", "hub"), "node", "left")
+    visits = _visits(placed.withColumn("hub", F.expr("coalesce(hub, -1 - node)")))
+    layouts = (
+        visits.groupBy("home", "hub")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("home")
+        .agg(F.max(F.struct("weight", "hub")).alias("heaviest"), F.sum("weight").alias("weight"))
+        .where(F.col("weight") > part_bytes)
+        .selectExpr(
+            "home",
+            "heaviest.hub AS core",
+            f"ceil(heaviest.weight / {part_bytes}) AS core_parts",
+            f"ceil((weight - heaviest.weight) / {part_bytes}) AS other_parts",
+        )
+    )
+    part = "IF(hub = core, other_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), other_parts))"
     return (
-        visits.join(materialize(sizes.where("parts > 1")), "home", "left")
-        .fillna(1, ["parts"])
-        .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
-        .withColumn("met", F.expr("explode(sequence(0L, parts - 1))"))
+        visits.join(materialize(layouts), "home", "left")
+        .fillna({"core_parts": 0, "other_parts": 1})
+        .where("other_parts > 0")
+        .withColumn("part", F.expr(part))
+        .withColumn("met", F.expr("explode(sequence(0L, other_parts + IF(hub = core, 0, core_parts) - 1))"))
         .withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
-        .drop("parts", "met")
+        .drop("weight", "core", "core_parts", "other_parts", "met")
     )
 
 
@@ -168,13 +231,14 @@ def _verify(tile: pa.Table, threshold: float, family: MinHash, prune: Pruning |
 
 
 def _candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the pairs across the tile whose first common bucket is in its neighbourhood."""
+    """The rows of the tile's pairs whose first common bucket is in its neighbourhood, and whose hubs differ."""
     home, low, high = (tile[name][0].as_py() for name in ("home", "low", "high"))
     homes, parts = tile["homes"].chunk(0).flatten().to_numpy().reshape(len(tile), -1), tile["part"].to_numpy()
     lefts, rights = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
     first_band = (homes[lefts, None] == homes[None, rights]).argmax(axis=2)
     row, column = np.nonzero((homes[lefts[:, None], first_band] == home) & (homes[rights, first_band] == home))
-    once = (row < column) | (low != high)
+    hubs = tile["hub"].to_numpy()
+    once = ((row < column) | (low != high)) & (hubs[lefts[row]] != hubs[rights[column]])
     return lefts[row[once]], rights[column[once]]
 
 

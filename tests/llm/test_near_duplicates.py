@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from nightcatch.llm import near_duplicates
 from nightcatch.llm.jaccard_join import BayesianPruning, chances_of_reaching, jaccard_join, without_near_duplicates
 from nightcatch.llm.minhash import MinHash, fingerprinted
 from nightcatch.llm.near_duplicates import near_duplicate_classes
@@ -54,6 +55,31 @@ def test_joined_bands_without_pruning_equal_brute_force(spark, corpus):
     assert_same_rows(classes.select("doc_id", "class_id", "n_links"), corpus[1])
 
 
+def test_classes_without_link_counts_equal_brute_force_across_many_tiles(spark, corpus):
+    classes = jaccard_join(documents(spark, *corpus[0]), count_links=False, part_bytes=40_000)
+    assert "n_links" not in classes.columns
+    assert_same_rows(classes.select("doc_id", "class_id"), [row[:2] for row in corpus[1]])
+
+
+def test_close_copies_keep_all_their_links_without_meeting_each_other(spark, monkeypatch):
+    draw = random.Random(8)
+    base = invented_words(draw, 150)
+    texts = [f"{' '.join(base)} copy{number}" for number in range(400)] + [edited(draw, base, 3) for _ in range(4)]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    tiles, sent = near_duplicates._tiles, []
+
+    def watched_tiles(*arguments):
+        dealt = tiles(*arguments)
+        sent.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(near_duplicates, "_tiles", watched_tiles)
+    joined = jaccard_join(documents(spark, *rows), part_bytes=40_000)
+    assert_same_rows(joined.select("doc_id", "class_id", "n_links"), brute_force_classes(rows))
+    # The copies fill twenty parts, so meeting each other would send every text twenty times.
+    assert sent[0] < 3 * len(rows)
+
+
 def test_the_corpus_equals_brute_force(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()]
     assert_same_rows(similar_documents(spark, sample), brute_force_classes(rows))
