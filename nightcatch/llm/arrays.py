@@ -9,7 +9,9 @@ import pyarrow as pa
 
 # The two multipliers of the SplitMix64 finaliser.
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-_HEADER_BYTES = 4
+# A parcel starts with its number of entries, or with zero if they follow uncompressed.
+_HEADER_BYTES = 8
+_LEAST_COMPRESSED = 16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -78,31 +80,43 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def parcels(addresses: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
     """Pack entries of integers into one compressed ``parcel`` per ``address``.
 
-    Shuffling a parcel costs a few bytes per entry, where a row each would cost tens. Ascending keys pack best.
+    Shuffling a parcel costs a few bytes per entry, where a row each would cost tens. Ascending keys pack best. The
+    larger a job, the more addresses it has and the smaller its parcels are, so small ones are not compressed one by
+    one but all laid out at once.
     """
     order = np.argsort(addresses, kind="stable")
     addresses = addresses[order].astype(np.int64)
     entries = np.stack([column[order].astype(np.uint64) for column in (keys, *values)], axis=1)
     starts, lengths = runs(addresses)
+    small = lengths < _LEAST_COMPRESSED
 
-    def packed() -> Iterator[bytes]:
-        for start, length in zip(starts.tolist(), lengths.tolist()):
+    def compressed() -> Iterator[bytes]:
+        for start, length in zip(starts[~small].tolist(), lengths[~small].tolist()):
             own = entries[start : start + length]
             own[1:, 0] = np.diff(own[:, 0])
             byte_planes = own.view(np.uint8).T.tobytes()
-            yield length.to_bytes(_HEADER_BYTES) + pa.compress(byte_planes, "zstd", asbytes=True)
+            yield length.to_bytes(_HEADER_BYTES, "little") + pa.compress(byte_planes, "zstd", asbytes=True)
 
-    return pa.table({"address": addresses[starts], "parcel": pa.array(packed(), pa.binary())})
+    sizes = lengths[small] * entries.shape[1]
+    headed = np.insert(entries[np.repeat(small, lengths)].ravel(), bounds_of(sizes)[:-1], 0)
+    packed = pa.concat_arrays([binary_column(headed, bounds_of(sizes + 1)), pa.array(compressed(), pa.binary())])
+    places = np.where(small, np.cumsum(small), len(sizes) + np.cumsum(~small)) - 1
+    return pa.table({"address": addresses[starts], "parcel": packed.take(places)})
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, ...]:
     """The entries of a column of parcels: the row that each came in, then their ``width`` columns, signed."""
-    parts = []
-    for parcel in column.to_pylist():
-        length = int.from_bytes(parcel[:_HEADER_BYTES])
-        byte_planes = pa.decompress(parcel[_HEADER_BYTES:], length * width * 8, "zstd")
-        entries = np.frombuffer(byte_planes, np.uint8).reshape(-1, length).T.copy().view(np.int64)
-        entries[:, 0] = np.cumsum(entries[:, 0])
-        parts.append(entries)
-    entries = np.concatenate([np.zeros((0, width), np.int64), *parts])
-    return owners_of(np.array([len(part) for part in parts], int)), *entries.T
+    data, bounds = concatenated(column)
+    integers, starts = eight_bytes_at(data), bounds[:-1] + _HEADER_BYTES
+    stated = integers[bounds[:-1]].astype(np.int64)
+    small = stated == 0
+    lengths = np.where(small, (bounds[1:] - starts) // (8 * width), stated)
+    entries, firsts, sizes = np.empty((lengths.sum(), width), np.uint64), bounds_of(lengths), lengths[small] * width
+    places = np.repeat(starts[small], sizes) + 8 * ranges(0, sizes)
+    entries[np.repeat(small, lengths)] = integers[places].reshape(-1, width)
+    for row in np.flatnonzero(~small).tolist():
+        own = entries[firsts[row] : firsts[row + 1]]
+        byte_planes = pa.decompress(data[starts[row] : bounds[row + 1]], own.nbytes, "zstd")
+        own.view(np.uint8)[:] = np.frombuffer(byte_planes, np.uint8).reshape(-1, len(own)).T
+        own[:, 0] = np.cumsum(own[:, 0])
+    return owners_of(lengths), *entries.view(np.int64).T

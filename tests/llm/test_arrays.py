@@ -24,6 +24,14 @@ def test_parcels_bring_every_entry_to_its_address(entries):
     assert sorted(zip(sent["address"].to_numpy()[row], keys, carried)) == sorted(entries)
 
 
+def test_small_and_compressed_parcels_travel_together():
+    addresses = np.repeat(np.arange(7), [1, 500, 15, 16, 3, 2, 40])
+    keys, carried = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (2, len(addresses)))
+    sent = parcels(addresses, keys, carried).slice(1)
+    row, *received = unpacked(sent["parcel"], 2)
+    assert np.array_equal([sent["address"].to_numpy()[row], *received], [addresses[1:], keys[1:], carried[1:]])
+
+
 @repeatable
 @given(TEXTS)
 def test_both_ways_of_finding_words_agree_with_the_pattern(texts):
