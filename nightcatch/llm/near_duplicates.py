@@ -6,12 +6,9 @@ No pair of documents ever becomes a row:
 2. Nodes that agree on a band share a bucket, which is named after its smallest node. Buckets of the same name form a
    *neighbourhood*, so a text travels to a few neighbourhoods rather than to each of its buckets. A pair belongs to the
    neighbourhood of the first band on which it agrees, and is verified there only.
-3. In a large neighbourhood, each node is first compared with the one that names it. Jaccard distance obeys the
-   triangle inequality, so the nodes within half the allowed distance of such a *hub* are all linked to each other.
-   Their links are counted by a sum, which keeps the work on a large group of close copies linear.
-4. A large neighbourhood is cut into parts, and each two parts meet in a *tile* that one task can hold, unless a hub
-   has settled both.
-5. A tile reports for each node its number of links and the smallest node that it is connected to.
+3. :mod:`nightcatch.llm.neighbourhoods` settles by exact bounds what it can of a large neighbourhood, and cuts the rest
+   into *tiles* that one task can hold.
+4. A tile reports for each node its number of links and the smallest node that it is connected to.
 """
 
 from __future__ import annotations
@@ -24,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.llm.arrays import bounds_of, concatenated, find, owners_of
+from nightcatch.llm.arrays import bounds_of, concatenated
 from nightcatch.llm.corpus import other_columns, probably_among, readable_text, working_files
 from nightcatch.llm.minhash import VALUE_TYPE, MinHash, fingerprinted
+from nightcatch.llm.neighbourhoods import Neighbourhoods
 from nightcatch.llm.overlaps import intersection_sizes
 from nightcatch.llm.words import in_slices
 from nightcatch.operators.components import connected_components
@@ -41,9 +39,6 @@ Pruning = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 # Tells rows apart even where ids repeat or are missing.
 _ROW_KEY = ["doc_id", "text_hash"]
-# A short text counts as this many bytes of a part, which bounds the number of pairs in a tile.
-_LEAST_BYTES = 1 << 11
-_WEIGHT = f"greatest(octet_length(text), {_LEAST_BYTES})"
 
 
 def near_duplicate_classes(
@@ -77,10 +72,10 @@ def near_duplicate_classes(
         members = _members(texts, nodes, family.bands)
         if prune:
             members = fingerprinted(members.withColumn("signature", F.col("text")), "signature", family=family)
-        members = materialize(members.withColumn("weight", F.expr(_WEIGHT)))
-        hubs = materialize(_hubs(members, (1 + threshold) / 2 if count_links else threshold, family, part_bytes))
+        neighbourhoods = Neighbourhoods(members, family, part_bytes)
+        hubs = neighbourhoods.hubs((1 + threshold) / 2 if count_links else threshold)
         reports = materialize(
-            _tiles(members, hubs, part_bytes)
+            neighbourhoods.tiles(hubs, neighbourhoods.loners(threshold))
             .groupBy("home", "low", "high")
             .applyInArrow(
                 lambda tile: _verify(tile, threshold, family, prune), "node bigint, links bigint, root bigint"
@@ -100,17 +95,17 @@ def class_leaders(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, family: MinHash) -> DataFrame:
-    """Each row with a number, a ``digest`` of its shingles, and its ``buckets`` by band."""
+    """Each row with a number, the ``digest`` and ``size`` of its set of shingles, and its ``buckets`` by band."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
             shingles, counts = family.shingles(batch["text"])
             sets = np.split(shingles, bounds_of(counts)[1:-1])
             digests = pa.array([hashlib.sha256(own).digest()[:16] for own in sets], pa.binary())
-            added = {"digest": digests, "signature": family.signatures(shingles, counts)}
+            added = {"digest": digests, "size": counts, "signature": family.signatures(shingles, counts)}
             yield pa.record_batch({name: batch[name] for name in _ROW_KEY} | added)
 
-    sketched = texts.mapInArrow(sketch, "doc_id bigint, text_hash bigint, digest binary, signature binary")
+    sketched = texts.mapInArrow(sketch, "doc_id bigint, text_hash bigint, digest binary, size bigint, signature binary")
     numbered = sketched.withColumns({"row": F.monotonically_increasing_id(), "buckets": family.band_keys("signature")})
     return numbered.drop("signature")
 
@@ -122,6 +117,7 @@ def _nodes(sketches: DataFrame) -> DataFrame:
         first.alias("first"),
         first["row"].alias("node"),
         F.count("*").alias("copies"),
+        F.any_value("size").alias("size"),
         F.any_value("buckets").alias("buckets"),
     )
 
@@ -140,77 +136,17 @@ def _members(texts: DataFrame, nodes: DataFrame, bands: int) -> DataFrame:
     # Where a node is alone in its bucket, it gets a negative name that no other node has.
     by_band = f"transform(sequence(0, {bands - 1}), band -> coalesce(homes[band], -1 - node)) AS homes"
     firsts = (f"first.{name}" for name in _ROW_KEY)
-    wanted = materialize(nodes.join(homes, "node").selectExpr(*firsts, "node", "copies", by_band))
+    wanted = materialize(nodes.join(homes, "node").selectExpr(*firsts, "node", "copies", "size", by_band))
     once = probably_among(texts, wanted, _ROW_KEY).groupBy(F.struct(*_ROW_KEY).alias("key")).agg(F.any_value("text"))
     return once.toDF("key", "text").join(wanted, F.col("key") == F.struct(*_ROW_KEY)).drop("key", *_ROW_KEY)
 
 
-def _visits(members: DataFrame) -> DataFrame:
-    """Each member once for each neighbourhood that is its ``home`` in some band."""
-    return members.withColumn("home", F.explode(F.array_distinct(F.filter("homes", lambda home: home >= 0))))
-
-
-def _hubs(members: DataFrame, closeness: float, family: MinHash, part_bytes: int) -> DataFrame:
-    """The nodes more than ``closeness`` alike to the namer of a large neighbourhood. The smallest is their ``hub``."""
-
-    def close_to_hub(part: pa.Table) -> pa.Table:
-        shingles, counts = family.shingles(part["text"])
-        hub = np.argmax(part["node"].to_numpy() == part["home"].to_numpy())
-        found, _ = find(shingles[slice(*bounds_of(counts)[hub : hub + 2])], shingles)
-        shared = np.bincount(owners_of(counts)[found], minlength=len(part))
-        return part.select(["node", "copies", "home"]).filter(shared / (counts + counts[hub] - shared) > closeness)
-
-    visits = _visits(members)
-    sizes = visits.groupBy("home").agg(F.ceil(F.sum("weight") / part_bytes).alias("parts"))
-    own_parts = "IF(node = home, sequence(0L, parts - 1), array(pmod(xxhash64(node), parts)))"
-    return (
-        visits.join(materialize(sizes.where("parts > 1")), "home")
-        .selectExpr("home", f"explode({own_parts}) AS part", "node", "copies", "text")
-        .groupBy("home", "part")
-        .applyInArrow(close_to_hub, "node bigint, copies bigint, home bigint")
-        .groupBy("node", "copies")
-        .agg(F.min("home").alias("hub"))
-    )
-
-
 def _settled(hubs: DataFrame) -> DataFrame:
     """What tiles would report about the pairs with the same hub."""
     totals = hubs.groupBy("hub").agg(F.sum("copies").alias("total"))
     return lookup(hubs, totals, ["hub"]).selectExpr("node", "total - copies AS links", "hub AS root")
 
 
-def _tiles(members: DataFrame, hubs: DataFrame, part_bytes: int) -> DataFrame:
-    """Each member once for each of its tiles.
-
-    The nodes of a large neighbourhood's heaviest hub are its ``core``. Their parts come last, and meet only the others.
-    """
-    placed = members.join(hubs.select("node", "hub"), "node", "left")
-    visits = _visits(placed.withColumn("hub", F.expr("coalesce(hub, -1 - node)")))
-    layouts = (
-        visits.groupBy("home", "hub")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("home")
-        .agg(F.max(F.struct("weight", "hub")).alias("heaviest"), F.sum("weight").alias("weight"))
-        .where(F.col("weight") > part_bytes)
-        .selectExpr(
-            "home",
-            "heaviest.hub AS core",
-            f"ceil(heaviest.weight / {part_bytes}) AS core_parts",
-            f"ceil((weight - heaviest.weight) / {part_bytes}) AS other_parts",
-        )
-    )
-    part = "IF(hub = core, other_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), other_parts))"
-    return (
-        visits.join(materialize(layouts), "home", "left")
-        .fillna({"core_parts": 0, "other_parts": 1})
-        .where("other_parts > 0")
-        .withColumn("part", F.expr(part))
-        .withColumn("met", F.expr("explode(sequence(0L, other_parts + IF(hub = core, 0, core_parts) - 1))"))
-        .withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
-        .drop("weight", "core", "core_parts", "other_parts", "met")
-    )
-
-
 def _verify(tile: pa.Table, threshold: float, family: MinHash, prune: Pruning | None) -> pa.Table:
     tile = tile.sort_by("node").combine_chunks()
     one, other = _candidates(tile)

@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from nightcatch.llm import near_duplicates
 from nightcatch.llm.jaccard_join import BayesianPruning, chances_of_reaching, jaccard_join, without_near_duplicates
 from nightcatch.llm.minhash import MinHash, fingerprinted
 from nightcatch.llm.near_duplicates import near_duplicate_classes
+from nightcatch.llm.neighbourhoods import Neighbourhoods
 from nightcatch.llm.overlaps import intersection_sizes
 from nightcatch.llm.queries import similar_documents
 from nightcatch.llm.words import shingle_hashes
@@ -61,23 +61,41 @@ def test_classes_without_link_counts_equal_brute_force_across_many_tiles(spark,
     assert_same_rows(classes.select("doc_id", "class_id"), [row[:2] for row in corpus[1]])
 
 
-def test_close_copies_keep_all_their_links_without_meeting_each_other(spark, monkeypatch):
-    draw = random.Random(8)
-    base = invented_words(draw, 150)
-    texts = [f"{' '.join(base)} copy{number}" for number in range(400)] + [edited(draw, base, 3) for _ in range(4)]
-    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
-    tiles, sent = near_duplicates._tiles, []
+@pytest.fixture
+def largest_neighbourhood(monkeypatch) -> list[int]:
+    """For each join of the test, the most texts that were sent to the tiles of one neighbourhood."""
+    tiles, sent = Neighbourhoods.tiles, []
 
     def watched_tiles(*arguments):
         dealt = tiles(*arguments)
-        sent.append(dealt.count())
+        sent.append(dealt.groupBy("home").count().agg({"count": "max"}).first()[0])
         return dealt
 
-    monkeypatch.setattr(near_duplicates, "_tiles", watched_tiles)
+    monkeypatch.setattr(Neighbourhoods, "tiles", watched_tiles)
+    return sent
+
+
+@pytest.mark.parametrize("own_words", [1, 45], ids=["close copies", "a shared passage"])
+def test_a_crowd_keeps_all_its_links_without_meeting_in_full(spark, largest_neighbourhood, own_words):
+    draw = random.Random(8)
+    base = invented_words(draw, 150)
+    texts = [" ".join(base + invented_words(draw, own_words)) for _ in range(400)]
+    texts += [edited(draw, text.split(), 3) for text in texts[:4]]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     joined = jaccard_join(documents(spark, *rows), part_bytes=40_000)
     assert_same_rows(joined.select("doc_id", "class_id", "n_links"), brute_force_classes(rows))
-    # The copies fill twenty parts, so meeting each other would send every text twenty times.
-    assert sent[0] < 3 * len(rows)
+    # The crowd fills twenty parts, so a full meeting would send every text twenty times.
+    assert largest_neighbourhood[0] < 2 * len(rows)
+
+
+def test_a_text_with_just_enough_shared_shingles_stays_in_its_crowd(spark):
+    # The passage has 80 shingles, so 20 further words put a text exactly on the threshold with it, and 21 below.
+    passage = [f"p{place}" for place in range(84)]
+    texts = [passage + [f"w{number}-{place}" for place in range(20 + number % 2)] for number in range(60)]
+    rows = list(enumerate(map(" ".join, [passage, *texts])))
+    joined = jaccard_join(documents(spark, *rows), part_bytes=20_000)
+    linked = [(doc_id, 0, 1) if doc_id % 2 else (doc_id, doc_id, 0) for doc_id in range(1, 61)]
+    assert_same_rows(joined.select("doc_id", "class_id", "n_links"), [(0, 0, 30), *linked])
 
 
 def test_the_corpus_equals_brute_force(spark, sample):
