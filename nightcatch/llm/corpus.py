@@ -8,8 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightcatch.operators.positions import number_in_slices
 from nightcatch.session import configured
-from nightcatch.sources.workspace import scratch_space
+from nightcatch.sources.workspace import materialize, scratch_space
 
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -42,6 +43,19 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Da
     return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
+def split_lots(rows: DataFrame, overfull: DataFrame) -> DataFrame:
+    """Give each row whose ``lot``, a hash of its content, is among the ``overfull`` ones a lot of its own.
+
+    Nothing in such rows tells them apart, so they are numbered and stored. Which lots there are afterwards does not
+    depend on the order of the rows.
+    """
+    overfull = materialize(overfull.select("lot"))
+    copies = materialize(rows.join(overfull, "lot", "left_semi").withColumn("_row", F.monotonically_increasing_id()))
+    numbered = number_in_slices(copies, ["lot"], ["_row"], "_copy")
+    parted = numbered.withColumn("lot", F.xxhash64("lot", "_copy")).drop("_row", "_copy")
+    return rows.join(overfull, "lot", "left_anti").unionByName(parted)
+
+
 @contextmanager
 def working_files(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Keep the disk use of a job of many steps at that of its largest step.

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightcatch.llm.corpus import other_columns
+from nightcatch.llm.corpus import other_columns, split_lots
 from nightcatch.llm.words import WORD_PATTERN
 from nightcatch.operators.lookups import lookup
 from nightcatch.sources.workspace import materialize
@@ -75,10 +75,14 @@ def plan_mix(docs: DataFrame, weighting: Weighting, recipe: Recipe = Recipe()) -
         with repeats counted, and ``copies``: how often its middle is taken, for a mix of whole documents.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = docs.select("source", "doc_id", size.alias("size"), other_columns(docs, *PLAN_COLUMNS)).withColumn(
-        "lot", F.xxhash64(F.lit(recipe.seed), "doc_id", "size")
-    )
+    lot = F.xxhash64(F.lit(recipe.seed), "source", "doc_id", "text").alias("lot")
+    sized = docs.select("source", "doc_id", size.alias("size"), lot, other_columns(docs, *PLAN_COLUMNS))
     sizes = materialize(sized.select("source", "size", "lot"))
+    lots = sizes.groupBy("lot").agg(F.sum(F.col("size") + 1).alias("words"), F.count("*").alias("copies"))
+    overfull = lots.where(f"copies > 1 AND words > {recipe.shard_words}")
+    if not overfull.isEmpty():
+        sized = split_lots(sized, overfull)
+        sizes = materialize(sized.select(*sizes.columns))
     sources = materialize(_source_quotas(sizes, weighting, recipe))
 
     def sharded(rows: DataFrame) -> DataFrame:

@@ -42,8 +42,7 @@ from nightcatch.llm.arrays import (
     unpacked,
 )
 from nightcatch.llm.burrows_wheeler import repeated_intervals
-from nightcatch.llm.corpus import other_columns, working_files
-from nightcatch.sources.workspace import materialize
+from nightcatch.llm.corpus import other_columns, split_lots, working_files
 
 _CUT_SCHEMA = "n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 _PARCEL_SCHEMA = "address bigint, parcel binary"
@@ -123,8 +122,7 @@ def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
 def deal_into_shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """The rows with a ``shard`` that is the same at every reading, and the number of shards.
 
-    A row goes by the hash of its ``rank`` and ``text``. Where rows that agree in both would overfill a shard, nothing
-    in them can part them, so they are dealt by their position and stored.
+    A row goes by the hash of its ``rank`` and ``text``, unless the rows that agree in both would overfill a shard.
     """
     drawn = rows.withColumn("lot", F.xxhash64("rank", "text"))
     weight = F.sum(F.length("text").cast("long") + _ROW_BYTES)
@@ -132,9 +130,7 @@ def deal_into_shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]
     lots = drawn.groupBy("lot").agg(weight.alias("weight"), overfull.alias("overfull"))
     total_bytes, any_overfull = lots.agg(F.sum("weight"), F.bool_or("overfull")).first()
     if any_overfull:
-        hot = materialize(lots.where("overfull").select("lot"))
-        spread = drawn.join(hot, "lot", "left_semi").withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
-        drawn = drawn.join(hot, "lot", "left_anti").unionByName(materialize(spread))
+        drawn = split_lots(drawn, lots.where("overfull"))
     shards = math.ceil((total_bytes or 1) / shard_bytes)
     return drawn.select(F.pmod("lot", F.lit(shards)).alias("shard"), *rows.columns), shards
 

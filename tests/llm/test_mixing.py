@@ -76,6 +76,18 @@ def test_sources_of_many_shards_meet_their_targets_in_any_row_order(spark):
     assert_same_rows(again.select("doc_id", "taken"), plan.select("doc_id", "taken"))
 
 
+def test_unnamed_and_much_repeated_rows_get_the_same_plan_in_any_order(spark):
+    rows = [(None, "a b c d", "hot")] * 300 + [(None, f"a b c d{number}", "hot") for number in range(60)]
+    rows += [(None, "a b c d", "small")] * 20
+    recipe = Recipe(block_words=4, shard_words=400, share=0.5)
+    plan, again = (plan_mix(frame(spark, SOURCED, *order), IN_TURN, recipe) for order in (rows, rows[::-1]))
+    taken = values(plan, "source", "text", "taken")
+    assert not runs_python(plan)
+    assert len(taken) == len(rows)
+    assert sum(words for *_, words in taken) == 2 * len(rows)
+    assert taken == values(again, "source", "text", "taken")
+
+
 def test_the_seed_chooses_the_documents_and_none_is_repeated_before_all_are_taken(spark):
     docs = frame(spark, SOURCED, *((doc_id, "w " * 32, "only") for doc_id in range(40)))
     halves = [values(mixed(docs, IN_TURN, Recipe(share=0.5, seed=seed)), "doc_id") for seed in (1, 2)]
