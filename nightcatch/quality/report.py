@@ -14,18 +14,17 @@ from pyspark.sql.types import StructType
 
 from nightcatch.forms import ASSAY, COLLECTION, HOUSEHOLD, LOCATION_NAMES
 from nightcatch.functions.text import labelled, number, trimmed, truncated
-from nightcatch.operators.frames import empty, union_all
+from nightcatch.operators.frames import empty
 from nightcatch.operators.lists import joined_lists
 from nightcatch.protocol import Protocol
 from nightcatch.quality import group_checks, link_checks, row_checks
 from nightcatch.quality.catalogue import SEVERITY, check_where, per_check
 from nightcatch.quality.scope import DETAILS, ISSUE, Flags, Scope, findings
-from nightcatch.session import side_by_side
 from nightcatch.sites import with_site_name
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Version
 from nightcatch.sources.sql_files import SqlFolder, read_sql_files, run_query
-from nightcatch.sources.workspace import materialize, scratch_space
+from nightcatch.sources.workspace import materialize_together, scratch_space
 
 REPORT_TABLE = "validation_report"
 STANDARD_MEASURES = resources.files(__package__) / "measures"
@@ -79,7 +78,11 @@ def all_findings(
     What several checks need is summarized once. Then they run as jobs of their own, which keeps each plan small.
     """
     spark, scope = scope.enrolled.sparkSession, replace(scope, details=details).with_stored_summaries()
-    return union_all(side_by_side(spark, lambda check: materialize(findings(check(scope), details)), checks))
+
+    def found(check: Family) -> DataFrame:
+        return findings(check(scope), details)
+
+    return materialize_together(spark, [partial(found, check) for check in checks])
 
 
 def report_findings(scope: Scope) -> DataFrame:

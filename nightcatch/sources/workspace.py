@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from nightcatch.session import side_by_side
 from nightcatch.sources.storage import Storage
 
 _BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=None)
@@ -37,11 +39,26 @@ def materialize(rows: DataFrame, *partition_by: str, reader: SparkSession | None
         reader: The session to continue in, if not that of ``rows``.
     """
     spark = reader or rows.sparkSession
-    path = f"{_BLOCK_SCRATCH.get() or _application_scratch(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = _new_path(spark)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_together(spark: SparkSession, jobs: Sequence[Callable[[], DataFrame]]) -> DataFrame:
+    """Store the rows of jobs with the same columns side by side, and continue from all of them in a single scan.
+
+    After a union, Spark would plan and compile whatever follows once for every job.
+    """
+
+    def store(job: Callable[[], DataFrame]) -> tuple[str, StructType]:
+        rows, path = job(), _new_path(spark)
+        rows.write.parquet(path)
+        return path, rows.schema
+
+    paths, schemas = zip(*side_by_side(spark, store, jobs))
+    return spark.read.schema(schemas[0]).parquet(*paths)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove what the block materializes when it ends, so that a long-lived application does not pile it up.
@@ -58,6 +75,10 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         folder.discard()
 
 
+def _new_path(spark: SparkSession) -> str:
+    return f"{_BLOCK_SCRATCH.get() or _application_scratch(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 @functools.lru_cache(maxsize=8)
 def _application_scratch(spark: SparkSession, parent: str) -> str:
     folder = Storage(spark, parent).new_folder(parent, "nightcatch-scratch")
