@@ -21,10 +21,10 @@ SEQUENCE_TOKENS = 2048
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1 << 19
+# A remembered word takes about 150 bytes, which its worker holds on to after the job.
+_REMEMBERED_WORDS = 1 << 17
 _REMEMBERED_WORD_LENGTH = 32
 _STRINGS_PER_CALL = 256
-_SLICE_BYTES = 1 << 22
 # The letters of Latin-1, and what may follow them in a word.
 _ACCENTED_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _ENDINGS = ["", ".", ","]
@@ -62,7 +62,7 @@ def token_pieces(
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, remembered = shared.value
-        for batch in in_slices(batches, "text", size=_SLICE_BYTES):
+        for batch in in_slices(batches, "text"):
             if by_word:
                 data, bounds = _encode_by_word(tokenizer, batch["text"], remembered)
             else:
