@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightcatch.session import side_by_side
@@ -44,6 +45,23 @@ def materialize(rows: DataFrame, *partition_by: str, reader: SparkSession | None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of some SQL aggregates over the rows, which cost no job of their own."""
+    observed, values = measured(rows, *measures)
+    return materialize(observed), values()
+
+
+def measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, Callable[[], list]]:
+    """The same rows, to be written once, and a function that afterwards gives some SQL aggregates over them.
+
+    Nothing may come between these rows and their write. Only in a job's last stage does Spark count a task that ran
+    twice once.
+    """
+    observation, names = Observation(), [f"measure_{place}" for place in range(len(measures))]
+    observed = rows.observe(observation, *(F.expr(measure).alias(name) for measure, name in zip(measures, names)))
+    return observed, lambda: list(map(observation.get.get, names))
+
+
 def materialize_together(spark: SparkSession, jobs: Sequence[Callable[[], DataFrame]]) -> DataFrame:
     """Store the rows of jobs with the same columns side by side, and continue from all of them in a single scan.
 
