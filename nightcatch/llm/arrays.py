@@ -56,6 +56,17 @@ def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found, places[found]
 
 
+def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int, kind: type = np.float64) -> np.ndarray:
+    """A column of lists without nulls as the rows of a matrix, the shorter ones padded with zeros."""
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    values = vectors.flatten().to_numpy().astype(kind)
+    if len(values) == len(vectors) * width:
+        return values.reshape(len(vectors), width)
+    matrix = np.zeros((len(vectors), width), kind)
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = values
+    return matrix
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each place in a byte array, the eight bytes from there on as one integer, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

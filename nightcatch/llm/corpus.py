@@ -35,6 +35,11 @@ def readable_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name)
 
 
+def finite_vector(name: str) -> Column:
+    """Whether a vector is not null and has only finite components."""
+    return F.coalesce(F.forall(name, lambda value: F.abs(value.cast("double")) < float("inf")), F.lit(False))
+
+
 def probably_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key is wanted and few others, by a Bloom filter of fixed size. It spares the rest a shuffle."""
     word = F.expr(f"pmod(shiftright(xxhash64({', '.join(key)}), 6), {_FILTER_WORDS})")

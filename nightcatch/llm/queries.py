@@ -7,20 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightcatch.llm import language_model, toxicity
-from nightcatch.llm.corpus import read_table
+from nightcatch.llm import language_model, toxicity, whitening
+from nightcatch.llm.corpus import finite_vector, read_table, working_files
 from nightcatch.llm.jaccard_join import jaccard_join
 from nightcatch.llm.mixing import plan_mix, weights_in_turn
+from nightcatch.llm.nearest import approximate_top_k
 from nightcatch.llm.packing import pack
 from nightcatch.llm.repeats import cut_repeats
 from nightcatch.llm.search import quantized, top_k
+from nightcatch.llm.spelling import group_variants, letter_runs
 from nightcatch.llm.tokens import token_pieces
+from nightcatch.sources.workspace import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 SOURCE_WEIGHTS = (1, 2, 3)
 # Mild, moderate and severe.
 SEVERITY_LEVELS = 3
+# Embeddings are whitened in fixed point: the steps per unit, and the integer that stands for zero.
+FIXED_POINT_STEPS, FIXED_POINT_ZERO = 64, 1_000_000
 
 
 def document_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
@@ -88,3 +93,42 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all the others."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
     return top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of at least six letters and five occurrences, with its usual form and the root of its group."""
+    return group_variants(letter_runs(read_table(spark, folder, "documents")))
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty largest inner products found for every twentieth embedding, at a relaxation tuned to the data."""
+    vectors = read_table(spark, folder, "embeddings").selectExpr("vec_id", "embedding AS vector")
+    return approximate_top_k(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen whitened coordinates of every finite embedding, one row each, fitted on the distinct ones.
+
+    The embeddings are taken in fixed point. ``n`` is the number of distinct ones, and ``deviation`` a row's exact
+    squared distance from their mean, times ``n`` squared; it is null where that does not fit 64 bits.
+    """
+    fixed_point = f"transform(embedding, value -> floor({FIXED_POINT_STEPS} * double(value)) + {FIXED_POINT_ZERO})"
+    finite = read_table(spark, folder, "embeddings").where(finite_vector("embedding"))
+    vectors = finite.selectExpr("vec_id", f"{fixed_point} AS vector")
+    with working_files(spark):
+        distinct = materialize(vectors.select("vector").distinct())
+        model, sums = whitening.fit(distinct, 16), whitening.exact_sums(distinct)
+    deviation = whitening.scaled_deviation("vector", model.rows, sums)
+    return (
+        whitening.whiten(model, vectors.withColumn("deviation", deviation))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.rows).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.explained)[F.col("place")].alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterable
 from contextlib import closing
 
 import duckdb
@@ -88,6 +90,28 @@ def brute_force_cut(rows: list[tuple], window: int = 50) -> list[tuple]:
     return results
 
 
+def letter_runs_of(text: str | None) -> list[str]:
+    return [run.encode().lower().decode() for run in re.findall("[A-Za-z\xc0-\xff]+", text or "")]
+
+
+def brute_force_variants(occurrences: Iterable[str], shortest: int = 6, fewest: int = 5) -> list[tuple]:
+    """``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n``, from trying every edit of every word."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= shortest and n >= fewest}
+    letters = {"", *"".join(counts)}
+    near = {
+        word: {word[:at] + new + word[at + cut :] for at in range(len(word) + 1) for new in letters for cut in (0, 1)}
+        & counts.keys() - {word}
+        for word in counts
+    }
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
 def corpus_sql(folder: str, statement: str) -> pa.Table:
     with closing(duckdb.connect()) as database:
         database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
