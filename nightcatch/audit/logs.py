@@ -10,10 +10,11 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nightcatch.forms import FORMS_BY_NAME
 from nightcatch.functions.text import literal
-from nightcatch.operators.frames import count_rows
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.study import ROW_COUNT_LOG_SCHEMA, RUN_LOG_SCHEMA
 
@@ -31,13 +32,18 @@ _IN_CLEAN_LAYERS = "IF(layer IN ('silver', 'gold', 'stable'), row_count, NULL)"
 
 @dataclass(frozen=True)
 class StageOutcome:
-    """How one stage of a run ended."""
+    """How one stage of a run ended.
+
+    Attributes:
+        partial: The stage failed for some of its input, but what it wrote is sound, so later stages went on.
+    """
 
     stage: str
     success: bool
     rows_written: int = 0
     error_text: str | None = None
     duration_s: float | None = None
+    partial: bool = False
 
 
 def log_stages(
@@ -45,8 +51,7 @@ def log_stages(
 ) -> None:
     """Append one row per stage to the run log."""
     run = {"run_id": run_id, "started_at": started_at, "finished_at": finished_at}
-    rows = pa.Table.from_pylist([run | asdict(outcome) for outcome in outcomes])
-    lake.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(lake.run_log)
+    _append(lake, lake.run_log, [run | asdict(outcome) for outcome in outcomes], RUN_LOG_SCHEMA)
 
 
 def read_run_log(lake: Lake) -> DataFrame:
@@ -70,25 +75,19 @@ def stage_summary(run_log: DataFrame) -> DataFrame:
 
 
 def log_row_counts(lake: Lake, run_id: str, counted_at: datetime) -> DataFrame:
-    """Count the forms of every layer, append the counts to the log, and warn of drops and of layers that disagree.
+    """Append the size of every layer's forms to the log, and warn of drops and of layers that disagree.
+
+    The sizes were taken while the tables were written, so no rebuilt table is read again.
 
     Returns:
         This run's counts with their alerts.
     """
-    versions = {name: layer.current() for name, layer in lake.layers.items()}
-    tables = {
-        f"{layer}.{form}": version.read(form)
-        for layer, version in versions.items()
-        for form in FORMS_BY_NAME
-        if form in version.tables
-    }
-    count_rows(lake.spark, tables).select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(counted_at).alias("counted_at"),
-        F.expr("split_part(table_name, '.', 1) AS layer"),
-        F.expr("split_part(table_name, '.', 2) AS table_name"),
-        "row_count",
-    ).write.mode("append").parquet(lake.row_count_log)
+    counts = [
+        {"run_id": run_id, "counted_at": counted_at, "layer": name, "table_name": form, "row_count": size}
+        for name, layer in lake.layers.items()
+        for form, size in layer.current().sizes(FORMS_BY_NAME).items()
+    ]
+    _append(lake, lake.row_count_log, counts, ROW_COUNT_LOG_SCHEMA)
     judged = judge_run(lake.spark.read.schema(ROW_COUNT_LOG_SCHEMA).parquet(lake.row_count_log), run_id)
     for entry in judged.where("drop_alert OR layer_mismatch").collect():
         table = f"{entry.layer} {entry.table_name}"
@@ -117,6 +116,11 @@ def count_history(log: DataFrame) -> DataFrame:
     return _with_alerts(log.withColumn("previous_count", before))
 
 
+def _append(lake: Lake, log: str, entries: list[dict], schema: str) -> None:
+    rows = pa.Table.from_pylist(entries, to_arrow_schema(StructType.fromDDL(schema)))
+    lake.spark.createDataFrame(rows).coalesce(1).write.mode("append").parquet(log)
+
+
 def _with_alerts(counts: DataFrame) -> DataFrame:
     drop = "IF(previous_count > 0, (previous_count - row_count) / previous_count, NULL)"
     same_run = "OVER (PARTITION BY run_id, table_name)"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from nightcatch.forms import FORMS
 from nightcatch.functions.text import literal
 from nightcatch.operators.frames import union_all
-from nightcatch.sources.workspace import materialize
+from nightcatch.sources.workspace import materialize_measured
 
 SESSION_FORMS = tuple(form for form in FORMS if "session_id" in form.declared)
 LOCATED_FORMS = tuple(form for form in SESSION_FORMS if "clocation" in form.declared)
@@ -73,14 +73,15 @@ def lengthening_moves(steps: DataFrame) -> Iterator[DataFrame]:
 
     A pass reads and writes only the moves that still lead on.
     """
-    ended, moves = [], materialize(_single_moves(steps))
+    ended, count_open = [], f"count_if({IS_ENTRY} AND next_rule_id IS NOT NULL)"
+    moves, (still_open,) = materialize_measured(_single_moves(steps), count_open)
     yield moves
-    while not moves.where(f"{IS_ENTRY} AND next_rule_id IS NOT NULL").isEmpty():
+    while still_open:
         ahead, onward = by_rule(union_all([*ended, moves])), moves.where("next_rule_id IS NOT NULL")
         for _ in range(STRIDE - 1):
             onward = _extended(onward, ahead)
         ended.append(moves.where("next_rule_id IS NULL"))
-        moves = materialize(onward)
+        moves, (still_open,) = materialize_measured(onward, count_open)
         yield union_all([*ended, moves])
 
 
@@ -132,20 +133,22 @@ def _single_moves(steps: DataFrame) -> DataFrame:
     place = ["form", "session"]
     later_blocks = Window.partitionBy(*place).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     later_rules = later_blocks.partitionBy(*place, "block").orderBy(F.desc("rule_id"), "departure")
+    first_rule = F.min("departure").over(Window.partitionBy(*place)).alias("first_rule")
     blocks = (
         events.groupBy(*place, "block")
         .agg(F.min("departure").alias("departure"))
-        .select(*place, "block", F.min("departure").over(later_blocks).alias("after_block"))
+        .select(*place, "block", F.min("departure").over(later_blocks).alias("after_block"), first_rule)
     )
-    linked = (
+    # A session's first departure also makes its entry move.
+    own_and_entry = f"""inline(array(
+        struct(rule_id, arrival, coalesce(in_block, after_block) AS next_rule_id),
+        IF(departure = first_rule, struct(NULL AS rule_id, {entering} AS arrival, first_rule AS next_rule_id), NULL)
+    ))"""
+    return (
         events.withColumn("in_block", F.min("departure").over(later_rules))
-        .where("arrival IS NOT NULL")
         .join(blocks, [*place, "block"], "left")
-        .selectExpr("form", "rule_id", "arrival", "coalesce(in_block, after_block) AS next_rule_id")
-    )
-    entries = (
-        steps.groupBy("form", "session_id")
-        .agg(F.min("rule_id").alias("next_rule_id"))
-        .selectExpr("form", "bigint(NULL) AS rule_id", f"{entering} AS arrival", "next_rule_id")
+        .withColumnRenamed("session", "session_id")
+        .selectExpr("form", own_and_entry)
+        .where("arrival IS NOT NULL")
+        .select("form", "rule_id", "arrival.*", "next_rule_id")
     )
-    return linked.unionByName(entries).select("form", "rule_id", "arrival.*", "next_rule_id")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcatch.operators.lookups import lookup
-from nightcatch.sources.workspace import materialize
+from nightcatch.sources.workspace import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Args:
         edges: Two columns of one type, without nulls. Direction and repeats do not matter.
     """
-    edges = _simplified(edges.toDF("one", "other"))
+    edges, (left,) = _simplified(edges.toDF("one", "other"))
     mergers = []
-    while not edges.isEmpty():
+    while left:
         rank = f"xxhash64({len(mergers)}, near)" if mergers else "near"
         leaders = materialize(
             edges.selectExpr("stack(4, one, one, one, other, other, one, other, other) AS (node, near)")
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         mergers.append(leaders)
         for end in ("one", "other"):
             edges = lookup(edges, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
-        edges = _simplified(edges)
+        edges, (left,) = _simplified(edges)
     if not mergers:
         return edges.toDF("node", "component")
     components = mergers.pop()
@@ -44,6 +44,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components) if mergers else components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> tuple[DataFrame, list[int]]:
     ordered = edges.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    return materialize(ordered.distinct())
+    return materialize_measured(ordered.distinct(), "count(*)")

@@ -39,8 +39,10 @@ RECOMMENDED_SETTINGS = {
 SIZE_LIMITS = {
     # The rows of one group that a single task may sort.
     "hotGroupRows": 100_000,
-    # The appends and upserts that a table may consist of before it is rewritten.
+    # The appends and upserts that a table may consist of before they are merged.
     "uncompactedBatches": 50,
+    # The rows in one folder of a clustered table, which is what looking up one key reads.
+    "folderRows": 100_000,
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nightcatch.forms import FORMS
 from nightcatch.sources.layers import Layer
@@ -12,16 +12,26 @@ from nightcatch.sources.workspace import output_folder
 
 
 class Lake:
-    """Four layers, the archives behind them, the logs and the deliveries, all under one root."""
+    """Four layers, the archives behind them, what is derived from them, the logs and the deliveries, under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Args:
+        by_site: Arrange silver and stable so that a job for a few sites skips the files of the others. It costs one
+            more shuffle whenever they are written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, by_site: bool = True):
         self.spark = spark
+        self.by_site = by_site
         self.root = Storage(spark, root).qualified(root)
         self.bronze = Layer(spark, f"{self.root}/bronze")
         self.silver = Layer(spark, f"{self.root}/silver")
         self.gold = Layer(spark, f"{self.root}/gold")
         self.stable = Layer(spark, f"{self.root}/stable")
         self.warnings = Layer(spark, f"{self.root}/warnings")
+        self.by_key = Layer(spark, f"{self.root}/by_key")
+        self.issue_history = Layer(spark, f"{self.root}/issue_history")
+        self.changes = Layer(spark, f"{self.root}/changes")
+        self.reports = Layer(spark, f"{self.root}/reports")
         self.landing = f"{self.root}/landing"
         self.quarantine = f"{self.root}/quarantine"
         self.deliveries = f"{self.root}/deliveries"
@@ -33,10 +43,16 @@ class Lake:
         """The layers that a record passes through, in order."""
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold, "stable": self.stable}
 
+    def keep_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one of the ``reports`` with these rows, and read it back."""
+        with self.reports.change() as reports:
+            reports.replace(name, rows)
+        return reports.read(name)
+
     @classmethod
-    def over(cls, study: Study, root: str | None = None) -> Lake:
-        """A lake whose bronze layer is the study folder's raw tables, left where they are."""
-        lake = cls(study.spark, output_folder(study.spark, "lake", root))
+    def over(cls, study: Study, root: str | None = None, *, by_site: bool = False) -> Lake:
+        """A lake for one job, whose bronze layer is the study folder's raw tables, left where they are."""
+        lake = cls(study.spark, output_folder(study.spark, "lake", root), by_site=by_site)
         storage = Storage(study.spark, study.folder)
         with lake.bronze.change(from_scratch=True) as bronze:
             for form in FORMS:

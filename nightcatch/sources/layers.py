@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -22,7 +22,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from nightcatch.forms import FORMS, Form
 from nightcatch.operators.frames import conform, count_rows, empty
 from nightcatch.session import side_by_side
+from nightcatch.sources import clustering
 from nightcatch.sources.storage import Storage
+from nightcatch.sources.workspace import materialize_measured, measured
 
 TABLE_NAME = re.compile(r"[a-z_][a-z0-9_]*")
 _VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
@@ -30,6 +32,9 @@ _VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
 # A hidden column: how many upserts the table had seen when a row or a removed key was written. Absent means none.
 _UPSERTS = "_upserts"
 
+# A table is rewritten whole once its later changes have this share of the rows of its first.
+_SMALL_SHARE = 0.25
+
 
 def checked_name(name: str) -> str:
     """The name, if it is safe as a folder and in SQL. Raises ``ValueError`` otherwise."""
@@ -44,12 +49,17 @@ class Table:
 
     Attributes:
         removals: For each upsert, the folder with the values of ``key`` whose earlier rows no longer count.
+        sizes: The rows of each path that a change wrote itself, counted during the write.
+        cluster, depth: SQL for the key by which the paths are partitioned, if any, and how finely at most.
     """
 
     schema: dict[str, Any]
     paths: list[str]
     key: list[str] = field(default_factory=list)
     removals: list[str] = field(default_factory=list)
+    sizes: list[int] = field(default_factory=list)
+    cluster: str = ""
+    depth: int = 0
 
     def moved(self, move: Callable[[str], str]) -> Table:
         """The table with each of its folders named otherwise."""
@@ -79,16 +89,13 @@ class Version:
         """The paths of a table, none if it is absent."""
         return self.tables[name].paths if name in self.tables else []
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The rows of a table. If ``schema`` is given, an absent table reads as empty."""
-        schema, table = schema or self.schema(name), self.tables.get(name)
-        if not (table and table.removals):
-            return read_paths(self.spark, self.paths(name), schema)
-        marked = StructType([*schema, StructField(_UPSERTS, IntegerType())])
-        removed = read_paths(self.spark, table.removals, marked).select(F.struct(*table.key, _UPSERTS).alias("_gone"))
-        outdated = [*(f"{part} <=> _gone.{part}" for part in table.key), f"coalesce({_UPSERTS}, 0) < _gone.{_UPSERTS}"]
-        stored = read_paths(self.spark, table.paths, marked)
-        return stored.join(removed, F.expr(" AND ".join(outdated)), "left_anti").drop(_UPSERTS)
+    def read(self, name: str, schema: StructType | None = None, *, near: DataFrame | None = None) -> DataFrame:
+        """The rows of a table. If ``schema`` is given, an absent table reads as empty.
+
+        Args:
+            near: Rows with the columns of the table's cluster key. Folders that hold none of their keys are skipped.
+        """
+        return self._rows(self.tables.get(name, Table({}, [])), schema or self.schema(name), near)
 
     def forms(self) -> dict[Form, DataFrame]:
         """The six form tables of a bronze or silver layer; absent ones are empty."""
@@ -98,6 +105,26 @@ class Version:
         """``table_name`` and ``row_count`` of every table, counted from the stored files."""
         return count_rows(self.spark, {name: self.read(name) for name in self.tables})
 
+    def sizes(self, names: Iterable[str]) -> dict[str, int]:
+        """The rows of those of the tables that exist. Only adopted and upserted ones take a job to count."""
+        tables = {name: self.tables[name] for name in names if name in self.tables}
+        unknown = [name for name, table in tables.items() if table.removals or len(table.sizes) < len(table.paths)]
+        counted = count_rows(self.spark, {name: self.read(name) for name in unknown}).collect() if unknown else []
+        return {name: sum(table.sizes) for name, table in tables.items()} | dict(counted)
+
+    def _rows(self, table: Table, schema: StructType, near: DataFrame | None = None) -> DataFrame:
+        marked = StructType([*schema, StructField(_UPSERTS, IntegerType())]) if table.removals else schema
+        if table.depth and near is not None:
+            stored = clustering.read_near(near, table.cluster, table.depth, table.paths, marked)
+        else:
+            stored = read_paths(self.spark, table.paths, marked, recursiveFileLookup=bool(table.cluster))
+        if not table.removals:
+            return stored
+        removed = read_paths(self.spark, table.removals, stored.selectExpr(*table.key, _UPSERTS).schema)
+        removed = removed.select(F.struct(*removed.columns[:-1]).alias("_gone"), F.col(_UPSERTS).alias("_by"))
+        outdated = F.expr(f"struct({', '.join(table.key)}) = _gone AND coalesce({_UPSERTS}, 0) < _by")
+        return stored.join(removed, outdated, "left_anti").drop(_UPSERTS)
+
 
 @dataclass
 class Draft(Version):
@@ -105,9 +132,9 @@ class Draft(Version):
 
     _writes: Counter[str] = field(default_factory=Counter)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows."""
-        self.adopt(name, rows.schema, [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, cluster: str = "", expected: int | None = None) -> None:
+        """Make the table hold exactly these rows. See :meth:`declare` and :meth:`append` for the options."""
+        self.tables[name] = self._grown(name, Table(rows.schema.jsonValue(), [], cluster=cluster), rows, expected)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -120,51 +147,85 @@ class Draft(Version):
         self.replace_all(tables)
         self.notes[group] = sorted(tables)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, matching columns by name. An absent table is created."""
+    def append(self, name: str, rows: DataFrame, expected: int | None = None) -> None:
+        """Add rows, matching columns by name. An absent table is created.
+
+        Args:
+            expected: Roughly how many rows there are. Without it, those for a clustered table are stored to be counted.
+        """
         schema = self.schema(name) if name in self.tables else rows.schema
         if unknown := sorted(set(rows.columns) - set(schema.names)):
             raise ValueError(f"Table {name} lacks the columns {unknown}; widen it first.")
         table, rows = self.tables.get(name, Table(schema.jsonValue(), [])), conform(rows, schema)
         if table.removals:
             rows = rows.withColumn(_UPSERTS, F.lit(len(table.removals)))
-        self.tables[name] = replace(table, paths=[*table.paths, self._write(name, rows)])
+        self.tables[name] = self._grown(name, table, rows, expected)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
         """Remove the stored rows with a key in ``replaced`` (by default, in ``rows``), and add and return ``rows``.
 
         Only the new rows and the replaced keys are written, and nothing is read. Readers leave the replaced rows
-        out, until :meth:`compact` does so for good. Null equals null.
+        out, until :meth:`compact` does so for good. Null equals null. A part of the key may be ``SQL AS name``.
         """
         if self.paths(name):
             table = self.tables[name]
             if table.removals and table.key != list(key):
                 raise ValueError(f"Table {name} is upserted by {table.key}; compact it before using another key.")
-            keys = (rows if replaced is None else replaced).select(*key).distinct()
-            removal = self._write(name, keys.withColumn(_UPSERTS, F.lit(len(table.removals) + 1)))
+            keys = rows.selectExpr(*key)
+            keys = (keys if replaced is None else replaced.select(*keys.columns)).distinct()
+            removal = self._new_path(name)
+            keys.withColumn(_UPSERTS, F.lit(len(table.removals) + 1)).write.parquet(removal)
             self.tables[name] = replace(table, key=list(key), removals=[*table.removals, removal])
         self.append(name, rows)
-        return read_paths(self.spark, self.paths(name)[-1:], self.schema(name))
+        return self._rows(replace(self.tables[name], paths=self.paths(name)[-1:], removals=[]), self.schema(name))
 
     def compact(self, most_changes: int) -> None:
-        """Rewrite, in files of a good size, each table whose rows stem from more than ``most_changes`` changes."""
-        for name in list(self.tables):
-            if len(self.paths(name)) > most_changes:
-                self.replace(name, self.read(name).hint("rebalance"))
+        """Merge, into files of a good size, each table whose rows stem from more than ``most_changes`` changes.
+
+        While the later changes are small beside the first, only they are merged.
+        """
+        for name, table in list(self.tables.items()):
+            if len(table.paths) <= most_changes:
+                continue
+            if len(table.sizes) < len(table.paths) or sum(table.sizes[1:]) >= table.sizes[0] * _SMALL_SHARE:
+                self.replace(name, self.read(name).hint("rebalance"), table.cluster)
+                continue
+            later = self._rows(replace(table, paths=table.paths[1:]), self.schema(name)).hint("rebalance")
+            self.tables[name] = replace(table, paths=table.paths[:1], sizes=table.sizes[:1], removals=[])
+            if table.removals:
+                keys = read_paths(self.spark, table.removals, later.selectExpr(*table.key).schema)
+                self.upsert(name, later, table.key, keys)
+            else:
+                self.append(name, later)
 
     def adopt(self, name: str, schema: StructType, paths: Sequence[str]) -> None:
         """Make existing Parquet files the table's rows, without copying them."""
         self.tables[checked_name(name)] = Table(schema.jsonValue(), list(paths))
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Read the table's files under another schema from now on. An absent table is created empty."""
-        self.tables[checked_name(name)] = replace(self.tables.get(name, Table({}, [])), schema=schema.jsonValue())
+    def declare(self, name: str, schema: StructType, cluster: str = "") -> None:
+        """Read the table's files under another schema from now on.
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+        An absent table is created empty, to be clustered by the SQL expression ``cluster`` if that is given.
+        """
+        table = self.tables.get(checked_name(name), Table({}, [], cluster=cluster))
+        self.tables[name] = replace(table, schema=schema.jsonValue())
+
+    def _grown(self, name: str, table: Table, rows: DataFrame, expected: int | None) -> Table:
+        path, depth = self._new_path(name), 0
+        if table.cluster:
+            if expected is None:
+                rows, (expected,) = materialize_measured(rows, "count(*)")
+            depth = clustering.depth_for(self.spark, expected)
+            rows, size = measured(clustering.dealt(rows, table.cluster, depth), "count(*)")
+            rows.write.parquet(path, partitionBy=clustering.CELL)
+        else:
+            rows, size = measured(rows, "count(*)")
+            rows.write.parquet(path)
+        return replace(table, paths=[*table.paths, path], sizes=[*table.sizes, *size()], depth=max(table.depth, depth))
+
+    def _new_path(self, name: str) -> str:
         self._writes[checked_name(name)] += 1
-        path = f"{self.folder}/{name}" + (f"-{self._writes[name]}" if self._writes[name] > 1 else "")
-        rows.write.parquet(path)
-        return path
+        return f"{self.folder}/{name}" + (f"-{self._writes[name]}" if self._writes[name] > 1 else "")
 
 
 class Layer:
@@ -178,7 +239,10 @@ class Layer:
 
     def current(self) -> Version:
         """The newest version."""
-        number = self._newest_number()
+        return self.version(self._newest_number())
+
+    def version(self, number: int) -> Version:
+        """An earlier version, which can be read for as long as its folders have not been expired."""
         if not number:
             return Version(self.spark)
         content = json.loads(self._storage.read_text(self._version_file(number)))
@@ -236,6 +300,6 @@ class Layer:
         return number
 
 
-def read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+def read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: bool) -> DataFrame:
     """The rows of Parquet files or folders under ``schema``; without any path, no rows."""
-    return spark.read.schema(schema).parquet(*paths) if paths else empty(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, **options) if paths else empty(spark, schema)

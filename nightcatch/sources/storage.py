@@ -48,6 +48,10 @@ class Storage:
             self._files.delete(draft, False)
             raise FileExistsError(path)
 
+    def create_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path(path))
+
     def new_folder(self, parent: str, label: str) -> NewFolder:
         """Name a folder below ``parent`` that nobody else uses."""
         path = f"{parent}/{label}-{uuid.uuid4().hex}"

@@ -54,8 +54,8 @@ def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, li
 def measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, Callable[[], list]]:
     """The same rows, to be written once, and a function that afterwards gives some SQL aggregates over them.
 
-    Nothing may come between these rows and their write. Only in a job's last stage does Spark count a task that ran
-    twice once.
+    No shuffle may come between these rows and their write. Only in a job's last stage does Spark count a task that
+    ran twice once.
     """
     observation, names = Observation(), [f"measure_{place}" for place in range(len(measures))]
     observed = rows.observe(observation, *(F.expr(measure).alias(name) for measure, name in zip(measures, names)))

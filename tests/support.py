@@ -7,6 +7,7 @@ import io
 import sqlite3
 import zipfile
 from collections import Counter
+from collections.abc import Callable
 from contextlib import closing
 from datetime import datetime, timezone
 from pathlib import Path
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightcatch.forms import FORMS, Form
+from nightcatch.session import configured
 from nightcatch.sources import study
 from nightcatch.sources.deliveries import current_delivery
 
@@ -138,6 +140,30 @@ def csv_records(folder: Path) -> list[dict]:
     return found
 
 
+def stored_bytes(*paths: str) -> int:
+    return sum(file.stat().st_size for path in paths for file in local(path).rglob("*.parquet"))
+
+
+def bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes of files the job reads, working files included. Vectored reads would not be counted."""
+
+    def so_far() -> int:
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    with configured(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = so_far()
+        job()
+        return so_far() - before
+
+
+def jobs_run(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many Spark jobs a call starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    job()
+    return scheduler.numTotalJobs() - before
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or the sorted values if one column is asked for. Nulls come first."""
     found = [tuple(row) for row in rows.select(*columns or "*").collect()]

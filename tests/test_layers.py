@@ -11,7 +11,7 @@ from nightcatch.ingest.migrations import APPLIED, widen
 from nightcatch.session import side_by_side
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.workspace import materialize, scratch_space, shared_folder
-from tests.support import frame, local, values
+from tests.support import frame, jobs_run, local, values
 
 PAIRS = "k string, v int"
 
@@ -99,6 +99,31 @@ def test_an_upsert_writes_in_proportion_to_its_batch(spark, lake):
     assert values(lake.silver.current().read("pairs").groupBy("v").count()) == [(0, 399_800), (1, 200)]
 
 
+@pytest.mark.parametrize("cluster", ["", "k"])
+def test_small_changes_are_merged_without_rewriting_the_large_table_below(spark, configure, lake, cluster):
+    configure({"spark.nightcatch.folderRows": 300})
+    with lake.silver.change() as draft:
+        draft.replace("pairs", spark.range(1000).selectExpr("string(id) AS k", "0 AS v"), cluster)
+        (large,) = draft.paths("pairs")
+        draft.upsert("pairs", frame(spark, PAIRS, ("1", 1), ("new", 1)), ["k"], frame(spark, PAIRS, ("1", 0), ("2", 0)))
+        draft.upsert("pairs", frame(spark, PAIRS, ("1", 2)), ["k"])
+        draft.compact(2)
+        assert len(draft.paths("pairs")) == 2 and draft.paths("pairs")[0] == large
+        draft.upsert("pairs", frame(spark, PAIRS, ("new", 3)), ["k"])
+    stored, wanted = lake.silver.current(), frame(spark, "k string", ("1",), ("2",), ("3",), ("new",))
+    assert values(stored.read("pairs", near=wanted).join(wanted, "k")) == [("1", 2), ("3", 0), ("new", 3)]
+    assert stored.sizes(["pairs", "absent"]) == {"pairs": 1000}
+
+
+def test_sizes_are_taken_during_the_write_and_cost_no_job(spark, lake):
+    with lake.gold.change() as draft:
+        draft.replace_all({"none": spark.range(0), "some": spark.range(7).repartition(3)})
+        draft.append("some", spark.range(5))
+    stored = lake.gold.current()
+    assert jobs_run(spark, lambda: stored.sizes(stored.tables)) == 0
+    assert stored.sizes(stored.tables) == dict(values(stored.row_counts())) == {"none": 0, "some": 12}
+
+
 def test_widening_keeps_rows_and_happens_once(spark, lake):
     with lake.bronze.change() as old:
         old.replace(MOSQUITO.name, frame(spark, "retired string, uniqueid string", ("r", "old")))
