@@ -7,16 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightcatch.cleaning.by_key import GROUP, add_rows, affected_rows, group_key
 from nightcatch.cleaning.corrections import Corrections
 from nightcatch.cleaning.silver import clean
-from nightcatch.forms import FORMS, Form
+from nightcatch.forms import FORMS, FORMS_BY_NAME, Form
 from nightcatch.functions.text import any_blank, literal
 from nightcatch.operators.frames import union_all
-from nightcatch.operators.lookups import matching, not_matching, repeated_keys
+from nightcatch.operators.lookups import lookup, matching, not_matching, repeated_keys
 from nightcatch.session import side_by_side, size_limit
+from nightcatch.sites import SITE_CLUSTERS
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Draft, Version, read_paths
-from nightcatch.sources.workspace import materialize, scratch_space
+from nightcatch.sources.workspace import scratch_space
 
 
 class DuplicateKeyError(RuntimeError):
@@ -30,11 +32,17 @@ def rebuild_silver(lake: Lake, rules: DataFrame, resolved: Mapping[Form, Correct
         resolved: The corrections that the rules come to, if the caller has them already.
     """
     bronze = lake.bronze.current()
-    raw = bronze.forms()
+    raw, clusters, sizes = bronze.forms(), {}, {}
+    if lake.by_site:
+        clusters, sizes = SITE_CLUSTERS, bronze.sizes(FORMS_BY_NAME)
+
+    def rebuild(form: Form) -> None:
+        silver.replace(form.name, clean(raw[form], corrections[form]), clusters.get(form, ""), sizes.get(form.name, 0))
+
     with scratch_space(lake.spark), lake.silver.change(from_scratch=True) as silver:
         corrections = resolved or Corrections.of_forms(FORMS, rules)
         _note_sources(silver, bronze, _fingerprint(rules))
-        side_by_side(lake.spark, lambda form: silver.replace(form.name, clean(raw[form], corrections[form])), FORMS)
+        side_by_side(lake.spark, rebuild, FORMS)
         verify_physical_keys(silver.forms(), rules)
     return silver
 
@@ -43,52 +51,33 @@ def update_silver(lake: Lake, rules: DataFrame) -> Version:
     """Bring silver to what :func:`rebuild_silver` would make, cleaning only what new bronze rows can affect.
 
     Silver notes which bronze files and which rules it was made from. So a run that stopped after loading bronze is
-    simply repeated, and a change of the rules or a rebuilt bronze layer leads to a full rebuild.
+    simply repeated, and a change of the rules or a rebuilt bronze layer leads to a full rebuild. The first merge after
+    a rebuild arranges bronze by key (:mod:`nightcatch.cleaning.by_key`). Later ones scan neither bronze nor silver.
     """
-    bronze, before = lake.bronze.current(), lake.silver.current()
-    merged = {form: set(before.notes.get("bronze_paths", {}).get(form.name, [])) for form in FORMS}
-    fingerprint = _fingerprint(rules)
-    if before.notes.get("rules") != fingerprint or any(merged[form] - set(bronze.paths(form.name)) for form in FORMS):
+    bronze, before, fingerprint = lake.bronze.current(), lake.silver.current(), _fingerprint(rules)
+    new_rows = _gained_since(before, bronze, fingerprint)
+    if new_rows is None:
         return rebuild_silver(lake, rules)
-    gained = {form: [path for path in bronze.paths(form.name) if path not in merged[form]] for form in FORMS}
-    if not any(gained.values()):
+    if not new_rows:
         return before
-    with scratch_space(lake.spark), lake.silver.change() as silver:
-        new_rows = {form: read_paths(lake.spark, paths, form.schema) for form, paths in gained.items() if paths}
-        corrections = Corrections.of_forms(list(new_rows), rules)
 
-        def merge(form: Form) -> DataFrame:
-            groups, rows = affected_rows(bronze.read(form.name, form.schema), new_rows[form], corrections[form])
-            added = silver.upsert(form.name, rows, groups.columns, replaced=groups)
-            return matching(silver.read(form.name), added, ["uniqueid"])
+    def merge(form: Form) -> DataFrame:
+        (groups, copies), key = affected[form], f"{group_key(form)} AS {GROUP}"
+        rows = lookup(clean(copies, corrections[form]).selectExpr("*", key), groups, [GROUP], "left_semi")
+        added = silver.upsert(form.name, rows.drop(GROUP), [key], replaced=groups)
+        # All rows of a record that stem from bronze were cleaned together. Only foreign ones can clash with them.
+        untouched = before.notes.get("version") == before.number
+        return added if untouched else matching(silver.read(form.name), added, ["uniqueid"])
 
+    with scratch_space(lake.spark), lake.silver.change() as silver:
+        corrections = Corrections.of_forms(FORMS, rules)
+        affected = affected_rows(_arranged_by_key(lake, bronze, corrections, fingerprint), new_rows)
         verify_physical_keys(dict(zip(new_rows, side_by_side(lake.spark, merge, new_rows))), rules)
         silver.compact(size_limit(lake.spark, "uncompactedBatches"))
         _note_sources(silver, bronze, fingerprint)
     return silver
 
 
-def affected_rows(bronze: DataFrame, new_rows: DataFrame, corrections: Corrections) -> tuple[DataFrame, DataFrame]:
-    """The groups of silver that new rows can change, and the rows that these groups now have.
-
-    Rows compete, and are renumbered, only within one value of the leading key column: a session, a barcode or an id.
-    A new copy can change the group of any copy of its record, and a group depends on all copies of the records that
-    ever were in it. Bronze is filtered down to those; it is never sorted as a whole.
-
-    Args:
-        bronze: All rows of the form, ``new_rows`` included.
-    """
-    form = corrections.form
-    group, record = [(form.logical_key or form.physical_key)[0]], ["uniqueid"]
-    copies = corrections.fix_records(corrections.rename_sessions(bronze))
-    groups = materialize(matching(copies, new_rows, record, nulls_match=True).select(*group).distinct())
-    rivals = groups
-    if group != record:
-        rivals = materialize(matching(copies, groups, group, nulls_match=True).select(*record).distinct())
-    rows = clean(matching(bronze, rivals, record, nulls_match=True), corrections)
-    return groups, matching(rows, groups, group, nulls_match=True)
-
-
 def verify_physical_keys(silver: Mapping[Form, DataFrame], rules: DataFrame) -> None:
     """Raise :class:`DuplicateKeyError` if a complete physical key repeats in any of the forms.
 
@@ -115,6 +104,25 @@ def _fingerprint(rules: DataFrame) -> str:
     return str(rules.drop("note").selectExpr("sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28)))").first()[0])
 
 
-def _note_sources(silver: Draft, bronze: Version, fingerprint: str) -> None:
-    silver.notes["bronze_paths"] = {form.name: bronze.paths(form.name) for form in FORMS}
-    silver.notes["rules"] = fingerprint
+def _arranged_by_key(lake: Lake, bronze: Version, corrections: Mapping[Form, Corrections], fingerprint: str) -> Version:
+    new_rows = _gained_since(lake.by_key.current(), bronze, fingerprint)
+    if new_rows != {}:
+        with lake.by_key.change(from_scratch=new_rows is None) as index:
+            add_rows(index, new_rows or bronze.forms(), corrections)
+            index.compact(size_limit(lake.spark, "uncompactedBatches"))
+            _note_sources(index, bronze, fingerprint)
+    return lake.by_key.current()
+
+
+def _gained_since(derived: Version, bronze: Version, fingerprint: str) -> dict[Form, DataFrame] | None:
+    """The bronze rows that a layer does not reflect yet, or None if it stems from other rules or another bronze."""
+    known = {form: set(derived.notes.get("bronze_paths", {}).get(form.name, [])) for form in FORMS}
+    if derived.notes.get("rules") != fingerprint or any(known[form] - set(bronze.paths(form.name)) for form in FORMS):
+        return None
+    gained = {form: [path for path in bronze.paths(form.name) if path not in known[form]] for form in FORMS}
+    return {form: read_paths(bronze.spark, paths, form.schema) for form, paths in gained.items() if paths}
+
+
+def _note_sources(derived: Draft, bronze: Version, fingerprint: str) -> None:
+    paths = {form.name: bronze.paths(form.name) for form in FORMS}
+    derived.notes.update(bronze_paths=paths, rules=fingerprint, version=derived.number)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nightcatch.forms import FORMS_BY_NAME
 from nightcatch.functions.text import literal
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Version, checked_name
@@ -32,7 +33,8 @@ def publish(lake: Lake, database: str | None = None) -> Version:
     with ExitStack() as until_committed:
         # The inner stack restores the catalog before a failed change removes the rows that it points at.
         with lake.stable.change() as stable, ExitStack() as undo:
-            stable.replace_all({name: gold.read(name) for name in gold.tables})
+            stable.replace_all({name: _arranged(gold, name, lake.by_site) for name in gold.tables})
+            stable.notes["gold"] = gold.number
             if targets:
                 spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(f'{lake.root}/catalog')}")
             for name, target in targets.items():
@@ -44,6 +46,13 @@ def publish(lake: Lake, database: str | None = None) -> Version:
     return stable
 
 
+def _arranged(gold: Version, name: str, by_site: bool) -> DataFrame:
+    """Analysts filter in plain SQL. In a form sorted by site and session, Parquet's statistics skip the rest."""
+    rows = gold.read(name)
+    order = [column for column in ("mrccode", "session_id", "uniqueid") if column in rows.columns]
+    return rows.orderBy(*order) if by_site and name in FORMS_BY_NAME and "session_id" in order else rows
+
+
 @dataclass(frozen=True)
 class _Target:
     """A catalog table with the schema that is ``due``, and with its ``published`` schema and location if it exists."""

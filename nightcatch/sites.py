@@ -1,10 +1,22 @@
-"""Joins with the table of enrolled sites. Codes compare as exact text."""
+"""Joins with the table of enrolled sites, and reading only some sites' records. Codes compare as exact text."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from nightcatch.operators.lookups import lookup
+from nightcatch.forms import COLLECTION, HOUSEHOLD, MOSQUITO, PERSON, Form
+from nightcatch.operators.lookups import lookup, matching
+from nightcatch.sources.layers import Version
+
+# What keeps a site's rows together. Children belong to the site of their session, whatever code they give themselves,
+# and a session's id starts with its household.
+_HOUSEHOLD_OF_SESSION = "substring_index(session_id, '-', 1)"
+SITE_CLUSTERS = {
+    COLLECTION: "mrccode",
+    HOUSEHOLD: "mrccode",
+    MOSQUITO: _HOUSEHOLD_OF_SESSION,
+    PERSON: _HOUSEHOLD_OF_SESSION,
+}
 
 
 def with_site_name(rows: DataFrame, sites: DataFrame) -> DataFrame:
@@ -15,3 +27,16 @@ def with_site_name(rows: DataFrame, sites: DataFrame) -> DataFrame:
 def at_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Keep the rows whose ``mrccode`` is one of ``sites``, and add its name as ``site``."""
     return lookup(rows, sites.select("mrccode", "site"), ["mrccode"], "inner")
+
+
+def forms_at_sites(silver: Version, sites: DataFrame) -> dict[Form, DataFrame]:
+    """The collections and household nights with the ``mrccode`` of one of ``sites``, and their sessions' children.
+
+    Of a layer that is arranged by site, only the folders that can hold them are opened.
+    """
+    forms = {}
+    for parent, child in ((COLLECTION, MOSQUITO), (HOUSEHOLD, PERSON)):
+        forms[parent] = matching(silver.read(parent.name, parent.schema, near=sites), sites, ["mrccode"])
+        children = silver.read(child.name, child.schema, near=forms[parent])
+        forms[child] = matching(children, forms[parent], ["session_id"])
+    return forms
