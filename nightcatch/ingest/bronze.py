@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import operator
+import posixpath
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import partial
 
@@ -16,14 +18,17 @@ from nightcatch.ingest.warnings import COUNTRY_COLUMN, TABLES_ONLY, archive_warn
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import not_matching
 from nightcatch.session import side_by_side, size_limit
-from nightcatch.sources.archives import IS_ARCHIVE_ROW, named_archives, unpack
+from nightcatch.sources.archives import IS_ARCHIVE_ROW, unpack, with_upload
 from nightcatch.sources.files import ORIGIN, copy_files
 from nightcatch.sources.lake import Lake
-from nightcatch.sources.layers import Draft, Version
+from nightcatch.sources.layers import Draft, Version, read_paths
 from nightcatch.sources.workspace import materialize, scratch_space
 
 MANIFEST = "manifest"
 
+# What tells archives apart when communities count, since two may well use the same device number.
+ARCHIVE = ("file_name", *ORIGIN)
+
 
 def rebuild_bronze(
     lake: Lake, files: DataFrame, extracted_at: datetime | None = None, country_code: int | None = None
@@ -36,7 +41,7 @@ def rebuild_bronze(
         country_code: If given, records whose ``countrycode`` is anything else are left out. Tablets that moved
             between studies carry such records; a table without the column is loaded whole.
     """
-    return _load(lake, files, extracted_at, country_code, from_scratch=True)
+    return _load(lake, _with_lineage(files, _load_time(extracted_at)), country_code, from_scratch=True)
 
 
 def append_to_bronze(
@@ -46,6 +51,7 @@ def append_to_bronze(
     country_code: int | None = None,
     *,
     per_community: bool = False,
+    as_uploaded: bool = False,
 ) -> Version:
     """Add the archives that the manifest does not list yet.
 
@@ -54,23 +60,45 @@ def append_to_bronze(
 
     Args:
         per_community: Archives of the same name from different communities are different archives.
+        as_uploaded: Take each archive's upload time as its ``extracted_at``. Cleaning then comes out the same in
+            whichever order the archives are loaded.
     """
     bronze = lake.bronze.current()
     if MANIFEST in bronze.tables:
-        files = not_matching(files, bronze.read(MANIFEST), ["file_name", *(ORIGIN if per_community else ())])
-    return _load(lake, files, extracted_at, country_code, from_scratch=False)
+        files = not_matching(files, bronze.read(MANIFEST), ARCHIVE if per_community else ["file_name"])
+    archives = _with_lineage(files, "uploaded_at" if as_uploaded else _load_time(extracted_at))
+    return _load(lake, archives, country_code, from_scratch=False)
+
 
+def complete_manifest(lake: Lake) -> DataFrame:
+    """The manifest, after adding the archives of those rows that came into bronze otherwise than by a load.
 
-def loaded_file_names(bronze: Version) -> DataFrame:
-    """The ``file_name`` of every bronze row, repeats included."""
-    return union_all(rows.select("file_name") for rows in bronze.forms().values())
+    Such rows are read once. From then on the manifest alone says what is loaded, and nobody has to scan the forms.
+    """
+    before = lake.bronze.current()
+    loads, listed = set(map(posixpath.dirname, before.paths(MANIFEST))), before.notes.get("listed_paths", [])
+    paths = (path for form in FORMS for path in before.paths(form.name))
+    unlisted = [path for path in paths if posixpath.dirname(path) not in loads and path not in listed]
+    if unlisted or not loads:
+        rows = read_paths(lake.spark, unlisted, FORMS[0].schema[-len(LINEAGE_COLUMNS) :])
+        lineage = rows.distinct().groupBy(*ARCHIVE).agg(F.max(F.struct(*LINEAGE_COLUMNS)).alias("lineage"))
+        entries = lineage.selectExpr("lineage.*", "timestamp(NULL) AS last_modified", "true AS loaded")
+        with lake.bronze.change() as bronze:
+            bronze.append(MANIFEST, not_matching(entries, before.read(MANIFEST, entries.schema), ARCHIVE))
+            bronze.notes["listed_paths"] = [*listed, *unlisted]
+    return lake.bronze.current().read(MANIFEST)
 
 
 def all_records(layer: Version, *lineage: str) -> DataFrame:
-    """The rows of all six forms in one frame: ``form``, some lineage, and the declared columns as ``field_values``."""
+    """All six forms of a layer, :func:`stacked`."""
+    return stacked(layer.forms(), *lineage)
+
+
+def stacked(forms: Mapping[Form, DataFrame], *shared: str) -> DataFrame:
+    """The rows of some forms in one frame: ``form``, some shared columns, and the declared ones as ``field_values``."""
     return union_all(
-        rows.selectExpr(f"{literal(form.name)} AS form", *lineage, f"array({', '.join(form.declared)}) AS field_values")
-        for form, rows in layer.forms().items()
+        rows.selectExpr(f"{literal(form.name)} AS form", *shared, f"array({', '.join(form.declared)}) AS field_values")
+        for form, rows in forms.items()
     )
 
 
@@ -83,10 +111,7 @@ def records_per_archive(bronze: Version) -> DataFrame:
     return ids.groupBy("file_name", "form").agg(F.count("*").alias("row_count"), distinct_ids.alias("distinct_ids"))
 
 
-def _load(
-    lake: Lake, files: DataFrame, extracted_at: datetime | None, country_code: int | None, *, from_scratch: bool
-) -> Version:
-    archives = _with_lineage(named_archives(files), extracted_at or datetime.now(timezone.utc))
+def _load(lake: Lake, archives: DataFrame, country_code: int | None, *, from_scratch: bool) -> Version:
     wanted = TABLES_ONLY | {form.name: [*form.declared, COUNTRY_COLUMN] for form in FORMS}
     # The warnings are committed after bronze, so that a load that fails changes neither.
     with scratch_space(lake.spark), lake.warnings.change() as warnings:
@@ -119,16 +144,22 @@ def _report_problems(lake: Lake, warnings: Draft, unpacked: DataFrame, from_scra
         warnings.compact(size_limit(lake.spark, "uncompactedBatches"))
 
 
-def _with_lineage(files: DataFrame, extracted_at: datetime) -> DataFrame:
+def _load_time(extracted_at: datetime | None) -> str:
+    return f"TIMESTAMP_LTZ '{(extracted_at or datetime.now(timezone.utc)).astimezone(timezone.utc).isoformat()}'"
+
+
+def _with_lineage(files: DataFrame, extracted_at: str) -> DataFrame:
+    """The archives among the files, given the SQL for their load time."""
     # Each archive's id is derived from one id for the load, so a task that runs again gives the same ids.
     digest = f"md5('{uuid.uuid4()}' || file_path)"
-    return files.selectExpr(
+    archives = with_upload(files).where("uploaded_at IS NOT NULL")
+    return archives.selectExpr(
         f"regexp_replace({digest}, '(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.*)', '$1-$2-$3-$4-$5') AS run_uuid",
         "file_name",
         "file_path",
         "country",
         "community",
-        f"TIMESTAMP_LTZ '{extracted_at.astimezone(timezone.utc).isoformat()}' AS extracted_at",
+        f"{extracted_at} AS extracted_at",
         "last_modified",
         "relative_path",
     )

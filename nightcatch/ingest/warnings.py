@@ -1,4 +1,4 @@
-"""What ingestion could not take as delivered. Each function reads the result of ``sources.archives.unpack``."""
+"""What ingestion could not take as delivered. Most functions read the result of ``sources.archives.unpack``."""
 
 from __future__ import annotations
 
@@ -12,9 +12,11 @@ from nightcatch.functions.text import literal, number
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import not_matching
 from nightcatch.quality.catalogue import ERROR, SEVERITY, WARNING
-from nightcatch.sources.archives import IS_ARCHIVE_ROW, IS_TABLE_ROW
+from nightcatch.sources.archives import IS_ARCHIVE_ROW, IS_TABLE_ROW, named_archives, unpack
 from nightcatch.sources.files import ORIGIN
 
+UNLISTABLE = "unlistable_folder"
+
 # Tables that tablets are known to deliver but the study does not load.
 UNSUPPORTED_TABLES = ("larvae",)
 
@@ -28,19 +30,19 @@ _HAS_COUNTRY = f"array_contains(columns, '{COUNTRY_COLUMN}')"
 
 
 def archive_warnings(unpacked: DataFrame) -> DataFrame:
-    """A warning for each corrupt archive, each unsupported table, and each form with other columns than declared.
+    """A warning for each unreadable archive, each unsupported table, and each form with other columns than declared.
 
     If the files have an origin, so have their warnings.
     """
     declared = _per_table({form.name: form.declared for form in FORMS})
     check_name = f"""CASE
-        WHEN problem IS NOT NULL THEN 'corrupt_archive'
+        WHEN problem IS NOT NULL THEN fault
         WHEN table_name IN ({", ".join(map(literal, UNSUPPORTED_TABLES))}) THEN 'unsupported_table'
         WHEN size(extra_columns) + size(missing_columns) > 0 THEN 'schema_drift'
     END"""
-    detail = """concat(file_name, CASE check_name
-        WHEN 'corrupt_archive' THEN concat(' cannot be read: ', problem)
-        WHEN 'unsupported_table' THEN concat(' holds a table ', table_name, ', which is not loaded')
+    detail = """concat(file_name, CASE
+        WHEN problem IS NOT NULL THEN concat(' cannot be read: ', problem)
+        WHEN check_name = 'unsupported_table' THEN concat(' holds a table ', table_name, ', which is not loaded')
         ELSE concat(' holds ', table_name, ' with ', string(extra_columns), ' and without ', string(missing_columns))
     END, '.')"""
     return (
@@ -76,17 +78,21 @@ def nothing_selected_warning(selected: DataFrame, expected: DataFrame | None = N
         silent = selected.groupBy().count().where("count = 0").drop("count")
     else:
         silent = not_matching(expected.select(*ORIGIN).distinct(), selected, ORIGIN)
-    return silent.selectExpr(
-        "'' AS file_name",
-        "'no_new_files' AS check_name",
-        f"'{WARNING}' AS severity",
-        "'archive' AS field",
-        "0L AS record_count",
-        "CAST(array() AS ARRAY<STRING>) AS extra_columns",
-        "CAST(array() AS ARRAY<STRING>) AS missing_columns",
-        "'The drop folder holds no archive.' AS detail",
-        *silent.columns,
-    )
+    return _folder_warnings(silent, "no_new_files", WARNING, "'The drop folder holds no archive.'")
+
+
+def upload_warnings(uploads: DataFrame) -> DataFrame:
+    """All warnings on a table of files, with their origin. Without any file, a nameless community is the silent one."""
+    archives = named_archives(uploads.select("file_name", *ORIGIN, "content"))
+    nobody = uploads.groupBy().count().where("count = 0").select(*(F.lit("").alias(name) for name in ORIGIN))
+    silent = nothing_selected_warning(archives, uploads.select(*ORIGIN).unionByName(nobody))
+    return archive_warnings(unpack(archives, TABLES_ONLY)).unionByName(silent)
+
+
+def listing_failures(listing: DataFrame) -> DataFrame:
+    """An error for each folder that ``sources.files.list_folders`` could not list."""
+    detail = "concat(file_path, ' cannot be listed: ', problem, '.')"
+    return _folder_warnings(listing.where("problem IS NOT NULL"), UNLISTABLE, ERROR, detail)
 
 
 def missing_required_columns(unpacked: DataFrame) -> DataFrame:
@@ -127,6 +133,20 @@ def with_warnings(report: DataFrame, warnings: Sequence[DataFrame]) -> DataFrame
     return union_all([report, *warnings], fill_missing=True)
 
 
+def _folder_warnings(folders: DataFrame, check_name: str, severity: str, detail: str) -> DataFrame:
+    return folders.selectExpr(
+        "'' AS file_name",
+        f"'{check_name}' AS check_name",
+        f"'{severity}' AS severity",
+        "'archive' AS field",
+        "0L AS record_count",
+        "CAST(array() AS ARRAY<STRING>) AS extra_columns",
+        "CAST(array() AS ARRAY<STRING>) AS missing_columns",
+        f"{detail} AS detail",
+        *(name for name in ORIGIN if name in folders.columns),
+    )
+
+
 def _per_table(columns: Mapping[str, Sequence[str]]) -> str:
     entries = ", ".join(
         f"{literal(table)}, array({', '.join(map(literal, names))})" for table, names in columns.items()

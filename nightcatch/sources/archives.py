@@ -12,7 +12,7 @@ import sqlite3
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from decimal import Decimal
 from functools import partial
@@ -36,15 +36,19 @@ ARCHIVE_NAME = (
 # Records cross from Python to Spark in runs of this many, so a large table is never held twice.
 RECORDS_PER_ROW = 5_000
 
-# SQLite's own limit for a database in memory, in bytes. A larger one is reported like damage, and fails no other.
+# SQLite's own limit for a database in memory, in bytes. A larger one is reported as such, and fails no other.
 LARGEST_DATABASE = 1 << 30
 
+# The faults of an archive: it is damaged, it is too large to open, or its bytes could not be fetched this time.
+CORRUPT, OVERSIZED, UNREACHABLE = "corrupt_archive", "oversized_archive", "unreachable_archive"
+
 _SQLITE_HEADER = b"SQLite format 3\0"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, sqlite3.Error, EOFError, OSError, RuntimeError, ValueError)
 _AS_TEXT = """CASE typeof("{0}") WHEN 'real' THEN shortest_decimal("{0}") ELSE CAST("{0}" AS TEXT) END"""
 _CONTENTS = pa.schema(
     {
         "problem": pa.string(),
+        "fault": pa.string(),
         "table_name": pa.string(),
         "columns": pa.list_(pa.string()),
         "row_count": pa.int64(),
@@ -56,6 +60,10 @@ IS_ARCHIVE_ROW = "table_name IS NULL"
 IS_TABLE_ROW = "row_count IS NOT NULL"
 
 
+class _OversizedError(ValueError):
+    pass
+
+
 def with_upload(files: DataFrame) -> DataFrame:
     """Add the ``uploaded_at``, ``device`` and ``version`` that ``file_name`` gives; all null for other names."""
     stamp = f"regexp_replace(file_name, r'{ARCHIVE_NAME}', '$3T$4:$5:00Z')"
@@ -72,28 +80,40 @@ def named_archives(files: DataFrame) -> DataFrame:
     return with_upload(files).where("uploaded_at IS NOT NULL").select(*files.columns)
 
 
-def unpack(files: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+def unpack(files: DataFrame, wanted: Mapping[str, Sequence[str]], *, report_unreachable: bool = False) -> DataFrame:
     """Open archives. The result repeats the columns of ``files``, without the bytes, on three kinds of row:
 
-    * one per archive (``IS_ARCHIVE_ROW``), with the ``problem`` if it cannot be read;
+    * one per archive (``IS_ARCHIVE_ROW``), with the ``problem`` and the kind of ``fault`` if it cannot be read;
     * one per wanted table that has rows (``IS_TABLE_ROW``), with its delivered ``columns`` and its ``row_count``;
     * any number per such table with ``columns`` and ``records``, each record holding the wanted columns as text.
 
     Args:
         files: Has each file's ``content``, or else its ``file_path``.
         wanted: The tables to look for, and the columns to read from each. A column that a table lacks is null.
+        report_unreachable: Report a file that cannot be fetched instead of failing.
     """
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_CONTENTS)])
-    return spread(files).mapInArrow(partial(_unpack, {name: list(columns) for name, columns in wanted.items()}), schema)
+    wanted = {name: list(columns) for name, columns in wanted.items()}
+    return spread(files).mapInArrow(partial(_unpack, wanted, report_unreachable), schema)
 
 
-def _unpack(wanted: dict[str, list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(
+    wanted: dict[str, list[str]], report_unreachable: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def entries(file: dict) -> Iterable[dict]:
+        try:
+            return _entries(content_of(file), wanted)
+        except OSError as error:
+            if not report_unreachable:
+                raise
+            return [{"problem": str(error), "fault": UNREACHABLE}]
+
     for batch in batches:
         schema = pa.schema([*(field for field in batch.schema if field.name != "content"), *_CONTENTS])
         rows, held = [], 0
         for place in range(batch.num_rows):
             (file,) = batch.slice(place, 1).to_pylist()
-            for entry in _entries(content_of(file), wanted):
+            for entry in entries(file):
                 rows.append(file | entry)
                 held += len(entry.get("records", [None]))
                 if held >= RECORDS_PER_ROW:
@@ -110,7 +130,8 @@ def _entries(content: bytes, wanted: dict[str, list[str]]) -> Iterator[dict]:
             names = database.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall()
             tables = [_describe(database, name) for (name,) in names if name in wanted]
         except _DAMAGE as error:
-            yield {"problem": str(error) or type(error).__name__}
+            fault = OVERSIZED if isinstance(error, _OversizedError) else CORRUPT
+            yield {"problem": str(error) or type(error).__name__, "fault": fault}
             return
         yield {"problem": None}
         for name, columns, row_count in tables:
@@ -128,7 +149,7 @@ def _load(database: sqlite3.Connection, content: bytes) -> None:
         if member is None:
             raise ValueError("there is no .sqlite member")
         if member.file_size > LARGEST_DATABASE:
-            raise ValueError(f"member {member.filename!r} unpacks to more than {LARGEST_DATABASE} bytes")
+            raise _OversizedError(f"member {member.filename!r} unpacks to more than {LARGEST_DATABASE} bytes")
         image = bytearray()
         with archive.open(member) as stream:
             while piece := stream.read(1 << 20):

@@ -11,14 +11,16 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -40,9 +42,22 @@ _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 _ENTRIES_PER_BATCH = 10_000
 _LISTING = pa.schema(
-    {"relative_path": pa.string(), "size": pa.int64(), "last_modified": pa.timestamp("us", "UTC"), "folder": pa.bool_()}
+    {
+        "root": pa.int64(),
+        "relative_path": pa.string(),
+        "size": pa.int64(),
+        "last_modified": pa.timestamp("us", "UTC"),
+        "folder": pa.bool_(),
+        "problem": pa.string(),
+    }
 )
 
+# SQL for where the lake keeps a described file so that its place tells its origin, whichever folder it came from.
+PATH_BY_ORIGIN = """concat(
+    'country=', url_encode(country), '/community=', url_encode(community), '/',
+    regexp_replace(relative_path, '(?<![^/])(?:country|community)=[^/]*/', '')
+)"""
+
 
 @dataclass(frozen=True)
 class UploadFolder:
@@ -58,28 +73,22 @@ class UploadFolder:
     def list(self, spark: SparkSession) -> DataFrame:
         """The files in the folder and below it: their ``size``, ``last_modified`` and what :meth:`describe` adds.
 
-        The folder is listed anew whenever the rows are computed; store them to get a snapshot.
+        An absent folder has none, and any other error is raised. The folder is listed anew whenever the rows are
+        computed; store them to get a snapshot.
         """
-        root = Storage(spark, self.path).qualified(self.path)
-        tasks, schema = task_count(spark), from_arrow_schema(_LISTING)
-        top = spark.sql("SELECT '' AS relative_path").mapInArrow(partial(_list_top, root, tasks), schema)
-        files = top.repartition(tasks, "relative_path").mapInArrow(partial(_list_subfolders, root), schema)
-        return self.describe(files.drop("folder"))
+        return _listing(spark, [self], report_errors=False).drop("problem")
 
     def describe(self, files: DataFrame) -> DataFrame:
         """Add ``file_name``, ``file_path``, ``country`` and ``community`` to rows that have a ``relative_path``."""
-        root = Storage(files.sparkSession, self.path).qualified(self.path)
-        origins = (
-            f"coalesce(try_url_decode(get(regexp_extract_all(relative_path, '(?:^|/){name}=([^/]*)(?=/)'), 0)),"
-            f" {literal(default)}) AS {name}"
-            for name, default in (("country", self.country), ("community", self.community))
-        )
-        return files.selectExpr(
-            "*",
-            "substring_index(relative_path, '/', -1) AS file_name",
-            f"{literal(root)} || '/' || relative_path AS file_path",
-            *origins,
-        )
+        return _described(files.selectExpr("*", "0 AS root"), [self])
+
+
+def list_folders(spark: SparkSession, folders: Sequence[UploadFolder]) -> DataFrame:
+    """:meth:`UploadFolder.list` for several folders in one job, in which none can fail another.
+
+    A folder or subfolder that is absent or cannot be listed gives a row with its ``problem`` and an empty name.
+    """
+    return _listing(spark, folders, report_errors=True)
 
 
 def copy_files(files: DataFrame) -> int:
@@ -126,14 +135,49 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + path
 
 
-def _list_top(root: str, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _qualified(spark: SparkSession, path: str) -> str:
+    """A path on a store that cannot be reached stays as it is, so that the task that lists it meets the error."""
+    try:
+        return Storage(spark, path).qualified(path)
+    except (Py4JJavaError, PySparkException):
+        return path
+
+
+def _described(files: DataFrame, folders: Sequence[UploadFolder]) -> DataFrame:
+    def of_root(texts: Iterable[str]) -> str:
+        return f"array({', '.join(map(literal, texts))})[int(root)]"
+
+    origins = (
+        f"coalesce(try_url_decode(get(regexp_extract_all(relative_path, '(?:^|/){name}=([^/]*)(?=/)'), 0)),"
+        f" {of_root(getattr(folder, name) for folder in folders)}) AS {name}"
+        for name in ORIGIN
+    )
+    root = of_root(_qualified(files.sparkSession, folder.path) for folder in folders)
+    return files.selectExpr(
+        "* EXCEPT (root)",
+        "substring_index(relative_path, '/', -1) AS file_name",
+        f"{root} || '/' || relative_path AS file_path",
+        *origins,
+    )
+
+
+def _listing(spark: SparkSession, folders: Sequence[UploadFolder], report_errors: bool) -> DataFrame:
+    tasks, schema = task_count(spark), from_arrow_schema(_LISTING)
+    entries = partial(_entries, [_qualified(spark, folder.path) for folder in folders], report_errors)
+    roots = spark.range(0, len(folders), 1, max(1, min(len(folders), tasks)))
+    top = roots.selectExpr("id AS root", "'' AS relative_path").mapInArrow(partial(_list_top, entries, tasks), schema)
+    files = top.repartition(tasks, "root", "relative_path").mapInArrow(partial(_list_subfolders, entries), schema)
+    return _described(files.drop("folder"), folders)
+
+
+def _list_top(entries: Callable, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List level by level until there are subfolders enough for all tasks, and hand those on unopened."""
 
     def listed() -> Iterator[dict]:
-        folders = [folder for batch in batches for folder in batch.to_pylist()]
+        folders = [folder | {"folder": True} for batch in batches for folder in batch.to_pylist()]
         while 0 < len(folders) < max(tasks, 2):
             opened, folders = folders, []
-            for entry in (entry for folder in opened for entry in _entries(root, folder["relative_path"])):
+            for entry in (entry for folder in opened for entry in entries(folder)):
                 if entry["folder"] and len(folders) < tasks:
                     folders.append(entry)
                 else:
@@ -143,28 +187,36 @@ def _list_top(root: str, tasks: int, batches: Iterator[pa.RecordBatch]) -> Itera
     return _in_batches(listed())
 
 
-def _list_subfolders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def files(entries: Iterable[dict]) -> Iterator[dict]:
-        for entry in entries:
-            yield from files(_entries(root, entry["relative_path"])) if entry["folder"] else [entry]
+def _list_subfolders(entries: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def files(found: Iterable[dict]) -> Iterator[dict]:
+        for entry in found:
+            yield from files(entries(entry)) if entry["folder"] else [entry]
 
     return _in_batches(files(entry for batch in batches for entry in batch.to_pylist()))
 
 
-def _entries(root: str, folder: str) -> Iterator[dict]:
-    system, base = _locate(root)
-    for entry in _children(system, f"{base}/{folder}".rstrip("/")):
-        if entry.type in (fs.FileType.File, fs.FileType.Directory) and not entry.path.endswith(UNFINISHED):
-            yield dict(zip(_LISTING.names, (entry.path[len(base) + 1 :], entry.size, entry.mtime, not entry.is_file)))
+def _entries(roots: list[str], report_errors: bool, folder: dict) -> Iterator[dict]:
+    root, path = folder["root"], folder["relative_path"]
+    try:
+        system, base = _locate(roots[root])
+        for entry in _children(system, f"{base}/{path}".rstrip("/")):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory) and not entry.path.endswith(UNFINISHED):
+                found = root, entry.path[len(base) + 1 :], entry.size, entry.mtime, not entry.is_file
+                yield dict(zip(_LISTING.names, found))
+    except (OSError, pa.ArrowException) as error:
+        if report_errors:
+            yield {"root": root, "relative_path": f"{path}/".lstrip("/"), "folder": False, "problem": str(error)}
+        elif not isinstance(error, FileNotFoundError):
+            raise
 
 
 def _children(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
     """A mounted folder is read as a stream. For other stores, Arrow can only fetch the names of a folder at once."""
-    if not isinstance(system, fs.LocalFileSystem):
-        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    elif os.path.isdir(folder):
+    if isinstance(system, fs.LocalFileSystem):
         with os.scandir(folder) as entries:
             yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder))
 
 
 def _in_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:

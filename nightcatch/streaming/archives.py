@@ -1,16 +1,24 @@
-"""Load archives into bronze as they arrive in the drop folder."""
+"""Load archives as they arrive in the drop folder: into bronze, or through to silver.
+
+The stream carries only names; tasks open the files. It looks at a name once, so an upload should get its final name
+when it is complete. Spark's file source never reports empty files. They are looked for when a query starts, and after
+that in one batch an hour.
+"""
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from nightcatch.ingest.bronze import append_to_bronze
+from nightcatch.cleaning.layer import update_silver
+from nightcatch.ingest.bronze import append_to_bronze, complete_manifest
 from nightcatch.sources.files import UploadFolder
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.storage import Storage
+from nightcatch.sources.workspace import materialize_measured, scratch_space
 from nightcatch.streaming.batches import start
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -18,29 +26,75 @@ _SWEEP_SECONDS = 3600
 
 
 def ingest_archives(
-    lake: Lake, drop: UploadFolder, files_per_batch: int | None = None, every: str | None = None
+    lake: Lake,
+    drop: UploadFolder,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    country_code: int | None = None,
 ) -> StreamingQuery:
     """Append every readable archive to bronze and its manifest exactly once, and quarantine the others.
 
-    The stream carries only names; tasks open the files. It looks at a name once, so an upload should get its final
-    name when it is complete. Spark's file source never reports empty files. The first batch looks for those itself,
-    and after it one batch an hour.
+    Archives of the same name from different communities are different archives.
+    """
+
+    def load(files: DataFrame) -> None:
+        append_to_bronze(lake, files, country_code=country_code, per_community=True)
+
+    return _on_arrival(lake, drop, load, files_per_batch, every)
+
+
+def clean_archives(
+    lake: Lake,
+    drop: UploadFolder,
+    rules: Callable[[], DataFrame],
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    country_code: int | None = None,
+) -> StreamingQuery:
+    """Load archives like :func:`ingest_archives`, and merge each batch into all six silver tables together.
+
+    An archive counts as loaded at the time of its upload, so a late one wins or loses as if it had come in time, and
+    neither the order nor the size of the batches matters. One that bronze has rows of already is not loaded again.
+
+    The two layers commit apart, and each knows what it holds: bronze by its manifest, and silver by the bronze files
+    that it notes. After a stop between them, the batch is replayed, bronze gains nothing, and silver catches up.
+
+    Args:
+        rules: Gives the correction rules. It is called for every batch, so a running stream follows their edits.
     """
-    spark = lake.spark
+
+    def load(files: DataFrame) -> None:
+        append_to_bronze(lake, files, country_code=country_code, per_community=True, as_uploaded=True)
+        update_silver(lake, rules())
+
+    complete_manifest(lake)
+    update_silver(lake, rules())
+    return _on_arrival(lake, drop, load, files_per_batch, every)
+
+
+def _on_arrival(
+    lake: Lake, drop: UploadFolder, load: Callable[[DataFrame], None], files_per_batch: int | None, every: str | None
+) -> StreamingQuery:
+    spark, swept_at = lake.spark, 0.0
     root = Storage(spark, drop.path).qualified(drop.path)
-    next_sweep = time.monotonic()
 
-    def load(arrivals: DataFrame, _: int) -> None:
-        nonlocal next_sweep
-        files = drop.describe(arrivals)
-        if time.monotonic() >= next_sweep:
-            files = files.unionByName(drop.list(spark).where("size = 0").drop("size"))
-            next_sweep = time.monotonic() + _SWEEP_SECONDS
-        append_to_bronze(lake, files)
+    def sweep() -> None:
+        nonlocal swept_at
+        with scratch_space(spark):
+            empty_files, (found,) = materialize_measured(drop.list(spark).where("size = 0"), "count(*)")
+            if found:
+                load(empty_files)
+        swept_at = time.monotonic()
+
+    def handle(arrivals: DataFrame, _: int) -> None:
+        load(drop.describe(arrivals))
+        if time.monotonic() >= swept_at + _SWEEP_SECONDS:
+            sweep()
 
+    sweep()
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     files = spark.readStream.load(
         root, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, maxFileAge="36500d", **limit
     )
     names = files.selectExpr(f"substr(path, {len(root) + 2}) AS relative_path", "modificationTime AS last_modified")
-    return start(names, load, f"{lake.bronze.root}/_progress", every)
+    return start(names, handle, f"{lake.bronze.root}/_progress", every)

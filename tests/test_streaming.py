@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
-from unittest.mock import create_autospec
+from unittest.mock import Mock, create_autospec
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from nightcatch.forms import COLLECTION, MOSQUITO
 from nightcatch.ingest.bronze import MANIFEST, records_per_archive
 from nightcatch.protocol import SEASON_2026
 from nightcatch.sources.files import UploadFolder
 from nightcatch.sources.layers import Layer
-from nightcatch.streaming.archives import ingest_archives
+from nightcatch.streaming.archives import clean_archives, ingest_archives
 from nightcatch.streaming.batches import raw_stream
 from nightcatch.streaming.latest import LATEST, WITHOUT_KEY, maintain_latest
 from nightcatch.streaming.nights import COLLECTION_ROUNDS, maintain_collection_rounds
 from nightcatch.streaming.reconciliation import SESSIONS, maintain_reconciliation, reconcile
-from tests.support import archive, archive_name, assert_same_rows, drop_files, local, records, values
+from tests.support import archive, archive_name, assert_same_rows, drop_files, local, records, rule_table, values
 
 
 def arrive(spark, tmp_path, form, *rows):
@@ -49,6 +52,23 @@ def test_a_late_row_wins_only_if_it_is_newer_and_a_replay_adds_nothing(spark, tm
     assert values(stored.read(WITHOUT_KEY), "mosq_barcode") == [None, " "]
 
 
+def test_a_batch_competes_with_the_state_and_never_reads_the_table(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path / "tables"))
+
+    def run(**days):
+        entries = [{"mosq_barcode": barcode, "lastmod": f"2026-05-0{day}"} for barcode, day in days.items()]
+        maintain_latest(arrive(spark, tmp_path, MOSQUITO, *entries), layer).awaitTermination()
+
+    run(a=5, b=5, c=5)
+    files = {file: file.read_bytes() for file in local(*layer.current().paths(LATEST)).glob("*.parquet")}
+    for file in files:
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    run(a=4, b=6)
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert values(layer.current().read(LATEST), "lastmod") == ["2026-05-05", "2026-05-05", "2026-05-06"]
+
+
 def test_a_late_night_joins_the_rounds_on_both_sides(spark, tmp_path):
     layer = Layer(spark, str(tmp_path / "tables"))
 
@@ -137,3 +157,37 @@ def test_each_archive_is_loaded_once_and_bad_ones_do_not_stop_the_stream(lake, t
     assert values(bronze.read(MANIFEST), "community") == ["", "A %"]
     assert sorted(file.name for file in local(lake.quarantine).iterdir()) == [archive_name(2), archive_name(4)]
     assert UploadFolder.list.call_count == 2
+
+
+def test_empty_uploads_are_quarantined_even_if_nothing_else_arrives(lake, tmp_path):
+    ingest_archives(lake, UploadFolder(drop_files(tmp_path / "drop", {archive_name(1): b""}))).awaitTermination()
+    assert [file.name for file in local(lake.quarantine).iterdir()] == [archive_name(1)]
+
+
+def test_late_edits_reach_silver_once_across_a_stop_between_the_layers(spark, lake, tmp_path):
+    def tube(uniqueid, barcode, day, chour):
+        return {"uniqueid": uniqueid, "mosq_barcode": barcode, "lastmod": f"2026-05-0{day}", "chour": chour}
+
+    def run(files, rules=lambda: rule_table(spark)):
+        contents = {name: archive(ento_mosquito=rows) for name, rows in files.items()}
+        drop = UploadFolder(drop_files(tmp_path / "drop", contents), "nowhere", "Nowhere Hills")
+        clean_archives(lake, drop, rules).awaitTermination()
+
+    def stored(layer):
+        return values(layer.current().read(MOSQUITO.name), "uniqueid", "chour")
+
+    with lake.bronze.change() as bronze:
+        first = [tube("a", "one", 2, "first"), tube("b", "two", 2, "first")]
+        bronze.append(MOSQUITO.name, records(spark, MOSQUITO, *(row | {"file_name": archive_name(1)} for row in first)))
+    arrivals = {
+        archive_name(1): [tube("loaded before", "three", 1, "")],
+        archive_name(2, day=9): [tube("a", "one", 2, "uploaded last"), tube("c", "two", 3, "edited last")],
+    }
+    with pytest.raises(StreamingQueryException, match="made up"):
+        run(arrivals, Mock(side_effect=[rule_table(spark), OSError("made up")]))
+    assert len(stored(lake.bronze)) == 4 and stored(lake.silver) == [("a", "first"), ("b", "first")]
+
+    late = {archive_name(2, day=5): [tube("a", "one", 2, "uploaded earlier")]}
+    run(late | {f"community=Other/{archive_name(2, day=9)}": [tube("d", "four", 1, "same name")]})
+    assert stored(lake.silver) == [("a", "uploaded last"), ("c", "edited last"), ("d", "same name")]
+    assert (len(stored(lake.bronze)), lake.bronze.current().read(MANIFEST).count()) == (6, 4)
