@@ -13,7 +13,7 @@ from nightcatch.functions.text import day, integer, literal
 from nightcatch.operators.lookups import lookup
 from nightcatch.operators.quantiles import histogram_with_quantiles
 from nightcatch.protocol import Protocol
-from nightcatch.quality.group_checks import EACH_CATCH, FENCE_RANGES, FEWEST_CATCHES
+from nightcatch.quality.outliers import EACH_CATCH, FENCE_RANGES, FEWEST_CATCHES
 from nightcatch.sites import at_sites
 from nightcatch.sources.workspace import materialize
 

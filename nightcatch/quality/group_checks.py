@@ -12,25 +12,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.forms import ASSAY, CATCH_COLUMNS, COLLECTION, HOUSEHOLD, LOCATION_NAMES, MOSQUITO, PERSON, Form
-from nightcatch.functions.text import any_blank_sql, day, labelled, literal, number, trimmed, truncated
+from nightcatch.forms import ASSAY, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON, Form
+from nightcatch.functions.text import any_blank_sql, day, literal, number, trimmed, truncated
 from nightcatch.operators.days import absences_by_week
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import in_varying_groups, lookup, repeated_keys, sharing_a_key
-from nightcatch.operators.quantiles import histogram_with_quantiles
+from nightcatch.quality.outliers import PEERS, catches_of, outlying_counts
 from nightcatch.quality.scope import Flags, Scope, flag, person_sessions
 from nightcatch.sources.workspace import materialize
 
 # An archive that contributes at most this many collections suggests a tablet that is hardly used or not syncing.
 LOW_VOLUME_RECORDS = 2
 
-# Tukey's rule: a catch is an outlier beyond this many interquartile ranges, given enough catches to tell.
-FENCE_RANGES = 1.5
-FEWEST_CATCHES = 10
-
-# Turns a collection into one row per kind of catch: its ``field`` and the ``typed`` count.
-EACH_CATCH = f"explode(map({', '.join(f'{literal(column)}, {column}' for column in CATCH_COLUMNS)})) AS (field, typed)"
-
 
 class _UniqueKey(NamedTuple):
     """A key as SQL for its ``parts``. Records in which one of the columns ``filled`` is blank do not have it."""
@@ -119,21 +112,12 @@ def missing_nights(scope: Scope) -> list[Flags]:
 
 def count_outliers(scope: Scope) -> list[Flags]:
     """Catches above the upper fence of their own household and location."""
-    catches = (
-        scope.rows(COLLECTION)
-        .withColumn("qualifier", labelled("clocation", LOCATION_NAMES))
-        .where("hhid IS NOT NULL AND qualifier IS NOT NULL")
-        .selectExpr("*", EACH_CATCH)
-        .withColumn("caught", number("typed"))
-    )
-    group = ["mrccode", "hhid", "clocation", "qualifier", "field"]
-    outliers = histogram_with_quantiles(catches, group, "caught", {"q1": 0.25, "q3": 0.75}).where(
-        f"group_size >= {FEWEST_CATCHES} AND q3 > q1 AND caught > q3 + {FENCE_RANGES}D * (q3 - q1)"
-    )
+    catches = catches_of(scope.rows(COLLECTION))
+    outliers = outlying_counts(catches)
     if "session_id" in scope.details:
-        outliers = lookup(catches, outliers, [*group, "caught"], "left_semi").withColumn("frequency", F.lit(1))
-    shown = "format_number(caught, '0.######')"
-    return [flag(COLLECTION, outliers, check_name="'count_outlier'", value=shown, weight="frequency")]
+        outliers = lookup(catches, outliers, [*PEERS, "caught"], "left_semi").withColumn("frequency", F.lit(1))
+    shown = {"qualifier": "location", "value": "format_number(caught, '0.######')", "weight": "frequency"}
+    return [flag(COLLECTION, outliers, check_name="'count_outlier'", **shown)]
 
 
 def sleeprooms_vary(scope: Scope) -> list[Flags]:

@@ -16,9 +16,12 @@ from nightcatch.cleaning.silver import cleaned_forms, stored_silver
 from nightcatch.forms import ASSAY, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.functions.text import day
 from nightcatch.gold.layer import typed
+from nightcatch.ingest.warnings import upload_warnings
 from nightcatch.operators.frames import union_all
 from nightcatch.protocol import SEASON_2026, Protocol
 from nightcatch.quality import clusters, details, group_checks, link_checks, report, row_checks
+from nightcatch.quality.digest import write_digest
+from nightcatch.quality.outliers import write_outliers
 from nightcatch.quality.report import REPORT_TABLE, all_findings, issue_report, rebuild_report, tally
 from nightcatch.quality.row_checks import apply_rules
 from nightcatch.quality.scope import DETAILS, Scope
@@ -45,6 +48,19 @@ def quality_summary(
     return _stored_report(Study(spark, folder), output, protocol).read("qc_summary")
 
 
+def run_issue_digest(
+    spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = SEASON_2026
+) -> DataFrame:
+    """Store the warnings on the uploads and the report's issues as one table, and deliver and return its summary."""
+    study = Study(spark, folder)
+    lake = Lake.over(study, output)
+    with lake.warnings.change() as warnings:
+        warnings.replace("bronze", upload_warnings(study.archives()))
+    rebuild_silver(lake, study.rules())
+    rebuild_report(lake, study.sites(), protocol)
+    return write_digest(lake, protocol.as_of)
+
+
 def issue_messages(spark: SparkSession, folder: str, protocol: Protocol = SEASON_2026) -> DataFrame:
     """Every issue as a message for field staff, quoting offending values and sessions to look at."""
     scope = _stored_scope(spark, folder, FORMS, protocol)
@@ -178,6 +194,13 @@ def detail_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return details.count_mismatches(scope.silver[COLLECTION], scope.silver[MOSQUITO], scope.enrolled)
 
 
+def detail_count_outliers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Deliver each outlier issue in words, and return the collections behind them with their household's fence."""
+    scope = _scope(spark, folder, [COLLECTION])
+    with deliver(spark, output_folder(spark, "deliveries", output), "count_outliers") as delivery:
+        return write_outliers(delivery, scope.silver[COLLECTION], scope.enrolled)
+
+
 def detail_mismatch_mosquitoes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Deliver, site by site, and return the mosquito records of the collections with a count mismatch."""
     scope = _stored_scope(spark, folder, [COLLECTION, MOSQUITO])

@@ -95,6 +95,13 @@ def report_findings(scope: Scope) -> DataFrame:
     return all_findings(scope, tuple(LISTS), [*checks, link_checks.persons_of_miscounted_nights])
 
 
+def silver_findings(silver: Version, sites: DataFrame, protocol: Protocol) -> DataFrame:
+    """The :func:`report_findings` of a stored layer. Without collections, tests and household nights there are none."""
+    if any(silver.sizes(form.name for form in (COLLECTION, ASSAY, HOUSEHOLD)).values()):
+        return report_findings(Scope(silver.forms(), sites, protocol))
+    return empty(silver.spark, StructType.fromDDL(" string, ".join([*ISSUE, *LISTS, "weight bigint"])))
+
+
 def message_findings(scope: Scope) -> DataFrame:
     """All that :func:`issue_messages` counts and quotes."""
 
@@ -115,12 +122,12 @@ def tally(flags: Iterable[Flags], qualifier: str | None = None) -> DataFrame:
     return counts.selectExpr(*filter(None, columns))
 
 
-def issue_report(found: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per issue, with its count, a sentence, and whole lists of its households, sessions and locations."""
+def report_entries(found: DataFrame) -> DataFrame:
+    """Each finding with its ``record_count`` and with what it adds to each of the report's ``LISTS``, if anything."""
     lists_own = check_where(lambda check: check.lists_records and not check.lists_children)
     lists_records = f"{lists_own} OR weight = 0"
     lists_locations = check_where(lambda check: check.lists_locations)
-    entries = (
+    return (
         found.selectExpr(
             *ISSUE,
             "weight AS record_count",
@@ -131,7 +138,11 @@ def issue_report(found: DataFrame, sites: DataFrame) -> DataFrame:
         .withColumn("digits", F.expr("nvl2(code, format_string('%.0f', code), NULL)"))
         .withColumn("clocation", labelled("digits", LOCATION_NAMES, otherwise="digits"))
     )
-    issues = with_site_name(joined_lists(entries, ISSUE, LISTS, "record_count"), sites)
+
+
+def issue_report(found: DataFrame, sites: DataFrame) -> DataFrame:
+    """One row per issue, with its count, a sentence, and whole lists of its households, sessions and locations."""
+    issues = with_site_name(joined_lists(report_entries(found), ISSUE, LISTS, "record_count"), sites)
     return issues.selectExpr("*", f"{SEVERITY} AS severity", f"{_SENTENCE} AS detail").select(
         *StructType.fromDDL(REPORT_SCHEMA).names
     )
@@ -197,24 +208,24 @@ def rebuild_report(
     lake: Lake, sites: DataFrame, protocol: Protocol, measures: SqlFolder = STANDARD_MEASURES
 ) -> Version:
     """Check silver, run the measure files, and replace the report and the measures in gold together."""
-    with drafted_report(lake, sites, protocol, measures) as gold:
-        return gold
+    with scratch_space(lake.spark):
+        found = silver_findings(lake.silver.current(), sites, protocol)
+        with drafted_report(lake, found, sites, protocol, measures) as gold:
+            return gold
 
 
 @contextmanager
-def drafted_report(lake: Lake, sites: DataFrame, protocol: Protocol, measures: SqlFolder) -> Iterator[Version]:
+def drafted_report(
+    lake: Lake, found: DataFrame, sites: DataFrame, protocol: Protocol, measures: SqlFolder
+) -> Iterator[Version]:
     """Yield gold with a new report and new measures, which become current if the block ends without an error.
 
     A measure file can read every gold table as ``gold_NAME``, the new report and earlier measures included, and
     the day of the run as ``as_of`` in ``this_run``.
     """
     spark = lake.spark
-    silver = lake.silver.current().forms()
-    with scratch_space(spark), lake.gold.change() as gold:
-        if all(silver[form].isEmpty() for form in (COLLECTION, ASSAY, HOUSEHOLD)):
-            gold.replace(REPORT_TABLE, empty(spark, StructType.fromDDL(REPORT_SCHEMA)))
-        else:
-            gold.replace(REPORT_TABLE, issue_report(report_findings(Scope(silver, sites, protocol)), sites))
+    with lake.gold.change() as gold:
+        gold.replace(REPORT_TABLE, issue_report(found, sites))
         inputs = {f"gold_{name}": partial(gold.read, name) for name in gold.tables}
         inputs["this_run"] = partial(spark.sql, f"SELECT DATE '{protocol.as_of}' AS as_of")
         tables = {}

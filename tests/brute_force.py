@@ -55,8 +55,19 @@ def archives(folder: str) -> list[dict]:
     ]
 
 
+def warnings_on(tables: dict[str, list[dict]] | None) -> list[str]:
+    """The name of each warning on an opened archive."""
+    if tables is None:
+        return ["corrupt_archive"]
+    drifted = [form for form in FORMS if form.name in tables and set(tables[form.name][0]) != set(form.declared)]
+    return ["schema_drift"] * len(drifted) + ["unsupported_table"] * ("larvae" in tables)
+
+
 def pickup_statuses(folder: str, present: set[str]) -> dict[str, str]:
-    files = table(folder, "device_archives")
+    return statuses_of(table(folder, "device_archives"), present)
+
+
+def statuses_of(files: list[dict], present: set[str]) -> dict[str, str]:
     names = {file["file_name"]: parse_name(file["file_name"]) for file in files}
 
     def status(file: dict) -> str:

@@ -166,6 +166,17 @@ def test_lists_are_whole_sorted_and_distinct(spark):
     assert values(lists.smallest_values(given, ["g"], "a", 3, "first")) == [("x", sorted(set(entries))[:3])]
 
 
+def test_the_sessions_of_a_hot_household_are_listed_in_several_pieces(spark, configure):
+    configure({"spark.nightcatch.hotGroupRows": 100, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sessions = [f"400000001-2026-05-01-{number}" for number in range(800)]
+    rows = [*(("hot", session, None, 1) for session in sessions * 2), ("small", "s", "b", 5)]
+    given, separators = frame(spark, "g string, a string, b string, n int", *rows), {"a": ", ", "b": " & "}
+    pieces = values(lists.list_pieces(given, ["g"], separators, "n"), "_piece")
+    assert max(piece.count(", ") for piece in pieces) < len(sessions) / 4
+    joined = lists.joined_lists(given, ["g"], separators, "n")
+    assert values(joined) == [("hot", 1600, ", ".join(sorted(sessions)), ""), ("small", 5, "s", "b")]
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain = [(f"c{link}", f"c{link + 1}") for link in range(150)]
     star = [(f"s{leaf}", "s") for leaf in range(60)]
