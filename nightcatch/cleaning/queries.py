@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightcatch.cleaning import chains
 from nightcatch.cleaning.accounting import removal_account, rule_effects
 from nightcatch.cleaning.corrections import Corrections
+from nightcatch.cleaning.displaced import DISPLACED_REPORT, displaced_rows
 from nightcatch.cleaning.layer import rebuild_silver
 from nightcatch.cleaning.silver import clean
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, FORMS, HOUSEHOLD, INDOOR, MOSQUITO, OUTDOOR, PERSON, Form
@@ -60,6 +61,13 @@ def correction_rule_effects(spark: SparkSession, folder: str) -> DataFrame:
     return rule_effects({form: study.raw(form) for form in FORMS}, study.rules())
 
 
+def displaced_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store and return each record that lost to another of its barcode, session or number, and how the two differ."""
+    study = Study(spark, folder)
+    lake = Lake.over(study, output)
+    return lake.keep_report(DISPLACED_REPORT, displaced_rows(lake.bronze.current().forms(), study.rules()))
+
+
 def session_rule_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Where the session rules take each session that they name, from each location and from none."""
     outcomes = chains.follow_chains(chains.session_steps(Study(spark, folder).rules()))

@@ -37,15 +37,9 @@ ORIGIN_COLUMNS = ("run_uuid", "file_path", "country", "community")
 
 def clean(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     """The silver rows of a form. They take two shuffles, or one without a logical key."""
-    form = corrections.form
-    renamed = corrections.rename_sessions(bronze.selectExpr(*form.columns))
-    last_loaded = keep_latest(renamed, form.physical_key, LOAD_RANKING)
-    # Rows without a logical key all stay, even if rules make them equal, so they are told apart as loaded.
-    whole_if_keyless = f"IF({any_blank_sql(form.physical_key)}, struct({', '.join(form.columns)}), NULL)"
-    as_loaded = F.expr(f"struct({', '.join(form.physical_key)}, {whole_if_keyless})")
-    records = corrections.fix_records(last_loaded.withColumn("as_loaded", as_loaded))
+    form, records = corrections.form, corrected_records(bronze, corrections)
     if form.closes_gaps:
-        rows = _last_edited_without_gaps(records, form, census=renamed)
+        rows = _last_edited_without_gaps(records, form, census=corrections.rename_sessions(bronze.select("session_id")))
     elif form.logical_key:
         rows = keep_latest(records.where("NOT excluded"), form.logical_key, EDIT_RANKING, identity="as_loaded")
     else:
@@ -54,6 +48,17 @@ def clean(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     return rows.selectExpr(*(filled.get(column, column) for column in form.columns))
 
 
+def corrected_records(bronze: DataFrame, corrections: Corrections) -> DataFrame:
+    """The rows after the first three steps, with those that an exclusion matches only marked as ``excluded``."""
+    form = corrections.form
+    renamed = corrections.rename_sessions(bronze.selectExpr(*form.columns))
+    last_loaded = keep_latest(renamed, form.physical_key, LOAD_RANKING)
+    # Rows without a logical key all stay, even if rules make them equal, so they are told apart as loaded.
+    whole_if_keyless = f"IF({any_blank_sql(form.physical_key)}, struct({', '.join(form.columns)}), NULL)"
+    as_loaded = F.expr(f"struct({', '.join(form.physical_key)}, {whole_if_keyless})")
+    return corrections.fix_records(last_loaded.withColumn("as_loaded", as_loaded))
+
+
 def cleaned_forms(study: Study, *forms: Form) -> dict[Form, DataFrame]:
     """The silver rows of some of a study's forms for checks and reports, without the ``ORIGIN_COLUMNS``.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from nightcatch.forms import FORMS_BY_NAME, Form
 from nightcatch.functions.text import DAY_SHAPE, INTEGER_SHAPE, day, decimal, integer, literal
+from nightcatch.gold.rejects import REJECT_COUNTS, REJECTS, cast_rejects, reject_counts
 from nightcatch.operators.frames import conform
 from nightcatch.operators.positions import with_position_where_repeated
 from nightcatch.sources.lake import Lake
@@ -35,19 +36,27 @@ STANDARD_TRANSFORMS = resources.files(__package__) / "transforms"
 _PLANNING = threading.Lock()
 
 
-def rebuild_gold(lake: Lake, transforms: SqlFolder = STANDARD_TRANSFORMS, *, strict: bool = False) -> Version:
+def rebuild_gold(
+    lake: Lake, transforms: SqlFolder = STANDARD_TRANSFORMS, *, strict: bool = False, rejects: bool = False
+) -> Version:
     """Run the SQL files over silver and replace their tables together.
 
     The quality report and its measures stay until their own stage replaces them.
 
     Args:
         strict: Fail on impossible dates and on integers beyond 32 bits, instead of giving null.
+        rejects: Add two tables, of the values that typing loses and of their counts (:mod:`nightcatch.gold.rejects`).
     """
     queries = read_sql_files(lake.spark, transforms)
     if not queries:
         raise FileNotFoundError(f"There is no SQL file in {transforms}")
+    silver = lake.silver.current()
     with scratch_space(lake.spark), lake.gold.change() as gold:
-        gold.replace_group("transforms", gold_tables(lake.spark, queries, lake.silver.current().forms(), strict=strict))
+        forms = silver.forms()
+        gold.replace_group("transforms", gold_tables(lake.spark, queries, forms, strict=strict))
+        gold.replace_group("rejects", {REJECTS: cast_rejects(forms)} if rejects else {})
+        gold.replace_group("reject_counts", {REJECT_COUNTS: reject_counts(gold.read(REJECTS))} if rejects else {})
+        gold.notes["silver"] = silver.number
     return gold
 
 

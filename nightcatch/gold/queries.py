@@ -9,6 +9,7 @@ from nightcatch.cleaning.layer import rebuild_silver
 from nightcatch.cleaning.silver import clean
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.gold.layer import STANDARD_TRANSFORMS, date_coverage, rebuild_gold, typed
+from nightcatch.gold.rejects import REJECTS
 from nightcatch.operators.frames import union_all
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.sql_files import SqlFolder
@@ -61,6 +62,14 @@ def gold_rebuild(
     return union_all(date_coverage(form, gold.read(form.name, form.gold_schema)) for form in FORMS)
 
 
+def gold_cast_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build gold together with its rejects, and return every entered value that typing lost, with the reason."""
+    study = Study(spark, folder)
+    lake = Lake.over(study, output)
+    rebuild_silver(lake, study.rules())
+    return rebuild_gold(lake, rejects=True).read(REJECTS)
+
+
 def _gold_table(spark: SparkSession, folder: str, form: Form, output: str | None) -> DataFrame:
     study = Study(spark, folder)
     silver = clean(study.raw(form), Corrections.of(form, study.rules()))

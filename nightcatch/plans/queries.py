@@ -6,11 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightcatch.cleaning.changes import CHANGE_COLUMNS
 from nightcatch.cleaning.layer import rebuild_silver
 from nightcatch.functions.text import literal
 from nightcatch.gold.layer import rebuild_gold
 from nightcatch.gold.publish import publish
 from nightcatch.operators.frames import union_all
+from nightcatch.plans.backfill import backfill
 from nightcatch.protocol import SEASON_2026, Protocol
 from nightcatch.quality.report import rebuild_report
 from nightcatch.sources.lake import Lake
@@ -44,3 +46,14 @@ def publish_stable(
         )
         for name, rows in tables.items()
     )
+
+
+def correction_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the forms uncorrected, carry the study's rules into all layers, and return every row that changed."""
+    study = Study(spark, folder)
+    lake = Lake.over(study, output)
+    rebuild_silver(lake, study.rules().where("false"))
+    rebuild_gold(lake)
+    publish(lake)
+    changes = backfill(lake, study.rules())
+    return changes.where(f"silver_version = {lake.silver.current().number}").select(*CHANGE_COLUMNS)
