@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightcatch.analysis import baselines, exposure
+from nightcatch.analysis import baselines, exposure, nights, species
 from nightcatch.analysis.resistance import pooled_mortality
 from nightcatch.cleaning.silver import cleaned, cleaned_forms
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.gold.layer import typed
 from nightcatch.protocol import SEASON_2026, Protocol
+from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Layer
 from nightcatch.sources.study import Study
 from nightcatch.sources.workspace import materialize, output_folder
@@ -30,6 +31,20 @@ def net_use_exposure(spark: SparkSession, folder: str, protocol: Protocol = SEAS
     return exposure.net_use(silver[HOUSEHOLD], silver[PERSON], rates, study.sites(), protocol)
 
 
+def household_night_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store and return one row per household and night, with its catches, its nets and its residents."""
+    study = Study(spark, folder)
+    table = nights.household_nights(cleaned_forms(study, COLLECTION, MOSQUITO, HOUSEHOLD, PERSON), study.sites())
+    return Lake(spark, output_folder(spark, "lake", output)).keep_report(nights.NIGHTS_REPORT, table)
+
+
+def species_composition(spark: SparkSession, folder: str) -> DataFrame:
+    """The species that each method catches, as shares and per session, by site and month and in total."""
+    study = Study(spark, folder)
+    silver = cleaned_forms(study, COLLECTION, MOSQUITO)
+    return species.composition(silver[COLLECTION], silver[MOSQUITO], study.sites())
+
+
 def insecticide_mortality(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled mortality by district and insecticide."""
     silver = cleaned_forms(Study(spark, folder), ASSAY, ASSAY_SITE)

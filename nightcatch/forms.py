@@ -55,6 +55,10 @@ OUTDOOR = "1"
 INDOOR = "2"
 LOCATION_NAMES = {OUTDOOR: "outdoor", INDOOR: "indoor"}
 
+# What each method is called in exports and analyses.
+HLC, ASPIRATIONS = "hlc", "aspirations"
+METHOD_LABELS = {LANDING_CATCH: HLC, ASPIRATION: ASPIRATIONS}
+
 
 @dataclass(frozen=True)
 class Form:
