@@ -4,26 +4,31 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightcatch.exports import first_nights
+from nightcatch.exports.steps import Step
 from nightcatch.forms import COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.functions.text import literal
 from nightcatch.operators.frames import empty, union_all
 from nightcatch.operators.lookups import matching, not_matching
 from nightcatch.session import side_by_side
+from nightcatch.sites import forms_at_sites
 from nightcatch.sources.deliveries import Delivery, deliver, folder_name
 from nightcatch.sources.layers import Version
 from nightcatch.sources.workspace import materialize
 
 _CONTENTS = "export_name string, header string, row_count bigint"
 
+# A step's rows are delivered in the order of those of these columns that it returns.
+_STEP_ORDER = ("session_id", "chour", "mosqnum")
+
 ReadBack = Callable[[], DataFrame]
 
 
@@ -33,14 +38,17 @@ class VisitSelection:
 
     Attributes:
         sites: The codes of the sites to deliver, as a list or as a table with ``mrccode``; all if None.
-        zero_fill_hours: If given, sessions get a zero row for each of these hours without a catch.
-        hours_by_label: Other hours to fill for some methods.
     """
 
     nights: int = 3
     sites: Sequence[str] | DataFrame | None = None
-    zero_fill_hours: Sequence[int] | None = None
-    hours_by_label: Mapping[str, Sequence[int]] = field(default_factory=dict)
+
+    def site_table(self, spark: SparkSession) -> DataFrame:
+        """The ``mrccode`` of the chosen sites."""
+        if isinstance(self.sites, DataFrame):
+            return self.sites
+        codes = ", ".join(literal(str(code)) for code in self.sites)
+        return spark.sql(f"SELECT explode(CAST(array({codes}) AS ARRAY<STRING>)) AS mrccode")
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows of the chosen sites."""
@@ -56,10 +64,12 @@ class VisitDelivery:
     Attributes:
         mosquitoes: The delivered mosquito rows of all methods.
         read_backs: For each export, a way to describe it from its files.
+        mosquito_files: Gives the mosquito exports as text, from their files, each row with its ``label``.
     """
 
     mosquitoes: DataFrame
     read_backs: Sequence[ReadBack]
+    mosquito_files: Callable[[], DataFrame]
 
     @property
     def contents(self) -> DataFrame:
@@ -86,53 +96,72 @@ def deliver_gold(gold: Version, root: str, as_of: date) -> DataFrame:
 
 
 def deliver_visits(
-    silver: Mapping[Form, DataFrame], sites: DataFrame, selection: VisitSelection, root: str, name: str
+    silver: Version | Mapping[Form, DataFrame],
+    sites: DataFrame,
+    selection: VisitSelection,
+    root: str,
+    name: str,
+    step: Step | None = None,
 ) -> VisitDelivery:
     """Deliver the first nights: collections and mosquitoes by method, households, persons and the partial households.
 
     Each form is read once and narrowed to the selection before anything is stored, so it need not be stored itself.
     A form without any silver row has no export, and neither has its child form.
+
+    Args:
+        silver: The cleaned forms. Of a stored layer, only the folders of the chosen sites are read.
+        step: Reshapes the mosquito exports; see :mod:`nightcatch.exports.steps`. If it fails, nothing is delivered.
     """
     spark = sites.sparkSession
+    whole = forms = silver.forms() if isinstance(silver, Version) else silver
+    if isinstance(silver, Version) and selection.sites is not None:
+        forms = forms_at_sites(silver, selection.site_table(spark))
 
     def has_rows(form: Form, selected: DataFrame) -> bool:
-        return not (selected.isEmpty() and silver[form].isEmpty())
+        return not (selected.isEmpty() and whole[form].isEmpty())
+
+    def needed(form: Form) -> DataFrame:
+        return forms[form] if step and form in (COLLECTION, MOSQUITO) else first_nights.for_partners(forms[form])
 
     def at_chosen_sites(form: Form) -> DataFrame:
-        return materialize(selection.restrict(silver[form]).select(*first_nights.export_columns(form)))
+        return materialize(selection.restrict(needed(form)))
 
     def catches() -> VisitDelivery:
         all_nights = at_chosen_sites(COLLECTION)
         methods = first_nights.with_label(all_nights).select("label").distinct()
         selected = first_nights.first_collections(all_nights, selection.nights)
         collections, labels = side_by_side(spark, materialize, [selected, methods])
-        caught = materialize(first_nights.caught_in(collections, silver[MOSQUITO]))
-        mosquitoes, order = caught, []
-        if (hours := selection.zero_fill_hours) is not None:
-            filled = first_nights.zero_filled(collections, caught, hours, selection.hours_by_label)
-            mosquitoes, order = materialize(filled), ["session_id", "chour", "mosqnum"]
+        caught = materialize(first_nights.caught_in(collections, needed(MOSQUITO)))
+        mosquitoes, order = caught.drop("datasource"), []
+        if step:
+            mosquitoes = first_nights.for_partners(caught.transform(step, collections)).drop("datasource")
+            if "label" not in mosquitoes.columns:
+                raise ValueError("A step must keep the column label, which says which export a row belongs to.")
+            mosquitoes, order = materialize(mosquitoes), [name for name in _STEP_ORDER if name in mosquitoes.columns]
         dropouts = first_nights.partial_households(collections, sites)
         dropouts = dropouts.withColumn("nights", F.array_join("nights", ", "))
-        writes = [partial(delivery.write, "partial_households.csv", dropouts, order_by=["mrccode", "hhid"])]
+        writes = {"": partial(delivery.write, "partial_households.csv", dropouts, order_by=["mrccode", "hhid"])}
         if has_rows(COLLECTION, all_nights):
-            writes.append(partial(_export_by_label, delivery, "collection", collections, labels))
+            shown = first_nights.for_partners(collections)
+            writes["collection"] = partial(_export_by_label, delivery, "collection", shown, labels)
             if has_rows(MOSQUITO, caught):
-                writes.append(partial(_export_by_label, delivery, "mosquito", mosquitoes, labels, order))
-        _, *read_backs = side_by_side(spark, operator.call, writes)
-        return VisitDelivery(mosquitoes, read_backs)
+                writes["mosquito"] = partial(_export_by_label, delivery, "mosquito", mosquitoes, labels, order)
+        _, *read_backs = side_by_side(spark, operator.call, writes.values())
+        written = labels if "mosquito" in writes else labels.limit(0)
+        return VisitDelivery(mosquitoes, read_backs, partial(_read_by_label, delivery, "mosquito", mosquitoes, written))
 
     def observations() -> list[ReadBack]:
         all_nights = at_chosen_sites(HOUSEHOLD)
         if not has_rows(HOUSEHOLD, all_nights):
             return []
         households = materialize(first_nights.first_observations(all_nights, selection.nights))
-        persons = materialize(first_nights.observed_in(households, silver[PERSON]))
+        persons = materialize(first_nights.observed_in(households, forms[PERSON]))
         exports = {HOUSEHOLD: households} | ({PERSON: persons} if has_rows(PERSON, persons) else {})
         return [_export(delivery, f"{form.name}.csv", rows) for form, rows in exports.items()]
 
     with deliver(spark, root, name) as delivery:
         of_catches, of_observations = side_by_side(spark, operator.call, [catches, observations])
-    return VisitDelivery(of_catches.mosquitoes, [*of_catches.read_backs, *of_observations])
+    return replace(of_catches, read_backs=[*of_catches.read_backs, *of_observations])
 
 
 def _export(delivery: Delivery, name: str, rows: DataFrame, *measures: str) -> ReadBack:
@@ -172,3 +201,10 @@ def _export_by_label(
     delivery.write(kind, rows, columns=columns, split_by={"export": name}, order_by=order)
     delivery.write_headers(kind, not_matching(labels, rows, ["label"]), columns, {"export": name})
     return read_back
+
+
+def _read_by_label(delivery: Delivery, kind: str, rows: DataFrame, labels: DataFrame) -> DataFrame:
+    if labels.isEmpty():
+        return rows.select(*(rows[name].cast("string") for name in rows.columns)).limit(0)
+    folders = labels.withColumn("export", folder_name(f"label || '_{kind}.csv'"))
+    return folders.join(delivery.read(kind, split_by=["export"]), "export").drop("export")

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightcatch.forms import (
-    ASPIRATION,
+    ASPIRATIONS,
     COLLECTION,
+    HLC,
     HOUSEHOLD,
-    LANDING_CATCH,
+    LINEAGE_COLUMNS,
+    METHOD_LABELS,
     MOSQUITO,
     NOT_APPLICABLE,
     PERSON,
@@ -24,10 +26,6 @@ from nightcatch.operators.days import on_first_days
 from nightcatch.operators.lookups import lookup, matching
 from nightcatch.sites import at_sites
 
-# What each method is called in the exports; any other is 'ds' followed by its code.
-HLC, ASPIRATIONS = "hlc", "aspirations"
-METHOD_LABELS = {LANDING_CATCH: HLC, ASPIRATION: ASPIRATIONS}
-
 # Declared columns that mean nothing to partners. Lineage is left out as well.
 INTERNAL_COLUMNS = ("swver", "survey_id", "lastmod", "mosq_barcode_num", "mosq_barcode_num2")
 
@@ -48,8 +46,13 @@ def export_columns(form: Form) -> list[str]:
     return [column for column in form.declared if column not in INTERNAL_COLUMNS]
 
 
+def for_partners(rows: DataFrame) -> DataFrame:
+    """The rows without the internal columns and the lineage."""
+    return rows.drop(*INTERNAL_COLUMNS, *LINEAGE_COLUMNS)
+
+
 def with_label(collections: DataFrame) -> DataFrame:
-    """The collections that name a method, with its ``label``."""
+    """The collections that name a method, with its ``label``. That of an unknown one is 'ds' and its code."""
     label = labelled("datasource", METHOD_LABELS, otherwise="'ds' || datasource")
     return collections.where("datasource != ''").withColumn("label", label)
 
@@ -61,9 +64,9 @@ def first_collections(collections: DataFrame, nights: int) -> DataFrame:
 
 
 def caught_in(selected: DataFrame, mosquitoes: DataFrame) -> DataFrame:
-    """The mosquitoes of the selected collections, once under each label of their session."""
-    sessions = selected.select("session_id", "label").distinct()
-    return _recoded(lookup(mosquitoes, sessions, ["session_id"], "inner"), MOSQUITO)
+    """The mosquitoes of the selected collections, once under each ``label`` and ``datasource`` of their session."""
+    sessions = selected.select("session_id", "label", "datasource").distinct()
+    return _recoded(lookup(mosquitoes, sessions, ["session_id"], "inner"), MOSQUITO, "datasource")
 
 
 def first_observations(households: DataFrame, nights: int) -> DataFrame:
@@ -134,5 +137,6 @@ def partial_households(selected: DataFrame, sites: DataFrame) -> DataFrame:
     return household_nights(selected, sites).where("night_count < site_max_nights")
 
 
-def _recoded(rows: DataFrame, form: Form) -> DataFrame:
-    return rows.selectExpr("label", *(f"{_RECODED.get(column, column)} AS {column}" for column in export_columns(form)))
+def _recoded(rows: DataFrame, form: Form, *more: str) -> DataFrame:
+    columns = (column for column in form.columns if column in rows.columns)
+    return rows.selectExpr("label", *(f"{_RECODED.get(column, column)} AS {column}" for column in columns), *more)

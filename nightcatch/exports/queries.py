@@ -10,9 +10,13 @@ from nightcatch.cleaning.layer import rebuild_silver
 from nightcatch.cleaning.silver import cleaned, cleaned_forms
 from nightcatch.exports import first_nights
 from nightcatch.exports.deliver import VisitSelection, deliver_gold, deliver_visits
+from nightcatch.exports.steps import species_tallies, zero_filling
 from nightcatch.forms import ASSAY_SITE, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.gold.layer import rebuild_gold
+from nightcatch.ingest.bronze import stacked
+from nightcatch.operators.frames import conform
 from nightcatch.protocol import SEASON_2026, Protocol
+from nightcatch.sites import forms_at_sites
 from nightcatch.sources.deliveries import deliver, guard_formulas
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.study import Study
@@ -60,20 +64,40 @@ def export_zero_filled(
     study = Study(spark, folder)
     silver = cleaned_forms(study, COLLECTION, MOSQUITO, HOUSEHOLD, PERSON)
     chosen = study.sites().where("aspiration") if sites is None else sites
-    selection = VisitSelection(nights, chosen, protocol.catch_hours, hours_by_label or {})
+    selection, step = VisitSelection(nights, chosen), zero_filling(protocol.catch_hours, hours_by_label)
     root, name = output_folder(spark, "deliveries", output), f"zero_filled_{protocol.as_of}"
-    return deliver_visits(silver, study.sites(), selection, root, name).mosquitoes
+    return deliver_visits(silver, study.sites(), selection, root, name, step).mosquitoes
+
+
+def export_partner_tallies(
+    spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = SEASON_2026, nights: int = 3
+) -> DataFrame:
+    """Deliver the first ``nights`` with one line of species counts per session, and read those lines back."""
+    study = Study(spark, folder)
+    silver = cleaned_forms(study, COLLECTION, MOSQUITO, HOUSEHOLD, PERSON)
+    root, name = output_folder(spark, "deliveries", output), f"tallies_{nights}_nights_{protocol.as_of}"
+    delivery = deliver_visits(silver, study.sites(), VisitSelection(nights), root, name, species_tallies)
+    # Spark reads an empty text in CSV as null.
+    return conform(delivery.mosquito_files(), delivery.mosquitoes.schema).fillna("")
+
+
+def aspiration_site_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store silver by site, and read only the aspiration sites' collections and nights from it, with their children."""
+    study = Study(spark, folder)
+    silver = rebuild_silver(Lake.over(study, output, by_site=True), study.rules())
+    return stacked(forms_at_sites(silver, study.sites().where("aspiration")), "file_name")
 
 
 def export_visits_collections(spark: SparkSession, folder: str, nights: int = 3) -> DataFrame:
     """The collections of each household's first nights per method, recoded for partners."""
-    return first_nights.first_collections(cleaned(Study(spark, folder), COLLECTION), nights)
+    return first_nights.first_collections(first_nights.for_partners(cleaned(Study(spark, folder), COLLECTION)), nights)
 
 
 def export_visits_mosquitoes(spark: SparkSession, folder: str, nights: int = 3) -> DataFrame:
     """The mosquitoes caught in each household's first nights, recoded for partners."""
     silver = cleaned_forms(Study(spark, folder), COLLECTION, MOSQUITO)
-    return first_nights.caught_in(first_nights.first_collections(silver[COLLECTION], nights), silver[MOSQUITO])
+    caught = first_nights.caught_in(first_nights.first_collections(silver[COLLECTION], nights), silver[MOSQUITO])
+    return first_nights.for_partners(caught).drop("datasource")
 
 
 def export_visits_households(spark: SparkSession, folder: str, nights: int = 3) -> DataFrame:

@@ -8,12 +8,14 @@ import pytest
 
 from nightcatch.exports.deliver import VisitSelection, deliver_gold, deliver_visits
 from nightcatch.exports.first_nights import export_columns
+from nightcatch.exports.queries import export_partner_tallies
+from nightcatch.exports.steps import zero_filling
 from nightcatch.forms import ASSAY, ASSAY_SITE, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.gold.layer import typed
 from nightcatch.sources.deliveries import current_delivery, deliver, folder_name, guard_formulas
 from nightcatch.sources.layers import Layer
 from nightcatch.sources.study import SITES_SCHEMA
-from tests.support import assert_same_rows, csv_records, delivered, frame, local, records, values
+from tests.support import assert_same_rows, csv_records, delivered, frame, local, records, values, write_study
 
 AWKWARD = [
     " padded ",
@@ -89,9 +91,9 @@ def test_first_nights_by_method_with_zero_rows(spark, tmp_path):
         HOUSEHOLD: records(spark, HOUSEHOLD),
         PERSON: records(spark, PERSON, {"session_id": "lost"}),
     }
-    selection = VisitSelection(nights=2, sites=["1"], zero_fill_hours=[3, 4], hours_by_label={"aspirations": [15]})
+    selection, step = VisitSelection(nights=2, sites=["1"]), zero_filling([3, 4], {"aspirations": [15]})
     sites = frame(spark, SITES_SCHEMA, ("1", "One", True))
-    contents = deliver_visits(silver, sites, selection, str(tmp_path), "visits").contents
+    contents = deliver_visits(silver, sites, selection, str(tmp_path), "visits", step).contents
     assert dict(values(contents, "export_name", "row_count")) == {
         **{"hlc_collection.csv": 3, "aspirations_collection.csv": 1, "ds7_collection.csv": 0},
         **{"hlc_mosquito.csv": 6, "aspirations_mosquito.csv": 1, "ds7_mosquito.csv": 0},
@@ -109,3 +111,42 @@ def test_first_nights_by_method_with_zero_rows(spark, tmp_path):
     assert [
         (row["hhid"], row["nights"]) for row in csv_records(folder / "partial_households.csv")
     ] == [("b", "2026-05-01")]
+
+
+def test_a_callers_step_sees_the_internal_columns_and_a_failing_one_delivers_nothing(spark, tmp_path):
+    night = {"hhid": "h", "dateofcollection": "2026-05-01", "clocation": "1", "swver": "2.1"}
+    silver = {form: records(spark, form) for form in (HOUSEHOLD, PERSON)} | {
+        COLLECTION: records(spark, COLLECTION, *(night | {"session_id": code, "datasource": code} for code in "12")),
+        MOSQUITO: records(spark, MOSQUITO, *(night | {"session_id": code, "mosq_barcode_num": "7"} for code in "123")),
+    }
+
+    def delivery(step):
+        return deliver_visits(silver, frame(spark, SITES_SCHEMA), VisitSelection(), str(tmp_path), "own", step)
+
+    def tubes(mosquitoes, collections):
+        apps = collections.selectExpr("session_id", "swver AS app")
+        shown = "label", "datasource", "lastmod", "datasource AS method", "clocation", "mosq_barcode_num AS tube", "app"
+        return mosquitoes.join(apps, "session_id").selectExpr(*shown)
+
+    with pytest.raises(ValueError, match="column label"):
+        delivery(lambda mosquitoes, _: mosquitoes.drop("label"))
+    assert current_delivery(spark, str(tmp_path), "own") is None
+    delivery(tubes)
+    folder = delivered(spark, tmp_path, "own")
+    assert csv_records(folder / "mosquito") == [
+        {"method": "2", "clocation": "-9", "tube": "7", "app": "2.1"},
+        {"method": "1", "clocation": "1", "tube": "7", "app": "2.1"},
+    ]
+    assert [list(row) for row in csv_records(folder / "collection")] == [export_columns(COLLECTION)] * 2
+
+
+def test_tallies_keep_every_session_id_and_never_multiply_mosquitoes(spark, tmp_path):
+    sessions = [*AWKWARD, "", '""', "null", "a\0b", "\N{ZERO WIDTH NO-BREAK SPACE}x"]
+    night = {"hhid": "h", "dateofcollection": "2026-05-01", "datasource": "1"}
+    collections = [night | {"session_id": session, "clocation": at} for session in [*sessions, None] for at in "12"]
+    caught = [{"session_id": "", "grossspecies": species} for species in ("2", " 2.0", "9", "2.5", "10", None)]
+    folder = write_study(tmp_path, ento_collection=collections, ento_mosquito=caught)
+    assert_same_rows(
+        export_partner_tallies(spark, folder),
+        [("hlc", session, *([0] * 11 if session else [6, 0, 2, 0, 0, 0, 0, 0, 0, 1, 3])) for session in sessions],
+    )
