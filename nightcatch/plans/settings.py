@@ -10,6 +10,7 @@ from datetime import date, datetime, timezone
 from nightcatch.gold.layer import STANDARD_TRANSFORMS
 from nightcatch.protocol import Protocol
 from nightcatch.quality.report import STANDARD_MEASURES
+from nightcatch.sources.files import UploadFolder
 from nightcatch.sources.sql_files import SqlFolder
 
 
@@ -29,15 +30,18 @@ class Settings:
         lake: The root folder of everything that is written.
         study_folder: Holds the tables of correction rules, sites and clusters.
         drop_folder: Where tablets upload to. ``country`` and ``community`` are the origin of these uploads.
-        communities: The ``[country, community]`` pairs that should upload. If given, uploads are picked up for each
-            community apart, and each of these that has no archive is warned of.
+        communities: Who should upload, each as ``[country, community, drop folder]``, or without the folder if it
+            uploads below ``drop_folder``. Each is then picked up apart, and warned of if it has no archive.
         country_code: If given, records that name another country are not loaded.
         incremental: Append new archives to bronze and merge them into silver, instead of rebuilding both.
+        by_site: Arrange silver and stable by site, so that exports and queries for a few sites skip the others.
         transforms: The folder of SQL files that define gold.
         measures: The folder of SQL files that run after the quality report.
         strict: Let gold fail on impossible dates and overflowing integers.
+        cast_rejects: Keep the values that typing loses, and their counts, as two more gold tables.
         database: The database of the Spark catalog in which to keep the stable tables, if any.
         export_nights: How many nights the visit export covers, at ``export_sites`` (by default all).
+        export_step: A function that reshapes its mosquito exports, as ``module:name``; see ``exports.steps``.
         zero_fill_nights: The same for the zero-filled export, at ``zero_fill_sites`` (by default aspiration sites).
         zero_fill_hours: The expected hours of methods that do not use the protocol's catch hours, by label.
     """
@@ -51,16 +55,32 @@ class Settings:
     country_code: int | None = None
     protocol: Protocol = field(default_factory=lambda: Protocol(as_of=_today()))
     incremental: bool = False
+    by_site: bool = True
     transforms: SqlFolder = STANDARD_TRANSFORMS
     measures: SqlFolder = STANDARD_MEASURES
     strict: bool = False
+    cast_rejects: bool = False
     database: str | None = None
     export_nights: int = 3
     export_sites: Sequence[str] | None = None
+    export_step: str = ""
     zero_fill_nights: int = 2
     zero_fill_sites: Sequence[str] | None = None
     zero_fill_hours: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        entries = self.communities or []
+        if any(isinstance(entry, str) or len(entry) not in (2, 3) for entry in entries):
+            raise SettingsError("Each of the communities must be [country, community] or have its drop folder third.")
+        if len({tuple(entry[:2]) for entry in entries}) < len(entries):
+            raise SettingsError("A community is listed twice.")
+
+    @property
+    def drop_folders(self) -> list[UploadFolder]:
+        """The shared drop folder, if there is one, and those that communities have to themselves."""
+        shared = [UploadFolder(self.drop_folder, self.country, self.community)] if self.drop_folder else []
+        return shared + [UploadFolder(entry[2], *entry[:2]) for entry in self.communities or [] if len(entry) == 3]
+
     @classmethod
     def from_json(cls, text: str) -> Settings:
         """Read a JSON object with these attributes as keys; ``protocol`` is a nested object with ISO dates."""

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightcatch.analysis.nights import NIGHTS_REPORT, household_nights
+from nightcatch.audit.trace import trace_records
+from nightcatch.cleaning.displaced import DISPLACED_REPORT, displaced_rows
 from nightcatch.cleaning.layer import rebuild_silver, update_silver
 from nightcatch.exports.deliver import VisitSelection, deliver_gold, deliver_visits
+from nightcatch.exports.steps import Step, zero_filling
 from nightcatch.fieldwork.report import deliver_progress_report
-from nightcatch.forms import FORMS
+from nightcatch.forms import FORMS, FORMS_BY_NAME
 from nightcatch.gold.layer import rebuild_gold
 from nightcatch.gold.publish import publish
-from nightcatch.ingest.bronze import MANIFEST, append_to_bronze, rebuild_bronze
+from nightcatch.ingest.bronze import append_to_bronze, rebuild_bronze
 from nightcatch.ingest.migrations import widen_forms
-from nightcatch.ingest.pickup import landing_folder, pick_up
+from nightcatch.ingest.pickup import pick_up
 from nightcatch.ingest.warnings import with_warnings
+from nightcatch.operators.frames import union_all
+from nightcatch.plans.backfill import backfill, change_list
 from nightcatch.plans.settings import Settings
 from nightcatch.quality.clusters import write_cluster_reports, write_detail_bundles
-from nightcatch.quality.report import REPORT_TABLE, all_findings, drafted_report, issue_breakdown
+from nightcatch.quality.history import latest_run, tracked_report
+from nightcatch.quality.report import REPORT_TABLE, all_findings
 from nightcatch.quality.scope import DETAILS, Scope
 from nightcatch.sources.deliveries import deliver
 from nightcatch.sources.files import UploadFolder
@@ -28,6 +36,20 @@ from nightcatch.sources.lake import Lake
 from nightcatch.sources.study import Study
 
 
+class IncompletePickupError(OSError):
+    """Some folders or files could not be reached.
+
+    Attributes:
+        copied: How many others were picked up.
+        reached_any: Whether any file was listed at all.
+    """
+
+    def __init__(self, message: str, copied: int, reached_any: bool):
+        super().__init__(message)
+        self.copied = copied
+        self.reached_any = reached_any
+
+
 class Deployment:
     """The stages over one lake. Each returns how much it wrote: rows, unless it says otherwise."""
 
@@ -35,49 +57,50 @@ class Deployment:
         self.spark = spark
         self.settings = settings
         self.protocol = settings.protocol
-        self.lake = Lake(spark, settings.lake)
+        self.lake = Lake(spark, settings.lake, by_site=settings.by_site)
         self.study = Study(spark, settings.study_folder)
-        self.drop = UploadFolder(settings.drop_folder, settings.country, settings.community)
+        self._typing = {"transforms": settings.transforms, "strict": settings.strict, "rejects": settings.cast_rejects}
 
     def pickup(self) -> int:
         """Copy new uploads to landing or to quarantine; counts files."""
-        return pick_up(self.lake, self.drop, communities=self.settings.communities).copied
+        pickup = pick_up(self.lake, self.settings.drop_folders, communities=self.settings.communities)
+        failed, first = pickup.failures.selectExpr("count(*)", "min(detail)").first()
+        if failed:
+            message = f"{failed} folder(s) or file(s) could not be reached. {first}"
+            raise IncompletePickupError(message, pickup.copied, not pickup.files.isEmpty())
+        return pickup.copied
 
     def bronze(self) -> int:
         """Load the archives of the landing folder as text."""
-        files = landing_folder(self.lake, self.drop).list(self.spark)
+        files = UploadFolder(self.lake.landing, self.settings.country, self.settings.community).list(self.spark)
         if self.settings.incremental:
             widen_forms(self.lake.bronze)
         append = partial(append_to_bronze, per_community=self.settings.communities is not None)
         load = append if self.settings.incremental else rebuild_bronze
-        bronze = load(self.lake, files, country_code=self.settings.country_code)
-        return _total(bronze.row_counts().where(f"table_name != '{MANIFEST}'"))
+        return sum(load(self.lake, files, country_code=self.settings.country_code).sizes(FORMS_BY_NAME).values())
 
     def silver(self) -> int:
         """Correct and deduplicate the forms."""
         build = update_silver if self.settings.incremental else rebuild_silver
-        return _total(build(self.lake, self.study.rules()).row_counts())
+        return sum(build(self.lake, self.study.rules()).sizes(FORMS_BY_NAME).values())
 
     def gold(self) -> int:
         """Type the forms by the SQL files; counts nothing, as the rows are silver's."""
-        rebuild_gold(self.lake, self.settings.transforms, strict=self.settings.strict)
+        rebuild_gold(self.lake, **self._typing)
         return 0
 
     def quality(self) -> int:
-        """Store the quality report and its measures, and deliver it together with the ingest warnings."""
+        """Store the quality report, its measures and its history, and deliver it with the ingest warnings."""
         stored = self.lake.warnings.current()
         warnings = [stored.read(name).drop("extra_columns", "missing_columns") for name in stored.tables]
-        # Neither becomes current before both are written.
+        # None becomes current before all are written.
         with (
             deliver(self.spark, self.lake.deliveries, f"quality_{self.protocol.as_of}") as delivery,
-            drafted_report(self.lake, self.study.sites(), self.protocol, self.settings.measures) as gold,
+            tracked_report(self.lake, self.study.sites(), self.protocol, self.settings.measures) as (gold, history),
         ):
-            report = gold.read(REPORT_TABLE)
-            issues = with_warnings(report, warnings)
-            delivery.write("issues.csv", issues, for_spreadsheets=True)
-            breakdown = issue_breakdown(issues)
-            delivery.write("breakdown.csv", breakdown, order_by=breakdown.columns, for_spreadsheets=True)
-        return report.count()
+            delivery.write("issues.csv", with_warnings(gold.read(REPORT_TABLE), warnings), for_spreadsheets=True)
+            delivery.write("changes.csv", latest_run(history).where("status != 'same'"), for_spreadsheets=True)
+        return gold.sizes([REPORT_TABLE])[REPORT_TABLE]
 
     def publish(self) -> int:
         """Copy gold to the stable layer; counts tables."""
@@ -91,16 +114,15 @@ class Deployment:
     def export_visits(self) -> int:
         """Deliver the first nights of every household."""
         selection = VisitSelection(self.settings.export_nights, self.settings.export_sites)
-        return self._deliver_visits(selection, f"first_{selection.nights}_nights")
+        step = pkgutil.resolve_name(self.settings.export_step) if self.settings.export_step else None
+        return self._deliver_visits(selection, f"first_{selection.nights}_nights", step)
 
     def export_zero_filled(self) -> int:
         """Deliver the first nights with a zero row for each hour without a catch."""
         settings = self.settings
         sites = settings.zero_fill_sites or self.study.sites().where("aspiration")
-        selection = VisitSelection(
-            settings.zero_fill_nights, sites, self.protocol.catch_hours, settings.zero_fill_hours
-        )
-        return self._deliver_visits(selection, "zero_filled")
+        step = zero_filling(self.protocol.catch_hours, settings.zero_fill_hours)
+        return self._deliver_visits(VisitSelection(settings.zero_fill_nights, sites), "zero_filled", step)
 
     def round_status(self) -> int:
         """Deliver the progress report on the rounds of collections."""
@@ -122,9 +144,29 @@ class Deployment:
             lines = write_detail_bundles(delivery, found, forms, sites, self.study.clusters())
         return lines.count()
 
-    def _deliver_visits(self, selection: VisitSelection, title: str) -> int:
-        silver, name = self.lake.silver.current().forms(), f"{title}_{self.protocol.as_of}"
-        return _total(deliver_visits(silver, self.study.sites(), selection, self.lake.deliveries, name).contents)
+    def backfill(self) -> int:
+        """Carry edited rules into silver, gold and stable; counts the rows that it adds to the change list."""
+        listed = change_list(self.lake).count()
+        return backfill(self.lake, self.study.rules(), database=self.settings.database, **self._typing).count() - listed
+
+    def displaced_records(self) -> int:
+        """Report the records that lost to another of their barcode, session or person number."""
+        displaced = displaced_rows(self.lake.bronze.current().forms(), self.study.rules())
+        return self.lake.keep_report(DISPLACED_REPORT, displaced).count()
+
+    def record_trace(self) -> int:
+        """Report what became of every record on the tablets."""
+        uploads = union_all(drop.list(self.spark) for drop in self.settings.drop_folders)
+        return trace_records(self.lake, uploads, self.study.rules()).count()
+
+    def household_nights(self) -> int:
+        """Report each household's nights, with their catches and residents."""
+        table = household_nights(self.lake.silver.current().forms(), self.study.sites())
+        return self.lake.keep_report(NIGHTS_REPORT, table).count()
+
+    def _deliver_visits(self, selection: VisitSelection, title: str, step: Step | None) -> int:
+        silver, name = self.lake.silver.current(), f"{title}_{self.protocol.as_of}"
+        return _total(deliver_visits(silver, self.study.sites(), selection, self.lake.deliveries, name, step).contents)
 
 
 @dataclass(frozen=True)
@@ -142,7 +184,7 @@ class Stage:
 
 
 DAILY_STAGES = {
-    "pickup": Stage(Deployment.pickup, needs=("drop_folder",)),
+    "pickup": Stage(Deployment.pickup, needs=("drop_folders",)),
     "bronze": Stage(Deployment.bronze, "pickup"),
     "silver": Stage(Deployment.silver, "bronze", ("study_folder",)),
     "gold": Stage(Deployment.gold, "silver", ("transforms",)),
@@ -151,12 +193,16 @@ DAILY_STAGES = {
 }
 
 ON_REQUEST_STAGES = {
+    "backfill": Stage(Deployment.backfill, "bronze", ("study_folder", "transforms")),
     "export_gold": Stage(Deployment.export_gold, "gold"),
     "export_visits": Stage(Deployment.export_visits, "silver", ("study_folder", "export_nights")),
     "export_zero_filled": Stage(Deployment.export_zero_filled, "silver", ("study_folder", "zero_fill_nights")),
     "round_status": Stage(Deployment.round_status, "silver", ("study_folder",)),
     "cluster_reports": Stage(Deployment.cluster_reports, "quality", ("study_folder",)),
     "cluster_bundles": Stage(Deployment.cluster_bundles, "quality", ("study_folder",)),
+    "displaced_records": Stage(Deployment.displaced_records, "bronze", ("study_folder",)),
+    "record_trace": Stage(Deployment.record_trace, "silver", ("study_folder", "drop_folders")),
+    "household_nights": Stage(Deployment.household_nights, "silver", ("study_folder",)),
 }
 
 STAGES = DAILY_STAGES | ON_REQUEST_STAGES

@@ -27,7 +27,9 @@ from tests.support import (
     delivered,
     drop_files,
     local,
+    numbered,
     records,
+    rule,
     rule_table,
     values,
     write_study,
@@ -39,7 +41,11 @@ CATCH = NIGHT | {"uniqueid": "c", "dateofcollection": "2026-05-04", "datasource"
 
 @pytest.fixture
 def settings_file(lake, tmp_path):
-    upload = archive(ento_collection=[CATCH], ento_mosquito=[NIGHT | {"uniqueid": "m", "chour": 3}] * 2)
+    upload = archive(
+        ento_collection=[CATCH],
+        ento_mosquito=[NIGHT | {"uniqueid": "m", "chour": 3}] * 2,
+        hbo_household=[NIGHT | {"uniqueid": name} for name in ("entered", "entered again")],
+    )
     study = write_study(
         tmp_path / "study",
         study_sites=[{"mrccode": "12", "site": "Twelve", "aspiration": True}],
@@ -72,9 +78,19 @@ def test_from_the_drop_folder_to_every_delivery_and_on_to_the_next_day(
     assert values(logs.stage_summary(logs.read_run_log(lake)), "run_status") == ["Run complete"] * 6
     assert spark.read.parquet(lake.row_count_log).count() == 24
 
-    requested = run_stages(spark, settings, ON_REQUEST_STAGES)
+    changes = csv_records(delivered(spark, lake.deliveries, "quality_2026-10-15") / "changes.csv")
+    assert [issue["status"] for issue in changes] == ["new"] * counts["gold", "validation_report"]
+    digest = csv_records(delivered(spark, lake.deliveries, "digest_2026-10-15"))
+    assert sum(int(line["issue_rows"]) for line in digest) == len(issues)
+
+    new_rules = numbered(rule("record", COLLECTION, {"rain": "1"}, uniqueid="c"))
+    (tmp_path / "study" / "correction_rules.json").write_text(json.dumps(new_rules))
+    tallying = replace(settings, export_step="nightcatch.exports.steps:species_tallies")
+    requested = run_stages(spark, tallying, ON_REQUEST_STAGES)
     requested.raise_on_failure()
     assert all(outcome.rows_written > 0 for outcome in requested.outcomes)
+    (tally,) = csv_records(delivered(spark, lake.deliveries, "first_3_nights_2026-10-15") / "mosquito")
+    assert (tally["mosquitoes"], tally["species_other"]) == ("1", "1")
 
     drop_files(tmp_path / "drop", {archive_name(1, day=2): archive(ento_collection=[CATCH | {"numculex": 7}])})
     run_stages(spark, replace(settings, incremental=True), ["silver", "pickup", "bronze"]).raise_on_failure()
@@ -118,7 +134,7 @@ def test_a_merge_that_stops_after_bronze_is_finished_by_running_it_again(spark,
 def test_a_report_that_cannot_be_delivered_is_not_stored(spark, lake, settings, monkeypatch):
     monkeypatch.setattr("nightcatch.sources.deliveries.Delivery.write", Mock(side_effect=OSError("made up")))
     assert not run_stages(spark, settings, ["quality"]).success
-    assert not lake.gold.current().tables
+    assert not lake.gold.current().tables and not lake.issue_history.current().tables
 
 
 def test_a_failure_to_log_does_not_fail_the_run(spark, lake, settings, caplog):
