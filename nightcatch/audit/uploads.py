@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightcatch.forms import Form
 from nightcatch.functions.text import any_blank, day, is_blank, literal
-from nightcatch.operators.components import connected_components
+from nightcatch.operators.components import as_stars, connected_components
 from nightcatch.operators.lists import smallest_values
 from nightcatch.operators.lookups import lookup, repeated_keys
 from nightcatch.operators.positions import changes
@@ -94,8 +94,9 @@ def barcode_conflicts(mosquitoes: DataFrame) -> DataFrame:
     labels = mosquitoes.where(~any_blank(pair)).select(*pair)
     holders = F.expr("min(uniqueid) AS node"), F.expr("min(uniqueid) < max(uniqueid) AS shared")
     barcodes = materialize(labels.groupBy("mosq_barcode").agg(*holders))
-    links = lookup(labels, barcodes.where("shared"), ["mosq_barcode"], "inner").select("uniqueid", "node")
-    members = connected_components(links)
+    links = lookup(labels, barcodes.where("shared"), ["mosq_barcode"], "inner").distinct()
+    # A run of shifted labels is a chain of neighbouring barcodes, so sorting by barcode brings its links together.
+    members = connected_components(as_stars(links.orderBy("mosq_barcode", "uniqueid").select("uniqueid", "node")))
     groups = (
         members.join(barcodes.groupBy("node").count(), "node", "left")
         .groupBy("component")

@@ -5,9 +5,9 @@ Rules apply by rising ``rule_id`` and each sees the results of those before, so
 reversals. What a row goes through depends only on its session and location, and can be worked out from the rules.
 
 A *move* says what happens to the rows that come to a rule from one ``location``, or, if that is null, from any
-location but those ``ruled_out``: they get a ``patch`` of column values and go on to the rule ``next_rule_id``. Each
-session also has *entry* moves without a rule, by which its rows come to their first one. A location is carried only
-along the chains that lead to a rule which names it.
+location but those ``ruled_out``: they get a ``patch`` of column values and go on to the rule ``next_rule_id``. The
+moves of a session's first rule are its *entry* moves. A location is carried only along the chains that lead to a rule
+which names it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from nightcatch.sources.workspace import materialize_measured
 SESSION_FORMS = tuple(form for form in FORMS if "session_id" in form.declared)
 LOCATED_FORMS = tuple(form for form in SESSION_FORMS if "clocation" in form.declared)
 HAS_LOCATION = f"form IN ({', '.join(literal(form.name) for form in LOCATED_FORMS)})"
-IS_ENTRY = "rule_id IS NULL"
+IS_ENTRY = "is_entry"
 
 # Each pass makes the moves reach this many times as far, so a chain of a thousand rules takes five passes.
 STRIDE = 4
@@ -88,7 +88,7 @@ def lengthening_moves(steps: DataFrame) -> Iterator[DataFrame]:
 def by_rule(moves: DataFrame) -> DataFrame:
     """Each move of a rule as the struct ``ahead``, beside the id ``at_rule``."""
     ahead = "struct(location, ruled_out, patch, rules_applied, next_rule_id) AS ahead"
-    return moves.where(f"NOT {IS_ENTRY}").selectExpr("rule_id AS at_rule", ahead)
+    return moves.selectExpr("rule_id AS at_rule", ahead)
 
 
 def _extended(moves: DataFrame, ahead: DataFrame) -> DataFrame:
@@ -101,6 +101,7 @@ def _extended(moves: DataFrame, ahead: DataFrame) -> DataFrame:
         "form",
         "session_id",
         "rule_id",
+        IS_ENTRY,
         f"IF({placed}, location, ahead.location) AS location",
         f"IF({placed} OR ahead IS NULL, ruled_out, array_union(ruled_out, ahead.ruled_out)) AS ruled_out",
         f"IF(ahead IS NULL, patch, map_concat({not_set_again}, ahead.patch)) AS patch",
@@ -110,7 +111,7 @@ def _extended(moves: DataFrame, ahead: DataFrame) -> DataFrame:
 
 
 def _single_moves(steps: DataFrame) -> DataFrame:
-    """A rule's move for the rows that it matches, its move for those that it passes over, and the entry moves."""
+    """A rule's move for the rows that it matches, and its move for those that it passes over."""
 
     def move(location: str, ruled_out: str, patch: str, applied: int) -> str:
         fields = f"{location} AS location, {ruled_out} AS ruled_out, {patch} AS patch, {applied} AS rules_applied"
@@ -119,7 +120,6 @@ def _single_moves(steps: DataFrame) -> DataFrame:
     nowhere, unchanged = "CAST(array() AS ARRAY<STRING>)", "CAST(map() AS MAP<STRING, STRING>)"
     matched = move("location", nowhere, "patch", 1)
     passing = move("string(NULL)", "array(location)", unchanged, 0)
-    entering = move("string(NULL)", nowhere, unchanged, 0)
     # A move arrives at a session, where it meets the first later rule that departs from there.
     events = steps.selectExpr(
         "form",
@@ -138,17 +138,19 @@ def _single_moves(steps: DataFrame) -> DataFrame:
         events.groupBy(*place, "block")
         .agg(F.min("departure").alias("departure"))
         .select(*place, "block", F.min("departure").over(later_blocks).alias("after_block"), first_rule)
+        .selectExpr("struct(form, session, block) AS at", "array(after_block, first_rule) AS facts")
     )
-    # A session's first departure also makes its entry move.
-    own_and_entry = f"""inline(array(
-        struct(rule_id, arrival, coalesce(in_block, after_block) AS next_rule_id),
-        IF(departure = first_rule, struct(NULL AS rule_id, {entering} AS arrival, first_rule AS next_rule_id), NULL)
-    ))"""
+    # The same table answers for the session that a move arrives at and for the one that it leaves.
     return (
         events.withColumn("in_block", F.min("departure").over(later_rules))
-        .join(blocks, [*place, "block"], "left")
-        .withColumnRenamed("session", "session_id")
-        .selectExpr("form", own_and_entry)
         .where("arrival IS NOT NULL")
-        .select("form", "rule_id", "arrival.*", "next_rule_id")
+        .join(blocks.toDF("to", "there"), F.expr("to = struct(form, session, block)"), "left")
+        .join(blocks.toDF("from", "here"), F.expr("`from` = struct(form, arrival.session_id, block)"), "left")
+        .selectExpr(
+            "form",
+            "rule_id",
+            f"rule_id = here[1] AS {IS_ENTRY}",
+            "arrival.*",
+            "coalesce(in_block, there[0]) AS next_rule_id",
+        )
     )

@@ -8,6 +8,9 @@ hashes are fixed by the pass number, which makes a repeated task give the same a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +47,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components) if mergers else components
 
 
+def as_stars(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, in which what one Arrow batch connects is a star around its smallest node.
+
+    It is to :func:`connected_components` what a combiner is to a sum. If the edges of a chain lie together, it spares
+    nearly all passes.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(node):
+            while (above := leaders.setdefault(node, node)) != node:
+                leaders[node], node = leaders[above], above
+            return node
+
+        for batch in batches:
+            leaders = {}
+            for ends in zip(*(column.to_pylist() for column in batch.columns)):
+                smaller, larger = sorted(map(root, ends))
+                leaders[larger] = smaller
+            yield pa.record_batch([list(leaders), list(map(root, leaders))], schema=batch.schema)
+
+    return edges.mapInArrow(contract, edges.schema)
+
+
 def _simplified(edges: DataFrame) -> tuple[DataFrame, list[int]]:
     ordered = edges.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
     return materialize_measured(ordered.distinct(), "count(*)")

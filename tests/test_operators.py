@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightcatch.operators import days, lists, lookups, positions
-from nightcatch.operators.components import connected_components
+from nightcatch.operators.components import as_stars, connected_components
 from nightcatch.operators.frames import conform, count_rows, empty
 from nightcatch.operators.latest import keep_latest
 from nightcatch.operators.quantiles import histogram_with_quantiles
@@ -177,10 +177,14 @@ def test_the_sessions_of_a_hot_household_are_listed_in_several_pieces(spark, con
     assert values(joined) == [("hot", 1600, ", ".join(sorted(sessions)), ""), ("small", 5, "s", "b")]
 
 
-def test_components_of_a_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("batch_rows", [None, 40])
+def test_components_of_a_chain_a_star_and_a_pair(spark, configure, batch_rows):
     chain = [(f"c{link}", f"c{link + 1}") for link in range(150)]
     star = [(f"s{leaf}", "s") for leaf in range(60)]
     edges = frame(spark, "a string, b string", *chain, *star, ("p", "q"), ("q", "p"), ("alone", "alone"))
+    if batch_rows:
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+        edges = as_stars(edges)
     members = grouped(values(connected_components(edges), "component", "node")).values()
     assert sorted((len(nodes), nodes[0][0], nodes[-1][0]) for nodes in members) == [
         (2, "p", "q"), (61, "s", "s9"), (151, "c0", "c99")
