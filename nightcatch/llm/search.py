@@ -5,20 +5,24 @@ There the candidates lie dimension by dimension. A query's scores are accumulate
 remaining dimensions can add is at most the product of the two remaining lengths, so a candidate that cannot reach the
 k-th best exact score is dropped, and only the survivors' values are read from then on.
 
-Vectors are integers, so scores and ties are exact.
+Vectors are whole numbers, so scores and ties are exact. The rare vector whose sums could leave 64 bits on the way goes
+through the same search in integers of unlimited size.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightcatch.llm.arrays import owners_of, ranges
-from nightcatch.sources.workspace import materialize
+from nightcatch.llm.arrays import matrix_of
+from nightcatch.llm.corpus import finite_vector
+from nightcatch.sources.workspace import materialize_measured
 
 _DIMENSIONS_PER_STEP = 16
 _SEEDS_PER_RESULT = 4
@@ -26,41 +30,43 @@ _SEEDS_PER_RESULT = 4
 _LARGEST_MASS = 2.0**61
 # Widens the bounds by more than floating point can be wrong.
 _ROUNDING_SLACK = 1 + 1e-9
+_OVERFLOW = "One of the best scores does not fit 64 bits."
 
 
 def quantized(vector: str, scale: int = 256) -> Column:
-    """Each component ``x`` as ``floor(scale * x)``, or null if it is null or not finite."""
+    """Each component ``x`` as ``floor(scale * x)``, kept as a double so that none overflows."""
     scaled = F.transform(vector, lambda value: value.cast("double") * scale)
-    return F.transform(scaled, lambda value: F.when(F.abs(value) < _LARGEST_MASS, F.floor(value)))
+    return F.transform(scaled, lambda value: F.rint(value) - (F.rint(value) > value).cast("double"))
 
 
 def top_k(
-    vectors: DataFrame, is_query: Column, k: int, *, block_queries: int = 1024, block_candidates: int = 8192
+    vectors: DataFrame, is_query: Column, k: int, *, block_queries: int = 8192, block_candidates: int = 8192
 ) -> DataFrame:
     """For each row for which ``is_query`` holds, the ``k`` other rows whose ``vector`` has the highest inner product.
 
     Ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets all. A row takes no part if its
-    id, its vector or a component is null, or if the vector is so long that a score could overflow. A shorter vector
-    counts as padded with zeros. Repeated rows are queries and candidates of their own. Other columns are left out,
-    and an empty table gives an empty result.
+    id or its vector is null, or a component is null or not finite. A shorter vector counts as padded with zeros.
+    Repeated rows are queries and candidates of their own. Other columns are left out, and an empty table gives an empty
+    result. The job fails if a score that is to be returned does not fit 64 bits.
 
     Args:
-        vectors: ``vec_id`` and a ``vector`` of integers, such as :func:`quantized` makes.
+        vectors: ``vec_id`` and a ``vector`` of whole numbers, such as :func:`quantized` makes.
         block_queries, block_candidates: About how many of each one task holds. They do not affect the result.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    rows = materialize(
-        vectors.where(F.col("vec_id").isNotNull() & (mass < _LARGEST_MASS)).select(
+    rows, (candidate_count, query_count, width) = materialize_measured(
+        vectors.where(F.col("vec_id").isNotNull() & finite_vector("vector")).select(
             F.col("vec_id").cast("long"),
-            F.col("vector").cast("array<long>"),
+            "vector",
             is_query.alias("is_query"),
             F.monotonically_increasing_id().alias("row"),
-        )
+        ),
+        "count(*)",
+        "count_if(is_query)",
+        "greatest(max(size(vector)), 1)",
     )
-    candidate_count, query_count = rows.agg(F.count("*"), F.count_if("is_query")).first()
     query_blocks = max(1, math.ceil(query_count / block_queries))
     candidate_blocks = max(1, math.ceil(candidate_count / block_candidates))
 
@@ -80,19 +86,20 @@ def top_k(
         queries.groupBy(*meeting)
         .cogroup(candidates.groupBy(*meeting))
         .applyInArrow(
-            lambda queries, candidates: _search_block(queries, candidates, k),
+            lambda queries, candidates: _search_block(queries, candidates, k, width),
             "query_row bigint, query_id bigint, vec_id bigint, score bigint",
         )
     )
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
-    return best_of_blocks.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = best_of_blocks.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best.withColumn("score", F.coalesce("score", F.raise_error(_OVERFLOW)))
 
 
 class VerticalBlock:
     """Candidates stored dimension by dimension, those with the most mass first."""
 
     def __init__(self, vectors: np.ndarray):
-        self._order = np.argsort(-np.square(vectors, dtype=float).sum(axis=0), kind="stable")
+        self._order = np.argsort(-np.square(vectors.astype(float)).sum(axis=0), kind="stable")
         self._columns = np.ascontiguousarray(vectors[:, self._order].T)
         self._remaining = _remaining_lengths(self._columns) * _ROUNDING_SLACK
 
@@ -100,7 +107,7 @@ class VerticalBlock:
         """Those of the candidates ``alive`` that the bounds leave among the ``k`` best or tied, with their scores."""
         query = query[self._order]
         query_remaining = _remaining_lengths(query)
-        scores, to_reach = np.zeros(len(alive), np.int64), -(2**62)
+        scores, to_reach = np.zeros(len(alive), query.dtype), -math.inf
         for step, start in enumerate(range(0, len(query), _DIMENSIONS_PER_STEP)):
             for dimension in range(start, min(start + _DIMENSIONS_PER_STEP, len(query))):
                 scores += query[dimension] * self._columns[dimension].take(alive)
@@ -116,28 +123,30 @@ class VerticalBlock:
 
 def _remaining_lengths(columns: np.ndarray) -> np.ndarray:
     """For each step, the Euclidean length of the dimensions after it."""
-    masses = np.add.reduceat(np.square(columns, dtype=float), np.arange(0, len(columns), _DIMENSIONS_PER_STEP))
+    masses = np.add.reduceat(np.square(columns.astype(float)), np.arange(0, len(columns), _DIMENSIONS_PER_STEP))
     later = np.cumsum(masses[:0:-1], axis=0)[::-1]
     return np.sqrt(np.concatenate([later, np.zeros_like(masses[:1])]))
 
 
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The vectors of each table as the rows of a matrix, all padded to one width."""
-    lists = [table["vector"].combine_chunks() for table in tables]
-    lengths = [vectors.value_lengths().to_numpy() for vectors in lists]
-    width = max(own.max(initial=1) for own in lengths)
-    matrices = [np.zeros((len(vectors), width), np.int64) for vectors in lists]
-    for matrix, vectors, own in zip(matrices, lists, lengths):
-        matrix[owners_of(own), ranges(0, own)] = vectors.flatten().to_numpy()
-    return matrices
-
-
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    query_vectors, candidate_vectors = _matrices(queries, candidates)
-    block, rows, ids = VerticalBlock(candidate_vectors), candidates["row"].to_numpy(), candidates["vec_id"].to_numpy()
-    found = [np.zeros((4, 0), np.int64)]
-    for vector, row, query_id in zip(query_vectors, queries["row"].to_numpy(), queries["vec_id"].to_numpy()):
-        alive, scores = block.contenders(vector, np.flatnonzero(rows != row), k)
-        best = np.lexsort((ids[alive], -scores))[:k]
-        found.append(np.stack(np.broadcast_arrays(row, query_id, ids[alive[best]], scores[best])))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_row", "query_id", "vec_id", "score"])
+def _by_length(rows: pa.Table, width: int) -> Iterator[tuple[bool, pa.Table, np.ndarray]]:
+    """The ordinary and the very long vectors apart: which of the two they are, their rows, and their matrix."""
+    vectors = matrix_of(rows["vector"], width, rows["vector"].type.value_type.to_pandas_dtype())
+    is_long = np.square(vectors.astype(float)).sum(axis=1) >= _LARGEST_MASS
+    return ((long, rows.filter(is_long == long), vectors[is_long == long]) for long in np.unique(is_long))
+
+
+def _search_block(queries: pa.Table, candidates: pa.Table, k: int, width: int) -> pa.Table:
+    """A score below 64 bits is passed on as null, which ranks last, for other blocks may have better ones."""
+    found = []
+    sides = itertools.product(_by_length(queries, width), _by_length(candidates, width))
+    for (long_query, asking, query_vectors), (long_candidate, known, candidate_vectors) in sides:
+        whole = np.frompyfunc(int, 1, 1) if long_query or long_candidate else np.int64
+        block, rows, ids = VerticalBlock(whole(candidate_vectors)), known["row"].to_numpy(), known["vec_id"].to_numpy()
+        for vector, row, query_id in zip(whole(query_vectors), asking["row"].to_numpy(), asking["vec_id"].to_numpy()):
+            alive, scores = block.contenders(vector, np.flatnonzero(rows != row), k)
+            for best in np.lexsort((ids[alive], -scores))[:k]:
+                if scores[best] >= 2**63:
+                    raise OverflowError(_OVERFLOW)
+                found.append((row, query_id, ids[alive[best]], scores[best] if scores[best] >= -(2**63) else None))
+    names = ["query_row", "query_id", "vec_id", "score"]
+    return pa.table([pa.array([pair[place] for pair in found], pa.int64()) for place in range(len(names))], names)
