@@ -3,6 +3,10 @@
 The pieces are dealt into groups, and each group is packed by best fit, longest first. Bins that are nearly full are
 finished there. The underfull ones become the items of the next level, where several groups meet and are packed the
 same way, until one group is left. Only lengths travel up the tree, and no group grows with the corpus.
+
+A group passes on only its emptiest underfull bins, and that costs no sequence. Two bins can merge only if one is at
+most half full, and best fit leaves a group at most one such bin. So a level makes at most one merge per group below
+it, and whatever fits into a bin that stayed behind also fits into the emptier ones that went up.
 """
 
 from __future__ import annotations
