@@ -56,14 +56,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each capture's ``url`` by the entries in force at its ``fetched_at``.
 
     A capture that no entry covers is not blocked; nor is one without a host or a time. Each row is judged, repeated
-    or not. Other columns are kept, except those that have the name of a new one. An empty list blocks nothing.
+    or not. Other columns are kept, except those that have the name of a new one. An empty list blocks nothing. A URL
+    may be of any length: it is tried only at the depths at which the list has entries.
 
     Returns:
         Each row with its ``host``, whether it is ``blocked``, and the ``pattern``, ``action``, ``valid_from`` and
         ``valid_to`` of the deciding interval, if there is one.
     """
     intervals = materialize(validity_intervals(entries))
-    host_depth, path_depth = (depth or 0 for depth in intervals.agg(F.max("host_depth"), F.max("path_depth")).first())
+    host_depths, path_depths = intervals.agg(F.collect_set("host_depth"), F.collect_set("path_depth")).first()
+    host_depth, path_depth = max(host_depths, default=0), max(path_depths, default=0)
     labels, segments = _parse("url")
     # No pattern tells apart what lies below the deepest one, so captures that differ only there are judged together.
     keyed = captures.select(
@@ -74,11 +76,13 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         F.col("fetched_at").cast("timestamp"),
     )
     question = ["labels", "segments", "fetched_at"]
+    covering = _pattern(F.expr("slice(labels, -suffix, suffix)"), F.expr("slice(segments, 1, prefix)"))
     probes = (
         keyed.select(*question)
         .distinct()
-        .withColumn("pattern", F.explode(_covering_patterns(F.col("labels"), F.col("segments"))))
-        .withColumn("period", _period("fetched_at"))
+        .withColumn("suffix", _each_depth(host_depths, "labels"))
+        .withColumn("prefix", _each_depth(path_depths, "segments"))
+        .select(*question, covering.alias("pattern"), _period("fetched_at").alias("period"))
     )
     deciding = F.max(F.struct("host_depth", "path_depth", "pattern", "action", "valid_from", "valid_to"))
     verdicts = _as_of(materialize(probes), intervals).groupBy(*question).agg(deciding.alias("entry"))
@@ -116,9 +120,5 @@ def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _covering_patterns(labels: Column, segments: Column) -> Column:
-    hosts = F.transform(labels, lambda _, skipped: F.slice(labels, skipped + 1, F.size(labels)))
-    depths = F.sequence(F.lit(0), F.size(segments))
-    return F.flatten(
-        F.transform(hosts, lambda host: F.transform(depths, lambda depth: _pattern(host, F.slice(segments, 1, depth))))
-    )
+def _each_depth(listed: list[int], parts: str) -> Column:
+    return F.explode(F.filter(F.lit(listed).cast("array<int>"), lambda depth: depth <= F.size(parts)))

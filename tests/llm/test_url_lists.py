@@ -72,6 +72,13 @@ def test_a_capture_is_judged_by_the_most_specific_entry_at_its_time(spark):
     assert_same_rows(judged.select("url", "fetched_at", "blocked", "other"), [(*case, "extra") for case in cases])
 
 
+def test_a_very_deep_entry_is_matched_without_trying_every_depth_above_it(spark):
+    deep = "sub." * 20_000 + "bad.test" + "/deep" * 20_000
+    entries = frame(spark, ENTRIES, (deep, "block", day(0)), ("bad.test", "allow", day(0)))
+    captures = frame(spark, CAPTURES, (f"http://{deep}/page", day(1)), (f"http://{deep}er", day(2)))
+    assert [row[1] for row in values(judge_captures(captures, entries), "fetched_at", "action")] == ["block", "allow"]
+
+
 def test_random_histories_equal_a_replay_of_the_list(spark):
     draw = random.Random(0)
     hosts, paths = ["test", "a.test", "b.test", "x.a.test"], ["", "/p", "/p/q", "/r"]
