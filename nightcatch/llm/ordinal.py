@@ -35,13 +35,14 @@ def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    features: SparseRows, grades: np.ndarray, prior_weights: np.ndarray, penalty: float
+    features: SparseRows, grades: np.ndarray, prior_weights: np.ndarray, penalty: float, shares: np.ndarray | float = 1
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and rising thresholds that make the grades, from 0, most likely.
 
     Args:
         prior_weights: The weights that the examples must argue against.
         penalty: Half of it times the squared distance from the prior weights is taken off the log-likelihood.
+        shares: How much each example counts.
     """
     width, cuts = len(prior_weights), int(grades.max())
     # The thresholds are kept in order by learning the first one and the logarithms of the gaps.
@@ -56,9 +57,10 @@ def fit_cumulative_link(
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, up_to = _logistic(edges[grades] - scores), _logistic(edges[grades + 1] - scores)
         pull = 1 / np.expm1(np.diff(edges))[grades]
-        by_score = 1 - below - up_to
+        by_score = shares * (1 - below - up_to)
         by_weight = np.bincount(features.column, features.value * by_score[features.row], width)
-        by_edge = np.bincount(grades, below + pull, cuts + 2) + np.bincount(grades + 1, up_to - 1 - pull, cuts + 2)
+        by_edge = np.bincount(grades, shares * (below + pull), cuts + 2)
+        by_edge += np.bincount(grades + 1, shares * (up_to - 1 - pull), cuts + 2)
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
         return np.concatenate([by_weight + penalty * (weights - prior_weights), by_gap])
 

@@ -1,13 +1,15 @@
 """Severity of toxic language, by cumulative-link ordinal regression on sparse word features.
 
-The features of a text are the counts of its lower-cased words and of their stems, over the square root of its length.
-So a long clean text is not condemned by one doubtful word, and an abusive paragraph is not excused by a long clean one.
-Spark picks the features that mark the toxic examples. Their weights, which all grades share, and the thresholds
-between the grades are fitted on a bounded sample. Scoring is one pass without a shuffle.
+The features of a text are the counts of its hashed lower-cased words and of their leading character n-grams, over the
+square root of its length. So a long clean text is not condemned by one doubtful word, and an abusive paragraph is not
+excused by a long clean one. Spark tests every feature, and keeps all that speak for or against toxicity beyond chance.
+Their signed weights, which all grades share, and the thresholds between the grades are fitted on a bounded sample.
+Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,26 +21,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from nightcatch.llm.arrays import find, mix, owners_of, runs
+from nightcatch.llm.arrays import find, mix, owners_of
 from nightcatch.llm.corpus import other_columns, readable_text, working_files
 from nightcatch.llm.minhash import MinHash, fingerprinted
 from nightcatch.llm.ordinal import SparseRows, chances_above, fit_cumulative_link
 from nightcatch.llm.words import Words, in_slices
-from nightcatch.sources.workspace import materialize
+from nightcatch.sources.workspace import materialize, materialize_measured
 
 _VERDICT = pa.schema(
     {"severity": pa.float64(), "toxic_probability": pa.float64(), "grade": pa.int32(), "toxic": pa.bool_()}
 )
 _SEPARATORS = string.whitespace + string.punctuation
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 5, 6, 7)
 # Every text counts as this many words longer, so that one word of a short text is not extreme.
 _PADDING_WORDS = 100
-# The likelihood-ratio statistic that chance exceeds about once in ten thousand times.
-_LEAST_EVIDENCE = 15.0
-# A marker is held by at least this many times as large a share of the toxic examples as of the clean ones.
+# A text that repeats a word is more evidence than one that has it once, but only up to this many times.
+_MOST_REPEATS = 3
+# The likelihood-ratio statistic that a marker needs, per logarithm of the examples: more of them bring more flukes.
+_LEAST_EVIDENCE = 2.5
+# A marker is at least this many times as common in one kind of example as in the other.
 _LEAST_LIFT = 8
-_PRIOR_WEIGHT = 4.0
+# The weights are drawn to this multiple of their markers' naive Bayes log-ratios.
+_PRIOR_SHARE = 0.8
 _SIEVE_SLOTS = 1 << 18
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -56,21 +62,20 @@ def fit(
     *,
     levels: int | None = None,
     max_examples: int = 20_000,
-    max_features: int = 4096,
     penalty: float = 0.1,
 ) -> SeverityModel:
     """Learn from the documents whose ``doc_id`` has a ``grade``: 0 for clean, and higher the more severe.
 
-    Null ids and null or negative grades are ignored, and of repeated grades the highest counts. Copies and most near
-    copies of one grade are a single example, so that the other words of a much-copied text do not become markers.
+    Null ids and null or negative grades are ignored. Of repeated grades the highest counts, and of repeated rows the
+    greatest text. Every example is used, but those of one grade that look like copies share the weight of one, so that
+    the other words of a much-copied text do not become markers.
     Unless there are both clean and toxic examples, the model finds nothing toxic.
 
     Args:
         levels: For labels that only say toxic or not. The toxic examples are then sorted into this many grades of
             equal size, by how thickly the markers lie in them.
-        max_examples: The most labelled documents that are used, chosen by a hash of their ids.
-        max_features: The most features. With ``max_examples`` it bounds what is collected for the fit.
-        penalty: How strongly the weights are drawn to a common value.
+        max_examples: The most labelled documents that are used, chosen by a hash of their ids. It is the only bound.
+        penalty: How strongly the weights are drawn to what each marker alone suggests.
     """
     sample = (
         grades.where("doc_id IS NOT NULL AND grade >= 0")
@@ -82,21 +87,26 @@ def fit(
     )
     labelled = docs.select("doc_id", readable_text()).join(F.broadcast(sample), "doc_id")
     with working_files(docs.sparkSession):
-        alike = fingerprinted(labelled.withColumn("copy", F.col("text")), "copy", family=MinHash(bands=1, band_rows=1))
-        firsts = alike.groupBy("grade", "copy").agg(F.min(F.struct("doc_id", "text")).alias("first"))
-        examples = materialize(firsts.select("first.doc_id", "grade", "first.text"))
-        toxic, clean = examples.selectExpr("count_if(grade > 0)", "count_if(grade = 0)").first()
+        texts = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text")).withColumn("copy", F.col("text"))
+        signed = materialize(fingerprinted(texts, "copy", family=MinHash(bands=1, band_rows=1)))
+        alike, (toxic, clean) = materialize_measured(
+            signed.groupBy("grade", "copy").agg((1 / F.count("*")).alias("share")),
+            "count_if(grade > 0)",
+            "count_if(grade = 0)",
+        )
         if not (toxic and clean):
             return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
-        features = _markers(examples, toxic, clean, max_features)
-        rows, known_grades = _collect_rates(examples, features)
-    prior = np.full(len(features), _PRIOR_WEIGHT)
+        examples = signed.join(F.broadcast(alike), ["grade", "copy"]).drop("copy")
+        features, log_ratios = _markers(examples, toxic, clean)
+        rows, known_grades, shares = _collect_rates(examples, features)
+    prior = _PRIOR_SHARE * log_ratios
     if levels:
-        weights, _ = fit_cumulative_link(rows, np.sign(known_grades), prior, penalty)
+        weights, _ = fit_cumulative_link(rows, np.sign(known_grades), prior, penalty, shares)
         density = rows.times(weights, len(known_grades))
-        cuts = np.quantile(density[known_grades > 0], np.arange(1, levels) / levels)
-        known_grades = np.where(known_grades > 0, 1 + np.searchsorted(cuts, density), 0)
-    return SeverityModel(features, *fit_cumulative_link(rows, known_grades, prior, penalty))
+        bounds, is_toxic = np.arange(1, levels) / levels, known_grades > 0
+        cuts = np.quantile(density[is_toxic], bounds, method="inverted_cdf", weights=shares[is_toxic])
+        known_grades = np.where(is_toxic, 1 + np.searchsorted(cuts, density), 0)
+    return SeverityModel(features, *fit_cumulative_link(rows, known_grades, prior, penalty, shares))
 
 
 def with_severity(model: SeverityModel, docs: DataFrame) -> DataFrame:
@@ -104,7 +114,7 @@ def with_severity(model: SeverityModel, docs: DataFrame) -> DataFrame:
 
     A null or empty text has no features, and is judged like any text without a marked word. Each row is judged,
     repeated or not. Other columns are kept, except those that have the name of a new one. An empty table gives an
-    empty result.
+    empty result. One text must fit in a worker.
 
     Returns:
         Each row with its expected grade as ``severity``, the ``toxic_probability`` of a grade above 0, the median
@@ -121,7 +131,7 @@ def without_toxic(model: SeverityModel, docs: DataFrame) -> DataFrame:
 def _verdict(model: SeverityModel) -> Column:
     @F.arrow_udf(from_arrow_schema(_VERDICT))
     def judge(texts: pa.Array) -> pa.Array:
-        slices = in_slices([pa.record_batch({"text": texts})], "text")
+        slices = in_slices([pa.record_batch({"text": texts})], "text", size=_SLICE_BYTES)
         scores = (_rates(some["text"], model.features).times(model.weights, len(some)) for some in slices)
         above = chances_above(np.concatenate([np.zeros(0), *scores]), model.thresholds)
         grade = (above > 0.5).sum(axis=1, dtype=np.int32)
@@ -133,9 +143,9 @@ def _verdict(model: SeverityModel) -> Column:
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and hash of each word and stem of the texts, and the number of words of each text."""
     words = Words(texts, _SEPARATORS)
-    row, has_stem = owners_of(words.counts), words.lengths > _STEM_BYTES
-    hashes = np.concatenate([words.hashes(), words.stem_hashes(_STEM_BYTES)[has_stem]])
-    return np.concatenate([row, row[has_stem]]), hashes.view(np.int64), words.counts
+    row, stems = owners_of(words.counts), [(size, words.lengths >= size) for size in _STEM_BYTES]
+    hashes = np.concatenate([words.hashes(), *(words.stem_hashes(size)[has_stem] for size, has_stem in stems)])
+    return np.concatenate([row, *(row[has_stem] for _, has_stem in stems)]), hashes.view(np.int64), words.counts
 
 
 def _rates(texts: pa.Array, features: np.ndarray) -> SparseRows:
@@ -149,47 +159,43 @@ def _rates(texts: pa.Array, features: np.ndarray) -> SparseRows:
     return SparseRows(row, column, counts / np.sqrt(1 + word_counts[row] / _PADDING_WORDS))
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, "text"):
+def _count_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, "text", size=_SLICE_BYTES):
         row, hashes, _ = _occurrences(batch["text"])
-        _, once_per_text = np.unique(hashes + mix(row).view(np.int64), return_index=True)
-        order = once_per_text[np.argsort(hashes[once_per_text])]
-        firsts, holders = runs(hashes[order])
-        toxic = np.add.reduceat(batch["grade"].to_numpy()[row[order]] > 0, firsts, dtype=np.int64)
-        yield pa.record_batch({"feature": hashes[order[firsts]], "toxic": toxic, "clean": holders - toxic})
-
-
-def _markers(examples: DataFrame, toxic: int, clean: int, most: int) -> np.ndarray:
-    """The features that toxic examples hold more often than clean ones, beyond chance by the G-test."""
-
-    def log_likelihood(holding: Column, of: int) -> Column:
-        return sum(F.when(count > 0, count * F.log(count / of)).otherwise(0) for count in (holding, of - holding))
-
-    in_toxic, in_clean = F.col("toxic"), F.col("clean")
-    apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean)
+        _, once_per_text, repeats = np.unique(hashes + mix(row).view(np.int64), return_index=True, return_counts=True)
+        row, (features, feature) = row[once_per_text], np.unique(hashes[once_per_text], return_inverse=True)
+        seen = np.minimum(repeats, _MOST_REPEATS) * batch["share"].to_numpy()[row]
+        is_toxic = batch["grade"].to_numpy() > 0
+        toxic, clean = (np.bincount(feature, seen * kind[row]).astype(float) for kind in (is_toxic, ~is_toxic))
+        yield pa.record_batch({"feature": features, "toxic": toxic, "clean": clean})
+
+
+def _markers(examples: DataFrame, toxic: int, clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that one kind of example has far more often, beyond chance by the G-test, and how much so."""
+    kinds = {"toxic": toxic / (toxic + clean), "clean": clean / (toxic + clean)}
+    terms = (f"zeroifnull(2 * {kind} * ln({kind} / (toxic + clean) / {due}D))" for kind, due in kinds.items())
+    in_toxic, in_clean = (F.col(kind) / due for kind, due in kinds.items())
     chosen = (
-        examples.mapInArrow(_count_holders, "feature bigint, toxic bigint, clean bigint")
+        examples.mapInArrow(_count_sightings, "feature bigint, toxic double, clean double")
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(in_toxic / toxic > _LEAST_LIFT * in_clean / clean)
-        .withColumn("evidence", 2 * (apart - log_likelihood(in_toxic + in_clean, toxic + clean)))
-        .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(most)
+        .agg(*(F.round(F.sum(kind), 6).alias(kind) for kind in kinds))
+        .where(F.greatest(in_toxic, in_clean) > _LEAST_LIFT * F.least(in_toxic, in_clean))
+        .where(F.expr(" + ".join(terms)) >= _LEAST_EVIDENCE * math.log(toxic + clean))
+        .select("feature", F.log((in_toxic + 1) / (in_clean + 1)))
     )
-    return np.sort(chosen.select("feature").toArrow()["feature"].to_numpy())
+    return tuple(column.to_numpy() for column in chosen.toArrow().sort_by("feature").columns)
 
 
-def _collect_rates(examples: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _collect_rates(examples: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", size=_SLICE_BYTES):
             rates = _rates(batch["text"], features)
             bounds = np.searchsorted(rates.row, np.arange(len(batch) + 1))
             lists = [pa.ListArray.from_arrays(bounds, cells) for cells in (rates.column, rates.value)]
-            yield pa.record_batch([batch["doc_id"], batch["grade"], *lists], ["doc_id", "grade", "columns", "values"])
+            yield batch.drop_columns("text").append_column("columns", lists[0]).append_column("values", lists[1])
 
     cells = StructType.fromDDL("columns array<long>, values array<double>")
     table = examples.mapInArrow(sparse, StructType([*examples.drop("text").schema, *cells])).toArrow().sort_by("doc_id")
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     parts = (columns.value_parent_indices(), columns.flatten(), values.flatten())
-    return SparseRows(*(part.to_numpy() for part in parts)), table["grade"].to_numpy()
+    return SparseRows(*(part.to_numpy() for part in parts)), table["grade"].to_numpy(), table["share"].to_numpy()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import string
 
 import numpy as np
 import pytest
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from nightcatch.llm import toxicity
 from nightcatch.llm.corpus import read_table
 from nightcatch.llm.ordinal import SparseRows, fit_cumulative_link
-from nightcatch.llm.queries import document_toxicity
+from nightcatch.llm.queries import document_toxicity, severity_model
 from tests.llm.texts import documents, invented_words, with_clashing_columns
 from tests.support import frame, values
 
@@ -93,6 +96,49 @@ def test_held_out_documents_of_the_corpus_are_judged_right(spark, test_data):
     assert np.mean([toxic for quality, truth, toxic in verdicts if truth and quality]) >= 0.97
 
 
-def test_every_document_of_the_corpus_gets_a_verdict(spark, sample):
+def test_few_labels_are_enough_for_most_held_out_toxic_documents(spark, test_data):
+    docs, labels = (read_table(spark, str(test_data / "sf0.01"), name) for name in ("documents", "labels"))
+    verdicts = []
+    for fold in range(4):
+        held_out = F.col("doc_id") % 4 == fold
+        learned = toxicity.fit(docs, labels.where(~held_out).selectExpr("doc_id", "toxic AS grade"), levels=3)
+        truth = labels.where(held_out).selectExpr("doc_id", "toxic = 1 AS truth")
+        verdicts += values(toxicity.with_severity(learned, docs).join(truth, "doc_id"), "truth", "toxic")
+    assert np.mean([toxic for truth, toxic in verdicts if truth]) >= 0.9
+    assert np.mean([toxic for truth, toxic in verdicts if not truth]) <= 0.01
+
+
+def test_every_marker_is_kept_and_words_of_clean_texts_weigh_against(spark):
+    insults, courtesies = (" ".join(f"{number}{kind}" for number in range(3000)) for kind in ("gronk", "please"))
+    draw = random.Random(4)
+    texts = [" ".join(draw.sample(words.split(), 2500)) for words in (insults, courtesies) for _ in range(40)]
+    grades = frame(spark, GRADES, *((doc_id, int(doc_id < 40)) for doc_id in range(80)))
+    weights = toxicity.fit(documents(spark, *enumerate(texts)), grades).weights
+    assert min((weights > 0).sum(), (weights < 0).sum()) > 5000
+
+
+def test_the_severity_of_every_document_equals_a_word_by_word_count(spark, sample):
+    def mixed(value: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def hashes(word: bytes) -> list[int]:
+        def read(start: int, size: int) -> int:
+            return int.from_bytes(word[start : start + size].rjust(8, b"\0"), "little")
+
+        whole = len(word) + sum(mixed((read(start, 8) + mixed(start)) % 2**64) for start in range(0, len(word), 8))
+        return [whole % 2**64, *(mixed(read(0, size)) for size in (4, 5, 6, 7) if len(word) >= size)]
+
     docs = read_table(spark, sample, "documents")
-    assert values(document_toxicity(spark, sample), "doc_id") == values(docs, "doc_id")
+    model = severity_model(docs, sample)
+    weights = dict(zip(model.features.view(np.uint64).tolist(), model.weights))
+
+    def severity(text: str) -> float:
+        words = re.findall(f"[^{re.escape(string.whitespace + string.punctuation)}]+", text.lower())
+        total = sum(weights.get(feature, 0) for word in words for feature in hashes(word.encode()))
+        return sum((1 + math.tanh((total / math.sqrt(1 + len(words) / 100) - cut) / 2)) / 2 for cut in model.thresholds)
+
+    expected = {doc_id: severity(text) for doc_id, text in values(docs, "doc_id", "text")}
+    assert dict(values(document_toxicity(spark, sample), "doc_id", "severity")) == pytest.approx(expected)
+    assert max(expected.values()) > 1
