@@ -3,18 +3,21 @@
 A token's probability is that of its class following the class before, times that of its class emitting it. Tokens are
 the words of a text, with A to Z in lower case, and then one end, which is also the context of the first word.
 
-The frequent words get their classes by exchange clustering. They are bounded in number and length, and are broadcast.
-All other words share the *rare* class with the unknown ones; their exact counts stay in a table and are joined.
+The *frequent* words get their classes by exchange clustering. They are bounded in number and length, and are broadcast.
+All other words stay in a table and are joined. Each that is common enough is then put into the class that best explains
+what precedes it, and the rest share the *rare* class with the unknown words. As the context of the next token, every
+word of the table counts as rare, which is what lets a token be scored without its neighbour's row.
 
 Transitions are interpolated with the class frequencies after Witten and Bell. Unknown words count together as often as
-there are words seen once (the Good-Turing estimate), plus one. So the probabilities of all tokens add up to one.
+there are words seen once (the Good-Turing estimate), plus one, so the probabilities of all tokens add up to one. A byte
+model of those words shares that mass out among all spellings, which is what makes junk unlikely.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightcatch.llm.arrays import bounds_of
+from nightcatch.llm.arrays import bounds_of, concatenated, owners_of
 from nightcatch.llm.corpus import other_columns, readable_text, working_files
 from nightcatch.llm.word_classes import PARCEL_SCHEMA, Clustering, bigram_parcels, exchange, neighbour_blocks
 from nightcatch.llm.words import in_slices, split_words
 from nightcatch.sources.workspace import materialize
 
-SCORE_COLUMNS = ("n_tokens", "n_known", "base_score", "score", "perplexity")
+SCORE_COLUMNS = ("n_tokens", "n_known", "base_score", "score", "spelling_score", "perplexity")
 
 _LONGEST_FREQUENT_WORD = 64
 _SLICE_BYTES = 1 << 23
@@ -44,19 +47,23 @@ class ClassModel:
 
     Attributes:
         word_counts: Every ``word`` of the training texts with its ``count``.
+        tail_classes: The ``word_class`` of each ``word`` that is common enough for one, but is not a frequent word.
         frequent_words: The words that were clustered, as a broadcast Arrow array.
         counts: How often each token number occurs in the training texts.
         clustering: The class of each token number, and the transitions between the classes.
         distinct_tokens: How many different tokens the training texts hold.
         unknown_count: The count that stands for all unknown words.
+        log_bytes: The log10 probability of each byte in an unknown word, and last that of the word's end.
     """
 
     word_counts: DataFrame
+    tail_classes: DataFrame
     frequent_words: Broadcast
     counts: np.ndarray
     clustering: Clustering
     distinct_tokens: int
     unknown_count: int
+    log_bytes: np.ndarray
 
     @property
     def tokens(self) -> int:
@@ -66,36 +73,41 @@ class ClassModel:
     def log_transitions(self) -> np.ndarray:
         """The smoothed log10 probability that each class (row) is followed by each class (column)."""
         seen = self.clustering.transitions
-        sizes, novelty = self._class_sizes(), np.maximum((seen > 0).sum(axis=1, keepdims=True), 1)
+        sizes, novelty = self.class_sizes(), np.maximum((seen > 0).sum(axis=1, keepdims=True), 1)
         smoothed = (seen + novelty * sizes / sizes.sum()) / (seen.sum(axis=1, keepdims=True) + novelty)
         return np.log10(smoothed, where=smoothed > 0, out=np.full_like(smoothed, -np.inf))
 
     def log_emissions(self) -> np.ndarray:
         """The log10 probability of each token number in its class. For a rare word it is that of one occurrence."""
         emitted = np.concatenate([self.counts[:-2], [1, max(self.counts[-1], 1)]])
-        return np.log10(emitted / self._class_sizes()[self.clustering.classes])
+        return np.log10(emitted / self.class_sizes()[self.clustering.classes])
 
-    def _class_sizes(self) -> np.ndarray:
-        smoothed = np.concatenate([self.counts[:-2], [self.counts[-2] + self.unknown_count, max(self.counts[-1], 1)]])
-        return np.bincount(self.clustering.classes, smoothed)
+    def class_sizes(self) -> np.ndarray:
+        """How many tokens each class emits, the unknown words included. The rare class and the end come last."""
+        sizes = self.clustering.transitions.sum(axis=0)
+        return np.concatenate([sizes[:-2], [sizes[-2] + self.unknown_count, max(sizes[-1], 1)]])
 
 
 def fit(
     docs: DataFrame, *, classes: int = 32, passes: int = 8, clustered_words: int = 1 << 18, least_count: int = 5
 ) -> ClassModel:
-    """Learn from every whole ``text``. A null text is empty, and an empty table gives a model that knows no word.
+    """Learn from every whole ``text``, which must fit in a worker.
+
+    A null text is empty, a repeated row counts each time, and an empty table gives a model that knows no word. Of
+    equally common words, the first in code-point order is frequent, and of equally good classes, the first is chosen.
 
     Args:
         classes: The number of classes of frequent words.
         passes: The passes of exchange clustering.
         clustered_words: The most words that count as frequent.
-        least_count: How often a word must occur to count as frequent.
+        least_count: How often a word must occur to get a class.
     """
     texts = docs.select(readable_text())
     with working_files(docs.sparkSession) as keep:
         partial = texts.mapInArrow(_count_words, "word string, count bigint")
         word_counts = keep(partial.groupBy("word").agg(F.sum("count").alias("count")))
-        words, distinct, once = word_counts.agg(F.sum("count"), F.count("*"), F.expr("count_if(count = 1)")).first()
+        totals = "sum(count)", "count(*)", "count_if(count = 1)", f"count_if(count >= {least_count})"
+        words, distinct, once, common = word_counts.selectExpr(*totals).first()
         frequent = (
             word_counts.where(f"count >= {least_count} AND octet_length(word) <= {_LONGEST_FREQUENT_WORD}")
             .orderBy(F.desc("count"), "word")
@@ -108,7 +120,13 @@ def fit(
         blocks = math.ceil(max(counts.sum() / _TOKENS_PER_BLOCK, len(counts) / _WORDS_PER_BLOCK))
         neighbours = neighbour_blocks(_count_bigrams(texts, frequent_words, blocks), len(counts), blocks)
         clustering = exchange(neighbours, len(frequent_counts), 2, classes, passes)
-    return ClassModel(word_counts, frequent_words, counts, clustering, distinct + (ends > 0), once + 1)
+        tail = word_counts.selectExpr("word", "0 AS word_class").limit(0)
+        if common > len(frequent):
+            contexts = _count_contexts(texts, frequent_words, clustering.classes)
+            tail, clustering = _place_tail(contexts, word_counts.where(f"count >= {least_count}"), clustering)
+            tail = keep(tail)
+        log_bytes = _byte_model(word_counts.where("count = 1").select("word"))
+    return ClassModel(word_counts, tail, frequent_words, counts, clustering, distinct + (ends > 0), once + 1, log_bytes)
 
 
 def score(model: ClassModel, docs: DataFrame) -> DataFrame:
@@ -118,19 +136,27 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
     those that have the name of a new one. An empty table gives an empty result.
 
     Returns:
-        Each row without ``text``, and with ``n_tokens``, ``n_known`` (those seen in training), ``score`` (the log10
-        probability of the text), ``perplexity``, and for comparison the ``base_score`` of an add-one unigram model.
+        Each row without ``text``, and with ``n_tokens`` and ``n_known`` (those seen in training). ``score`` is the
+        log10 probability of its tokens if all unknown words are one token, as they are in the ``base_score`` of an
+        add-one unigram model. ``spelling_score`` is that of the unknown words being these very ones. The
+        ``perplexity`` takes both, and is the figure to filter by.
     """
+    sizes = model.class_sizes()
+    # What one occurrence of a word is worth, by the class before it and its own.
+    steps = F.lit((model.log_transitions() - np.log10(np.maximum(sizes, 1))).ravel())
+    step = steps[F.col("before") * len(sizes) + F.coalesce("word_class", F.lit(len(sizes) - 2))]
     with working_files(docs.sparkSession) as keep:
         partial = materialize(_score_frequent(model, docs).withColumn("row", F.monotonically_increasing_id()))
         rare = (
-            partial.select("row", F.explode("rare_words").alias("word"))
+            partial.select("row", F.inline("rare_words"))
             .join(model.word_counts, "word", "left")
+            .join(model.tail_classes, "word", "left")
             .groupBy("row")
             .agg(
                 F.count("count").alias("rare_known"),
                 F.sum(F.log10(F.col("count") + 1)).alias("rare_base"),
-                F.sum(F.log10(F.coalesce("count", F.lit(model.unknown_count)))).alias("rare_score"),
+                F.sum(step + F.log10(F.coalesce("count", F.lit(model.unknown_count)))).alias("rare_score"),
+                F.expr("sum(spelling) FILTER (WHERE count IS NULL) AS spelling"),
             )
         )
         base_divisor = math.log10(model.tokens + model.distinct_tokens + 1)
@@ -142,7 +168,8 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
                 (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
                 (F.col("base") + F.zeroifnull("rare_base") - F.col("n_tokens") * base_divisor).alias("base_score"),
                 total.alias("score"),
-                F.pow(10, -total / F.col("n_tokens")).alias("perplexity"),
+                F.zeroifnull("spelling").alias("spelling_score"),
+                F.pow(10, -(total + F.zeroifnull("spelling")) / F.col("n_tokens")).alias("perplexity"),
             )
         )
 
@@ -170,9 +197,61 @@ def _count_bigrams(texts: DataFrame, frequent_words: Broadcast, blocks: int) ->
     return texts.mapInArrow(count, PARCEL_SCHEMA)
 
 
+def _count_contexts(texts: DataFrame, frequent_words: Broadcast, classes: np.ndarray) -> DataFrame:
+    """Partial counts of how often each ``word`` that is not frequent has each class ``before`` it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", size=_SLICE_BYTES):
+            tokens, _, rare_words = _token_numbers(batch["text"], frequent_words.value)
+            before = classes[np.roll(tokens, 1)[tokens == len(classes) - 2]].astype(np.int32)
+            seen = pa.table({"word": rare_words, "before": before}).group_by(["word", "before"], use_threads=False)
+            yield from seen.aggregate([([], "count_all")]).to_batches()
+
+    return texts.mapInArrow(count, "word string, before int, count_all bigint")
+
+
+def _place_tail(contexts: DataFrame, common: DataFrame, clustering: Clustering) -> tuple[DataFrame, Clustering]:
+    """Move the common words of the table out of the rare class. Each is too light to change another's choice."""
+    transitions = clustering.transitions.copy()
+    smoothed = transitions[:, :-2] + 1 / len(transitions)
+    log_before = np.log(smoothed / smoothed.sum(axis=0))
+
+    @F.arrow_udf("int")
+    def best_class(seen: pa.Array) -> pa.Array:
+        before, count = (field.to_numpy() for field in seen.flatten().flatten())
+        counts = np.zeros((len(seen), len(log_before)))
+        counts[owners_of(seen.value_lengths().to_numpy()), before] = count
+        return pa.array((counts @ log_before).argmax(axis=1), pa.int32())
+
+    placed = materialize(
+        contexts.join(common, "word", "left_semi")
+        .groupBy("word", "before")
+        .agg(F.sum("count_all").alias("count"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("before", "count")).alias("seen"))
+        .withColumn("word_class", best_class("seen"))
+    )
+    moves = placed.select("word_class", F.inline("seen")).groupBy("before", "word_class").sum("count")
+    for before, word_class, count in moves.collect():
+        transitions[before, [word_class, -2]] += count, -count
+    return placed.drop("seen"), replace(clustering, transitions=transitions)
+
+
+def _byte_model(words: DataFrame) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(257, np.int64)
+        for batch in batches:
+            counts += np.append(np.bincount(concatenated(batch["word"])[0], minlength=256), len(batch))
+        yield pa.record_batch({"byte": np.arange(257), "count": counts})
+
+    summed = words.mapInArrow(count, "byte bigint, count bigint").groupBy("byte").sum("count").toArrow()
+    counts = 1 + np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), 257)
+    return np.log10(counts / counts.sum())
+
+
 def _score_frequent(model: ClassModel, docs: DataFrame) -> DataFrame:
-    """All that needs no count of a rare word, and the ``rare_words`` themselves."""
-    frequent_words, classes = model.frequent_words, model.clustering.classes
+    """All that needs no row of the table, and the other ``rare_words``, each with its context and its spelling."""
+    frequent_words, classes, log_bytes = model.frequent_words, model.clustering.classes, model.log_bytes
     own_counts = np.concatenate([model.counts[:-2], [0, model.counts[-1]]])
     tables = docs.sparkSession.sparkContext.broadcast((own_counts, model.log_transitions(), model.log_emissions()))
 
@@ -180,18 +259,25 @@ def _score_frequent(model: ClassModel, docs: DataFrame) -> DataFrame:
         counts, transitions, emissions = tables.value
         for batch in in_slices(batches, "text", size=_SLICE_BYTES):
             tokens, bounds, rare_words = _token_numbers(batch["text"], frequent_words.value)
-            states, seen = classes[tokens], counts[tokens]
+            states, seen, is_rare = classes[tokens], counts[tokens], tokens == len(counts) - 2
+            before, (spelled, word_bounds) = np.roll(states, 1), concatenated(rare_words)
+            steps = np.where(is_rare, 0, transitions[before, states] + emissions[tokens])
+            spelling = np.add.reduceat(log_bytes[spelled], word_bounds[:-1]) + log_bytes[-1]
+            rare = pa.record_batch({"word": rare_words, "before": before[is_rare].astype("i4"), "spelling": spelling})
             yield pa.record_batch(
                 {
                     "other": batch["other"],
                     "n_tokens": np.diff(bounds),
                     "n_known": np.diff(bounds_of(seen > 0)[bounds]),
                     "base": np.add.reduceat(np.log10(seen + 1), bounds[:-1]),
-                    "score": np.add.reduceat(transitions[np.roll(states, 1), states] + emissions[tokens], bounds[:-1]),
-                    "rare_words": pa.ListArray.from_arrays(bounds_of(tokens == len(counts) - 2)[bounds], rare_words),
+                    "score": np.add.reduceat(steps, bounds[:-1]),
+                    "rare_words": pa.ListArray.from_arrays(bounds_of(is_rare)[bounds], rare.to_struct_array()),
                 }
             )
 
     given = docs.select(other_columns(docs, "text", *SCORE_COLUMNS), readable_text())
-    sums = StructType.fromDDL("n_tokens bigint, n_known bigint, base double, score double, rare_words array<string>")
+    sums = StructType.fromDDL(
+        "n_tokens bigint, n_known bigint, base double, score double,"
+        " rare_words array<struct<word: string, before: int, spelling: double>>"
+    )
     return given.mapInArrow(add_up, StructType([given.schema["other"], *sums]))

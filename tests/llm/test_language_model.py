@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -72,22 +73,31 @@ def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, model)
 
 def test_the_probabilities_of_all_tokens_add_up_to_one(model):
     emitted = 10 ** model.log_emissions()
-    emitted[-2] *= model.counts[-2] + model.unknown_count
-    assert 10 ** model.log_transitions()[:, model.clustering.classes] @ emitted == pytest.approx(1)
+    # The one word of the table that is common enough for a class occurs nine times.
+    ((_, own_class),) = values(model.tail_classes)
+    emitted[-2] *= model.counts[-2] - 9 + model.unknown_count
+    emitted, classes = [*emitted, 9 / model.class_sizes()[own_class]], [*model.clustering.classes, own_class]
+    assert 10 ** model.log_transitions()[:, classes] @ emitted == pytest.approx(1)
 
 
 def test_scores_equal_a_token_by_token_count(spark, model, training):
     counts = Counter(token for text in training for token in tokens_of(text))
     class_of = dict(zip(model.frequent_words.value.to_pylist(), model.clustering.classes)) | {END: END}
-    unknown = sum(count == 1 for count in counts.values()) + 1
+    unknown, tail = sum(count == 1 for count in counts.values()) + 1, dict(values(model.tail_classes))
 
     def steps(text: str | None) -> list[tuple]:
         states = [class_of.get(token) for token in tokens_of(text)]
-        return list(zip([END, *states], states))
+        return list(zip([END, *states], map(tail.get, tokens_of(text), states)))
 
     transitions = Counter(step for text in training for step in steps(text))
     sizes = Counter(after for _, after in transitions.elements()) + Counter({None: unknown})
 
+    # None stands for the end of a word.
+    spelled = Counter(byte for token, count in counts.items() if count == 1 for byte in [*token.encode(), None])
+
+    def spelling(token: str) -> float:
+        return math.prod((spelled[byte] + 1) / (spelled.total() + 257) for byte in [*token.encode(), None])
+
     def chance(before, after, token: str) -> float:
         followers = [count for (state, _), count in transitions.items() if state == before]
         moved = transitions[before, after] + len(followers) * sizes[after] / sizes.total()
@@ -96,20 +106,44 @@ def test_scores_equal_a_token_by_token_count(spark, model, training):
     long = sentences(random.Random(2), 10_000)
     rows = [(None, None), (1, ""), (2, "THE1\x0bnoun2 once unseen twice é É"), (3, "y" * 70), (3, "y" * 70), (4, long)]
     scored = language_model.score(model, with_clashing_columns(documents(spark, *rows)))
-    found = values(scored, "doc_id", "row", "n_tokens", "n_known", "base_score", "score")
+    found = values(scored, "doc_id", "row", "n_tokens", "n_known", "base_score", "score", "spelling_score")
     assert len(found) == len(rows)
     for result, (doc_id, text) in zip(found, rows):
         tokens = tokens_of(text)
         base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens)
         score = sum(math.log10(chance(*step, token)) for step, token in zip(steps(text), tokens))
         known = sum(token in counts for token in tokens)
-        assert result == (doc_id, "extra", len(tokens), known, pytest.approx(base), pytest.approx(score))
+        spelt = sum(math.log10(spelling(token)) for token in tokens if token not in counts)
+        assert result == (doc_id, "extra", len(tokens), known, *map(pytest.approx, (base, score, spelt)))
+
+
+def test_words_beyond_the_broadcast_get_their_class_and_all_still_adds_up_to_one(spark, training):
+    small = language_model.fit(documents(spark, *enumerate(training[:150])), classes=3, passes=6, clustered_words=18)
+    tail = dict(values(small.tail_classes))
+    class_of = dict(zip(small.frequent_words.value.to_pylist(), small.clustering.classes)) | tail
+    assert len(tail) == 6 and [len({class_of[word] for word in words}) for words in PARTS_OF_SPEECH] == [1, 1, 1]
+
+    # A text of one word is that word after the end, and then the end after that word.
+    to_end = small.log_transitions()[:, -1]
+    scores = dict(values(language_model.score(small, documents(spark, *enumerate(class_of))), "doc_id", "score"))
+    first = [scores[place] - to_end[-2 if word in tail else class_of[word]] for place, word in enumerate(class_of)]
+    assert 0.999 < sum(10**score for score in first) <= 1
+
+
+def test_random_letters_score_worse_than_nearly_all_held_out_documents(spark, sample):
+    docs, draw = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text"), random.Random(3)
+    junk = " ".join("".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(300))
+    fitted = language_model.fit(docs.where("doc_id % 5 != 0"), passes=1)
+    scored = language_model.score(fitted, docs.where("doc_id % 5 = 0").union(documents(spark, (-1, junk))))
+    of_junk, *held_out = (perplexity for _, perplexity in values(scored, "doc_id", "perplexity"))
+    assert of_junk > np.quantile(held_out, 0.95)
 
 
 def test_a_model_of_an_empty_table_knows_no_word(spark):
     blank = language_model.fit(documents(spark), passes=1)
     scored = language_model.score(blank, documents(spark, (1, "any word")))
-    assert values(scored, "n_tokens", "n_known", "base_score", "perplexity") == [(3, 0, 0, pytest.approx(2))]
+    # Each token is a word or the end, and each of the nine bytes and ends of words is one of 257.
+    assert values(scored, "n_tokens", "n_known", "base_score", "perplexity") == [(3, 0, 0, pytest.approx(2 * 257**3))]
     assert language_model.score(blank, documents(spark)).isEmpty()
 
 
