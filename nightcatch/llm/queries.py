@@ -61,7 +61,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.fit(docs.where("NOT held_out"))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return language_model.score(model, docs).select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "spelling_score", "perplexity"
     )
 
 

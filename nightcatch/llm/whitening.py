@@ -1,7 +1,7 @@
 """PCA whitening of embeddings, without ever forming their covariance.
 
 The leading components come from Chebyshev-filtered subspace iteration (:mod:`nightcatch.llm.subspace`). Each product
-that it asks for is one pass over the stored vectors, in which every task adds up ``Xᵀ(XQ)`` for its centred rows ``X``.
+that it asks for is one pass over the stored vectors, in which each task adds up ``Xᵀ(XQ)`` for its centred rows.
 So a pass shuffles no vector, and the Spark driver holds only the dimensions times a few dozen columns.
 """
 

@@ -71,8 +71,8 @@ def test_a_larger_relaxation_compares_fewer_pairs_and_one_loses_nothing():
 def test_the_tuned_relaxation_keeps_the_recall_of_queries_that_were_not_probed(spark, longest):
     rows = list(enumerate(clustered(6000, 12).tolist()))
     rows[1] = (1, [longest * value for value in rows[1][1]])
-    tuned = approximate_top_k(frame(spark, VECTORS, *rows), F.col("vec_id") % 10 == 0, 10, probes=100, shard_values=9000)
-    found = values(tuned)
+    vectors = frame(spark, VECTORS, *rows)
+    found = values(approximate_top_k(vectors, F.col("vec_id") % 10 == 0, 10, probes=100, shard_values=9000))
     assert len(found) == 6000 and recall(found, brute_force(rows, 10, 10)) >= 0.93
     assert (found[0][-1] > 2) == (longest == 1)
 
