@@ -121,7 +121,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     deviation = whitening.scaled_deviation("vector", model.rows, sums)
     return (
         whitening.whiten(model, vectors.withColumn("deviation", deviation))
-        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        # For a plain explode, Spark would whiten every row twice, first only to see that it has components.
+        .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+        .where("place IS NOT NULL")
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
