@@ -1,4 +1,4 @@
-"""Keep the stored silver layer up to date, by a full rebuild or by merging what bronze has gained."""
+"""Keep the stored silver layer up to date, by a full rebuild or by merging new rows and edited rules."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightcatch.cleaning.by_key import GROUP, add_rows, affected_rows, group_key
+from nightcatch.cleaning import by_key
+from nightcatch.cleaning.by_key import GROUP, affected_rows
 from nightcatch.cleaning.corrections import Corrections
 from nightcatch.cleaning.silver import clean
 from nightcatch.forms import FORMS, FORMS_BY_NAME, Form
@@ -48,33 +49,39 @@ def rebuild_silver(lake: Lake, rules: DataFrame, resolved: Mapping[Form, Correct
 
 
 def update_silver(lake: Lake, rules: DataFrame) -> Version:
-    """Bring silver to what :func:`rebuild_silver` would make, cleaning only what new bronze rows can affect.
+    """Bring silver to what :func:`rebuild_silver` would make, cleaning only what new rows and edited rules can affect.
 
-    Silver notes which bronze files and which rules it was made from. So a run that stopped after loading bronze is
-    simply repeated, and a change of the rules or a rebuilt bronze layer leads to a full rebuild. The first merge after
-    a rebuild arranges bronze by key (:mod:`nightcatch.cleaning.by_key`). Later ones scan neither bronze nor silver.
+    Silver notes which bronze files and which rules it was made from, so a run that stopped after loading bronze is
+    simply repeated. The first merge arranges bronze by key (:mod:`nightcatch.cleaning.by_key`); later ones scan neither
+    bronze nor silver. A rebuilt bronze layer leads to a rebuild, and so do edited rules unless a merge came before.
     """
     bronze, before, fingerprint = lake.bronze.current(), lake.silver.current(), _fingerprint(rules)
-    new_rows = _gained_since(before, bronze, fingerprint)
-    if new_rows is None:
+    new_rows, earlier_rules = _gained_since(before, bronze), before.notes.get("rules", "")
+    if new_rows is None or not (earlier_rules == fingerprint or _is_indexed(before, lake.by_key.current(), bronze)):
         return rebuild_silver(lake, rules)
-    if not new_rows:
+    if earlier_rules == fingerprint and not new_rows:
         return before
 
     def merge(form: Form) -> DataFrame:
-        (groups, copies), key = affected[form], f"{group_key(form)} AS {GROUP}"
-        rows = lookup(clean(copies, corrections[form]).selectExpr("*", key), groups, [GROUP], "left_semi")
-        added = silver.upsert(form.name, rows.drop(GROUP), [key], replaced=groups)
+        own_groups, key = groups.where(F.col("form") == form.name).select(GROUP), f"{by_key.group_key(form)} AS {GROUP}"
+        rows = lookup(clean(copies[form], corrections[form]).selectExpr("*", key), own_groups, [GROUP], "left_semi")
+        added = silver.upsert(form.name, rows.drop(GROUP), [key], replaced=own_groups)
         # All rows of a record that stem from bronze were cleaned together. Only foreign ones can clash with them.
         untouched = before.notes.get("version") == before.number
         return added if untouched else matching(silver.read(form.name), added, ["uniqueid"])
 
     with scratch_space(lake.spark), lake.silver.change() as silver:
         corrections = Corrections.of_forms(FORMS, rules)
-        affected = affected_rows(_arranged_by_key(lake, bronze, corrections, fingerprint), new_rows)
-        verify_physical_keys(dict(zip(new_rows, side_by_side(lake.spark, merge, new_rows))), rules)
+        index = _arranged_by_key(lake, bronze, corrections, fingerprint, earlier_rules)
+        touched = [by_key.records_of(form, rows) for form, rows in new_rows.items()]
+        if earlier_rules != fingerprint:
+            touched.append(by_key.records_ruled_otherwise(index, earlier_rules, fingerprint))
+        groups, copies = affected_rows(index, union_all(touched))
+        if copies:
+            verify_physical_keys(dict(zip(copies, side_by_side(lake.spark, merge, copies))), rules)
         silver.compact(size_limit(lake.spark, "uncompactedBatches"))
         _note_sources(silver, bronze, fingerprint)
+        silver.notes["merged"] = True
     return silver
 
 
@@ -104,20 +111,38 @@ def _fingerprint(rules: DataFrame) -> str:
     return str(rules.drop("note").selectExpr("sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28)))").first()[0])
 
 
-def _arranged_by_key(lake: Lake, bronze: Version, corrections: Mapping[Form, Corrections], fingerprint: str) -> Version:
-    new_rows = _gained_since(lake.by_key.current(), bronze, fingerprint)
-    if new_rows != {}:
-        with lake.by_key.change(from_scratch=new_rows is None) as index:
-            add_rows(index, new_rows or bronze.forms(), corrections)
-            index.compact(size_limit(lake.spark, "uncompactedBatches"))
-            _note_sources(index, bronze, fingerprint)
-    return lake.by_key.current()
-
-
-def _gained_since(derived: Version, bronze: Version, fingerprint: str) -> dict[Form, DataFrame] | None:
-    """The bronze rows that a layer does not reflect yet, or None if it stems from other rules or another bronze."""
+def _arranged_by_key(
+    lake: Lake, bronze: Version, corrections: Mapping[Form, Corrections], fingerprint: str, rules_of_silver: str
+) -> Version:
+    """Bring the index up to date. It commits before silver, so it keeps the digests of silver's rules too."""
+    before = lake.by_key.current()
+    new_rows = _gained_since(before, bronze)
+    if new_rows == {} and before.notes["rules"] == fingerprint:
+        return before
+    with lake.by_key.change(from_scratch=new_rows is None) as index:
+        if by_key.rules_table(fingerprint) not in index.tables:
+            index.replace(by_key.rules_table(fingerprint), by_key.rule_digests(corrections))
+        if index.notes.get("rules", fingerprint) != fingerprint:
+            moved = by_key.records_ruled_otherwise(index, index.notes["rules"], fingerprint)
+            by_key.add_rows(index, by_key.copies_of(index, moved), corrections, regrouped=True)
+        by_key.add_rows(index, bronze.forms() if new_rows is None else new_rows, corrections)
+        needed = {by_key.COPIES, by_key.MEMBERS, *map(by_key.rules_table, (fingerprint, rules_of_silver))}
+        index.tables = {name: table for name, table in index.tables.items() if name in needed}
+        index.compact(size_limit(lake.spark, "uncompactedBatches"))
+        _note_sources(index, bronze, fingerprint)
+    return index
+
+
+def _is_indexed(silver: Version, index: Version, bronze: Version) -> bool:
+    """Whether the index knows silver's rules and the groups that they put its rows in."""
+    knows_rules = by_key.rules_table(silver.notes["rules"]) in index.tables
+    return "merged" in silver.notes and knows_rules and _gained_since(index, bronze) is not None
+
+
+def _gained_since(derived: Version, bronze: Version) -> dict[Form, DataFrame] | None:
+    """The bronze rows that a layer does not reflect yet, or None if it does not stem from this bronze."""
     known = {form: set(derived.notes.get("bronze_paths", {}).get(form.name, [])) for form in FORMS}
-    if derived.notes.get("rules") != fingerprint or any(known[form] - set(bronze.paths(form.name)) for form in FORMS):
+    if "bronze_paths" not in derived.notes or any(known[form] - set(bronze.paths(form.name)) for form in FORMS):
         return None
     gained = {form: [path for path in bronze.paths(form.name) if path not in known[form]] for form in FORMS}
     return {form: read_paths(bronze.spark, paths, form.schema) for form, paths in gained.items() if paths}

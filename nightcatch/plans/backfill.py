@@ -30,8 +30,8 @@ def backfill(
 ) -> DataFrame:
     """Bring silver, gold and stable in line with the rules, and return the whole :func:`change_list`.
 
-    Silver is cleaned anew from bronze, which does not change. So rules may have been added, edited or withdrawn, and
-    knock-on effects, such as a hidden record that returns, are listed like any other change.
+    What the rules affect is cleaned anew from bronze, which does not change. So rules may have been added, edited or
+    withdrawn, and knock-on effects, such as a hidden record that returns, are listed like any other change.
 
     Before anything else, the version of silver to compare with is noted. Every later step finds out from the layers'
     notes whether it is due. A rerun after a stop therefore ends the same, and the same rules again add nothing.

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import random
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightcatch.cleaning import chains
 from nightcatch.cleaning.accounting import rule_effects
@@ -134,6 +136,25 @@ def test_merging_in_steps_equals_a_rebuild(spark, lake, hostile):
     assert update_silver(lake, study.rules()).number == merged.number == 2
 
 
+def test_rules_that_are_added_edited_and_withdrawn_are_merged_without_a_rebuild(spark, lake, hostile, monkeypatch):
+    study = Study(spark, hostile)
+    renumbered = study.rules().where("rule_id % 3 != 0").withColumn("rule_id", -F.col("rule_id"))
+    withdrawn = [rule("exclusion", form, uniqueid=blank) for form in FORMS for blank in ("", " ")]
+    earlier = renumbered.union(rule_table(spark, *withdrawn).withColumn("rule_id", F.col("rule_id") + 10**12))
+    for part in ("pmod(hash(*), 2) = 0", "pmod(hash(*), 2) = 1"):
+        with lake.bronze.change() as bronze:
+            for form in FORMS:
+                bronze.append(form.name, study.raw(form).where(part))
+        update_silver(lake, earlier)
+
+    monkeypatch.setattr("nightcatch.cleaning.layer.rebuild_silver", Mock(side_effect=AssertionError))
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="made up"):
+        stopped.setattr("nightcatch.cleaning.layer.affected_rows", Mock(side_effect=OSError("made up")))
+        update_silver(lake, study.rules().where("rule_id % 2 = 0"))
+    for form, rows in update_silver(lake, study.rules()).forms().items():
+        assert_matches_sql(rows, hostile, SILVER_SQL[form])
+
+
 def test_a_hidden_record_returns_when_its_rival_moves_and_new_rules_apply_to_old_rows(spark, lake):
     add_to_bronze(lake, MOSQUITO, *({"uniqueid": name, "mosq_barcode": "one"} for name in "ab"))
     first = update_silver(lake, rule_table(spark))

@@ -26,24 +26,25 @@ def many(spark, form, count, **columns):
     return conform(spark.range(count).selectExpr(*(f"{value} AS {name}" for name, value in given.items())), form.schema)
 
 
-def test_a_small_batch_reads_under_a_tenth_of_bronze_and_equals_a_rebuild(spark, lake):
-    rules = rule_table(spark, rule("record", MOSQUITO, {"mosq_barcode": "tube 5"}, uniqueid="id500"))
+def test_a_small_batch_with_a_new_rule_reads_under_a_tenth_of_bronze_and_equals_a_rebuild(spark, lake):
+    listed = [rule("record", MOSQUITO, {"mosq_barcode": "tube 5"}, uniqueid="id500")]
 
     def merge(rows):
         with lake.bronze.change() as bronze:
             bronze.append(MOSQUITO.name, rows)
-        return bytes_read(spark, lambda: update_silver(lake, rules))
+        return bytes_read(spark, lambda: update_silver(lake, rule_table(spark, *listed)))
 
     barcode = "IF(id % 100 = 99, '', 'tube ' || (id DIV 2))"
     merge(many(spark, MOSQUITO, 120_000, mosq_barcode=barcode, uniqueid="IF(id % 70 = 69, NULL, 'id' || id)"))
     whole = stored_bytes(*lake.bronze.current().paths(MOSQUITO.name))
     assert merge(records(spark, MOSQUITO, {"uniqueid": "first merge"})) > whole / 2
     moved = {"uniqueid": "id11", "mosq_barcode": "tube 9"}
+    listed.append(rule("exclusion", MOSQUITO, uniqueid="id500"))
     assert merge(records(spark, MOSQUITO, moved, {"mosq_barcode": ""})) < whole / 10
 
     merged = lake.silver.current().read(MOSQUITO.name)
-    rebuilt = clean(lake.bronze.current().read(MOSQUITO.name), Corrections.of(MOSQUITO, rules))
-    assert values(merged.where("mosq_barcode IN ('tube 5', 'tube 9')"), "uniqueid") == ["id11", "id500"]
+    rebuilt = clean(lake.bronze.current().read(MOSQUITO.name), Corrections.of(MOSQUITO, rule_table(spark, *listed)))
+    assert values(merged.where("mosq_barcode IN ('tube 5', 'tube 9')"), "uniqueid") == ["id10", "id11"]
     assert_same_rows(*(rows.selectExpr("xxhash64(*)") for rows in (merged, rebuilt)))
 
 

@@ -11,14 +11,29 @@ from nightcatch.audit.trace import trace_records
 from nightcatch.cleaning.changes import changed_rows
 from nightcatch.cleaning.displaced import displaced_rows
 from nightcatch.cleaning.layer import rebuild_silver
-from nightcatch.forms import COLLECTION, HOUSEHOLD, MOSQUITO, PERSON
+from nightcatch.forms import COLLECTION, FORMS, FORMS_BY_NAME, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.gold.layer import rebuild_gold
 from nightcatch.gold.publish import publish
 from nightcatch.gold.rejects import REJECT_COUNTS, REJECTS
 from nightcatch.plain_sql import statements
 from nightcatch.plans.backfill import backfill
+from nightcatch.plans.queries import correction_backfill
 from nightcatch.sources.files import UploadFolder
-from tests.support import archive, archive_name, drop_files, local, records, rule, rule_table, run_sql, values
+from tests import brute_force
+from tests.support import (
+    archive,
+    archive_name,
+    assert_same_rows,
+    bag,
+    drop_files,
+    local,
+    records,
+    rule,
+    rule_table,
+    run_sql,
+    values,
+    write_study,
+)
 
 
 def test_a_displaced_record_shows_how_it_differs_from_its_survivor(spark):
@@ -138,6 +153,24 @@ def test_a_backfill_survives_stops_adds_nothing_twice_and_can_be_withdrawn(spark
     assert values(lake.stable.current().read("persons")) == [("a", "1"), ("b", "2"), ("c", "3")]
 
 
+def test_the_change_list_of_a_study_is_the_difference_of_its_two_silver_layers(spark, hostile, tmp_path):
+    silver = f"SELECT form, record['file_name'], map_values(record)[:-6] FROM ({statements()['silver_records']})"
+    uncorrected = write_study(tmp_path, **{form.name: brute_force.table(hostile, form.name) for form in FORMS})
+    before, after = (bag(run_sql(folder, silver)) for folder in (uncorrected, hostile))
+
+    def key(form: str, _: str, answers: tuple) -> tuple | None:
+        parts = [answers[FORMS_BY_NAME[form].declared.index(part)] for part in FORMS_BY_NAME[form].physical_key]
+        return (form, *parts) if all(part and part.strip() for part in parts) else None
+
+    def left_over(own: Counter, other: Counter, alone: str, paired: str) -> list[tuple]:
+        keys = {key(*row) for row in other - own} - {None}
+        return [(row[0], paired if key(*row) in keys else alone, *row[1:]) for row in (own - other).elements()]
+
+    expected = left_over(before, after, "delete", "update_before") + left_over(after, before, "insert", "update_after")
+    assert len({change for _, change, *_ in expected}) == 4
+    assert_same_rows(correction_backfill(spark, hostile), expected)
+
+
 def test_every_delivered_record_gets_its_fate_and_nothing_is_loaded(spark, lake, tmp_path):
     def tubes(*ids):
         return [{"uniqueid": uniqueid} for uniqueid in ids]
