@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -112,10 +111,10 @@ class Sphere:
 
 @dataclass(frozen=True)
 class _Index:
-    """The stored ``residents``, each with its ``shard``, and the broadcast tree that leads to the shards."""
+    """The stored ``residents``, each with its ``shard``, and the tree to the shards, which travels with the tasks."""
 
     residents: DataFrame
-    layout: Broadcast
+    layout: VantageTree
     sphere: Sphere
     k: int
     shard_values: int
@@ -124,11 +123,11 @@ class _Index:
     def of(cls, rows: DataFrame, sphere: Sphere, k: int, sampled: int, share: float, shard_values: int) -> _Index:
         drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < 2 * share * (1 << 40))
         sample = matrix_of(_first_by_hash(drawn, sampled).toArrow()["vector"], sphere.width)
-        layout = rows.sparkSession.sparkContext.broadcast(VantageTree(sphere.candidates(sample), _SAMPLED_PER_SHARD))
+        layout = VantageTree(sphere.candidates(sample), _SAMPLED_PER_SHARD)
 
         @F.arrow_udf("bigint")
         def shard(vectors: pa.Array) -> pa.Array:
-            return pa.array(layout.value.leaves_of(sphere.candidates(matrix_of(vectors, sphere.width))))
+            return pa.array(layout.leaves_of(sphere.candidates(matrix_of(vectors, sphere.width))))
 
         # Equal vectors tie for every query, so only their first ids can ever be returned; one more, for their own sake.
         copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id", "row"))
@@ -145,7 +144,7 @@ class _Index:
             search.scan(_every_leaf)
             found, points = search.found(), search.points[search.query]
             within = search.tree.separations(points, search.leaf_of_resident()[search.resident])
-            between = layout.value.separations(points, visitors["shard"].to_numpy()[search.query])
+            between = layout.separations(points, visitors["shard"].to_numpy()[search.query])
             found = found.append_column("distance", [chord(search.score / search.full_score[search.query])])
             return found.append_column("separation", [np.maximum(within, between)])
 
@@ -186,7 +185,7 @@ class _Index:
             for batch in batches:
                 points, full_score = sphere.queries(matrix_of(batch["vector"], sphere.width))
                 reach = _reach(batch["floor"].to_numpy(), full_score, relaxation)
-                for shard, asking in itinerary(layout.value, points, reach):
+                for shard, asking in itinerary(layout, points, reach):
                     yield batch.take(asking).append_column("shard", pa.array(np.full(len(asking), shard)))
 
         visits = materialize(queries.mapInArrow(route, StructType([*queries.schema, self.residents.schema["shard"]])))

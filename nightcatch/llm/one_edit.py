@@ -47,14 +47,13 @@ def one_edit_pairs(words: DataFrame, *, cell_letters: int = 1 << 19, sample_lett
     thinning = min(1.0, sample_letters / (wanted or 1))
     lot = F.pmod(F.xxhash64("word", F.lit("sample")), F.lit(1 << 40)) / (1 << 40)
     sample = words.where(lot < F.least(share, F.lit(1)) * thinning).select("word").toArrow()["word"]
-    upper_tiers = words.sparkSession.sparkContext.broadcast(
-        {letters.shape[1]: KdTree(letter_counts(letters), _SAMPLED_PER_CELL) for _, letters in _by_length(sample)}
-    )
+    # The trees travel with the task's code. A broadcast variable would need their class installed on the executors.
+    upper_tiers = {own.shape[1]: KdTree(letter_counts(own), _SAMPLED_PER_CELL) for _, own in _by_length(sample)}
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, letters in _by_length(batch["word"]):
-                for length, word, leaf, at_home in _cells_to_visit(upper_tiers.value, letters):
+                for length, word, leaf, at_home in _cells_to_visit(upper_tiers, letters):
                     stops = {"length": np.full(len(word), length), "leaf": leaf, "at_home": at_home}
                     yield pa.record_batch({name: batch[name].take(rows[word]) for name in ("word", "n")} | stops)
 
