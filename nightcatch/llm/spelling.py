@@ -25,8 +25,12 @@ def letter_runs(docs: DataFrame, pattern: str = LETTER_RUN) -> DataFrame:
 
     A null or empty text has none, and a repeated row gives its words again. Other columns are left out.
     """
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return docs.select("doc_id", F.explode(F.regexp_extract_all(lowered, F.lit(pattern), 0)).alias("word"))
+    found = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("run"))
+    # Translating is slow, and only a run with other letters than ASCII needs it.
+    translated = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    word = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(translated)
+    # Behind a generator, the word is computed once, however often the filters after it mention it.
+    return found.select("doc_id", F.explode(F.array(word)).alias("word"))
 
 
 def group_variants(
