@@ -77,7 +77,7 @@ def _session_rule_matches(bronze: Mapping[Form, DataFrame], rules: DataFrame) ->
         for form, rows in bronze.items()
         if form in chains.SESSION_FORMS
     )
-    first_rules = steps.groupBy("form", "session_id").agg(F.min("rule_id").alias("next_rule_id"))
+    first_rules = steps.groupBy("form", F.col("key").alias("session_id")).agg(F.min("rule_id").alias("next_rule_id"))
     entering = lookup(places, first_rules, ["form", "session_id"], "inner")
     visits = materialize(entering.groupBy("next_rule_id", "clocation").agg(F.count("*").alias("visitors")))
     goes_on = F.expr(f"next_rule_id = at_rule AND {chains.covers('ahead', 'clocation')}")

@@ -1,13 +1,14 @@
-"""Resolve the ordered session rules into one lookup, so that rows need a single join however the rules chain.
+"""Resolve the ordered rules into one lookup, so that rows need a single join however the rules chain.
 
 A session rule renames a session, perhaps only at one location, and may set further fields, the location included.
 Rules apply by rising ``rule_id`` and each sees the results of those before, so lists hold chains, swaps and
-reversals. What a row goes through depends only on its session and location, and can be worked out from the rules.
+reversals. What a row goes through depends only on its session and location, and can be worked out from the rules. The
+record rules and exclusions of one id form a chain too, which never leaves that id.
 
 A *move* says what happens to the rows that come to a rule from one ``location``, or, if that is null, from any
-location but those ``ruled_out``: they get a ``patch`` of column values and go on to the rule ``next_rule_id``. The
-moves of a session's first rule are its *entry* moves. A location is carried only along the chains that lead to a rule
-which names it.
+location but those ``ruled_out``: they get a ``patch`` of column values and go on to the rule ``next_rule_id``. Each
+session or id also has an *entry*: a move of no rule, which leads to its first. A location is carried only along the
+chains that lead to a rule which names it.
 """
 
 from __future__ import annotations
@@ -25,25 +26,49 @@ from nightcatch.sources.workspace import materialize_measured
 SESSION_FORMS = tuple(form for form in FORMS if "session_id" in form.declared)
 LOCATED_FORMS = tuple(form for form in SESSION_FORMS if "clocation" in form.declared)
 HAS_LOCATION = f"form IN ({', '.join(literal(form.name) for form in LOCATED_FORMS)})"
-IS_ENTRY = "is_entry"
+IS_ENTRY = "rule_id IS NULL"
+
+# The entry of a patch that an exclusion leaves. No form has a column of this name.
+EXCLUDED = "excluded"
 
 # Each pass makes the moves reach this many times as far, so a chain of a thousand rules takes five passes.
-STRIDE = 4
+STRIDE = 5
 
 # The search for the next rule looks at 2**16 rule ids at a time, which bounds its windows.
 BLOCK_BITS = 16
 
+_NOWHERE, _UNCHANGED = "CAST(array() AS ARRAY<STRING>)", "CAST(map() AS MAP<STRING, STRING>)"
+
 
 def session_steps(rules: DataFrame) -> DataFrame:
-    """The session rules that can match a row: ``form``, ``rule_id``, ``session_id``, ``location`` and ``patch``."""
-    patch = """aggregate(
-        filter(coalesce(correct_fields, array()), fix -> fix.field IS NOT NULL),
-        map('session_id', correct_session_id),
-        (so_far, fix) -> map_concat(map_filter(so_far, (name, _) -> name != fix.field), map(fix.field, fix.value))
-    )"""
+    """The session rules that can match a row, as *steps*.
+
+    The step ``rule_id`` takes the rows of a ``form`` whose ``key_column`` holds ``key``, at a ``location`` or anywhere.
+    It gives them a ``patch``, after which they hold ``new_key``.
+    """
     names = ", ".join(literal(form.name) for form in SESSION_FORMS)
-    return rules.where(f"kind = 'session' AND form IN ({names}) AND session_id IS NOT NULL").selectExpr(
-        "form", "rule_id", "session_id", f"IF({HAS_LOCATION}, clocation, NULL) AS location", f"{patch} AS patch"
+    steps = rules.where(f"kind = 'session' AND form IN ({names}) AND session_id IS NOT NULL").selectExpr(
+        "form",
+        "rule_id",
+        "'session_id' AS key_column",
+        "session_id AS key",
+        f"IF({HAS_LOCATION}, clocation, NULL) AS location",
+        _with_fixes("map('session_id', correct_session_id)", "fix.field IS NOT NULL") + " AS patch",
+    )
+    return steps.withColumn("new_key", F.expr("patch['session_id']"))
+
+
+def record_steps(rules: DataFrame) -> DataFrame:
+    """The record rules and exclusions that can match a row, with the columns of :func:`session_steps`."""
+    fixes = _with_fixes(_UNCHANGED, f"fix.field != '{EXCLUDED}'")
+    return rules.where("kind IN ('record', 'exclusion') AND uniqueid IS NOT NULL").selectExpr(
+        "form",
+        "rule_id",
+        "'uniqueid' AS key_column",
+        "uniqueid AS key",
+        "string(NULL) AS location",
+        f"IF(kind = 'exclusion', map('{EXCLUDED}', ''), {fixes}) AS patch",
+        "uniqueid AS new_key",
     )
 
 
@@ -59,13 +84,13 @@ def location_after(patch: str, location: str) -> str:
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
-    """The ``form``, ``session_id`` and each whole ``chain`` of the sessions that a rule names.
+    """The ``form``, ``key_column``, ``key`` and each whole ``chain`` of the sessions and ids that a step names.
 
     A chain is a move with the combined ``patch`` and the number of ``rules_applied``; pick it with :func:`covers`.
     """
     *_, moves = lengthening_moves(steps)
     chain = "struct(location, ruled_out, patch, rules_applied) AS chain"
-    return moves.where(IS_ENTRY).selectExpr("form", "session_id", chain)
+    return moves.where(IS_ENTRY).selectExpr("form", "key_column", "key", chain)
 
 
 def lengthening_moves(steps: DataFrame) -> Iterator[DataFrame]:
@@ -97,11 +122,13 @@ def _extended(moves: DataFrame, ahead: DataFrame) -> DataFrame:
     possible = "array_contains(ruled_out, ahead.location) IS NOT TRUE"
     fits = f"IF({placed}, {covers('ahead', location_after('patch', 'location'))}, {possible})"
     not_set_again = "map_filter(patch, (name, _) -> NOT map_contains_key(ahead.patch, name))"
-    return moves.join(ahead, F.expr(f"next_rule_id = at_rule AND {fits}"), "left").selectExpr(
+    # Moves that have ended are dealt over all tasks, rather than meeting under one null key.
+    leads_there = "coalesce(next_rule_id, xxhash64(key, rule_id)) = at_rule AND next_rule_id IS NOT NULL"
+    return moves.join(ahead, F.expr(f"{leads_there} AND {fits}"), "left").selectExpr(
         "form",
-        "session_id",
+        "key_column",
+        "key",
         "rule_id",
-        IS_ENTRY,
         f"IF({placed}, location, ahead.location) AS location",
         f"IF({placed} OR ahead IS NULL, ruled_out, array_union(ruled_out, ahead.ruled_out)) AS ruled_out",
         f"IF(ahead IS NULL, patch, map_concat({not_set_again}, ahead.patch)) AS patch",
@@ -110,47 +137,54 @@ def _extended(moves: DataFrame, ahead: DataFrame) -> DataFrame:
     )
 
 
+def _with_fixes(patch: str, counts: str) -> str:
+    """SQL for a patch after each ``fix`` of a rule's ``correct_fields`` that ``counts``, in list order."""
+    return f"""aggregate(
+        filter(coalesce(correct_fields, array()), fix -> {counts}),
+        {patch},
+        (so_far, fix) -> map_concat(map_filter(so_far, (name, _) -> name != fix.field), map(fix.field, fix.value))
+    )"""
+
+
 def _single_moves(steps: DataFrame) -> DataFrame:
-    """A rule's move for the rows that it matches, and its move for those that it passes over."""
+    """The entries, each rule's move for the rows that it matches, and its move for those that it passes over."""
 
-    def move(location: str, ruled_out: str, patch: str, applied: int) -> str:
+    def move(key: str, location: str, ruled_out: str, patch: str, applied: int) -> str:
         fields = f"{location} AS location, {ruled_out} AS ruled_out, {patch} AS patch, {applied} AS rules_applied"
-        return f"struct(session_id, {fields})"
+        return f"struct({key} AS key, {fields})"
 
-    nowhere, unchanged = "CAST(array() AS ARRAY<STRING>)", "CAST(map() AS MAP<STRING, STRING>)"
-    matched = move("location", nowhere, "patch", 1)
-    passing = move("string(NULL)", "array(location)", unchanged, 0)
-    # A move arrives at a session, where it meets the first later rule that departs from there.
+    matched = move("key", "location", _NOWHERE, "patch", 1)
+    passing = move("key", "string(NULL)", "array(location)", _UNCHANGED, 0)
+    entry = move("stop", "string(NULL)", _NOWHERE, _UNCHANGED, 0)
+    # A move arrives at a stop, where it meets the first later rule that departs from there.
     events = steps.selectExpr(
         "form",
+        "key_column",
         "rule_id",
         f"shiftright(rule_id, {BLOCK_BITS}) AS block",
         f"""inline(array(
-            struct(session_id AS session, rule_id AS departure, IF(location IS NULL, NULL, {passing}) AS arrival),
-            struct(patch['session_id'] AS session, bigint(NULL) AS departure, {matched} AS arrival)
+            struct(key AS stop, rule_id AS departure, IF(location IS NULL, NULL, {passing}) AS arrival),
+            struct(new_key AS stop, bigint(NULL) AS departure, {matched} AS arrival)
         ))""",
     )
-    place = ["form", "session"]
+    place = ["form", "key_column", "stop"]
     later_blocks = Window.partitionBy(*place).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    later_rules = later_blocks.partitionBy(*place, "block").orderBy(F.desc("rule_id"), "departure")
-    first_rule = F.min("departure").over(Window.partitionBy(*place)).alias("first_rule")
-    blocks = (
+    later_rules = later_blocks.partitionBy(*place, "block").orderBy(F.desc_nulls_first("rule_id"), "departure")
+    # A row of no rule closes each block. It stands for the first departure beyond, and one such row brings the entry.
+    closings = (
         events.groupBy(*place, "block")
-        .agg(F.min("departure").alias("departure"))
-        .select(*place, "block", F.min("departure").over(later_blocks).alias("after_block"), first_rule)
-        .selectExpr("struct(form, session, block) AS at", "array(after_block, first_rule) AS facts")
+        .agg(F.min("departure").alias("first_rule"))
+        .withColumns(
+            {
+                "departure": F.min("first_rule").over(later_blocks),
+                "opens": F.col("first_rule") == F.min("first_rule").over(Window.partitionBy(*place)),
+            }
+        )
+        .selectExpr(*place, "block", "first_rule", "departure", f"IF(opens, {entry}, NULL) AS arrival")
     )
-    # The same table answers for the session that a move arrives at and for the one that it leaves.
     return (
-        events.withColumn("in_block", F.min("departure").over(later_rules))
+        events.unionByName(closings, allowMissingColumns=True)
+        .withColumn("next_rule_id", F.coalesce("first_rule", F.min("departure").over(later_rules)))
         .where("arrival IS NOT NULL")
-        .join(blocks.toDF("to", "there"), F.expr("to = struct(form, session, block)"), "left")
-        .join(blocks.toDF("from", "here"), F.expr("`from` = struct(form, arrival.session_id, block)"), "left")
-        .selectExpr(
-            "form",
-            "rule_id",
-            f"rule_id = here[1] AS {IS_ENTRY}",
-            "arrival.*",
-            "coalesce(in_block, there[0]) AS next_rule_id",
-        )
+        .select("form", "key_column", "rule_id", "arrival.*", "next_rule_id")
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,31 +11,32 @@ from pyspark.sql import functions as F
 from nightcatch.cleaning import chains
 from nightcatch.forms import Form
 from nightcatch.functions.text import literal
-from nightcatch.session import side_by_side
-from nightcatch.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Corrections:
-    """The rules of one form, reduced to a lookup by record and, if the form has sessions, a lookup by session.
+    """The rules of one form, reduced to a lookup by record and one by session, which is empty if it has none.
 
     Both are stored, so Spark knows their sizes when it chooses how to join them.
     """
 
     form: Form
     by_record: DataFrame
-    by_session: DataFrame | None = None
+    by_session: DataFrame
 
     @classmethod
     def of_forms(cls, forms: Sequence[Form], rules: DataFrame) -> dict[Form, Corrections]:
         """Resolve the rules of several forms together."""
         rules = rules.where(F.col("form").isin([form.name for form in forms]))
-        jobs = [lambda: materialize(_record_patches(rules))]
-        if set(forms) & set(chains.SESSION_FORMS):
-            jobs.append(lambda: chains.follow_chains(chains.session_steps(rules)))
-        lookups = side_by_side(rules.sparkSession, operator.call, jobs)
+        resolved = chains.follow_chains(chains.session_steps(rules).unionByName(chains.record_steps(rules)))
+        excluded = f"map_contains_key(chain.patch, '{chains.EXCLUDED}') AS excluded"
+
+        def by(form: Form, key: str, *columns: str) -> DataFrame:
+            own = resolved.where(f"form = {literal(form.name)} AND key_column = '{key}'")
+            return own.selectExpr(f"key AS {key}", *columns)
+
         return {
-            form: cls(form, *(table.where(f"form = {literal(form.name)}").drop("form") for table in lookups))
+            form: cls(form, by(form, "uniqueid", "chain.patch", excluded), by(form, "session_id", "chain"))
             for form in forms
         }
 
@@ -67,20 +67,3 @@ class Corrections:
                 for column in columns
             )
         )
-
-
-def _record_patches(rules: DataFrame) -> DataFrame:
-    """Per form and ``uniqueid``, whether it is ``excluded`` and the ``patch`` with the last value of each field."""
-    fixes = rules.where("kind IN ('record', 'exclusion')").selectExpr(
-        "form",
-        "uniqueid",
-        "rule_id",
-        "kind = 'exclusion' AS excluded",
-        "posexplode_outer(filter(correct_fields, fix -> kind = 'record' AND fix.field IS NOT NULL)) AS (place, fix)",
-    )
-    return (
-        fixes.groupBy("form", "uniqueid", "fix.field")
-        .agg(F.expr("max_by(fix, struct(rule_id, place)) AS fix"), F.expr("bool_or(excluded) AS excluded"))
-        .groupBy("form", "uniqueid")
-        .agg(F.expr("map_from_entries(collect_list(fix)) AS patch"), F.expr("bool_or(excluded) AS excluded"))
-    )

@@ -102,7 +102,7 @@ def verify_physical_keys(silver: Mapping[Form, DataFrame], rules: DataFrame) ->
     moved = rules.where("kind = 'record' AND array_contains(correct_fields.field, 'clocation')")
     repeated = repeated_keys(keys, keys.columns).withColumn("located", F.isnotnull("clocation"))
     unexcused = not_matching(repeated, moved.withColumn("located", F.lit(True)), ["form", "uniqueid", "located"])
-    if first := unexcused.agg(F.min(F.struct("form", "uniqueid"))).first()[0]:
+    if first := unexcused.orderBy("form", "uniqueid").first():
         raise DuplicateKeyError(f"Silver table {first.form} holds the key of {first.uniqueid!r} more than once.")
 
 

@@ -77,9 +77,9 @@ def session_rule_chains(spark: SparkSession, folder: str) -> DataFrame:
         .where(chains.covers("chain", "origin"))
         .selectExpr(
             "form",
-            "session_id",
+            "key AS session_id",
             "coalesce(origin, 'none') AS start_clocation",
-            "IF(chain.rules_applied = 0, session_id, chain.patch['session_id']) AS final_session_id",
+            "IF(chain.rules_applied = 0, key, chain.patch['session_id']) AS final_session_id",
             f"IF({chains.HAS_LOCATION}, {chains.location_after('chain.patch', 'origin')}, NULL) AS final_clocation",
             "chain.rules_applied",
         )

@@ -14,11 +14,23 @@ from nightcatch.cleaning import chains
 from nightcatch.cleaning.accounting import rule_effects
 from nightcatch.cleaning.corrections import Corrections
 from nightcatch.cleaning.layer import DuplicateKeyError, rebuild_silver, update_silver, verify_physical_keys
+from nightcatch.cleaning.queries import silver_collection
 from nightcatch.cleaning.silver import clean, cleaned
 from nightcatch.forms import ASSAY, COLLECTION, FORMS, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.plain_sql import statements
-from nightcatch.sources.study import Study
-from tests.support import LOADED_AT, assert_matches_sql, numbered, records, rule, rule_table, values, write_study
+from nightcatch.sources.study import RULES_SCHEMA, Study
+from tests.support import (
+    LOADED_AT,
+    assert_matches_sql,
+    frame,
+    jobs_run,
+    numbered,
+    records,
+    rule,
+    rule_table,
+    values,
+    write_study,
+)
 
 LATER = LOADED_AT + timedelta(1)
 SILVER_SQL = {
@@ -95,7 +107,7 @@ def test_swaps_backward_chains_and_moved_locations(spark):
 def test_a_long_chain_is_followed_to_its_end(spark):
     rules = rule_table(spark, *(rename(HOUSEHOLD, f"s{link}", f"s{link + 1}") for link in range(300)))
     ends = chains.follow_chains(chains.session_steps(rules))
-    assert values(ends, "session_id", "chain.patch.session_id", "chain.rules_applied") == sorted(
+    assert values(ends, "key", "chain.patch.session_id", "chain.rules_applied") == sorted(
         (f"s{link}", "s300", 300 - link) for link in range(300)
     )
     raw = records(spark, HOUSEHOLD, {"session_id": "s0"}, {"session_id": "s0"}, {"session_id": "s200"})
@@ -229,6 +241,48 @@ def test_tangled_rules_equal_applying_them_one_by_one(spark):
     assert values(effects, "rule_id", "matched_rows") == list(enumerate(matched, start=1))
 
 
+def test_rules_of_all_kinds_find_their_successors_across_blocks_of_ids(spark):
+    draw, names = random.Random(3), list("abcde")
+
+    def any_rule(number: int) -> dict:
+        fixes = {draw.choice(["numpeople", "hhid", "session_id"]): draw.choice([None, str(number)])}
+        if number % 2:
+            return rule("record", HOUSEHOLD, fixes, uniqueid=draw.choice(names))
+        return rename(HOUSEHOLD, *draw.choices(names, k=2), fixes={"mrccode": str(number)})
+
+    ids = sorted(draw.sample(range(-10 << chains.BLOCK_BITS, 10 << chains.BLOCK_BITS), 70))
+    rules = [any_rule(number) | {"rule_id": rule_id} for number, rule_id in enumerate(ids)]
+    corrections = Corrections.of(HOUSEHOLD, frame(spark, RULES_SCHEMA, *rules))
+    # Ids and sessions have the same names, and must not be mistaken for each other.
+    rows = [{"uniqueid": name, "session_id": name, "mrccode": "", "numpeople": "", "hhid": ""} for name in names]
+    found = records(spark, HOUSEHOLD, *rows)
+    for key, step in (("session_id", corrections.rename_sessions), ("uniqueid", corrections.fix_records)):
+        for entry in filter(lambda entry: entry.get(key), rules):
+            for row in [row for row in rows if row[key] == entry[key]]:
+                row["session_id"] = entry.get("correct_session_id", row["session_id"])
+                row.update((fix["field"], fix["value"]) for fix in entry["correct_fields"])
+        found = step(found)
+        assert values(found, *rows[0]) == [tuple(row.values()) for row in rows]
+
+
+def test_only_an_exclusion_excludes_and_it_sets_no_field(spark):
+    rules = [
+        rule("record", ASSAY, {"excluded": "true", "uniqueid": "b"}, uniqueid="a"),
+        rule("exclusion", ASSAY, {"numdead": "9"}, uniqueid="b"),
+        rule("record", ASSAY, {"excluded": None, "numkd": "1"}, uniqueid="b"),
+        rule("exclusion", ASSAY, uniqueid=None),
+    ]
+    rows = records(spark, ASSAY, *({"uniqueid": name} for name in (None, "a", "b")))
+    fixed = Corrections.of(ASSAY, rule_table(spark, *rules)).fix_records(rows)
+    assert values(fixed, "uniqueid", "excluded", "numdead", "numkd") == [
+        (None, False, None, None), ("a", False, None, None), ("b", True, None, "1")
+    ]
+
+
+def test_a_form_is_cleaned_stored_and_read_back_in_a_dozen_jobs(spark, sample):
+    assert jobs_run(spark, lambda: silver_collection(spark, sample).collect()) <= 12
+
+
 def test_rules_can_be_kept_as_json(spark, tmp_path):
     folder = write_study(tmp_path, ento_mosquito=[{"uniqueid": "a"}, {"uniqueid": "b"}])
     listed = numbered(rule("exclusion", MOSQUITO, uniqueid="a"), rule("record", MOSQUITO, {"chour": 4}, uniqueid="b"))
