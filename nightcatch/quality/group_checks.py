@@ -19,7 +19,7 @@ from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import in_varying_groups, lookup, repeated_keys, sharing_a_key
 from nightcatch.quality.outliers import PEERS, catches_of, outlying_counts
 from nightcatch.quality.scope import Flags, Scope, flag, person_sessions
-from nightcatch.sources.workspace import materialize
+from nightcatch.sources.workspace import materialize_measured
 
 # An archive that contributes at most this many collections suggests a tablet that is hardly used or not syncing.
 LOW_VOLUME_RECORDS = 2
@@ -55,12 +55,14 @@ def duplicate_keys(scope: Scope) -> list[Flags]:
     """
     key = ["form", "check_name", "key"]
     keyed = {form: _with_keys(scope, form) for form in _UNIQUE_KEYS}
-    repeated = materialize(repeated_keys(union_all(rows.select(*key) for rows in keyed.values()), key))
-    (affected,) = repeated.agg(F.collect_set("form")).first()
+    repeated, repeats = materialize_measured(
+        repeated_keys(union_all(rows.select(*key) for rows in keyed.values()), key),
+        *(f"count_if(form = {literal(form.name)})" for form in keyed),
+    )
     flags = []
-    for form, rows in keyed.items():
-        twins = lookup(rows, repeated, key, "left_semi") if form.name in affected else rows.limit(0)
-        if form is PERSON and form.name in affected:
+    for (form, rows), affected in zip(keyed.items(), repeats):
+        twins = lookup(rows, repeated, key, "left_semi") if affected else rows.limit(0)
+        if form is PERSON and affected:
             # Only persons whose id repeats anywhere can repeat within a site, so only they are led to their sites.
             placed = lookup(twins, scope.route(PERSON).sites, ["session_id"], "inner")
             twins = sharing_a_key(placed, ["mrccode", "uniqueid"])
@@ -82,19 +84,28 @@ def _with_keys(scope: Scope, form: Form) -> DataFrame:
 
 
 def sparse_columns(scope: Scope) -> list[Flags]:
-    """Columns that are null in more than half of a site's records."""
-    flags = []
-    for form in (COLLECTION, MOSQUITO, HOUSEHOLD):
-        filled = ", ".join(f"{literal(column)}, count({column})" for column in scope.rows(form).columns)
-        sparse = (
-            scope.rows(form)
-            .groupBy("mrccode")
-            .agg(F.expr("count(*) AS records"), F.expr(f"map({filled}) AS filled_per_column"))
-            .selectExpr("mrccode", "records", "explode(filled_per_column) AS (field, filled)")
-            .where("2 * filled < records")
-        )
-        flags.append(flag(form, sparse, scope.route(form), check_name="'sparse_column'", weight="records - filled"))
-    return flags
+    """Columns that are null in more than half of a site's records.
+
+    A record becomes one bit per column, so that all forms are counted in one aggregation.
+    """
+    columns = {form: scope.rows(form).columns for form in (COLLECTION, MOSQUITO, HOUSEHOLD)}
+
+    def gaps(form: Form) -> DataFrame:
+        bits = " + ".join(f"nvl2({column}, 0L, {1 << place}L)" for place, column in enumerate(columns[form]))
+        return scope.rows(form).selectExpr(f"{literal(form.name)} AS form", "mrccode", f"{bits} AS gaps")
+
+    counts = ", ".join(f"sum(bit_get(gaps, {place}))" for place in range(max(map(len, columns.values()))))
+    names = ", ".join(f"{literal(form.name)}, array({', '.join(map(literal, own))})" for form, own in columns.items())
+    sparse = (
+        union_all(map(gaps, columns))
+        .groupBy("form", "mrccode")
+        .agg(F.expr("count(*) AS records"), F.expr(f"array({counts}) AS gaps"))
+        .selectExpr("form", "mrccode", "records", "posexplode(gaps) AS (place, weight)")
+        .where("2 * weight > records")
+    )
+    # The route of mosquitoes leads to every site of the other two forms.
+    issue = {"form": "form", "check_name": "'sparse_column'", "field": f"map({names})[form][place]"}
+    return [flag(MOSQUITO, sparse, scope.route(MOSQUITO), **issue)]
 
 
 def low_volume_files(scope: Scope) -> list[Flags]:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from nightcatch.forms import ASPIRATION, ASSAY, ASSAY_SITE, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON
 from nightcatch.functions.text import number, truncated
-from nightcatch.operators.lookups import lookup, not_matching
+from nightcatch.operators.lookups import lookup
 from nightcatch.quality.scope import (
     Flags,
-    Route,
     Scope,
     collection_sessions,
     flag,
+    household_sessions,
     mosquito_sessions,
     person_sessions,
     through_households,
@@ -41,7 +41,7 @@ def site_codes(scope: Scope) -> list[Flags]:
     flags = []
     for form in (COLLECTION, HOUSEHOLD):
         coded = scope.rows(form).withColumn("code", number("mrccode")).where("code IS NOT NULL")
-        unknown = not_matching(coded, enrolled, ["code"])
+        unknown = lookup(coded, enrolled, ["code"], "left_anti")
         flags.append(flag(form, unknown, check_name="'invalid_mrccode'", field="'mrccode'", value="mrccode"))
     return flags
 
@@ -53,18 +53,19 @@ def orphans(scope: Scope) -> list[Flags]:
         flag(
             MOSQUITO,
             _without_parent(mosquitoes, sessions, "session_id", ["mrccode"]),
-            Route("mrccode", sessions.select("mrccode").distinct()),
+            scope.route(MOSQUITO).where("collects"),
             check_name="'orphan_mosquito'",
             field="'session_id'",
             value="session_id",
         )
     ]
-    for form, children, parent, key, check_name in (
-        (ASSAY, scope.condensed(ASSAY, "site_id"), ASSAY_SITE, "site_id", "orphan_assay"),
-        (PERSON, scope.summary(person_sessions), HOUSEHOLD, "session_id", "orphan_hbo_person"),
+    test_sites = scope.silver[ASSAY_SITE].select("site_id").distinct()
+    persons, nights = scope.summary(person_sessions), scope.summary(household_sessions)
+    for form, children, parent, parents, key, check_name in (
+        (ASSAY, scope.rows(ASSAY), ASSAY_SITE, test_sites, "site_id", "orphan_assay"),
+        (PERSON, persons, HOUSEHOLD, nights, "session_id", "orphan_hbo_person"),
     ):
-        parents = scope.silver[parent]
-        lost = _without_parent(children, parents, key).where(parents.exists())
+        lost = _without_parent(children, parents, key).where(scope.has_rows(parent))
         flags.append(flag(form, lost, check_name=f"'{check_name}'", field=f"'{key}'", value=key))
     return flags
 
@@ -115,7 +116,7 @@ def household_vs_persons(scope: Scope) -> list[Flags]:
         flag(
             PERSON,
             scope.summary(person_sessions).where("under_net > 0"),
-            through_households(scope.rows(HOUSEHOLD).where(number("numhangbednets") == 0)),
+            scope.route(PERSON).where("netless"),
             check_name="'under_net_no_bednets'",
             field="'numhangbednets'",
             weight="under_net",
@@ -136,5 +137,6 @@ def _miscounted_nights(scope: Scope) -> DataFrame:
 
 
 def _without_parent(children: DataFrame, parents: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """The children whose key none of ``parents`` has. These must be reduced to a row per key and site already."""
     sought = children.selectExpr("*", f"coalesce({key}, '') AS parent_key")
-    return not_matching(sought, parents.withColumnRenamed(key, "parent_key"), [*within, "parent_key"])
+    return lookup(sought, parents.selectExpr(*within, f"{key} AS parent_key"), [*within, "parent_key"], "left_anti")

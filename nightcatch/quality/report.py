@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightcatch.forms import ASSAY, COLLECTION, HOUSEHOLD, LOCATION_NAMES
+from nightcatch.forms import ASSAY, COLLECTION, FORMS_BY_NAME, HOUSEHOLD, LOCATION_NAMES
 from nightcatch.functions.text import labelled, number, trimmed, truncated
 from nightcatch.operators.frames import empty
 from nightcatch.operators.lists import joined_lists
@@ -53,21 +53,23 @@ def record_checks(scope: Scope) -> list[Flags]:
     return row_checks.apply_rules(scope, row_checks.all_rules(scope.protocol))
 
 
-ALL_CHECKS = (
-    record_checks,
-    group_checks.duplicate_keys,
-    link_checks.household_vs_persons,
-    link_checks.orphans,
-    link_checks.parent_attributes,
-    link_checks.child_counts,
-    link_checks.site_codes,
-    group_checks.person_numbering,
-    group_checks.count_outliers,
-    group_checks.sparse_columns,
-    group_checks.sleeprooms_vary,
-    group_checks.missing_nights,
-    group_checks.low_volume_files,
-)
+def _grouped_checks(outliers: Family = group_checks.count_outliers, of_persons: Sequence[Family] = ()) -> list[Family]:
+    """Every check, in groups that read the same tables. A group is one plan, and so shares its shuffles and lookups."""
+
+    def together(*families: Family) -> Family:
+        return lambda scope: [flags for family in families for flags in family(scope)]
+
+    return [
+        record_checks,
+        group_checks.duplicate_keys,
+        together(link_checks.household_vs_persons, group_checks.person_numbering, *of_persons),
+        together(link_checks.orphans, link_checks.parent_attributes, link_checks.child_counts),
+        together(outliers, group_checks.missing_nights, group_checks.low_volume_files),
+        together(group_checks.sparse_columns, group_checks.sleeprooms_vary, link_checks.site_codes),
+    ]
+
+
+ALL_CHECKS = _grouped_checks()
 
 
 def all_findings(
@@ -75,7 +77,7 @@ def all_findings(
 ) -> DataFrame:
     """The stored findings of every check.
 
-    What several checks need is summarized once. Then they run as jobs of their own, which keeps each plan small.
+    What several checks need is summarized once. Then each group runs on its own, which keeps the plans small.
     """
     spark, scope = scope.enrolled.sparkSession, replace(scope, details=details).with_stored_summaries()
 
@@ -91,14 +93,14 @@ def report_findings(scope: Scope) -> DataFrame:
     def unnamed_outliers(scope: Scope) -> list[Flags]:
         return group_checks.count_outliers(replace(scope, details=()))
 
-    checks = [unnamed_outliers if check is group_checks.count_outliers else check for check in ALL_CHECKS]
-    return all_findings(scope, tuple(LISTS), [*checks, link_checks.persons_of_miscounted_nights])
+    return all_findings(scope, checks=_grouped_checks(unnamed_outliers, [link_checks.persons_of_miscounted_nights]))
 
 
 def silver_findings(silver: Version, sites: DataFrame, protocol: Protocol) -> DataFrame:
     """The :func:`report_findings` of a stored layer. Without collections, tests and household nights there are none."""
-    if any(silver.sizes(form.name for form in (COLLECTION, ASSAY, HOUSEHOLD)).values()):
-        return report_findings(Scope(silver.forms(), sites, protocol))
+    sizes = silver.sizes(FORMS_BY_NAME)
+    if any(sizes.get(form.name) for form in (COLLECTION, ASSAY, HOUSEHOLD)):
+        return report_findings(Scope(silver.forms(), sites, protocol, sizes=sizes))
     return empty(silver.spark, StructType.fromDDL(" string, ".join([*ISSUE, *LISTS, "weight bigint"])))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nightcatch.forms import ASPIRATION, COLLECTION, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.functions import hours
 from nightcatch.functions.aggregates import smallest
-from nightcatch.functions.text import literal
+from nightcatch.functions.text import literal, number
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import lookup
 from nightcatch.protocol import Protocol
@@ -38,6 +38,10 @@ class Route:
     key: str
     sites: DataFrame
 
+    def where(self, condition: str) -> Route:
+        """The route to those of its sites for which a SQL condition holds."""
+        return Route(self.key, self.sites.where(condition))
+
 
 @dataclass(frozen=True)
 class Flags:
@@ -45,13 +49,15 @@ class Flags:
 
     Attributes:
         route: How the rows find their sites. Without one, their ``mrccode`` is final.
+        summed: Whether the rows stem from a summary, and so need no shuffle before they take their route.
     """
 
     rows: DataFrame
     route: Route | None = None
+    summed: bool = False
 
 
-def flag(form: Form, rows: DataFrame, route: Route | None = None, **columns: str) -> Flags:
+def flag(form: Form, /, rows: DataFrame, route: Route | None = None, **columns: str) -> Flags:
     """Flag all of ``rows``.
 
     Args:
@@ -67,7 +73,8 @@ def flag(form: Form, rows: DataFrame, route: Route | None = None, **columns: str
         return columns.get(name) or (own if own in present else absent.get(name, "NULL"))
 
     texts = (f"CAST({source(name)} AS STRING) AS {name}" for name in ISSUE + DETAILS)
-    return Flags(rows.selectExpr(*texts, f"CAST({source('weight')} AS BIGINT) AS weight"), route)
+    flagged = rows.selectExpr(*texts, f"CAST({source('weight')} AS BIGINT) AS weight")
+    return Flags(flagged, route, summed="weight" in {*present, *columns})
 
 
 def findings(flags: Iterable[Flags], details: Sequence[str] = ()) -> DataFrame:
@@ -79,13 +86,16 @@ def findings(flags: Iterable[Flags], details: Sequence[str] = ()) -> DataFrame:
     kept = [*ISSUE, *details]
     by_route = defaultdict(list)
     for part in flags:
-        by_route[part.route].append(part.rows)
+        by_route[part.route, part.summed].append(part.rows)
     placed = []
-    for route, parts in by_route.items():
+    for (route, summed), parts in by_route.items():
         rows = union_all(parts)
-        if route:
+        if route and not summed:
             grain = dict.fromkeys([route.key, *(column for column in kept if column != "mrccode")])
-            rows = lookup(rows.groupBy(*grain).agg(F.sum("weight").alias("weight")), route.sites, [route.key], "inner")
+            rows = rows.groupBy(*grain).agg(F.sum("weight").alias("weight"))
+        if route:
+            own = rows if route.key == "mrccode" else rows.drop("mrccode")
+            rows = lookup(own, route.sites, [route.key], "inner")
         placed.append(rows.select(*kept, "weight"))
     return union_all(placed)
 
@@ -97,6 +107,7 @@ class Scope:
     Attributes:
         details: Which of the ``DETAILS`` the findings must keep. The fewer, the further rows can be condensed.
         stored: The ``SUMMARIES`` that have been computed already.
+        sizes: The rows of those forms whose number is known, by name.
     """
 
     silver: Mapping[Form, DataFrame]
@@ -104,6 +115,11 @@ class Scope:
     protocol: Protocol
     details: Sequence[str] = ()
     stored: Mapping[Summary, DataFrame] = field(default_factory=dict)
+    sizes: Mapping[str, int] = field(default_factory=dict)
+
+    def has_rows(self, form: Form) -> Column:
+        """Whether any record of a form has arrived. It takes a job only if the form's size is unknown."""
+        return F.lit(self.sizes[form.name] > 0) if form.name in self.sizes else self.silver[form].exists()
 
     def summary(self, summarize: Summary) -> DataFrame:
         """One of the ``SUMMARIES``."""
@@ -130,7 +146,10 @@ class Scope:
         return self.rows(form).groupBy(*grain).agg(*(total.alias(name) for name, total in totals.items()))
 
     def route(self, form: Form) -> Route | None:
-        """How the rows of a form find their sites."""
+        """How the rows of a form find their sites.
+
+        A mosquito's route tells whether the site ``collects``, and a person's whether the night there is ``netless``.
+        """
         if form is MOSQUITO:
             return self._by_code
         if form is PERSON:
@@ -160,7 +179,7 @@ class Scope:
 
     @cached_property
     def _by_household(self) -> Route:
-        return Route("session_id", self.summary(_household_sites))
+        return Route("session_id", self.summary(household_sessions)).where("mrccode IS NOT NULL")
 
 
 def through_households(households: DataFrame) -> Route:
@@ -191,16 +210,22 @@ def person_sessions(scope: Scope) -> DataFrame:
     return scope.condensed(PERSON, "session_id", *shown, under_net=under_net)
 
 
-def _site_codes(scope: Scope) -> DataFrame:
-    return union_all(scope.rows(form).select("mrccode") for form in (COLLECTION, HOUSEHOLD)).distinct()
+def household_sessions(scope: Scope) -> DataFrame:
+    """Each session with a household night, once per site code or null, and whether such a night is ``netless``."""
+    netless = F.bool_or(number("numhangbednets") == 0).alias("netless")
+    return scope.silver[HOUSEHOLD].groupBy("session_id", "mrccode").agg(netless)
 
 
-def _household_sites(scope: Scope) -> DataFrame:
-    return through_households(scope.rows(HOUSEHOLD)).sites
+def _site_codes(scope: Scope) -> DataFrame:
+    codes = union_all(
+        scope.rows(form).select("mrccode", F.lit(form is COLLECTION).alias("collects"))
+        for form in (COLLECTION, HOUSEHOLD)
+    )
+    return codes.groupBy("mrccode").agg(F.bool_or("collects").alias("collects"))
 
 
 def _column_of(form: Form, detail: str) -> str:
     return form.date_column if detail == "date" else detail
 
 
-SUMMARIES = (mosquito_sessions, person_sessions, collection_sessions, _site_codes, _household_sites)
+SUMMARIES = (mosquito_sessions, person_sessions, collection_sessions, household_sessions, _site_codes)
