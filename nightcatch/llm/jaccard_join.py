@@ -2,8 +2,8 @@
 
 The MinHash values of a candidate pair are compared a few at a time. Under a uniform prior, ``m`` agreements among
 ``n`` values make the similarity Beta(m + 1, n - m + 1) distributed. A pair is dropped as soon as its posterior
-probability of reaching the threshold falls below a tolerance. The pairs that last are verified exactly, so no link is
-false.
+probability of reaching the threshold falls below a tolerance. Only the pairs that last are intersected, exactly, so no
+link is false.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from nightcatch.llm.near_duplicates import PART_BYTES, SIMILARITY, class_leaders
 
 TOLERANCE = 1e-6
 _VALUES_PER_STEP = 32
-_PAIRS_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE = 1 << 12
 
 
 class BayesianPruning:
@@ -35,14 +35,15 @@ class BayesianPruning:
     def __call__(self, signatures: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """The indices of the pairs of rows ``one`` and ``other`` that last through all values."""
         lasting = [np.zeros(0, np.int64)]
+        steps = list(map(np.ascontiguousarray, np.hsplit(signatures, list(self.least_agreements))))
         for first in range(0, len(one), _PAIRS_AT_ONCE):
             alive = np.arange(first, min(first + _PAIRS_AT_ONCE, len(one)))
-            agreements, seen = np.zeros(len(alive), np.int64), 0
-            for compared, least in self.least_agreements.items():
-                step = signatures[:, seen:compared]
-                agreements += np.count_nonzero(step[one[alive]] == step[other[alive]], axis=1)
+            agreements = np.zeros(len(alive), np.int64)
+            for step, least in zip(steps, self.least_agreements.values()):
+                agreeing = step.take(one[alive], axis=0) == step.take(other[alive], axis=0)
+                agreements += np.einsum("ij->i", agreeing.view(np.uint8))
                 probable = agreements >= least
-                alive, agreements, seen = alive[probable], agreements[probable], compared
+                alive, agreements = alive[probable], agreements[probable]
             lasting.append(alive)
         return np.concatenate(lasting)
 

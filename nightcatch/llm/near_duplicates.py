@@ -4,8 +4,8 @@ No pair of documents ever becomes a row:
 
 1. Documents with the same shingles are one *node*, however many they are.
 2. Nodes that agree on a band share a bucket, which is named after its smallest node. Buckets of the same name form a
-   *neighbourhood*, so a text travels to a few neighbourhoods rather than to each of its buckets. A pair belongs to the
-   neighbourhood of the first band on which it agrees, and is verified there only.
+   *neighbourhood*, so a text travels to a few neighbourhoods rather than to each of its buckets. A pair is verified in
+   one of them only: in the first of both nodes, if that is the same, or else in that of the first band they agree on.
 3. :mod:`nightcatch.llm.neighbourhoods` settles by exact bounds what it can of a large neighbourhood, and cuts the rest
    into *tiles* that one task can hold.
 4. A tile reports for each node its number of links and the smallest node that it is connected to.
@@ -54,7 +54,7 @@ def near_duplicate_classes(
 
     A null text is empty, and empty texts are copies of each other. Every row is a document: repeated rows are copies,
     and rows that share only their ``doc_id`` are judged apart. A null ``doc_id`` comes last. Other columns are left
-    out. An empty table gives an empty result.
+    out. An empty table gives an empty result. A text is read whole, so it must fit into a worker's memory.
 
     Args:
         prune: A test that spares candidates their verification.
@@ -155,10 +155,12 @@ def _verify(tile: pa.Table, threshold: float, family: MinHash, prune: Pruning |
         promising = prune(signatures, one, other)
         one, other = one[promising], other[promising]
     if len(one):
-        (lefts, row), (rights, column) = np.unique(one, return_inverse=True), np.unique(other, return_inverse=True)
-        left, right = family.shingles(tile["text"].take(lefts)), family.shingles(tile["text"].take(rights))
-        shared = intersection_sizes(left, right)[row, column]
-        linked = shared / (left[1][row] + right[1][column] - shared) >= threshold
+        needed = np.zeros(len(tile), bool)
+        needed[one] = needed[other] = True
+        (shingles, sizes), place = family.shingles(tile["text"].filter(needed)), np.cumsum(needed) - 1
+        left, right = place[one], place[other]
+        shared = intersection_sizes(shingles, sizes, left, right)
+        linked = shared / (sizes[left] + sizes[right] - shared) >= threshold
         one, other = one[linked], other[linked]
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = (np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))).astype(np.int64)
@@ -167,15 +169,17 @@ def _verify(tile: pa.Table, threshold: float, family: MinHash, prune: Pruning |
 
 
 def _candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the tile's pairs whose first common bucket is in its neighbourhood, and whose hubs differ."""
+    """The rows of the tile's pairs that share a bucket, belong to its neighbourhood, and have different hubs."""
     home, low, high = (tile[name][0].as_py() for name in ("home", "low", "high"))
-    homes, parts = tile["homes"].chunk(0).flatten().to_numpy().reshape(len(tile), -1), tile["part"].to_numpy()
-    lefts, rights = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-    first_band = (homes[lefts, None] == homes[None, rights]).argmax(axis=2)
-    row, column = np.nonzero((homes[lefts[:, None], first_band] == home) & (homes[rights, first_band] == home))
-    hubs = tile["hub"].to_numpy()
-    once = ((row < column) | (low != high)) & (hubs[lefts[row]] != hubs[rights[column]])
-    return lefts[row[once]], rights[column[once]]
+    homes = tile["homes"].chunk(0).flatten().to_numpy().reshape(len(tile), -1)
+    parts, hubs, first_homes = (tile[name].to_numpy() for name in ("part", "hub", "first_home"))
+    lefts, rights = np.flatnonzero(parts == low)[:, None], np.flatnonzero(parts == high)
+    first_band = (homes[lefts] == homes[rights]).argmax(axis=2)
+    common = homes[lefts, first_band]
+    belongs = np.where(first_homes[lefts] == first_homes[rights], first_homes[rights] == home, common == home)
+    once = (lefts < rights) | (low != high)
+    row, column = np.nonzero((common == homes[rights, first_band]) & belongs & once & (hubs[lefts] != hubs[rights]))
+    return lefts[row, 0], rights[column]
 
 
 def _smallest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

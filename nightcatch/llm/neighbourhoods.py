@@ -7,6 +7,9 @@ out the two kinds of *crowd* that a corpus has:
   *hub* are all linked to each other, and need not meet.
 - Texts that share a passage and little else. A node with too many shingles that no other node of any crowd has is a
   *loner*: it cannot reach the threshold with any of them, and leaves its crowds.
+
+A crowd that neither bound settles, such as pages from one template, fills several neighbourhoods with nearly the same
+nodes. Those whose *first home*, the neighbourhood with the smallest name, is the same meet there and nowhere else.
 """
 
 from __future__ import annotations
@@ -42,7 +45,8 @@ class Neighbourhoods:
     def __init__(self, members: DataFrame, family: MinHash, part_bytes: int):
         self._family, self._part_bytes = family, part_bytes
         weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
-        self._members = materialize(members.withColumn("weight", weight))
+        first_home = F.array_min(F.filter("homes", lambda home: home >= 0))
+        self._members = materialize(members.withColumns({"weight": weight, "first_home": first_home}))
         sizes = _visits(self._members).groupBy("home").agg(F.ceil(F.sum("weight") / part_bytes).alias("parts"))
         self._crowds = materialize(sizes.where(F.col("parts") >= _CROWD_PARTS))
 
@@ -79,39 +83,45 @@ class Neighbourhoods:
     def tiles(self, hubs: DataFrame, loners: DataFrame) -> DataFrame:
         """Each member with its ``hub`` and ``part``, once for each tile (``home``, ``low``, ``high``) that needs it.
 
-        A node without a hub gets a negative one of its own. The nodes of a neighbourhood's heaviest hub are its core,
-        whose parts come last and meet only the other parts.
+        A node without a hub gets a negative one of its own. Nodes with the same hub need not meet, nor need those with
+        the same first home elsewhere. The heaviest such *circle* of a neighbourhood is its core, whose parts come last
+        and meet only the other parts.
         """
+        hub_circle, home_circle = "struct(true AS of_hub, hub AS name)", "struct(false AS of_hub, first_home AS name)"
         visits = (
             _visits(self._members.join(hubs.select("node", "hub"), "node", "left"))
             .join(loners.withColumn("loner", F.lit(True)), "node", "left")
             .join(self._crowds, "home", "left")
             .where("loner IS NULL OR parts IS NULL")
             .withColumn("hub", F.expr("coalesce(hub, -1 - node)"))
+            .withColumn("circles", F.expr(f"slice(array({hub_circle}, {home_circle}), 1, IF(first_home < home, 2, 1))"))
             .drop("size", "loner", "parts")
         )
-        part = "IF(hub = core, other_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), other_parts))"
+        part = "IF(in_core, other_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), other_parts))"
         return (
             visits.join(materialize(self._layouts(visits)), "home", "left")
             .fillna({"core_parts": 0, "other_parts": 1})
             .where("other_parts > 0")
+            .withColumn("in_core", F.array_contains("circles", F.col("core")))
             .withColumn("part", F.expr(part))
-            .withColumn("met", F.expr("explode(sequence(0L, other_parts + IF(hub = core, 0, core_parts) - 1))"))
+            .withColumn("met", F.expr("explode(sequence(0L, other_parts + IF(in_core, 0, core_parts) - 1))"))
             .withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
-            .drop("weight", "core", "core_parts", "other_parts", "met")
+            .drop("weight", "circles", "in_core", "core", "core_parts", "other_parts", "met")
         )
 
     def _layouts(self, visits: DataFrame) -> DataFrame:
-        """For the neighbourhoods of more than one part, the hub of the ``core`` and the numbers of parts."""
+        """For the neighbourhoods of more than one part, the circle that is the ``core`` and the numbers of parts."""
+        each_node_once = F.expr("sum(weight) FILTER (WHERE circle.of_hub) AS weight")
         return (
-            visits.groupBy("home", "hub")
+            visits.select("home", F.explode("circles").alias("circle"), "weight")
+            .groupBy("home", "circle")
             .agg(F.sum("weight").alias("weight"))
             .groupBy("home")
-            .agg(F.max(F.struct("weight", "hub")).alias("heaviest"), F.sum("weight").alias("weight"))
+            .agg(F.max(F.struct("weight", "circle")).alias("heaviest"), each_node_once)
             .where(F.col("weight") > self._part_bytes)
             .selectExpr(
                 "home",
-                "heaviest.hub AS core",
+                "heaviest.circle AS core",
                 f"ceil(heaviest.weight / {self._part_bytes}) AS core_parts",
                 f"ceil((weight - heaviest.weight) / {self._part_bytes}) AS other_parts",
             )

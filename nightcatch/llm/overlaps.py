@@ -1,4 +1,4 @@
-"""Exact sizes of the intersections of some sets with some others, within one task."""
+"""Exact sizes of the intersections of chosen pairs of sets, within one task. No other pair costs anything."""
 
 from __future__ import annotations
 
@@ -6,56 +6,52 @@ import numpy as np
 
 from nightcatch.llm.arrays import bounds_of, find, owners_of, ranges, runs
 
-_PAIRS_AT_ONCE = 1 << 21
-_COLUMNS_AT_ONCE = 1 << 11
-# A matrix product handles about this many pairs in the time that counting takes for one.
-_MATRIX_ADVANTAGE = 512
+_WORDS_AT_ONCE = 1 << 17
+_LOOKUPS_AT_ONCE = 1 << 19
+# An element is common if one in this many sets holds it. That bounds the bitmaps at as many bits per given element.
+_SETS_PER_HOLDER = 256
 
-Sets = tuple[np.ndarray, np.ndarray]
 
+def intersection_sizes(elements: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many elements the sets numbered ``one`` share with those numbered ``other``, pair by pair.
 
-def intersection_sizes(left: Sets, right: Sets) -> np.ndarray:
-    """The matrix of how many elements each left set shares with each right one.
-
-    Elements that many pairs share are counted by a matrix product and the others pair by pair, so that neither a
-    large group of near copies nor many small ones are slow.
+    Common elements are counted in bitmaps and rare ones are looked up, so that neither a large group of near copies
+    nor many small ones are slow. An element of a single set is never read again.
 
     Args:
-        left, right: The distinct elements of each set end to end, and the size of each set.
+        elements, sizes: The distinct elements of each set end to end, and the size of each set.
     """
-    left_owners, left_elements, left_starts, left_counts = _holders(*left)
-    right_owners, right_elements, right_starts, right_counts = _holders(*right)
-    in_left, in_right = find(right_elements, left_elements)
-    left_starts, left_counts = left_starts[in_left], left_counts[in_left]
-    right_starts, right_counts = right_starts[in_right], right_counts[in_right]
-    sizes = np.zeros((len(left[1]), len(right[1])), np.int64)
-    pairs = left_counts * right_counts
-
-    common = np.flatnonzero(pairs * _MATRIX_ADVANTAGE >= sizes.size)
-    for first in range(0, len(common), _COLUMNS_AT_ONCE):
-        some = common[first : first + _COLUMNS_AT_ONCE]
-        rows = _incidence(left_owners, left_starts[some], left_counts[some], sizes.shape[0])
-        columns = _incidence(right_owners, right_starts[some], right_counts[some], sizes.shape[1])
-        sizes += (rows @ columns.T).astype(np.int64)
-
-    rare = np.flatnonzero(pairs * _MATRIX_ADVANTAGE < sizes.size)
-    for first, count in zip(*runs(bounds_of(pairs[rare])[:-1] // _PAIRS_AT_ONCE)):
-        some = rare[first : first + count]
-        element = np.repeat(some, left_counts[some])
-        rows = np.repeat(left_owners[ranges(left_starts[some], left_counts[some])], right_counts[element])
-        columns = right_owners[ranges(right_starts[element], right_counts[element])]
-        sizes += np.bincount(rows * sizes.shape[1] + columns, minlength=sizes.size).reshape(sizes.shape)
-    return sizes
-
-
-def _holders(elements: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sets in the order of their elements; and each distinct element, where its sets start, and their number."""
     order = np.argsort(elements)
-    starts, counts = runs(elements[order])
-    return owners_of(sizes)[order], elements[order[starts]], starts, counts
-
-
-def _incidence(owners: np.ndarray, starts: np.ndarray, counts: np.ndarray, sets: int) -> np.ndarray:
-    holds = np.zeros((sets, len(starts)), np.float32)
-    holds[owners[ranges(starts, counts)], owners_of(counts)] = 1
-    return holds
+    owners, (_, holders) = owners_of(sizes)[order], runs(elements[order])
+    common, shared = holders * _SETS_PER_HOLDER >= len(sizes), np.zeros(len(one), np.int64)
+    for count, chosen in ((_by_bitmaps, (holders > 1) & common), (_by_lookups, (holders > 1) & ~common)):
+        if chosen.any():
+            shared += count(owners[np.repeat(chosen, holders)], owners_of(holders[chosen]), len(sizes), one, other)
+    return shared
+
+
+def _by_bitmaps(owners: np.ndarray, codes: np.ndarray, sets: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The set ``owners[i]`` holds the element ``codes[i]``, and the codes rise from zero."""
+    words = codes[-1] // 64 + 1
+    bitmaps, shared = np.zeros((sets, words), np.uint64), np.empty(len(one), np.int64)
+    np.add.at(bitmaps.ravel(), owners * words + codes // 64, np.uint64(1) << (codes % 64).astype(np.uint64))
+    step = max(1, _WORDS_AT_ONCE // words)
+    for first in range(0, len(one), step):
+        some = slice(first, first + step)
+        shared[some] = np.bitwise_count(bitmaps.take(one[some], axis=0) & bitmaps.take(other[some], axis=0)).sum(axis=1)
+    return shared
+
+
+def _by_lookups(owners: np.ndarray, codes: np.ndarray, sets: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Seek each element of a pair's smaller set in the larger. The arguments are those of :func:`_by_bitmaps`."""
+    width, sizes = codes[-1] + 1, np.bincount(owners, minlength=sets)
+    held, starts, shared = np.sort(owners * width + codes), bounds_of(sizes), np.zeros(len(one), np.int64)
+    smaller = np.where(sizes[one] <= sizes[other], one, other)
+    pairs = np.flatnonzero(sizes[smaller])
+    for first, count in zip(*runs(bounds_of(sizes[smaller[pairs]])[:-1] // _LOOKUPS_AT_ONCE)):
+        some = pairs[first : first + count]
+        asking = smaller[some]
+        asked, pair = one[some] + other[some] - asking, owners_of(sizes[asking])
+        found, _ = find(held, held[ranges(starts[asking], sizes[asking])] + ((asked - asking) * width)[pair])
+        shared[some] = np.bincount(pair[found], minlength=count)
+    return shared

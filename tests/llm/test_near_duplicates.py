@@ -7,11 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from nightcatch.llm import overlaps
 from nightcatch.llm.jaccard_join import BayesianPruning, chances_of_reaching, jaccard_join, without_near_duplicates
 from nightcatch.llm.minhash import MinHash, fingerprinted
 from nightcatch.llm.near_duplicates import near_duplicate_classes
 from nightcatch.llm.neighbourhoods import Neighbourhoods
-from nightcatch.llm.overlaps import intersection_sizes
 from nightcatch.llm.queries import similar_documents
 from nightcatch.llm.words import shingle_hashes
 from tests.llm.texts import (
@@ -88,6 +88,21 @@ def test_a_crowd_keeps_all_its_links_without_meeting_in_full(spark, largest_neig
     assert largest_neighbourhood[0] < 2 * len(rows)
 
 
+def test_pages_of_one_template_meet_once_although_they_fill_several_neighbourhoods(spark, monkeypatch):
+    def watched_tiles(*arguments):
+        dealt = tiles(*arguments)
+        sent.extend(values(dealt.groupBy("home").count(), "count"))
+        return dealt
+
+    draw, tiles, sent = random.Random(9), Neighbourhoods.tiles, []
+    template = invented_words(draw, 300)
+    rows = [(doc_id, edited(draw, template, draw.choice([3, 4, 5]))) for doc_id in range(600)]
+    monkeypatch.setattr(Neighbourhoods, "tiles", watched_tiles)
+    joined = jaccard_join(documents(spark, *rows), part_bytes=40_000)
+    assert_same_rows(joined.select("doc_id", "class_id", "n_links"), brute_force_classes(rows))
+    assert sum(sent) < 1.5 * max(sent)
+
+
 def test_a_text_with_just_enough_shared_shingles_stays_in_its_crowd(spark):
     # The passage has 80 shingles, so 20 further words put a text exactly on the threshold with it, and 21 below.
     passage = [f"p{place}" for place in range(84)]
@@ -132,11 +147,53 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(similarity,
     assert len(kept) == lasting
 
 
-def test_intersections_of_common_and_rare_elements_are_exact():
+def test_intersections_of_common_and_rare_elements_are_exact(monkeypatch):
+    monkeypatch.setattr(overlaps, "_WORDS_AT_ONCE", 1000)
+    monkeypatch.setattr(overlaps, "_LOOKUPS_AT_ONCE", 1000)
     draw = random.Random(1)
-    sets = [{*draw.sample(range(30), 20), *draw.sample(range(30, 3000), 40)} for _ in range(150)]
-    flat = [(np.concatenate([list(own) for own in side]), np.full(len(side), 60)) for side in (sets[:80], sets[80:])]
-    assert intersection_sizes(*flat).tolist() == [[len(one & other) for other in sets[80:]] for one in sets[:80]]
+    sets = [{*draw.sample(range(90), 20), *draw.sample(range(90, 9000), draw.randrange(40))} for _ in range(1500)]
+    pairs = [(one, other) for one in range(80) for other in range(1300, 1500)] + [(5, 5), (1400, 3)]
+    elements, sizes = np.concatenate([list(own) for own in sets]), np.array(list(map(len, sets)))
+    shared = overlaps.intersection_sizes(elements, sizes, *np.transpose(pairs))
+    assert shared.tolist() == [len(sets[one] & sets[other]) for one, other in pairs]
+
+
+def test_a_pruned_pair_is_never_intersected_although_both_its_texts_last_in_others(spark, monkeypatch):
+    def of_close_pairs_only(elements, sizes, one, other):
+        shared = intersect(elements, sizes, one, other)
+        if (shared < 0.7 * sizes[one]).any():
+            raise AssertionError("A distant pair was intersected.")
+        return shared
+
+    draw, intersect = random.Random(4), overlaps.intersection_sizes
+    passage = invented_words(draw, 100)
+    texts = [passage + invented_words(draw, 90) for _ in range(15)]
+    rows = list(enumerate(edited(draw, words, 1) for words in texts for _ in range(2)))
+    monkeypatch.setattr("nightcatch.llm.near_duplicates.intersection_sizes", of_close_pairs_only)
+    joined = jaccard_join(documents(spark, *rows))
+    assert_same_rows(joined.select("doc_id", "class_id", "n_links"), brute_force_classes(rows))
+    with pytest.raises(Exception, match="A distant pair was intersected"):
+        near_duplicate_classes(documents(spark, *rows))
+
+
+def test_signatures_equal_minhash_in_plain_integers(spark):
+    def mixed(value: int) -> int:
+        # The finaliser of SplitMix64.
+        value %= 2**64
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            value = (value ^ value >> shift) * multiplier % 2**64
+        return value ^ value >> 31
+
+    def signature(text: str | None) -> bytes:
+        hashes = shingle_hashes(pa.array([" ".join(shingle) for shingle in shingles_of(text)]), 5)[0].tolist()
+        drawn = [mixed(mixed(family.seed) + place) for place in range(1, 2 * family.size + 1)]
+        minima = (min(((a | 1) * x + b) % 2**64 for x in hashes) for a, b in zip(drawn[::2], drawn[1::2]))
+        return b"".join((least % 2**32).to_bytes(4, "little") for least in minima)
+
+    draw, family = random.Random(6), MinHash(bands=4, seed=9)
+    texts = [None, "", "One", "a b c d e a b c d e", *(" ".join(invented_words(draw, n)) for n in (4, 40_000, 90))]
+    signed = fingerprinted(documents(spark, *enumerate(texts)), "text", family=family)
+    assert values(signed, "doc_id", "text") == list(enumerate(map(signature, texts)))
 
 
 def test_shingle_hashes_see_every_byte_and_never_join_two_texts():
