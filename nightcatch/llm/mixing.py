@@ -61,7 +61,7 @@ def weights_from(table: DataFrame) -> Weighting:
     return lambda sources: lookup(sources, summed, ["source"], nulls_match=True)
 
 
-def plan_mix(docs: DataFrame, weighting: Weighting, recipe: Recipe = Recipe()) -> DataFrame:
+def plan_mix(docs: DataFrame, weighting: Weighting, recipe: Recipe = Recipe(), *, with_text: bool = True) -> DataFrame:
     """Decide how much of each document the mix takes.
 
     The sources share the mix by weight. A target stops at ``max_repeats`` times the size of its source, and the excess
@@ -70,14 +70,21 @@ def plan_mix(docs: DataFrame, weighting: Weighting, recipe: Recipe = Recipe()) -
     except those that have the name of a new one. The plan depends on the rows and the recipe, not on their order. An
     empty table gives an empty plan.
 
+    Args:
+        with_text: Whether to keep ``text``. If not, the texts are read only once and the plan stems from stored sizes.
+
     Returns:
         Each row with its ``size`` in words, its ``source_size``, its source's ``target``, the words ``taken`` from it
         with repeats counted, and ``copies``: how often its middle is taken, for a mix of whole documents.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     lot = F.xxhash64(F.lit(recipe.seed), "source", "doc_id", "text").alias("lot")
-    sized = docs.select("source", "doc_id", size.alias("size"), lot, other_columns(docs, *PLAN_COLUMNS))
-    sizes = materialize(sized.select("source", "size", "lot"))
+    kept = other_columns(docs if with_text else docs.drop("text"), *PLAN_COLUMNS)
+    sized = docs.select("source", "doc_id", size.alias("size"), lot, kept)
+    if with_text:
+        sizes = materialize(sized.select("source", "size", "lot"))
+    else:
+        sized = sizes = materialize(sized)
     lots = sizes.groupBy("lot").agg(F.sum(F.col("size") + 1).alias("words"), F.count("*").alias("copies"))
     overfull = lots.where(f"copies > 1 AND words > {recipe.shard_words}")
     if not overfull.isEmpty():

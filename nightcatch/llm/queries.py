@@ -78,7 +78,8 @@ def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document when the sources weigh 1, 2 and 3 in turn."""
-    plan = plan_mix(read_table(spark, folder, "documents"), weights_in_turn(SOURCE_WEIGHTS))
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    plan = plan_mix(docs, weights_in_turn(SOURCE_WEIGHTS), with_text=False)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

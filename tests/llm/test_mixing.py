@@ -113,3 +113,12 @@ def test_the_corpus_matches_its_sql_and_meets_its_targets(spark, sample):
     plan = source_mix(spark, sample)
     assert_same_rows(plan.select("doc_id", "size", "source_size"), corpus_sql(sample, SOURCE_SIZES))
     assert_meets_targets(plan, slack=2 * Recipe().block_words)
+
+
+def test_a_plan_without_texts_is_the_same_and_counts_no_word_again(spark):
+    rows = [(doc_id, "word " * (doc_id % 23), (None, "a", "b")[doc_id % 3]) for doc_id in range(120)]
+    docs = frame(spark, SOURCED, *rows, (None, None, "a"), *[(7, "one row again and again", "b")] * 60)
+    recipe = Recipe(block_words=4, shard_words=100)
+    slim = plan_mix(docs, IN_TURN, recipe, with_text=False)
+    assert "regexp" not in slim._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(slim, plan_mix(docs, IN_TURN, recipe).drop("text"))
