@@ -34,12 +34,13 @@ class Settings:
             uploads below ``drop_folder``. Each is then picked up apart, and warned of if it has no archive.
         country_code: If given, records that name another country are not loaded.
         incremental: Append new archives to bronze and merge them into silver, instead of rebuilding both.
-        by_site: Arrange silver and stable by site, so that exports and queries for a few sites skip the others.
+        by_site: Arrange silver, stable and the quality results by site, so that jobs for a few sites skip the others.
         transforms: The folder of SQL files that define gold.
         measures: The folder of SQL files that run after the quality report.
         strict: Let gold fail on impossible dates and overflowing integers.
         cast_rejects: Keep the values that typing loses, and their counts, as two more gold tables.
         database: The database of the Spark catalog in which to keep the stable tables, if any.
+        clusters: The ids of the clusters that get reports and bundles (by default all).
         export_nights: How many nights the visit export covers, at ``export_sites`` (by default all).
         export_step: A function that reshapes its mosquito exports, as ``module:name``; see ``exports.steps``.
         zero_fill_nights: The same for the zero-filled export, at ``zero_fill_sites`` (by default aspiration sites).
@@ -61,6 +62,7 @@ class Settings:
     strict: bool = False
     cast_rejects: bool = False
     database: str | None = None
+    clusters: Sequence[str] | None = None
     export_nights: int = 3
     export_sites: Sequence[str] | None = None
     export_step: str = ""
@@ -74,6 +76,8 @@ class Settings:
             raise SettingsError("Each of the communities must be [country, community] or have its drop folder third.")
         if len({tuple(entry[:2]) for entry in entries}) < len(entries):
             raise SettingsError("A community is listed twice.")
+        if isinstance(self.clusters, str) or not all(isinstance(name, str) for name in self.clusters or []):
+            raise SettingsError("The clusters must be a list of cluster ids, each as text.")
 
     @property
     def drop_folders(self) -> list[UploadFolder]:

@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from nightcatch.analysis.nights import NIGHTS_REPORT, household_nights
-from nightcatch.audit.trace import trace_records
+from nightcatch.audit.trace import TRACE_REPORT, trace_records
 from nightcatch.cleaning.displaced import DISPLACED_REPORT, displaced_rows
 from nightcatch.cleaning.layer import rebuild_silver, update_silver
 from nightcatch.exports.deliver import VisitSelection, deliver_gold, deliver_visits
 from nightcatch.exports.steps import Step, zero_filling
 from nightcatch.fieldwork.report import deliver_progress_report
-from nightcatch.forms import FORMS, FORMS_BY_NAME
+from nightcatch.forms import FORMS_BY_NAME
 from nightcatch.gold.layer import rebuild_gold
 from nightcatch.gold.publish import publish
 from nightcatch.ingest.bronze import append_to_bronze, rebuild_bronze
@@ -26,10 +26,9 @@ from nightcatch.ingest.warnings import with_warnings
 from nightcatch.operators.frames import union_all
 from nightcatch.plans.backfill import backfill, change_list
 from nightcatch.plans.settings import Settings
-from nightcatch.quality.clusters import write_cluster_reports, write_detail_bundles
+from nightcatch.quality.by_site import SiteResults
 from nightcatch.quality.history import latest_run, tracked_report
-from nightcatch.quality.report import REPORT_TABLE, all_findings
-from nightcatch.quality.scope import DETAILS, Scope
+from nightcatch.quality.report import REPORT_TABLE
 from nightcatch.sources.deliveries import deliver
 from nightcatch.sources.files import UploadFolder
 from nightcatch.sources.lake import Lake
@@ -131,18 +130,11 @@ class Deployment:
 
     def cluster_reports(self) -> int:
         """Deliver each cluster's part of the stored quality report."""
-        report = self.lake.gold.current().read(REPORT_TABLE)
-        with deliver(self.spark, self.lake.deliveries, f"cluster_reports_{self.protocol.as_of}") as delivery:
-            return _total(write_cluster_reports(delivery, report, self.study.clusters()), "issue_rows")
+        return _total(self._site_results().deliver_reports(self.settings.clusters), "issue_rows")
 
     def cluster_bundles(self) -> int:
         """Deliver to each cluster its issues with the records behind them."""
-        gold, sites = self.lake.gold.current(), self.study.sites()
-        found = all_findings(Scope(self.lake.silver.current().forms(), sites, self.protocol), DETAILS)
-        forms = {form: gold.read(form.name, form.gold_schema) for form in FORMS}
-        with deliver(self.spark, self.lake.deliveries, f"cluster_bundles_{self.protocol.as_of}") as delivery:
-            lines = write_detail_bundles(delivery, found, forms, sites, self.study.clusters())
-        return lines.count()
+        return self._site_results().deliver_bundles(self.settings.clusters).count()
 
     def backfill(self) -> int:
         """Carry edited rules into silver, gold and stable; counts the rows that it adds to the change list."""
@@ -151,18 +143,26 @@ class Deployment:
 
     def displaced_records(self) -> int:
         """Report the records that lost to another of their barcode, session or person number."""
-        displaced = displaced_rows(self.lake.bronze.current().forms(), self.study.rules())
-        return self.lake.keep_report(DISPLACED_REPORT, displaced).count()
+        self.lake.keep_report(DISPLACED_REPORT, displaced_rows(self.lake.bronze.current().forms(), self.study.rules()))
+        return self._reported_rows(DISPLACED_REPORT)
 
     def record_trace(self) -> int:
         """Report what became of every record on the tablets."""
         uploads = union_all(drop.list(self.spark) for drop in self.settings.drop_folders)
-        return trace_records(self.lake, uploads, self.study.rules()).count()
+        trace_records(self.lake, uploads, self.study.rules())
+        return self._reported_rows(TRACE_REPORT)
 
     def household_nights(self) -> int:
         """Report each household's nights, with their catches and residents."""
         table = household_nights(self.lake.silver.current().forms(), self.study.sites())
-        return self.lake.keep_report(NIGHTS_REPORT, table).count()
+        self.lake.keep_report(NIGHTS_REPORT, table)
+        return self._reported_rows(NIGHTS_REPORT)
+
+    def _reported_rows(self, name: str) -> int:
+        return self.lake.reports.current().sizes([name])[name]
+
+    def _site_results(self) -> SiteResults:
+        return SiteResults(self.lake, self.study.sites(), self.study.clusters(), self.protocol)
 
     def _deliver_visits(self, selection: VisitSelection, title: str, step: Step | None) -> int:
         silver, name = self.lake.silver.current(), f"{title}_{self.protocol.as_of}"

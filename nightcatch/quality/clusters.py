@@ -62,9 +62,14 @@ def write_detail_bundles(
     Returns:
         Every line of every bundle: its cluster, section, check and site, and its other cells as a JSON ``record``.
     """
-    affected = with_site_name(found.withColumnRenamed("weight", "record_count"), sites)
-    sections = {"summary": issue_summary(found, sites), "affected_records": affected, **_listings(gold, sites)}
+    sections = finding_sections(found, sites) | listing_sections(gold, sites)
     stored = dict(zip(sections, side_by_side(delivery.spark, materialize, sections.values())))
+    write_sleepers_without_site(delivery, stored)
+    return write_sections(delivery, stored, clusters)
+
+
+def write_sections(delivery: Delivery, stored: Mapping[str, DataFrame], clusters: DataFrame) -> DataFrame:
+    """Write and return the lines of :func:`write_detail_bundles`, from sections that are stored already."""
     lines = []
     for name, rows in stored.items():
         addressed = routed(rows, clusters)
@@ -73,12 +78,23 @@ def write_detail_bundles(
         record = f"to_json(struct({', '.join(rows.drop(*_LINE).columns)})) AS record"
         lines.append(addressed.selectExpr("cluster_id", "supervisor", f"{literal(name)} AS section", *_LINE, record))
     _write_section(delivery, _recipients(stored["summary"], clusters), "'recipients'", ["recipient"])
+    return union_all(lines)
+
+
+def write_sleepers_without_site(delivery: Delivery, stored: Mapping[str, DataFrame]) -> None:
+    """Write the restless sleepers of the stored sections who have no household, and so no cluster."""
     unassigned = stored["net_transitions"].where("mrccode IS NULL")
     delivery.write("net_transitions_without_site.csv", unassigned, for_spreadsheets=True)
-    return union_all(lines)
 
 
-def _listings(gold: Mapping[Form, DataFrame], sites: DataFrame) -> dict[str, DataFrame]:
+def finding_sections(found: DataFrame, sites: DataFrame) -> dict[str, DataFrame]:
+    """The sections of a bundle that stem from the findings: the issues, and the records behind them."""
+    affected = with_site_name(found.withColumnRenamed("weight", "record_count"), sites)
+    return {"summary": issue_summary(found, sites), "affected_records": affected}
+
+
+def listing_sections(gold: Mapping[Form, DataFrame], sites: DataFrame) -> dict[str, DataFrame]:
+    """The sections of a bundle that list the records of one check in full."""
     catches, observations = (gold[COLLECTION], gold[MOSQUITO]), (gold[HOUSEHOLD], gold[PERSON])
     transitions = with_site_name(_one_cell_per_hour(details.net_transitions(*observations)), sites)
     listings = {

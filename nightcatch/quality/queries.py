@@ -20,11 +20,12 @@ from nightcatch.ingest.warnings import upload_warnings
 from nightcatch.operators.frames import union_all
 from nightcatch.protocol import SEASON_2026, Protocol
 from nightcatch.quality import clusters, details, group_checks, link_checks, report, row_checks
+from nightcatch.quality.by_site import SiteResults
 from nightcatch.quality.digest import write_digest
 from nightcatch.quality.outliers import write_outliers
 from nightcatch.quality.report import REPORT_TABLE, all_findings, issue_report, rebuild_report, tally
 from nightcatch.quality.row_checks import apply_rules
-from nightcatch.quality.scope import DETAILS, Scope
+from nightcatch.quality.scope import DETAILS, ISSUE, Scope
 from nightcatch.sources.deliveries import deliver
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Version
@@ -257,6 +258,17 @@ def cluster_detail_bundle(
         return clusters.write_detail_bundles(delivery, found, gold, scope.enrolled, site_clusters)
 
 
+def unrouted_findings(
+    spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = SEASON_2026
+) -> DataFrame:
+    """Check all sites and store the findings by site. Return those that no supervisor is told about, and why not."""
+    study = Study(spark, folder)
+    lake = Lake.over(study, output, by_site=True)
+    rebuild_silver(lake, study.rules())
+    records = SiteResults(lake, study.sites(), study.clusters(), protocol).unrouted_records()
+    return records.groupBy("reason", "site", *ISSUE, *report.LISTS).agg(F.sum("record_count").alias("record_count"))
+
+
 def _scope(spark: SparkSession, folder: str, forms: Iterable[Form], protocol: Protocol = SEASON_2026) -> Scope:
     study = Study(spark, folder)
     return Scope(cleaned_forms(study, *forms), study.sites(), protocol)

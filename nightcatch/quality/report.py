@@ -227,7 +227,7 @@ def drafted_report(
     """
     spark = lake.spark
     with lake.gold.change() as gold:
-        gold.replace(REPORT_TABLE, issue_report(found, sites))
+        gold.replace(REPORT_TABLE, issue_report(found, sites), lake.site_key)
         inputs = {f"gold_{name}": partial(gold.read, name) for name in gold.tables}
         inputs["this_run"] = partial(spark.sql, f"SELECT DATE '{protocol.as_of}' AS as_of")
         tables = {}

@@ -15,8 +15,8 @@ class Lake:
     """Four layers, the archives behind them, what is derived from them, the logs and the deliveries, under one root.
 
     Args:
-        by_site: Arrange silver and stable so that a job for a few sites skips the files of the others. It costs one
-            more shuffle whenever they are written.
+        by_site: Arrange silver, stable and the quality results so that a job for a few sites skips the files of the
+            others. It costs one more shuffle whenever they are written.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, by_site: bool = True):
@@ -30,6 +30,7 @@ class Lake:
         self.warnings = Layer(spark, f"{self.root}/warnings")
         self.by_key = Layer(spark, f"{self.root}/by_key")
         self.issue_history = Layer(spark, f"{self.root}/issue_history")
+        self.site_results = Layer(spark, f"{self.root}/site_results")
         self.changes = Layer(spark, f"{self.root}/changes")
         self.reports = Layer(spark, f"{self.root}/reports")
         self.landing = f"{self.root}/landing"
@@ -43,6 +44,11 @@ class Lake:
         """The layers that a record passes through, in order."""
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold, "stable": self.stable}
 
+    @property
+    def site_key(self) -> str:
+        """What a table with site codes is clustered by, if at all."""
+        return "mrccode" if self.by_site else ""
+
     def keep_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one of the ``reports`` with these rows, and read it back."""
         with self.reports.change() as reports:
