@@ -45,6 +45,7 @@ def approximate_top_k(
     is_query: Column,
     k: int,
     *,
+    is_candidate: Column | bool = True,
     relaxation: float | None = None,
     recall: float = 0.97,
     probes: int = 256,
@@ -59,6 +60,7 @@ def approximate_top_k(
     rows are queries and candidates of their own. Other columns are left out, and an empty table gives an empty result.
 
     Args:
+        is_candidate: Which rows can be found. Only they are indexed.
         relaxation: One for an exact search, and more for a faster one. By default it is the largest that keeps the
             share ``recall`` of the true neighbours of ``probes`` queries, which are found by brute force.
         shard_values: About how many components the vectors of one shard have together.
@@ -70,6 +72,7 @@ def approximate_top_k(
     if k < 1 or (relaxation is not None and relaxation < 1):
         raise ValueError("Both k and the relaxation must be at least one.")
     usable = F.col("vec_id").isNotNull() & finite_vector("vector") & F.exists("vector", lambda value: value != 0)
+    squared_length = "aggregate(vector, 0D, (mass, value) -> mass + double(value) * value)"
     with working_files(vectors.sparkSession) as keep:
         rows, (count, width, mass) = materialize_measured(
             vectors.where(usable).select(
@@ -77,20 +80,32 @@ def approximate_top_k(
                 F.col("vec_id").cast("long"),
                 "vector",
                 is_query.alias("is_query"),
+                F.lit(is_candidate).alias("is_candidate"),
             ),
-            "count(*)",
+            "count_if(is_candidate)",
             "coalesce(max(size(vector)), 1)",
-            "coalesce(max(aggregate(vector, 0D, (mass, value) -> mass + double(value) * value)), 1)",
+            f"coalesce(max(IF(is_candidate, {squared_length}, NULL)), 1)",
         )
         sphere = Sphere(width, math.sqrt(mass))
         sampled = min(_SAMPLED_PER_SHARD * math.ceil(count * width / shard_values), sample_values // width)
-        index = _Index.of(rows, sphere, k, sampled, sampled / max(count, 1), shard_values)
-        queries = rows.where("is_query")
+        index = _Index.of(rows.where("is_candidate"), sphere, k, sampled, sampled / max(count, 1), shard_values)
+        queries = rows.where("is_query").drop("is_query", "is_candidate")
         relaxation = relaxation or index.relaxation_for(_first_by_hash(queries, probes), recall)
         found = index.search(queries, relaxation)
         return keep(found.select("query_id", "rank", "vec_id", "score", F.lit(float(relaxation)).alias("relaxation")))
 
 
+def approximate_matches(queries: DataFrame, vectors: DataFrame, k: int, **options: float) -> DataFrame:
+    """For each row of ``queries``, such as a day's new embeddings, the ``k`` nearest rows found in ``vectors``.
+
+    Queries do not find each other. The two tables' ids are unrelated, so a query can find a row with its own
+    ``vec_id``. Columns, options and the results for odd rows are those of :func:`approximate_top_k`.
+    """
+    asking = queries.selectExpr("vec_id", "vector", "true AS asks")
+    rows = asking.union(vectors.selectExpr("vec_id", "vector", "false"))
+    return approximate_top_k(rows, F.col("asks"), k, is_candidate=~F.col("asks"), **options)
+
+
 @dataclass(frozen=True)
 class Sphere:
     """The unit sphere for vectors of at most ``width`` components, none of them longer than ``longest``."""

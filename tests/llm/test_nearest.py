@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from nightcatch.llm.nearest import ShardSearch, Sphere, approximate_top_k, other_leaves, own_leaf
+from nightcatch.llm.nearest import ShardSearch, Sphere, approximate_matches, approximate_top_k, other_leaves, own_leaf
 from nightcatch.llm.queries import approximate_neighbours
 from nightcatch.llm.tiles import in_tiles
 from tests.llm.texts import with_clashing_columns
@@ -86,6 +86,20 @@ def test_few_rows_give_all_candidates_and_none_give_nothing(spark):
         approximate_top_k(frame(spark, VECTORS), F.lit(True), 20, relaxation=0.5)
 
 
+def test_queries_from_another_table_find_only_the_indexed_rows(spark):
+    known = clustered(600, 8)
+    # Far longer than the indexed rows, so they would be each other's best matches.
+    asked = 50 * known[:40]
+    queries = with_clashing_columns(frame(spark, VECTORS, *enumerate(asked.tolist()), (40, None), (41, [0.0])))
+    vectors = frame(spark, VECTORS, *enumerate(known.tolist()))
+    found = approximate_matches(queries, vectors, 5, relaxation=1, shard_values=800)
+    nearest = np.argsort(-(asked @ known.T))[:, :5]
+    assert (nearest[:, 0] == np.arange(40)).all()
+    expected = [(query, place + 1, vec_id) for (query, place), vec_id in np.ndenumerate(nearest)]
+    assert values(found, "query_id", "rank", "vec_id") == expected
+    assert approximate_matches(queries, frame(spark, VECTORS), 5).isEmpty()
+
+
 def test_a_hot_cell_is_dealt_into_bounded_tiles_in_which_each_pair_meets_once(spark):
     residents = spark.range(900).selectExpr("id", "IF(id < 800, 0, id % 2 + 1) AS cell")
 
