@@ -111,11 +111,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The first sixteen whitened coordinates of every finite embedding, one row each, fitted on the distinct ones.
 
     The embeddings are taken in fixed point. ``n`` is the number of distinct ones, and ``deviation`` a row's exact
-    squared distance from their mean, times ``n`` squared; it is null where that does not fit 64 bits.
+    squared distance from their mean, times ``n`` squared; it is null where that does not fit 64 bits. A component
+    that does not fit them itself is an error.
     """
-    fixed_point = f"transform(embedding, value -> floor({FIXED_POINT_STEPS} * double(value)) + {FIXED_POINT_ZERO})"
+    fixed_point = whitening.in_fixed_point("embedding", FIXED_POINT_STEPS, FIXED_POINT_ZERO)
     finite = read_table(spark, folder, "embeddings").where(finite_vector("embedding"))
-    vectors = finite.selectExpr("vec_id", f"{fixed_point} AS vector")
+    vectors = finite.select("vec_id", fixed_point.alias("vector"))
     with working_files(spark):
         distinct = materialize(vectors.select("vector").distinct())
         model, sums = whitening.fit(distinct, 16), whitening.exact_sums(distinct)

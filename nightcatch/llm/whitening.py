@@ -102,6 +102,22 @@ def whiten(model: Whitening, vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("whitened", project(F.when(usable, F.col("vector"))))
 
 
+def in_fixed_point(vector: str, steps: int, zero: int) -> Column:
+    """Each component as the integer ``floor(steps * value) + zero``, or null for a vector that is not finite.
+
+    A component that leaves 64 bits fails the job. Spark's ``floor`` alone would silently give the nearest 64-bit
+    integer, and a wrong covariance would follow.
+    """
+    least, beyond = -(2**63) / steps, (2**63 - zero) / steps
+
+    def converted(value: Column) -> Column:
+        value = value.cast("double")
+        complaint = F.raise_error(F.format_string("The component %s does not fit 64 bits in fixed point.", value))
+        return F.when((value >= least) & (value < beyond), F.floor(value * steps) + zero).otherwise(complaint)
+
+    return F.when(finite_vector(vector), F.transform(vector, converted))
+
+
 def exact_sums(vectors: DataFrame) -> list[int]:
     """The sum of each dimension of a ``vector`` of integers, which may exceed 64 bits."""
     cells = vectors.select(F.posexplode("vector").alias("dimension", "value"))

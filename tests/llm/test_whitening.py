@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from nightcatch.llm import whitening
 from nightcatch.llm.queries import whitened_embeddings
@@ -61,6 +62,21 @@ def test_directions_without_variance_are_left_out_and_short_vectors_are_padded(s
     assert values(found, "vec_id", "whitened") == [(1, [pytest.approx(1)]), (2, None)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_fixed_point_is_exact_up_to_64_bits_and_an_error_beyond(spark, configure, ansi):
+    def converted(*vectors):
+        rows = frame(spark, VECTORS, *enumerate(vectors))
+        return [vector for _, vector in values(rows.withColumn("vector", whitening.in_fixed_point("vector", 64, 10)))]
+
+    configure({"spark.sql.ansi.enabled": ansi})
+    assert converted([-0.01, 2.0**56, -(2.0**57)], [], None, [1.0, None], [math.inf]) == [
+        [9, 2**62 + 10, 10 - 2**63], [], None, None, None
+    ]
+    for too_large in (2.0**57, -1e30):
+        with pytest.raises(SparkRuntimeException, match="does not fit 64 bits"):
+            converted([0.5, too_large])
+
+
 def test_the_deviation_is_exact_or_null(spark):
     vectors = frame(spark, "vector array<bigint>", ([2**62, 7],), ([2**62 + 1_000_000_001],), ([2**62, -2**40],))
     sums = whitening.exact_sums(vectors.where("vector != array(4611686018427387904, -1099511627776)"))
