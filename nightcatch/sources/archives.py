@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from nightcatch.sources.files import content_of, spread
+from nightcatch.sources.files import content_of, spread, store
 
 # The task code of this module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,6 +55,7 @@ _CONTENTS = pa.schema(
         "records": pa.list_(pa.list_(pa.string())),
     }
 )
+_VERDICT = _CONTENTS.append(pa.field("copied", pa.bool_()))
 
 IS_ARCHIVE_ROW = "table_name IS NULL"
 IS_TABLE_ROW = "row_count IS NOT NULL"
@@ -80,7 +81,7 @@ def named_archives(files: DataFrame) -> DataFrame:
     return with_upload(files).where("uploaded_at IS NOT NULL").select(*files.columns)
 
 
-def unpack(files: DataFrame, wanted: Mapping[str, Sequence[str]], *, report_unreachable: bool = False) -> DataFrame:
+def unpack(files: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
     """Open archives. The result repeats the columns of ``files``, without the bytes, on three kinds of row:
 
     * one per archive (``IS_ARCHIVE_ROW``), with the ``problem`` and the kind of ``fault`` if it cannot be read;
@@ -90,30 +91,51 @@ def unpack(files: DataFrame, wanted: Mapping[str, Sequence[str]], *, report_unre
     Args:
         files: Has each file's ``content``, or else its ``file_path``.
         wanted: The tables to look for, and the columns to read from each. A column that a table lacks is null.
-        report_unreachable: Report a file that cannot be fetched instead of failing.
     """
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_CONTENTS)])
     wanted = {name: list(columns) for name, columns in wanted.items()}
-    return spread(files).mapInArrow(partial(_unpack, wanted, report_unreachable), schema)
+    return spread(files).mapInArrow(partial(_unpack, wanted), schema)
 
 
-def _unpack(
-    wanted: dict[str, list[str]], report_unreachable: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def entries(file: dict) -> Iterable[dict]:
+def sort_out(files: DataFrame, sound: str, unreadable: str) -> DataFrame:
+    """Fetch each archive once, and store the very bytes that were judged in one of two folders.
+
+    So an upload that is replaced or withdrawn meanwhile can neither land damaged nor fail the others. Files are stored
+    when the rows are computed, and never over one that exists.
+
+    Args:
+        files: Has each file's ``file_path``, and in ``kept_as`` its path within either folder.
+
+    Returns:
+        The archive rows of :func:`unpack`, with whether the file was newly ``copied``. One that cannot be fetched has
+        the fault ``UNREACHABLE``.
+    """
+    schema = StructType([*files.schema, *from_arrow_schema(_VERDICT)])
+    return spread(files).mapInArrow(partial(_sort_out, sound, unreadable), schema)
+
+
+def _sort_out(sound: str, unreadable: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def verdict(file: dict) -> dict:
         try:
-            return _entries(content_of(file), wanted)
+            content = content_of(file)
         except OSError as error:
-            if not report_unreachable:
-                raise
-            return [{"problem": str(error), "fault": UNREACHABLE}]
+            return {"problem": str(error), "fault": UNREACHABLE, "copied": False}
+        (entry,) = _entries(content, {})
+        folder = unreadable if entry["problem"] else sound
+        return entry | {"copied": store(f"{folder}/{file['kept_as']}", lambda: content)}
+
+    for batch in batches:
+        judged = [file | verdict(file) for file in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(judged, pa.schema([*batch.schema, *_VERDICT]))
+
 
+def _unpack(wanted: dict[str, list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         schema = pa.schema([*(field for field in batch.schema if field.name != "content"), *_CONTENTS])
         rows, held = [], 0
         for place in range(batch.num_rows):
             (file,) = batch.slice(place, 1).to_pylist()
-            for entry in entries(file):
+            for entry in _entries(content_of(file), wanted):
                 rows.append(file | entry)
                 held += len(entry.get("records", [None]))
                 if held >= RECORDS_PER_ROW:

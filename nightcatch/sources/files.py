@@ -123,6 +123,20 @@ def content_of(file: dict) -> bytes:
         return stream.read()
 
 
+def store(target: str, content: Callable[[], bytes]) -> bool:
+    """Within a task, make a file appear whole unless it exists, and tell whether it is new."""
+    system, path = _locate(target)
+    if system.get_file_info(path).is_file:
+        return False
+    folder, data = posixpath.dirname(path), content()
+    system.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED}"
+    with system.open_output_stream(unfinished, compression=None) as stream:
+        stream.write(data)
+    system.move(unfinished, path)
+    return True
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a path in Hadoop's notation."""
     scheme, authority, path = re.fullmatch(r"(?:(\w+):)?(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
@@ -226,16 +240,5 @@ def _in_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
 
 def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        copied = []
-        for file in batch.to_pylist():
-            system, target = _locate(file["target"])
-            if system.get_file_info(target).is_file:
-                continue
-            folder = posixpath.dirname(target)
-            system.create_dir(folder)
-            unfinished = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED}"
-            with system.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content_of(file))
-            system.move(unfinished, target)
-            copied.append(file["target"])
+        copied = [file["target"] for file in batch.to_pylist() if store(file["target"], partial(content_of, file))]
         yield pa.record_batch({"target": pa.array(copied, pa.string())})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from nightcatch.forms import MOSQUITO
@@ -86,6 +88,35 @@ def test_a_vanished_file_is_tried_again_and_a_huge_one_is_not_called_corrupt(lak
     assert kept_files(lake.quarantine) == [archive_name(2)]
 
 
+def test_the_bytes_that_were_judged_are_kept_though_the_uploads_change_right_after(lake, tmp_path, monkeypatch):
+    sound, cut = archive_name(1), archive_name(2)
+    drop = UploadFolder(drop_files(tmp_path / "drop", {sound: TWO_MOSQUITOES, cut: TWO_MOSQUITOES[:99]}))
+    next_upload = {sound: b"", cut: TWO_MOSQUITOES}
+
+    def fetch_before_the_next_upload(file: dict) -> bytes:
+        path = Path(file["file_path"].removeprefix("file:"))
+        content = path.read_bytes()
+        path.write_bytes(next_upload[path.name])
+        return content
+
+    monkeypatch.setattr("nightcatch.sources.archives.content_of", fetch_before_the_next_upload)
+    outcome = pickup.pick_up(lake, drop)
+    assert (values(outcome.files, "status"), outcome.copied) == (["accepted", "quarantined"], 2)
+    assert (local(lake.landing) / sound).read_bytes() == TWO_MOSQUITOES
+    assert (local(lake.quarantine) / cut).read_bytes() == TWO_MOSQUITOES[:99]
+
+    rerun = pickup.pick_up(lake, drop)
+    assert (values(rerun.files, "file_name", "status"), rerun.copied) == ([(sound, "present"), (cut, "accepted")], 1)
+    assert (local(lake.landing) / cut).read_bytes() == TWO_MOSQUITOES
+
+
+def test_a_lake_that_cannot_be_written_fails_the_pickup_and_is_not_blamed_on_the_upload(lake, tmp_path):
+    drop_files(local(lake.root), {"quarantine": b"a file where the folder should be"})
+    with pytest.raises(Exception, match="quarantine"):
+        pickup.pick_up(lake, UploadFolder(drop_files(tmp_path / "drop", {archive_name(1): b"junk"})))
+    assert not lake.warnings.current().tables
+
+
 def test_a_run_reports_a_lost_folder_loads_the_others_and_digests_the_warnings_alone(spark, lake, tmp_path):
     reachable = drop_files(tmp_path / "north", {archive_name(1): DRIFTED})
     communities = [["north", "N", reachable], ["south", "S", str(tmp_path / "absent")]]
