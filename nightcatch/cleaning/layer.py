@@ -11,6 +11,7 @@ from nightcatch.cleaning import by_key
 from nightcatch.cleaning.by_key import GROUP, affected_rows
 from nightcatch.cleaning.corrections import Corrections
 from nightcatch.cleaning.silver import clean
+from nightcatch.cleaning.tallies import TALLIES, sizes_after_merge
 from nightcatch.forms import FORMS, FORMS_BY_NAME, Form
 from nightcatch.functions.text import any_blank, literal
 from nightcatch.operators.frames import union_all
@@ -53,7 +54,8 @@ def update_silver(lake: Lake, rules: DataFrame) -> Version:
 
     Silver notes which bronze files and which rules it was made from, so a run that stopped after loading bronze is
     simply repeated. The first merge arranges bronze by key (:mod:`nightcatch.cleaning.by_key`); later ones scan neither
-    bronze nor silver. A rebuilt bronze layer leads to a rebuild, and so do edited rules unless a merge came before.
+    bronze nor silver, not even to count the rows (:mod:`nightcatch.cleaning.tallies`). A rebuilt bronze layer leads to
+    a rebuild, and so do edited rules unless a merge came before.
     """
     bronze, before, fingerprint = lake.bronze.current(), lake.silver.current(), _fingerprint(rules)
     new_rows, earlier_rules = _gained_since(before, bronze), before.notes.get("rules", "")
@@ -77,9 +79,12 @@ def update_silver(lake: Lake, rules: DataFrame) -> Version:
         if earlier_rules != fingerprint:
             touched.append(by_key.records_ruled_otherwise(index, earlier_rules, fingerprint))
         groups, copies = affected_rows(index, union_all(touched))
-        if copies:
-            verify_physical_keys(dict(zip(copies, side_by_side(lake.spark, merge, copies))), rules)
+        merged = dict(zip(copies, side_by_side(lake.spark, merge, copies)))
+        if merged:
+            verify_physical_keys(merged, rules)
         silver.compact(size_limit(lake.spark, "uncompactedBatches"))
+        for name, size in sizes_after_merge(lake.by_key, before, silver, groups, merged).items():
+            silver.note_size(name, size)
         _note_sources(silver, bronze, fingerprint)
         silver.notes["merged"] = True
     return silver
@@ -126,7 +131,7 @@ def _arranged_by_key(
             moved = by_key.records_ruled_otherwise(index, index.notes["rules"], fingerprint)
             by_key.add_rows(index, by_key.copies_of(index, moved), corrections, regrouped=True)
         by_key.add_rows(index, bronze.forms() if new_rows is None else new_rows, corrections)
-        needed = {by_key.COPIES, by_key.MEMBERS, *map(by_key.rules_table, (fingerprint, rules_of_silver))}
+        needed = {by_key.COPIES, by_key.MEMBERS, TALLIES, *map(by_key.rules_table, (fingerprint, rules_of_silver))}
         index.tables = {name: table for name, table in index.tables.items() if name in needed}
         index.compact(size_limit(lake.spark, "uncompactedBatches"))
         _note_sources(index, bronze, fingerprint)

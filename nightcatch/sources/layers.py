@@ -51,6 +51,7 @@ class Table:
         removals: For each upsert, the folder with the values of ``key`` whose earlier rows no longer count.
         sizes: The rows of each path that a change wrote itself, counted during the write.
         cluster, depth: SQL for the key by which the paths are partitioned, if any, and how finely at most.
+        outdated: How many of the stored rows the removals take out, if their writer has noted it.
     """
 
     schema: dict[str, Any]
@@ -60,6 +61,13 @@ class Table:
     sizes: list[int] = field(default_factory=list)
     cluster: str = ""
     depth: int = 0
+    outdated: int | None = None
+
+    @property
+    def size(self) -> int | None:
+        """The number of rows, if it is known without reading them."""
+        outdated = self.outdated if self.removals else 0
+        return None if outdated is None or len(self.sizes) < len(self.paths) else sum(self.sizes) - outdated
 
     def moved(self, move: Callable[[str], str]) -> Table:
         """The table with each of its folders named otherwise."""
@@ -106,11 +114,10 @@ class Version:
         return count_rows(self.spark, {name: self.read(name) for name in self.tables})
 
     def sizes(self, names: Iterable[str]) -> dict[str, int]:
-        """The rows of those of the tables that exist. Only adopted and upserted ones take a job to count."""
-        tables = {name: self.tables[name] for name in names if name in self.tables}
-        unknown = [name for name, table in tables.items() if table.removals or len(table.sizes) < len(table.paths)]
-        counted = count_rows(self.spark, {name: self.read(name) for name in unknown}).collect() if unknown else []
-        return {name: sum(table.sizes) for name, table in tables.items()} | dict(counted)
+        """The rows of those of the tables that exist. Only those whose writer did not know them take a job to count."""
+        known = {name: self.tables[name].size for name in names if name in self.tables}
+        unknown = {name: self.read(name) for name, size in known.items() if size is None}
+        return known | dict(count_rows(self.spark, unknown).collect() if unknown else [])
 
     def _rows(self, table: Table, schema: StructType, near: DataFrame | None = None) -> DataFrame:
         marked = StructType([*schema, StructField(_UPSERTS, IntegerType())]) if table.removals else schema
@@ -175,10 +182,14 @@ class Draft(Version):
             keys = (keys if replaced is None else replaced.select(*keys.columns)).distinct()
             removal = self._new_path(name)
             keys.withColumn(_UPSERTS, F.lit(len(table.removals) + 1)).write.parquet(removal)
-            self.tables[name] = replace(table, key=list(key), removals=[*table.removals, removal])
+            self.tables[name] = replace(table, key=list(key), removals=[*table.removals, removal], outdated=None)
         self.append(name, rows)
         return self._rows(replace(self.tables[name], paths=self.paths(name)[-1:], removals=[]), self.schema(name))
 
+    def note_size(self, name: str, rows: int) -> None:
+        """Tell how many rows the upserts have left in a table, so that nobody has to count them."""
+        self.tables[name] = replace(self.tables[name], outdated=sum(self.tables[name].sizes) - rows)
+
     def compact(self, most_changes: int) -> None:
         """Merge, into files of a good size, each table whose rows stem from more than ``most_changes`` changes.
 

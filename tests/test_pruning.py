@@ -32,7 +32,7 @@ def test_a_small_batch_with_a_new_rule_reads_under_a_tenth_of_bronze_and_equals_
     def merge(rows):
         with lake.bronze.change() as bronze:
             bronze.append(MOSQUITO.name, rows)
-        return bytes_read(spark, lambda: update_silver(lake, rule_table(spark, *listed)))
+        return bytes_read(spark, lambda: update_silver(lake, rule_table(spark, *listed)).sizes([MOSQUITO.name]))
 
     barcode = "IF(id % 100 = 99, '', 'tube ' || (id DIV 2))"
     merge(many(spark, MOSQUITO, 120_000, mosq_barcode=barcode, uniqueid="IF(id % 70 = 69, NULL, 'id' || id)"))
@@ -46,6 +46,7 @@ def test_a_small_batch_with_a_new_rule_reads_under_a_tenth_of_bronze_and_equals_
     rebuilt = clean(lake.bronze.current().read(MOSQUITO.name), Corrections.of(MOSQUITO, rule_table(spark, *listed)))
     assert values(merged.where("mosq_barcode IN ('tube 5', 'tube 9')"), "uniqueid") == ["id10", "id11"]
     assert_same_rows(*(rows.selectExpr("xxhash64(*)") for rows in (merged, rebuilt)))
+    assert lake.silver.current().tables[MOSQUITO.name].size == merged.count()
 
 
 def test_an_export_of_one_site_skips_the_files_of_the_others(spark, lake):
