@@ -7,7 +7,8 @@ A file can read:
   in its session by time of entry if another row there has the same number, and null otherwise;
 * ``gold_NAME``, the result of a file earlier in name order.
 
-It can call ``as_day``, ``as_integer`` and ``as_decimal``, which give null for text of any other shape.
+It can call ``as_day``, ``as_integer`` and ``as_decimal``, which give null for text of any other shape. The list of the
+values that are lost so follows these calls; :mod:`nightcatch.gold.casts` says how.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def rebuild_gold(
     with scratch_space(lake.spark), lake.gold.change() as gold:
         forms = silver.forms()
         gold.replace_group("transforms", gold_tables(lake.spark, queries, forms, strict=strict))
-        gold.replace_group("rejects", {REJECTS: cast_rejects(forms)} if rejects else {})
+        gold.replace_group("rejects", {REJECTS: cast_rejects(lake.spark, queries, forms)} if rejects else {})
         gold.replace_group("reject_counts", {REJECT_COUNTS: reject_counts(gold.read(REJECTS))} if rejects else {})
         gold.notes["silver"] = silver.number
     return gold

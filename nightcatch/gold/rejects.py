@@ -1,103 +1,44 @@
 """The entered values that typing loses. Their records stay in gold, with a null where the value would be.
 
-``STANDARD_CASTS`` says what the standard SQL files read as what. Whoever changes that in the files changes it here too.
+What is read as what comes from the SQL files themselves (:mod:`nightcatch.gold.casts`), so it follows their edits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nightcatch.forms import (
-    ASSAY,
-    ASSAY_SITE,
-    CATCH_COLUMNS,
-    COLLECTION,
-    HOUR_COLUMNS,
-    HOUSEHOLD,
-    MOSQUITO,
-    PERSON,
-    Form,
-)
-from nightcatch.functions.text import DAY_SHAPE, INTEGER_SHAPE, Reader, day, decimal, integer, is_blank, literal
-from nightcatch.operators.frames import union_all
+from nightcatch.forms import Form
+from nightcatch.functions.text import DAY_SHAPE, INTEGER_SHAPE, day, integer, is_blank, literal
+from nightcatch.gold.casts import Cast, casts_in
+from nightcatch.operators.frames import empty, union_all
 
 REJECTS, REJECT_COUNTS = "cast_rejects", "cast_reject_counts"
 
+_SCHEMA = "form string, uniqueid string, file_name string, field string, raw_value string, reason string"
+
 # For each reader, the shape of the texts that it loses although they look right, and why it does.
 _NEAR_MISSES = {day: (DAY_SHAPE, "impossible_date"), integer: (INTEGER_SHAPE, "overflow")}
 
 
-@dataclass(frozen=True)
-class Cast:
-    """One value that gold reads.
-
-    Attributes:
-        text: SQL for the text that is read, if that is not the field itself. Null means that nothing is.
-    """
-
-    field: str
-    reader: Reader = integer
-    text: str = ""
-
-    @property
-    def judged(self) -> str:
-        """SQL for a struct of ``field``, ``raw_value`` and the ``reason``, which is null unless the value is lost."""
-        text, reason = self.text or self.field, "'malformed'"
-        if self.reader in _NEAR_MISSES:
-            shape, name = _NEAR_MISSES[self.reader]
-            reason = f"IF({text} RLIKE r'{shape}', '{name}', {reason})"
-        lost = f"({self.reader.sql(text)}) IS NULL AND NOT {is_blank.sql(text)}"
-        return f"struct({literal(self.field)} AS field, {text} AS raw_value, IF({lost}, {reason}, NULL) AS reason)"
-
-
-_WHOLE_CATCH = f"string({' + '.join(f'coalesce({integer.sql(column)}, 0L)' for column in CATCH_COLUMNS)})"
-
-# Until this day, the first two and the last four hours were not observed, and gold overwrites them.
-_SHORT_NIGHT = "dateofobservation <= '2026-05-31'"
-_OUTER_HOURS = (*HOUR_COLUMNS[:2], *HOUR_COLUMNS[-4:])
-
-STANDARD_CASTS = {
-    COLLECTION: [
-        Cast("dateofcollection", day),
-        *map(Cast, CATCH_COLUMNS),
-        Cast("total_mosquito_count", text=_WHOLE_CATCH),
-    ],
-    MOSQUITO: [Cast("dateofcollection", day), Cast("mosqnum")],
-    ASSAY_SITE: [Cast("assaydate", day), Cast("nassays")],
-    ASSAY: [
-        Cast("assaydate", day),
-        *map(Cast, ("numtested", "numdead", "numkd")),
-        *(Cast(field, decimal) for field in ("pctmortality", "pctkd")),
-    ],
-    HOUSEHOLD: [
-        Cast("dateofobservation", day),
-        *map(Cast, ("numsleeprooms", "numsleepareas", "numhangbednets", "numpeople")),
-    ],
-    PERSON: [
-        Cast("dateofobservation", day),
-        Cast("individualnum"),
-        Cast("age", decimal),
-        *(Cast(hour, text=f"IF({_SHORT_NIGHT}, NULL, {hour})") for hour in _OUTER_HOURS),
-    ],
-}
-
-
-def cast_rejects(silver: Mapping[Form, DataFrame], casts: Mapping[Form, Sequence[Cast]] = STANDARD_CASTS) -> DataFrame:
+def cast_rejects(spark: SparkSession, queries: Mapping[str, str], silver: Mapping[Form, DataFrame]) -> DataFrame:
     """One row per record and field whose text is not blank, yet is no value of its type. Only rejects are shuffled.
 
     The ``reason`` is 'impossible_date' or 'overflow' if the text has the right shape, and 'malformed' if not. A number
-    that repeats in its session is no loss, as gold numbers those rows anew.
+    that repeats in its session is no loss where gold numbers those rows anew.
+
+    Args:
+        queries: The text of each SQL file, by its name.
     """
-    parts = []
+    casts, parts = casts_in(spark, queries), [empty(spark, StructType.fromDDL(_SCHEMA))]
     for form, rows in silver.items():
-        if answers := [cast for cast in casts.get(form, []) if cast.field != form.serial_column]:
+        if answers := [cast for cast in casts[form] if not cast.renumbered]:
             parts.append(_rejects(form, rows, answers).select("reject.*"))
-        if serials := [cast for cast in casts.get(form, []) if cast.field == form.serial_column]:
-            alike = _rejects(form, rows, serials).groupBy("session_id", "reject.raw_value")
+        for serial in (cast for cast in casts[form] if cast.renumbered):
+            alike = _rejects(form, rows, [serial]).groupBy("session_id", "reject.raw_value")
             counted = alike.agg(F.count("*").alias("holders"), F.max("reject").alias("reject"))
             parts.append(counted.where("holders = 1").select("reject.*"))
     return union_all(parts)
@@ -109,6 +50,16 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 
 
 def _rejects(form: Form, rows: DataFrame, casts: Sequence[Cast]) -> DataFrame:
-    judged = rows.selectExpr("*", f"inline(array({', '.join(cast.judged for cast in casts)}))")
+    judged = rows.selectExpr("*", f"inline(array({', '.join(map(_judged, casts))}))")
     reject = f"struct({literal(form.name)} AS form, uniqueid, file_name, field, raw_value, reason) AS reject"
     return judged.where("reason IS NOT NULL").selectExpr("*", reject)
+
+
+def _judged(cast: Cast) -> str:
+    """SQL for a struct of ``field``, ``raw_value`` and the ``reason``, which is null unless the value is lost."""
+    text, reason = cast.text, "'malformed'"
+    if cast.reader in _NEAR_MISSES:
+        shape, name = _NEAR_MISSES[cast.reader]
+        reason = f"IF({text} RLIKE r'{shape}', '{name}', {reason})"
+    lost = f"({cast.reader.sql(text)}) IS NULL AND NOT {is_blank.sql(text)}"
+    return f"struct({literal(cast.field)} AS field, {text} AS raw_value, IF({lost}, {reason}, NULL) AS reason)"

@@ -1,6 +1,8 @@
 -- Persons with their date, age and a usable number.
 -- Until the end of May 2026 residents were observed from 6 pm to 6 am only, so whatever the other six hours hold
 -- for those nights means "not applicable". The date is compared as it was typed.
+-- Not judged where dateofobservation <= '2026-05-31': obs_4_5pm, obs_5_6pm
+-- Not judged where dateofobservation <= '2026-05-31': obs_6_7am, obs_7_8am, obs_8_9am, obs_9_10am
 WITH persons AS (
     SELECT *, dateofobservation <= '2026-05-31' AS short_night FROM numbered_hbo_person
 )
