@@ -21,6 +21,8 @@ NEGLIGIBLE = 1e-11
 # One polynomial may favour the first wanted vector over the last by this factor, or rounding would drown the last.
 _LARGEST_SPREAD = 1e12
 _PASSES_BEFORE_WIDENING = 48
+# A start is blurred by this much. Were it exact, it would be certified even if another direction had overtaken it.
+_START_BLUR = 1e-4
 
 
 @dataclass(frozen=True)
@@ -38,13 +40,17 @@ class Eigenpairs:
     passes: int
 
 
-def leading_eigenpairs(times: Product, dimensions: int, count: int, tolerance: float, spare: int) -> Eigenpairs:
+def leading_eigenpairs(
+    times: Product, dimensions: int, count: int, tolerance: float, spare: int, start: np.ndarray | None = None
+) -> Eigenpairs:
     """Up to ``count`` eigenpairs whose residual is within ``tolerance``, without those of a negligible eigenvalue.
 
     Args:
         times: Multiplies the positive semi-definite matrix by some columns.
         spare: How many more vectors are iterated. The block is doubled whenever convergence stalls, as it does if a
             cluster of eigenvalues reaches beyond it.
+        start: The eigenvectors of a similar matrix, as columns. The iteration sets out from them, and each result gets
+            the sign that agrees with the one in its place.
 
     Raises:
         ArithmeticError: If rounding in the products keeps the residual above the tolerance.
@@ -52,13 +58,15 @@ def leading_eigenpairs(times: Product, dimensions: int, count: int, tolerance: f
     draw = np.random.default_rng(0)
     matrix = _Probed(times, draw.standard_normal(dimensions))
     block, widened_at = draw.standard_normal((dimensions, min(count + spare, dimensions))), 0
+    start = block[:, :0] if start is None else start[:, : min(count, dimensions)]
+    block[:, : start.shape[1]] = start + _START_BLUR * block[:, : start.shape[1]]
     while True:
         basis = np.linalg.qr(block).Q
         values, basis, images = _rayleigh_ritz(basis, matrix.times(basis))
         wanted = int((values[:count] > NEGLIGIBLE * values[0]).sum())
         residual = np.linalg.norm((images - basis * values)[:, :count], axis=0).max() / (values[0] or 1)
         if residual <= tolerance:
-            return Eigenpairs(values[:wanted], _signed(basis[:, :wanted]), float(residual), matrix.passes)
+            return Eigenpairs(values[:wanted], _signed(basis[:, :wanted], start), float(residual), matrix.passes)
         if basis.shape[1] == dimensions:
             raise ArithmeticError(f"Rounding keeps the residual at {residual:.1e}, above {tolerance:.1e}.")
 
@@ -94,9 +102,12 @@ def _filtered(
     return block
 
 
-def _signed(vectors: np.ndarray) -> np.ndarray:
-    """Each column with its largest entry positive, so that another run gives the same signs."""
-    return vectors * np.sign(np.take_along_axis(vectors, np.abs(vectors).argmax(axis=0, keepdims=True), axis=0))
+def _signed(vectors: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Each column turned towards its earlier one, or else with its largest entry positive, so that runs agree."""
+    vectors = vectors * np.sign(np.take_along_axis(vectors, np.abs(vectors).argmax(axis=0, keepdims=True), axis=0))
+    agreement = np.diagonal(earlier.T @ vectors)
+    vectors[:, np.flatnonzero(agreement < 0)] *= -1
+    return vectors
 
 
 class _Probed:

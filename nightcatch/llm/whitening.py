@@ -7,17 +7,19 @@ So a pass shuffles no vector, and the Spark driver holds only the dimensions tim
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightcatch.llm.arrays import matrix_of
 from nightcatch.llm.corpus import finite_vector, working_files
 from nightcatch.llm.subspace import leading_eigenpairs
+from nightcatch.sources.storage import Storage
 from nightcatch.sources.workspace import materialize
 
 _VALUES_PER_BLOCK = 1 << 15
@@ -49,8 +51,18 @@ class Whitening:
     identity_error: float
     passes: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, exactly, as a new JSON file. Raises ``FileExistsError`` rather than replace one."""
+        Storage(spark, path).create_text(path, json.dumps(asdict(self), default=np.ndarray.tolist))
 
-def fit(vectors: DataFrame, components: int, *, tolerance: float = 1e-13) -> Whitening:
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """A saved model, with which later rows are whitened just like those that it was fitted on."""
+        saved = json.loads(Storage(spark, path).read_text(path))
+        return cls(**{name: np.array(value) if isinstance(value, list) else value for name, value in saved.items()})
+
+
+def fit(vectors: DataFrame, components: int, *, tolerance: float = 1e-13, start: Whitening | None = None) -> Whitening:
     """Learn the mean and the leading ``components`` of all rows' ``vector``. The covariance has the divisor ``rows``.
 
     A vector that is null or has a null or non-finite component takes no part, and a shorter one counts as padded with
@@ -59,6 +71,8 @@ def fit(vectors: DataFrame, components: int, *, tolerance: float = 1e-13) -> Whi
 
     Args:
         tolerance: The ``residual`` at which the components are certified.
+        start: A model of similar rows, such as yesterday's. The same ``tolerance`` is then usually reached in
+            fewer passes, and no component has its sign flipped against that model's.
     """
     with working_files(vectors.sparkSession):
         usable = vectors.where(finite_vector("vector")).select("vector")
@@ -71,7 +85,8 @@ def fit(vectors: DataFrame, components: int, *, tolerance: float = 1e-13) -> Whi
         def covariance_times(columns: np.ndarray) -> np.ndarray:
             return blocks.mean(lambda block: block.T @ (block @ columns), columns.shape, offset)
 
-        pairs = leading_eigenpairs(covariance_times, width, components, tolerance, spare=max(2 * components, 8))
+        earlier = start and np.pad(start.components, [(0, width), (0, 0)])[:width]
+        pairs = leading_eigenpairs(covariance_times, width, components, tolerance, max(2 * components, 8), earlier)
         projection, found = pairs.vectors / np.sqrt(pairs.values), len(pairs.values)
 
         def trace_and_whitened_squares(block: np.ndarray) -> np.ndarray:

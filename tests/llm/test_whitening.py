@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import dataclasses
 import math
 
 import numpy as np
@@ -37,6 +38,48 @@ def test_eigenpairs_are_certified_in_few_passes(name):
     assert pairs.passes <= most_passes
 
 
+@pytest.mark.parametrize("name", ["falling", "nearly flat", "one dominant"])
+def test_the_eigenvectors_of_a_similar_matrix_save_passes_and_keep_their_signs(name):
+    spectrum, draw = SPECTRA[name][0], np.random.default_rng(1)
+    rotation = np.linalg.qr(draw.normal(size=(len(spectrum), len(spectrum)))).Q
+    noise = draw.normal(size=rotation.shape) * 1e-6
+    matrix = rotation * spectrum @ rotation.T + noise + noise.T
+    cold, warm = (leading_eigenpairs(matrix.__matmul__, len(matrix), 8, 1e-13, 16, start) for start in (None, rotation))
+    assert warm.passes < cold.passes and warm.values == pytest.approx(cold.values, rel=1e-9)
+    assert np.diagonal(rotation.T @ warm.vectors) == pytest.approx(np.ones(8), abs=1e-3)
+
+
+@pytest.mark.parametrize("risen", [0.13, 0.3, 2.0])
+def test_a_start_that_is_exact_but_no_longer_leading_is_not_certified(risen):
+    spectrum = 1 / np.arange(1.0, 301)
+    spectrum[200] = risen
+    pairs = leading_eigenpairs(np.diag(spectrum).__matmul__, 300, 8, 1e-13, 16, start=np.eye(300)[:, :8])
+    assert pairs.values == pytest.approx(np.sort(spectrum)[:-9:-1], rel=1e-9)
+
+
+def test_a_saved_model_whitens_alike_and_starts_a_refit_on_wider_rows(spark, tmp_path):
+    points = np.random.default_rng(0).normal(size=(60, 5)) * [5, 4, 3, 2, 1]
+    narrow, wide = (frame(spark, VECTORS, *enumerate(rows.tolist())) for rows in (points[:50, :4], points))
+    model, path = whitening.fit(narrow, 2), str(tmp_path / "model.json")
+    model = dataclasses.replace(model, components=-model.components)
+    model.save(spark, path)
+    loaded = whitening.Whitening.load(spark, path)
+    assert values(whitening.whiten(loaded, narrow)) == values(whitening.whiten(model, narrow))
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+    refit = whitening.fit(wide, 3, start=loaded)
+    assert refit.variances == pytest.approx(np.linalg.eigvalsh(np.cov(points.T, bias=True))[:-4:-1], rel=1e-12)
+    assert (np.diagonal(loaded.components.T @ refit.components[:4]) > 0).all()
+
+
+def test_a_model_without_components_can_be_saved_and_started_from(spark, tmp_path):
+    whitening.fit(frame(spark, VECTORS), 2).save(spark, str(tmp_path / "empty.json"))
+    loaded = whitening.Whitening.load(spark, str(tmp_path / "empty.json"))
+    assert (loaded.rows, loaded.components.shape) == (0, (1, 0))
+    assert whitening.fit(frame(spark, VECTORS, (1, [1.0]), (2, [5.0])), 2, start=loaded).variances.tolist() == [4.0]
+
+
 def test_whitening_equals_a_full_decomposition_despite_a_large_mean_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(whitening, "_SUMS_COLLECTED", 1)
     noise = np.round(np.random.default_rng(0).normal(size=(400, 30)) * np.linspace(300, 40, 30)) / 64
