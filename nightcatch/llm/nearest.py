@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from nightcatch.llm.arrays import matrix_of, ranges, runs
 from nightcatch.llm.corpus import finite_vector, working_files
@@ -28,6 +28,9 @@ from nightcatch.llm.vantage_tree import VantageTree, chord
 from nightcatch.sources.workspace import materialize, materialize_measured
 
 LEAF_ROWS = 64
+SHARD_VALUES, SAMPLE_VALUES = 1 << 20, 1 << 23
+SQUARED_LENGTH = "aggregate(vector, 0D, (mass, value) -> mass + double(value) * value)"
+
 _SAMPLED_PER_SHARD = 32
 _LARGEST_RELAXATION = 16.0
 # More than floating point can be wrong by: in a distance on the sphere, and in a score, relative to the two lengths.
@@ -49,8 +52,8 @@ def approximate_top_k(
     relaxation: float | None = None,
     recall: float = 0.97,
     probes: int = 256,
-    shard_values: int = 1 << 20,
-    sample_values: int = 1 << 23,
+    shard_values: int = SHARD_VALUES,
+    sample_values: int = SAMPLE_VALUES,
 ) -> DataFrame:
     """For each row for which ``is_query`` holds, the ``k`` other rows found whose ``vector`` has the largest product.
 
@@ -71,26 +74,19 @@ def approximate_top_k(
     """
     if k < 1 or (relaxation is not None and relaxation < 1):
         raise ValueError("Both k and the relaxation must be at least one.")
-    usable = F.col("vec_id").isNotNull() & finite_vector("vector") & F.exists("vector", lambda value: value != 0)
-    squared_length = "aggregate(vector, 0D, (mass, value) -> mass + double(value) * value)"
     with working_files(vectors.sparkSession) as keep:
         rows, (count, width, mass) = materialize_measured(
-            vectors.where(usable).select(
-                F.monotonically_increasing_id().alias("row"),
-                F.col("vec_id").cast("long"),
-                "vector",
-                is_query.alias("is_query"),
-                F.lit(is_candidate).alias("is_candidate"),
-            ),
+            usable_rows(vectors, is_query.alias("is_query"), F.lit(is_candidate).alias("is_candidate")),
             "count_if(is_candidate)",
             "coalesce(max(size(vector)), 1)",
-            f"coalesce(max(IF(is_candidate, {squared_length}, NULL)), 1)",
+            f"coalesce(max(IF(is_candidate, {SQUARED_LENGTH}, NULL)), 1)",
         )
-        sphere = Sphere(width, math.sqrt(mass))
-        sampled = min(_SAMPLED_PER_SHARD * math.ceil(count * width / shard_values), sample_values // width)
-        index = _Index.of(rows.where("is_candidate"), sphere, k, sampled, sampled / max(count, 1), shard_values)
+        candidates, sphere = rows.where("is_candidate"), Sphere(width, math.sqrt(mass))
+        layout = shard_layout(candidates, count, sphere, shard_values, sample_values)
+        residents = materialize(in_shards(candidates, layout, sphere, k))
+        index = Shards(lambda _: residents, layout, sphere, k, shard_values)
         queries = rows.where("is_query").drop("is_query", "is_candidate")
-        relaxation = relaxation or index.relaxation_for(_first_by_hash(queries, probes), recall)
+        relaxation = relaxation or index.relaxation_for(queries, probes, recall)
         found = index.search(queries, relaxation)
         return keep(found.select("query_id", "rank", "vec_id", "score", F.lit(float(relaxation)).alias("relaxation")))
 
@@ -124,33 +120,50 @@ class Sphere:
         return np.column_stack([vectors / lengths[:, None], np.zeros(len(vectors))]), lengths * self.longest
 
 
+def usable_rows(vectors: DataFrame, *more: Column) -> DataFrame:
+    """The rows that take part, each with a number of its own as ``row``. Store them before relying on that."""
+    usable = F.col("vec_id").isNotNull() & finite_vector("vector") & F.exists("vector", lambda value: value != 0)
+    row = F.monotonically_increasing_id().alias("row")
+    return vectors.where(usable).select(row, F.col("vec_id").cast("long"), "vector", *more)
+
+
+def shard_layout(rows: DataFrame, count: int, sphere: Sphere, shard_values: int, sample_values: int) -> VantageTree:
+    """The tree whose leaves are the shards for these ``count`` rows, grown from a bounded sample of them."""
+    shards = math.ceil(count * sphere.width / shard_values)
+    sampled = min(_SAMPLED_PER_SHARD * shards, sample_values // sphere.width)
+    drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < 2 * (sampled / max(count, 1)) * (1 << 40))
+    sample = matrix_of(_first_by_hash(drawn, sampled).toArrow()["vector"], sphere.width)
+    return VantageTree(sphere.candidates(sample), _SAMPLED_PER_SHARD)
+
+
+def in_shards(rows: DataFrame, layout: VantageTree, sphere: Sphere, k: int) -> DataFrame:
+    """The rows that can be among the ``k`` best of a query, each with its ``shard``."""
+
+    @F.arrow_udf("bigint")
+    def shard(vectors: pa.Array) -> pa.Array:
+        return pa.array(layout.leaves_of(sphere.candidates(matrix_of(vectors, sphere.width))))
+
+    # Equal vectors tie for every query, so only their first ids can ever be returned; one more, for their own sake.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id", "row"))
+    contenders = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    return contenders.select("row", "vec_id", "vector", shard("vector").alias("shard"))
+
+
 @dataclass(frozen=True)
-class _Index:
-    """The stored ``residents``, each with its ``shard``, and the tree to the shards, which travels with the tasks."""
+class Shards:
+    """Stored rows, each with its ``shard``, and the tree to the shards, which travels with the tasks.
+
+    Attributes:
+        residents: Given some visits, at least the rows of their shards.
+    """
 
-    residents: DataFrame
+    residents: Callable[[DataFrame], DataFrame]
     layout: VantageTree
     sphere: Sphere
     k: int
     shard_values: int
 
-    @classmethod
-    def of(cls, rows: DataFrame, sphere: Sphere, k: int, sampled: int, share: float, shard_values: int) -> _Index:
-        drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < 2 * share * (1 << 40))
-        sample = matrix_of(_first_by_hash(drawn, sampled).toArrow()["vector"], sphere.width)
-        layout = VantageTree(sphere.candidates(sample), _SAMPLED_PER_SHARD)
-
-        @F.arrow_udf("bigint")
-        def shard(vectors: pa.Array) -> pa.Array:
-            return pa.array(layout.leaves_of(sphere.candidates(matrix_of(vectors, sphere.width))))
-
-        # Equal vectors tie for every query, so only their first ids can ever be returned; one more, for their own sake.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id", "row"))
-        contenders = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-        placed = contenders.select("row", "vec_id", "vector", shard("vector").alias("shard"))
-        return cls(materialize(placed), layout, sphere, k, shard_values)
-
-    def relaxation_for(self, probes: DataFrame, recall: float) -> float:
+    def relaxation_for(self, queries: DataFrame, probes: int, recall: float) -> float:
         """A neighbour is found for certain while its separation, times the relaxation, is within the final bound."""
         layout, sphere, k = self.layout, self.sphere, self.k
 
@@ -163,7 +176,8 @@ class _Index:
             found = found.append_column("distance", [chord(search.score / search.full_score[search.query])])
             return found.append_column("separation", [np.maximum(within, between)])
 
-        unbounded, columns = probes.withColumn("floor", F.lit(-math.inf)), "distance double, separation double"
+        unbounded = _first_by_hash(queries, probes).withColumn("floor", F.lit(-math.inf))
+        columns = "distance double, separation double"
         true = self._best(self._visit(unbounded, _every_leaf, 1, probe, f"{_FOUND}, {columns}"))
         bound = F.max("distance").over(Window.partitionBy("query_row"))
         lost_at = F.least(F.try_divide(bound, "separation"), F.lit(_LARGEST_RELAXATION))
@@ -203,9 +217,9 @@ class _Index:
                 for shard, asking in itinerary(layout, points, reach):
                     yield batch.take(asking).append_column("shard", pa.array(np.full(len(asking), shard)))
 
-        visits = materialize(queries.mapInArrow(route, StructType([*queries.schema, self.residents.schema["shard"]])))
+        visits = materialize(queries.mapInArrow(route, StructType([*queries.schema, StructField("shard", LongType())])))
         sizes = {"weight": str(sphere.width), "tile_weight": 2 * self.shard_values}
-        return in_tiles(self.residents, visits, work, schema, cell=["shard"], identity="row", **sizes)
+        return in_tiles(self.residents(visits), visits, work, schema, cell=["shard"], identity="row", **sizes)
 
 
 class ShardSearch:

@@ -36,6 +36,19 @@ class VantageTree:
             members[2 * node], members[2 * node + 1] = own[inner], own[outer]
         self.leaves = list(members.values())
 
+    def spheres(self) -> np.ndarray:
+        """One row per node, with its vantage point and then its radius."""
+        return np.column_stack([self._vantages, self._radii])
+
+    @classmethod
+    def of_spheres(cls, spheres: np.ndarray) -> VantageTree:
+        """The tree that has these :meth:`spheres`, with empty leaves."""
+        tree = cls(spheres[:0, :-1], 2)
+        tree._depth, tree._first_leaf = len(spheres).bit_length() - 1, len(spheres)
+        tree._vantages, tree._radii = spheres[:, :-1], spheres[:, -1]
+        tree.leaves *= len(spheres)
+        return tree
+
     def leaves_of(self, queries: np.ndarray) -> np.ndarray:
         """The leaf on whose side of every sphere each query lies."""
         nodes = np.ones(len(queries), np.int64)
