@@ -7,6 +7,7 @@ delivery is versioned like a layer: making it again replaces it for readers, and
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from nightcatch.session import task_count
+from nightcatch.sources.files import write_lines
 from nightcatch.sources.layers import Layer
+from nightcatch.sources.storage import Storage
 
 # Quotes are doubled as in RFC 4180, and text is kept exactly, outer spaces included.
 CSV_OPTIONS = {
@@ -92,7 +95,10 @@ class Delivery:
         rows = rows.select(*columns, *folders)
         if for_spreadsheets:
             rows = guard_formulas(rows, columns).withColumnRenamed(columns[0], BYTE_ORDER_MARK + columns[0])
-        rows.write.mode("append").options(**CSV_OPTIONS).partitionBy(*folders).csv(f"{self.folder}/{export}")
+        if order_by and folders:
+            _write_folder_by_folder(rows, list(folders), f"{self.folder}/{export}")
+        else:
+            rows.write.mode("append").options(**CSV_OPTIONS).partitionBy(*folders).csv(f"{self.folder}/{export}")
 
     def write_headers(self, export: str, rows: DataFrame, columns: Sequence[str], split_by: Mapping[str, str]) -> None:
         """Add a file with only a header to the subfolder of each of ``rows``, which must all differ."""
@@ -107,6 +113,19 @@ class Delivery:
         return reader.csv(f"{self.folder}/{export}").selectExpr("*", *subfolders)
 
 
+def _write_folder_by_folder(rows: DataFrame, folders: Sequence[str], path: str) -> None:
+    """Add the files that a partitioned CSV write would, for rows that are sorted by their ``folders`` in each task."""
+    spark, names = rows.sparkSession, [name for name in rows.columns if name not in folders]
+    storage, options = Storage(spark, path), {name: str(value) for name, value in CSV_OPTIONS.items()}
+    storage.create_folder(path)
+    (header,) = spark.range(0, 1, 1, 1).select(F.to_csv(F.struct(*map(F.lit, names)), options)).first()
+    subfolders = (F.concat(F.lit(f"{name}="), name) for name in folders)
+    part = F.format_string(f"part-%05d-{uuid.uuid4()}.csv", F.spark_partition_id())
+    target = F.concat_ws("/", F.lit(storage.qualified(path)), *subfolders, part)
+    line = F.make_valid_utf8(F.to_csv(F.struct(*(f"`{name}`" for name in names)), options))
+    write_lines(rows.select(target.alias("target"), line.alias("line")), header)
+
+
 @contextmanager
 def deliver(spark: SparkSession, root: str, name: str) -> Iterator[Delivery]:
     """Yield a new version of the delivery ``name``, which becomes current if the block ends without an error."""

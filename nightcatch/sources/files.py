@@ -12,9 +12,11 @@ import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -41,6 +43,7 @@ UNFINISHED = ".nightcatch-unfinished"
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 _ENTRIES_PER_BATCH = 10_000
+_LINES_PER_WRITE = 1000
 _LISTING = pa.schema(
     {
         "root": pa.int64(),
@@ -103,6 +106,16 @@ def copy_files(files: DataFrame) -> int:
     return spread(files.select(source, "target")).mapInArrow(_copy, "target string").count()
 
 
+def write_lines(lines: DataFrame, header: str) -> None:
+    """Write each ``line`` to its ``target`` file, below a header. A file's lines must follow each other in one task.
+
+    It is for very many small files. Spark's own writers spend far longer on creating and committing such a file than
+    on filling it, and then move them into place one by one on the driver. Here a task gives a file its name as soon as
+    it is whole, and a task that runs again replaces it.
+    """
+    lines.select("target", "line").mapInArrow(partial(_write_lines, header), "target string").count()
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out to all tasks: a listing is tiny, but each of its rows stands for a whole file.
 
@@ -128,13 +141,30 @@ def store(target: str, content: Callable[[], bytes]) -> bool:
     system, path = _locate(target)
     if system.get_file_info(path).is_file:
         return False
-    folder, data = posixpath.dirname(path), content()
+    data = content()
+    with _appearing_whole(system, path) as stream:
+        stream.write(data)
+    return True
+
+
+@contextmanager
+def _appearing_whole(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    folder = posixpath.dirname(path)
     system.create_dir(folder)
     unfinished = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED}"
     with system.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(data)
+        yield stream
     system.move(unfinished, path)
-    return True
+
+
+def _write_lines(header: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for target, own in groupby(rows, itemgetter(0)):
+        lines = chain([header], map(itemgetter(1), own))
+        with _appearing_whole(*_locate(target)) as stream:
+            while some := list(islice(lines, _LINES_PER_WRITE)):
+                stream.write("\n".join([*some, ""]).encode())
+        yield pa.record_batch({"target": [target]})
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
