@@ -48,6 +48,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def whole_and_sifted(configure):
+    """Plan a job twice, as for small and as for large tables. Nothing is broadcast for being small."""
+
+    def plan(job):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.nightcatch.unsiftedBytes": 1 << 30})
+        whole = job()
+        configure({"spark.nightcatch.unsiftedBytes": 0})
+        return whole, job()
+
+    return plan
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -20,9 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightcatch.forms import FORMS, Form
+from nightcatch.operators.frames import conform
 from nightcatch.session import configured
 from nightcatch.sources import study
 from nightcatch.sources.deliveries import current_delivery
+from nightcatch.sources.workspace import materialize
 
 LOADED_AT = datetime(2026, 6, 1, tzinfo=timezone.utc)
 LINEAGE = {
@@ -164,6 +166,36 @@ def jobs_run(spark: SparkSession, job: Callable[[], object]) -> int:
     return scheduler.numTotalJobs() - before
 
 
+def bytes_shuffled(rows: DataFrame) -> int:
+    """How many bytes, uncompressed, go through the shuffles that computing the rows takes."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
+def many_records(spark: SparkSession, form: Form, count: int, **columns: str) -> DataFrame:
+    """Stored rows of a form, each with its own id and a long text, from SQL over their number ``id``."""
+    given = {"uniqueid": "'id' || id", "starttime": "repeat(sha2(string(id), 512), 4)"} | columns
+    rows = spark.range(count).selectExpr(*(f"{value} AS {name}" for name, value in given.items()))
+    return materialize(conform(rows, form.schema))
+
+
+def codecs(*paths: str) -> set[str]:
+    """The codecs of the Parquet files with rows at or below the paths."""
+    files = (file for path in map(local, paths) for file in (path.rglob("*.parquet") if path.is_dir() else [path]))
+    return {facts.row_group(0).column(0).compression for facts in map(pq.read_metadata, files) if facts.num_rows}
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or the sorted values if one column is asked for. Nulls come first."""
     found = [tuple(row) for row in rows.select(*columns or "*").collect()]
