@@ -12,7 +12,8 @@ from nightcatch.functions.text import any_blank_sql, literal
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import lookup
 from nightcatch.operators.pairs import repeated
-from nightcatch.sources.workspace import materialize
+from nightcatch.operators.sieve import Sieve
+from nightcatch.sources.workspace import materialize, materialize_measured
 
 CHANGE_COLUMNS = ("form", "change", "file_name", "field_values")
 _ROW = ("form", "file_name", "field_values")
@@ -27,8 +28,9 @@ def changed_rows(before: Mapping[Form, DataFrame], after: Mapping[Form, DataFram
     rows = union_all(
         _signed(form, own, sign) for forms, sign in ((before, -1), (after, 1)) for form, own in forms.items()
     )
-    uneven = materialize(rows.groupBy("digest").agg(F.sum("sign").alias("net")).where("net != 0").select("digest"))
-    suspects = lookup(rows, uneven, ["digest"], "left_semi")
+    nets = rows.groupBy("digest").agg(F.sum("sign").alias("net"))
+    uneven, (count,) = materialize_measured(nets.where("net != 0").select("digest"), "count(*)")
+    suspects = Sieve.of(uneven, ["digest"], count).catch(rows, ["digest"])
     left_over = materialize(suspects.groupBy(*_ROW, "key").agg(F.sum("sign").alias("net")).where("net != 0"))
     on_both_sides = left_over.groupBy("form", "key").agg(F.expr("min(net) < 0 AND max(net) > 0 AS updated"))
     change = "IF(updated, IF(net < 0, 'update_before', 'update_after'), IF(net < 0, 'delete', 'insert')) AS change"
