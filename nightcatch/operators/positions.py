@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightcatch.operators.lookups import lookup, repeated_keys
+from nightcatch.operators.sieve import Sieve, worth_sifting
 from nightcatch.session import size_limit
 from nightcatch.sources.workspace import materialize
 
@@ -80,7 +81,10 @@ def with_position_where_repeated(
         counted = lookup(numbered, repeated_keys(numbered, same_serial), same_serial, nulls_match=True)
         return counted.withColumn(name, F.expr(f"nvl2(copies, {name}, NULL)")).drop("copies")
 
-    return by_group_size(rows, group, ordinary, hot)
+    if not worth_sifting(rows):
+        return by_group_size(rows, group, ordinary, hot)
+    repeating, plain = Sieve.of_repeats(rows, group, within=[serial]).split(rows, group)
+    return by_group_size(repeating, group, ordinary, hot).unionByName(plain, allowMissingColumns=True)
 
 
 def changes(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
