@@ -25,7 +25,7 @@ from nightcatch.operators.sieve import Sieve, worth_sifting
 from nightcatch.session import side_by_side, size_limit
 from nightcatch.sources import clustering
 from nightcatch.sources.storage import Storage
-from nightcatch.sources.workspace import materialize_measured, measured
+from nightcatch.sources.workspace import dense_codec, materialize_measured, measured
 
 TABLE_NAME = re.compile(r"[a-z_][a-z0-9_]*")
 _VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
@@ -150,7 +150,8 @@ class Draft(Version):
 
     def replace(self, name: str, rows: DataFrame, cluster: str = "", expected: int | None = None) -> None:
         """Make the table hold exactly these rows. See :meth:`declare` and :meth:`append` for the options."""
-        self.tables[name] = self._grown(name, Table(rows.schema.jsonValue(), [], cluster=cluster), rows, expected)
+        table = Table(rows.schema.jsonValue(), [], cluster=cluster)
+        self.tables[name] = self._grown(name, table, rows, expected, dense=True)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -163,11 +164,12 @@ class Draft(Version):
         self.replace_all(tables)
         self.notes[group] = sorted(tables)
 
-    def append(self, name: str, rows: DataFrame, expected: int | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, expected: int | None = None, *, dense: bool = False) -> None:
         """Add rows, matching columns by name. An absent table is created.
 
         Args:
             expected: Roughly how many rows there are. Without it, those for a clustered table are stored to be counted.
+            dense: Compress them like the rows of a replacement or an upsert, which are written again and again.
         """
         schema = self.schema(name) if name in self.tables else rows.schema
         if unknown := sorted(set(rows.columns) - set(schema.names)):
@@ -175,7 +177,7 @@ class Draft(Version):
         table, rows = self.tables.get(name, Table(schema.jsonValue(), [])), conform(rows, schema)
         if table.removals:
             rows = rows.withColumn(_UPSERTS, F.lit(len(table.removals)))
-        self.tables[name] = self._grown(name, table, rows, expected)
+        self.tables[name] = self._grown(name, table, rows, expected, dense)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
         """Remove the stored rows with a key in ``replaced`` (by default, in ``rows``), and add and return ``rows``.
@@ -194,7 +196,7 @@ class Draft(Version):
             keys.write.parquet(removal)
             table = replace(table, key=list(key), removals=[*table.removals, removal], outdated=None)
             self.tables[name] = replace(table, removed_keys=table.removed_keys + (count()[0] or 0))
-        self.append(name, rows)
+        self.append(name, rows, dense=True)
         return self._rows(replace(self.tables[name], paths=self.paths(name)[-1:], removals=[]), self.schema(name))
 
     def note_size(self, name: str, rows: int) -> None:
@@ -233,17 +235,17 @@ class Draft(Version):
         table = self.tables.get(checked_name(name), Table({}, [], cluster=cluster))
         self.tables[name] = replace(table, schema=schema.jsonValue())
 
-    def _grown(self, name: str, table: Table, rows: DataFrame, expected: int | None) -> Table:
-        path, depth = self._new_path(name), 0
+    def _grown(self, name: str, table: Table, rows: DataFrame, expected: int | None, dense: bool) -> Table:
+        path, depth, codec = self._new_path(name), 0, dense_codec(self.spark) if dense else None
         if table.cluster:
             if expected is None:
                 rows, (expected,) = materialize_measured(rows, "count(*)")
             depth = clustering.depth_for(self.spark, expected)
             rows, size = measured(clustering.dealt(rows, table.cluster, depth), "count(*)")
-            rows.write.parquet(path, partitionBy=clustering.CELL)
+            rows.write.parquet(path, partitionBy=clustering.CELL, compression=codec)
         else:
             rows, size = measured(rows, "count(*)")
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=codec)
         return replace(table, paths=[*table.paths, path], sizes=[*table.sizes, *size()], depth=max(table.depth, depth))
 
     def _new_path(self, name: str) -> str:
