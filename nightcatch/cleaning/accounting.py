@@ -13,11 +13,13 @@ from nightcatch.forms import Form
 from nightcatch.functions.text import any_blank, literal
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import lookup, matching
+from nightcatch.operators.sieve import Sieve
 from nightcatch.sources.workspace import materialize
 
 
 def removal_account(bronze: DataFrame, silver: DataFrame, corrections: Corrections) -> DataFrame:
     """One row that splits a form's ``bronze_rows`` into four kinds of removal and the ``silver_rows``."""
+    corrections = corrections.suited_to(bronze)
     totals = corrections.fix_records(_records_per_key(bronze, corrections)).selectExpr(
         "coalesce(sum(loaded), 0) AS loaded",
         "coalesce(sum(different), 0) AS different",
@@ -53,15 +55,18 @@ def rule_effects(bronze: Mapping[Form, DataFrame], rules: DataFrame) -> DataFram
 
 def _records_per_key(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     """Per physical key, the rows ``loaded``, the ``different`` ones among them and the ``records`` that survive."""
-    key = corrections.form.physical_key
-    return (
-        corrections.rename_sessions(bronze)
-        .groupBy(*corrections.form.columns)
+    key, rows, settled = corrections.form.physical_key, corrections.rename_sessions(bronze), []
+    if corrections.sifts:
+        rows, single = Sieve.of_repeats(rows, key).split(rows, key)
+        settled.append(single.selectExpr(*key, "1L AS loaded", "1L AS different", "1L AS records"))
+    compared = (
+        rows.groupBy(*corrections.form.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)
         .agg(F.sum("copies").alias("loaded"), F.count("*").alias("different"))
         .withColumn("records", F.when(any_blank(key), F.col("different")).otherwise(1))
     )
+    return union_all([compared, *settled])
 
 
 def _session_rule_matches(bronze: Mapping[Form, DataFrame], rules: DataFrame) -> DataFrame:
