@@ -24,12 +24,15 @@ class Corrections:
 
     Attributes:
         sifts: Whether they are broadcast, so that a large table can be corrected twice over instead of being shuffled.
+        record_fields, session_fields: The columns that each kind of rule sets, if they have been looked up.
     """
 
     form: Form
     by_record: DataFrame
     by_session: DataFrame
     sifts: bool = False
+    record_fields: frozenset[str] | None = None
+    session_fields: frozenset[str] | None = None
 
     @classmethod
     def of_forms(cls, forms: Sequence[Form], rules: DataFrame) -> dict[Form, Corrections]:
@@ -56,11 +59,23 @@ class Corrections:
         """The same corrections, to be broadcast if the rows are many and the rules within their bound.
 
         Spark takes each lookup to be as large as the rules of all forms together, and would soon shuffle the rows.
+        Columns that no rule sets are then left alone: code that patches them all is too long for Java to compile.
         """
         bound = size_limit(rows.sparkSession, "broadcastRuleBytes")
         if not worth_sifting(rows) or reads_more_than(self.by_record, bound):
             return self
-        return replace(self, by_record=F.broadcast(self.by_record), by_session=F.broadcast(self.by_session), sifts=True)
+        of_records = self.by_record.selectExpr("explode(map_keys(patch)) AS of_record")
+        of_sessions = self.by_session.selectExpr("explode(map_keys(chain.patch)) AS of_session")
+        fields = of_records.unionByName(of_sessions, allowMissingColumns=True)
+        declared = fields.where(F.coalesce(*fields.columns).isin(*self.form.declared)).distinct().collect()
+        return replace(
+            self,
+            by_record=F.broadcast(self.by_record),
+            by_session=F.broadcast(self.by_session),
+            sifts=True,
+            record_fields=frozenset(row.of_record for row in declared if row.of_record),
+            session_fields=frozenset(row.of_session for row in declared if row.of_session),
+        )
 
     def rename_sessions(self, rows: DataFrame) -> DataFrame:
         """Apply the session rules."""
@@ -68,18 +83,20 @@ class Corrections:
             return rows
         here = chains.covers("chain", "clocation" if self.form in chains.LOCATED_FORMS else "NULL")
         joined = rows.join(self.by_session.toDF("named", "chain"), F.expr(f"session_id = named AND {here}"), "left")
-        return self._patched(joined, "chain.patch", rows.columns)
+        return self._patched(joined, "chain.patch", self.session_fields, rows.columns)
 
     def fix_records(self, rows: DataFrame) -> DataFrame:
         """Apply the record rules, and mark the rows that an exclusion matches as ``excluded``."""
         joined = rows.join(self.by_record, "uniqueid", "left")
-        return self._patched(joined, "patch", [*rows.columns, "coalesce(excluded, false) AS excluded"])
+        columns = [*rows.columns, "coalesce(excluded, false) AS excluded"]
+        return self._patched(joined, "patch", self.record_fields, columns)
 
-    def _patched(self, rows: DataFrame, patch: str, columns: list[str]) -> DataFrame:
+    def _patched(self, rows: DataFrame, patch: str, fields: frozenset[str] | None, columns: list[str]) -> DataFrame:
+        settable = self.form.declared if fields is None else fields
         return rows.selectExpr(
             *(
                 f"IF(map_contains_key({patch}, '{column}'), {patch}['{column}'], {column}) AS {column}"
-                if column in self.form.declared and column != "uniqueid"
+                if column in settable and column != "uniqueid"
                 else column
                 for column in columns
             )

@@ -29,11 +29,17 @@ MARKS = {**{code: code for code in WHEREABOUTS}, NOT_APPLICABLE: NOT_OBSERVED}
 def night_marks(columns: Sequence[str] = HOUR_COLUMNS) -> Column:
     """One mark per hour, such as ``nn4211111_1111nnnn``.
 
-    Hours are read as numbers, so ``' 01'`` is under a net. Only an hour that is not a plain code gets parsed.
+    Hours are read as numbers, so ``' 01'`` is under a net. Only an hour that is not a plain code gets parsed, and a
+    night of plain codes and nulls alone is marked in one piece.
     """
     plain = " ".join(f"WHEN '{code}' THEN '{mark}'" for code, mark in MARKS.items())
     by_number = ", ".join(f"{code}D, '{mark}'" for code, mark in MARKS.items())
     parsed = number.sql("code")
     unusual = f"nvl2({parsed}, coalesce(try_element_at(map({by_number}), {parsed}), '{UNKNOWN_CODE}'), '{MISSING}')"
     mark = f"CASE code {plain} ELSE {unusual} END"
-    return F.expr(f"concat_ws('', transform(array({', '.join(columns)}), code -> {mark}))")
+    by_hour = f"concat_ws('', transform(array({', '.join(columns)}), code -> {mark}))"
+    # The commas are counted, so a comma within an hour cannot pass for the end of one.
+    night = f"array_join(array({', '.join(columns)}, ''), ',', '{MISSING}')"
+    shape = rf"^(?:(?:[{''.join(WHEREABOUTS)}{MISSING}]|{NOT_APPLICABLE}),){{{len(columns)}}}+\z"
+    at_once = f"replace(replace({night}, '{NOT_APPLICABLE}', '{NOT_OBSERVED}'), ',')"
+    return F.expr(f"IF({night} RLIKE r'{shape}', {at_once}, {by_hour})")

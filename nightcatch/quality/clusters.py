@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -70,14 +72,16 @@ def write_detail_bundles(
 
 def write_sections(delivery: Delivery, stored: Mapping[str, DataFrame], clusters: DataFrame) -> DataFrame:
     """Write and return the lines of :func:`write_detail_bundles`, from sections that are stored already."""
-    lines = []
+    recipients = _recipients(stored["summary"], clusters)
+    lines, writes = [], [partial(_write_section, delivery, recipients, "'recipients'", ["recipient"])]
     for name, rows in stored.items():
         addressed = routed(rows, clusters)
         order = [column for column in _BUNDLE_ORDER if column in rows.columns]
-        _write_section(delivery, addressed.drop("supervisor"), literal(name), order, by_site=name in _BY_SITE)
+        section = addressed.drop("supervisor")
+        writes.append(partial(_write_section, delivery, section, literal(name), order, by_site=name in _BY_SITE))
         record = f"to_json(struct({', '.join(rows.drop(*_LINE).columns)})) AS record"
         lines.append(addressed.selectExpr("cluster_id", "supervisor", f"{literal(name)} AS section", *_LINE, record))
-    _write_section(delivery, _recipients(stored["summary"], clusters), "'recipients'", ["recipient"])
+    side_by_side(delivery.spark, operator.call, writes)
     return union_all(lines)
 
 
@@ -96,21 +100,25 @@ def finding_sections(found: DataFrame, sites: DataFrame) -> dict[str, DataFrame]
 def listing_sections(gold: Mapping[Form, DataFrame], sites: DataFrame) -> dict[str, DataFrame]:
     """The sections of a bundle that list the records of one check in full."""
     catches, observations = (gold[COLLECTION], gold[MOSQUITO]), (gold[HOUSEHOLD], gold[PERSON])
-    transitions = with_site_name(_one_cell_per_hour(details.net_transitions(*observations)), sites)
     listings = {
-        "count_mismatch": ("count_mismatch", details.count_mismatches(*catches, sites)),
-        "count_mismatch_mosquitoes": ("count_mismatch", details.mismatch_mosquitoes(*catches, sites)),
-        "duplicate_households": ("duplicate_hhid_per_date", details.duplicate_households(gold[HOUSEHOLD], sites)),
-        "person_counts": ("person_count_vs_numpeople", details.person_count_mismatches(*observations, sites)),
-        "location_mismatch": ("mosquito_clocation_mismatch", details.location_mismatches(*catches, sites)),
-        "net_transitions": ("obs_transition_net_out_net", transitions),
+        "count_mismatch": ("count_mismatch", details.count_mismatches, catches),
+        "count_mismatch_mosquitoes": ("count_mismatch", details.mismatch_mosquitoes, catches),
+        "duplicate_households": ("duplicate_hhid_per_date", details.duplicate_households, [gold[HOUSEHOLD]]),
+        "person_counts": ("person_count_vs_numpeople", details.person_count_mismatches, observations),
+        "location_mismatch": ("mosquito_clocation_mismatch", details.location_mismatches, catches),
+        "net_transitions": ("obs_transition_net_out_net", _transitions_by_hour, observations),
     }
-    return {name: rows.selectExpr(f"{literal(check)} AS check_name", "*") for name, (check, rows) in listings.items()}
 
+    def section(name: str) -> DataFrame:
+        check, listing, tables = listings[name]
+        return listing(*tables, sites).selectExpr(f"{literal(check)} AS check_name", "*")
 
-def _one_cell_per_hour(transitions: DataFrame) -> DataFrame:
+    return dict(zip(listings, side_by_side(sites.sparkSession, section, listings)))
+
+
+def _transitions_by_hour(households: DataFrame, persons: DataFrame, sites: DataFrame) -> DataFrame:
     cells = (f"hours[{place}] AS {name}" for place, name in enumerate(HOUR_COLUMNS))
-    return transitions.selectExpr("* EXCEPT (hours)", *cells)
+    return with_site_name(details.net_transitions(households, persons).selectExpr("* EXCEPT (hours)", *cells), sites)
 
 
 def _recipients(report: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -99,8 +99,9 @@ def location_mismatches(collections: DataFrame, mosquitoes: DataFrame, sites: Da
 
 def net_transitions(households: DataFrame, gold_persons: DataFrame) -> DataFrame:
     """Persons who left their net for one hour, outdoors or to sleep without it, with all their hours."""
+    # No filter is pushed below a generator, where it would repeat the typing and marking of all hours for each use.
     restless = (
-        gold_persons.withColumn("night", hours.night_marks())
+        gold_persons.withColumn("night", F.explode(F.array(hours.night_marks())))
         .selectExpr(
             "session_id",
             "hhid",
