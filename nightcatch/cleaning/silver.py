@@ -23,7 +23,7 @@ from nightcatch.cleaning.corrections import Corrections
 from nightcatch.forms import NOT_APPLICABLE, Form
 from nightcatch.functions.text import any_blank_sql, instant, number
 from nightcatch.operators.frames import union_all
-from nightcatch.operators.latest import keep_latest
+from nightcatch.operators.latest import keep_latest, sift_by_time
 from nightcatch.operators.lookups import lookup
 from nightcatch.operators.positions import by_group_size, number_in_slices
 from nightcatch.operators.sieve import Sieve
@@ -42,7 +42,7 @@ ORIGIN_COLUMNS = ("run_uuid", "file_path", "country", "community")
 def clean(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     """The silver rows of a form. They take two shuffles, or one without a logical key.
 
-    Of a large table, only the rows that may have a copy take the first, and those that may have a rival the second.
+    Of a large table, only copies that may tie in load time take the first, and rows that may have a rival the second.
     """
     corrections = corrections.suited_to(bronze)
     form, records, settled = corrections.form, corrected_records(bronze, corrections), []
@@ -65,8 +65,8 @@ def corrected_records(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     form = corrections.form
     renamed = corrections.rename_sessions(bronze.selectExpr(*form.columns))
     if corrections.sifts:
-        copied, single = Sieve.of_repeats(renamed, form.physical_key).split(renamed, form.physical_key)
-        last_loaded = single.unionByName(materialize(keep_latest(copied, form.physical_key, LOAD_RANKING), dense=True))
+        tied, settled = sift_by_time(renamed, form.physical_key, LOAD_RANKING[0])
+        last_loaded = settled.unionByName(materialize(keep_latest(tied, form.physical_key, LOAD_RANKING), dense=True))
     else:
         last_loaded = keep_latest(renamed, form.physical_key, LOAD_RANKING)
     # Rows without a logical key all stay, even if rules make them equal, so they are told apart as loaded.

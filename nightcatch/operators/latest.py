@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightcatch.functions.text import any_blank_sql
+from nightcatch.operators.sieve import Sieve
 
 
 def keep_latest(
@@ -43,3 +45,19 @@ def keep_latest(
         .where("_place = 1")
         .selectExpr(*(column if column in shared else f"_row.{column}" for column in columns))
     )
+
+
+def sift_by_time(rows: DataFrame, key: Sequence[str], time: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`keep_latest` must still compare, and those that it would certainly keep.
+
+    Only keys and times are shuffled. A copy is dropped if a sieve of each key's latest time lacks it, which a sieve is
+    never wrong about. Ties, rows with a blank key part and the few older copies that it lets pass are left to compare.
+
+    Args:
+        time: The column that comes first in the ranking.
+    """
+    marked = Sieve.of_repeats(rows, key).mark(rows, key, "_copied")
+    latest = marked.where("_copied").groupBy(*key).agg(F.max(time).alias(time))
+    marked = Sieve.of_computed(latest, [*key, time]).mark(marked, [*key, time], "_latest")
+    current = marked.where(f"NOT _copied OR _latest OR {any_blank_sql(key)}")
+    return Sieve.of_repeats(current.where("_copied"), key).split(current.drop("_copied", "_latest"), key)

@@ -17,9 +17,12 @@ from nightcatch.session import size_limit
 from nightcatch.sources.storage import reads_more_than
 from nightcatch.sources.workspace import materialize_measured
 
-# A key sets one bit in each of the 64-bit words of one block.
+# A key sets one bit in each of the 64-bit words of one block. Each bit is chosen by six bits of a seed: a shift uses
+# no more of its distance. Without masks and casts, the code of several sieves stays short enough for Java to compile.
 _WORDS = tuple(f"_word{place}" for place in range(8))
-_BITS = tuple(f"shiftleft(1L, int(shiftright(_digest, {16 + 6 * place}) & 63))" for place in range(len(_WORDS)))
+_SEEDS = {"_seed0": "hash(_digest)", "_seed1": "hash(1, _digest)"}
+_WITH_SEEDS = ("*", *(f"{seed} AS {name}" for name, seed in _SEEDS.items()))
+_BITS = tuple(f"shiftright({seed}, {8 * place})" for seed in _SEEDS for place in range(4))
 _KEYS_PER_BLOCK = 48
 
 
@@ -43,6 +46,12 @@ class Sieve:
         """The sieve for the keys of some stored rows, of which there are roughly ``expected``."""
         return cls._of_digests(rows.selectExpr(_digest(key)), expected)
 
+    @classmethod
+    def of_computed(cls, rows: DataFrame, key: Sequence[str]) -> Sieve:
+        """The sieve for the keys of rows that should be computed only once. Only their hashes are stored."""
+        digests, (count,) = materialize_measured(rows.selectExpr(_digest(key)), "count(*)")
+        return cls._of_digests(digests, count)
+
     @classmethod
     def of_repeats(cls, rows: DataFrame, key: Sequence[str], within: Sequence[str] = (), also: str = "false") -> Sieve:
         """The sieve for the keys that several rows share. Only hashes are shuffled to find them.
@@ -56,17 +65,21 @@ class Sieve:
         digests, (count,) = materialize_measured(repeats, "count(*)")
         return cls._of_digests(digests, count)
 
-    def split(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the set, and those whose key is not. Each part reads ``rows`` anew.
+    def mark(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        """Add the column ``name``, which is false where the key is certainly not in the set.
 
         The parts of the key must have the types that the sieve was made with. Null equals null.
         """
-        with_block = rows.selectExpr("*", _digest(key)).join(
-            F.broadcast(self.blocks), F.expr(f"pmod(_digest, {self.size}) = _block"), "left"
-        )
-        all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in zip(_WORDS, _BITS))
-        caught, added = F.expr(f"coalesce({all_set}, false)"), ("_digest", "_block", *_WORDS)
-        return with_block.where(caught).drop(*added), with_block.where(~caught).drop(*added)
+        hashed = rows.selectExpr("*", _digest(key)).selectExpr(*_WITH_SEEDS)
+        with_block = hashed.join(F.broadcast(self.blocks), F.expr(f"pmod(_digest, {self.size}) = _block"), "left")
+        all_set = " & ".join(f"shiftright({word}, {bit})" for word, bit in zip(_WORDS, _BITS))
+        marked = with_block.withColumn(name, F.expr(f"({all_set} & 1L) <=> 1L"))
+        return marked.drop("_digest", "_block", *_SEEDS, *_WORDS)
+
+    def split(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the set, and those whose key is not. Each part reads ``rows`` anew."""
+        marked = self.mark(rows, key, "_caught")
+        return marked.where("_caught").drop("_caught"), marked.where("NOT _caught").drop("_caught")
 
     def catch(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key may be in the set. Rows with equal keys are all caught, or none is."""
@@ -77,8 +90,8 @@ class Sieve:
         size = min(expected // _KEYS_PER_BLOCK, size_limit(digests.sparkSession, "sieveBlocks")) | 1
         # A digest is smaller than a block, so the digests are gathered first.
         gathered = digests.selectExpr("_digest", f"pmod(_digest, {size}) AS _block").repartition("_block")
-        words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in zip(_WORDS, _BITS))
-        return cls(gathered.groupBy("_block").agg(*words), size)
+        words = (F.expr(f"bit_or(shiftleft(1L, {bit})) AS {word}") for word, bit in zip(_WORDS, _BITS))
+        return cls(gathered.selectExpr(*_WITH_SEEDS).groupBy("_block").agg(*words), size)
 
 
 def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
