@@ -10,12 +10,16 @@ from nightcatch.functions.text import is_blank
 from nightcatch.ingest.bronze import all_records
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import with_child_count
+from nightcatch.operators.positions import by_group_size
 from nightcatch.sources.archives import named_archives, unpack
 from nightcatch.sources.lake import Lake
 from nightcatch.sources.layers import Version
+from nightcatch.sources.workspace import materialize, scratch_space
 
 TRACE_REPORT = "record_trace"
 
+_RECORD = ["form", "uniqueid"]
+
 _FATE = """CASE
     WHEN uniqueid = '' THEN 'no_id'
     WHEN silver_rows > 0 THEN 'kept'
@@ -38,19 +42,25 @@ def trace_records(lake: Lake, uploads: DataFrame, rules: DataFrame) -> DataFrame
     on_tablets = unpacked.selectExpr("table_name AS form", "explode(flatten(records)) AS uniqueid", "file_name")
     exclusions = rules.where("kind = 'exclusion'").selectExpr("form", "uniqueid", "string(NULL) AS file_name")
     places = {"bronze": _ids(lake.bronze.current()), "silver": _ids(lake.silver.current()), "exclusion": exclusions}
-    sightings = union_all(rows.withColumn("place", F.lit(name)) for name, rows in (places | {"": on_tablets}).items())
-    # Counting a hot id's files takes two steps, the first by file, so no task gets all its sightings.
-    trace = (
-        sightings.groupBy("form", F.expr(f"IF({is_blank.sql('uniqueid')}, '', uniqueid) AS uniqueid"))
-        .agg(
+
+    def counted(sightings: DataFrame) -> DataFrame:
+        # Counting a hot id's files takes two shuffles, the first by file, so no task gets all its sightings.
+        return sightings.groupBy(*_RECORD).agg(
             F.count_distinct("file_name").alias("files"),
             F.max("file_name").alias("last_file"),
             *(F.expr(f"count_if(place = '{name}') AS {name}_rows") for name in places),
         )
-        .where("files > 0")
-        .selectExpr("form", "uniqueid", f"{_FATE} AS fate", "files", "last_file", "bronze_rows", "silver_rows")
-    )
-    return lake.keep_report(TRACE_REPORT, trace)
+
+    def counted_in_one_shuffle(sightings: DataFrame) -> DataFrame:
+        return counted(sightings.repartition(*_RECORD))
+
+    with scratch_space(lake.spark):
+        sources = places | {"": materialize(on_tablets, dense=True)}
+        sightings = union_all(rows.withColumn("place", F.lit(name)) for name, rows in sources.items())
+        sightings = sightings.withColumn("uniqueid", F.expr(f"IF({is_blank.sql('uniqueid')}, '', uniqueid)"))
+        trace = by_group_size(sightings, _RECORD, counted_in_one_shuffle, counted).where("files > 0")
+        columns = [*_RECORD, f"{_FATE} AS fate", "files", "last_file", "bronze_rows", "silver_rows"]
+        return lake.keep_report(TRACE_REPORT, trace.selectExpr(*columns))
 
 
 def with_bronze_copies(lake: Lake) -> DataFrame:
