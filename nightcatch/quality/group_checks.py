@@ -20,7 +20,7 @@ from nightcatch.operators.lookups import in_varying_groups, lookup, repeated_key
 from nightcatch.operators.sieve import Sieve, possible_repeats, worth_sifting
 from nightcatch.quality.outliers import PEERS, catches_of, outlying_counts
 from nightcatch.quality.scope import Flags, Scope, flag, person_sessions
-from nightcatch.sources.workspace import materialize_measured
+from nightcatch.sources.workspace import materialize, materialize_measured
 
 # An archive that contributes at most this many collections suggests a tablet that is hardly used or not syncing.
 LOW_VOLUME_RECORDS = 2
@@ -161,10 +161,12 @@ def person_numbering(scope: Scope) -> list[Flags]:
         .where("serials > 0 AND NOT (serials = 1 AND numbered > 1)")
         .where("NOT (lowest = 1 AND highest = numbered AND serials = numbered)")
     )
+    if person_sessions in scope.coarse:
+        misnumbered = materialize(misnumbered)
     return [
         flag(
             PERSON,
-            lookup(scope.summary(person_sessions), misnumbered, ["session_id"], "left_semi"),
+            lookup(scope.detailed(person_sessions, misnumbered), misnumbered, ["session_id"], "left_semi"),
             scope.route(PERSON),
             check_name="'individualnum_not_sequential'",
             field="'individualnum'",

@@ -20,6 +20,7 @@ from nightcatch.functions.aggregates import smallest
 from nightcatch.functions.text import literal, number
 from nightcatch.operators.frames import union_all
 from nightcatch.operators.lookups import lookup
+from nightcatch.operators.sieve import Sieve, worth_sifting
 from nightcatch.protocol import Protocol
 from nightcatch.session import side_by_side
 from nightcatch.sources.workspace import materialize
@@ -108,6 +109,7 @@ class Scope:
         details: Which of the ``DETAILS`` the findings must keep. The fewer, the further rows can be condensed.
         stored: The ``SUMMARIES`` that have been computed already.
         sizes: The rows of those forms whose number is known, by name.
+        coarse: The stored summaries that lack the details, each with the form that it condenses.
     """
 
     silver: Mapping[Form, DataFrame]
@@ -116,6 +118,7 @@ class Scope:
     details: Sequence[str] = ()
     stored: Mapping[Summary, DataFrame] = field(default_factory=dict)
     sizes: Mapping[str, int] = field(default_factory=dict)
+    coarse: Mapping[Summary, Form] = field(default_factory=dict)
 
     def has_rows(self, form: Form) -> Column:
         """Whether any record of a form has arrived. It takes a job only if the form's size is unknown."""
@@ -125,10 +128,28 @@ class Scope:
         """One of the ``SUMMARIES``."""
         return self.stored[summarize] if summarize in self.stored else summarize(self)
 
+    def detailed(self, summarize: Summary, suspects: DataFrame) -> DataFrame:
+        """A summary of children with all the details. It holds at least the sessions of the ``suspects``."""
+        if summarize not in self.coarse:
+            return self.summary(summarize)
+        form, session = self.coarse[summarize], ["session_id"]
+        children = Sieve.of_computed(suspects, session).catch(self.silver[form], session)
+        return summarize(replace(self, silver={form: children}))
+
     def with_stored_summaries(self) -> Scope:
-        """The same scope for running many checks, which then share one computation of each summary."""
-        tables = side_by_side(self.enrolled.sparkSession, lambda summarize: materialize(summarize(self)), SUMMARIES)
-        return replace(self, stored=dict(zip(SUMMARIES, tables)))
+        """The same scope for running many checks, which then share one computation of each summary.
+
+        With their ids, children would not condense at all. So a large table of them is judged without the details, and
+        only the sessions at fault are then :meth:`detailed`.
+        """
+        children = {mosquito_sessions: MOSQUITO, person_sessions: PERSON} if "uniqueid" in self.details else {}
+        coarse = {summarize: form for summarize, form in children.items() if worth_sifting(self.silver[form])}
+
+        def store(summarize: Summary) -> DataFrame:
+            return materialize(summarize(replace(self, details=()) if summarize in coarse else self))
+
+        tables = side_by_side(self.enrolled.sparkSession, store, SUMMARIES)
+        return replace(self, stored=dict(zip(SUMMARIES, tables)), coarse=coarse)
 
     def rows(self, form: Form) -> DataFrame:
         """A form's rows, without those whose own site code is null."""
