@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from nightcatch.forms import COLLECTION, HOUSEHOLD, MOSQUITO, PERSON, Form
 from nightcatch.operators.lookups import lookup, matching
+from nightcatch.operators.sieve import Sieve, worth_sifting
 from nightcatch.sources.layers import Version
 
 # What keeps a site's rows together. Children belong to the site of their session, whatever code they give themselves,
@@ -32,11 +33,14 @@ def at_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
 def forms_at_sites(silver: Version, sites: DataFrame) -> dict[Form, DataFrame]:
     """The collections and household nights with the ``mrccode`` of one of ``sites``, and their sessions' children.
 
-    Of a layer that is arranged by site, only the folders that can hold them are opened.
+    Of a layer that is arranged by site, only the folders that can hold them are opened. Those hold other sites too, and
+    many sites open them all, so a large table loses the children of other sessions before it is joined.
     """
     forms = {}
     for parent, child in ((COLLECTION, MOSQUITO), (HOUSEHOLD, PERSON)):
         forms[parent] = matching(silver.read(parent.name, parent.schema, near=sites), sites, ["mrccode"])
         children = silver.read(child.name, child.schema, near=forms[parent])
+        if worth_sifting(children):
+            children = Sieve.of_computed(forms[parent], ["session_id"]).catch(children, ["session_id"])
         forms[child] = matching(children, forms[parent], ["session_id"])
     return forms
