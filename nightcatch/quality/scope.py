@@ -29,6 +29,9 @@ from nightcatch.sources.workspace import materialize
 ISSUE = ("form", "check_name", "mrccode", "field", "qualifier")
 DETAILS = ("hhid", "session_id", "clocation", "uniqueid", "date", "value")
 
+# No check compares a mosquito with a collection that differs from it in these.
+_SITE_SESSION = ("mrccode", "coalesce(session_id, '')")
+
 Summary = Callable[["Scope"], DataFrame]
 
 
@@ -110,6 +113,7 @@ class Scope:
         stored: The ``SUMMARIES`` that have been computed already.
         sizes: The rows of those forms whose number is known, by name.
         coarse: The stored summaries that lack the details, each with the form that it condenses.
+        doubts: The sessions whose collections and mosquitoes may disagree, if they have been looked for.
     """
 
     silver: Mapping[Form, DataFrame]
@@ -119,6 +123,7 @@ class Scope:
     stored: Mapping[Summary, DataFrame] = field(default_factory=dict)
     sizes: Mapping[str, int] = field(default_factory=dict)
     coarse: Mapping[Summary, Form] = field(default_factory=dict)
+    doubts: Sieve | None = None
 
     def has_rows(self, form: Form) -> Column:
         """Whether any record of a form has arrived. It takes a job only if the form's size is unknown."""
@@ -140,22 +145,29 @@ class Scope:
         """The same scope for running many checks, which then share one computation of each summary.
 
         With their ids, children would not condense at all. So a large table of them is judged without the details, and
-        only the sessions at fault are then :meth:`detailed`.
+        only the sessions at fault are then :meth:`detailed`. Of many collections or mosquitoes, only those
+        :meth:`in_doubt` are summarized.
         """
+        large = any(worth_sifting(self.silver[form]) for form in (MOSQUITO, COLLECTION))
+        scope = replace(self, doubts=_doubtful_sessions(self)) if large else self
         children = {mosquito_sessions: MOSQUITO, person_sessions: PERSON} if "uniqueid" in self.details else {}
         coarse = {summarize: form for summarize, form in children.items() if worth_sifting(self.silver[form])}
 
         def store(summarize: Summary) -> DataFrame:
-            return materialize(summarize(replace(self, details=()) if summarize in coarse else self))
+            return materialize(summarize(replace(scope, details=()) if summarize in coarse else scope))
 
         tables = side_by_side(self.enrolled.sparkSession, store, SUMMARIES)
-        return replace(self, stored=dict(zip(SUMMARIES, tables)), coarse=coarse)
+        return replace(scope, stored=dict(zip(SUMMARIES, tables)), coarse=coarse)
 
     def rows(self, form: Form) -> DataFrame:
         """A form's rows, without those whose own site code is null."""
         rows = self.silver[form]
         return rows.where("mrccode IS NOT NULL") if "mrccode" in form.declared else rows
 
+    def in_doubt(self, form: Form) -> DataFrame:
+        """The collections or mosquitoes that must be compared with the other form. A session is whole or absent."""
+        return self.doubts.catch(self.rows(form), _SITE_SESSION) if self.doubts else self.rows(form)
+
     def condensed(self, form: Form, *columns: str, **totals: Column) -> DataFrame:
         """A form's rows reduced to ``columns`` and the details, each with the number of rows alike as ``weight``.
 
@@ -209,16 +221,17 @@ def through_households(households: DataFrame) -> Route:
 
 
 def mosquito_sessions(scope: Scope) -> DataFrame:
-    """The mosquitoes, condensed to what links them to their collections."""
-    return scope.condensed(MOSQUITO, "mrccode", "session_id", "clocation", "hhid")
+    """The mosquitoes in doubt, condensed to what links them to their collections."""
+    doubted = replace(scope, silver={MOSQUITO: scope.in_doubt(MOSQUITO)})
+    return doubted.condensed(MOSQUITO, "mrccode", "session_id", "clocation", "hhid")
 
 
 def collection_sessions(scope: Scope) -> DataFrame:
-    """Each site's sessions with collections, and the ``due_clocation`` and ``due_hhid`` of their mosquitoes."""
+    """Each site's sessions with collections in doubt, and the ``due_clocation`` and ``due_hhid`` of their mosquitoes."""
     choice = ("uniqueid", "clocation", "hhid")
     located = smallest(*choice, where=f"datasource IS DISTINCT FROM '{ASPIRATION}'")
     return (
-        scope.rows(COLLECTION)
+        scope.in_doubt(COLLECTION)
         .groupBy("mrccode", "session_id")
         .agg(located["clocation"].alias("due_clocation"), smallest(*choice)["hhid"].alias("due_hhid"))
     )
@@ -237,6 +250,20 @@ def household_sessions(scope: Scope) -> DataFrame:
     return scope.silver[HOUSEHOLD].groupBy("session_id", "mrccode").agg(netless)
 
 
+def _doubtful_sessions(scope: Scope) -> Sieve:
+    """All sessions but those with a single collection and just its declared mosquitoes, at its location and household.
+
+    Most sessions are of that kind, and one shuffle of counts spares them the joins of every check.
+    """
+    place = ("mrccode", "session_id", "clocation", "hhid")
+    declared = scope.rows(COLLECTION).selectExpr(*place, "1 AS collections", f"{number.sql('numfanoph')} AS declared")
+    caught = scope.rows(MOSQUITO).selectExpr(*place, "1 AS caught")
+    totals = ("count(collections) AS collections", "max(declared) AS declared", "count(caught) AS caught")
+    places = union_all([declared, caught], fill_missing=True).groupBy(*place).agg(*map(F.expr, totals))
+    agreed = "session_id != '' AND collections = 1 AND declared = caught"
+    return Sieve.of_repeats(places, _SITE_SESSION, also=f"({agreed}) IS NOT TRUE")
+
+
 def _site_codes(scope: Scope) -> DataFrame:
     codes = union_all(
         scope.rows(form).select("mrccode", F.lit(form is COLLECTION).alias("collects"))
