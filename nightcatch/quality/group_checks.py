@@ -146,8 +146,14 @@ def person_numbering(scope: Scope) -> list[Flags]:
 
     A session in which everyone has the same number passes: that is a stuck counter, which gold repairs.
     """
+    persons, session = scope.rows(PERSON), ["session_id"]
+    doubts = _doubtful_numbering(persons) if worth_sifting(persons) else None
+
+    def in_doubt(rows: DataFrame) -> DataFrame:
+        return doubts.catch(rows, session) if doubts else rows
+
     misnumbered = (
-        scope.rows(PERSON)
+        in_doubt(persons)
         .where("session_id != ''")
         .groupBy("session_id", truncated("individualnum").alias("serial"))
         .agg(F.count("*").alias("holders"))
@@ -166,10 +172,22 @@ def person_numbering(scope: Scope) -> list[Flags]:
     return [
         flag(
             PERSON,
-            lookup(scope.detailed(person_sessions, misnumbered), misnumbered, ["session_id"], "left_semi"),
+            lookup(in_doubt(scope.detailed(person_sessions, misnumbered)), misnumbered, session, "left_semi"),
             scope.route(PERSON),
             check_name="'individualnum_not_sequential'",
             field="'individualnum'",
             value="individualnum" if "value" in scope.details else "NULL",
         )
     ]
+
+
+def _doubtful_numbering(persons: DataFrame) -> Sieve:
+    """The sessions that are not plainly numbered 1 to n. Each number is a bit, so a session is shuffled as one row.
+
+    A session with more persons than there are bits is always among them.
+    """
+    bit = "IF(serial BETWEEN 1 AND 63, shiftleft(1L, try_cast(serial AS INT)), 0L)"
+    totals = ("count(*) AS persons", "max(serial) AS highest", f"bit_count(bit_or({bit})) AS serials")
+    numbers = persons.select("session_id", truncated("individualnum").alias("serial"))
+    sessions = numbers.groupBy("session_id").agg(*map(F.expr, totals))
+    return Sieve.of_computed(sessions.where("serials != persons OR highest != persons"), ["session_id"])
